@@ -1,0 +1,194 @@
+"""Server hardware, from the documents of its management controllers. A server is known by its chassis serial."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rackledger.functions.payload import DOUBLE, LONG
+from rackledger.functions.units import MB
+from rackledger.jobs import job
+from rackledger.operators.latest import last_per_key
+from rackledger.operators.reshape import explode_members, union_tagged
+from rackledger.plans.quarantine import set_aside
+from rackledger.session import checkpointed
+from rackledger.sinks.tables import SeriesTable
+from rackledger.sinks.warehouse import Warehouse
+from rackledger.sources.api_pages import Endpoint, records
+from rackledger.sources.endpoints.redfish import SERVERS
+from rackledger.sources.landing import Landing
+
+SERVER_POLL = ["serial", "fetched_at"]
+DOCUMENT_ORDER = ["fetched_at", "page_id"]
+
+_ENABLED = "member.status.state = 'Enabled'"
+# Batteries and the like are listed among the power supplies, but under a name instead of a bay number.
+_WORKING_SUPPLY = f"{_ENABLED} AND {LONG.sql('member.component_id')} IS NOT NULL"
+_DISK_BYTES = f"member.capacity_mib * {MB}"
+
+
+def _usage(key: str) -> str:
+    return LONG.sql(f"system_usage[{key}]")
+
+
+# The controller numbers processors from 0 in its usage keys, and from 1 everywhere else.
+_CPU_USAGE = f"""
+    IF(system_usage IS NOT NULL AND system.processor_summary.count > 0,
+       transform(sequence(0, system.processor_summary.count - 1), i -> named_struct(
+           'component_id', string(i + 1),
+           'watts', {_usage("'CPU' || i || 'Power'")},
+           'frequency_mhz', {_usage("'AvgCPU' || i || 'Freq'")})),
+       NULL)"""
+
+
+@dataclass(frozen=True)
+class Section:
+    """How one table is cut from a server's document. All parts are SQL; ``member`` is an element of the list.
+
+    Attributes:
+        members: The list that gives a row per member. A section that is one object is a list of one.
+        columns: The table's columns.
+        reading: The one among them that sums the row up, if any.
+        condition: Which members count.
+    """
+
+    members: str
+    columns: Sequence[str] = ("member.*",)
+    reading: str | None = None
+    condition: str = "true"
+
+    def rows(self, documents: DataFrame) -> DataFrame:
+        """The section's rows of each document."""
+        members = explode_members(documents, [*SERVER_POLL, "chassis"], F.expr(self.members))
+        rows = members.where(self.condition).selectExpr(*SERVER_POLL, "member_no", *self.columns)
+        return rows.select("*", "status.*").drop("status") if "status" in rows.columns else rows
+
+
+_IDENTITY = ["member.component_id", "member.status"]
+SECTIONS = {
+    "inventory": Section(
+        "array(system)",
+        ["chassis.model", "member.host_name", "member.power_state", "member.processor_summary.count AS processor_count"],
+        reading="processor_count",
+    ),
+    "inventory_bios": Section("array(bios)"),
+    "inventory_processor": Section("processors", reading="total_cores"),
+    "inventory_memory": Section("memory", reading="capacity_mib"),
+    "inventory_disk": Section("drives", [*_IDENTITY, "member.model", f"{_DISK_BYTES} AS bytes"], reading="bytes"),
+    "inventory_psu": Section("power_supplies", [*_IDENTITY, "member.model"], condition=_WORKING_SUPPLY),
+    "inventory_nic": Section("ethernet_interfaces", reading="speed_mbps"),
+    "inventory_firmware": Section("firmware"),
+    "metric_system": Section(
+        "array(system_usage)",
+        [
+            f"{LONG.sql(f'member.{key}')} AS {column}"
+            for key, column in {"CPUUtil": "cpu_util", "MemoryBusUtil": "memory_bus_util", "IOBusUtil": "io_bus_util"}.items()
+        ],
+        reading="cpu_util",
+    ),
+    "metric_cpu": Section(_CPU_USAGE, reading="watts"),
+    "metric_disk": Section("drives", [*_IDENTITY, "member.power_on_hours", "member.temperature"], reading="power_on_hours"),
+    "metric_temperature": Section("temperatures", reading="reading_celsius", condition=_ENABLED),
+    "metric_fan": Section("fans", reading="reading", condition=_ENABLED),
+    "metric_power": Section(
+        "power_supplies",
+        [*_IDENTITY, "member.watts"],
+        reading="watts",
+        condition=f"{_WORKING_SUPPLY} AND member.watts IS NOT NULL",
+    ),
+}
+SECTION_TABLES = {name: SeriesTable(f"server_{name}", [*SERVER_POLL, "member_no"], "fetched_at") for name in SECTIONS}
+
+# Each type of component as a section whose two columns are its description and its size.
+COMPONENT_TYPES = {
+    "cpu": Section("processors", ["member.model", "member.total_cores"]),
+    "memory": Section("memory", ["member.model", "member.capacity_mib"]),
+    "disk": Section("drives", ["member.model", _DISK_BYTES]),
+    "nic": Section("ethernet_interfaces", ["member.name", "member.speed_mbps"]),
+    "psu": Section("power_supplies", ["member.model", "NULL"], condition=_WORKING_SUPPLY),
+    "firmware": Section("firmware", ["member.version", "NULL"]),
+}
+
+
+def server_documents(pages: DataFrame, endpoint: Endpoint = SERVERS) -> DataFrame:
+    """The documents that name their server's ``serial``."""
+    return records(pages, endpoint).withColumn("serial", F.col("chassis.serial")).where("serial IS NOT NULL")
+
+
+def _common_shape(component_type: str, section: Section) -> Column:
+    description, size = section.columns
+    wear = ("member.power_on_hours", "member.temperature") if component_type == "disk" else ("NULL", "NULL")
+    return F.expr(
+        f"""named_struct('component_type', '{component_type}', 'components', transform(
+            filter({section.members}, member -> member.component_id IS NOT NULL AND {section.condition}),
+            member -> named_struct(
+                'component_id', member.component_id, 'description', {description}, 'size_value', bigint({size}),
+                'health', member.status.health, 'collected_at', fetched_at,
+                'power_on_hours', bigint({wear[0]}), 'temperature', bigint({wear[1]}))))"""
+    )
+
+
+def current_components(documents: DataFrame) -> DataFrame:
+    """Per server and type of component, those in the last document that lists any. Earlier ones are gone."""
+    kind = ["serial", "component_type"]
+    lists = documents.select(
+        "serial", *DOCUMENT_ORDER, F.inline(F.array(*(_common_shape(*entry) for entry in COMPONENT_TYPES.items())))
+    )
+    newest = last_per_key(lists.where(F.size("components") > 0), kind, DOCUMENT_ORDER)
+    components = explode_members(newest, kind, "components").select(*kind, "member_no", "member.*")
+    return last_per_key(components, [*kind, "component_id"], ["member_no"]).drop("member_no")
+
+
+def current_servers(documents: DataFrame) -> DataFrame:
+    """Per server, its system, usage and BIOS sections, each whole from the last document that has it."""
+
+    def last_with(section: str, *columns: str) -> Column:
+        order = F.when(F.col(section).isNotNull(), F.struct(*DOCUMENT_ORDER))
+        return F.max_by(F.struct(*map(F.expr, columns)), order).alias(section)
+
+    sections = documents.groupBy("serial").agg(
+        last_with(
+            "system",
+            "fetched_at AS inventory_at",
+            "chassis.model",
+            "system.host_name",
+            "system.power_state",
+            "system.processor_summary.count AS processor_count",
+        ),
+        last_with("system_usage", "fetched_at AS usage_at", f"{DOUBLE.sql('system_usage.CPUUtil')} AS cpu_util"),
+        last_with("bios", "fetched_at AS bios_at", "bios.*"),
+    )
+    return sections.where("system IS NOT NULL").select("serial", "system.*", "system_usage.*", "bios.*")
+
+
+@job
+def server_hardware_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Split server documents into eight inventory and six metric tables; returns each stored row's main reading."""
+    pages = Landing(spark, landing_dir).table("api_pages")
+    documents = checkpointed(last_per_key(server_documents(pages), SERVER_POLL, DOCUMENT_ORDER))
+    stored = Warehouse(spark, warehouse_dir).load(
+        {
+            **{table: SECTIONS[name].rows(documents) for name, table in SECTION_TABLES.items()},
+            **set_aside("server", pages, SERVERS),
+        }
+    )
+    readings = {
+        name: stored[table].withColumn("reading", F.expr(f"bigint({SECTIONS[name].reading or 'NULL'})"))
+        for name, table in SECTION_TABLES.items()
+    }
+    columns = [*SERVER_POLL, "data_type", "component_id", "reading", "health"]
+    return union_tagged(readings).select(columns).fillna("", "component_id")
+
+
+@job
+def server_component_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """List the current components of every server in one common shape, disks with the metrics of the same poll."""
+    return current_components(server_documents(Landing(spark, landing_dir).table("api_pages")))
+
+
+@job
+def server_current_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Show the newest inventory, usage and BIOS settings of every server, for status panels and audits."""
+    pages = Landing(spark, landing_dir).table("api_pages")
+    return current_servers(server_documents(pages, SERVERS.only("Chassis", "System", "SystemUsage", "Bios")))

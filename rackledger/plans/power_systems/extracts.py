@@ -1,0 +1,189 @@
+"""Nested utilization documents restated for other stores: as tagged measurements, and as flat records."""
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rackledger.functions.arrays import chained, member_count, total
+from rackledger.functions.payload import Fields, Shape, without_keys
+from rackledger.jobs import job
+from rackledger.operators.reshape import explode_members, flatten, union_tagged
+from rackledger.plans.power_systems.reports import SAMPLE, samples
+from rackledger.plans.quarantine import set_aside
+from rackledger.session import checkpointed
+from rackledger.sinks.exports import JsonExport
+from rackledger.sinks.warehouse import Warehouse
+from rackledger.sources.api_pages import Endpoint
+from rackledger.sources.endpoints import hmc
+from rackledger.sources.landing import Landing
+
+MEASUREMENT_LINES = JsonExport("hmc_measurements")
+FLAT_METRICS = JsonExport("hmc_flat_metrics")
+
+# The name of each measurement, and where its objects lie: in a server's sample, in a VIOS and in an LPAR.
+SERVER_MEASUREMENTS = {
+    "server_details": "systemFirmwareUtil",
+    "server_processor": "serverUtil.processor",
+    "server_memory": "serverUtil.memory",
+    "server_sharedProcessorPool": "serverUtil.sharedProcessorPool",
+}
+VIOS_MEASUREMENTS = {
+    "vios_details": "",
+    "vios_memory": "memory",
+    "vios_processor": "processor",
+    "vios_network_generic": "network.genericAdapters",
+    "vios_network_shared": "network.sharedAdapters",
+    "vios_network_virtual": "network.virtualEthernetAdapters",
+    "vios_network_sriov": "network.sriovLogicalPorts",
+    "vios_storage_virtual": "storage.genericVirtualAdapters",
+    "vios_storage_physical": "storage.genericPhysicalAdapters",
+    "vios_storage_FC": "storage.fiberChannelAdapters",
+    "vios_storage_SSP": "storage.sharedStoragePools",
+}
+LPAR_MEASUREMENTS = {"lpar_details": "", "lpar_memory": "memory", "lpar_processor": "processor"}
+LPAR_ADAPTER_MEASUREMENTS = {
+    "lpar_net_virtual": "network.virtualEthernetAdapters",
+    "lpar_network_sriov": "network.sriovLogicalPorts",
+    "lpar_storage_virtual": "storage.genericVirtualAdapters",
+    "lpar_storage_vFC": "storage.virtualFiberChannelAdapters",
+}
+# One is the sum of two other metrics and the other is a list, so neither makes a field.
+REDUNDANT_KEYS = ("transmittedBytes", "bridgedAdapters")
+
+
+def _measured(parent: str, shape: Shape, measurement: str, path: str) -> Column:
+    """A list with a struct of ``measurement``, ``metrics`` and ``details`` for each object at ``path``."""
+    steps = [step for step in path.split(".") if step]
+    for step in steps:
+        shape = shape[step]
+    objects = ".".join([parent, *steps])
+    objects, fields = (objects, shape[0]) if isinstance(shape, list) else (f"array({objects})", shape)
+
+    leaves = {key: leaf for key, leaf in without_keys(fields, REDUNDANT_KEYS).items() if not isinstance(leaf, dict)}
+    metrics = ", ".join(f"'{key}', it.{key}" for key, leaf in leaves.items() if leaf is hmc.METRIC)
+    details = ", ".join(f"'{key}', string(it.{key})" for key, leaf in leaves.items() if leaf is not hmc.METRIC)
+    return F.expr(
+        f"transform(array_compact({objects}), it -> named_struct('measurement', '{measurement}', "
+        f"'metrics', map({metrics})::map<string, double>, 'details', map({details})::map<string, string>))"
+    )
+
+
+def _all_measured(parent: str, shape: Fields, paths: dict[str, str]) -> Column:
+    return chained(*(_measured(parent, shape, measurement, path) for measurement, path in paths.items()))
+
+
+def measurements(pages: DataFrame) -> DataFrame:
+    """One row per object and sample, whatever its status, with its numeric ``metrics`` and its textual ``details``."""
+    origin = ["page_id", "sample_time", "server_name"]
+    # Position 0 stands for the server itself, so that one pass over a page yields the server and each of its VIOS.
+    with_server = chained(F.array(F.lit(None)), F.col("viosUtil"))
+    server_parts = samples(pages, hmc.SERVERS).select(
+        *origin, F.struct("systemFirmwareUtil", "serverUtil").alias("server"), F.posexplode(with_server).alias("no", "unit")
+    )
+    of_servers = F.when(F.col("no") == 0, _all_measured("server", hmc.SERVERS.fields, SERVER_MEASUREMENTS)).otherwise(
+        _all_measured("unit", hmc.VIOS, VIOS_MEASUREMENTS)
+    )
+
+    lpars = samples(pages, hmc.LPARS).select(*origin, F.explode("lparsUtil").alias("unit"))
+    has_adapters = ~F.col("unit.state").eqNullSafe("Not Activated")
+    of_lpars = chained(
+        _all_measured("unit", hmc.LPAR, LPAR_MEASUREMENTS),
+        F.when(has_adapters, _all_measured("unit", hmc.LPAR, LPAR_ADAPTER_MEASUREMENTS)),
+    )
+
+    unit_name = F.col("unit.name").alias("unit_name")
+    return server_parts.select(*origin, unit_name, F.inline(of_servers)).union(
+        lpars.select(*origin, unit_name, F.inline(of_lpars))
+    )
+
+
+def as_lines(measured: DataFrame) -> DataFrame:
+    """Measurements as ``{measurement, time, tags, fields}``, the form that ``hmc_wide_table_load`` reads."""
+
+    def known(entries: Column) -> Column:
+        return F.map_filter(entries, lambda _, value: value.isNotNull())
+
+    measurement, details = F.col("measurement"), F.col("details")
+    is_pool = measurement == "server_sharedProcessorPool"
+    tags = F.struct(
+        F.col("server_name").alias("servername"),
+        F.when(measurement.startswith("vios_"), F.col("unit_name")).alias("viosname"),
+        F.when(measurement.startswith("lpar_"), F.col("unit_name")).alias("lparname"),
+        details["physicalLocation"].alias("location"),
+        F.when(is_pool, details["id"]).alias("pool"),
+        F.when(is_pool, details["name"]).alias("poolname"),
+    )
+    fields = F.map_concat(*(known(F.col(name)).cast("map<string, variant>") for name in ("details", "metrics")))
+    return measured.select("measurement", F.col("sample_time").alias("time"), tags.alias("tags"), fields.alias("fields"))
+
+
+def flat_units(pages: DataFrame, endpoint: Endpoint, units: str, drop_keys: Sequence[str]) -> DataFrame:
+    """One row per VIOS or LPAR in the list ``units`` of each sample, with a lower-case column per nested key."""
+    shape = without_keys(endpoint.fields[units], drop_keys)
+    trimmed = replace(endpoint, fields={"sampleInfo": endpoint.fields["sampleInfo"], units: shape})
+    adapter_lists = [f"member.{kind}.{name}" for kind in ("network", "storage") for name in shape[0].get(kind, ())]
+    adapter_count = total(F.array(F.lit(0), *(member_count(adapters) for adapters in adapter_lists)), "int")
+    members = explode_members(samples(pages, trimmed), [*SAMPLE, "sample_time"], units, "unit_no")
+    flat = flatten(
+        members.select(
+            *SAMPLE,
+            "unit_no",
+            F.col("sample_time").alias("collection_timestamp"),
+            "member.*",
+            adapter_count.alias("adapter_count"),
+        )
+    )
+    return flat.toDF(*(name.lower() for name in flat.columns))
+
+
+@job
+def hmc_measurement_extract(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Turn server and LPAR utilization documents into tagged measurement lines; returns one row per metric value."""
+    pages = Landing(spark, landing_dir).table("api_pages")
+    measured = checkpointed(measurements(pages))
+    Warehouse(spark, warehouse_dir).load(
+        {MEASUREMENT_LINES: as_lines(measured), **set_aside(MEASUREMENT_LINES.name, pages, hmc.SERVERS, hmc.LPARS)}
+    )
+    return measured.select(
+        "page_id",
+        "sample_time",
+        "measurement",
+        F.col("server_name").alias("servername"),
+        "unit_name",
+        F.col("details")["physicalLocation"].alias("location"),
+        F.explode("metrics").alias("field", "value"),
+    ).where("value IS NOT NULL")
+
+
+@job
+def hmc_flat_metrics_load(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, drop_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Flatten the VIOS and LPAR objects of every sample into tagged JSON records with path-named keys.
+
+    Payload keys in ``drop_keys`` are left out at any depth. Returns the records without their ids and adapter lists.
+    """
+    pages = Landing(spark, landing_dir).table("api_pages")
+    units = {
+        "metric_vios": flat_units(pages, hmc.SERVERS, "viosUtil", drop_keys),
+        "metric_lpar": flat_units(pages, hmc.LPARS, "lparsUtil", drop_keys),
+    }
+    exported = Warehouse(spark, warehouse_dir).write(FLAT_METRICS, union_tagged(units))
+    main_columns = [
+        *SAMPLE,
+        "data_type",
+        "unit_no",
+        "collection_timestamp",
+        "name",
+        "state",
+        "processor_mode",
+        "processor_entitledprocunits",
+        "processor_utilizedprocunits",
+        "memory_assignedmem",
+        "memory_utilizedmem",
+        "memory_logicalmem",
+        "adapter_count",
+    ]
+    return exported.select([name for name in main_columns if name in exported.columns])
