@@ -64,9 +64,10 @@ def filter_options(objects: DataFrame, selections: Mapping[str, Sequence[str]])
     offered = of_type(placed, "cluster").where(selected("datacenter", nearest("datacenter").object_name))
     clusters = offered.where(selected("location", location))
     chosen = clusters.where(selected("cluster", "object_name")).selectExpr("vcenter_uuid", "moid AS cluster_moid")
+    is_offered_vm = F.expr("is_template IS NOT TRUE") & selected("host", nearest("host").object_name)
     members = (
         of_type(placed, "host", "vm")
-        .where((F.col("object_type") == "host") | selected("host", nearest("host").object_name))
+        .where((F.col("object_type") == "host") | is_offered_vm)
         .withColumn("cluster_moid", nearest("cluster").moid)
         .join(chosen, ["vcenter_uuid", "cluster_moid"], "left_semi")
     )
@@ -144,7 +145,7 @@ def dashboard_filter_options(
 ) -> DataFrame:
     """List the sorted choices of each cascading dashboard filter, restricted by the selections above it."""
     scans = Landing(spark, landing_dir).table("inventory_scans")
-    objects = checkpointed(current_objects(scans, "object_type", "object_name", "parent_moid"))
+    objects = checkpointed(current_objects(scans, "object_type", "object_name", "parent_moid", "is_template"))
     selections = {
         "vcenter": vcenters,
         "datacenter": datacenters,
