@@ -69,8 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, metavar="ROWS", help="print the first rows of the job's result")
         for option in _options(function):
             default = dict(option.default) if isinstance(option.default, Mapping) else option.default
-            flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, default=default, help="default: %(default)s", **_flag_settings(option.annotation))
+            flag, settings = "--" + option.name.replace("_", "-"), _flag_settings(option.annotation)
+            command.add_argument(flag, default=default, help="default: %(default)s", **settings)
     return parser
 
 

@@ -22,6 +22,11 @@ def shifted(time: ColumnOrName, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + microseconds(span))
 
 
+def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The time from ``start`` to ``end`` in minutes, with fractions."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / microseconds(timedelta(minutes=1))
+
+
 def floor_time(time: ColumnOrName, step: timedelta) -> Column:
     """The start of the ``step``-long interval that holds the instant."""
     micros = F.unix_micros(time)

@@ -13,11 +13,17 @@ from rackledger.functions import ColumnOrName, as_column
 KB = 2**10
 MB = 2**20
 GB = 2**30
-TB = 2**40
 MHZ_PER_GHZ = 1000
 JOULES_PER_KWH = 3_600_000
 
 
+def parse_bytes(size: ColumnOrName) -> Column:
+    """The whole bytes of a size in binary units, such as ``12.50TB``; null for any other text."""
+    number, prefix = (F.regexp_extract(size, r"^(\d+(?:\.\d+)?) ?([KMGTP]?)B$", group) for group in (1, 2))
+    factor = F.pow(KB, F.find_in_set(prefix, F.lit("K,M,G,T,P"))).cast("decimal(16, 0)")
+    return F.floor(number.try_cast("decimal(21, 6)") * factor).try_cast("bigint")
+
+
 def exact(number: ColumnOrName | int) -> Column:
     """A whole number in a type that can be multiplied without overflow or loss."""
     return as_column(number).cast("decimal(28, 0)")

@@ -50,7 +50,8 @@ def backup_jobs(pages: DataFrame, lookback: timedelta | None) -> DataFrame:
     jobs = records_per_run(pages, backup.JOBS).select(*OBJECT, "attributes.*")
     if lookback is not None:
         jobs = jobs.where(F.col("last_update_time") > shifted("fetched_at", -lookback))
-    return jobs.withColumns({"restartable": or_else(F.col("restartable") != 0, False), **_row_times("last_update_time")})
+    restartable = or_else(F.col("restartable") != 0, False)
+    return jobs.withColumns({"restartable": restartable, **_row_times("last_update_time")})
 
 
 def disk_pools(pages: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackledger.functions.text import or_else
 from rackledger.functions.times import utc_date
 from rackledger.jobs import job
 from rackledger.operators.latest import last_per_key
@@ -43,7 +42,8 @@ def backup_success_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
     return (
         finished_backups(Landing(spark, landing_dir).table("api_pages"))
         .where("started IS NOT NULL")
-        .groupBy("product", "source_host", or_else("policy", "").alias("policy"), utc_date("started").alias("backup_date"))
+        .fillna("", "policy")
+        .groupBy("product", "source_host", "policy", utc_date("started").alias("backup_date"))
         .agg(
             finished.alias("finished"),
             succeeded.alias("succeeded"),

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.text import null_if_empty, or_else
@@ -62,7 +62,7 @@ def migrate_mappings(
     """The base and override layers after applying the first fitting rule and importing manual legacy rows."""
     layer, page_key = F.col("layer"), F.col("page_key")
 
-    def outcome(rows: DataFrame, new_layer: str, new_key, action) -> DataFrame:
+    def outcome(rows: DataFrame, new_layer: str, new_key: Column, action: Column | str) -> DataFrame:
         return rows.select(
             "productid",
             F.lit(new_layer).alias("layer"),
@@ -159,7 +159,8 @@ def revenue_by_category(spark: SparkSession, landing_dir: str) -> DataFrame:
     money = "decimal(18, 2)"
     return (
         with_category(lines, landing.table("product_mappings"))
-        .groupBy(F.trunc("sale_date", "month").alias("sale_month"), "category_code", or_else("currency", "").alias("currency"))
+        .fillna("", "currency")
+        .groupBy(F.trunc("sale_date", "month").alias("sale_month"), "category_code", "currency")
         .agg(
             F.count_distinct("salesorderid").alias("order_count"),
             F.count("*").alias("line_count"),

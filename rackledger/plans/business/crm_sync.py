@@ -88,7 +88,9 @@ def crm_master_data_sync(spark: SparkSession, landing_dir: str, warehouse_dir: s
             log.info("%s: %d records fetched, %d emitted", *endpoint_counts)
 
     listed = {
-        endpoint.resource: stored[table].withColumnsRenamed({endpoint.id_column: "record_id", **_COMMON_COLUMNS[endpoint]})
+        endpoint.resource: stored[table].withColumnsRenamed(
+            {endpoint.id_column: "record_id", **_COMMON_COLUMNS[endpoint]}
+        )
         for endpoint, table in MASTER_TABLES.items()
     }
     return union_tagged(listed, "entity").select(
@@ -134,10 +136,9 @@ def crm_sales_order_sync(
     with cached(orders):
         stored = warehouse.load({**order_tables(orders), **set_aside(ORDERS.name, pages, crm.ORDERS)})
 
+    headers = stored[ORDERS].withColumns({"record_id": F.col("salesorderid"), "fulfill_date": utc_date("fulfilldate")})
     listed = {
-        "order": stored[ORDERS].withColumns(
-            {"record_id": F.col("salesorderid"), "amount": F.col("totalamount"), "fulfill_date": utc_date("fulfilldate")}
-        ),
+        "order": headers.withColumnRenamed("totalamount", "amount"),
         "line": stored[ORDER_LINES].withColumnsRenamed({"salesorderdetailid": "record_id", "extendedamount": "amount"}),
     }
     return union_tagged(listed, "record_type").select(

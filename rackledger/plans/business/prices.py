@@ -39,7 +39,8 @@ def price_catalog(pages: DataFrame) -> DataFrame:
     """Current prices with the names of their list and product. An id that matches nothing stands in for the name."""
 
     def names(endpoint: Endpoint, column: str, unnamed: str) -> DataFrame:
-        return current_records(pages, endpoint.only("name")).select(endpoint.id_column, or_else("name", unnamed).alias(column))
+        current = current_records(pages, endpoint.only("name"))
+        return current.select(endpoint.id_column, or_else("name", unnamed).alias(column))
 
     list_key, product_key = crm.lookup_key("pricelevelid"), crm.lookup_key("productid")
     prices = crm.PRICES.only("amount", list_key, product_key, crm.lookup_key("uomid") + crm.LABEL_SUFFIX)

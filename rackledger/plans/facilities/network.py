@@ -115,9 +115,10 @@ def device_rows(polls: DataFrame) -> DataFrame:
         .withColumn("metric", metric)
         .withColumn("factor", F.when(in_seconds, 1000).otherwise(1))
     )
+    states = (_last_value(F.col("label") == label) for label in ("duplex status", "operational status"))
     # One row per interface, and one without a name for the items of the device itself.
     parts = items.groupBy(*device, "interface_name").agg(
-        F.coalesce(*(_last_value(F.col("label") == f"{kind} status") for kind in ("duplex", "operational"))).alias("state"),
+        F.coalesce(*states).alias("state"),
         _last_value(F.col("metric") == "icmp_response_time_ms", "factor").alias("response_time_factor"),
         *(_last_value(F.col("metric") == name).alias(name) for name in metrics),
     )

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.payload import DOUBLE, LONG
+from rackledger.functions.text import snake_case
 from rackledger.functions.units import MB
 from rackledger.jobs import job
 from rackledger.operators.latest import last_per_key
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.reshape import explode_members, union_tagged
 from rackledger.plans.quarantine import set_aside
 from rackledger.session import checkpointed
@@ -69,7 +71,12 @@ _IDENTITY = ["member.component_id", "member.status"]
 SECTIONS = {
     "inventory": Section(
         "array(system)",
-        ["chassis.model", "member.host_name", "member.power_state", "member.processor_summary.count AS processor_count"],
+        [
+            "chassis.model",
+            "member.host_name",
+            "member.power_state",
+            "member.processor_summary.count AS processor_count",
+        ],
         reading="processor_count",
     ),
     "inventory_bios": Section("array(bios)"),
@@ -81,14 +88,13 @@ SECTIONS = {
     "inventory_firmware": Section("firmware"),
     "metric_system": Section(
         "array(system_usage)",
-        [
-            f"{LONG.sql(f'member.{key}')} AS {column}"
-            for key, column in {"CPUUtil": "cpu_util", "MemoryBusUtil": "memory_bus_util", "IOBusUtil": "io_bus_util"}.items()
-        ],
+        [LONG.sql(f"member.{key}") + f" AS {snake_case(key)}" for key in ("CPUUtil", "MemoryBusUtil", "IOBusUtil")],
         reading="cpu_util",
     ),
     "metric_cpu": Section(_CPU_USAGE, reading="watts"),
-    "metric_disk": Section("drives", [*_IDENTITY, "member.power_on_hours", "member.temperature"], reading="power_on_hours"),
+    "metric_disk": Section(
+        "drives", [*_IDENTITY, "member.power_on_hours", "member.temperature"], reading="power_on_hours"
+    ),
     "metric_temperature": Section("temperatures", reading="reading_celsius", condition=_ENABLED),
     "metric_fan": Section("fans", reading="reading", condition=_ENABLED),
     "metric_power": Section(
@@ -110,6 +116,20 @@ COMPONENT_TYPES = {
     "firmware": Section("firmware", ["member.version", "NULL"]),
 }
 
+_DISK_HISTORY = Section(
+    "drives",
+    [
+        "member.component_id AS disk_id",
+        "member.model",
+        f"{_DISK_BYTES} AS capacity_bytes",
+        "member.power_on_hours",
+        "member.temperature",
+        "member.status",
+    ],
+    condition="member.component_id IS NOT NULL",
+)
+_SUMMARY_SECTIONS = SERVERS.only("Chassis", "System", "SystemUsage", "Bios")
+
 
 def server_documents(pages: DataFrame, endpoint: Endpoint = SERVERS) -> DataFrame:
     """The documents that name their server's ``serial``."""
@@ -190,5 +210,39 @@ def server_component_inventory(spark: SparkSession, landing_dir: str) -> DataFra
 @job
 def server_current_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show the newest inventory, usage and BIOS settings of every server, for status panels and audits."""
-    pages = Landing(spark, landing_dir).table("api_pages")
-    return current_servers(server_documents(pages, SERVERS.only("Chassis", "System", "SystemUsage", "Bios")))
+    return current_servers(server_documents(Landing(spark, landing_dir).table("api_pages"), _SUMMARY_SECTIONS))
+
+
+@job
+def server_disk_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """List every disk of every server poll, with its inventory beside the wear and temperature of the same poll."""
+    documents = server_documents(Landing(spark, landing_dir).table("api_pages"), SERVERS.only("Chassis", "Drives"))
+    disks = _DISK_HISTORY.rows(last_per_key(documents, SERVER_POLL, DOCUMENT_ORDER))
+    return last_per_key(disks, [*SERVER_POLL, "disk_id"], ["member_no"]).drop("member_no")
+
+
+@job
+def server_bios_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Find the current BIOS settings in which a server differs from most servers of its model.
+
+    Of equally common values, the first in alphabetical order counts as the usual one.
+    """
+    documents = server_documents(Landing(spark, landing_dir).table("api_pages"), _SUMMARY_SECTIONS)
+    names = [snake_case(key) for key in SERVERS.fields["Bios"]]
+    settings = checkpointed(
+        current_servers(documents)
+        .unpivot(["serial", "host_name", "model"], names, "setting", "value")
+        .dropna(subset=["model", "value"])
+    )
+    usual = (
+        settings.groupBy("model", "setting", "value")
+        .count()
+        .groupBy("model", "setting")
+        .agg(
+            F.min_by("value", F.struct(-F.col("count"), "value")).alias("usual_value"),
+            F.max("count").alias("servers_with_usual"),
+            F.sum("count").alias("servers_compared"),
+        )
+    )
+    deviations = settings.join(broadcast_if_small(usual), ["model", "setting"]).where("value != usual_value")
+    return deviations.select(*settings.columns, "usual_value", "servers_with_usual", "servers_compared")

@@ -1,19 +1,35 @@
 """What the collectors really delivered."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.text import or_else
-from rackledger.jobs import job
+from rackledger.functions.times import minutes_between
+from rackledger.jobs import DEFAULT_AS_OF, job
+from rackledger.operators.ordering import with_greatest_before
 from rackledger.operators.reshape import union_all
 from rackledger.plans.ingest.routing import DEFAULT_ROUTES
+from rackledger.session import checkpointed
 from rackledger.sources.api_pages import classify_pages
 from rackledger.sources.batches import WHOLE_FILE, batch_records
 from rackledger.sources.endpoints import ALL_ENDPOINTS
 from rackledger.sources.landing import Landing
 
+# For each landing table: SQL for the name of a row's feed, for its source, and for the time of its run.
+_FEEDS = {
+    "perf_series": ("'perf_series'", "vcenter_uuid", "collection_timestamp"),
+    "host_polls": ("'host_polls'", "vcenter_uuid", "collection_timestamp"),
+    "vm_polls": ("'vm_polls'", "vcenter_uuid", "collection_timestamp"),
+    "inventory_scans": ("'inventory_scans'", "vcenter_uuid", "scanned_at"),
+    "san_port_counters": ("'san_port_counters'", "switch_host", "collection_timestamp"),
+    "monitor_polls": ("'monitor_polls'", "string(hostid)", "collection_timestamp"),
+    "api_pages": ("endpoint", "source_host", "fetched_at"),
+    "landed_files": ("'files/' || file_kind", "source_host", "produced_at"),
+}
+
 
 @job
 def api_page_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -54,3 +70,32 @@ def batch_type_histogram(
         .groupBy("file_id", "data_type", F.col("data_type").isin(list(expected_types)).alias("expected"))
         .agg(F.count("record_no").alias("fetched"), F.count("record_id").alias("emitted"))
     )
+
+
+@job
+def collector_freshness(spark: SparkSession, landing_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Show for every source of every feed how long it has been silent, its longest gap, and how late its runs land.
+
+    A run has landed with its last row. Runs after ``as_of`` are left out.
+    """
+    landing = Landing(spark, landing_dir)
+    feed = ["feed", "source"]
+    deliveries = union_all(
+        landing.table(table).selectExpr(f"{name} AS feed", f"{source} AS source", f"{time} AS run_time", "landed_at")
+        for table, (name, source, time) in _FEEDS.items()
+    )
+    past = deliveries.where(F.col("run_time") <= as_of)
+    runs = checkpointed(past.groupBy(*feed, "run_time").agg(F.max("landed_at").alias("landed_at")))
+    delay = minutes_between("run_time", "landed_at")
+    return (
+        with_greatest_before(runs, feed, ["run_time"], "run_time", "previous_run")
+        .groupBy(feed)
+        .agg(
+            F.count("*").alias("runs"),
+            F.max("run_time").alias("last_run"),
+            minutes_between(F.max("run_time"), F.lit(as_of)).alias("silent_minutes"),
+            F.max(minutes_between("previous_run", "run_time")).alias("longest_gap_minutes"),
+            F.avg(delay).alias("avg_delay_minutes"),
+            F.max(delay).alias("max_delay_minutes"),
+        )
+    )

@@ -21,8 +21,8 @@ NETWORK_TABLES = WideTables("network_wide", ["interface"], INTERFACES.keys, INTE
 
 def interface_metrics(polls: DataFrame) -> DataFrame:
     """One row per poll and network interface with all its metrics, whether or not anyone has declared them."""
-    cells = interface_items(polls).where("label IS NOT NULL")
-    named = cells.withColumns({"kind": F.lit("interface"), "metric": metric_name("metric"), "value": F.col("lastvalue")})
+    cells = interface_items(polls).where("label IS NOT NULL").withColumnRenamed("lastvalue", "value")
+    named = cells.withColumns({"kind": F.lit("interface"), "metric": metric_name("metric")})
     return collect_metrics(named, ["kind", *INTERFACES.keys], order=["item_no"])
 
 

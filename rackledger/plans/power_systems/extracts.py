@@ -79,9 +79,8 @@ def measurements(pages: DataFrame) -> DataFrame:
     origin = ["page_id", "sample_time", "server_name"]
     # Position 0 stands for the server itself, so that one pass over a page yields the server and each of its VIOS.
     with_server = chained(F.array(F.lit(None)), F.col("viosUtil"))
-    server_parts = samples(pages, hmc.SERVERS).select(
-        *origin, F.struct("systemFirmwareUtil", "serverUtil").alias("server"), F.posexplode(with_server).alias("no", "unit")
-    )
+    server = F.struct("systemFirmwareUtil", "serverUtil").alias("server")
+    server_parts = samples(pages, hmc.SERVERS).select(*origin, server, F.posexplode(with_server).alias("no", "unit"))
     of_servers = F.when(F.col("no") == 0, _all_measured("server", hmc.SERVERS.fields, SERVER_MEASUREMENTS)).otherwise(
         _all_measured("unit", hmc.VIOS, VIOS_MEASUREMENTS)
     )
@@ -116,7 +115,7 @@ def as_lines(measured: DataFrame) -> DataFrame:
         F.when(is_pool, details["name"]).alias("poolname"),
     )
     fields = F.map_concat(*(known(F.col(name)).cast("map<string, variant>") for name in ("details", "metrics")))
-    return measured.select("measurement", F.col("sample_time").alias("time"), tags.alias("tags"), fields.alias("fields"))
+    return measured.select("measurement", "sample_time", tags, fields).toDF("measurement", "time", "tags", "fields")
 
 
 def flat_units(pages: DataFrame, endpoint: Endpoint, units: str, drop_keys: Sequence[str]) -> DataFrame:

@@ -55,7 +55,8 @@ def within_error_budget(rows: DataFrame, budget: int) -> DataFrame:
     is_error = ~F.col("status").eqNullSafe(0)
     # A window holds the samples of one page, which came as one input row.
     errors_so_far = F.count_if(is_error).over(Window.partitionBy("page_id").orderBy("sample_no"))
-    return rows.withColumn("errors", errors_so_far).where(~is_error & (F.col("errors") <= budget)).drop("errors", "status")
+    counted = rows.withColumn("errors", errors_so_far)
+    return counted.where(~is_error & (F.col("errors") <= budget)).drop("errors", "status")
 
 
 def _adapter_total(partition: Column, shape: Fields, kind: str, metric: str) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackledger.functions.units import parse_bytes, percent
 from rackledger.jobs import job
 from rackledger.operators.latest import last_per_key
 from rackledger.operators.reshape import explode_members, union_all, union_tagged
@@ -86,8 +87,8 @@ def block_storage_inventory_load(spark: SparkSession, landing_dir: str, warehous
         storage.BLOCK_HOSTS.resource: stored[HOST_NODES].selectExpr(*HOST_NODES.keys, "wwpn AS child_name"),
     }
     own_rows = union_tagged(listed, "command").withColumn("child_no", F.lit(-1))
-    child_rows = union_tagged({command: listed[command].join(rows, OBJECT) for command, rows in children.items()}, "command")
-    return union_all([own_rows, child_rows]).select(
+    child_rows = {command: listed[command].join(rows, OBJECT) for command, rows in children.items()}
+    return union_all([own_rows, union_tagged(child_rows, "command")]).select(
         *RUN,
         "command",
         "object_id",
@@ -126,3 +127,30 @@ def host_volume_pools(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Show which storage pool backs each volume mapped to a host, within each run of an array."""
     pages = Landing(spark, landing_dir).table("api_pages")
     return host_volume_maps(pages).join(volume_pools(pages, RUN), [*RUN, "vdisk_name"])
+
+
+@job
+def block_pool_allocation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Set each pool's capacity against the capacity of its volumes, run by run, to show overcommitted pools.
+
+    ``unsized_volumes`` counts the volumes whose capacity is missing or unreadable, and so is not in the total.
+    """
+    pages = Landing(spark, landing_dir).table("api_pages")
+    size = parse_bytes("capacity")
+    allocations = (
+        records_per_run(pages, storage.VOLUMES.only("capacity", "mdisk_grp_name"))
+        .groupBy(*RUN, "pool_name")
+        .agg(
+            F.count("*").alias("volume_count"),
+            F.count_if(size.isNull()).alias("unsized_volumes"),
+            F.sum(size).alias("allocated_bytes"),
+        )
+    )
+    pools = records_per_run(pages, storage.POOLS.only("name", "capacity")).select(
+        *RUN, F.col("name").alias("pool_name"), F.col("object_id").alias("pool_id"), size.alias("capacity_bytes")
+    )
+    return (
+        pools.join(allocations, [*RUN, "pool_name"], "left")
+        .fillna(0, ["volume_count", "unsized_volumes", "allocated_bytes"])
+        .withColumn("allocated_percent", percent("allocated_bytes", "capacity_bytes"))
+    )

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from rackledger.functions.text import or_else
 from rackledger.jobs import job
 from rackledger.operators.deltas import with_predecessor
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.plans.storage.block import volume_pools
 from rackledger.session import cached, checkpointed
 from rackledger.sinks.tables import SeriesTable, SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
-from rackledger.sources.iostat import COUNTERS, DUMP, NODE, dump_objects, parse_dumps, valid_dumps
+from rackledger.sources.iostat import COUNTERS, DUMP, NODE, dump_objects, parse_dumps, valid_dumps, with_name_parts
 from rackledger.sources.landing import Landing
 
 LATEST_DELTAS = SnapshotTable("iostat_latest_deltas", replace_by=NODE)
@@ -24,6 +25,26 @@ def at_two_newest_times(dumps: DataFrame, scope: list[str]) -> DataFrame:
     return dumps.withColumn("recency", recency).where("recency <= 2")
 
 
+def newest_dumps(files: DataFrame, counters: list[str]) -> DataFrame:
+    """The valid dumps at the two newest times at which each array has any.
+
+    Parsing is the costly part, so only the files with an array's two newest names are parsed at first. Its older files
+    are parsed too if one of those two times turns out to have no valid dump.
+    """
+    array, stamp = ["source_host"], ["source_host", "dump_time"]
+
+    def newest_stamps(rows: DataFrame) -> DataFrame:
+        return broadcast_if_small(at_two_newest_times(rows.select(stamp).distinct(), array))
+
+    named = with_name_parts(files).where("dump_time IS NOT NULL")
+    tried = newest_stamps(named)
+    recent = checkpointed(valid_dumps(parse_dumps(named.join(tried, stamp, "left_semi"), counters)))
+    settled = broadcast_if_small(newest_stamps(recent).where("recency = 2").select(array))
+    older_files = named.join(settled, array, "left_anti").join(tried, stamp, "left_anti")
+    dumps = recent.unionByName(checkpointed(valid_dumps(parse_dumps(older_files, counters))))
+    return dumps.join(newest_stamps(dumps), stamp, "left_semi").select(dumps.columns)
+
+
 def latest_deltas(dumps: DataFrame) -> DataFrame:
     """One row per object and readable counter of a node's newest dump, with its change since the dump before.
 
@@ -85,8 +106,7 @@ def iostat_latest_deltas(spark: SparkSession, landing_dir: str, warehouse_dir: s
 def iostat_newest_dumps(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Read the dumps at each array's two newest time stamps into typed counter rows."""
     counters = ["ro", "wo", "rb", "wb", "re", "we", "rl", "wl"]
-    dumps = valid_dumps(parse_dumps(Landing(spark, landing_dir).files("iostat"), counters))
-    return dump_objects(at_two_newest_times(dumps, ["source_host"]).drop("recency"), counters)
+    return dump_objects(newest_dumps(Landing(spark, landing_dir).files("iostat"), counters), counters)
 
 
 @job

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackledger.functions.times import utc_date
 from rackledger.functions.units import rounded_ratio
 from rackledger.jobs import job
 from rackledger.operators.deltas import with_predecessor
@@ -47,3 +48,27 @@ def san_port_deltas(spark: SparkSession, landing_dir: str, warehouse_dir: str |
     if PORT_STATISTICS.schema(warehouse) is not None:
         readings = readings.union(latest_snapshot(PORT_STATISTICS.read(warehouse).select(READING), SWITCH))
     return warehouse.write(PORT_STATISTICS, port_deltas(readings)).select(CHANGES)
+
+
+@job
+def san_port_health_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Total the traffic and the link errors of each switch port per UTC day, to find failing links.
+
+    A change counts for the day of the poll that saw it. The peak is the highest mean rate between two polls.
+    """
+    seconds = F.col("time_difference_seconds")
+    octets = F.col("in_octets_delta").cast("double") + F.col("out_octets_delta")
+    frames = F.sum(F.col("in_frames_delta").cast("double") + F.col("out_frames_delta"))
+    errors = {name: F.sum(f"{name}_delta") for name in SAN_COUNTERS if not name.endswith(("_octets", "_frames"))}
+    return (
+        port_deltas(Landing(spark, landing_dir).table("san_port_counters"))
+        .where(seconds > 0)
+        .groupBy("switch_host", "port_name", utc_date("collection_timestamp").alias("usage_date"))
+        .agg(
+            F.count("*").alias("intervals"),
+            (F.sum(octets) / F.sum(seconds)).alias("avg_bytes_per_second"),
+            F.max(octets / seconds).alias("peak_bytes_per_second"),
+            *(count.alias(name) for name, count in errors.items()),
+            F.try_divide(errors["crc_errors"] * 1e6, frames).alias("crc_errors_per_million_frames"),
+        )
+    )

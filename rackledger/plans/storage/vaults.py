@@ -7,7 +7,7 @@ from rackledger.functions.arrays import joined
 from rackledger.jobs import job
 from rackledger.operators.reshape import explode_members
 from rackledger.plans.quarantine import set_aside
-from rackledger.session import cached
+from rackledger.session import checkpointed
 from rackledger.sinks.tables import DATE_COLUMN, SeriesTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.api_pages import RUN, records_per_run
@@ -23,7 +23,8 @@ POOL_METRICS = SeriesTable("vault_pool_metrics", [*VAULT, "pool_no"], "fetched_a
 
 def split_vaults(vaults: DataFrame) -> dict[SeriesTable, DataFrame]:
     """An inventory row and a metrics row per vault, and a row for each of its pools that says anything."""
-    pools = explode_members(vaults, VAULT, "storage_pools.storage_pool", "pool_no").select(*VAULT, "pool_no", "member.*")
+    members = explode_members(vaults, VAULT, "storage_pools.storage_pool", "pool_no")
+    pools = members.select(*VAULT, "pool_no", "member.*")
     return {
         VAULT_INVENTORY: vaults.select(*VAULT, "vault_name", "hard_quota_bytes"),
         VAULT_METRICS: vaults.select(*VAULT, "usable_size_bytes", "used_logical_size_bytes"),
@@ -47,7 +48,6 @@ def align_vaults(inventory: DataFrame, metrics: DataFrame, pools: DataFrame) ->
 def object_vault_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split vault listings into inventory, metric and pool tables; returns them aligned by vault and run."""
     pages = Landing(spark, landing_dir).table("api_pages")
-    vaults = records_per_run(pages, VAULTS)
-    with cached(vaults):
-        stored = Warehouse(spark, warehouse_dir).load({**split_vaults(vaults), **set_aside("vault", pages, VAULTS)})
+    vaults = checkpointed(records_per_run(pages, VAULTS))
+    stored = Warehouse(spark, warehouse_dir).load({**split_vaults(vaults), **set_aside("vault", pages, VAULTS)})
     return align_vaults(stored[VAULT_INVENTORY], stored[VAULT_METRICS], stored[POOL_METRICS])

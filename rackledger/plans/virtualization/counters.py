@@ -136,10 +136,11 @@ class CounterSeries:
 def timed_samples(series: DataFrame) -> DataFrame:
     """Replace each series' list by one row per sample: ``sample_no``, ``value`` and ``sample_timestamp``."""
     interval = or_else("interval_seconds", DEFAULT_INTERVAL_SECONDS).cast("bigint") * 1_000_000
+    time = F.timestamp_micros(F.unix_micros("window_start") + F.col("sample_no") * interval)
     return (
         series.select("*", F.posexplode("sample_values").alias("sample_no", "value"))
         .where("value IS NOT NULL")
-        .withColumn("sample_timestamp", F.timestamp_micros(F.unix_micros("window_start") + F.col("sample_no") * interval))
+        .withColumn("sample_timestamp", time)
         .drop("sample_values")
     )
 

@@ -1,11 +1,11 @@
 """Counters pivoted to one wide row per VM or host and poll."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.units import KB
@@ -101,7 +101,11 @@ HOST_METRICS = {
     **_metrics("datastore_write_latency_{}_ms", "datastore.totalWriteLatency.average"),
 }
 
+# The most samples that any one counter and instance has; it can be chosen like a metric.
+MAX_SAMPLE_COUNT = "max_sample_count"
+
 USUAL_VM_METRICS = (
+    MAX_SAMPLE_COUNT,
     "cpu_usage_avg",
     "cpu_usage_min",
     "cpu_usage_max",
@@ -132,12 +136,17 @@ USUAL_HOST_METRICS = (
 def vm_metrics(series: CounterSeries, metrics: Sequence[str] = USUAL_VM_METRICS) -> DataFrame:
     """The chosen ``VM_METRICS`` of every VM and poll with a sample of any counter that is not about one device."""
 
-    def of_whole_vm(counter: str, statistic: str):
+    def of_whole_vm(counter: str, statistic: str) -> Column:
         return pooled(counter, statistic, ALL_DEVICES if counter.startswith("datastore.") else WHOLE_ENTITY)
 
-    stats = series.of("vm").where(F.col("instance").isin(WHOLE_ENTITY, ALL_DEVICES)).window_stats()
-    columns = {name: _aggregate(VM_METRICS[name], of_whole_vm) for name in metrics}
-    return per_entity(stats, "vm", {"max_sample_count": F.max("sample_count"), **columns})
+    whole_vms = series.of("vm").where(F.col("instance").isin(WHOLE_ENTITY, ALL_DEVICES))
+    # Only the sample count needs the series of an instance pooled beforehand, which costs a shuffle.
+    stats = whole_vms.window_stats() if MAX_SAMPLE_COUNT in metrics else whole_vms.summaries()
+    columns = {
+        name: F.max("sample_count") if name == MAX_SAMPLE_COUNT else _aggregate(VM_METRICS[name], of_whole_vm)
+        for name in metrics
+    }
+    return per_entity(stats, "vm", columns)
 
 
 def host_metrics(series: CounterSeries, metrics: Sequence[str] = USUAL_HOST_METRICS) -> DataFrame:
@@ -146,7 +155,7 @@ def host_metrics(series: CounterSeries, metrics: Sequence[str] = USUAL_HOST_METR
     return per_entity(series.of("host").instance_stats(), "host", columns)
 
 
-def _aggregate(metric: Metric, reduce_counter):
+def _aggregate(metric: Metric, reduce_counter: Callable[[str, str], Column]) -> Column:
     value = reduce(add, (reduce_counter(counter, metric.statistic) for counter in metric.counters))
     return value if metric.divisor == 1 else value / metric.divisor
 

@@ -58,7 +58,8 @@ def filter_options(objects: DataFrame, selections: Mapping[str, Sequence[str]])
     vcenters = of_type(objects, "vcenter")
     if selections.get("vcenter"):
         objects = objects.join(vcenters.where(selected("vcenter", "object_name")), "vcenter_uuid", "left_semi")
-    placed = with_ancestors(of_type(objects, "cluster", "host", "vm"), objects, VCENTER, ["datacenter", "cluster", "host"])
+    below_datacenters = of_type(objects, "cluster", "host", "vm")
+    placed = with_ancestors(below_datacenters, objects, VCENTER, ["datacenter", "cluster", "host"])
 
     location = site_prefix("object_name")
     offered = of_type(placed, "cluster").where(selected("datacenter", nearest("datacenter").object_name))

@@ -62,7 +62,11 @@ def top_cpu_consumers(
         order = [F.desc_nulls_last("cpu_value"), "vcenter_uuid", "moid"]
         return top_k(candidates.toDF(*columns), order, top).select("rank_no", *columns)
 
-    lists = {"host": ranked(busy_hosts, top_hosts), "vm": ranked(vms, top_vms), "cluster": ranked(clusters, top_clusters)}
+    lists = {
+        "host": ranked(busy_hosts, top_hosts),
+        "vm": ranked(vms, top_vms),
+        "cluster": ranked(clusters, top_clusters),
+    }
     return union_tagged(lists, "level")
 
 
@@ -105,10 +109,11 @@ def vm_fleet_listing(spark: SparkSession, landing_dir: str, *, vm_names: Sequenc
     """
     landing = Landing(spark, landing_dir)
     polls = newest_poll(landing.table("vm_polls"))
+    newest_time = polls.agg(F.max("collection_timestamp")).scalar()
     vms = (
         vm_inventory(polls, landing.table("inventory_scans"))
         .where(is_selected("vm_name", vm_names))
-        .withColumn("in_newest_poll", F.col("collection_timestamp") == polls.agg(F.max("collection_timestamp")).scalar())
+        .withColumn("in_newest_poll", F.col("collection_timestamp") == newest_time)
     )
     return _in_name_order(
         vms,

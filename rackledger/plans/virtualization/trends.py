@@ -55,9 +55,9 @@ def daily_percentiles(samples: DataFrame) -> DataFrame:
 def datastore_points(host_polls: DataFrame) -> DataFrame:
     """Used and free bytes of each datastore per poll, from the largest figures that any of its hosts gives."""
     return (
-        host_polls.select("vcenter_uuid", "collection_timestamp", F.inline("datastores"))
+        host_polls.select("vcenter_uuid", F.unix_micros("collection_timestamp").alias("at"), F.inline("datastores"))
         .where("moid IS NOT NULL AND capacity > 0 AND free_space IS NOT NULL")
-        .groupBy("vcenter_uuid", F.col("moid").alias("datastore_moid"), F.unix_micros("collection_timestamp").alias("at"))
+        .groupBy("vcenter_uuid", F.col("moid").alias("datastore_moid"), "at")
         .agg((F.max("capacity") - F.max("free_space")).alias("used"), F.max("free_space").alias("free"))
     )
 

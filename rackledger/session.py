@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let small cached tables be coalesced too, or each would be written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One row of the payload tables holds a whole file, so the default of 4096 rows can take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Unlike the default INT96, this type has column statistics, which time filters use to skip files.

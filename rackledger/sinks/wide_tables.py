@@ -71,13 +71,12 @@ class WideTables:
 
     def column_report(self, warehouse: Warehouse) -> DataFrame:
         """Per stored table and metric column: its type, the span of its values, and its filled and null rows."""
+        cell_list = "array<struct<column_name: string, column_type: string, filled: boolean>>"
         cells = {}
         for kind in self.kinds:
             table, columns = self.table(kind), self.metric_columns(warehouse, kind)
-            listed = ", ".join(f"struct('{name}', '{type_name}', `{name}` IS NOT NULL)" for name, type_name in columns.items())
-            cells[table.name] = table.read(warehouse).selectExpr(
-                self.time, f"inline(array({listed})::array<struct<column_name string, column_type string, filled boolean>>)"
-            )
+            listed = ", ".join(f"struct('{name}', '{columns[name]}', `{name}` IS NOT NULL)" for name in columns)
+            cells[table.name] = table.read(warehouse).selectExpr(self.time, f"inline(array({listed})::{cell_list})")
         time_if_filled = F.when(F.col("filled"), F.col(self.time))
         return (
             union_tagged(cells, "table_name")
@@ -98,7 +97,7 @@ class WideTables:
         """Metrics that have values but no column yet, most frequent first; at most ``max_columns`` per kind."""
         # Column names are not case-sensitive, so of several spellings only one gets the column.
         identity = "lower(kind || '/' || name)"
-        taken = ", ".join(f"'{kind}/{name}'".lower() for kind in self.kinds for name in (*columns[kind], *self._reserved))
+        taken = ", ".join(f"'{kind}/{name}'" for kind in columns for name in (*columns[kind], *self._reserved)).lower()
         metric_type = (
             F.when(F.sum("numbers") * 2 >= F.sum("filled"), "double")
             .when(F.sum("booleans") * 2 >= F.sum("filled"), "boolean")
@@ -125,7 +124,7 @@ class WideTables:
         )
 
     def _spread(self, rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-        typed = (f"{_LEAF_BY_TYPE[type_name].sql(f'metrics.`{name}`')} AS `{name}`" for name, type_name in columns.items())
+        typed = (_LEAF_BY_TYPE[columns[name]].sql(f"metrics['{name}']") + f" AS `{name}`" for name in columns)
         placed = ["nvl(text, '') = ''"]
         for type_name, leaf in _LEAF_BY_TYPE.items():
             if names := ", ".join(f"'{name}'" for name in columns if columns[name] == type_name):

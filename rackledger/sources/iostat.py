@@ -22,6 +22,13 @@ _FILE_NAME = r"^(Nv|Nm|Nd|Nn)_stats_(.+)_(\d{6}_\d{6})\z"
 _XML_OPTIONS = {"columnNameOfCorruptRecord": "damaged", "ignoreSurroundingSpaces": "false"}
 
 
+def with_name_parts(files: DataFrame) -> DataFrame:
+    """Add the ``dump_kind``, ``node`` and ``dump_time`` that a file's name states. The time is null for other names."""
+    kind, node, stamp = (null_if_empty(F.regexp_extract("file_name", _FILE_NAME, group)) for group in (1, 2, 3))
+    time = F.try_to_timestamp(F.concat(stamp, F.lit("Z")), F.lit("yyMMdd_HHmmssX"))
+    return files.withColumns({"dump_kind": kind, "node": node, "dump_time": time})
+
+
 def parse_dumps(files: DataFrame, counters: list[str] = COUNTERS) -> DataFrame:
     """Add the parts of the file name, the dump's ``objects`` and a ``problem``: ``misnamed``, ``malformed`` or null.
 
@@ -29,20 +36,13 @@ def parse_dumps(files: DataFrame, counters: list[str] = COUNTERS) -> DataFrame:
     """
     attributes = ", ".join(f"_{name}: string" for name in ("id", "idx", "cluster_id", *counters))
     xml_type = ", ".join(f"{tag} array<struct<{attributes}>>" for tag in ("vdsk", "mdsk", "node")) + ", damaged string"
-    name_part = [null_if_empty(F.regexp_extract("file_name", _FILE_NAME, group)) for group in (1, 2, 3)]
-    named = files.withColumns(
-        {
-            "dump_kind": name_part[0],
-            "node": name_part[1],
-            "dump_time": F.try_to_timestamp(F.concat(name_part[2], F.lit("Z")), F.lit("yyMMdd_HHmmssX")),
-        }
-    )
     kind = F.col("dump_kind")
     objects = F.when(kind == "Nv", F.col("xml.vdsk")).when(kind == "Nn", F.col("xml.node")).otherwise(F.col("xml.mdsk"))
     well_formed = F.col("xml").isNotNull() & F.col("xml.damaged").isNull() & _ends_with_its_root("file_text")
     problem = F.when(F.col("dump_time").isNull(), "misnamed").when(~well_formed, "malformed")
     return (
-        named.select("*", evaluated_once(F.from_xml("file_text", xml_type, _XML_OPTIONS)).alias("xml"))
+        with_name_parts(files)
+        .select("*", evaluated_once(F.from_xml("file_text", xml_type, _XML_OPTIONS)).alias("xml"))
         .withColumns({"objects": objects, "problem": problem})
         .withColumn("file_text", F.when(F.col("problem").isNotNull(), F.col("file_text")))
         .drop("xml")

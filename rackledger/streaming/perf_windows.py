@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.arrays import total
-from rackledger.functions.text import or_else
 from rackledger.functions.times import QUARTER_HOUR, floor_time, shifted
 from rackledger.jobs import job
 from rackledger.plans.virtualization.counters import WHOLE_ENTITY, timed_samples
@@ -32,7 +31,8 @@ def window_stats(series: DataFrame, size: timedelta, lateness: timedelta) -> Dat
     values = F.col("values")
     return (
         timed_samples(series)
-        .withColumns({"instance": or_else("instance", WHOLE_ENTITY), "interval_start": floor_time("sample_timestamp", size)})
+        .fillna(WHOLE_ENTITY, "instance")
+        .withColumn("interval_start", floor_time("sample_timestamp", size))
         .where(F.col("landed_at") <= shifted("interval_start", size + lateness))
         # The watermark follows window starts, not sample times, so an open window still takes its earliest samples.
         .withWatermark("interval_start", f"{(size + lateness).total_seconds()} seconds")

@@ -34,8 +34,11 @@ def run_stream(
             load(Warehouse(batch.sparkSession, warehouse.root), batch)
         loaded_batches[:] = [batch_id]
 
-    trigger = {"processingTime": f"{poll_interval.total_seconds()} seconds"} if poll_interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(load_batch).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(load_batch)
+    if poll_interval:
+        writer = writer.trigger(processingTime=f"{poll_interval.total_seconds()} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
     unset = {key: value for key, value in _STATE_SETTINGS.items() if warehouse.spark.conf.get(key, None) is None}
     with _settings(warehouse.spark, unset):
         query = writer.option("checkpointLocation", warehouse.path(f"_progress/{name}")).start()

@@ -1,5 +1,6 @@
 """Comparing results, and running the jobs' SQL definitions."""
 
+import gzip
 import json
 import math
 from pathlib import Path
@@ -8,6 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import SCHEMAS
 
 # Columns of JSON text, whose layout is free.
@@ -38,6 +40,17 @@ def column(table: DataFrame, name: str, order_by: str) -> list:
     return table.orderBy(order_by).select(name).toArrow()[0].to_pylist()
 
 
+def exported_text(warehouse: Warehouse, name: str, pattern: str = "part-*") -> str:
+    """The text of the files in the current version of an export, in the order of their paths."""
+    files = sorted(Path(warehouse.versions(name).current()).glob(pattern))
+    return "".join((gzip.decompress(f.read_bytes()) if f.suffix == ".gz" else f.read_bytes()).decode() for f in files)
+
+
+def exported_json(warehouse: Warehouse, name: str, pattern: str = "part-*") -> list:
+    """The lines of the current version of a JSON export, parsed."""
+    return [json.loads(line) for line in exported_text(warehouse, name, pattern).splitlines()]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns and rows in any order; doubles may differ in their last digits."""
     assert list(actual.schema.names) == list(expected.schema.names)

@@ -1,0 +1,431 @@
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from datetime import date, timedelta
+from math import ceil, floor
+from pathlib import Path
+
+import pytest
+
+from rackledger.plans.virtualization import (
+    collection,
+    counters,
+    discovery,
+    health,
+    inventory,
+    latest_views,
+    legacy_intake,
+    legacy_reports,
+    metrics,
+    panels,
+    power,
+    rankings,
+    retention,
+    rollups,
+    summaries,
+    trends,
+)
+from rackledger.sinks.tables import SnapshotTable
+from tests.builders import GB, at, datastore, host, scanned, series, site_file, vm
+from tests.support import column, exported_json, exported_text, rows, run_sql
+
+CPU = "cpu.usage.average"
+MEMORY = "mem.usage.average"
+
+
+def test_samples_keep_their_position_and_unlisted_counters_get_a_name(spark, land):
+    repeated = series("vm-1", 999, [-1, None, 7], interval_seconds=20)
+    result = counters.perf_sample_rows(spark, land(perf_series=[repeated, repeated, series("vm-1", CPU, None)]))
+    assert rows(result, "sample_no", "sample_timestamp", "counter_name", "unit_key", "instance", "value") == [
+        (0, at(-15), "counter_999", "unknown", "", -1),
+        (2, at(-15, seconds=40), "counter_999", "unknown", "", 7),
+    ]
+
+
+def test_window_stats_pool_series_in_order_but_count_copies_once(spark, land):
+    first, second = series("vm-1", CPU, [None, 30, 10]), series("vm-1", CPU, [20, None], instance="")
+    landing = land(perf_series=[second, *[first] * 500, series("vm-1", CPU, [None], instance="0")])
+    assert rows(counters.perf_window_stats(spark, landing), *counters.STATISTICS) == [(3, 20.0, 10, 30, 30, 20)]
+
+
+def test_vm_metrics_ignore_single_devices(spark, land):
+    landing = land(
+        perf_series=[
+            series("vm-1", MEMORY, [5000, 7000]),
+            series("vm-1", MEMORY, [9900] * 9, instance="dimm0"),
+            series("vm-1", "disk.read.average", [1024]),
+            series("vm-1", "datastore.read.average", [1, 2, 3], instance="*"),
+            series("vm-2", MEMORY, [1], instance="dimm0"),
+        ]
+    )
+    columns = ["max_sample_count", "mem_usage_avg_percent", "disk_total_avg_mbps", "datastore_read_avg_kbps"]
+    assert rows(metrics.vm_metrics_wide(spark, landing), *columns) == [(3, 60.0, None, 2.0)]
+    assert metrics.vm_metrics_wide(spark, landing, metrics=["disk_read_avg_kbps"]).first()[3:] == (1024.0,)
+
+
+def test_host_metrics_take_each_statistic_from_its_own_busiest_instance(spark, land):
+    landing = land(perf_series=[series("host-1", CPU, [1, 99], instance="0"), series("host-1", CPU, [40, 44])])
+    result = metrics.host_metrics_wide(spark, landing)
+    assert rows(result, "cpu_usage_avg", "cpu_usage_min", "cpu_usage_max") == [(50.0, 40, 99)]
+
+
+def test_capacity_is_graded_before_it_is_rounded(spark, land):
+    hosts = [host(f"host-{no}", cpu_used=used) for no, used in enumerate([79_999, 80_000, 90_000, None])]
+    hosts.append(host("host-9", hardware={"num_cpu_cores": 0, "cpu_mhz": 2000}))
+    result = health.host_capacity_status(spark, land(host_polls=hosts))
+    assert [row[1:] for row in rows(result, "host_moid", "cpu_percent", "cpu_status", "overall_status")] == [
+        (80.0, "OK", "OK"),
+        (80.0, "WARNING", "WARNING"),
+        (90.0, "CRITICAL", "CRITICAL"),
+        (None, "OK", "OK"),
+        (None, "UNKNOWN", "OK"),
+    ]
+
+
+def test_health_combines_state_and_exact_counter_means(spark, land):
+    running = {"connection_state": "connected", "power_state": "poweredOn"}
+    landing = land(
+        host_polls=[
+            host("host-1", runtime={**running, "health_info": "all sensors powered"}),
+            host("host-2", runtime={**running, "in_maintenance_mode": True}),
+            host("host-3", runtime=None),
+            host("host-4", runtime={**running, "health_info": "green"}),
+        ],
+        perf_series=[
+            series("host-4", "disk.deviceLatency.average", [49, 50, 50]),
+            series("host-4", "disk.kernelLatency.average", [0, 0, 1]),
+        ],
+    )
+    result = health.host_health_status(spark, landing)
+    assert [row[1:] for row in rows(result, "host_moid", "state_status", "latency_status", "summary_status")] == [
+        ("CRITICAL", "NO_DATA", "OK"),
+        ("MAINTENANCE", "NO_DATA", "WARNING"),
+        ("UNKNOWN", "NO_DATA", "UNKNOWN"),
+        ("OK", "CRITICAL", "CRITICAL"),
+    ]
+
+
+def test_datastore_grades_at_their_edges(spark, land):
+    stores = [datastore("a", 100, 5), None, datastore("ssd", 100, 26, accessible=False), datastore("Ssd", 0, 0)]
+    result = health.datastore_health(spark, land(host_polls=[host("host-1", datastores=stores)]))
+    assert rows(result, "datastore_no", "used_percent", "health_status", "free_band", "is_ssd") == [
+        (0, 95.0, "CRITICAL_FULL", "WARNING_10%_FREE", False),
+        (2, 74.0, "CRITICAL_INACCESSIBLE", "OK", True),
+        (3, None, "OK", "OK", False),
+    ]
+
+
+def test_power_grades_and_cost(spark, land):
+    landing = land(
+        host_polls=[host("host-1"), host("host-1", 15), host("host-2", 15)],
+        perf_series=[
+            series("host-1", "power.power.average", [633, 633, 634]),
+            series("host-1", "power.powerCap.average", [666, 667, 667]),
+            series("host-1", "power.energy.summation", [9, 7_200_000]),
+            series("host-1", "power.power.average", [380, 420], 15),
+            series("host-2", "power.power.average", [300], 15),
+        ],
+    )
+    profile = power.host_power_profile(spark, landing, price_per_kwh=0.5)
+    assert rows(profile, "power_status", "stability", "cost") == [
+        ("CRITICAL_NEAR_CAP", "STABLE", 1.0),
+        ("MEDIUM_CONSUMPTION", "MODERATE", None),
+        ("NORMAL_CONSUMPTION", "STABLE", None),
+    ]
+    daily = power.datacenter_energy_cost(spark, landing)
+    assert rows(daily, "usage_date", "host_count", "poll_count", "energy_kwh", "peak_watts") == [
+        (date(2025, 7, 1), 2, 2, 2.0, 700.0)
+    ]
+
+
+def test_the_two_rollups_treat_silent_hosts_and_instances_differently(spark, land):
+    landing = land(
+        host_polls=[
+            host("host-1", datastores=[datastore("shared", 10 * GB, 4 * GB), datastore(None, GB, 0)]),
+            host("host-2", datastores=[datastore("shared", 10 * GB, 5 * GB)]),
+            host("host-3", hardware=None),
+        ],
+        vm_polls=[vm("vm-1"), vm("vm-1"), vm("vm-2", config={"template": True}), vm("vm-3", host_moid="host-9")],
+        perf_series=[
+            series("host-1", CPU, [1000, 3000]),
+            series("host-2", CPU, [2000, 6000]),
+            series("host-1", "net.usage.average", [9], instance="nic0"),
+            series("host-1", "net.usage.average", [3], instance="nic1"),
+            series("host-1", "net.usage.average", [], instance="nic2"),
+        ],
+    )
+    rollup = rollups.cluster_metrics_rollup(spark, landing)
+    assert rows(rollup, "vm_count", "storage_bytes_used", "net_max_kbps") == [(1, 5 * GB, 1.5)]
+    assert rows(rollup, "cpu_min_percent", "cpu_avg_percent", "cpu_max_percent") == [(10.0, 30.0, 60.0)]
+    legacy = legacy_reports.legacy_interval_rollup(spark, landing)
+    assert rows(legacy, "level", "storage_capacity_mb", "cpu_min", "cpu_avg", "cpu_max", "net_max") == [
+        ("cluster", 10240, 10.0, 20.0, 30.0, 4.0),
+        ("vcenter", 10240, 10.0, 20.0, 30.0, 4.5),
+    ]
+
+
+def test_history_shows_current_names_and_falls_back_to_polled_ones(spark, land):
+    landing = land(
+        host_polls=[
+            host("host-1", 0, cluster_name="OLD-1"),
+            host("host-1", 15, cluster_name="NEW-1"),
+            host("host-1", 0, vcenter="other", cluster_name="POLLED-1"),
+        ],
+        inventory_scans=[
+            scanned("cl", "cluster", vcenter="other", minute=-99, object_name="BEFORE-1"),
+            scanned("cl", "cluster", vcenter="other", minute=99, object_name="AFTER-1"),
+        ],
+    )
+    result = inventory.host_inventory_history(spark, landing)
+    assert rows(result, "vcenter_uuid", "location") == [("other", "AFTER"), ("vc", "NEW"), ("vc", "NEW")]
+
+
+def test_summaries_keep_empty_groups_and_weigh_hosts_by_size(spark, land):
+    small = {"num_cpu_cores": 10, "cpu_mhz": 2500}
+    landing = land(
+        host_polls=[host("host-0", -15), host("host-1"), host("host-2", cpu_used=25_000, hardware=small)],
+        inventory_scans=[
+            scanned("hall", "datacenter"),
+            scanned("bare", "datacenter"),
+            scanned("folder", "folder", "hall"),
+            scanned("cl", "cluster", "folder", object_name="B-1"),
+            scanned("idle", "cluster", "hall", object_name="A"),
+        ],
+    )
+    clusters = summaries.cluster_latest_summary(spark, landing)
+    assert rows(clusters, "cluster_moid", "total_hosts", "cpu_percent") == [("cl", 2, 20.0), ("idle", 0, None)]
+    datacenters = summaries.datacenter_latest_summary(spark, landing)
+    assert rows(datacenters, "cpu_rank", "datacenter_moid", "total_clusters", "locations", "total_hosts") == [
+        (1, "hall", 2, ["A", "B"], 2),
+        (2, "bare", 0, None, 0),
+    ]
+
+
+def test_discovery_skips_folders_drops_loose_objects_and_ignores_late_scans(spark, land, warehouse):
+    def scan(minute, *objects):
+        tree = [("root", "vcenter"), ("f", "folder", "root"), ("dc", "datacenter", "f"), *objects]
+        return [scanned(*fields, minute=minute) for fields in tree]
+
+    newer = scan(10, ("h", "host", "dc"), ("lost", "host", "nowhere"), ("x", "cluster", "y"), ("y", "folder", "x"))
+    older = scan(0, ("cl", "cluster", "dc"), ("h", "host", "cl"))
+    discovery.inventory_discovery_upsert(spark, land(inventory_scans=newer), warehouse.root)
+    result = discovery.inventory_discovery_upsert(spark, land(inventory_scans=older), warehouse.root)
+    assert rows(result, "moid", "parent_component_moid", "status", "first_observed", "last_observed") == [
+        ("cl", "dc", "passive", at(0), at(0)),
+        ("dc", "root", "active", at(0), at(10)),
+        ("h", "dc", "passive", at(0), at(10)),
+        ("root", None, "passive", at(0), at(10)),
+    ]
+
+
+def test_folder_paths_hide_system_folders_and_end_in_circles(spark, land):
+    folders = {"top": "outside", "vm": "dc", "a/b": "vm", "VM": "a/b", "ring1": "ring2", "ring2": "ring1"}
+    objects = [scanned("dc", "datacenter", "top"), *(scanned(name, "folder", up) for name, up in folders.items())]
+    objects += [scanned(f"vm-{no}", "vm", folder_moid=folder) for no, folder in enumerate(["VM", "vm", "ring1", None])]
+    result = discovery.vm_folder_paths(spark, land(inventory_scans=objects))
+    assert [row[1:] for row in rows(result, "vm_moid", "folder_path", "depth", "reached_datacenter")] == [
+        ("a/b/VM", 2, True),
+        ("", 0, True),
+        ("ring2/ring1", 2, False),
+        ("", 0, False),
+    ]
+
+
+def test_filter_choices_follow_the_selections_above_them(spark, land):
+    tree = [
+        ("root", "vcenter"),
+        ("dc", "datacenter", "root"),
+        ("A-1", "cluster", "dc"),
+        ("B-1", "cluster", "dc"),
+        ("h1", "host", "A-1"),
+        ("h2", "host", "A-1"),
+        ("h3", "host", "B-1"),
+        ("on h1", "vm", "h1"),
+        ("on h2", "vm", "h2"),
+    ]
+    objects = [*(scanned(*fields) for fields in tree), scanned("template", "vm", "h1", is_template=True)]
+    objects += [scanned("far", "vcenter", vcenter="other"), scanned("far dc", "datacenter", "far", vcenter="other")]
+    result = panels.dashboard_filter_options(
+        spark, land(inventory_scans=objects), vcenters=["root"], datacenters=[], locations=["A"], hosts=["h1"]
+    )
+    choices = defaultdict(list)
+    for level, _, choice in rows(result, "level", "choice_no", "choice"):
+        choices[level].append(choice)
+    assert choices == {
+        "vcenter": ["far", "root"],
+        "datacenter": ["dc"],
+        "location": ["A", "B"],
+        "cluster": ["A-1"],
+        "host": ["h1", "h2"],
+        "vm": ["on h1"],
+    }
+
+
+def test_panel_series_take_a_closed_range_and_a_selection(spark, land):
+    polls = [(moid, minute) for moid in ("vm-1", "vm-2") for minute in (0, 15, 30, 45)]
+    landing = land(
+        vm_polls=[vm(moid, minute) for moid, minute in polls],
+        perf_series=[series(moid, MEMORY, [minute * 100], minute) for moid, minute in polls],
+    )
+    result = panels.dashboard_metric_series(spark, landing, start=at(15), end=at(30), names=["vm-2"])
+    assert rows(result, "panel", "entity_name", "value") == [("vm_memory", "vm-2", 15.0), ("vm_memory", "vm-2", 30.0)]
+
+
+def test_top_vms_come_from_the_newest_poll_of_each_vcenter(spark, land):
+    landing = land(
+        vm_polls=[vm("vm-1", 15)],
+        perf_series=[
+            series("vm-0", MEMORY, [9900], 0),
+            series("vm-1", MEMORY, [5000], 15),
+            series("vm-2", CPU, [1], 15),
+            series("vm-1", MEMORY, [7000], 0, vcenter="stopped"),
+        ],
+    )
+    result = rankings.top_vms_by_memory(spark, landing)
+    assert rows(result, "rank_no", "vcenter_uuid", "memory_percent", "vm_name") == [
+        (1, "stopped", 70.0, None),
+        (2, "vc", 50.0, "vm-1"),
+        (3, "vc", 0.0, None),
+    ]
+
+
+def test_vm_loads_leave_out_templates_and_add_only_new_polls(spark, land, warehouse):
+    landing = land(
+        vm_polls=[
+            vm("vm-1", datastores=[{"moid": "a"}, None, {"moid": "b"}], disk_usage={"committed": 7}),
+            vm("vm-2", config={"template": True}),
+        ],
+        perf_series=[series(moid, CPU, [1, None, 2]) for moid in ("vm-1", "vm-2", "vm-3")],
+    )
+    collection.vm_collection_load(spark, landing, warehouse.root)
+    result = collection.vm_collection_load(spark, land(landing, vm_polls=[vm("vm-1", 15)]), warehouse.root)
+    assert rows(result, "collection_timestamp", "storage_rows", "sample_rows", "stat_rows", "sample_sum") == [
+        (at(0), 2, 2, 1, 3),
+        (at(15), 0, 0, 0, None),
+    ]
+    assert rows(collection.VM_STORAGE.read(warehouse), "datastore_moid", "committed") == [("a", 7), ("b", 7)]
+    samples = collection.VM_SAMPLES.read(warehouse)
+    assert rows(samples, "counter_name", "sample_timestamp") == [(CPU, at(-15)), (CPU, at(-5))]
+
+
+def test_host_batches_hold_all_record_kinds_of_one_poll(spark, land, warehouse):
+    runtime = {"in_maintenance_mode": False, "boot_time": at(0).replace(year=1970, month=1, hour=9)}
+    sparse = host("host-1", host_name="", runtime=runtime, datastores=[datastore("a", 1, 0)])
+    landing = land(host_polls=[sparse, host("host-1", 15)], perf_series=[series("host-1", CPU, [1, 2])])
+    result = collection.host_collection_load(spark, landing, warehouse.root)
+    assert rows(result, "total_records", "host_name", "in_maintenance_mode", "boot_time", "cpu_usage_mhz") == [
+        (2, None, None, None, 0),
+        (6, "", False, None, 0),
+    ]
+    batches = exported_json(warehouse, collection.HOST_BATCHES.name, "batches/part-*")
+    assert sorted(len({record["data_type"] for record in batch}) for batch in batches) == [2, 5]
+    assert all(None not in record.values() for batch in batches for record in batch)
+
+
+def test_a_failing_view_keeps_its_rows_while_the_others_are_refreshed(spark, land, warehouse):
+    landing = land(vm_polls=[vm("vm-1"), vm("vm-1", 1, vcenter="later")], host_polls=[host("host-1")])
+    latest_views.latest_views_refresh(spark, landing, warehouse.root, per_vcenter=False)
+    assert rows(SnapshotTable("vm_latest").read(warehouse), "vcenter_uuid") == [("later",)]
+
+    land(landing, host_polls=[host("host-1", 15), host("host-2", 15)])
+    Path(landing, "vm_polls.parquet", "part-damaged.parquet").write_text("deliberately corrupted for the test")
+    result = latest_views.latest_views_refresh(spark, landing, warehouse.root)
+    views = {name: (status[:7], count) for name, status, count, _ in rows(result)}
+    assert (views["vm_latest"], views["host_latest"], len(views)) == (("ERROR: ", 1), ("SUCCESS", 2), 8)
+
+
+def test_a_printed_vm_report_loads_back_and_links_to_its_vm(spark, land, warehouse):
+    config = {"name": "web: 1", "instance_uuid": "u", "num_cpu": 2, "vm_path_name": "[store] a/b /c.vmx"}
+    landing = land(
+        vm_polls=[vm("vm-1", 20, config=config, disk_usage={"committed": 3 * GB // 2})],
+        perf_series=[series("vm-1", CPU, [1250], 20), series("vm-1", "disk.read.average", [5], 20)],
+    )
+    report = legacy_reports.legacy_vm_interval_report(spark, landing, warehouse.root)
+    assert rows(report, "interval_start", "folder", "disk_avg") == [(at(0), "a/b", 0.0)]
+
+    land(landing, landed_files=[site_file("vm_report", exported_text(warehouse, legacy_reports.VM_REPORT.name))])
+    loaded = legacy_intake.legacy_report_load(spark, landing)
+    columns = ["vm_name", "collection_time", "num_cpus", "cpu_usage_avg", "used_space_gb"]
+    assert rows(loaded, *columns) == [("web: 1", at(0), 2, 12.5, 1.5)]
+    links = legacy_intake.legacy_vm_link(spark, landing)
+    assert rows(links, "legacy_uuid", "link") == [("VirtualMachine-vm-1:u", "both")]
+
+
+def test_the_host_report_prints_two_decimals_and_needs_one_disk_counter(spark, land, warehouse):
+    landing = land(host_polls=[host("host-1", cpu_used=1)], perf_series=[series("host-1", "disk.read.average", [1, 2])])
+    legacy_reports.legacy_host_interval_report(spark, landing, warehouse.root)
+    lines = set(exported_text(warehouse, legacy_reports.HOST_REPORT.name).splitlines())
+    assert {"CPU GHz Free: 100.00", "Memory Free GB: 90.00", "Disk Usage Avg KBps: 1.50"} <= lines
+
+
+def test_the_first_arrival_of_a_report_block_stays_and_incomplete_keys_never_clash(spark, land, warehouse):
+    def block(cpus, uuid="u"):
+        key = f"Datacenter: d\nCluster: c\nVMHost: h\nUUID: {uuid}\nTimestamp: 2025-07-01 03:00"
+        return f"{key}\nVMName: v\nNumber of CPUs: {cpus}\n\n"
+
+    late = site_file("vm_report", block(1) + block(2, uuid=""), minute=9)
+    early = site_file("vm_report", "Warning - no counters\n\n" + block(3) + block(4) + block(5, uuid=""))
+    result = legacy_intake.legacy_report_load(spark, land(landed_files=[late, early]), warehouse.root)
+    assert rows(result, "num_cpus", "block_no") == [(2, 1), (3, 1), (5, 3)]
+    assert rows(legacy_intake.REJECTED_BLOCKS.read(warehouse), "block_text") == [("Warning - no counters",)]
+
+
+def test_retention_archives_once_and_catches_late_rows(spark, land, warehouse):
+    def retain(landing):
+        result = retention.perf_history_retention(spark, landing, warehouse.root, as_of=at(60), keep=timedelta(days=1))
+        return rows(result, "collection_date", "fate", "series_rows")
+
+    old = series("vm-1", CPU, [1, None], -3 * 1440)
+    landing = land(perf_series=[old, old, series("vm-1", CPU, [], -1381), series("vm-1", CPU, [2], -1380)])
+    expected = [(date(2025, 6, 28), "archived", 2), (date(2025, 6, 30), "archived", 1), (date(2025, 6, 30), "kept", 1)]
+    assert retain(landing) == expected
+    assert retain(landing) == expected
+    late = land(perf_series=[series("vm-1", CPU, [3], -9 * 1440)])
+    assert retain(late) == [(date(2025, 6, 22), "archived", 1), *expected]
+    assert rows(retention.PERF_HISTORY.read(warehouse), "sample_values") == [([2],)]
+    expired = retention.PERF_HISTORY.expired_folders(warehouse)
+    assert [folder[-10:] for folder in expired] == ["2025-06-22", "2025-06-28"]
+
+
+def test_daily_percentiles_stay_within_their_error_bounds(spark, test_data):
+    landing = str(test_data / "sf0.01")
+    exact = run_sql(
+        """
+        SELECT vcenter_uuid, entity_type, concat_ws('.', counter_group, short_name, rollup_type) AS counter_name,
+            collection_timestamp::DATE AS day, count(DISTINCT entity_moid) AS entities,
+            list_sort(list(value / (coalesce(nullif(unit_scale, 0), 1) * if(unit_key = 'percent', 100, 1)))) AS samples
+        FROM (SELECT *, unnest(sample_values) AS value FROM (SELECT DISTINCT * FROM perf_series))
+        JOIN perf_counters USING (counter_id)
+        WHERE value IS NOT NULL
+        GROUP BY ALL
+        """,
+        landing,
+    )
+    for got, wanted in zip(rows(trends.perf_daily_percentiles(spark, landing)), rows(exact), strict=True):
+        entities, samples = wanted[4:]
+        assert got[:4] == wanted[:4]
+        assert got[4:8] == pytest.approx((len(samples), sum(samples) / len(samples), samples[0], samples[-1]))
+        for quantile, value in zip(trends.QUANTILES.values(), got[8:11]):
+            assert value in samples
+            assert bisect_right(samples, value) >= floor((quantile - 0.01) * len(samples))
+            assert bisect_left(samples, value) + 1 <= ceil((quantile + 0.01) * len(samples))
+        assert abs(got[11] - entities) <= max(2, entities / 10)
+
+
+def test_only_a_growing_datastore_gets_a_date_to_be_full(spark, land):
+    def poll(day, free):
+        stores = [datastore("growing", 100 * GB, free * GB), datastore("flat", 7 * GB + 1, GB // 3)]
+        return host("host-1", day * 1440, datastores=[*stores, datastore(f"seen once {day}", GB, 0)])
+
+    result = trends.datastore_fill_forecast(spark, land(host_polls=[poll(0, 60), poll(1, 58), poll(5, 50)]))
+    flat, growing = rows(result, "growth_gb_per_day", "forecast_used_gb", "days_to_full")
+    assert (flat[0], flat[2]) == (0.0, None)
+    assert growing == pytest.approx((2.0, 110.0, 25.0))
+
+
+def test_later_polls_are_scored_against_stored_baselines(spark, land, warehouse):
+    history = [series("vm-1", CPU, [1000, 2000, -1, 3000]), series("vm-2", CPU, [500, 500])]
+    trends.vm_cpu_anomalies(spark, land(perf_series=history), warehouse.root)
+    recent = [series("vm-1", CPU, [5000], 60), series("vm-1", CPU, [5001], 75), series("vm-2", CPU, [9000], 60)]
+    result = trends.vm_cpu_anomalies(spark, land(perf_series=recent), warehouse.root, train=False)
+    assert rows(result) == [("vc", "vm-1", 3, 20.0, 10.0, 2, 1, at(75), 50.01)]
+    assert column(trends.CPU_BASELINES.read(warehouse), "vm_moid", order_by="vm_moid") == ["vm-1"]
