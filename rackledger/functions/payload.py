@@ -49,6 +49,7 @@ Naming = Callable[[str], str]
 
 _IS_NUMBER = r"$raw RLIKE r'^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,2})?\s*$'"
 _DATE = r"\d{4}-\d\d-\d\d"
+_MINUTES = r"[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 _LAST_EPOCH_MICROSECOND = 253_402_300_799_999_999  # the end of the year 9999
@@ -69,15 +70,9 @@ def _epoch_time(microseconds_per_unit: int) -> Leaf:
     )
 
 
-def local_time(zone: str) -> Leaf:
-    """An ISO-8601 date or time. One without an offset is read in ``zone``, whatever the session's zone is."""
-    return Leaf(
-        f"CASE WHEN $raw RLIKE r'^{_DATE}[T ]\\d\\d:\\d\\d{_SECONDS}{_ZONE}$' THEN try_cast($raw AS TIMESTAMP_LTZ) "
-        f"WHEN $raw RLIKE r'^{_DATE}([T ]\\d\\d:\\d\\d({_SECONDS})?)?$' "
-        f"THEN try_cast(string(try_cast($raw AS TIMESTAMP_NTZ)) || '{zone}' AS TIMESTAMP_LTZ) "
-        f"WHEN $raw RLIKE r'^{_DATE}[T ]\\d\\d:\\d\\d{_ZONE}$' "
-        "THEN try_cast(overlay($raw, ':00', 17, 0) AS TIMESTAMP_LTZ) END"
-    )
+def clock_time(zone: str) -> Leaf:
+    """A time written as ``yyyy-MM-dd HH:mm`` on the clocks of ``zone``."""
+    return Leaf(f"IF($raw RLIKE r'^{_DATE}{_MINUTES}$', try_cast($raw || ':00{zone}' AS TIMESTAMP_LTZ), NULL)")
 
 
 TEXT = Leaf("IF($raw = '', NULL, $raw)")
@@ -87,7 +82,15 @@ DOUBLE = Leaf(f"IF({_IS_NUMBER}, try_cast($raw AS DOUBLE), NULL)")
 LONG = _whole_number("BIGINT")
 INT = _whole_number("INT")
 BOOLEAN = Leaf("CASE lower(trim($raw)) WHEN 'true' THEN true WHEN 'false' THEN false END")
-TIME = local_time("Z")
+# ISO-8601. Without an offset it is in UTC, whatever the session's zone is.
+TIME = Leaf(
+    f"""CASE
+    WHEN $raw RLIKE r'^{_DATE}{_MINUTES}{_SECONDS}{_ZONE}$' THEN try_cast($raw AS TIMESTAMP_LTZ)
+    WHEN $raw RLIKE r'^{_DATE}({_MINUTES}({_SECONDS})?)?$'
+        THEN try_cast(string(try_cast($raw AS TIMESTAMP_NTZ)) || 'Z' AS TIMESTAMP_LTZ)
+    WHEN $raw RLIKE r'^{_DATE}{_MINUTES}{_ZONE}$' THEN try_cast(overlay($raw, ':00', 17, 0) AS TIMESTAMP_LTZ)
+    END"""
+)
 EPOCH_MILLIS = _epoch_time(1000)
 EPOCH_MICROS = _epoch_time(1)
 TIME_OR_EPOCH_MILLIS = Leaf(f"coalesce({TIME.template}, {EPOCH_MILLIS.template})")

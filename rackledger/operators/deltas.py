@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.ordering import with_greatest_before
 
 
@@ -14,21 +15,16 @@ def with_previous_time(polls: DataFrame, source: Sequence[str], time: str) -> Da
 
 
 def with_predecessor(
-    readings: DataFrame,
-    source: Sequence[str],
-    item: str,
-    time: str,
-    counters: Sequence[str],
-    polls: DataFrame | None = None,
+    readings: DataFrame, source: Sequence[str], item: str, time: str, counters: Sequence[str], polls: DataFrame
 ) -> DataFrame:
     """Add ``previous_time`` and, as the struct ``previous``, the item's counters in exactly that poll.
 
     ``previous`` is null if the item was absent then, even if it was seen earlier. Readings are unique by source, item
-    and time. ``polls`` lists the poll times if some polls may have no readings.
+    and time. ``polls`` has the source and the time of every poll, even of one without readings.
 
     Only the distinct poll times are ever ordered. The readings themselves meet in a join on their full key, so a
     busy source is spread over the whole cluster.
     """
-    sequence = with_previous_time(readings if polls is None else polls, source, time)
+    sequence = broadcast_if_small(with_previous_time(polls, source, time))
     earlier = readings.select(*source, item, F.col(time).alias("previous_time"), F.struct(*counters).alias("previous"))
     return readings.join(sequence, [*source, time]).join(earlier, [*source, item, "previous_time"], "left")

@@ -9,7 +9,7 @@ from rackledger.functions import ColumnOrName, as_column
 from rackledger.session import checkpointed
 
 MAX_BROADCAST_BYTES = 128 * 2**20
-# Spark broadcasts by itself what it estimates to be smaller than this, unless the session says otherwise.
+# The planner's estimate rests on compressed file sizes, so it is trusted only well below the limit.
 _OBVIOUSLY_SMALL_BYTES = 10 * 2**20
 
 
@@ -17,11 +17,13 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     """Measure a lookup table and ask for a broadcast only if it fits; a larger one is left to a shuffle join.
 
     A lookup distilled from a long history looks as large as that history to the planner, which would shuffle the
-    facts before it learns better. Computing the lookup first keeps the facts where they are.
+    facts before it learns better. Computing the lookup first keeps the facts, and their hot keys, where they are. It
+    helps the shuffle join too: Spark splits hot partitions only if both sides come straight out of a shuffle, which a
+    lookup that ends in an aggregate does not.
     """
     estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if estimate <= min(max_bytes, _OBVIOUSLY_SMALL_BYTES):
-        return lookup
+        return F.broadcast(lookup)
     lookup = checkpointed(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(lookup) if size <= max_bytes else lookup

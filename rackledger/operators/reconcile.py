@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.reshape import union_tagged
 from rackledger.session import checkpointed
 
@@ -28,7 +29,7 @@ def cross_check(parents: DataFrame, children: DataFrame, scope: Sequence[str], k
     )
     totals = keys.groupBy(*scope).agg(*(F.count_if(side).alias(f"{side}_keys") for side in ("declared", "referenced")))
     finding = F.when(~F.col("declared"), "orphan").when(~F.col("referenced"), "unused").otherwise("ok")
-    return keys.select(*scope, key, finding.alias("finding"), "children").join(totals, list(scope))
+    return keys.select(*scope, key, finding.alias("finding"), "children").join(broadcast_if_small(totals), list(scope))
 
 
 def key_coverage(records: DataFrame, sources: Mapping[str, str]) -> DataFrame:

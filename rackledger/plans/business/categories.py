@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.text import null_if_empty, or_else
 from rackledger.jobs import DEFAULT_AS_OF, job
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.plans.business.crm_records import active_products, sold_lines
 from rackledger.sinks.tables import SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
@@ -53,7 +54,8 @@ def with_category(rows: DataFrame, mappings: DataFrame) -> DataFrame:
             F.when(F.bool_or(layer == "override"), "override").otherwise("yaml").alias("mapping_source"),
         )
     )
-    return rows.join(layers, "productid", "left").fillna({"category_code": CATCH_ALL, "mapping_source": "default"})
+    mapped = rows.join(broadcast_if_small(layers), "productid", "left")
+    return mapped.fillna({"category_code": CATCH_ALL, "mapping_source": "default"})
 
 
 def migrate_mappings(
@@ -84,7 +86,7 @@ def migrate_mappings(
     imports = (
         mappings.where((layer == "legacy") & (F.col("entered_by") == "manual"))
         .join(overrides, "productid", "left_anti")
-        .join(service_pages.select("page_key", page_key.alias("known_key")), "page_key", "left")
+        .join(broadcast_if_small(service_pages.select("page_key", page_key.alias("known_key"))), "page_key", "left")
     )
     return (
         outcome(base, "yaml", F.coalesce(target, page_key), F.when(target.isNull(), "kept").otherwise("moved"))
@@ -102,7 +104,7 @@ def product_category_mapping(spark: SparkSession, landing_dir: str) -> DataFrame
     landing = Landing(spark, landing_dir)
     registry = landing.table("service_pages").withColumnRenamed("page_key", "category_code")
     products = with_category(active_products(landing.table("api_pages")), landing.table("product_mappings"))
-    return products.join(registry, "category_code").select(
+    return products.join(broadcast_if_small(registry), "category_code").select(
         "productid",
         "product_name",
         "category_code",

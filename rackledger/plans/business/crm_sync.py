@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.times import DAY, since, utc_date
 from rackledger.jobs import job
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.reshape import explode_members, union_tagged
 from rackledger.plans.business.crm_records import is_active, is_realized
 from rackledger.plans.quarantine import set_aside
@@ -132,7 +133,7 @@ def crm_sales_order_sync(
         orders = orders.where(is_realized())
     if not full_snapshot:
         is_due = (F.col("fetched_at") == F.col("first_observed")) | since("modified_on", "fetched_at", lookback)
-        orders = orders.join(first_runs, "source_host").where(is_due).drop("first_observed")
+        orders = orders.join(broadcast_if_small(first_runs), "source_host").where(is_due).drop("first_observed")
     with cached(orders):
         stored = warehouse.load({**order_tables(orders), **set_aside(ORDERS.name, pages, crm.ORDERS)})
 

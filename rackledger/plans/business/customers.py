@@ -9,6 +9,7 @@ from rackledger.functions.arrays import total
 from rackledger.functions.text import match_key
 from rackledger.jobs import DEFAULT_AS_OF, job
 from rackledger.operators.latest import last_per_key
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.plans.business.crm_records import active_accounts, realized_orders
 from rackledger.plans.virtualization.polls import flat_vms, newest_poll
 from rackledger.sinks.exports import CsvExport
@@ -35,7 +36,7 @@ def merge_aliases(aliases: DataFrame, accounts: DataFrame, vms: DataFrame, as_of
     matches = (
         accounts.where("account_name IS NOT NULL")
         .withColumn("label_key", match_key("account_name"))
-        .join(spellings, "label_key", "left")
+        .join(broadcast_if_small(spellings), "label_key", "left")
         .withColumnRenamed("accountid", "crm_accountid")
     )
     is_refreshed = F.col("account_name").isNotNull() & (F.coalesce("alias_source", F.lit("auto")) == "auto")
@@ -93,7 +94,7 @@ def customer_footprint(
     return (
         accounts.join(manual, "accountid", "left")
         .select("accountid", "account_name", match_key(label).alias("label_key"))
-        .join(footprints, "label_key", "left")
+        .join(broadcast_if_small(footprints), "label_key", "left")
         .join(sales, "accountid", "left")
         .drop("label_key")
         .fillna(0)

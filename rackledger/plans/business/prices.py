@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.text import or_else
 from rackledger.jobs import job
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.reconcile import cross_check, key_coverage
 from rackledger.session import checkpointed
 from rackledger.sinks.exports import CsvExport
@@ -40,7 +41,7 @@ def price_catalog(pages: DataFrame) -> DataFrame:
 
     def names(endpoint: Endpoint, column: str, unnamed: str) -> DataFrame:
         current = current_records(pages, endpoint.only("name"))
-        return current.select(endpoint.id_column, or_else("name", unnamed).alias(column))
+        return broadcast_if_small(current.select(endpoint.id_column, or_else("name", unnamed).alias(column)))
 
     list_key, product_key = crm.lookup_key("pricelevelid"), crm.lookup_key("productid")
     prices = crm.PRICES.only("amount", list_key, product_key, crm.lookup_key("uomid") + crm.LABEL_SUFFIX)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.times import DAY, since
 from rackledger.jobs import job
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.reshape import union_tagged
 from rackledger.plans.quarantine import set_aside
 from rackledger.session import cached
@@ -92,7 +93,7 @@ def tickets_with_users(spark: SparkSession, landing_dir: str) -> DataFrame:
     users = current_records(pages, itsm.USERS).withColumn("user_found", F.lit(True))
     return (
         union_tagged(tickets, "ticket_type")
-        .join(users, "user_id", "left")
+        .join(broadcast_if_small(users), "user_id", "left")
         .fillna(False, "user_found")
         .select(
             "ticket_type",

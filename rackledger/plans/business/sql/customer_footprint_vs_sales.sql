@@ -10,7 +10,8 @@ FROM (
 ) registered, LATERAL (
     SELECT count(*) AS running_vms, coalesce(sum(quick_stats.cpu_usage_mhz), 0)::BIGINT AS cpu_usage_mhz
     FROM vms JOIN (
-        SELECT DISTINCT label_key, r ->> '$.custom_fields.config_instance_uuid' AS known_uuid FROM registered_vms
+        SELECT DISTINCT label_key, nullif(r ->> '$.custom_fields.config_instance_uuid', '') AS known_uuid
+        FROM registered_vms
     ) ON known_uuid = config.instance_uuid
     WHERE is_newest AND runtime.power_state = 'poweredOn' AND label_key = label
 ) running, LATERAL (

@@ -1,6 +1,6 @@
 """What the monitoring system sends for any host: a list of items whose free-text names say what they measure."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.functions import ColumnOrName
@@ -8,15 +8,12 @@ from rackledger.functions import ColumnOrName
 MONITOR_POLL = ["hostid", "collection_timestamp"]
 
 
-def monitor_items(polls: DataFrame, *keep: ColumnOrName, counts: Column | None = None) -> DataFrame:
-    """One row per distinct poll and item, with ``item_no``, the item's fields and the poll's ``keep`` columns.
+def monitor_items(polls: DataFrame, *keep: ColumnOrName) -> DataFrame:
+    """One row per distinct poll and item, with the poll's ``keep`` columns, ``item_no`` and the item's fields.
 
-    A poll without items keeps one row of nulls. With ``counts``, a condition on ``item``, so do the items that fail it.
-    Rows stay partitioned by poll, so grouping them within their poll needs no further shuffle.
+    A poll without items keeps one row of nulls. Rows stay partitioned by poll, so grouping them within their poll
+    needs no further shuffle.
     """
     distinct = polls.select(*MONITOR_POLL, *keep, "host_items").dropDuplicates(MONITOR_POLL)
-    poll_columns = distinct.columns[:-1]
-    items = distinct.select(*poll_columns, F.posexplode_outer("host_items").alias("item_no", "item"))
-    if counts is not None:
-        items = items.withColumn("item", F.when(counts, F.col("item")))
-    return items.select(*poll_columns, "item_no", "item.*")
+    items = distinct.select("*", F.posexplode_outer("host_items").alias("item_no", "item"))
+    return items.select("*", "item.*").drop("host_items", "item")

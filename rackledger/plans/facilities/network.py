@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.arrays import last_member
-from rackledger.functions.payload import DOUBLE, LONG
+from rackledger.functions.payload import DOUBLE, LONG, evaluated_once
 from rackledger.functions.text import null_if_empty, or_else, stripped
 from rackledger.jobs import job
 from rackledger.plans.facilities.monitoring import MONITOR_POLL, monitor_items
@@ -64,11 +64,16 @@ ACTIVE_ITEMS = BlockExport(
 
 
 def network_items(polls: DataFrame, *keep: Column | str) -> DataFrame:
-    """``monitor_items`` of network devices that have a value; those of an interface with the parts of their name."""
+    """``monitor_items`` of network devices; those of an interface with the parts of their name."""
     devices = polls.where(F.col("group_name").startswith(GROUP_PREFIX))
-    name, alias, label = (null_if_empty(F.regexp_extract("name", INTERFACE_ITEM, group)) for group in (1, 2, 3))
-    return monitor_items(devices, *keep, counts=F.col("item.lastvalue") != "").withColumns(
-        {"interface_name": stripped(name), "alias": stripped(alias), "label": F.lower(label)}
+    groups = F.array(*(F.regexp_extract("name", INTERFACE_ITEM, group) for group in (1, 2, 3)))
+    interface, alias, label = (null_if_empty(F.col("groups")[position]) for position in range(3))
+    return (
+        monitor_items(devices, *keep)
+        # An item without a value loses its name rather than its row, so that its poll is not lost with it.
+        .withColumn("name", F.when(F.col("lastvalue") != "", F.col("name")))
+        .withColumn("groups", evaluated_once(groups))
+        .withColumns({"interface_name": stripped(interface), "alias": stripped(alias), "label": F.lower(label)})
     )
 
 

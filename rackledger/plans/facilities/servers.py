@@ -66,6 +66,11 @@ class Section:
         rows = members.where(self.condition).selectExpr(*SERVER_POLL, "member_no", *self.columns)
         return rows.select("*", "status.*").drop("status") if "status" in rows.columns else rows
 
+    def readings(self, rows: DataFrame) -> DataFrame:
+        """The section's rows with their ``reading``. A row about the whole server has an empty ``component_id``."""
+        identified = rows if "component_id" in rows.columns else rows.withColumn("component_id", F.lit(""))
+        return identified.withColumn("reading", F.expr(f"bigint({self.reading or 'NULL'})"))
+
 
 _IDENTITY = ["member.component_id", "member.status"]
 SECTIONS = {
@@ -193,12 +198,8 @@ def server_hardware_load(spark: SparkSession, landing_dir: str, warehouse_dir: s
             **set_aside("server", pages, SERVERS),
         }
     )
-    readings = {
-        name: stored[table].withColumn("reading", F.expr(f"bigint({SECTIONS[name].reading or 'NULL'})"))
-        for name, table in SECTION_TABLES.items()
-    }
-    columns = [*SERVER_POLL, "data_type", "component_id", "reading", "health"]
-    return union_tagged(readings).select(columns).fillna("", "component_id")
+    readings = {name: SECTIONS[name].readings(stored[table]) for name, table in SECTION_TABLES.items()}
+    return union_tagged(readings).select(*SERVER_POLL, "data_type", "component_id", "reading", "health")
 
 
 @job

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.payload import document_part, parse_document
 from rackledger.jobs import job
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.sinks.tables import DATE_COLUMN, SeriesTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
@@ -29,7 +30,7 @@ def with_repeat_flag(archived: DataFrame) -> DataFrame:
     """Add ``is_repeat``: whether an earlier page of the same run and endpoint has the same body."""
     content = ["endpoint", "source_host", "fetched_at", "body_sha256"]
     originals = archived.groupBy(content).agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-    flagged = archived.join(originals.where("copies > 1"), content, "left")
+    flagged = archived.join(broadcast_if_small(originals.where("copies > 1")), content, "left")
     return flagged.select(*archived.columns, F.expr("(page_id > original) IS TRUE").alias("is_repeat"))
 
 

@@ -16,7 +16,7 @@ from rackledger.operators.reshape import union_tagged
 from rackledger.session import cached
 from rackledger.sinks.tables import InventoryTable, SeriesTable, SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
-from rackledger.sources.batches import ARRIVAL, ORIGIN, WHOLE_FILE, batch_records, reparsed_records
+from rackledger.sources.batches import ARRIVAL, ORIGIN, WHOLE_FILE, batch_records, raw_text, reparsed_records
 from rackledger.sources.landing import Landing
 
 Routes = Mapping[str, str]
@@ -68,7 +68,7 @@ def _load(
 ) -> dict[str, DataFrame]:
     """Judge records by ``routes``, load those of the ``loaded`` routes, and return their tables by data type."""
     is_rejected = F.col("reason").isNotNull()
-    judged = with_rejection_reason(records, routes).withColumn("raw_text", F.when(is_rejected, F.col("raw_text")))
+    judged = with_rejection_reason(records, routes).withColumn("raw_text", F.when(is_rejected, raw_text())).drop("raw")
     batches = {rejects: judged.where(is_rejected).select(*ORIGIN, "data_type", "record_id", "reason", "raw_text")}
     for data_type, mode in loaded.items():
         rows = judged.where(~is_rejected & (F.col("data_type") == data_type)).drop("data_type", "reason", "raw_text")

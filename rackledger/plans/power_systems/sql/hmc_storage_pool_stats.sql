@@ -8,7 +8,8 @@ SELECT page_id, sample_no, coalesce(place - 1, -1)::INT AS node_no, subject AS p
     try_cast(node ->> '$.readBytes[0]' AS DOUBLE) / 1024 AS read_kb,
     try_cast(node ->> '$.writeBytes[0]' AS DOUBLE) / 1024 AS write_kb
 FROM hmc_samples LEFT JOIN (
-    SELECT seq, generate_subscripts(r -> '$.poolUtil.nodeUtil[*]', 1) AS place, unnest(r -> '$.poolUtil.nodeUtil[*]') AS node
+    SELECT seq, generate_subscripts(r -> '$.poolUtil.nodeUtil[*]', 1) AS place,
+        unnest(r -> '$.poolUtil.nodeUtil[*]') AS node
     FROM hmc_samples
-) USING (seq)
+) nodes ON nodes.seq = hmc_samples.seq AND json_type(node) = 'OBJECT'
 WHERE endpoint = 'hmc/ssp'

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rackledger.jobs import job
 from rackledger.operators.latest import first_per_key
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.reshape import union_tagged
 from rackledger.plans.quarantine import set_aside
 from rackledger.sinks.exports import JsonExport
@@ -23,8 +24,8 @@ LPAR_PORTS = JsonExport("san_lpar_ports")
 def with_switch_name(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """Add ``switch_host``: what the switch calls itself in the same run, or else the address it was polled at."""
     names = first_per_key(records(pages, SWITCHES), RUN, RECORD_ORDER).select(*RUN, "user_friendly_name")
-    named = rows.join(names, RUN, "left").withColumn("switch_host", F.coalesce("user_friendly_name", "source_host"))
-    return named.drop("user_friendly_name")
+    named = rows.join(broadcast_if_small(names), RUN, "left")
+    return named.withColumn("switch_host", F.coalesce("user_friendly_name", "source_host")).drop("user_friendly_name")
 
 
 def lpar_addresses(pages: DataFrame) -> DataFrame:

@@ -118,9 +118,10 @@ def pool_io_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
     landing = Landing(spark, landing_dir)
     volume_files = landing.files("iostat").where(F.col("file_name").startswith("Nv_"))
     dumps = checkpointed(valid_dumps(parse_dumps(volume_files, ["ro", "wo"])))
+    pools = broadcast_if_small(volume_pools(landing.table("api_pages"), ["source_host"]))
     return (
         volume_rates(dumps)
-        .join(volume_pools(landing.table("api_pages"), ["source_host"]), ["source_host", "vdisk_name"], "left")
+        .join(pools, ["source_host", "vdisk_name"], "left")
         .groupBy("source_host", or_else("pool_name", "unknown").alias("pool_name"), "dump_time")
         .agg(
             F.count_distinct("vdisk_name").alias("volume_count"),

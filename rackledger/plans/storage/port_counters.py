@@ -27,7 +27,7 @@ def port_deltas(readings: DataFrame) -> DataFrame:
     the previous poll.
     """
     distinct = readings.select(READING).dropDuplicates(PORT_POLL)
-    paired = with_predecessor(distinct, SWITCH, "port_name", "collection_timestamp", SAN_COUNTERS)
+    paired = with_predecessor(distinct, SWITCH, "port_name", "collection_timestamp", SAN_COUNTERS, polls=readings)
     elapsed = F.unix_micros("collection_timestamp") - F.unix_micros("previous_time")
     seconds = F.when(F.col("previous").isNotNull(), rounded_ratio(elapsed, 1_000_000)).otherwise(0.0)
     return paired.withColumn("time_difference_seconds", seconds).selectExpr(

@@ -3,8 +3,8 @@ WITH sized AS (
     SELECT *, r ->> 'id' AS id,
         regexp_extract(r ->> 'capacity', '^(\d+(?:\.\d+)?) ?([KMGTP]?)B$', ['number', 'prefix']) AS size,
         (
-            (try_cast(size.number AS DECIMAL(21, 6)) * 1000000)::HUGEINT
-            * (1::HUGEINT << (10 * coalesce(list_position(['K', 'M', 'G', 'T', 'P'], size.prefix), 0))) // 1000000
+            (try_cast(size['number'] AS DECIMAL(21, 6)) * 1000000)::HUGEINT
+            * (1::HUGEINT << (10 * coalesce(list_position(['K', 'M', 'G', 'T', 'P'], size['prefix']), 0))) // 1000000
         )::BIGINT AS bytes
     FROM api_records WHERE endpoint IN ('block/lsmdiskgrp', 'block/lsvdisk') AND id <> ''
     QUALIFY seq = max(seq) OVER (PARTITION BY source_host, fetched_at, endpoint, id)

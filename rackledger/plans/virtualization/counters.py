@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from rackledger.functions.arrays import total
 from rackledger.functions.text import or_else
 from rackledger.jobs import job
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.plans.virtualization.polls import newest_poll
+from rackledger.session import checkpointed
 from rackledger.sources.landing import Landing
 
 ENTITY_POLL = ["vcenter_uuid", "entity_moid", "collection_timestamp"]
@@ -43,6 +45,7 @@ class CounterSeries:
 
     rows: DataFrame
     catalog: DataFrame
+    has_repeats: bool = True
 
     @classmethod
     def from_tables(cls, perf_series: DataFrame, perf_counters: DataFrame) -> "CounterSeries":
@@ -55,7 +58,7 @@ class CounterSeries:
             "unit_key",
             (or_else(F.nullifzero("unit_scale"), 1) * hundredths).alias("divisor"),
         )
-        return cls(perf_series.withColumn("instance", or_else("instance", WHOLE_ENTITY)), catalog)
+        return cls(perf_series.fillna(WHOLE_ENTITY, "instance").drop("landed_at"), broadcast_if_small(catalog))
 
     @classmethod
     def landed(cls, landing: Landing) -> "CounterSeries":
@@ -76,9 +79,10 @@ class CounterSeries:
         return chosen.where_counter(F.col("counter_name").isin(*counter_names)) if counter_names else chosen
 
     def polled_with(self, entities: DataFrame, entity_type: str) -> "CounterSeries":
-        """The series of the hosts or VMs that have a row in ``entities`` for the same poll."""
+        """The distinct series of the hosts or VMs that have a row in ``entities`` for the same poll, computed now."""
         polled = entities.withColumnRenamed(f"{entity_type}_moid", "entity_moid").select(ENTITY_POLL)
-        return replace(self, rows=self.of(entity_type).rows.join(polled, ENTITY_POLL, "left_semi"))
+        matched = self.of(entity_type).rows.distinct().join(polled, ENTITY_POLL, "left_semi")
+        return replace(self, rows=checkpointed(matched), has_repeats=False)
 
     def newest(self, per_vcenter: bool = True) -> "CounterSeries":
         """The series of the newest poll."""
@@ -86,10 +90,7 @@ class CounterSeries:
 
     def samples(self) -> DataFrame:
         """One row per sample, with its time and its counter's catalog entry."""
-        series = self.rows.select(
-            *SERIES, "entity_type", "counter_id", "instance", "window_start", "interval_seconds", "sample_values"
-        )
-        return timed_samples(self._named(series.distinct()))
+        return timed_samples(self._named(self.rows.distinct() if self.has_repeats else self.rows))
 
     def summaries(self, scaled: bool = False) -> DataFrame:
         """One row of statistics per series with samples."""
@@ -110,7 +111,7 @@ class CounterSeries:
     def _per_series(self) -> DataFrame:
         # Each list is reduced inside its row, so a few numbers per series are shuffled instead of its samples.
         identity = [*SERIES, "counter_id", "instance"]
-        return (
+        summaries = (
             self.rows.where(F.array_max("sample_values").isNotNull())
             .withColumn("samples", F.array_compact("sample_values"))
             .select(
@@ -122,8 +123,8 @@ class CounterSeries:
                 F.get("samples", 0).alias("value_first"),
                 F.try_element_at("samples", F.lit(-1)).alias("value_last"),
             )
-            .dropDuplicates(identity)
         )
+        return summaries.dropDuplicates(identity) if self.has_repeats else summaries
 
     def _named(self, rows: DataFrame) -> DataFrame:
         unlisted = {

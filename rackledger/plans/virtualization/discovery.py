@@ -22,8 +22,8 @@ INVENTORY = InventoryTable("virtual_inventory", OBJECT, version=["scanned_at"],
 
 
 def with_ancestors(rows: DataFrame, objects: DataFrame, scope: list[str], types: list[str]) -> DataFrame:
-    """Add ``trail``: the moid, type and name of the ancestors of the given types, from ``parent_moid`` upwards."""
-    landmark = F.when(F.col("object_type").isin(types), F.struct("moid", "object_type", "object_name"))
+    """Add ``trail``: the moid and type of the ancestors of the given types, from ``parent_moid`` upwards."""
+    landmark = F.when(F.col("object_type").isin(types), F.struct("moid", "object_type"))
     links = objects.select(*scope, "moid", "parent_moid", landmark).toDF(*scope, "node", "parent", "landmark")
     return with_trail(rows, "parent_moid", links, scope)
 
@@ -34,9 +34,13 @@ def nearest(object_type: str) -> Column:
 
 
 def recorded_components(scans: DataFrame) -> DataFrame:
-    """Per scan, the vCenter and the components that hang below it, each under its nearest recorded ancestor."""
-    objects = scans.drop("folder_moid", "cluster_config", "landed_at").distinct()
-    components = objects.where(F.col("object_type").isin(COMPONENT_TYPES) & F.expr("is_template IS NOT TRUE"))
+    """The scanned rows of vCenters and of the components below them, each with its nearest component above it."""
+    objects = scans.select(*SCAN, "moid", "parent_moid", "object_type").distinct()
+    components = (
+        scans.where(F.col("object_type").isin(COMPONENT_TYPES) & F.expr("is_template IS NOT TRUE"))
+        .select(*objects.columns, "object_name", "object_uuid", "object_state", "in_maintenance")
+        .distinct()
+    )
     is_root = F.col("object_type") == "vcenter"
     return (
         with_ancestors(components, objects, SCAN, COMPONENT_TYPES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackledger.functions.payload import DOUBLE, INT, TEXT, Leaf, local_time
+from rackledger.functions.payload import DOUBLE, INT, TEXT, Leaf, clock_time
 from rackledger.jobs import job
 from rackledger.operators.latest import drop_later_arrivals
 from rackledger.plans.virtualization.legacy_reports import REPORT_ZONE, legacy_uuid
@@ -28,7 +28,7 @@ def report_labels(zone: str) -> dict[str, Leaf]:
         "VMHost": TEXT.named("vm_host"),
         "VMName": TEXT.named("vm_name"),
         "UUID": TEXT.named("legacy_uuid"),
-        "Timestamp": local_time(zone).named("collection_time"),
+        "Timestamp": clock_time(zone).named("collection_time"),
         "Number of CPUs": INT.named("num_cpus"),
         "CPU Usage Avg Mhz": DOUBLE.named("cpu_usage_avg"),
         "Memory Usage Avg perc": DOUBLE.named("memory_usage_avg"),

@@ -6,14 +6,14 @@ An empty selection always means all.
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.text import site_prefix
 from rackledger.jobs import DEFAULT_AS_OF, job
 from rackledger.operators.lookup import is_selected
 from rackledger.operators.ordering import number_rows
-from rackledger.operators.reshape import union_all, union_tagged
+from rackledger.operators.reshape import union_all
 from rackledger.plans.virtualization.counters import CPU_USAGE, CPU_UTILIZATION, MEMORY_USAGE, CounterSeries
 from rackledger.plans.virtualization.discovery import nearest, with_ancestors
 from rackledger.plans.virtualization.metrics import host_metrics, vm_metrics
@@ -49,34 +49,35 @@ def panel_points(wide: DataFrame, level: str, panels: Mapping[str, str], names:
 def filter_options(objects: DataFrame, selections: Mapping[str, Sequence[str]]) -> DataFrame:
     """The distinct ``choice`` values of each ``level`` among the current ``objects``, given the selections above it."""
 
-    def selected(level: str, name: Column | str) -> Column:
-        return is_selected(name, selections.get(level, ()))
-
     def of_type(rows: DataFrame, *types: str) -> DataFrame:
         return rows.where(F.col("object_type").isin(*types))
 
+    def chosen(offered: DataFrame, level: str) -> DataFrame:
+        return offered.where(is_selected("object_name", selections[level]))
+
+    def below(rows: DataFrame, offered: DataFrame, level: str) -> DataFrame:
+        ancestors = chosen(offered, level).selectExpr("vcenter_uuid", "moid AS ancestor")
+        return rows.withColumn("ancestor", nearest(level).moid).join(ancestors, ancestors.columns, "left_semi")
+
     vcenters = of_type(objects, "vcenter")
-    if selections.get("vcenter"):
-        objects = objects.join(vcenters.where(selected("vcenter", "object_name")), "vcenter_uuid", "left_semi")
-    below_datacenters = of_type(objects, "cluster", "host", "vm")
-    placed = with_ancestors(below_datacenters, objects, VCENTER, ["datacenter", "cluster", "host"])
-
-    location = site_prefix("object_name")
-    offered = of_type(placed, "cluster").where(selected("datacenter", nearest("datacenter").object_name))
-    clusters = offered.where(selected("location", location))
-    chosen = clusters.where(selected("cluster", "object_name")).selectExpr("vcenter_uuid", "moid AS cluster_moid")
-    is_offered_vm = F.expr("is_template IS NOT TRUE") & selected("host", nearest("host").object_name)
-    members = (
-        of_type(placed, "host", "vm")
-        .where((F.col("object_type") == "host") | is_offered_vm)
-        .withColumn("cluster_moid", nearest("cluster").moid)
-        .join(chosen, ["vcenter_uuid", "cluster_moid"], "left_semi")
-    )
-    named = union_all(
-        rows.selectExpr("object_type AS level", "object_name AS choice")
-        for rows in (vcenters, of_type(objects, "datacenter"), clusters, members)
-    )
-    return named.union(union_tagged({"location": offered.select(location)})).distinct()
+    if selections["vcenter"]:
+        objects = objects.join(chosen(vcenters, "vcenter"), VCENTER, "left_semi")
+    datacenters = of_type(objects, "datacenter")
+    members = of_type(objects, "cluster", "host", "vm")
+    placed = checkpointed(with_ancestors(members, objects, VCENTER, ["datacenter", "cluster", "host"]))
+
+    nearby = of_type(placed, "cluster")
+    if selections["datacenter"]:
+        nearby = below(nearby, datacenters, "datacenter")
+    locations = nearby.select(F.lit("location").alias("object_type"), site_prefix("object_name").alias("object_name"))
+    clusters = nearby.where(is_selected(site_prefix("object_name"), selections["location"]))
+    hosts = below(of_type(placed, "host"), clusters, "cluster")
+    vms = below(of_type(placed, "vm").where("is_template IS NOT TRUE"), clusters, "cluster")
+    if selections["host"]:
+        vms = below(vms, hosts, "host")
+
+    levels = [vcenters, datacenters, locations, clusters, hosts, vms]
+    return union_all(rows.selectExpr("object_type AS level", "object_name AS choice") for rows in levels).distinct()
 
 
 @job

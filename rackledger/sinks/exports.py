@@ -9,8 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.functions.text import or_else
-from rackledger.operators.lookup import broadcast_if_small
+from rackledger.operators.skew import with_shard
 from rackledger.sinks.warehouse import Warehouse
 
 _TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -27,6 +26,7 @@ CSV_OPTIONS = {
 }
 
 _MAX_FOLDER_NAME = 60
+_ROWS_PER_CSV_FILE = 100_000
 
 
 def with_fixed_decimals(rows: DataFrame, decimals: Mapping[str, int]) -> DataFrame:
@@ -79,12 +79,10 @@ class JsonBatchExport:
         return spark.read.schema(rows.schema).options(**JSON_OPTIONS).json(batches)
 
     def _arrays(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
-        oversized = sizes.where(F.col("count") > self.batch_size)
-        array_count = or_else(F.ceil(F.col("count") / self.batch_size), 1)
+        records = rows.select(*self.unit, F.to_json(F.struct("*"), JSON_OPTIONS).alias("record"))
         return (
-            rows.select(*self.unit, F.to_json(F.struct("*"), JSON_OPTIONS).alias("record"))
-            .join(broadcast_if_small(oversized), list(self.unit), "left")
-            .groupBy(*self.unit, F.pmod(F.xxhash64("record"), array_count))
+            with_shard(records, self.unit, self.batch_size, sizes)
+            .groupBy(*self.unit, "shard")
             .agg(F.format_string("[%s]", F.concat_ws(",", F.collect_list("record"))).alias("line"))
             .select("line")
         )
@@ -109,14 +107,19 @@ class CsvExport:
         """Publish the rows and return them as printed."""
         printed = with_fixed_decimals(rows, self.decimals)
         folders = {f"by_{name}": _folder_name(name) for name in self.apart_by}
-        # Rebalancing gathers a folder's rows into few files, yet splits a folder that is too large for one task.
-        laid_out = printed.withColumns(folders).hint("rebalance", *folders) if folders else printed
+        laid_out = _one_file_per_shard(printed.withColumns(folders), list(folders)) if folders else printed
         with warehouse.versions(self.name).publish() as version:
             writer = laid_out.write.options(**CSV_OPTIONS, sep=self.separator, compression=self.compression)
             writer.partitionBy(*folders).csv(version)
         return printed
 
 
+def _one_file_per_shard(rows: DataFrame, folders: list[str]) -> DataFrame:
+    # The number of tasks is fixed, because the work lies in creating many files rather than in their bytes.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_shard(rows, folders, _ROWS_PER_CSV_FILE).repartition(tasks, *folders, "shard").drop("shard")
+
+
 def _folder_name(column: str) -> Column:
     """The value if every file system can spell it; else a cleaned start of it, made unique by a checksum."""
     cleaned = F.regexp_replace(column, r"[^\w.-]", "_").substr(1, _MAX_FOLDER_NAME)

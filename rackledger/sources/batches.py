@@ -1,6 +1,6 @@
 """Collector batches: files that hold one JSON array of flat records of mixed kinds, each tagged ``data_type``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.functions.payload import (
@@ -33,39 +33,41 @@ RECORD_FIELDS: Fields = {
 
 
 def batch_records(files: DataFrame, fields: Fields = RECORD_FIELDS) -> DataFrame:
-    """One typed row per record, with its origin, its ``record_id`` and its JSON as ``raw_text``.
+    """One typed row per record, with its origin, its ``record_id``, and ``raw`` for the sake of ``raw_text``.
 
-    A file that is no valid JSON array gives one row with ``record_no`` ``WHOLE_FILE``, its text and null fields.
+    A file that is no valid JSON array gives one row with ``record_no`` ``WHOLE_FILE`` and null fields.
     """
-    lists = files.select(*ORIGIN[:-1], "file_text", parse_document("file_text").alias("document")).select(
-        *ORIGIN[:-1], "file_text", evaluated_once(document_part("document", "", "array<variant>")).alias("elements")
-    )
-    # Only bad files keep their text, or it would travel along with every record.
+    elements = evaluated_once(document_part("document", "", "array<variant>"))
     is_bad = F.col("elements").isNull()
-    items = lists.withColumns({"is_bad": is_bad, "file_text": F.when(is_bad, F.col("file_text"))}).select(
-        *ORIGIN[:-1], "is_bad", "file_text", F.posexplode_outer("elements").alias("record_no", "element")
-    )
-    parsed = items.where(F.col("is_bad") | F.try_variant_get("element", "$", "struct<>").isNotNull()).withColumns(
-        {
-            "record_no": F.coalesce("record_no", F.lit(WHOLE_FILE)),
-            "raw_text": F.coalesce("file_text", F.to_json("element")),
-        }
+    return _typed(
+        files.withColumn("document", parse_document("file_text"))
+        .withColumn("elements", elements)
+        # Only bad files keep their text, or it would travel along with every record.
+        .withColumns({"is_bad": is_bad, "file_text": F.when(is_bad, F.col("file_text"))})
+        .select("*", F.posexplode_outer("elements").alias("position", "element"))
+        .withColumn("record_no", F.when(F.col("is_bad"), WHOLE_FILE).otherwise(F.col("position"))),
+        fields,
     )
-    return _typed(parsed, fields)
+
+
+def raw_text() -> Column:
+    """A row of ``batch_records`` as it was sent: a record as JSON, or the text of a bad file."""
+    return F.coalesce(F.to_json("raw.element"), "raw.file_text")
 
 
 def reparsed_records(set_aside: DataFrame, fields: Fields = RECORD_FIELDS) -> DataFrame:
-    """The rows of ``batch_records`` again, from nothing but their origin and ``raw_text``."""
-    element = F.when(F.col("record_no") != WHOLE_FILE, F.try_parse_json("raw_text"))
-    return _typed(set_aside.withColumn("element", element), fields)
+    """The rows of ``batch_records`` again, from nothing but their origin and a column with their ``raw_text``."""
+    is_file, text = F.col("record_no") == WHOLE_FILE, F.col("raw_text")
+    parts = {"file_text": F.when(is_file, text), "element": F.when(~is_file, F.try_parse_json(text))}
+    return _typed(set_aside.withColumns(parts), fields)
 
 
 def _typed(elements: DataFrame, fields: Fields) -> DataFrame:
     shape = {**_HEADER, **fields}
-    record = evaluated_once(F.try_variant_get("element", "$", raw_type(shape)))
     return (
-        elements.select(*ORIGIN, "raw_text", record.alias("record"))
-        .select(*ORIGIN, *typed_fields("record", shape), "raw_text")
+        elements.withColumn("record", evaluated_once(F.try_variant_get("element", "$", raw_type(shape))))
+        .where(F.col("record").isNotNull() | (F.col("record_no") == WHOLE_FILE))
+        .select(*ORIGIN, *typed_fields("record", shape), F.struct("element", "file_text").alias("raw"))
         .withColumn("record_id", F.coalesce("id", "component_moid"))
         .drop("id", "component_moid")
     )

@@ -10,22 +10,22 @@ _LINE_TYPE = "struct<measurement: string, time: string, tags: map<string, string
 _WRAPPER_TYPE = f"line {_LINE_TYPE}, complete boolean, damaged string"
 _PARSER_OPTIONS = {"allowSingleQuotes": "true", "columnNameOfCorruptRecord": "damaged"}
 
-_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
-_JSON_WORDS = {"True": "true", "False": "false", "None": "null"}
+# Everything up to the next True, False or None that stands outside quotes.
+_BARE_WORD = r"""\G((?:[^'"TFN]++|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")*+)(?:(True|False)|None)"""
+_HEX_ESCAPE = r"\\(?<!\\\\)((?:\\\\)*+)x"
 
 
 def _as_json(line: Column) -> Column:
-    """Respell what Python writes differently from JSON, leaving words inside quotes alone."""
-    for word, json_word in _JSON_WORDS.items():
-        up_to_word = rf"""\G((?:[^'"{word[0]}]++|{_QUOTED}|(?!{word}){word[0]})*+){word}"""
-        line = F.regexp_replace(line, up_to_word, f"$1{json_word}")
-    return F.regexp_replace(line, r"\\(?<!\\\\)((?:\\\\)*+)x", r"\\$1u00")
+    """Respell what Python writes differently from JSON: its escapes, and its three words, which become text."""
+    unescaped = F.when(line.contains("\\x"), F.regexp_replace(line, _HEX_ESCAPE, r"\\$1u00")).otherwise(line)
+    has_word = line.contains("True") | line.contains("False") | line.contains("None")
+    return F.when(has_word, F.regexp_replace(unescaped, _BARE_WORD, '$1"$2"')).otherwise(unescaped)
 
 
 def measurement_lines(files: DataFrame) -> DataFrame:
     """One row per non-blank line: the file's columns, ``line_no``, ``line_text``, ``readable`` and the four parts.
 
-    ``tags`` and ``fields`` map keys to values as text, with null for ``None``.
+    ``tags`` and ``fields`` map keys to values as text, which is empty for ``None``.
     """
     origin = [name for name in files.columns if name != "file_text"]
     wrapped = F.concat(F.lit('{"line": '), _as_json(F.col("line_text")), F.lit(', "complete": true}'))

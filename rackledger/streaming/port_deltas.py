@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rackledger.jobs import job
 from rackledger.operators.latest import latest_snapshot
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.ordering import with_greatest_before
 from rackledger.plans.storage.port_counters import CHANGES, PORT_POLL, READING, SWITCH, port_deltas
 from rackledger.session import checkpointed
@@ -24,7 +25,7 @@ LAST_POLLS = SnapshotTable("san_port_last_polls")
 
 
 def accepted_readings(readings: DataFrame, remembered: DataFrame) -> DataFrame:
-    """The readings of the polls that no newer poll of their switch has overtaken.
+    """The distinct readings of the polls that no newer poll of their switch has overtaken.
 
     A poll arrives whole with its first row, and polls that arrive together are taken oldest first.
     """
@@ -37,7 +38,8 @@ def accepted_readings(readings: DataFrame, remembered: DataFrame) -> DataFrame:
         .join(last_accepted, SWITCH, "left")
         .where(newest_before.isNull() | (newest_before < F.col("collection_timestamp")))
     )
-    return readings.join(accepted, SWITCH_POLL, "left_semi").select(READING)
+    distinct = readings.select(READING).dropDuplicates(PORT_POLL)
+    return distinct.join(broadcast_if_small(accepted.select(SWITCH_POLL)), SWITCH_POLL, "left_semi")
 
 
 def load_polls(warehouse: Warehouse, readings: DataFrame) -> None:
@@ -49,7 +51,7 @@ def load_polls(warehouse: Warehouse, readings: DataFrame) -> None:
     remembered = LAST_POLLS.read_if_present(warehouse)
     if remembered is None:
         remembered = readings.select(READING).limit(0)
-    polls = checkpointed(accepted_readings(readings, remembered).unionByName(remembered).distinct())
+    polls = checkpointed(accepted_readings(readings, remembered).unionByName(remembered))
     changes = port_deltas(polls).join(remembered, PORT_POLL, "left_anti")
     warehouse.write(PORT_CHANGES, changes.select(CHANGES))
     warehouse.write(LAST_POLLS, latest_snapshot(polls, SWITCH))

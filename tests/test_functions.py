@@ -28,7 +28,8 @@ def mapped(spark, spark_type, values, expression):
         (payload.BOOLEAN, {"False": False, "TRUE": True, "1": None, "": None}),
         (payload.EPOCH_MICROS, {"1751328000000001": at(microseconds=1), "9" * 19: None, "soon": None}),
         (payload.TIME_OR_EPOCH_MILLIS, {"1751328000500": at(seconds=0.5), "2025-07-01T00:00:00Z": at()}),
-        (payload.local_time("+03:00"), {"2025-07-01 03:45": at(45), "2025-07-01T00:45:00Z": at(45)}),
+        (payload.clock_time("+03:00"), {"2025-07-01 03:45": at(45), "2025-07-01 03:4": None, "2025-07-01": None}),
+        (payload.clock_time("Europe/Berlin"), {"2025-07-01 02:45": at(45)}),
         (
             payload.TIME,
             {

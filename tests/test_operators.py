@@ -14,6 +14,7 @@ from rackledger.operators.merge import new_rows, upsert
 from rackledger.operators.ordering import number_rows, top_k, with_greatest_before
 from rackledger.operators.reconcile import cross_check, key_coverage
 from rackledger.operators.reshape import flatten, union_tagged
+from rackledger.operators.skew import with_shard
 from tests.builders import at, frame
 from tests.support import rows
 
@@ -127,6 +128,13 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
     assert not is_broadcast(broadcast_if_small(distilled, max_bytes=500))
 
 
+def test_only_hot_keys_are_cut_into_shards(spark):
+    table = spark.range(3000).selectExpr("CASE WHEN id < 1000 THEN 0 WHEN id < 1020 THEN id END AS key", "id")
+    sizes = rows(with_shard(table, ["key"], 100).groupBy("key", "shard").count())
+    assert Counter(key for key, _, _ in sizes) == {0: 10, None: 20, **dict.fromkeys(range(1000, 1020), 1)}
+    assert sum(size for _, _, size in sizes) == 3000 and max(size for _, _, size in sizes) < 140
+
+
 def test_tables_of_different_kinds_are_flattened_and_stacked(spark):
     rack = "named_struct('site', named_struct('id', 2), 'tags', array(3))"
     nested = flatten(spark.sql(f"SELECT 1 AS id, {rack} AS rack"))

@@ -4,7 +4,7 @@ import json
 
 from rackledger.functions.payload import INT, TEXT
 from rackledger.sources.api_pages import classify_pages, records, records_per_run
-from rackledger.sources.batches import batch_records, reparsed_records
+from rackledger.sources.batches import batch_records, raw_text, reparsed_records
 from rackledger.sources.endpoints import ALL_ENDPOINTS, assets, itsm, storage
 from rackledger.sources.iostat import dump_objects, parse_dumps, valid_dumps
 from rackledger.sources.landing import Landing
@@ -64,9 +64,10 @@ def test_batch_records_survive_the_trip_through_their_raw_text(spark, land):
         (0, "a", "1", "2", None),
         (2, None, "m", None, 4),
     ]
-    raw_texts = column(parsed, "raw_text", order_by="record_no")
+    set_aside = parsed.withColumn("raw_text", raw_text()).drop("raw")
+    raw_texts = column(set_aside, "raw_text", order_by="record_no")
     assert [raw_texts[0], *map(json.loads, raw_texts[1:])] == ['[{"id": "cu', content[0], content[2]]
-    assert_same_rows(reparsed_records(parsed), parsed)
+    assert_same_rows(reparsed_records(set_aside).drop("raw"), parsed.drop("raw"))
 
 
 def test_text_blocks_take_any_line_ends_and_colons_in_values(spark, land):
@@ -86,7 +87,7 @@ def test_measurement_lines_read_back_what_python_wrote(spark, land):
 
     assert column(parsed, "readable", order_by="line_no") == [True] * len(lines) + [False] * len(damaged)
     assert [dict(entries) for entries in column(parsed.where("readable"), "fields", order_by="line_no")] == [
-        {"text": text, "on": "true", "off": "false", "none": None, "n": "1.5", "True": "key"} for text in texts
+        {"text": text, "on": "True", "off": "False", "none": "", "n": "1.5", "True": "key"} for text in texts
     ]
     assert set(rows(parsed.where("readable"), "time")) == {(at(0),)}
 
