@@ -1,9 +1,9 @@
 """Unit factors, and ratios that are rounded or graded on their exact value.
 
-Byte counts are too large for doubles to settle a tie, so everything here works on whole numbers.
+Byte counts are too large for doubles to settle a tie, so ratios are worked out in whole numbers.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,19 @@ GB = 2**30
 MHZ_PER_GHZ = 1000
 JOULES_PER_KWH = 3_600_000
 
+# The suffix of a measured unit, with the suffix and the size of the unit that people read.
+_READABLE_UNITS = {"_bytes": ("_gb", GB), "_mb": ("_gb", KB), "_mhz": ("_ghz", MHZ_PER_GHZ)}
+
+
+def readable_units(columns: Iterable[str]) -> dict[str, Column]:
+    """For each column whose name ends in a unit of bytes or MHz, its twin in GB or GHz with two places."""
+    return {
+        name.removesuffix(suffix) + readable: F.round(F.col(name) / size, 2)
+        for name in columns
+        for suffix, (readable, size) in _READABLE_UNITS.items()
+        if name.endswith(suffix)
+    }
+
 
 def parse_bytes(size: ColumnOrName) -> Column:
     """The whole bytes of a size in binary units, such as ``12.50TB``; null for any other text."""

@@ -13,7 +13,7 @@ from rackledger.operators.reshape import flatten, union_tagged
 from rackledger.plans.quarantine import set_aside
 from rackledger.sinks.tables import SeriesTable
 from rackledger.sinks.warehouse import Warehouse
-from rackledger.sources.api_pages import RUN, records_per_run
+from rackledger.sources.api_pages import RUN, Endpoint, records_per_run
 from rackledger.sources.endpoints import backup
 from rackledger.sources.landing import Landing
 
@@ -67,6 +67,15 @@ def disk_pools(pages: DataFrame) -> DataFrame:
     return pools.withColumns(derived).drop("disk_volumes")
 
 
+def session_rows(pages: DataFrame, endpoint: Endpoint, lookback: timedelta) -> DataFrame:
+    """One flat row per run and record of a session resource, with its times cut to the millisecond."""
+    rows = flatten(records_per_run(pages, endpoint))
+    if endpoint in _DATED_BY:
+        rows = rows.where(since(_DATED_BY[endpoint], "fetched_at", lookback))
+    times = [name for name, column_type in rows.dtypes if column_type == "timestamp" and name not in RUN]
+    return rows.withColumns({name: floor_time(name, timedelta(milliseconds=1)) for name in times})
+
+
 @job
 def backup_job_load(
     spark: SparkSession,
@@ -112,12 +121,8 @@ def backup_session_load(
     Each page that a backup server failed to deliver leaves an error row with its source and run time.
     """
     pages = Landing(spark, landing_dir).table("api_pages")
-    batches = set_aside("backup_sessions", pages, *SESSION_TABLES)
-    for endpoint, table in SESSION_TABLES.items():
-        rows = flatten(records_per_run(pages, endpoint))
-        dated_by = _DATED_BY.get(endpoint)
-        batches[table] = rows.where(since(dated_by, "fetched_at", lookback)) if dated_by else rows
-    stored = Warehouse(spark, warehouse_dir).load(batches)
+    batches = {table: session_rows(pages, endpoint, lookback) for endpoint, table in SESSION_TABLES.items()}
+    stored = Warehouse(spark, warehouse_dir).load({**batches, **set_aside("backup_sessions", pages, *SESSION_TABLES)})
     return union_tagged({endpoint.resource: stored[table] for endpoint, table in SESSION_TABLES.items()}).select(
         *RUN,
         "data_type",

@@ -27,7 +27,7 @@ DOCUMENT_ORDER = ["fetched_at", "page_id"]
 _ENABLED = "member.status.state = 'Enabled'"
 # Batteries and the like are listed among the power supplies, but under a name instead of a bay number.
 _WORKING_SUPPLY = f"{_ENABLED} AND {LONG.sql('member.component_id')} IS NOT NULL"
-_DISK_BYTES = f"member.capacity_mib * {MB}"
+_DISK_BYTES = f"try_multiply(member.capacity_mib, {MB})"
 
 
 def _usage(key: str) -> str:

@@ -31,15 +31,15 @@ def port_deltas(readings: DataFrame) -> DataFrame:
     elapsed = F.unix_micros("collection_timestamp") - F.unix_micros("previous_time")
     seconds = F.when(F.col("previous").isNotNull(), rounded_ratio(elapsed, 1_000_000)).otherwise(0.0)
     return paired.withColumn("time_difference_seconds", seconds).selectExpr(
-        *READING,
-        "time_difference_seconds",
-        *(
-            f"IF(previous IS NULL, 0, greatest(coalesce({name}, 0) - coalesce(previous.{name}, 0), 0)) AS {name}_delta"
-            for name in SAN_COUNTERS
-        ),
+        *READING, "time_difference_seconds", *(f"{_growth(name)} AS {name}_delta" for name in SAN_COUNTERS)
     )
 
 
+def _growth(counter: str) -> str:
+    change = f"try_subtract(coalesce({counter}, 0), coalesce(previous.{counter}, 0))"
+    return f"IF(previous IS NULL, 0, greatest({change}, 0))"
+
+
 @job
 def san_port_deltas(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append switch-port counters with their changes, continuing from the last stored poll of each switch."""

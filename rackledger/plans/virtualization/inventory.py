@@ -31,10 +31,13 @@ def host_inventory(host_polls: DataFrame, scans: DataFrame) -> DataFrame:
                 "cpu_percent": percent("cpu_usage_mhz", "cpu_capacity_mhz"),
                 "memory_percent": percent("memory_used_bytes", "memory_size"),
                 "storage_percent": percent("storage_used_bytes", "storage_bytes"),
+                "cpu_free_mhz": F.col("cpu_capacity_mhz") - F.col("cpu_usage_mhz"),
+                "memory_bytes": F.col("memory_size"),
+                "memory_free_bytes": F.col("memory_size") - F.col("memory_used_bytes"),
                 "uptime_days": rounded_ratio(if_positive("uptime_seconds"), int(DAY.total_seconds()), places=1),
             }
         )
-        .drop("fallback_name", "polled_cluster_name", "datastores")
+        .drop("fallback_name", "polled_cluster_name", "memory_size", "datastores")
     )
 
 

@@ -9,9 +9,11 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackledger.functions.units import readable_units
 from rackledger.jobs import job
 from rackledger.operators.reshape import union_all
 from rackledger.plans.virtualization.counters import CounterSeries
@@ -22,6 +24,7 @@ from rackledger.plans.virtualization.polls import HOST_POLL, VM_POLL, flat_hosts
 from rackledger.plans.virtualization.rollups import datacenter_metrics, rollup_hosts
 from rackledger.plans.virtualization.summaries import cluster_summary, datacenter_summary
 from rackledger.session import checkpointed, concurrently
+from rackledger.sinks.exports import JsonExport
 from rackledger.sinks.tables import SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
@@ -30,6 +33,10 @@ log = logging.getLogger(__name__)
 
 Input = TypeVar("Input")
 
+# Each version tells how one refresh of all views went.
+REFRESH_LOG = JsonExport("view_refresh_log")
+_LOG_COLUMNS = ("view_name", "status", "duration_ms", "refreshed_at")
+
 
 def _on_first_use(prepare: Callable[[], Input]) -> Callable[[], Input]:
     prepare, lock = functools.cache(prepare), threading.Lock()
@@ -111,12 +118,16 @@ class Refresh:
 
 
 def refresh_views(warehouse: Warehouse, views: Mapping[str, Callable[[], DataFrame]]) -> list[Refresh]:
-    """Rebuild and publish every view. One that fails keeps its old rows and does not hold up the others."""
+    """Rebuild and publish every view, with its sizes also in GB and GHz, and log how each one went.
+
+    A view that fails keeps its old rows and does not hold up the others.
+    """
 
     def refresh(name: str) -> Refresh:
         table, started = SnapshotTable(name), time.monotonic()
         try:
-            status, published = "SUCCESS", warehouse.write(table, views[name]())
+            rows = views[name]()
+            status, published = "SUCCESS", warehouse.write(table, rows.withColumns(readable_units(rows.columns)))
         except Exception as error:
             log.exception("view %s was not refreshed", name)
             cause = (str(error).strip() or type(error).__name__).splitlines()[0]
@@ -125,7 +136,10 @@ def refresh_views(warehouse: Warehouse, views: Mapping[str, Callable[[], DataFra
         log.info("view %s: %s after %d ms, at %s", name, status, outcome.duration_ms, outcome.refreshed_at.isoformat())
         return outcome
 
-    return concurrently(warehouse.spark, refresh, views)
+    refreshes = concurrently(warehouse.spark, refresh, views)
+    entries = pa.Table.from_pylist([{name: getattr(outcome, name) for name in _LOG_COLUMNS} for outcome in refreshes])
+    warehouse.write(REFRESH_LOG, warehouse.spark.createDataFrame(entries).coalesce(1))
+    return refreshes
 
 
 @job

@@ -10,7 +10,6 @@ from rackledger.operators.latest import latest_snapshot
 from rackledger.operators.reshape import explode_members
 
 VCENTER = ["vcenter_uuid"]
-POLL = ["vcenter_uuid", "collection_timestamp"]
 HOST_POLL = ["vcenter_uuid", "host_moid", "collection_timestamp"]
 VM_POLL = ["vcenter_uuid", "vm_moid", "collection_timestamp"]
 

@@ -1,6 +1,6 @@
 """The resources of the two backup products."""
 
-from rackledger.functions.payload import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME, Leaf
+from rackledger.functions.payload import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME
 from rackledger.sources.api_pages import Endpoint, Envelope
 
 _DATA = Envelope("data")
@@ -40,8 +40,6 @@ DISK_POOLS = Endpoint(
     },
 )
 
-# These times come with six or seven decimals and are kept to the millisecond.
-_MILLISECOND_TIME = Leaf(f"timestamp_millis(unix_millis({TIME.template}))")
 _NAMED = {**_ID, "name": TEXT}
 
 SESSIONS = Endpoint(
@@ -52,8 +50,8 @@ SESSIONS = Endpoint(
         **_NAMED,
         "jobId": TEXT,
         "sessionType": TEXT,
-        "creationTime": _MILLISECOND_TIME,
-        "endTime": _MILLISECOND_TIME,
+        "creationTime": TIME,
+        "endTime": TIME,
         "result": {"result": TEXT, "message": TEXT, "isCanceled": BOOLEAN},
     },
 )
@@ -61,7 +59,7 @@ JOB_STATES = Endpoint(
     "veeam/jobs_states",
     _DATA,
     key="id",
-    fields={**_NAMED, "lastResult": TEXT, "lastRun": _MILLISECOND_TIME, "nextRun": _MILLISECOND_TIME},
+    fields={**_NAMED, "lastResult": TEXT, "lastRun": TIME, "nextRun": TIME},
 )
 REPOSITORIES = Endpoint(
     "veeam/repositories_states", _DATA, key="id", fields={**_NAMED, "capacityGB": DOUBLE, "freeGB": DOUBLE}

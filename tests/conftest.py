@@ -14,12 +14,13 @@ from tests.builders import write_landing
 def spark(tmp_path_factory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("scratch")
     # The tests run thousands of tiny queries, for which the optimizing compiler costs more than it gains.
-    java_options = f"-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with a half-hour offset and daylight saving, to show that no result depends on it.

@@ -21,8 +21,11 @@ def test_the_job_lookback_is_strict_and_can_be_lifted(spark, land):
 
 def test_sessions_are_flat_and_failed_pages_leave_an_error_row(spark, land, warehouse):
     session = {"id": "s", "creationTime": "2025-06-24T03:00:00.0019+03:00", "result": {"isCanceled": "False"}}
-    too_old = {"id": "old", "creationTime": "2025-06-23T23:59:59Z"}
-    pages = [page("veeam/sessions", [session, too_old]), page("veeam/proxies", [], source_host="down", http_status=503)]
+    too_old = {"id": "old", "creationTime": "2025-06-24T00:00:00.001899Z"}
+    pages = [
+        page("veeam/sessions", [session, too_old], fetched_at=at(microseconds=1900)),
+        page("veeam/proxies", [], source_host="down", http_status=503),
+    ]
     result = loads.backup_session_load(spark, land(api_pages=pages), warehouse.root)
     assert rows(result, "creation_time", "result_is_canceled") == [(at(days=-7, milliseconds=1), False)]
     errors = rejected_pages_table("backup_sessions").read(warehouse)

@@ -331,6 +331,9 @@ def test_a_failing_view_keeps_its_rows_while_the_others_are_refreshed(spark, lan
     result = latest_views.latest_views_refresh(spark, landing, warehouse.root)
     views = {name: (status[:7], count) for name, status, count, _ in rows(result)}
     assert (views["vm_latest"], views["host_latest"], len(views)) == (("ERROR: ", 1), ("SUCCESS", 2), 8)
+    assert set(rows(SnapshotTable("host_latest").read(warehouse), "cpu_free_ghz", "memory_free_gb")) == {(100.0, 90.0)}
+    logged = exported_json(warehouse, latest_views.REFRESH_LOG.name)
+    assert {entry["view_name"] for entry in logged if entry["duration_ms"] and entry["refreshed_at"]} == set(views)
 
 
 def test_a_printed_vm_report_loads_back_and_links_to_its_vm(spark, land, warehouse):
