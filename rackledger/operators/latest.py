@@ -55,4 +55,5 @@ def latest_snapshot(rows: DataFrame, scope: Sequence[str], time: str = "collecti
         rows = rows.where(f"`{time}` IN ({instants})")
         newest = F.broadcast(rows.sparkSession.createDataFrame(few, newest.schema))
     newest = newest.withColumn(time, F.timestamp_micros(time))
-    return rows.join(newest, [*scope, time], "left_semi").select(rows.columns)
+    # A semi join would give the same rows, but would keep the scan from skipping unused nested fields.
+    return rows.join(newest, [*scope, time]).select(rows.columns)

@@ -6,7 +6,8 @@ SELECT source_host, fetched_at, if(is_job, 'netbackup_job', 'netbackup_disk_pool
     CASE WHEN is_job THEN coalesce(try_cast(a ->> 'restartable' AS DOUBLE), 0) <> 0 END AS restartable,
     try_cast(a ->> 'usedCapacityBytes' AS BIGINT) AS used_capacity_bytes,
     CASE WHEN NOT is_job THEN try_cast(a ->> 'readOnly' AS BOOLEAN) IS TRUE END AS read_only,
-    nullif(a ->> '$.diskVolumes[0].name', '') AS volume_name, date_trunc('second', if(is_job, updated, fetched_at)) AS base_time,
+    nullif(a ->> '$.diskVolumes[0].name', '') AS volume_name,
+    date_trunc('second', if(is_job, updated, fetched_at)) AS base_time,
     base_time + to_microseconds(('0x' || md5(object_id)[:8])::BIGINT % 1000000) AS collection_timestamp
 FROM (
     SELECT *, resource = 'jobs' AS is_job, r ->> 'id' AS object_id, r -> 'attributes' AS a,

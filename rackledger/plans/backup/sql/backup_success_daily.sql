@@ -1,5 +1,6 @@
 -- uses: api_records
-SELECT product, source_host, policy, backup_date, count(*) AS finished, count(*) FILTER (outcome = 'Success') AS succeeded,
+SELECT product, source_host, policy, backup_date, count(*) AS finished,
+    count(*) FILTER (outcome = 'Success') AS succeeded,
     count(*) FILTER (outcome = 'Warning') AS warned, finished - succeeded - warned AS failed,
     100 * succeeded / finished AS success_percent
 FROM (

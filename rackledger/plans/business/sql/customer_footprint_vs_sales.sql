@@ -2,7 +2,8 @@
 SELECT accountid, account_name, registered.*, running.*, bought.*
 FROM (
     SELECT accountid, account_name,
-        lower(trim(regexp_replace(if(alias_source = 'manual', vm_customer_label, account_name), '\s+', ' ', 'g'))) AS label
+        lower(trim(regexp_replace(if(alias_source = 'manual', vm_customer_label, account_name), '\s+', ' ', 'g')))
+            AS label
     FROM active_accounts LEFT JOIN customer_aliases ON crm_accountid = accountid
 ), LATERAL (
     SELECT count(*) AS registered_vms, coalesce(sum(try_cast(r ->> 'vcpus' AS INT)), 0)::BIGINT AS registered_vcpus

@@ -10,7 +10,8 @@ prices AS (
 )
 SELECT prices.id AS productpricelevelid, if(l.id IS NULL, list_id, coalesce(l.name, 'Bilinmeyen Liste')) AS list_name,
     if(p.id IS NULL, product_id, coalesce(p.name, 'Bilinmeyen Ürün')) AS product_name,
-    coalesce(nullif(prices.r ->> '$."_uomid_value@OData.Community.Display.V1.FormattedValue"', ''), 'Birim Yok') AS unit,
+    coalesce(nullif(prices.r ->> '$."_uomid_value@OData.Community.Display.V1.FormattedValue"', ''), 'Birim Yok')
+        AS unit,
     coalesce(try_cast(prices.r ->> 'amount' AS DOUBLE), 0) AS amount
 FROM prices
 LEFT JOIN current l ON l.resource = 'pricelevels' AND l.id = list_id

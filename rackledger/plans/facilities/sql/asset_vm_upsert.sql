@@ -7,6 +7,7 @@ SELECT vm_id, first_observed, last_observed, nullif(r ->> 'name', '') AS name,
     disks[1] AS disk1_kb, disks[2] AS disk2_kb, disks[3] AS disk3_kb, disks[4] AS disk4_kb, disks[5] AS disk5_kb
 FROM (
     SELECT *, [nullif(tag ->> 'name', '') FOR tag IN json_extract(r, '$.tags[*]')] AS tags,
-        [try_cast(disk ->> 'capacity_kb' AS BIGINT) FOR disk IN json_extract(r, '$.custom_fields.hard_disks_info[*]')] AS disks
+        [try_cast(disk ->> 'capacity_kb' AS BIGINT) FOR disk IN json_extract(r, '$.custom_fields.hard_disks_info[*]')]
+            AS disks
     FROM registered_vms
 )

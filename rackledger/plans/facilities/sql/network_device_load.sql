@@ -1,6 +1,7 @@
 -- uses: interface_items
 WITH ports AS (
-    SELECT hostid, collection_timestamp, count(*) AS ports, count(*) FILTER (try_cast(state AS DOUBLE) IN (1, 3)) AS active
+    SELECT hostid, collection_timestamp, count(*) AS ports,
+        count(*) FILTER (try_cast(state AS DOUBLE) IN (1, 3)) AS active
     FROM (
         SELECT hostid, collection_timestamp, interface_name, coalesce(
             arg_max(lastvalue, item_no) FILTER (label = 'duplex status'),
@@ -18,7 +19,8 @@ readings AS (
             'swap utilization', 'uptime', 'system name', 'system description'
         ] IF contains(lower(name), phrase)
     ][1], 'ping status', 'icmp ping') AS metric,
-        round(try_cast(lastvalue AS DECIMAL(30, 10)) * if(metric = 'icmp response time' AND units = 's', 1000, 1), 4)::DOUBLE
+        round(try_cast(lastvalue AS DECIMAL(30, 10)) * if(metric = 'icmp response time' AND units = 's', 1000, 1),
+            4)::DOUBLE
             AS number
     FROM interface_items WHERE interface_name IS NULL
     QUALIFY metric IS NOT NULL AND item_no = max(item_no) OVER (PARTITION BY hostid, collection_timestamp, metric)
@@ -26,7 +28,8 @@ readings AS (
 SELECT hostid, collection_timestamp,
     (['N/A'] || [t.value FOR t IN coalesce(host_tags, []) IF lower(t.tag) IN ('location', 'city')])[-1] AS location,
     (['N/A'] || [t.value FOR t IN coalesce(host_tags, []) IF lower(t.tag) = 'inventory_id'])[-1] AS inventory_id,
-    coalesce(ports, 0)::INT AS total_ports, coalesce(active, 0)::INT AS active_ports, numbers['icmp ping'] AS icmp_status,
+    coalesce(ports, 0)::INT AS total_ports, coalesce(active, 0)::INT AS active_ports,
+    numbers['icmp ping'] AS icmp_status,
     numbers['icmp loss'] AS icmp_loss_pct, numbers['icmp response time'] AS icmp_response_time_ms,
     numbers['cpu utilization'] AS cpu_pct, numbers['memory utilization'] AS memory_pct,
     numbers['swap utilization'] AS swap_pct, numbers['uptime'] AS uptime_seconds, texts['system name'] AS system_name,

@@ -26,6 +26,7 @@ WHERE json_type(m) = 'OBJECT'
     AND (section <> 'PowerSupplies' OR regexp_full_match(component_id, '\d+'))
     AND (data_type <> 'metric_power' OR reading IS NOT NULL)
 UNION ALL
-SELECT serial, fetched_at, 'metric_cpu', (i + 1)::VARCHAR, try_cast(r ->> ('$.SystemUsage.CPU' || i || 'Power') AS BIGINT), NULL
+SELECT serial, fetched_at, 'metric_cpu', (i + 1)::VARCHAR,
+    try_cast(r ->> ('$.SystemUsage.CPU' || i || 'Power') AS BIGINT), NULL
 FROM (SELECT *, unnest(range(try_cast(r ->> '$.System.ProcessorSummary.Count' AS INT))) AS i FROM documents)
 WHERE json_type(r, '$.SystemUsage') = 'OBJECT'

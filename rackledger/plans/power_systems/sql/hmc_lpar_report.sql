@@ -7,7 +7,8 @@ SELECT page_id, sample_no, subject AS server_name, nullif(u ->> 'name', '') AS l
     try_cast(u ->> '$.memory.logicalMem[0]' AS DOUBLE) AS mem_conf, coalesce(COLUMNS('.*bytes$'), 0)
 FROM (
     SELECT page_id, sample_no FROM hmc_samples WHERE endpoint = 'hmc/lpar'
-    QUALIFY status = 0 AND count(*) FILTER (status IS DISTINCT FROM 0) OVER (PARTITION BY page_id ORDER BY sample_no) < 6
+    QUALIFY status = 0 AND count(*) FILTER (status IS DISTINCT FROM 0)
+        OVER (PARTITION BY page_id ORDER BY sample_no) < 6
 ) JOIN hmc_units USING (page_id, sample_no) LEFT JOIN (
     SELECT page_id, sample_no, unit_no, sum(try_cast(a ->> '$.receivedBytes[0]' AS DOUBLE)) AS net_rbytes,
         sum(try_cast(a ->> '$.sentBytes[0]' AS DOUBLE)) AS net_wbytes,

@@ -1,7 +1,8 @@
 -- uses: hmc_samples, hmc_units, hmc_adapters
 WITH servers AS (FROM hmc_samples WHERE endpoint = 'hmc/server'),
 measured AS (
-    SELECT page_id, sample_time, subject, unnest(['server_details', 'server_processor', 'server_memory']) AS measurement,
+    SELECT page_id, sample_time, subject,
+        unnest(['server_details', 'server_processor', 'server_memory']) AS measurement,
         unnest(r -> ['$.systemFirmwareUtil', '$.serverUtil.processor', '$.serverUtil.memory']) AS it
     FROM servers
     UNION ALL BY NAME

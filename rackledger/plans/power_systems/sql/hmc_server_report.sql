@@ -8,7 +8,8 @@ SELECT page_id, sample_no, subject AS server_name, sample_time,
 FROM (
     SELECT * FROM (
         FROM hmc_samples WHERE endpoint = 'hmc/server'
-        QUALIFY status = 0 AND count(*) FILTER (status IS DISTINCT FROM 0) OVER (PARTITION BY page_id ORDER BY sample_no) < 3
+        QUALIFY status = 0 AND count(*) FILTER (status IS DISTINCT FROM 0)
+            OVER (PARTITION BY page_id ORDER BY sample_no) < 3
     )
     QUALIFY bool_and(json_type(r, '$.viosUtil') IS NOT DISTINCT FROM 'ARRAY') OVER (PARTITION BY page_id)
 ) LEFT JOIN (

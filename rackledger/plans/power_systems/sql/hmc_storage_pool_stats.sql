@@ -1,6 +1,7 @@
 -- uses: hmc_samples
 SELECT page_id, sample_no, coalesce(place - 1, -1)::INT AS node_no, subject AS pool_name, sample_time,
-    try_cast(r ->> '$.poolUtil.size[0]' AS DOUBLE) AS pool_size, try_cast(r ->> '$.poolUtil.free[0]' AS DOUBLE) AS pool_free,
+    try_cast(r ->> '$.poolUtil.size[0]' AS DOUBLE) AS pool_size,
+    try_cast(r ->> '$.poolUtil.free[0]' AS DOUBLE) AS pool_free,
     try_cast(r ->> '$.poolUtil.readBytes[0]' AS DOUBLE) AS pool_read_bytes,
     try_cast(r ->> '$.poolUtil.writeBytes[0]' AS DOUBLE) AS pool_write_bytes,
     try_cast(r ->> '$.poolUtil.readServiceTime[0]' AS DOUBLE) AS read_service_time,

@@ -1,6 +1,7 @@
 -- uses: hosts, vms
 -- Each host poll once per group that it belongs to, with its number of VMs.
-SELECT h.*, level, CASE level WHEN 'cluster' THEN cluster_moid WHEN 'datacenter' THEN datacenter_moid ELSE '' END AS moid,
+SELECT h.*, level, CASE level WHEN 'cluster' THEN cluster_moid WHEN 'datacenter' THEN datacenter_moid ELSE '' END
+    AS moid,
     (
         SELECT count(*) FROM vms v
         WHERE v.vcenter_uuid = h.vcenter_uuid AND v.host_moid = h.host_moid

@@ -1,5 +1,6 @@
 -- Every non-empty block of the VM text reports, with a map from its labels to their non-empty values.
-SELECT *, (try_strptime(labelled['Timestamp'], '%Y-%m-%d %H:%M') - INTERVAL 3 HOUR) AT TIME ZONE 'UTC' AS collection_time
+SELECT *, (try_strptime(labelled['Timestamp'], '%Y-%m-%d %H:%M') - INTERVAL 3 HOUR) AT TIME ZONE 'UTC'
+    AS collection_time
 FROM (
     SELECT file_id, landed_at, block_no, map_from_entries([
         (split_part(line, ':', 1), nullif(trim(substr(line, instr(line, ':') + 1)), ''))

@@ -1,5 +1,6 @@
 -- Every sample of every distinct counter series, raw and scaled.
-SELECT s.*, coalesce(counter_group || '.' || short_name || '.' || rollup_type, 'counter_' || counter_id) AS counter_name,
+SELECT s.*, coalesce(counter_group || '.' || short_name || '.' || rollup_type, 'counter_' || counter_id)
+    AS counter_name,
     counter_group, coalesce(c.unit_key, 'unknown') AS unit_key,
     value / coalesce(nullif(unit_scale, 0), 1) / if(c.unit_key = 'percent', 100, 1) AS scaled,
     window_start + to_seconds(sample_no * coalesce(interval_seconds, 300)) AS sample_timestamp

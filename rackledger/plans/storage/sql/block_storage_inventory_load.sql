@@ -1,7 +1,8 @@
 -- uses: api_records
 SELECT source_host, fetched_at, resource AS command, object_id, child_no, nullif(r ->> 'name', '') AS name,
     nullif(r ->> 'status', '') AS status, nullif(r ->> 'capacity', '') AS capacity,
-    nullif(r ->> 'mdisk_grp_name', '') AS pool_name, nullif(coalesce(child ->> 'tier', child ->> 'WWPN'), '') AS child_name,
+    nullif(r ->> 'mdisk_grp_name', '') AS pool_name,
+    nullif(coalesce(child ->> 'tier', child ->> 'WWPN'), '') AS child_name,
     nullif(child ->> 'tier_capacity', '') AS child_capacity
 FROM (
     SELECT *, (generate_subscripts(children, 1) - 2)::INT AS child_no, unnest(children) AS child

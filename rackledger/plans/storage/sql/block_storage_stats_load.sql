@@ -10,7 +10,8 @@ SELECT source_host, fetched_at, level, unit_id, last(node_name ORDER BY seq) AS
     last(value ORDER BY seq) FILTER (stat = 'temp_c') AS temp_c
 FROM (
     SELECT source_host, fetched_at, seq, resource[3:-6] AS level,
-        if(level = 'system', '', nullif(r ->> (level || '_id'), '')) AS unit_id, nullif(r ->> 'node_name', '') AS node_name,
+        if(level = 'system', '', nullif(r ->> (level || '_id'), '')) AS unit_id,
+        nullif(r ->> 'node_name', '') AS node_name,
         r ->> 'stat_name' AS stat, try_cast(r ->> 'stat_current' AS DOUBLE) AS value
     FROM api_records WHERE endpoint LIKE 'block/ls%stats'
 )

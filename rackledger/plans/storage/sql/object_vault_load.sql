@@ -1,6 +1,7 @@
 -- uses: api_records
 SELECT source_host, fetched_at, vault_id, nullif(r ->> 'name', '') AS vault_name,
-    try_cast(r ->> 'hardQuota' AS BIGINT) AS hard_quota_bytes, try_cast(r ->> 'usableSize' AS BIGINT) AS usable_size_bytes,
+    try_cast(r ->> 'hardQuota' AS BIGINT) AS hard_quota_bytes,
+    try_cast(r ->> 'usableSize' AS BIGINT) AS usable_size_bytes,
     try_cast(r ->> 'usedLogicalSizeFromStorage' AS BIGINT) AS used_logical_size_bytes,
     len([p FOR p IN pools IF p.name IS NOT NULL OR coalesce(p.id, p.usable, p.used) IS NOT NULL]) AS pool_count,
     list_sum([p.used FOR p IN pools])::BIGINT AS pool_used_bytes,

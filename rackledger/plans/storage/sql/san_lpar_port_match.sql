@@ -11,7 +11,8 @@ FROM (
         unnest(a ->> ['$.wwpn', '$.wwpn2']) AS address
     FROM hmc_adapters WHERE measurement = 'lpar_storage_vFC'
 ) USING (address) LEFT JOIN (
-    SELECT source_host, fetched_at, try_cast(r ->> 'default-index' AS INT) AS port_index, nullif(r ->> 'name', '') AS port_name
+    SELECT source_host, fetched_at, try_cast(r ->> 'default-index' AS INT) AS port_index,
+        nullif(r ->> 'name', '') AS port_name
     FROM api_records WHERE endpoint = 'san/ports'
     QUALIFY seq = min(seq) OVER (PARTITION BY source_host, fetched_at, try_cast(r ->> 'default-index' AS INT))
 ) USING (source_host, fetched_at, port_index)

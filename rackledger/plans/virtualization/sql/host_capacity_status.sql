@@ -7,7 +7,8 @@ SELECT vcenter_uuid, host_moid, collection_timestamp,
     CASE WHEN memory > 0 THEN memory - memory_used END::BIGINT AS memory_free_bytes,
     storage_free::BIGINT AS storage_free_bytes,
     grades[1] AS cpu_status, grades[2] AS memory_status, grades[3] AS storage_status,
-    CASE WHEN 'CRITICAL' IN grades THEN 'CRITICAL' WHEN 'WARNING' IN grades THEN 'WARNING' ELSE 'OK' END AS overall_status
+    CASE WHEN 'CRITICAL' IN grades THEN 'CRITICAL' WHEN 'WARNING' IN grades THEN 'WARNING' ELSE 'OK' END
+        AS overall_status
 FROM (
     SELECT *, [
         CASE

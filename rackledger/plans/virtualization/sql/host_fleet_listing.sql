@@ -1,6 +1,7 @@
 -- uses: hosts, host_instances, vcenter_names, datacenter_names, cluster_names
 SELECT vcenter_uuid, host_moid,
-    row_number() OVER (ORDER BY vcenter_name, datacenter_name, c.cluster_name, host_name, vcenter_uuid, host_moid) AS row_no,
+    row_number() OVER (ORDER BY vcenter_name, datacenter_name, c.cluster_name, host_name, vcenter_uuid, host_moid)
+        AS row_no,
     vcenter_name, datacenter_name, c.cluster_name, host_name, runtime.connection_state, runtime.in_maintenance_mode,
     hardware.model, hardware.num_cpu_cores, hardware.memory_size, cpu_utilization_avg, mem_usage_avg
 FROM hosts

@@ -35,7 +35,8 @@ FROM (
     ] AS grades
     FROM hosts
 ) LEFT JOIN (
-    SELECT vcenter_uuid, host_moid, collection_timestamp, max(mean) FILTER (counter_name = 'cpu.utilization.average') AS busy,
+    SELECT vcenter_uuid, host_moid, collection_timestamp,
+        max(mean) FILTER (counter_name = 'cpu.utilization.average') AS busy,
         round(
             max(mean) FILTER (counter_name = 'disk.deviceLatency.average')
             + max(mean) FILTER (counter_name = 'disk.kernelLatency.average'), 9

@@ -1,5 +1,6 @@
 -- uses: vms, report_blocks
-SELECT legacy_uuid, CASE WHEN polls IS NULL THEN 'legacy_only' WHEN intervals IS NULL THEN 'new_only' ELSE 'both' END AS link,
+SELECT legacy_uuid, CASE WHEN polls IS NULL THEN 'legacy_only' WHEN intervals IS NULL THEN 'new_only' ELSE 'both' END
+    AS link,
     coalesce(polls, 0) AS new_polls, vcenter_uuid, config.name AS vm_name, collection_timestamp AS last_poll,
     coalesce(intervals, 0) AS legacy_intervals, last_legacy_time
 FROM (

@@ -16,7 +16,8 @@ candidates (level, top, vcenter_uuid, moid, cpu_value) AS (
     WHERE is_newest AND cluster_moid IS NOT NULL
     GROUP BY ALL
 )
-SELECT level, row_number() OVER (PARTITION BY level ORDER BY cpu_value DESC NULLS LAST, vcenter_uuid, moid)::INT AS rank_no,
+SELECT level, row_number() OVER (PARTITION BY level ORDER BY cpu_value DESC NULLS LAST, vcenter_uuid, moid)::INT
+    AS rank_no,
     vcenter_uuid, moid, cpu_value
 FROM candidates
 QUALIFY rank_no <= top

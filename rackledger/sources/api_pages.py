@@ -91,12 +91,12 @@ class Endpoint:
 def parsed_records(pages: DataFrame, endpoint: Endpoint, record_type: str) -> DataFrame:
     """The endpoint's records, still untyped: page columns, ``record_no``, ``member`` and any ``header``."""
     answered = pages.where((F.col("endpoint") == endpoint.name) & (F.col("http_status") == 200))
+    documents = answered.select(*PAGE_COLUMNS, evaluated_once(parse_document("body")).alias("document"))
     parts = {"record_list": endpoint.envelope.record_list("document", record_type)}
     if endpoint.header:
         parts["header"] = document_part("document", endpoint.envelope.header_path, raw_type(endpoint.header))
-    lists = answered.select(*PAGE_COLUMNS, parse_document("body").alias("document")).withColumns(parts)
     kept = [*PAGE_COLUMNS, "header"] if endpoint.header else PAGE_COLUMNS
-    return explode_members(lists, kept, "record_list", "record_no")
+    return explode_members(documents.withColumns(parts), kept, "record_list", "record_no")
 
 
 def records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.folders import exists
-from rackledger.sources.raw_files import RAW_LAYOUTS, RAW_SCHEMA
+from rackledger.sources.raw_files import RAW_LAYOUTS, RAW_SCHEMA, RawLayout
 
 SAN_COUNTERS = [
     "in_octets",
@@ -102,9 +102,8 @@ class Landing:
 
     def table(self, name: str) -> DataFrame:
         """One input under its declared schema."""
-        if self._is_raw(name):
-            pattern, to_rows = RAW_LAYOUTS[name]
-            return to_rows(self.spark.read.format("binaryFile").load(f"{self.root}/{pattern}"))
+        if raw := self._raw_layout(name):
+            return raw.to_rows(self.spark.read.format("binaryFile").load(raw.pattern(self.root)))
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
 
     def files(self, kind: str) -> DataFrame:
@@ -116,11 +115,13 @@ class Landing:
         reader = self.spark.readStream
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        if self._is_raw(name):
-            pattern, to_rows = RAW_LAYOUTS[name]
-            return to_rows(reader.format("binaryFile").schema(RAW_SCHEMA).load(f"{self.root}/{pattern}"))
+        if raw := self._raw_layout(name):
+            return raw.to_rows(reader.format("binaryFile").schema(RAW_SCHEMA).load(raw.pattern(self.root)))
         # The braces make the path a pattern. A plain stream path would have to be a folder.
         return reader.schema(SCHEMAS[name]).parquet(f"{self.root}/{{{name}.parquet}}")
 
-    def _is_raw(self, name: str) -> bool:
-        return name in RAW_LAYOUTS and not exists(self.spark, f"{self.root}/{name}.parquet")
+    def _raw_layout(self, name: str) -> RawLayout | None:
+        layout = RAW_LAYOUTS.get(name)
+        if layout is None or exists(self.spark, f"{self.root}/{name}.parquet"):
+            return None
+        return layout if exists(self.spark, f"{self.root}/{layout.folder}") else None

@@ -6,6 +6,9 @@ The path says what a file is, and its modification time says when it arrived::
     pages/<product>/<resource>/<source host>/<run time as yyyyMMddTHHmmssZ>/<page number>.json
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +53,16 @@ def saved_pages(files: DataFrame) -> DataFrame:
     )
 
 
-RAW_LAYOUTS = {
-    "landed_files": ("files/*/*", site_files),
-    "api_pages": ("pages/*/*/*/*", saved_pages),
-}
+class RawLayout(NamedTuple):
+    """The folder that can stand in for a table, how many levels down its files lie, and how they become rows."""
+
+    folder: str
+    depth: int
+    to_rows: Callable[[DataFrame], DataFrame]
+
+    def pattern(self, root: str) -> str:
+        """A glob pattern for the folders that hold the files."""
+        return f"{root}/{self.folder}" + "/*" * self.depth
+
+
+RAW_LAYOUTS = {"landed_files": RawLayout("files", 2, site_files), "api_pages": RawLayout("pages", 4, saved_pages)}

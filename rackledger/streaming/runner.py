@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackledger.folders import child_names
 from rackledger.sinks.warehouse import Warehouse
 
 BatchLoader = Callable[[Warehouse, DataFrame], object]
@@ -26,13 +27,12 @@ def run_stream(
     A batch that was interrupted is handed over again, so ``load`` must be safe to repeat. Its tables exist afterwards
     even if nothing has ever arrived.
     """
-    loaded_batches = []
+    progress = warehouse.path(f"_progress/{name}")
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
+    def load_batch(batch: DataFrame, _batch_id: int) -> None:
         # A stream's session has adaptive execution switched off, but each load is a plain batch job that needs it.
         with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             load(Warehouse(batch.sparkSession, warehouse.root), batch)
-        loaded_batches[:] = [batch_id]
 
     writer = rows.writeStream.foreachBatch(load_batch)
     if poll_interval:
@@ -41,12 +41,12 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     unset = {key: value for key, value in _STATE_SETTINGS.items() if warehouse.spark.conf.get(key, None) is None}
     with _settings(warehouse.spark, unset):
-        query = writer.option("checkpointLocation", warehouse.path(f"_progress/{name}")).start()
+        query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not loaded_batches:
+    if not child_names(warehouse.spark, f"{progress}/commits", "[0-9]*"):
         load(warehouse, warehouse.spark.createDataFrame([], rows.schema))
 
 

@@ -1,5 +1,6 @@
 -- uses: api_records
-SELECT try_cast(r ->> 'TicketId' AS BIGINT) AS ticket_id, try_cast(r ->> 'LastUpdatedDate' AS TIMESTAMPTZ) AS last_updated,
+SELECT try_cast(r ->> 'TicketId' AS BIGINT) AS ticket_id,
+    try_cast(r ->> 'LastUpdatedDate' AS TIMESTAMPTZ) AS last_updated,
     nullif(r ->> 'StatusName', '') AS status_name, nullif(r ->> 'PriorityName', '') AS priority_name,
     nullif(r ->> 'TicketSubject', '') AS subject
 FROM api_records

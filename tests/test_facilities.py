@@ -1,6 +1,6 @@
 import json
 
-from rackledger.plans.facilities import assets, network, power_strips, servers
+from rackledger.plans.facilities import assets, network, power_strips, server_hardware, server_state
 from rackledger.sinks.database import Database
 from tests.builders import at, monitor_poll, page
 from tests.support import exported_text, rows
@@ -41,7 +41,7 @@ def test_server_sections_count_only_working_parts(spark, land, warehouse):
         PowerSupplies=[{"MemberId": "0", **ENABLED}, {"MemberId": "Battery", **ENABLED}, {"MemberId": "1"}],
     )
     no_processors = server("S2", System={"ProcessorSummary": {"Count": 0}}, SystemUsage={})
-    result = servers.server_hardware_load(spark, land(api_pages=[document, no_processors]), warehouse.root)
+    result = server_hardware.server_hardware_load(spark, land(api_pages=[document, no_processors]), warehouse.root)
     assert rows(result, "serial", "data_type", "component_id", "reading") == [
         ("S1", "inventory", "", 2),
         ("S1", "inventory_bios", "", None),
@@ -52,8 +52,9 @@ def test_server_sections_count_only_working_parts(spark, land, warehouse):
         ("S2", "inventory", "", 0),
         ("S2", "metric_system", "", None),
     ]
-    assert rows(servers.SECTION_TABLES["metric_cpu"].read(warehouse), "frequency_mhz") == [(None,), (2100,)]
-    assert rows(servers.SECTION_TABLES["inventory_bios"].read(warehouse), "boot_mode", "sriov") == [("Uefi", None)]
+    tables = server_hardware.HARDWARE_TABLES
+    assert rows(tables["metric_cpu"].read(warehouse), "frequency_mhz") == [(None,), (2100,)]
+    assert rows(tables["inventory_bios"].read(warehouse), "boot_mode", "sriov") == [("Uefi", None)]
 
 
 def test_each_current_section_comes_whole_from_its_own_last_poll(spark, land):
@@ -66,16 +67,17 @@ def test_each_current_section_comes_whole_from_its_own_last_poll(spark, land):
             server("no system", Bios={}),
         ]
     )
-    summary = servers.server_current_summary(spark, landing)
+    summary = server_state.server_current_summary(spark, landing)
     assert rows(summary, "inventory_at", "host_name", "bios_at", "usage_at") == [(at(15), None, at(0), None)]
-    parts = servers.server_component_inventory(spark, landing)
+    parts = server_state.server_component_inventory(spark, landing)
     assert rows(parts, "component_id", "size_value", "collected_at") == [("d", 2 * 2**20, at(15)), ("m", None, at(0))]
 
 
 def test_the_bios_audit_names_the_odd_server_out(spark, land):
     modes = {"S1": "Uefi", "S2": "Uefi", "S3": "Legacy"}
     landing = land(api_pages=[server(serial, System={}, Bios={"BootMode": mode}) for serial, mode in modes.items()])
-    assert rows(servers.server_bios_audit(spark, landing)) == [("S3", None, "M", "boot_mode", "Legacy", "Uefi", 2, 3)]
+    result = server_state.server_bios_audit(spark, landing)
+    assert rows(result) == [("S3", None, "M", "boot_mode", "Legacy", "Uefi", 2, 3)]
 
 
 def test_network_items_are_split_between_the_device_and_its_interfaces(spark, land):

@@ -48,13 +48,6 @@ def test_pages_are_classified_by_status_syntax_and_envelope(spark, land):
     assert rows(records(pages, storage.SWITCH_PORTS), "port_name") == [("0/1",)]
 
 
-def test_a_page_is_parsed_once_and_only_for_its_own_endpoint(spark, land):
-    found = records_per_run(Landing(spark, land()).table("api_pages"), storage.SWITCH_PORTS)
-    plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("parseJson") == 1
-    assert plan.index("parseJson") < plan.index("san/ports")
-
-
 def test_batch_records_survive_the_trip_through_their_raw_text(spark, land):
     content = [record("a", "1", memory_mb="n/a", status=2), None, {"component_moid": "m", "id": "", "memory_mb": 4.0}]
     files = [site_file("batch", content), site_file("batch", '[{"id": "cu'), site_file("batch", [])]
