@@ -12,6 +12,8 @@ from types import NoneType, UnionType
 from rackledger.jobs import Job, all_jobs
 from rackledger.session import build_session
 from rackledger.sinks.exports import CSV_OPTIONS, JSON_OPTIONS
+from rackledger.sinks.tables import disposable_folders
+from rackledger.sinks.warehouse import Warehouse
 
 _SPAN_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 _OUTPUT_OPTIONS = {"parquet": {}, "json": JSON_OPTIONS, "csv": CSV_OPTIONS}
@@ -71,6 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
             default = dict(option.default) if isinstance(option.default, Mapping) else option.default
             flag, settings = "--" + option.name.replace("_", "-"), _flag_settings(option.annotation)
             command.add_argument(flag, default=default, help="default: %(default)s", **settings)
+    cleanup = commands.add_parser("disposable_folders", help="Print the warehouse folders that may be deleted.")
+    cleanup.add_argument("--warehouse", required=True, metavar="DIR", help="folder of the tables and exports")
     return parser
 
 
@@ -80,6 +84,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rackledger").setLevel(logging.INFO)
 
+    if "function" not in arguments:
+        for folder in disposable_folders(Warehouse(build_session(), arguments.warehouse)):
+            print(folder)
+        return
+
     folders = [arguments.landing, *([arguments.warehouse] if "warehouse" in arguments else [])]
     options = {option.name: getattr(arguments, option.name) for option in _options(arguments.function)}
     result = arguments.function(build_session(), *folders, **options)

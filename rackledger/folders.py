@@ -1,7 +1,6 @@
 """The few file operations that the warehouse needs, on any file system that Spark can reach.
 
-Nothing here deletes or overwrites. Results go into new folders, and clearing out old ones is left to the storage's
-lifecycle rules.
+Nothing here deletes or overwrites. Results go into new folders, and clearing out old ones is left to the operators.
 """
 
 import re

@@ -2,7 +2,7 @@
 
 import json
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -33,10 +33,14 @@ def overlapping(batch: DataFrame, time: str) -> Column:
     """A filter for the rows of a series table in the time span of ``batch``, which skips all other folders."""
     earliest, latest = batch.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
     start, end = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (earliest, latest))
-    date = F.col(DATE_COLUMN)
-    return (date.between(utc_date(start), utc_date(end)) | date.isNull()) & (
-        F.col(time).between(start, end) | F.col(time).isNull()
-    )
+    in_days = F.col(DATE_COLUMN).between(utc_date(start), utc_date(end)) | F.col(DATE_COLUMN).isNull()
+    return in_days & (F.col(time).between(start, end) | F.col(time).isNull())
+
+
+def _horizon(warehouse: Warehouse, name: str) -> datetime | None:
+    """The instant before which rows have been taken out of a series table, if any were."""
+    notes = child_names(warehouse.spark, warehouse.path(name), f"{_HORIZON_NOTE}*")
+    return datetime.strptime(notes[-1], _HORIZON_NOTE + _HORIZON_FORMAT).replace(tzinfo=UTC) if notes else None
 
 
 @dataclass(frozen=True, eq=False)
@@ -76,7 +80,7 @@ class SeriesTable:
         return self._current(warehouse, schema)
 
     def read(self, warehouse: Warehouse, with_expired: bool = False) -> DataFrame:
-        """The table's rows with their ``collection_date``; on request also those still on disk before the horizon."""
+        """The table's rows with their ``collection_date``; on request also the expired ones that are still on disk."""
         schema = self.schema(warehouse)
         if schema is None:
             raise TableNotFound(warehouse.path(self.name))
@@ -84,16 +88,11 @@ class SeriesTable:
 
     def schema(self, warehouse: Warehouse) -> StructType | None:
         """All columns ever loaded, or None before the first load. Keeping them in a note spares merging footers."""
-        notes = self._notes(warehouse, _SCHEMA_NOTE)
+        notes = child_names(warehouse.spark, warehouse.path(self.name), f"{_SCHEMA_NOTE}*")
         if not notes:
             return None
         return StructType.fromJson(json.loads(read_note(warehouse.spark, f"{warehouse.path(self.name)}/{notes[-1]}")))
 
-    def horizon(self, warehouse: Warehouse) -> datetime | None:
-        """The instant before which rows have been removed from the table, if any were."""
-        notes = self._notes(warehouse, _HORIZON_NOTE)
-        return datetime.strptime(notes[-1], _HORIZON_NOTE + _HORIZON_FORMAT).replace(tzinfo=UTC) if notes else None
-
     def keep_from(self, warehouse: Warehouse, cutoff: datetime) -> DataFrame:
         """Publish the table without its rows before ``cutoff``, in one step and without rewriting what stays."""
         note = f"{warehouse.path(self.name)}/{_HORIZON_NOTE}{cutoff.astimezone(UTC):{_HORIZON_FORMAT}}"
@@ -101,15 +100,6 @@ class SeriesTable:
             write_note(warehouse.spark, note)
         return self.read(warehouse)
 
-    def expired_folders(self, warehouse: Warehouse) -> list[str]:
-        """The date folders that lie wholly before the horizon. No reader needs them any more."""
-        horizon, folder = self.horizon(warehouse), warehouse.path(self.name)
-        days = child_names(warehouse.spark, folder, f"{DATE_COLUMN}=*") if horizon else []
-        return [f"{folder}/{day}" for day in days if day < f"{DATE_COLUMN}={horizon.date()}"]
-
-    def _notes(self, warehouse: Warehouse, prefix: str) -> list[str]:
-        return child_names(warehouse.spark, warehouse.path(self.name), f"{prefix}*")
-
     def _extend_schema(self, warehouse: Warehouse, known: StructType | None, offered: StructType) -> StructType:
         fields = {field.name: field for field in known or []}
         for field in offered.toNullable():
@@ -140,7 +130,7 @@ class SeriesTable:
 
     def _current(self, warehouse: Warehouse, schema: StructType) -> DataFrame:
         rows = self._scan(warehouse, schema)
-        if horizon := self.horizon(warehouse):
+        if horizon := _horizon(warehouse, self.name):
             rows = rows.where((F.col(DATE_COLUMN) >= horizon.date()) & (F.col(self.time) >= horizon))
         return first_per_key(rows, self.keys, self.arrival) if self.arrival else rows
 
@@ -213,3 +203,18 @@ class InventoryTable:
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current state."""
         return SnapshotTable(self.name).read(warehouse)
+
+
+def disposable_folders(warehouse: Warehouse) -> Iterator[str]:
+    """The folders that no table needs any more: expired days of series, and old versions of the other tables.
+
+    The version before the current one is spared, for readers that began before it was replaced. Exports are never
+    listed, since each of their versions may still be waiting for its reader.
+    """
+    for name in child_names(warehouse.spark, warehouse.root):
+        if horizon := _horizon(warehouse, name):
+            days = child_names(warehouse.spark, warehouse.path(name), f"{DATE_COLUMN}=*")
+            yield from (warehouse.path(f"{name}/{day}") for day in days if day < f"{DATE_COLUMN}={horizon.date()}")
+        versions = warehouse.versions(name)
+        # Only tables commit their versions with a note.
+        yield from (version for version in list(versions.committed())[2:] if versions.note(version))

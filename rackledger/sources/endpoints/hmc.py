@@ -3,7 +3,7 @@
 Each record is a sample. Keys keep their spelling here, because measurements carry them as data.
 """
 
-from rackledger.functions.payload import DOUBLE, INT, TEXT, TIME, Fields, Leaf
+from rackledger.functions.payload import DOUBLE, INT, TEXT, TEXT_MAP, TIME, Fields, Leaf
 from rackledger.sources.api_pages import Endpoint, Envelope
 
 # A metric is sent as [average] or [average, minimum, maximum]; its value is the average.
@@ -106,4 +106,34 @@ STORAGE_POOLS = _endpoint(
     },
 )
 
+# The server and LPAR documents once more, with each measured object as a map of whatever keys the console sends.
+_OPEN_PARTITION = {
+    **_PARTITION,
+    "memory": TEXT_MAP,
+    "processor": TEXT_MAP,
+    **{
+        kind: {"clientLpars": [TEXT], **{adapters: [TEXT_MAP] for adapters in VIOS[kind] | LPAR[kind]}}
+        for kind in ("network", "storage")
+    },
+}
+_PORTS = [{"physicalPorts": [TEXT_MAP]}]
+OPEN_SERVERS = _endpoint(
+    "hmc/server",
+    "systemUtil",
+    "server_name",
+    {
+        "systemFirmwareUtil": TEXT_MAP,
+        "serverUtil": {
+            "processor": TEXT_MAP,
+            "memory": TEXT_MAP,
+            "physicalProcessorPool": TEXT_MAP,
+            "sharedProcessorPool": [TEXT_MAP],
+            "sharedMemoryPool": [TEXT_MAP],
+            "network": {"sriovAdapters": _PORTS, "HEAdapters": _PORTS},
+        },
+        "viosUtil": [_OPEN_PARTITION],
+    },
+)
+OPEN_LPARS = _endpoint("hmc/lpar", "systemUtil", "server_name", {"lparsUtil": [_OPEN_PARTITION]})
+
 ENDPOINTS = [SERVERS, LPARS, ENERGY, STORAGE_POOLS]

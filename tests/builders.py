@@ -73,11 +73,12 @@ def write_landing(folder: Path, tables: dict[str, list[dict]]) -> str:
         if name in tables or not table_folder.exists():
             table_folder.mkdir(exist_ok=True)
             number = next(_numbers)
-            file = table_folder / f"part-{number}.parquet"
+            draft = table_folder / f".draft-{number}"
             table_rows = tables.get(name, CATALOG if name == "perf_counters" else [])
-            pq.write_table(pa.Table.from_pylist(table_rows, _arrow_schema(ddl)), file)
-            # Streams take files by their time, which must follow the order of writing.
-            os.utime(file, (_FIRST_FILE_TIME + number,) * 2)
+            pq.write_table(pa.Table.from_pylist(table_rows, _arrow_schema(ddl)), draft)
+            # Streams need files to appear whole, and take them in the order of their times.
+            os.utime(draft, (_FIRST_FILE_TIME + number,) * 2)
+            draft.rename(table_folder / f"part-{number}.parquet")
     return str(folder)
 
 

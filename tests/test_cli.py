@@ -4,7 +4,9 @@ from types import SimpleNamespace
 import pytest
 
 from rackledger import cli, session
-from tests.builders import at, host, record, site_file
+from rackledger.sinks.exports import JsonExport
+from rackledger.sinks.tables import SeriesTable, SnapshotTable
+from tests.builders import at, frame, host, record, site_file
 from tests.support import rows
 
 
@@ -45,6 +47,17 @@ def test_a_report_is_printed(land, capsys):
     assert "CRITICAL" in capsys.readouterr().out
 
 
+def test_only_expired_days_and_superseded_table_versions_are_disposable(spark, warehouse, capsys):
+    table = frame(spark, "time timestamp", [(at(days=-1),), (at(0),)])
+    history = SeriesTable("history", ["time"], "time")
+    for _ in range(3):
+        warehouse.load({history: table, SnapshotTable("state"): table, JsonExport("export"): table})
+    history.keep_from(warehouse, at(60))
+    cli.main(["disposable_folders", "--warehouse", warehouse.root])
+    expected = ["history/collection_date=2025-06-30", "state/v00000001"]
+    assert capsys.readouterr().out.splitlines() == [warehouse.path(folder) for folder in expected]
+
+
 def fake_session(master, checkpoint_dir):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})

@@ -1,4 +1,4 @@
-from rackledger.plans.power_systems import energy, extracts, reports, wide_tables
+from rackledger.plans.power_systems import energy, flat_records, measurements, reports, wide_tables
 from tests.builders import at, page, site_file
 from tests.support import exported_json, exported_text, rows
 
@@ -61,12 +61,12 @@ def test_missing_sensors_read_zero_and_missing_sensor_groups_minus_one(spark, la
 
 def test_extracted_measurements_load_into_the_wide_tables(spark, land, warehouse):
     pages = [page("hmc/lpar", [sample(lparsUtil=[lpar("On"), lpar("Off", "Not Activated")])], header=FRAME)]
-    result = extracts.hmc_measurement_extract(spark, land(api_pages=pages), warehouse.root)
+    result = measurements.hmc_measurement_extract(spark, land(api_pages=pages), warehouse.root)
     assert rows(result.where("location IS NOT NULL"), "measurement", "unit_name", "field", "value") == [
         ("lpar_network_sriov", "On", "receivedBytes", 5.0)
     ]
 
-    lines = site_file("measurements", exported_text(warehouse, extracts.MEASUREMENT_LINES.name))
+    lines = site_file("measurements", exported_text(warehouse, measurements.MEASUREMENT_LINES.name))
     wide = wide_tables.hmc_wide_table_load(spark, land(landed_files=[lines]), warehouse.root)
     assert rows(wide, "servername", "unit_name", "state", "utilized_proc_units") == [
         ("frame", "off", "Not Activated", 0.25),
@@ -74,6 +74,24 @@ def test_extracted_measurements_load_into_the_wide_tables(spark, land, warehouse
     ]
 
 
+def test_every_metric_of_every_kind_of_server_object_is_extracted(spark, land, warehouse):
+    port = {"id": 0, "physicalLocation": "P1", "sentPackets": [7], "transmittedBytes": [9]}
+    server = {"sharedMemoryPool": [{"totalMem": [4]}], "network": {"sriovAdapters": [{"physicalPorts": [port]}, {}]}}
+    vios = {"name": "v", "network": {"clientLpars": ["a", "b"], "sharedAdapters": [{"bridgedAdapters": ["1"]}]}}
+    pages = [page("hmc/server", [sample(3, serverUtil=server, viosUtil=[None, vios])], header=FRAME)]
+    result = measurements.hmc_measurement_extract(spark, land(api_pages=pages), warehouse.root)
+    assert rows(result, "measurement", "location", "field", "value") == [
+        ("server_sharedMemoryPool", None, "totalMem", 4.0),
+        ("server_sriov", "P1", "sentPackets", 7.0),
+    ]
+    lines = exported_json(warehouse, measurements.MEASUREMENT_LINES.name)
+    assert {line["measurement"]: line["fields"] for line in lines if line["tags"].get("viosname") == "v"} == {
+        "vios_details": {"name": "v"},
+        "vios_network_lpars": {"clientlpars": "2"},
+        "vios_network_shared": {},
+    }
+
+
 def test_the_last_line_fills_a_cell_and_adapters_stay_apart(spark, land, warehouse):
     def line(measurement, tags, fields, **offset):
         tags = {"servername": "S", **tags}
@@ -100,8 +118,8 @@ def test_the_last_line_fills_a_cell_and_adapters_stay_apart(spark, land, warehou
 
 def test_flat_records_keep_adapter_lists_and_drop_named_keys_at_any_depth(spark, land, warehouse):
     landing = land(api_pages=[page("hmc/lpar", [sample(lparsUtil=[lpar("db")])], header=FRAME)])
-    extracts.hmc_flat_metrics_load(spark, landing, warehouse.root, drop_keys=["transmittedBytes", "state"])
-    (exported,) = exported_json(warehouse, extracts.FLAT_METRICS.name)
+    flat_records.hmc_flat_metrics_load(spark, landing, warehouse.root, drop_keys=["transmittedBytes", "state"])
+    (exported,) = exported_json(warehouse, flat_records.FLAT_METRICS.name)
     assert exported["network_sriovlogicalports"] == [{"physicalLocation": "U1", "receivedBytes": 5.0}]
     assert (exported["data_type"], exported["processor_entitledprocunits"]) == ("metric_lpar", 0.5)
     assert "state" not in exported

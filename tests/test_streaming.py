@@ -1,6 +1,8 @@
 """The streams give the same result however their input is cut, and wherever they are stopped."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import groupby
 from operator import itemgetter
@@ -115,3 +117,23 @@ def test_a_version_is_emitted_once_however_late_it_comes_again(spark, land, ware
     late = [incident("1", "2025-07-01T03:00:00+03:00", "again"), incident(1, "2025-06-30T12:00:00", "older")]
     land(landing, api_pages=[page("itsm/incidents", late, landed_at=at(days=400))])
     assert rows(stream_ticket_versions(spark, landing, warehouse.root), "status_name") == [("first",), ("older",)]
+
+
+def test_with_a_poll_interval_a_stream_runs_until_it_is_stopped(spark, land, warehouse):
+    def incident_page(ticket_id):
+        return page("itsm/incidents", [{"TicketId": ticket_id, "LastUpdatedDate": at(0).isoformat()}])
+
+    landing = land(api_pages=[incident_page(1)])
+    with ThreadPoolExecutor(1) as pool:
+        interval = timedelta(seconds=0.2)
+        running = pool.submit(stream_ticket_versions, spark, landing, warehouse.root, poll_interval=interval)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(landing, api_pages=[incident_page(2)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(running.result(), "ticket_id") == [(1,), (2,)]

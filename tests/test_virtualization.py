@@ -24,7 +24,7 @@ from rackledger.plans.virtualization import (
     summaries,
     trends,
 )
-from rackledger.sinks.tables import SnapshotTable
+from rackledger.sinks.tables import SnapshotTable, disposable_folders
 from tests.builders import GB, at, datastore, host, scanned, series, site_file, vm
 from tests.support import column, exported_json, exported_text, rows, run_sql
 
@@ -385,8 +385,7 @@ def test_retention_archives_once_and_catches_late_rows(spark, land, warehouse):
     late = land(perf_series=[series("vm-1", CPU, [3], -9 * 1440)])
     assert retain(late) == [(date(2025, 6, 22), "archived", 1), *expected]
     assert rows(retention.PERF_HISTORY.read(warehouse), "sample_values") == [([2],)]
-    expired = retention.PERF_HISTORY.expired_folders(warehouse)
-    assert [folder[-10:] for folder in expired] == ["2025-06-22", "2025-06-28"]
+    assert [folder[-10:] for folder in disposable_folders(warehouse)] == ["2025-06-22", "2025-06-28"]
 
 
 def test_daily_percentiles_stay_within_their_error_bounds(spark, test_data):
