@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions import ColumnOrName
 from rackledger.functions.text import snake_case
+from rackledger.functions.times import LAST_EPOCH_SECOND
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,6 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _MINUTES = r"[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
-_LAST_EPOCH_MICROSECOND = 253_402_300_799_999_999  # the end of the year 9999
 
 
 def _whole_number(sql_type: str) -> Leaf:
@@ -65,7 +65,7 @@ def _whole_number(sql_type: str) -> Leaf:
 
 def _epoch_time(microseconds_per_unit: int) -> Leaf:
     return Leaf(
-        f"IF({DOUBLE.template} BETWEEN 0 AND {_LAST_EPOCH_MICROSECOND // microseconds_per_unit}, "
+        f"IF({DOUBLE.template} BETWEEN 0 AND {LAST_EPOCH_SECOND * 1_000_000 // microseconds_per_unit}, "
         f"timestamp_micros({LONG.template} * {microseconds_per_unit}), NULL)"
     )
 

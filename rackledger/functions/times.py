@@ -10,6 +10,8 @@ from rackledger.functions import ColumnOrName, as_column
 DAY = timedelta(days=1)
 QUARTER_HOUR = timedelta(minutes=15)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# The end of the year 9999. A larger number is no time, and would overflow if it were taken for one.
+LAST_EPOCH_SECOND = 253_402_300_799
 
 
 def microseconds(span: timedelta) -> int:
@@ -17,6 +19,11 @@ def microseconds(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def from_epoch_seconds(seconds: ColumnOrName) -> Column:
+    """The instant that a number of seconds stands for, or null if it is out of range."""
+    return F.when(as_column(seconds).between(-LAST_EPOCH_SECOND, LAST_EPOCH_SECOND), F.timestamp_seconds(seconds))
+
+
 def shifted(time: ColumnOrName, span: timedelta) -> Column:
     """The instant ``span`` later, or earlier if it is negative."""
     return F.timestamp_micros(F.unix_micros(time) + microseconds(span))

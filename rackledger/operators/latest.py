@@ -5,8 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many sources, their newest times are turned into a filter that the file scan can use.
-MAX_INLINED_SOURCES = 20_000
+MAX_INLINED_MOMENTS = 20_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -40,20 +39,25 @@ def drop_later_arrivals(rows: DataFrame, keys: Sequence[str], arrival: Sequence[
     return first_per_key(marked, [*keys, "_origin"], arrival).drop("_origin")
 
 
-def latest_snapshot(rows: DataFrame, scope: Sequence[str], time: str = "collection_timestamp") -> DataFrame:
-    """The rows at the newest ``time`` of their source, or of the whole table if ``scope`` is empty.
+def rows_at(rows: DataFrame, moments: DataFrame, time: str = "collection_timestamp") -> DataFrame:
+    """The rows of a history that match one of the distinct ``moments`` in all its columns, among them ``time``.
 
-    The newest times are found first, from the scope and time columns alone. Unless there are very many sources they
-    come back as constants, so that the scan skips old files and the history is never shuffled.
+    Unless there are very many moments, their times become constants in a filter. The scan then skips the files of
+    other times, and the history is never shuffled.
     """
-    newest = rows.groupBy(*scope).agg(F.max(F.unix_micros(time)).alias(time)).dropna(subset=time)
-    few = newest.limit(MAX_INLINED_SOURCES + 1).toArrow()
-    if few.num_rows == 0:
+    few = moments.withColumn(time, F.unix_micros(time)).dropna(subset=time).limit(MAX_INLINED_MOMENTS + 1)
+    fetched = few.toArrow()
+    if fetched.num_rows == 0:
         return rows.limit(0)
-    if few.num_rows <= MAX_INLINED_SOURCES:
-        instants = ", ".join(f"timestamp_micros({micros})" for micros in sorted(set(few[time].to_pylist())))
+    if fetched.num_rows <= MAX_INLINED_MOMENTS:
+        instants = ", ".join(f"timestamp_micros({micros})" for micros in sorted(set(fetched[time].to_pylist())))
         rows = rows.where(f"`{time}` IN ({instants})")
-        newest = F.broadcast(rows.sparkSession.createDataFrame(few, newest.schema))
-    newest = newest.withColumn(time, F.timestamp_micros(time))
+        moments = F.broadcast(rows.sparkSession.createDataFrame(fetched, few.schema))
+        moments = moments.withColumn(time, F.timestamp_micros(time))
     # A semi join would give the same rows, but would keep the scan from skipping unused nested fields.
-    return rows.join(newest, [*scope, time]).select(rows.columns)
+    return rows.join(moments, moments.columns).select(rows.columns)
+
+
+def latest_snapshot(rows: DataFrame, scope: Sequence[str], time: str = "collection_timestamp") -> DataFrame:
+    """The rows at the newest ``time`` of their source, or of the whole table if ``scope`` is empty."""
+    return rows_at(rows, rows.groupBy(*scope).agg(F.max(time).alias(time)), time)

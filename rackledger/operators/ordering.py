@@ -16,26 +16,21 @@ from rackledger.session import checkpointed
 
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int, rank: str = "rank_no") -> DataFrame:
     """The first ``k`` rows by ``order``, numbered from 1. Each task passes on its own first ``k`` only."""
-    return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    winners = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return winners.withColumn(rank, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, groups: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 1 without gaps. ``order`` must break all ties."""
     ranged = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    own_slice = F.struct(F.struct(*groups).alias("group"), F.spark_partition_id().alias("partition_no"))
     # Range bounds are drawn from a sample, so the counts and the rows must come from the same stored slices.
-    sliced = checkpointed(
-        ranged.withColumns(
-            {
-                "_slice": F.struct(*groups, F.spark_partition_id().alias("partition_no")),
-                "_position": F.monotonically_increasing_id(),
-            }
-        )
-    )
+    sliced = checkpointed(ranged.withColumns({"_slice": own_slice, "_position": F.monotonically_increasing_id()}))
     slices = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_position").alias("start"))
-    so_far = Window.partitionBy(*(f"_slice.{group}" for group in groups)).orderBy("_slice.partition_no")
+    # A group has at most one slice per partition.
+    so_far = Window.partitionBy("_slice.group").orderBy("_slice.partition_no")
     first_number = F.sum("size").over(so_far) - F.col("size") + 1
     shifts = slices.select("_slice", (first_number - F.col("start")).alias("_shift"))
-    # Without groups there is one shift per partition, whatever the number of rows.
     numbered = sliced.join(shifts if groups else F.broadcast(shifts), "_slice")
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rackledger.functions.arrays import last_member
 from rackledger.functions.payload import DOUBLE, LONG, evaluated_once
 from rackledger.functions.text import null_if_empty, or_else, stripped
+from rackledger.functions.times import from_epoch_seconds
 from rackledger.jobs import job
 from rackledger.plans.facilities.monitoring import MONITOR_POLL, monitor_items
 from rackledger.sinks.exports import BlockExport
@@ -180,5 +181,5 @@ def active_monitor_item_export(spark: SparkSession, landing_dir: str, warehouse_
         "item_name",
         "lastvalue",
         "units",
-        F.timestamp_seconds("lastclock").alias("last_clock"),
+        from_epoch_seconds("lastclock").alias("last_clock"),
     )

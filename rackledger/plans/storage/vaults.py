@@ -36,7 +36,7 @@ def align_vaults(inventory: DataFrame, metrics: DataFrame, pools: DataFrame) ->
     """Each vault's inventory beside the metrics and the pool totals of the same run."""
     pool_totals = pools.groupBy(VAULT).agg(
         F.count("*").alias("pool_count"),
-        F.sum("used_logical_size_bytes").alias("pool_used_bytes"),
+        F.try_sum("used_logical_size_bytes").alias("pool_used_bytes"),
         # The list is no longer than the one in the vault's own record.
         joined(F.sort_array(F.collect_list(F.struct("pool_no", "pool_name"))).pool_name, ",").alias("pool_names"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.jobs import job
+from rackledger.operators.latest import rows_at
 from rackledger.operators.lookup import is_selected
 from rackledger.operators.ordering import number_rows, top_k
 from rackledger.operators.reshape import union_all, union_tagged
@@ -15,6 +16,7 @@ from rackledger.plans.virtualization.metrics import host_metrics, vm_metrics
 from rackledger.plans.virtualization.names import current_objects, with_names
 from rackledger.plans.virtualization.polls import VM_POLL, flat_hosts, flat_vms, newest_poll
 from rackledger.plans.virtualization.rollups import host_usage, rollup_hosts
+from rackledger.session import checkpointed
 from rackledger.sources.landing import Landing
 
 HOST = ["vcenter_uuid", "host_moid"]
@@ -27,9 +29,8 @@ def top_vms_by_memory(spark: SparkSession, landing_dir: str, *, top: int = 20) -
     usage = vm_metrics(CounterSeries.landed(landing).newest(), ["mem_usage_avg_percent"]).select(
         *VM_POLL, F.zeroifnull("mem_usage_avg_percent").alias("memory_percent")
     )
-    winners = top_k(usage, [F.desc("memory_percent"), "vcenter_uuid", "vm_moid"], top)
-    # Only the winners, at most ``top`` rows, are looked up among the polls.
-    their_polls = landing.table("vm_polls").join(F.broadcast(winners), VM_POLL, "left_semi")
+    winners = checkpointed(top_k(usage, [F.desc("memory_percent"), "vcenter_uuid", "vm_moid"], top))
+    their_polls = rows_at(landing.table("vm_polls"), winners.select(VM_POLL))
     placed = winners.join(flat_vms(their_polls), VM_POLL, "left")
     return with_names(placed, landing.table("inventory_scans"), "cluster", "host").select(
         "vcenter_uuid", "vm_moid", "rank_no", "memory_percent", "vm_name", "cluster_name", "host_name"

@@ -26,6 +26,13 @@ def test_hosts_are_scaled_and_clusters_spread_over_host_means(spark, land):
     ]
 
 
+def test_absurd_values_do_not_fail_the_load(spark, land):
+    tiers = {f"controller.storage_tier.{tier}.usage_bytes": 2**63 - 1 for tier in ("ssd", "das-sata")}
+    pages = [page("nutanix/vms", [{"uuid": "a", "stats": tiers}]), page("nutanix/stats", [cpu_stats("a", [2**62] * 4)])]
+    result = usage.hci_vm_stats_load(spark, land(api_pages=pages))
+    assert rows(result, "used_storage", "cpu_usage_avg") == [(None, 2.0**62)]
+
+
 def test_pairs_are_stored_once_and_unscheduled_snapshots_per_run(spark, land, warehouse):
     def run(minute, state):
         vms = [{"vm_name": "b"}, {"vm_name": " None "}, {"vm_name": "a"}]

@@ -30,9 +30,9 @@ def test_rows_with_an_incomplete_key_are_no_duplicates(spark):
     assert rows(latest.drop_later_arrivals(table, ["a", "b"], ["no"]), "no") == [(1,), (3,), (4,)]
 
 
-@pytest.mark.parametrize("inlined_sources", [0, 100])
-def test_latest_snapshot_per_source_and_overall(spark, monkeypatch, inlined_sources):
-    monkeypatch.setattr(latest, "MAX_INLINED_SOURCES", inlined_sources)
+@pytest.mark.parametrize("inlined_moments", [0, 100])
+def test_latest_snapshot_per_source_and_overall(spark, monkeypatch, inlined_moments):
+    monkeypatch.setattr(latest, "MAX_INLINED_MOMENTS", inlined_moments)
     polls = [("a", at(0), 1), ("a", at(1), 2), ("a", at(1), 3), ("b", at(1), 4), ("b", at(2), 5)]
     table = frame(spark, "source string, collection_timestamp timestamp, no int", polls)
     assert rows(latest.latest_snapshot(table, ["source"]), "no") == [(2,), (3,), (5,)]
@@ -80,7 +80,7 @@ def test_rows_are_numbered_across_slices(spark, uncoalesced, groups):
 
 def test_top_k_returns_a_shorter_list_whole(spark):
     assert rows(top_k(spark.range(1000), [F.desc("id")], 2)) == [(998, 2), (999, 1)]
-    assert rows(top_k(spark.range(2), ["id"], 5)) == [(0, 1), (1, 2)]
+    assert rows(top_k(spark.range(3, numPartitions=3), [F.desc("id")], 5)) == [(0, 3), (1, 2), (2, 1)]
 
 
 def test_greatest_before_carries_over_days_and_gaps(spark):
