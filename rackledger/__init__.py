@@ -8,6 +8,8 @@ The package is layered; each layer imports only those listed before it:
 ``sinks``       warehouse tables, file exports and the relational loader
 ``plans``       the batch jobs, by domain
 ``streaming``   the continuous jobs
+
+``session``, ``folders`` and ``jobs`` serve all layers, and ``cli`` runs a job from the command line.
 """
 
 __version__ = "0.1.0"

@@ -13,7 +13,7 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 _OBVIOUSLY_SMALL_BYTES = 10 * 2**20
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure a lookup table and ask for a broadcast only if it fits; a larger one is left to a shuffle join.
 
     A lookup distilled from a long history looks as large as that history to the planner, which would shuffle the
@@ -22,11 +22,11 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES)
     lookup that ends in an aggregate does not.
     """
     estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate <= min(max_bytes, _OBVIOUSLY_SMALL_BYTES):
+    if estimate <= min(MAX_BROADCAST_BYTES, _OBVIOUSLY_SMALL_BYTES):
         return F.broadcast(lookup)
     lookup = checkpointed(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
 
 
 def is_selected(value: ColumnOrName, selection: Collection[str]) -> Column:

@@ -32,7 +32,7 @@ _DATED_BY = {backup.SESSIONS: "creation_time", backup.JOB_STATES: "last_run"}
 def _row_times(time: str) -> dict[str, Column]:
     """The whole second of ``time``, and that second plus microseconds that depend on the object's id alone.
 
-    Objects that changed in the same second then do not hide each other on a chart.
+    Objects that changed in the same second then get different row times, and the same ones in every run.
     """
     base_time = floor_time(time, timedelta(seconds=1))
     return {

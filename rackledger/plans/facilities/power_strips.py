@@ -127,7 +127,7 @@ def pdu_load_ranking(
 ) -> DataFrame:
     """Rank the power strips of each location and model by mean power, with their peak breaker load.
 
-    Strips without a readable power come first, since they need looking after.
+    Strips without a readable power come first.
     """
     polls = Landing(spark, landing_dir).table("monitor_polls").where(F.col("collection_timestamp") >= as_of - lookback)
     order = [F.desc_nulls_first("avg_watts"), "pdu_name"]

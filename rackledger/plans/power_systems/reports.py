@@ -67,7 +67,7 @@ def _adapter_total(partition: Column, shape: Fields, kind: str, metric: str) ->
 def server_totals(pages: DataFrame, error_budget: int) -> DataFrame:
     """Per good sample, the server's own figures and sums over all its VIOS.
 
-    A good sample without VIOS data means that the console was still starting up, and voids its page.
+    A page in which a good sample lacks its VIOS data is incomplete, and gives no rows.
     """
 
     def over_vios(values: Column | str) -> Column:

@@ -38,7 +38,7 @@ def report_labels(zone: str) -> dict[str, Leaf]:
 
 
 def link_vms(vms: DataFrame, blocks: DataFrame) -> DataFrame:
-    """One row per legacy identifier among flat VM rows and report blocks, saying which side knows it and since when."""
+    """One row per legacy identifier among flat VM rows and report blocks, with which side saw it and when last."""
     newest_first = F.struct(-F.unix_micros("collection_timestamp"), "vcenter_uuid")
     polled = vms.groupBy(legacy_uuid().alias("legacy_uuid")).agg(
         F.count("*").alias("new_polls"),

@@ -1,6 +1,6 @@
 """Host and VM polls as flat tables with one row per entity and poll."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.functions.arrays import joined, member_count, total
@@ -65,7 +65,7 @@ def flat_vms(vm_polls: DataFrame) -> DataFrame:
     return flat.withColumnRenamed("name", "vm_name").withColumns(derived).drop("template").dropDuplicates(VM_POLL)
 
 
-def _datastore_summary() -> dict:
+def _datastore_summary() -> dict[str, Column]:
     return {
         "datastore_count": member_count(F.array_distinct("datastores.moid")),
         "datastore_names": joined(F.sort_array(F.array_distinct("datastores.name")), ", "),

@@ -111,7 +111,7 @@ def rollup_hosts(host_polls: DataFrame, vm_polls: DataFrame, series: CounterSeri
 
 
 def datacenter_metrics(host_polls: DataFrame, vm_polls: DataFrame, series: CounterSeries) -> DataFrame:
-    """The datacenter rollup. Its panels draw a silent datacenter at 0 rather than leave a gap."""
+    """The datacenter rollup. Unlike a cluster, a datacenter without samples has statistics of 0."""
     rollup = rollup_hosts(host_polls, vm_polls, series, "datacenter")
     return rollup.fillna(0, [name for name in rollup.columns if name.endswith(("_percent", "_kbps"))])
 

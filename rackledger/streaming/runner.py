@@ -1,12 +1,12 @@
 """Running a stream into warehouse tables."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rackledger.folders import child_names
+from rackledger.session import session_settings
 from rackledger.sinks.warehouse import Warehouse
 
 BatchLoader = Callable[[Warehouse, DataFrame], object]
@@ -31,7 +31,7 @@ def run_stream(
 
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
         # A stream's session has adaptive execution switched off, but each load is a plain batch job that needs it.
-        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             load(Warehouse(batch.sparkSession, warehouse.root), batch)
 
     writer = rows.writeStream.foreachBatch(load_batch)
@@ -40,7 +40,7 @@ def run_stream(
     else:
         writer = writer.trigger(availableNow=True)
     unset = {key: value for key, value in _STATE_SETTINGS.items() if warehouse.spark.conf.get(key, None) is None}
-    with _settings(warehouse.spark, unset):
+    with session_settings(warehouse.spark, unset):
         query = writer.option("checkpointLocation", progress).start()
     try:
         query.awaitTermination()
@@ -48,18 +48,3 @@ def run_stream(
         query.stop()
     if not child_names(warehouse.spark, f"{progress}/commits", "[0-9]*"):
         load(warehouse, warehouse.spark.createDataFrame([], rows.schema))
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -119,13 +119,14 @@ def test_trails_match_a_plain_walk_through_chains_cycles_and_breaks(spark, landm
     assert trails == {start: walk(start) for start in starts}
 
 
-def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
+def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, monkeypatch):
     def is_broadcast(lookup):
         return "ResolvedHint" in lookup._jdf.queryExecution().analyzed().toString()
 
     distilled = spark.range(5_000_000).selectExpr("id % 100 AS key").distinct()
     assert is_broadcast(broadcast_if_small(distilled))
-    assert not is_broadcast(broadcast_if_small(distilled, max_bytes=500))
+    monkeypatch.setattr("rackledger.operators.lookup.MAX_BROADCAST_BYTES", 500)
+    assert not is_broadcast(broadcast_if_small(distilled))
 
 
 def test_only_hot_keys_are_cut_into_shards(spark):
