@@ -29,10 +29,12 @@ def _trails(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     log2(d) joins. While any walk has a landmark ahead, some walk is about to reach it, so the first pass in which no
     trail grows is the last. That also ends circular walks.
     """
-    own = F.when(F.col("landmark").isNotNull(), F.array("landmark")).otherwise(F.array())
+    own = F.when(F.col("landmark").isNotNull(), F.array(F.struct("node", "landmark"))).otherwise(F.array())
     walks = checkpointed(links.select(*scope, "node", F.col("parent").alias("next"), own.alias("trail")))
     ended, walking = walks.where("next IS NULL"), walks.where("next IS NOT NULL")
-    longer = F.array_distinct(F.concat("trail", F.coalesce("ahead.trail", F.array())))
+    joined = F.concat("trail", F.coalesce("ahead.trail", F.array()))
+    # Once a walk has met a node again, it meets nothing new.
+    longer = F.slice(joined, 1, F.size(F.array_distinct(joined["node"])))
     while True:
         ahead = ended.union(walking).select(
             *scope, F.col("node").alias("next"), F.struct("next", "trail").alias("ahead")
@@ -45,4 +47,4 @@ def _trails(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         ended = ended.union(walks.where("next IS NULL").drop("grew"))
         walking = walks.where("next IS NOT NULL").drop("grew")
         if walks.where("grew").isEmpty():
-            return ended.union(walking).drop("next")
+            return ended.union(walking).select(*scope, "node", F.col("trail.landmark").alias("trail"))

@@ -169,10 +169,11 @@ def hmc_storage_pool_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
 
     A sample without nodes keeps one row, with ``node_no`` -1.
     """
-    nodes = F.when(first_member("poolUtil.nodeUtil").isNotNull(), F.col("poolUtil.nodeUtil"))
+    nodes = F.when(first_member("nodeUtil").isNotNull(), F.col("nodeUtil"))
     return (
         samples(Landing(spark, landing_dir).table("api_pages"), hmc.STORAGE_POOLS)
-        .select(*SAMPLE, "pool_name", "sample_time", "poolUtil.*", F.posexplode_outer(nodes).alias("node_no", "node"))
+        .select(*SAMPLE, "pool_name", "sample_time", "poolUtil.*")
+        .select("*", F.posexplode_outer(nodes).alias("node_no", "node"))
         .where("node IS NOT NULL OR node_no IS NULL")
         .select(
             *SAMPLE,
