@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from rackledger.jobs import job
 from rackledger.operators.latest import first_per_key
-from rackledger.operators.reshape import union_tagged
-from rackledger.session import cached
+from rackledger.operators.reshape import union_all, union_tagged
+from rackledger.session import cached, checkpointed
 from rackledger.sinks.tables import InventoryTable, SeriesTable, SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.batches import ARRIVAL, ORIGIN, WHOLE_FILE, batch_records, raw_text, reparsed_records
@@ -51,51 +51,60 @@ def route_table(data_type: str, mode: str) -> SeriesTable | InventoryTable:
     raise ValueError(f"the route of {data_type} must be 'series' or 'inventory', not {mode!r}")
 
 
-def with_rejection_reason(records: DataFrame, routes: Routes) -> DataFrame:
-    """Add ``reason``: the first thing that keeps a record from being loaded, or null."""
-    return records.withColumn(
-        "reason",
+def validate(records: DataFrame, routes: Routes) -> DataFrame:
+    """Add ``reason``: the first thing that keeps a record from being loaded, or null. Rejects get their raw text."""
+    reason = (
         F.when(F.col("record_no") == WHOLE_FILE, "bad_file")
         .when(F.col("data_type").isNull(), "no_data_type")
         .when(~F.col("data_type").isin(list(routes)), "no_route")
         .when(F.col("record_id").isNull(), "no_id")
-        .when(F.col("collection_timestamp").isNull(), "no_time"),
+        .when(F.col("collection_timestamp").isNull(), "no_time")
     )
+    text_if_rejected = F.when(F.col("reason").isNotNull(), raw_text())
+    return records.withColumn("reason", reason).withColumn("raw_text", text_if_rejected).drop("raw")
 
 
-def _load(
-    warehouse: Warehouse, records: DataFrame, routes: Routes, loaded: Routes, rejects: SeriesTable | SnapshotTable
-) -> dict[str, DataFrame]:
-    """Judge records by ``routes``, load those of the ``loaded`` routes, and return their tables by data type."""
-    is_rejected = F.col("reason").isNotNull()
-    judged = with_rejection_reason(records, routes).withColumn("raw_text", F.when(is_rejected, raw_text())).drop("raw")
-    batches = {rejects: judged.where(is_rejected).select(*ORIGIN, "data_type", "record_id", "reason", "raw_text")}
-    for data_type, mode in loaded.items():
-        rows = judged.where(~is_rejected & (F.col("data_type") == data_type)).drop("data_type", "reason", "raw_text")
+def routed(validated: DataFrame, routes: Routes) -> dict[SeriesTable | InventoryTable, DataFrame]:
+    """The accepted records of each route, ready for its table."""
+    batches = {}
+    for data_type, mode in routes.items():
+        accepted = validated.where(F.col("reason").isNull() & (F.col("data_type") == data_type))
+        rows = accepted.drop("data_type", "reason", "raw_text")
         batches[route_table(data_type, mode)] = first_per_key(rows, READING, ARRIVAL) if mode == "series" else rows
-    with cached(judged):
-        stored = warehouse.load(batches)
-    return {table.name: rows for table, rows in stored.items() if table is not rejects}
+    return batches
+
+
+def rejects(validated: DataFrame) -> DataFrame:
+    """The rejected files and records, with all that is needed to replay them."""
+    return validated.where("reason IS NOT NULL").select(*ORIGIN, "data_type", "record_id", "reason", "raw_text")
 
 
 def load_batches(warehouse: Warehouse, files: DataFrame, routes: Routes) -> dict[str, DataFrame]:
     """Load batch files and return the routes' tables by data type. What is not loaded goes into the quarantine."""
-    return _load(warehouse, batch_records(files), routes, routes, QUARANTINE)
+    validated = validate(batch_records(files), routes)
+    batches = routed(validated, routes)
+    with cached(validated):
+        stored = warehouse.load({**batches, QUARANTINE: rejects(validated)})
+    return {table.name: stored[table] for table in batches}
 
 
-def replay_quarantine(warehouse: Warehouse, routes: Routes, added_routes: Routes) -> DataFrame:
-    """Load what the added routes now accept, from the quarantine alone.
+def replay_quarantine(warehouse: Warehouse, routes: Routes) -> DataFrame:
+    """Load whatever ``routes`` now accept, from the quarantine alone.
 
     Returns every quarantined item with its ``outcome``: ``loaded``, ``duplicate`` if its table holds another arrival
     of it, or ``rejected``.
     """
-    quarantined, all_routes = QUARANTINE.read(warehouse), {**routes, **added_routes}
-    tables = _load(warehouse, reparsed_records(quarantined), all_routes, added_routes, STILL_REJECTED)
-    outcomes = {
-        "loaded": union_tagged(tables).select(ARRIVAL),
-        "rejected": STILL_REJECTED.read(warehouse).select(ARRIVAL),
-    }
-    return quarantined.join(union_tagged(outcomes, "outcome"), ARRIVAL, "left").fillna("duplicate", "outcome")
+    quarantined = QUARANTINE.read(warehouse)
+    validated = checkpointed(validate(reparsed_records(quarantined), routes))
+    # At most one row per route.
+    waiting = validated.where("reason IS NULL").select("data_type").distinct().collect()
+    batches = routed(validated, {row.data_type: routes[row.data_type] for row in waiting})
+    stored = warehouse.load({**batches, STILL_REJECTED: rejects(validated)})
+    outcomes = union_all(
+        rows.select(*ARRIVAL, F.lit("rejected" if table is STILL_REJECTED else "loaded").alias("outcome"))
+        for table, rows in stored.items()
+    )
+    return quarantined.join(outcomes, ARRIVAL, "left").fillna("duplicate", "outcome")
 
 
 @job
@@ -129,5 +138,5 @@ def rejected_record_replay(
     """Load the landed batches, then add routes and replay the quarantine; returns what became of each item in it."""
     warehouse = Warehouse(spark, warehouse_dir)
     load_batches(warehouse, Landing(spark, landing_dir).files("batch"), routes)
-    outcomes = replay_quarantine(warehouse, routes, added_routes)
+    outcomes = replay_quarantine(warehouse, {**routes, **added_routes})
     return outcomes.select("file_id", "record_no", "data_type", "record_id", "reason", "outcome")

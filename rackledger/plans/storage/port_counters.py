@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from rackledger.functions.times import utc_date
 from rackledger.functions.units import rounded_ratio
 from rackledger.jobs import job
-from rackledger.operators.deltas import with_predecessor
-from rackledger.operators.latest import latest_snapshot
+from rackledger.operators.deltas import with_predecessor, with_previous_time
+from rackledger.operators.latest import rows_at
 from rackledger.sinks.tables import SeriesTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import SAN_COUNTERS, Landing
 
 SWITCH = ["switch_host"]
+SWITCH_POLL = ["switch_host", "collection_timestamp"]
 PORT_POLL = ["switch_host", "port_name", "collection_timestamp"]
 READING = [*PORT_POLL, *SAN_COUNTERS]
 CHANGES = [*PORT_POLL, "time_difference_seconds", *(f"{counter}_delta" for counter in SAN_COUNTERS)]
@@ -40,13 +41,23 @@ def _growth(counter: str) -> str:
     return f"IF(previous IS NULL, 0, greatest({change}, 0))"
 
 
+def preceding_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """The stored readings of the polls that come right before those in ``readings``.
+
+    That is usually each switch's last stored poll, but not after a load that stopped halfway or for a late poll.
+    """
+    new_polls = readings.select(SWITCH_POLL).distinct()
+    sequence = with_previous_time(stored.select(SWITCH_POLL).union(new_polls), SWITCH, "collection_timestamp")
+    return rows_at(stored, sequence.join(new_polls, SWITCH_POLL).select(*SWITCH, "previous_time").toDF(*SWITCH_POLL))
+
+
 @job
 def san_port_deltas(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append switch-port counters with their changes, continuing from the last stored poll of each switch."""
     warehouse = Warehouse(spark, warehouse_dir)
     readings = Landing(spark, landing_dir).table("san_port_counters").select(READING)
     if PORT_STATISTICS.schema(warehouse) is not None:
-        readings = readings.union(latest_snapshot(PORT_STATISTICS.read(warehouse).select(READING), SWITCH))
+        readings = readings.union(preceding_readings(PORT_STATISTICS.read(warehouse).select(READING), readings))
     return warehouse.write(PORT_STATISTICS, port_deltas(readings)).select(CHANGES)
 
 

@@ -21,7 +21,7 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # A percentile is off by at most one thousandth of the samples in rank.
 PERCENTILE_ACCURACY = 1000
 
-CPU_BASELINES = SnapshotTable("vm_cpu_baselines")
+CPU_BASELINES = SnapshotTable("vm_cpu_baselines", replace_by=VM)
 
 
 def scaled_samples(series: CounterSeries) -> DataFrame:
@@ -145,7 +145,8 @@ def vm_cpu_anomalies(
 ) -> DataFrame:
     """Learn each VM's normal CPU level from the polls before ``score_from`` and flag unusual samples from then on.
 
-    The baselines are stored. With ``train`` off, new polls are scored against the stored ones.
+    Baselines are stored, and a VM keeps its own until it has earlier polls in the landing area again. With ``train``
+    off, none is replaced.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     cpu = CounterSeries.landed(Landing(spark, landing_dir)).of("vm", CPU_USAGE).where(F.col("instance") == WHOLE_ENTITY)

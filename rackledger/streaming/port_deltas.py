@@ -9,15 +9,13 @@ from rackledger.jobs import job
 from rackledger.operators.latest import latest_snapshot
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.ordering import with_greatest_before
-from rackledger.plans.storage.port_counters import CHANGES, PORT_POLL, READING, SWITCH, port_deltas
+from rackledger.plans.storage.port_counters import CHANGES, PORT_POLL, READING, SWITCH, SWITCH_POLL, port_deltas
 from rackledger.session import checkpointed
 from rackledger.sinks.tables import SeriesTable, SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.streaming.runner import run_stream
 
-SWITCH_POLL = ["switch_host", "collection_timestamp"]
-
 PORT_CHANGES = SeriesTable("san_port_changes", PORT_POLL, "collection_timestamp")
 # The state of the stream: the last accepted poll of each switch. It is a table of port rows rather than keyed stream
 # state, which would pass all rows of a switch through one task.

@@ -40,10 +40,8 @@ def test_the_quarantine_is_replayed_without_the_landed_files(spark, land, wareho
     ]
     landing = land(landed_files=[site_file("batch", content), site_file("batch", None)])
     routing.collector_batch_load(spark, landing, warehouse.root, routes=ROUTES)
-    for _ in range(2):
-        result = routing.rejected_record_replay(
-            spark, land(), warehouse.root, routes=ROUTES, added_routes={"new": "series"}
-        )
+    for routes, added in [(ROUTES, {"new": "series"}), ({**ROUTES, "new": "series"}, {})]:
+        result = routing.rejected_record_replay(spark, land(), warehouse.root, routes=routes, added_routes=added)
         assert rows(result, "record_no", "reason", "outcome") == [
             (-1, "bad_file", "rejected"),
             (1, "no_data_type", "rejected"),

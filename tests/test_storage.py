@@ -24,6 +24,13 @@ def test_a_later_load_continues_from_the_last_stored_poll(spark, land, warehouse
     assert column(result, "in_octets_delta", "collection_timestamp") == [0, 50, 25]
 
 
+def test_a_poll_that_is_loaded_late_follows_the_stored_poll_before_it(spark, land, warehouse):
+    first, late, last = (port_reading("p", minute, value) for minute, value in [(0, 100), (15, 130), (30, 190)])
+    port_counters.san_port_deltas(spark, land(san_port_counters=[first, last]), warehouse.root)
+    result = port_counters.san_port_deltas(spark, land(san_port_counters=[late]), warehouse.root)
+    assert rows(result, "time_difference_seconds", "in_octets_delta") == [(0.0, 0), (900.0, 30), (1800.0, 90)]
+
+
 def test_port_health_counts_only_intervals_between_polls(spark, land):
     landing = land(san_port_counters=port_history([0, 900, 3600, ..., 9_000_000]))
     result = port_counters.san_port_health_daily(spark, landing).where("port_name = 'p'")

@@ -428,6 +428,7 @@ def test_later_polls_are_scored_against_stored_baselines(spark, land, warehouse)
     history = [series("vm-1", CPU, [1000, 2000, -1, 3000]), series("vm-2", CPU, [500, 500])]
     trends.vm_cpu_anomalies(spark, land(perf_series=history), warehouse.root)
     recent = [series("vm-1", CPU, [5000], 60), series("vm-1", CPU, [5001], 75), series("vm-2", CPU, [9000], 60)]
-    result = trends.vm_cpu_anomalies(spark, land(perf_series=recent), warehouse.root, train=False)
-    assert rows(result) == [("vc", "vm-1", 3, 20.0, 10.0, 2, 1, at(75), 50.01)]
+    for earlier, train in [([], True), ([series("vm-1", CPU, [1, 2], 30)], False)]:
+        result = trends.vm_cpu_anomalies(spark, land(perf_series=earlier + recent), warehouse.root, train=train)
+        assert rows(result) == [("vc", "vm-1", 3, 20.0, 10.0, 2, 1, at(75), 50.01)]
     assert column(trends.CPU_BASELINES.read(warehouse), "vm_moid", order_by="vm_moid") == ["vm-1"]
