@@ -12,6 +12,7 @@ from rackledger.functions.times import QUARTER_HOUR, floor_time, shifted, wall_c
 from rackledger.functions.units import GB, KB, MB, MHZ_PER_GHZ, rounded_ratio
 from rackledger.jobs import job
 from rackledger.plans.virtualization.counters import POWER, CounterSeries, per_entity, pooled
+from rackledger.plans.virtualization.names import with_names
 from rackledger.plans.virtualization.polls import HOST_POLL, VM_POLL, flat_hosts, flat_vms
 from rackledger.plans.virtualization.rollups import SPREAD, USAGE_COUNTERS, datastore_totals, with_vm_counts
 from rackledger.sinks.exports import BlockExport, JsonExport
@@ -29,9 +30,9 @@ def _spread_labels(label: str, prefix: str) -> dict[str, str]:
 
 # The lines of the two text reports: the label that their readers expect, and the column behind it.
 VM_LABELS = {
-    "Datacenter": "datacenter_moid",
-    "Cluster": "cluster_moid",
-    "VMHost": "host_moid",
+    "Datacenter": "printed_datacenter",
+    "Cluster": "printed_cluster",
+    "VMHost": "printed_host",
     "VMName": "vm_name",
     "Timestamp": "printed_time",
     "Number of CPUs": "num_cpu",
@@ -49,7 +50,7 @@ VM_LABELS = {
     "BootTime": "printed_boot_time",
 }
 HOST_LABELS = {
-    "Datacenter": "datacenter_moid",
+    "Datacenter": "printed_datacenter",
     "Cluster": "polled_cluster_name",
     "VMHost": "host_name",
     "Timestamp": "printed_time",
@@ -154,7 +155,8 @@ def group_intervals(host_polls: DataFrame, vm_polls: DataFrame, series: CounterS
         .join(_pooled_usage(series, "host", USAGE_COUNTERS), HOST_POLL, "left")
         .withColumns(_disk_usage())
     )
-    totals = _at_both_levels(hosts).groupBy(group).agg(
+    members = _at_both_levels(hosts)
+    totals = members.groupBy(group).agg(
         F.count("*").alias("host_count"),
         *(F.sum(name).alias(name) for name in ("vm_count", "disk_avg", "net_avg", "net_max")),
         *((F.sum(name) / F.count("*")).alias(name) for name in ("cpu_avg", "cpu_min", "cpu_max", "mem_avg")),
@@ -186,6 +188,14 @@ def _at_both_levels(hosts: DataFrame) -> DataFrame:
     return levels.withColumn("cluster_moid", cluster_moid).where("cluster_moid IS NOT NULL")
 
 
+def _with_placement(rows: DataFrame, scans: DataFrame | None, *levels: str) -> DataFrame:
+    """Add what is printed for each level: its moid, or with ``scans`` its current name if it has one."""
+    if scans is None:
+        return rows.withColumns({f"printed_{level}": F.col(f"{level}_moid") for level in levels})
+    printed = {f"printed_{level}": F.coalesce(f"{level}_name", f"{level}_moid") for level in levels}
+    return with_names(rows, scans, *levels).withColumns(printed)
+
+
 def _publish(warehouse: Warehouse, report: BlockExport, rows: DataFrame, columns: list[str], zone: str) -> DataFrame:
     """Store a report's figures unrounded, print its blocks from the stored rows, and return their ``columns``."""
     times = {"printed_time": wall_clock("interval_start", zone), "printed_boot_time": wall_clock("boot_time", zone)}
@@ -197,11 +207,21 @@ def _publish(warehouse: Warehouse, report: BlockExport, rows: DataFrame, columns
 
 @job
 def legacy_vm_interval_report(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, zone: str = REPORT_ZONE
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    zone: str = REPORT_ZONE,
+    scanned_names: bool = False,
 ) -> DataFrame:
-    """Produce the older 15-minute VM report as labelled text blocks, and return its figures."""
+    """Produce the older 15-minute VM report as labelled text blocks, and return its figures.
+
+    Polls know the objects above them by moid only; ``scanned_names`` prints their names from the discovery scans.
+    """
     landing = Landing(spark, landing_dir)
     rows = vm_intervals(flat_vms(landing.table("vm_polls")), CounterSeries.landed(landing))
+    scans = landing.table("inventory_scans") if scanned_names else None
+    rows = _with_placement(rows, scans, "datacenter", "cluster", "host")
     columns = [
         *VM_POLL,
         "interval_start",
@@ -222,11 +242,21 @@ def legacy_vm_interval_report(
 
 @job
 def legacy_host_interval_report(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, zone: str = REPORT_ZONE
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    zone: str = REPORT_ZONE,
+    scanned_names: bool = False,
 ) -> DataFrame:
-    """Produce the older 15-minute host report as labelled text blocks, and return its figures."""
+    """Produce the older 15-minute host report as labelled text blocks, and return its figures.
+
+    Polls know the objects above them by moid only; ``scanned_names`` prints their names from the discovery scans.
+    """
     landing = Landing(spark, landing_dir)
     rows = host_intervals(flat_hosts(landing.table("host_polls")), CounterSeries.landed(landing))
+    scans = landing.table("inventory_scans") if scanned_names else None
+    rows = _with_placement(rows, scans, "datacenter")
     columns = [
         *HOST_POLL,
         "interval_start",

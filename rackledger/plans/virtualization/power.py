@@ -43,7 +43,7 @@ def power_readings(series: CounterSeries) -> DataFrame:
 
 
 def host_power(readings: DataFrame, hosts: DataFrame, price_per_kwh: float) -> DataFrame:
-    """Cost, efficiency and grades of each power reading. The least draw of a poll is taken for the idle draw."""
+    """Power readings with their flat host row, cost, efficiency and grades. A poll's least draw counts as idle."""
     watts, draw, cap = F.col("avg_watts"), F.col("draw"), F.col("cap")
     energy_kwh = F.col("joules") / JOULES_PER_KWH
     near_cap = percent_band(exact(draw.total) * cap.samples, exact(cap.total) * draw.samples, CAP_PERCENT)
@@ -55,19 +55,19 @@ def host_power(readings: DataFrame, hosts: DataFrame, price_per_kwh: float) -> D
         .otherwise("UNKNOWN")
     )
     swing = percent_band(exact(F.col("max_watts") - F.col("min_watts")) * draw.samples, draw.total, SWING_PERCENT)
-    return readings.join(hosts, HOST_POLL, "left").select(
-        *HOST_POLL,
-        "avg_watts",
-        "min_watts",
-        "max_watts",
-        energy_kwh.alias("energy_kwh"),
-        (if_positive(energy_kwh) * price_per_kwh).alias("cost"),
-        (100 * watts / if_positive("cap_watts")).alias("cap_percent"),
-        (if_positive(watts) / (if_positive("cpu_capacity_mhz") / MHZ_PER_GHZ)).alias("watts_per_ghz"),
-        F.when(F.col("power_state") == "poweredOn", watts - F.col("min_watts")).alias("active_watts"),
-        F.coalesce(near_cap, consumption).alias("power_status"),
-        F.when(watts > 0, or_else(swing, "STABLE")).otherwise("UNKNOWN").alias("stability"),
-    )
+    idle_watts = F.when(F.col("power_state") == "poweredOn", F.col("min_watts"))
+    profile = {
+        "energy_kwh": energy_kwh,
+        "cost": if_positive(energy_kwh) * price_per_kwh,
+        "cap_percent": 100 * watts / if_positive("cap_watts"),
+        "watts_per_ghz": if_positive(watts) / (if_positive("cpu_capacity_mhz") / MHZ_PER_GHZ),
+        "watts_per_used_ghz": if_positive(watts) / (if_positive("cpu_usage_mhz") / MHZ_PER_GHZ),
+        "idle_watts": idle_watts,
+        "active_watts": watts - idle_watts,
+        "power_status": F.coalesce(near_cap, consumption),
+        "stability": F.when(watts > 0, or_else(swing, "STABLE")).otherwise("UNKNOWN"),
+    }
+    return readings.join(hosts, HOST_POLL, "left").withColumns(profile).drop("draw", "cap")
 
 
 def daily_energy(readings: DataFrame, hosts: DataFrame, price_per_kwh: float) -> DataFrame:
@@ -101,7 +101,19 @@ def host_power_profile(
     """Report power draw, energy cost, cap use and stability of every host poll."""
     landing = Landing(spark, landing_dir)
     readings = power_readings(CounterSeries.landed(landing))
-    return host_power(readings, flat_hosts(landing.table("host_polls")), price_per_kwh)
+    return host_power(readings, flat_hosts(landing.table("host_polls")), price_per_kwh).select(
+        *HOST_POLL,
+        "avg_watts",
+        "min_watts",
+        "max_watts",
+        "energy_kwh",
+        "cost",
+        "cap_percent",
+        "watts_per_ghz",
+        "active_watts",
+        "power_status",
+        "stability",
+    )
 
 
 @job

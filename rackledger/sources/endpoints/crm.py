@@ -70,6 +70,7 @@ ORDERS = Endpoint(
     key="salesorderid",
     fields={
         "salesorderid": TEXT,
+        "name": TEXT,
         "ordernumber": TEXT,
         "totalamount": DOUBLE,
         "submitdate": TIME,

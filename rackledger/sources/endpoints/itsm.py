@@ -1,13 +1,17 @@
 """The service desk's resources."""
 
-from rackledger.functions.payload import BOOLEAN, JSON_ARRAY, LONG, TEXT, TIME
+from rackledger.functions.payload import BOOLEAN, INT, JSON_ARRAY, LONG, TEXT, TIME
 from rackledger.sources.api_pages import Endpoint, Envelope
 
 _ODATA = Envelope("value")
 
 _TICKET = {
+    "State": INT,
     "StatusName": TEXT,
+    "PriorityId": INT,
     "PriorityName": TEXT,
+    "SlaPolicyName": TEXT,
+    "TargetResolutionDate": TIME,
     "IsActive": BOOLEAN,
     "OriginFromName": TEXT,
     "Ticket_OriginFrom": {"TicketOriginFromName": TEXT.named("name")},
@@ -25,6 +29,8 @@ INCIDENTS = Endpoint(
         "OrgUserId": LONG.named("user_id"),
         "CreatedDate": TIME.named("created"),
         "LastUpdatedDate": TIME.named("last_updated"),
+        "ClosedAndDoneDate": TIME.named("closed"),
+        "TimesReopen": INT.named("times_reopened"),
         **_TICKET,
     },
 )
@@ -38,6 +44,10 @@ REQUESTS = Endpoint(
         "ServiceRequestName": TEXT,
         "RequesterId": LONG.named("user_id"),
         "RequestDate": TIME.named("requested"),
+        "TargetResponseDate": TIME,
+        "Tags": TEXT,
+        "IsDeleted": BOOLEAN,
+        "DeletedDate": TIME.named("deleted"),
         **_TICKET,
     },
 )

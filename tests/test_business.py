@@ -5,6 +5,7 @@ from datetime import date
 from decimal import Decimal
 
 from rackledger.plans.business import categories, crm_sync, customers, prices, service_desk
+from rackledger.sources.endpoints import itsm
 from rackledger.sources.endpoints.crm import LABEL_SUFFIX
 from tests.builders import at, page, vm
 from tests.support import assert_same_rows, exported_json, exported_text, rows
@@ -206,6 +207,7 @@ def test_tickets_fall_back_on_empty_text_and_users_can_be_skipped(spark, land, w
     now = at(0).isoformat()
     origin = {"OriginFromName": "", "Ticket_OriginFrom": {"TicketOriginFromName": "Portal"}}
     incident = {"TicketId": 1, "LastUpdatedDate": now, "IsActive": "false", "OrgUserId": "7", **origin}
+    incident |= {"TimesReopen": 0, "ClosedAndDoneDate": "2025-07-01T03:00:00+03:00", "TargetResolutionDate": ""}
     request = {"ServiceRequestId": "1", "RequestDate": now, "Subject": "", "ServiceRequestName": "Access"}
     landing = land(
         api_pages=[
@@ -219,6 +221,8 @@ def test_tickets_fall_back_on_empty_text_and_users_can_be_skipped(spark, land, w
         ("incidents", 1, None, "Portal", False),
         ("requests", 1, "Access", None, None),
     ]
+    stored = service_desk.TABLES[itsm.INCIDENTS].read(warehouse)
+    assert rows(stored, "times_reopened", "closed", "target_resolution_date") == [(0, at(0), None)]
     emitted = exported_json(warehouse, service_desk.EMITTED_RECORDS.name)
     assert {record["data_type"]: record.get("is_active", "omitted") for record in emitted} == {
         "itsm_incidents": False,
