@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.jobs import job
@@ -22,6 +22,11 @@ from rackledger.sources.landing import Landing
 HOST = ["vcenter_uuid", "host_moid"]
 
 
+def _highest_first(mean: str) -> Column:
+    """The last digits of a mean depend on the order of summing, and must not decide between equal values."""
+    return F.round(mean, 10).desc_nulls_last()
+
+
 @job
 def top_vms_by_memory(spark: SparkSession, landing_dir: str, *, top: int = 20) -> DataFrame:
     """Find the VMs with the highest memory use right now, with their names and placement."""
@@ -60,7 +65,7 @@ def top_cpu_consumers(
 
     def ranked(candidates: DataFrame, top: int) -> DataFrame:
         columns = ["vcenter_uuid", "moid", "cpu_value"]
-        order = [F.desc_nulls_last("cpu_value"), "vcenter_uuid", "moid"]
+        order = [_highest_first("cpu_value"), "vcenter_uuid", "moid"]
         return top_k(candidates.toDF(*columns), order, top).select("rank_no", *columns)
 
     lists = {
@@ -93,7 +98,7 @@ def cluster_usage_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
         "mem_avg_percent",
     )
     for rank, measure in {"cpu_rank": "cpu_avg_percent", "memory_rank": "mem_avg_percent"}.items():
-        clusters = number_rows(clusters, [F.desc_nulls_last(measure), "vcenter_uuid", "cluster_moid"], rank)
+        clusters = number_rows(clusters, [_highest_first(measure), "vcenter_uuid", "cluster_moid"], rank)
     return clusters
 
 
