@@ -3,8 +3,9 @@ WITH taken AS (
     FROM api_records a
     WHERE endpoint = 'crm/salesorders' AND try_cast(r ->> 'statecode' AS INT) IN (3, 4) AND (
         try_cast(r ->> 'modifiedon' AS TIMESTAMPTZ) >= fetched_at - INTERVAL 24 HOUR
-        OR fetched_at = (SELECT min(fetched_at) FROM api_pages WHERE endpoint = a.endpoint
-            AND source_host = a.source_host)
+        OR fetched_at = (
+            SELECT min(fetched_at) FROM api_pages WHERE endpoint = a.endpoint AND source_host = a.source_host
+        )
     )
 )
 SELECT record_type, record_id, salesorderid, customerid, statecode, fulfill_date, productid, quantity, amount,

@@ -11,8 +11,8 @@ FROM (
     WHERE layer IN ('yaml', 'override')
 ) m
 UNION ALL
-SELECT productid, 'override', if(page_key IN (SELECT page_key FROM service_pages), page_key, 'other'), page_key,
-    'imported'
+SELECT productid, 'override', if(page_key IN (SELECT page_key FROM service_pages), page_key, 'other'),
+    page_key, 'imported'
 FROM product_mappings
 WHERE layer = 'legacy' AND entered_by = 'manual'
     AND productid NOT IN (SELECT productid FROM product_mappings WHERE layer = 'override')

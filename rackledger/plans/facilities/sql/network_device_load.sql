@@ -19,9 +19,9 @@ readings AS (
             'swap utilization', 'uptime', 'system name', 'system description'
         ] IF contains(lower(name), phrase)
     ][1], 'ping status', 'icmp ping') AS metric,
-        round(try_cast(lastvalue AS DECIMAL(30, 10)) * if(metric = 'icmp response time' AND units = 's', 1000, 1),
-            4)::DOUBLE
-            AS number
+        round(
+            try_cast(lastvalue AS DECIMAL(30, 10)) * if(metric = 'icmp response time' AND units = 's', 1000, 1), 4
+        )::DOUBLE AS number
     FROM interface_items WHERE interface_name IS NULL
     QUALIFY metric IS NOT NULL AND item_no = max(item_no) OVER (PARTITION BY hostid, collection_timestamp, metric)
 )

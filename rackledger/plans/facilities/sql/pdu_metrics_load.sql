@@ -28,8 +28,9 @@ meanings AS (
     FROM (
         SELECT *, [
             regexp_replace(regexp_replace(replace(lower(trim(label)), ' ', '_'), '[^a-z0-9_]', '', 'g'), '_+', '_', 'g')
-            FOR label IN [coalesce(hit.groups.label, name), replace(name, 'Input ', ''),
-                replace(name, 'Powershare ', '')]
+            FOR label IN [
+                coalesce(hit.groups.label, name), replace(name, 'Input ', ''), replace(name, 'Powershare ', '')
+            ]
         ] AS cleaned
         FROM matched
     )

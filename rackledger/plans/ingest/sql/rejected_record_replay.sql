@@ -2,9 +2,9 @@
 SELECT file_id, record_no, data_type, record_id,
     CASE
         WHEN data_type IS NULL THEN 'no_data_type'
-        WHEN data_type NOT IN ('zerto_vpg_metrics', 'zerto_site_metrics', 'nutanix_inventory_vm',
-            'nutanix_inventory_host')
-            THEN 'no_route'
+        WHEN data_type NOT IN (
+            'zerto_vpg_metrics', 'zerto_site_metrics', 'nutanix_inventory_vm', 'nutanix_inventory_host'
+        ) THEN 'no_route'
         WHEN record_id IS NULL THEN 'no_id'
         WHEN collection_timestamp IS NULL THEN 'no_time'
     END AS reason,

@@ -9,9 +9,10 @@ SELECT subject AS server_name, sample_time, split_part(mtms, '*', 1) AS machine_
 FROM (
     SELECT *, [
         [
-            if(sensors IS NULL, -1, coalesce(try_cast(sensors ->> ('$[' || i || '].temperatureReading[0]') AS DOUBLE),
-                0))
-            FOR i IN range(8)
+            if(
+                sensors IS NULL, -1,
+                coalesce(try_cast(sensors ->> ('$[' || i || '].temperatureReading[0]') AS DOUBLE), 0)
+            ) FOR i IN range(8)
         ] FOR sensors IN [
             r ->> ('$.energyUtil.thermalUtil.' || kind || 'Temperatures') FOR kind IN ['baseboard', 'cpu', 'inlet']
         ]

@@ -18,8 +18,8 @@ recent AS (
         lower(m ->> '$.tags.servername') AS servername, lower(nullif(m ->> '$.tags.viosname', '')) AS vios,
         lower(nullif(m ->> '$.tags.lparname', '')) AS lpar
     FROM (SELECT *, CASE WHEN json_valid(text) THEN text END::JSON AS m FROM respelled)
-    WHERE servername <> '' AND second(sample_time) = 0 AND sample_time BETWEEN produced_at - INTERVAL 15 MINUTE
-        AND produced_at
+    WHERE servername <> '' AND second(sample_time) = 0
+        AND sample_time BETWEEN produced_at - INTERVAL 15 MINUTE AND produced_at
         AND measurement NOT IN (
             'vios_network_virtual', 'vios_network_generic', 'vios_storage_physical', 'vios_storage_FC',
             'vios_storage_virtual', 'lpar_storage_vFC', 'lpar_net_virtual'
@@ -27,13 +27,12 @@ recent AS (
 ),
 cells AS (
     SELECT CASE WHEN vios IS NOT NULL THEN 'vios' WHEN lpar IS NOT NULL THEN 'lpar' ELSE 'server' END AS level,
-        servername,
-        coalesce(vios, lpar, '') AS unit_name, sample_time, measurement || '_' || lower(key) AS cell,
+        servername, coalesce(vios, lpar, '') AS unit_name, sample_time, measurement || '_' || lower(key) AS cell,
         nullif(m -> part ->> key, '') AS value
     FROM (SELECT *, unnest(json_keys(m -> part)) AS key FROM (SELECT *, unnest(['tags', 'fields']) AS part FROM recent))
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY level, servername, unit_name, sample_time, cell ORDER BY produced_at DESC, file_id DESC,
-            line_no DESC, part
+        PARTITION BY level, servername, unit_name, sample_time, cell
+        ORDER BY produced_at DESC, file_id DESC, line_no DESC, part
     )
 )
 SELECT level, servername, unit_name, sample_time, count(*)::INT AS cell_count,

@@ -19,8 +19,10 @@ FROM (
     ) AS attribute
     FROM (
         SELECT * EXCLUDE (tags), generate_subscripts(tags, 1) AS place, unnest(tags) AS tag
-        FROM (SELECT * EXCLUDE (file_text),
-            regexp_extract_all(file_text, '<(vdsk|mdsk|node)\s[^>]*>') AS tags FROM dumps)
+        FROM (
+            SELECT * EXCLUDE (file_text), regexp_extract_all(file_text, '<(vdsk|mdsk|node)\s[^>]*>') AS tags
+            FROM dumps
+        )
     )
 )
 WHERE object_id <> ''

@@ -4,8 +4,8 @@ SELECT * FROM (
         collection_timestamp, entity_name, avg(if(counter_name = 'cpu.usage.average', value, value / 100)) AS value
     FROM samples
     JOIN (
-        SELECT DISTINCT vcenter_uuid, vm_moid AS entity_moid, collection_timestamp,
-            config.name AS entity_name FROM vm_polls
+        SELECT DISTINCT vcenter_uuid, vm_moid AS entity_moid, collection_timestamp, config.name AS entity_name
+        FROM vm_polls
     ) USING (vcenter_uuid, entity_moid, collection_timestamp)
     WHERE entity_type = 'vm' AND instance = '' AND counter_name IN ('cpu.usage.average', 'mem.usage.average')
     GROUP BY ALL

@@ -1,8 +1,8 @@
 -- uses: objects, hosts, vms
 WITH tiles AS (
     SELECT scope,
-        (SELECT count(*) FROM objects WHERE vcenter_uuid = scope AND object_type = 'datacenter') AS datacenters, h.*,
-        v.*
+        (SELECT count(*) FROM objects WHERE vcenter_uuid = scope AND object_type = 'datacenter') AS datacenters,
+        h.*, v.*
     FROM (
         SELECT vcenter_uuid AS scope FROM inventory_scans
         UNION SELECT vcenter_uuid FROM host_polls

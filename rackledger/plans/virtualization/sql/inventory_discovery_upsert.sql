@@ -3,8 +3,8 @@ tree AS (
     SELECT *, NULL::VARCHAR AS parent_component_moid FROM scans WHERE object_type = 'vcenter'
     UNION ALL
     SELECT child.*, if(
-        parent.object_type IN ('vcenter', 'datacenter', 'cluster', 'host', 'vm'), parent.moid,
-        parent.parent_component_moid
+        parent.object_type IN ('vcenter', 'datacenter', 'cluster', 'host', 'vm'),
+        parent.moid, parent.parent_component_moid
     )
     FROM tree parent JOIN scans child
         ON child.vcenter_uuid = parent.vcenter_uuid AND child.scanned_at = parent.scanned_at

@@ -11,8 +11,8 @@ members (view_name, vcenter_uuid, moid) AS (
         WHERE entity_type = 'host' OR instance IN ('', '*')
     UNION SELECT 'cluster_metrics_latest', vcenter_uuid, cluster_moid FROM hosts WHERE is_newest
     UNION SELECT 'datacenter_metrics_latest', vcenter_uuid, datacenter_moid FROM hosts WHERE is_newest
-    UNION SELECT object_type || '_latest', vcenter_uuid,
-        moid FROM objects WHERE object_type IN ('cluster', 'datacenter')
+    UNION SELECT object_type || '_latest', vcenter_uuid, moid FROM objects
+        WHERE object_type IN ('cluster', 'datacenter')
 )
 SELECT view_name, 'SUCCESS' AS status, count(moid) AS row_count, count(DISTINCT vcenter_uuid) AS vcenter_count
 FROM (

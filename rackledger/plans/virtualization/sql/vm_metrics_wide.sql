@@ -11,8 +11,7 @@ SELECT vcenter_uuid, entity_moid AS vm_moid, collection_timestamp, max(pool_size
     (avg(value) FILTER (metric = 'disk.read.average') + avg(value) FILTER (metric = 'disk.write.average')) / 1024
         AS disk_total_avg_mbps,
     (avg(value) FILTER (metric = 'net.transmitted.average') + avg(value) FILTER (metric = 'net.received.average'))
-        / 1024
-        AS net_total_avg_mbps,
+        / 1024 AS net_total_avg_mbps,
     avg(value) FILTER (metric = 'datastore.read.average*') AS datastore_read_avg_kbps
 FROM (
     SELECT *, counter_name || instance AS metric,
