@@ -9,7 +9,8 @@ The package is layered; each layer imports only those listed before it:
 ``plans``       the batch jobs, by domain
 ``streaming``   the continuous jobs
 
-``session``, ``folders`` and ``jobs`` serve all layers, and ``cli`` runs a job from the command line.
+``session``, ``folders`` and ``jobs`` serve all layers. On top, ``views`` offers tables and reports to SQL, and ``cli``
+is the command line.
 """
 
 __version__ = "0.1.0"

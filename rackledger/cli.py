@@ -7,14 +7,23 @@ import re
 import typing
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from types import NoneType, UnionType
 
-from rackledger.jobs import Job, all_jobs
+from pyspark.sql import DataFrame, SparkSession
+
+from rackledger.jobs import Job, all_jobs, stores_results
 from rackledger.session import build_session
 from rackledger.sinks.exports import CSV_OPTIONS, JSON_OPTIONS
 from rackledger.sinks.tables import disposable_folders
 from rackledger.sinks.warehouse import Warehouse
+from rackledger.views import query
 
+_FOLDERS = {
+    "landing": "folder of the raw inputs",
+    "warehouse": "folder of the tables and exports",
+    "output": "new folder for the result",
+}
 _SPAN_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 _OUTPUT_OPTIONS = {"parquet": {}, "json": JSON_OPTIONS, "csv": CSV_OPTIONS}
 
@@ -55,44 +64,75 @@ def _options(function: Job) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(function).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
+def _add_folders(command: argparse.ArgumentParser, *names: str, required: bool = True) -> None:
+    for name in names:
+        command.add_argument(f"--{name}", required=required, metavar="DIR", help=_FOLDERS[name])
+
+
+def _add_output_flags(command: argparse.ArgumentParser) -> None:
+    _add_folders(command, "output", required=False)
+    command.add_argument("--format", choices=list(_OUTPUT_OPTIONS), default="parquet", help="format of --output")
+    command.add_argument("--show", type=int, metavar="ROWS", help="print the first rows of the result")
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with a flag for each of its options."""
+    """One subcommand per job, with a flag for each of its options, and two that work on the warehouse as a whole."""
     parser = argparse.ArgumentParser(prog="rackledger", description="Run one job of the infrastructure warehouse.")
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
+    commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+
+    command = commands.add_parser("sql", help="Run Spark SQL over warehouse tables and reports, by their names.")
+    command.set_defaults(run=_run_sql)
+    command.add_argument("text", help="the query")
+    _add_folders(command, "landing", "warehouse", required=False)
+    _add_output_flags(command)
+
+    command = commands.add_parser("disposable_folders", help="Print the warehouse folders that may be deleted.")
+    command.set_defaults(run=_print_disposable_folders)
+    _add_folders(command, "warehouse")
+
     for name, function in all_jobs().items():
         description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(function=function)
-        command.add_argument("--landing", required=True, metavar="DIR", help="folder of the raw inputs")
-        if "warehouse_dir" in inspect.signature(function).parameters:
-            command.add_argument("--warehouse", required=True, metavar="DIR", help="folder of the tables and exports")
-        command.add_argument("--output", metavar="DIR", help="new folder for the job's result")
-        command.add_argument("--format", choices=list(_OUTPUT_OPTIONS), default="parquet", help="format of --output")
-        command.add_argument("--show", type=int, metavar="ROWS", help="print the first rows of the job's result")
+        command.set_defaults(run=partial(_run_job, function))
+        _add_folders(command, *_folder_names(function))
+        _add_output_flags(command)
         for option in _options(function):
             default = dict(option.default) if isinstance(option.default, Mapping) else option.default
             flag, settings = "--" + option.name.replace("_", "-"), _flag_settings(option.annotation)
             command.add_argument(flag, default=default, help="default: %(default)s", **settings)
-    cleanup = commands.add_parser("disposable_folders", help="Print the warehouse folders that may be deleted.")
-    cleanup.add_argument("--warehouse", required=True, metavar="DIR", help="folder of the tables and exports")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line. A report with nowhere else to go is printed."""
-    arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("rackledger").setLevel(logging.INFO)
+def _folder_names(function: Job) -> list[str]:
+    return ["landing", "warehouse"] if stores_results(function) else ["landing"]
 
-    if "function" not in arguments:
-        for folder in disposable_folders(Warehouse(build_session(), arguments.warehouse)):
-            print(folder)
-        return
 
-    folders = [arguments.landing, *([arguments.warehouse] if "warehouse" in arguments else [])]
-    options = {option.name: getattr(arguments, option.name) for option in _options(arguments.function)}
-    result = arguments.function(build_session(), *folders, **options)
+def _run_job(function: Job, spark: SparkSession, arguments: argparse.Namespace) -> None:
+    folders = [getattr(arguments, name) for name in _folder_names(function)]
+    options = {option.name: getattr(arguments, option.name) for option in _options(function)}
+    _deliver(function(spark, *folders, **options), arguments, is_stored=stores_results(function))
+
+
+def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(query(spark, arguments.text, arguments.landing, arguments.warehouse), arguments, is_stored=False)
+
+
+def _print_disposable_folders(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for folder in disposable_folders(Warehouse(spark, arguments.warehouse)):
+        print(folder)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace, is_stored: bool) -> None:
+    """Write or print the result as asked. One that would otherwise go nowhere is printed."""
     if arguments.output:
         result.write.options(**_OUTPUT_OPTIONS[arguments.format]).save(arguments.output, arguments.format)
-    if arguments.show or not (arguments.output or "warehouse" in arguments):
+    if arguments.show or not (arguments.output or is_stored):
         result.show(arguments.show or 20, truncate=False)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command named on the command line."""
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rackledger").setLevel(logging.INFO)
+    arguments.run(build_session(), arguments)

@@ -41,6 +41,11 @@ def all_jobs() -> dict[str, Job]:
     return dict(sorted(_jobs.items()))
 
 
+def stores_results(function: Job) -> bool:
+    """Whether a job writes to a warehouse, rather than only returning rows."""
+    return "warehouse_dir" in inspect.signature(function).parameters
+
+
 def sql_definition(function: Job) -> str | None:
     """What the job returns with its default options, as one DuckDB query over views of the landing tables.
 

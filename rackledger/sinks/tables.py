@@ -3,7 +3,7 @@
 import json
 import secrets
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +37,12 @@ def overlapping(batch: DataFrame, time: str) -> Column:
     return in_days & (F.col(time).between(start, end) | F.col(time).isNull())
 
 
+def _description(warehouse: Warehouse, name: str) -> dict | None:
+    """The declaration and the schema that a series table was last loaded with."""
+    notes = child_names(warehouse.spark, warehouse.path(name), f"{_SCHEMA_NOTE}*")
+    return json.loads(read_note(warehouse.spark, warehouse.path(f"{name}/{notes[-1]}"))) if notes else None
+
+
 def _horizon(warehouse: Warehouse, name: str) -> datetime | None:
     """The instant before which rows have been taken out of a series table, if any were."""
     notes = child_names(warehouse.spark, warehouse.path(name), f"{_HORIZON_NOTE}*")
@@ -88,10 +94,8 @@ class SeriesTable:
 
     def schema(self, warehouse: Warehouse) -> StructType | None:
         """All columns ever loaded, or None before the first load. Keeping them in a note spares merging footers."""
-        notes = child_names(warehouse.spark, warehouse.path(self.name), f"{_SCHEMA_NOTE}*")
-        if not notes:
-            return None
-        return StructType.fromJson(json.loads(read_note(warehouse.spark, f"{warehouse.path(self.name)}/{notes[-1]}")))
+        description = _description(warehouse, self.name)
+        return StructType.fromJson(description["schema"]) if description else None
 
     def keep_from(self, warehouse: Warehouse, cutoff: datetime) -> DataFrame:
         """Publish the table without its rows before ``cutoff``, in one step and without rewriting what stays."""
@@ -108,7 +112,8 @@ class SeriesTable:
                 raise TypeError(f"{self.name}.{field.name} is {stored.dataType}, but the batch has {field.dataType}")
         schema = StructType(list(fields.values()))
         if schema != known:
-            write_note(warehouse.spark, f"{warehouse.path(self.name)}/{_SCHEMA_NOTE}{len(schema):05d}", schema.json())
+            description = json.dumps({"table": asdict(self), "schema": schema.jsonValue()})
+            write_note(warehouse.spark, warehouse.path(f"{self.name}/{_SCHEMA_NOTE}{len(schema):05d}"), description)
         return schema
 
     def _unseen(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -170,9 +175,9 @@ class SnapshotTable:
         """The current version, or None before the first write."""
         versions = warehouse.versions(self.name)
         version = versions.current()
-        if version is None:
+        if not (note := version and versions.note(version)):
             return None
-        schema = StructType.fromJson(json.loads(versions.note(version)))
+        schema = StructType.fromJson(json.loads(note))
         return warehouse.spark.read.schema(schema).parquet(version).selectExpr(*schema.names)
 
     def _publish(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -205,6 +210,13 @@ class InventoryTable:
         return SnapshotTable(self.name).read(warehouse)
 
 
+def open_table(warehouse: Warehouse, name: str) -> DataFrame | None:
+    """The current rows of a table of any kind by its name alone, or None if the name is not that of a table."""
+    if description := _description(warehouse, name):
+        return SeriesTable(**description["table"]).read(warehouse)
+    return SnapshotTable(name).read_if_present(warehouse)
+
+
 def disposable_folders(warehouse: Warehouse) -> Iterator[str]:
     """The folders that no table needs any more: expired days of series, and old versions of the other tables.
 

@@ -47,6 +47,17 @@ def test_a_report_is_printed(land, capsys):
     assert "CRITICAL" in capsys.readouterr().out
 
 
+def test_sql_joins_stored_tables_with_reports(spark, land, warehouse, tmp_path):
+    notes = SeriesTable("notes", ["host_moid"], "time", arrival=["time"], file_format="json")
+    for minute, text in [(5, "arrived later"), (0, "arrived first")]:
+        batch = frame(spark, "host_moid string, time timestamp, text string", [("host-1", at(minute), text)])
+        warehouse.load({notes: batch, SnapshotTable("watched"): batch.select("host_moid"), JsonExport("text"): batch})
+    sql = "SELECT text, cpu_status FROM notes NATURAL JOIN Watched NATURAL JOIN host_capacity_status"
+    landing, output = land(host_polls=[host("host-1"), host("host-2")]), str(tmp_path / "result")
+    cli.main(["sql", sql, "--landing", landing, "--warehouse", warehouse.root, "--output", output])
+    assert rows(spark.read.parquet(output)) == [("arrived first", "OK")]
+
+
 def test_only_expired_days_and_superseded_table_versions_are_disposable(spark, warehouse, capsys):
     table = frame(spark, "time timestamp", [(at(days=-1),), (at(0),)])
     history = SeriesTable("history", ["time"], "time")
