@@ -29,7 +29,7 @@ class TableNotFound(LookupError):
     """The warehouse has no complete version of a table."""
 
 
-def overlapping(batch: DataFrame, time: str) -> Column:
+def _overlapping(batch: DataFrame, time: str) -> Column:
     """A filter for the rows of a series table in the time span of ``batch``, which skips all other folders."""
     earliest, latest = batch.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
     start, end = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (earliest, latest))
@@ -118,7 +118,7 @@ class SeriesTable:
 
     def _unseen(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         if self.time in self.keys or not self.keys:
-            stored = stored.where(overlapping(batch, self.time))
+            stored = stored.where(_overlapping(batch, self.time))
         if not self.keys:
             return batch.exceptAll(stored.select(batch.columns))
         return new_rows(batch, stored, self.keys, self.origin, self.arrival)
