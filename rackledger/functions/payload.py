@@ -18,7 +18,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rackledger.functions import ColumnOrName
 from rackledger.functions.text import snake_case
 from rackledger.functions.times import LAST_EPOCH_SECOND
 
@@ -95,8 +94,8 @@ EPOCH_MILLIS = _epoch_time(1000)
 EPOCH_MICROS = _epoch_time(1)
 TIME_OR_EPOCH_MILLIS = Leaf(f"coalesce({TIME.template}, {EPOCH_MILLIS.template})")
 # Free-form parts of a payload, kept as JSON text or as a map of untyped values.
-JSON_OBJECT = Leaf("IF(startswith(to_json($raw), '{'), to_json($raw), NULL)", raw_type="variant")
-JSON_ARRAY = Leaf("IF(startswith(to_json($raw), '['), to_json($raw), NULL)", raw_type="variant")
+JSON_OBJECT = Leaf("IF(json_object_keys($raw) IS NULL, NULL, $raw)")
+JSON_ARRAY = Leaf("IF(json_array_length($raw) IS NULL, NULL, $raw)")
 TEXT_MAP = Leaf("$raw", raw_type="map<string, string>")
 
 
@@ -152,26 +151,6 @@ def _typed_sql(raw: str, shape: Shape, naming: Naming, depth: int) -> str:
     return f"IF({raw} IS NULL, NULL, named_struct({members}))"
 
 
-# Spark's JSON parsers stop after the first value and ignore what follows it. Parsing ``[<text>, <mark>]`` instead
-# finds the mark in second place only if the text was exactly one value.
-_END_MARK = "end of landed text"
-
-
-def parse_document(text: ColumnOrName) -> Column:
-    """Parse strict JSON once, for any number of ``document_part`` lookups."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-
-def document_part(document: ColumnOrName, path: str, spark_type: str) -> Column:
-    """The part of a parsed document at a dotted ``path`` (empty for all of it), cast to ``spark_type``.
-
-    It is null if the text was not valid JSON as a whole. Members that do not fit the type become null one by one.
-    """
-    steps = "".join(f"['{key}']" for key in path.split(".") if key)
-    is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(document, f"$[0]{steps}", spark_type))
-
-
 def evaluated_once(expression: Column) -> Column:
     """Shield a costly expression, such as a parse, from being copied into every filter that uses its result.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackledger.functions.payload import TEXT_MAP
 from rackledger.functions.text import or_else
 from rackledger.jobs import job
 from rackledger.operators.lookup import broadcast_if_small
@@ -85,5 +86,5 @@ def price_list_cross_check(spark: SparkSession, landing_dir: str) -> DataFrame:
 @job
 def price_field_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Check which columns of the price table are fed by keys that the CRM really sends."""
-    prices = parsed_records(Landing(spark, landing_dir).table("api_pages"), crm.PRICES, "map<string, struct<>>")
+    prices = parsed_records(Landing(spark, landing_dir).table("api_pages"), crm.PRICES, TEXT_MAP)
     return key_coverage(prices.select(F.map_keys("member").alias("keys")), PRICE_COLUMN_KEYS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackledger.functions.payload import document_part, parse_document
+from rackledger.functions.documents import document_part, parse_document
 from rackledger.jobs import job
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.sinks.tables import DATE_COLUMN, SeriesTable
@@ -16,8 +16,8 @@ PAGE_ARCHIVE = SeriesTable("api_page_archive", ["fetched_at", "page_id"], "fetch
 
 def with_body_facts(pages: DataFrame) -> DataFrame:
     """Add the size and the digest of each body, and whether it is one valid JSON object or array."""
-    is_object = document_part("document", "", "struct<>").isNotNull()
-    is_array = document_part("document", "", "array<struct<>>").isNotNull()
+    is_object = document_part("document", "", {}).isNotNull()
+    is_array = document_part("document", "", [{}]).isNotNull()
     facts = {
         "body_bytes": F.octet_length("body").cast("bigint"),
         "body_sha256": F.sha2("body", 256),

@@ -16,7 +16,7 @@ from rackledger.operators.reshape import union_all, union_tagged
 from rackledger.session import cached, checkpointed
 from rackledger.sinks.tables import InventoryTable, SeriesTable, SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
-from rackledger.sources.batches import ARRIVAL, ORIGIN, WHOLE_FILE, batch_records, raw_text, reparsed_records
+from rackledger.sources.batches import ARRIVAL, ORIGIN, WHOLE_FILE, batch_records, reparsed_records
 from rackledger.sources.landing import Landing
 
 Routes = Mapping[str, str]
@@ -60,8 +60,8 @@ def validate(records: DataFrame, routes: Routes) -> DataFrame:
         .when(F.col("record_id").isNull(), "no_id")
         .when(F.col("collection_timestamp").isNull(), "no_time")
     )
-    text_if_rejected = F.when(F.col("reason").isNotNull(), raw_text())
-    return records.withColumn("reason", reason).withColumn("raw_text", text_if_rejected).drop("raw")
+    text_if_rejected = F.when(F.col("reason").isNotNull(), F.col("raw_text"))
+    return records.withColumn("reason", reason).withColumn("raw_text", text_if_rejected)
 
 
 def routed(validated: DataFrame, routes: Routes) -> dict[SeriesTable | InventoryTable, DataFrame]:

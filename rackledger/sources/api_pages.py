@@ -10,16 +10,8 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.functions.payload import (
-    Fields,
-    Naming,
-    document_part,
-    evaluated_once,
-    only_paths,
-    parse_document,
-    raw_type,
-    typed_fields,
-)
+from rackledger.functions.documents import document_part, parse_document
+from rackledger.functions.payload import Fields, Naming, Shape, evaluated_once, only_paths, typed_fields
 from rackledger.functions.text import snake_case
 from rackledger.operators.latest import last_per_key
 from rackledger.operators.reshape import explode_members
@@ -45,14 +37,15 @@ class Envelope:
     marker: str | None = None
     header_path: str | None = None
 
-    def record_list(self, document: str, record_type: str) -> Column:
+    def record_list(self, document: str, record: Shape) -> Column:
         """The page's list, with null for elements that are no objects; null if the page lacks it."""
-        single = F.array(document_part(document, self.path, record_type))
         if self.marker:
-            return F.when(document_part(document, self.marker, "struct<>").isNotNull(), single)
-        listed = document_part(document, self.path, f"array<{record_type}>")
+            is_record = document_part(document, self.marker, {}).isNotNull()
+            return F.when(is_record, F.array(document_part(document, self.path, record)))
+        listed = document_part(document, self.path, [record])
         if self.lone_object:
-            return F.when(document_part(document, self.path, "struct<>").isNotNull(), single).otherwise(listed)
+            is_alone = document_part(document, self.path, {}).isNotNull()
+            return F.when(is_alone, F.array(document_part(document, self.path, record))).otherwise(listed)
         return listed
 
 
@@ -88,20 +81,20 @@ class Endpoint:
         return replace(self, fields=only_paths(self.fields, [self.key, *paths] if self.key else paths))
 
 
-def parsed_records(pages: DataFrame, endpoint: Endpoint, record_type: str) -> DataFrame:
+def parsed_records(pages: DataFrame, endpoint: Endpoint, record: Shape) -> DataFrame:
     """The endpoint's records, still untyped: page columns, ``record_no``, ``member`` and any ``header``."""
     answered = pages.where((F.col("endpoint") == endpoint.name) & (F.col("http_status") == 200))
     documents = answered.select(*PAGE_COLUMNS, evaluated_once(parse_document("body")).alias("document"))
-    parts = {"record_list": endpoint.envelope.record_list("document", record_type)}
+    parts = {"record_list": endpoint.envelope.record_list("document", record)}
     if endpoint.header:
-        parts["header"] = document_part("document", endpoint.envelope.header_path, raw_type(endpoint.header))
+        parts["header"] = document_part("document", endpoint.envelope.header_path, endpoint.header)
     kept = [*PAGE_COLUMNS, "header"] if endpoint.header else PAGE_COLUMNS
     return explode_members(documents.withColumns(parts), kept, "record_list", "record_no")
 
 
 def records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Every record of the endpoint with its page columns, its position ``record_no`` and its typed fields."""
-    return parsed_records(pages, endpoint, raw_type(endpoint.fields)).select(
+    return parsed_records(pages, endpoint, endpoint.fields).select(
         *PAGE_COLUMNS,
         "record_no",
         *typed_fields("header", endpoint.header, endpoint.naming),
@@ -139,7 +132,7 @@ def classify_pages(pages: DataFrame, *endpoints: Endpoint) -> DataFrame:
         names_by_envelope[endpoint.envelope].append(endpoint.name)
     record_list = F.coalesce(
         *(
-            F.when(F.col("endpoint").isin(names), envelope.record_list("document", "struct<>"))
+            F.when(F.col("endpoint").isin(names), envelope.record_list("document", {}))
             for envelope, names in names_by_envelope.items()
         )
     )

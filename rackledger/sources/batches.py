@@ -1,23 +1,15 @@
 """Collector batches: files that hold one JSON array of flat records of mixed kinds, each tagged ``data_type``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.functions.payload import (
-    LONG,
-    TEXT,
-    TIME_OR_EPOCH_MILLIS,
-    Fields,
-    document_part,
-    evaluated_once,
-    parse_document,
-    raw_type,
-    typed_fields,
-)
+from rackledger.functions.documents import document_part, element_texts, parse_document
+from rackledger.functions.payload import LONG, TEXT, TIME_OR_EPOCH_MILLIS, Fields, evaluated_once, typed_fields
 
 WHOLE_FILE = -1
 ARRIVAL = ["landed_at", "file_id", "record_no"]
 ORIGIN = ["source_host", "file_name", *ARRIVAL]
+_FILE = ORIGIN[:-1]
 
 # What routing needs of every record.
 _HEADER: Fields = {"data_type": TEXT, "collection_timestamp": TIME_OR_EPOCH_MILLIS, "id": TEXT, "component_moid": TEXT}
@@ -33,41 +25,36 @@ RECORD_FIELDS: Fields = {
 
 
 def batch_records(files: DataFrame, fields: Fields = RECORD_FIELDS) -> DataFrame:
-    """One typed row per record, with its origin, its ``record_id``, and ``raw`` for the sake of ``raw_text``.
+    """One typed row per record, with its origin, its ``record_id``, and its ``raw_text`` as it was sent.
 
-    A file that is no valid JSON array gives one row with ``record_no`` ``WHOLE_FILE`` and null fields.
+    A file that is no valid JSON array gives one row with ``record_no`` ``WHOLE_FILE``, null fields and its whole text.
     """
-    elements = evaluated_once(document_part("document", "", "array<variant>"))
-    is_bad = F.col("elements").isNull()
+    shape = {**_HEADER, **fields}
+    is_bad = F.col("records").isNull()
+    texts = F.when(is_bad, F.array("file_text")).otherwise(element_texts("file_text", "document", F.size("records")))
     return _typed(
-        files.withColumn("document", parse_document("file_text"))
-        .withColumn("elements", elements)
-        # Only bad files keep their text, or it would travel along with every record.
-        .withColumns({"is_bad": is_bad, "file_text": F.when(is_bad, F.col("file_text"))})
-        .select("*", F.posexplode_outer("elements").alias("position", "element"))
-        .withColumn("record_no", F.when(F.col("is_bad"), WHOLE_FILE).otherwise(F.col("position"))),
-        fields,
+        files.withColumn("document", evaluated_once(parse_document("file_text")))
+        .withColumn("records", evaluated_once(document_part("document", "", [shape])))
+        .withColumns({"is_bad": is_bad, "record": F.coalesce("records", F.array()), "raw_text": texts})
+        # The lists are zipped, or each would travel along whole with every record.
+        .select(*_FILE, "is_bad", F.posexplode_outer(F.arrays_zip("record", "raw_text")).alias("position", "element"))
+        .select(*_FILE, F.expr(f"IF(is_bad, {WHOLE_FILE}, position) AS record_no"), "element.*"),
+        shape,
     )
 
 
-def raw_text() -> Column:
-    """A row of ``batch_records`` as it was sent: a record as JSON, or the text of a bad file."""
-    return F.coalesce(F.to_json("raw.element"), "raw.file_text")
-
-
 def reparsed_records(set_aside: DataFrame, fields: Fields = RECORD_FIELDS) -> DataFrame:
-    """The rows of ``batch_records`` again, from nothing but their origin and a column with their ``raw_text``."""
-    is_file, text = F.col("record_no") == WHOLE_FILE, F.col("raw_text")
-    parts = {"file_text": F.when(is_file, text), "element": F.when(~is_file, F.try_parse_json(text))}
-    return _typed(set_aside.withColumns(parts), fields)
+    """The rows of ``batch_records`` again, from nothing but their origin and their ``raw_text``."""
+    shape = {**_HEADER, **fields}
+    record = F.when(F.col("record_no") != WHOLE_FILE, document_part("document", "", shape))
+    parsed = set_aside.withColumn("document", parse_document("raw_text"))
+    return _typed(parsed.withColumn("record", evaluated_once(record)), shape)
 
 
-def _typed(elements: DataFrame, fields: Fields) -> DataFrame:
-    shape = {**_HEADER, **fields}
+def _typed(records: DataFrame, shape: Fields) -> DataFrame:
     return (
-        elements.withColumn("record", evaluated_once(F.try_variant_get("element", "$", raw_type(shape))))
-        .where(F.col("record").isNotNull() | (F.col("record_no") == WHOLE_FILE))
-        .select(*ORIGIN, *typed_fields("record", shape), F.struct("element", "file_text").alias("raw"))
+        records.where(F.col("record").isNotNull() | (F.col("record_no") == WHOLE_FILE))
+        .select(*ORIGIN, *typed_fields("record", shape), "raw_text")
         .withColumn("record_id", F.coalesce("id", "component_moid"))
         .drop("id", "component_moid")
     )

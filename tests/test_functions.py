@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from rackledger.functions import arrays, payload, text, times, units
+from rackledger.functions import arrays, documents, payload, text, times, units
 from tests.builders import at, frame
 from tests.support import column
 
@@ -54,8 +54,11 @@ def test_leaves_read_what_they_can_and_null_the_rest(spark, leaf, cases):
 def test_a_document_must_be_one_strict_json_value(spark):
     # Deliberately corrupted JSON, made up for the test.
     broken = ['{"a": [1]', '{"a": [1]} x', '{"a": [1]}{"a": [2]}', '{"a": [1]},{}', "{'a': [1]}", "", None]
-    part = payload.document_part(payload.parse_document("x"), "a", "array<int>")
-    assert mapped(spark, "string", [' {"a": [1]}\n', *broken], part) == [[1], *[None] * len(broken)]
+    broken += ['{"a": [1], "a": [1]} x', '{"a": [1], "a": [NaN]}', '"{\\"a\\": [1]}"']
+    table = frame(spark, "no int, x string", list(enumerate([' {"a": [1]}\n', '{"a": [0], "a": [1]}', *broken])))
+    parsed = table.withColumn("document", documents.parse_document("x"))
+    parts = parsed.withColumn("part", documents.document_part("document", "a", [payload.TEXT]))
+    assert column(parts, "part", order_by="no") == [["1"], ["1"], *[None] * len(broken)]
 
 
 def test_shapes_can_be_cut_down_at_any_depth():
