@@ -11,7 +11,17 @@ from rackledger.plans.storage.block import volume_pools
 from rackledger.session import cached, checkpointed
 from rackledger.sinks.tables import SeriesTable, SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
-from rackledger.sources.iostat import COUNTERS, DUMP, NODE, dump_objects, parse_dumps, valid_dumps, with_name_parts
+from rackledger.sources.iostat import (
+    COUNTERS,
+    DUMP,
+    NODE,
+    check_dumps,
+    counted_files,
+    dump_objects,
+    parse_dumps,
+    valid_dumps,
+    with_name_parts,
+)
 from rackledger.sources.landing import Landing
 
 LATEST_DELTAS = SnapshotTable("iostat_latest_deltas", replace_by=NODE)
@@ -91,14 +101,17 @@ def volume_rates(dumps: DataFrame) -> DataFrame:
 def iostat_latest_deltas(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Difference the counters of each node's two newest dumps, and replace that node's stored deltas with them.
 
-    Malformed and misnamed files are set aside.
+    Every file is checked, and malformed and misnamed ones are set aside. Objects are read from the chosen ones only.
     """
-    parsed = parse_dumps(Landing(spark, landing_dir).files("iostat"))
-    rejected = parsed.where("problem IS NOT NULL").select(
+    files = Landing(spark, landing_dir).files("iostat")
+    checked = check_dumps(files)
+    rejected = checked.where("problem IS NOT NULL").select(
         *REJECTED_DUMPS.keys, "source_host", "file_name", "problem", "file_text"
     )
-    with cached(parsed):
-        batches = {LATEST_DELTAS: latest_deltas(valid_dumps(parsed)), REJECTED_DUMPS: rejected}
+    with cached(checked):
+        chosen = broadcast_if_small(at_two_newest_times(counted_files(checked), NODE).select("file_id"))
+        dumps = parse_dumps(files.join(chosen, "file_id", "left_semi")).select(*DUMP, "objects")
+        batches = {LATEST_DELTAS: latest_deltas(dumps), REJECTED_DUMPS: rejected}
         return Warehouse(spark, warehouse_dir).load(batches)[LATEST_DELTAS]
 
 

@@ -19,6 +19,9 @@ COUNTERS = COMMON_COUNTERS + VOLUME_COUNTERS
 # Kinds of dump: volumes, managed disks, drives and nodes.
 _FILE_NAME = r"^(Nv|Nm|Nd|Nn)_stats_(.+)_(\d{6}_\d{6})\z"
 
+# The attributes of a start tag. Comments and the like match too, with no attributes, so that tags inside them do not.
+_START_TAG = r"""(?s)<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>|<(?:[\w.-]++:)?%s\s((?:[^"'/>]++|"[^"]*+"|'[^']*+')*+)"""
+_COPY = "copied_object"
 _XML_OPTIONS = {"columnNameOfCorruptRecord": "damaged", "ignoreSurroundingSpaces": "false"}
 
 
@@ -29,38 +32,55 @@ def with_name_parts(files: DataFrame) -> DataFrame:
     return files.withColumns({"dump_kind": kind, "node": node, "dump_time": time})
 
 
-def parse_dumps(files: DataFrame, counters: list[str] = COUNTERS) -> DataFrame:
-    """Add the parts of the file name, the dump's ``objects`` and a ``problem``: ``misnamed``, ``malformed`` or null.
+def check_dumps(files: DataFrame) -> DataFrame:
+    """Add the parts of the file name and a ``problem``: ``misnamed``, ``malformed`` or null.
 
     Only files with a problem keep their text.
     """
+    return _parsed(files, F.col("file_text"), "damaged string").drop("xml")
+
+
+def parse_dumps(files: DataFrame, counters: list[str] = COUNTERS) -> DataFrame:
+    """Like ``check_dumps``, with the dump's ``objects``: the elements of its kind at any depth, in document order."""
+    tag = F.when(F.col("dump_kind") == "Nv", "vdsk").when(F.col("dump_kind") == "Nn", "node").otherwise("mdsk")
+    found = F.regexp_extract_all("file_text", F.format_string(_START_TAG, tag), 1)
+    # A schema can name elements at fixed depths only, so a childless copy of each is put at the end of the root.
+    copies = F.concat(F.lit(f"<{_COPY} "), F.array_join(found, f"/><{_COPY} "), F.lit("/>"))
+    with_copies = F.replace("file_text", _closing_tag("file_text"), F.concat(copies, _closing_tag("file_text")))
     attributes = ", ".join(f"_{name}: string" for name in ("id", "idx", "cluster_id", *counters))
-    xml_type = ", ".join(f"{tag} array<struct<{attributes}>>" for tag in ("vdsk", "mdsk", "node")) + ", damaged string"
-    kind = F.col("dump_kind")
-    objects = F.when(kind == "Nv", F.col("xml.vdsk")).when(kind == "Nn", F.col("xml.node")).otherwise(F.col("xml.mdsk"))
+    parsed = _parsed(files, with_copies, f"{_COPY} array<struct<{attributes}>>, damaged string")
+    return parsed.withColumn("objects", F.col("xml")[_COPY]).drop("xml")
+
+
+def _parsed(files: DataFrame, text: Column, xml_type: str) -> DataFrame:
     well_formed = F.col("xml").isNotNull() & F.col("xml.damaged").isNull() & _ends_with_its_root("file_text")
-    problem = F.when(F.col("dump_time").isNull(), "misnamed").when(~well_formed, "malformed")
     return (
         with_name_parts(files)
-        .select("*", evaluated_once(F.from_xml("file_text", xml_type, _XML_OPTIONS)).alias("xml"))
-        .withColumns({"objects": objects, "problem": problem})
+        .select("*", evaluated_once(F.from_xml(text, xml_type, _XML_OPTIONS)).alias("xml"))
+        .withColumn("problem", F.when(F.col("dump_time").isNull(), "misnamed").when(~well_formed, "malformed"))
         .withColumn("file_text", F.when(F.col("problem").isNotNull(), F.col("file_text")))
-        .drop("xml")
     )
 
 
+def _closing_tag(xml: str) -> Column:
+    return F.concat(F.lit("</"), F.regexp_extract(xml, r"<([^?!\s/>]+)", 1), F.lit(">"))
+
+
 def _ends_with_its_root(xml: str) -> Column:
     """Whether only comments follow the root element. Spark's parser stops at its end and would not notice more."""
-    closing_tag = F.concat(F.lit("</"), F.regexp_extract(xml, r"<([^?!\s/>]+)", 1), F.lit(">"))
-    tail = F.substring_index(xml, ">", -1)
+    closing_tag, tail = _closing_tag(xml), F.substring_index(xml, ">", -1)
     after_root = F.substr(xml, F.instr(xml, closing_tag) + F.length(closing_tag))
     return F.when(F.contains(xml, closing_tag), after_root).otherwise(tail).rlike(r"(?s)^(\s++|<!--.*?-->)*+\z")
 
 
 def valid_dumps(parsed: DataFrame) -> DataFrame:
-    """One row per dump with its ``objects``. Of a dump that was delivered several times, the last file counts."""
-    sound = parsed.where("problem IS NULL").select(*DUMP, "file_id", "objects")
-    return last_per_key(sound, DUMP, ["file_id"]).drop("file_id")
+    """One row per dump with the ``objects`` of its file in ``counted_files``."""
+    return counted_files(parsed, "objects").drop("file_id")
+
+
+def counted_files(checked: DataFrame, *columns: str) -> DataFrame:
+    """One row per dump with its ``file_id``. Of a dump that was delivered several times, the last sound file counts."""
+    return last_per_key(checked.where("problem IS NULL").select(*DUMP, "file_id", *columns), DUMP, ["file_id"])
 
 
 def dump_objects(dumps: DataFrame, counters: list[str] = COUNTERS) -> DataFrame:

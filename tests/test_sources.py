@@ -2,10 +2,13 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from rackledger.functions.payload import INT, TEXT
 from rackledger.sources.api_pages import classify_pages, records, records_per_run
-from rackledger.sources.batches import batch_records, raw_text, reparsed_records
-from rackledger.sources.endpoints import ALL_ENDPOINTS, assets, itsm, storage
+from rackledger.sources.batches import batch_records, reparsed_records
+from rackledger.sources.endpoints import ALL_ENDPOINTS, assets, hmc, itsm, redfish, storage
 from rackledger.sources.iostat import dump_objects, parse_dumps, valid_dumps
 from rackledger.sources.landing import Landing
 from rackledger.sources.measurements import measurement_lines
@@ -57,10 +60,57 @@ def test_batch_records_survive_the_trip_through_their_raw_text(spark, land):
         (0, "a", "1", "2", None),
         (2, None, "m", None, 4),
     ]
-    set_aside = parsed.withColumn("raw_text", raw_text()).drop("raw")
-    raw_texts = column(set_aside, "raw_text", order_by="record_no")
+    raw_texts = column(parsed, "raw_text", order_by="record_no")
     assert [raw_texts[0], *map(json.loads, raw_texts[1:])] == ['[{"id": "cu', content[0], content[2]]
-    assert_same_rows(reparsed_records(set_aside).drop("raw"), parsed.drop("raw"))
+    assert_same_rows(reparsed_records(parsed), parsed)
+
+
+def test_batch_records_keep_their_exact_text_and_the_last_of_repeated_keys(spark, land):
+    exact = ['{"z": 1.50,\n "id": "],{\\"", "a": [1e2, {}]}', '{ "id": "first", "id": "last" }']
+    deep = '{"id":"deep","x":' + "[" * 40 + "]" * 40 + "}"
+    text = f' [ {exact[0]} , 7, "a, b",null,{exact[1]}, {deep}, {{"id":"after"}} ]\n'
+    parsed = batch_records(Landing(spark, land(landed_files=[site_file("batch", text)])).files("batch"))
+    assert rows(parsed, "record_no", "record_id", "raw_text") == [
+        (0, '],{"', exact[0]),
+        (4, "last", exact[1]),
+        (5, "deep", deep),
+        (6, "after", '{"id":"after"}'),
+    ]
+    assert_same_rows(reparsed_records(parsed), parsed)
+
+
+def test_a_repeated_key_spoils_nothing_and_its_last_value_wins(spark, land):
+    vms = '{"results": [{"id": 1, "tags": [7, {"name": "a"}], "site": "{x"}, [], {"id": 0, "x": 1, "x": 1, "id": 2}]}'
+    server = '{"Chassis": {}, "SystemUsage": {"CPUUtil": 1, "CPUUtil": 2}}'
+    landing = land(api_pages=[page("netbox/vms", [], body=vms), page("redfish/server", {}, body=server)])
+    pages = Landing(spark, landing).table("api_pages")
+    found = records(pages, assets.VMS).selectExpr("record_no", "vm_id", "tags.name", "site IS NULL")
+    assert rows(found) == [(0, 1, [None, "a"], True), (2, 2, None, True)]
+    assert rows(records(pages, redfish.SERVERS), "system_usage") == [([("CPUUtil", "2")],)]
+
+
+@pytest.mark.parametrize(
+    "endpoint", [assets.DEVICES, hmc.LPARS, itsm.INCIDENTS, storage.SWITCH_PORTS, storage.POOLS], ids=lambda e: e.name
+)
+def test_a_page_that_fits_no_variant_gives_the_same_records(spark, test_data, endpoint):
+    pages = Landing(spark, str(test_data / "sf0.001")).table("api_pages")
+    with_repeat = F.regexp_replace("body", r'^([\s\[]*\{)\s*"', '$1"unknown": 1, "unknown": 2, "')
+    expected = records(pages, endpoint).toArrow()
+    assert expected.num_rows > 0
+    assert_same_rows(records(pages.withColumn("body", with_repeat), endpoint), expected)
+
+
+def test_a_page_with_a_huge_value_is_read(spark, land):
+    content = [{"UserId": 1, "FullName": "x" * 21_000_000}, {"UserId": 2}]
+    pages = Landing(spark, land(api_pages=[page("itsm/users", content)])).table("api_pages")
+    assert rows(records(pages, itsm.USERS).select("user_id", F.length("full_name"))) == [(1, 21_000_000), (2, None)]
+
+
+@pytest.mark.slow
+def test_a_huge_list_is_read(spark, land):
+    content = [{"UserId": number, "unknown": "x" * 100_000} for number in range(1420)]
+    pages = Landing(spark, land(api_pages=[page("itsm/users", content)])).table("api_pages")
+    assert rows(records(pages, itsm.USERS), "user_id") == [(number,) for number in range(1420)]
 
 
 def test_text_blocks_take_any_line_ends_and_colons_in_values(spark, land):
@@ -112,6 +162,14 @@ def test_dump_objects_have_their_own_counters_under_the_id_of_their_kind(spark,
     assert rows(dump_objects(dumps), "object_id", "ro", "rl") == expected
 
 
+def test_dump_objects_are_found_at_any_depth_in_document_order(spark, land):
+    elements = """
+        <vdsk id="a" ro="1"/><group><inner><vdsk id='a' ro="2"><vdsk id="b/>" ro="3" /></vdsk></inner></group>
+        <!-- <vdsk id="comment"/> --><note><![CDATA[<vdsk id="text"/>]]></note><vdsks id="other"/><mdsk id="other"/>"""
+    dumps = valid_dumps(parse_dumps(Landing(spark, land(landed_files=[dump(elements, 0)])).files("iostat")))
+    assert rows(dump_objects(dumps), "object_id", "ro") == [("a", 2), ("b/>", 3)]
+
+
 def test_payloads_can_be_landed_as_plain_files(spark, tmp_path):
     contents = {
         "files/batch/site a/first.json": [record("kind", "1")],
