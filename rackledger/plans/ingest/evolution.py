@@ -1,22 +1,32 @@
 """Loading every source whose metric names are data, and listing the columns that its tables have grown."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.text import metric_name
-from rackledger.functions.times import QUARTER_HOUR
 from rackledger.jobs import job
 from rackledger.operators.reshape import union_all
 from rackledger.plans.facilities.network import INTERFACES, interface_items
 from rackledger.plans.facilities.power_strips import PDU_TABLES, pdu_components
-from rackledger.plans.power_systems.wide_tables import UNIT_TABLES, recent_lines, unit_rows
-from rackledger.session import checkpointed, concurrently
+from rackledger.plans.power_systems.wide_tables import (
+    ADAPTER_TABLES,
+    UNIT_TABLES,
+    adapter_rows,
+    placed_lines,
+    unit_rows,
+)
+from rackledger.session import cached, checkpointed, concurrently
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sinks.wide_tables import WideTables, collect_metrics
 from rackledger.sources.landing import Landing
 from rackledger.sources.measurements import measurement_lines
 
 NETWORK_TABLES = WideTables("network_wide", ["interface"], INTERFACES.keys, INTERFACES.time)
+# Every readable measurement line, however old. The tables that these are modelled on take only the recent ones.
+UNIT_HISTORY = replace(UNIT_TABLES, name="hmc_history")
+ADAPTER_HISTORY = replace(ADAPTER_TABLES, name="hmc_history")
 
 
 def interface_metrics(polls: DataFrame) -> DataFrame:
@@ -35,14 +45,17 @@ def metric_table_schema_evolution(spark: SparkSession, landing_dir: str, warehou
     """
     landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
     polls = landing.table("monitor_polls")
+    lines = placed_lines(measurement_lines(landing.files("measurements")))
     families = {
         PDU_TABLES: pdu_components(polls),
         NETWORK_TABLES: interface_metrics(polls),
-        UNIT_TABLES: unit_rows(recent_lines(measurement_lines(landing.files("measurements")), QUARTER_HOUR)),
+        UNIT_HISTORY: unit_rows(lines),
+        ADAPTER_HISTORY: adapter_rows(lines),
     }
 
     def load(family: WideTables) -> DataFrame:
         warehouse.load(family.batches(warehouse, checkpointed(families[family])))
         return family.column_report(warehouse)
 
-    return union_all(concurrently(spark, load, families))
+    with cached(lines):
+        return union_all(concurrently(spark, load, families))

@@ -38,13 +38,15 @@ REJECTED_LINES = SeriesTable("hmc_rejected_lines", ["landed_at", *LINE], "landed
 
 
 def recent_lines(lines: DataFrame, lookback: timedelta) -> DataFrame:
-    """The lines that count, with their ``level`` and their lower-case ``servername`` and ``unit_name``.
+    """The ``placed_lines`` that name a server and lie on a full minute within ``lookback`` of their file's time."""
+    is_recent = leading_up_to("time", "produced_at", lookback) & (F.unix_seconds("time") % 60 == 0)
+    return placed_lines(lines.where(is_recent)).where("servername IS NOT NULL")
 
-    They name a server and lie on a full minute within ``lookback`` of the time their file was produced.
-    """
+
+def placed_lines(lines: DataFrame) -> DataFrame:
+    """All readable lines, with their ``level`` and their lower-case ``servername`` and ``unit_name``."""
     server, vios, lpar = (F.lower(TEXT.of(f"tags['{tag}']")) for tag in ("servername", "viosname", "lparname"))
-    is_recent = leading_up_to("time", "produced_at", lookback) & (F.unix_seconds("time") % 60 == 0)
-    return lines.where(F.col("readable") & server.isNotNull() & is_recent).select(
+    return lines.where("readable").select(
         "produced_at",
         *LINE,
         "measurement",
@@ -57,20 +59,20 @@ def recent_lines(lines: DataFrame, lookback: timedelta) -> DataFrame:
     )
 
 
-def unit_rows(recent: DataFrame) -> DataFrame:
+def unit_rows(placed: DataFrame) -> DataFrame:
     """One row per server, VIOS or LPAR and time. Each ``<measurement>_<key>`` holds what its last line says."""
     cells = (
-        recent.where(~F.col("measurement").isin(ADAPTER_MEASUREMENTS))
+        placed.where(~F.col("measurement").isin(ADAPTER_MEASUREMENTS))
         .select("*", F.col("level").alias("kind"), F.posexplode("entries").alias("entry_no", "entry"))
         .withColumns({"metric": F.concat_ws("_", "measurement", F.lower("entry.key")), "value": F.col("entry.value")})
     )
     return collect_metrics(cells, ["kind", *UNIT_SAMPLE], order=["produced_at", *LINE, "entry_no"])
 
 
-def adapter_rows(recent: DataFrame) -> DataFrame:
+def adapter_rows(placed: DataFrame) -> DataFrame:
     """One row per adapter line, with its tags and fields under lower-case keys."""
     cells = (
-        recent.where(F.col("measurement").isin(ADAPTER_MEASUREMENTS))
+        placed.where(F.col("measurement").isin(ADAPTER_MEASUREMENTS))
         .select("*", F.col("measurement").alias("kind"), F.posexplode("entries").alias("entry_no", "entry"))
         .withColumns({"metric": F.lower("entry.key"), "value": F.col("entry.value")})
         .where(~F.col("metric").isin("servername", "viosname", "lparname"))

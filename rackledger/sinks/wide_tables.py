@@ -3,17 +3,20 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rackledger.functions.payload import BOOLEAN, DOUBLE, TEXT
+from rackledger.functions.payload import BOOLEAN, DOUBLE, LONG, TEXT, Leaf
 from rackledger.operators.reshape import union_tagged
 from rackledger.sinks.tables import DATE_COLUMN, SeriesTable
 from rackledger.sinks.warehouse import Warehouse
 
 OVERFLOW_COLUMN = "other_metrics"
 
-_LEAF_BY_TYPE = {"double": DOUBLE, "boolean": BOOLEAN, "string": TEXT}
+# From 2^53 on, a double would round a whole number.
+_IS_LONG_NUMBER = rf"($raw RLIKE r'^\s*[+-]?\d+(\.0*)?\s*$' AND abs(try_cast($raw AS DOUBLE)) >= {2**53})"
+_EXACT_DOUBLE = Leaf(f"IF(length($raw) > 15 AND {_IS_LONG_NUMBER}, NULL, {DOUBLE.template})")
+_LEAF_BY_TYPE = {"double": _EXACT_DOUBLE, "bigint": LONG, "boolean": BOOLEAN, "string": TEXT}
 
 
 def collect_metrics(cells: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,15 +32,15 @@ def collect_metrics(cells: DataFrame, keys: Sequence[str], order: Sequence[str])
 class WideTables:
     """A family of series tables, one per kind, with a column per metric.
 
-    A new column is numeric or boolean if most of its first values are, else text, and keeps that type. No value is
-    lost: one that does not fit its column's type, and one of a metric that cannot have a column because its name is
-    unusable or the table is full, goes into the map ``other_metrics``.
+    There is no limit on the number of columns. A new one is numeric or boolean if most of its first values are, else
+    text, and keeps that type. Numbers are doubles, unless they are all whole and some too large for a double to hold.
+    No value is lost: one that does not fit its column's type, and one whose name is no valid or free column name, goes
+    into the map ``other_metrics`` as it was sent.
 
     Attributes:
         name: The prefix of the tables' names.
         details: Fixed columns besides the keys.
         text_kinds: Kinds whose columns are always text, such as those with versions and serial numbers.
-        max_columns: How many metric columns a table may grow to.
     """
 
     name: str
@@ -46,7 +49,6 @@ class WideTables:
     time: str
     details: Sequence[str] = ()
     text_kinds: Collection[str] = ()
-    max_columns: int = 400
 
     def table(self, kind: str) -> SeriesTable:
         """The table of one kind."""
@@ -65,8 +67,7 @@ class WideTables:
         """
         columns = {kind: self.metric_columns(warehouse, kind) for kind in self.kinds}
         for metric in self._new_metrics(rows, columns):
-            if len(columns[metric.kind]) < self.max_columns:
-                columns[metric.kind][metric.name] = "string" if metric.kind in self.text_kinds else metric.type
+            columns[metric.kind][metric.name] = "string" if metric.kind in self.text_kinds else metric.type
         return {self.table(kind): self._spread(rows.where(F.col("kind") == kind), columns[kind]) for kind in columns}
 
     def column_report(self, warehouse: Warehouse) -> DataFrame:
@@ -94,17 +95,17 @@ class WideTables:
         return [*self.keys, *self.details, OVERFLOW_COLUMN, DATE_COLUMN]
 
     def _new_metrics(self, rows: DataFrame, columns: dict[str, dict[str, str]]) -> list[Row]:
-        """Metrics that have values but no column yet, most frequent first; at most ``max_columns`` per kind."""
+        """Metrics that have values but no column yet: one row for each column that the schemas are about to gain."""
         # Column names are not case-sensitive, so of several spellings only one gets the column.
         identity = "lower(kind || '/' || name)"
         taken = ", ".join(f"'{kind}/{name}'" for kind in columns for name in (*columns[kind], *self._reserved)).lower()
+        needs_long = (F.sum("doubles") < F.sum("numbers")) & (F.sum("longs") == F.sum("numbers"))
         metric_type = (
-            F.when(F.sum("numbers") * 2 >= F.sum("filled"), "double")
+            F.when(F.sum("numbers") * 2 >= F.sum("filled"), F.when(needs_long, "bigint").otherwise("double"))
             .when(F.sum("booleans") * 2 >= F.sum("filled"), "boolean")
             .otherwise("string")
         )
-        by_frequency = Window.partitionBy("kind").orderBy(F.desc("filled"), "name")
-        return (
+        return sorted(
             rows.where(F.col("kind").isin(list(self.kinds)))
             .select("kind", F.explode("metrics").alias("name", "value"))
             .where("value != ''")
@@ -112,14 +113,13 @@ class WideTables:
             .agg(
                 F.count("*").alias("filled"),
                 F.count(DOUBLE.of("value")).alias("numbers"),
+                F.count(_EXACT_DOUBLE.of("value")).alias("doubles"),
+                F.count(LONG.of("value")).alias("longs"),
                 F.count(BOOLEAN.of("value")).alias("booleans"),
             )
-            .where(F.col("name").rlike(r"^\w{1,200}\z") & F.expr(f"{identity} NOT IN ({taken})"))
+            .where(F.col("name").rlike(r"^\w+\z") & F.expr(f"{identity} NOT IN ({taken})"))
             .groupBy("kind", F.expr(identity))
-            .agg(F.min("name").alias("name"), metric_type.alias("type"), F.sum("filled").alias("filled"))
-            .withColumn("place", F.row_number().over(by_frequency))
-            .where(F.col("place") <= self.max_columns)
-            .sortWithinPartitions("place")
+            .agg(F.min("name").alias("name"), metric_type.alias("type"))
             .collect()
         )
 
