@@ -29,6 +29,17 @@ def new_rows(
     return batch.join(known, conflict, "left_anti")
 
 
+def missing_copies(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where rows with equal ``keys`` are exact copies: as many of each as ``batch`` has more than are stored."""
+    key = F.struct(*keys).alias("_key")
+    known = stored.groupBy(key).agg(F.count("*").alias("_stored"))
+    keyed = batch.select("*", key)
+    short = keyed.groupBy("_key").agg(F.count("*").alias("_offered")).join(known, "_key").where("_offered > _stored")
+    copy_no = F.explode(F.sequence(F.col("_stored") + 1, "_offered"))
+    added = keyed.join(short, "_key").dropDuplicates(["_key"]).withColumn("_copy_no", copy_no)
+    return keyed.join(known, "_key", "left_anti").select(batch.columns).union(added.select(batch.columns))
+
+
 def upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Current state after a batch: per key, the row with the greatest ``version`` wins whole, and absent keys stay.
 

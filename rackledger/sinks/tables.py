@@ -2,9 +2,10 @@
 
 import json
 import secrets
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql.types import StructType
 from rackledger.folders import child_names, exists, read_note, write_note
 from rackledger.functions.times import utc_date
 from rackledger.operators.latest import first_per_key
-from rackledger.operators.merge import new_rows, upsert
+from rackledger.operators.lookup import broadcast_if_small
+from rackledger.operators.merge import missing_copies, new_rows, upsert
 from rackledger.session import cached
 from rackledger.sinks.exports import JSON_OPTIONS
 from rackledger.sinks.warehouse import Warehouse
@@ -53,16 +55,17 @@ def _horizon(warehouse: Warehouse, name: str) -> datetime | None:
 class SeriesTable:
     """An append-only table with one folder per UTC date. Stored rows win, so loading a batch again adds nothing.
 
-    A batch must not repeat a key. It may bring new columns: they are added to the table's schema, and older rows read
-    as null in them.
+    A batch may bring new columns: they are added to the table's schema, and older rows read as null in them.
 
     Attributes:
-        keys: What identifies a row; empty for a table that keeps exact repeats. If ``time`` is among them, only the
-            time span of a batch is searched for its keys.
+        keys: What identifies a row. If ``time`` is among them, only the time span of a batch is searched for its keys.
         time: The timestamp that decides a row's folder.
         origin: For keys that may be incomplete; see ``new_rows``.
         arrival: For batches that may be loaded out of order. A row that arrived before the stored one is appended
-            too, and takes its place when the table is read.
+            too, and takes its place when the table is read. Such keys are listed in a side table, so that reading
+            has to compare their rows only.
+        keeps_repeats: Rows with one key are exact copies, and as many are stored as any one batch had. Otherwise a
+            batch must not repeat a key.
         file_format: ``parquet`` or ``json``.
     """
 
@@ -71,6 +74,7 @@ class SeriesTable:
     time: str
     origin: Sequence[str] = ()
     arrival: Sequence[str] = ()
+    keeps_repeats: bool = False
     file_format: str = "parquet"
 
     def write(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -82,9 +86,26 @@ class SeriesTable:
             self._append(warehouse, batch)
         else:
             with cached(batch):
-                self._append(warehouse, self._unseen(batch, self._scan(warehouse, schema)))
+                stored = self._possible_matches(batch, self._scan(warehouse, schema))
+                if self.arrival:
+                    self._list_contested_keys(warehouse, batch, stored)
+                self._append(warehouse, self._unseen(batch, stored))
         return self._current(warehouse, schema)
 
+    def without_stored(self, warehouse: Warehouse, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``rows`` for whose ``keys``, a part of the table's own that includes its time, nothing is stored yet."""
+        if self.schema(warehouse) is None:
+            return rows
+        stored = self.read(warehouse, with_expired=True).where(_overlapping(rows, self.time))
+        return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+
+    def day_digests(self, warehouse: Warehouse, until: date) -> dict[date, int]:
+        """For each day on disk up to ``until``, a digest of its file names, which changes whenever rows are added."""
+        spark, folder, prefix = warehouse.spark, warehouse.path(self.name), f"{DATE_COLUMN}="
+        days = (date.fromisoformat(name[len(prefix) :]) for name in child_names(spark, folder, f"{prefix}????-??-??"))
+        files = {day: child_names(spark, f"{folder}/{prefix}{day}") for day in days if day <= until}
+        return {day: zlib.crc32(" ".join(names).encode()) for day, names in files.items()}
+
     def read(self, warehouse: Warehouse, with_expired: bool = False) -> DataFrame:
         """The table's rows with their ``collection_date``; on request also the expired ones that are still on disk."""
         schema = self.schema(warehouse)
@@ -116,13 +137,32 @@ class SeriesTable:
             write_note(warehouse.spark, warehouse.path(f"{self.name}/{_SCHEMA_NOTE}{len(schema):05d}"), description)
         return schema
 
+    def _possible_matches(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+        if self.time in self.keys:
+            return stored.where(_overlapping(batch, self.time))
+        if self.time in self.origin:
+            has_whole_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
+            return stored.where(has_whole_key | _overlapping(batch, self.time))
+        return stored
+
     def _unseen(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        if self.time in self.keys or not self.keys:
-            stored = stored.where(_overlapping(batch, self.time))
-        if not self.keys:
-            return batch.exceptAll(stored.select(batch.columns))
+        if self.keeps_repeats:
+            return missing_copies(batch, stored, self.keys)
         return new_rows(batch, stored, self.keys, self.origin, self.arrival)
 
+    @property
+    def _contested(self) -> "SeriesTable":
+        return SeriesTable(f"{self.name}_contested_keys", self.keys, self.time)
+
+    def _list_contested_keys(self, warehouse: Warehouse, batch: DataFrame, stored: DataFrame) -> None:
+        """They are listed before their rows are appended, so a reader finds one row per key wherever a load stops."""
+        key, arrival = F.struct(*self.keys), F.struct(*self.arrival)
+        known = stored.select(key.alias("_key"), arrival.alias("_arrival"))
+        earlier = batch.join(known, (key == F.col("_key")) & (arrival < F.col("_arrival")), "left_semi")
+        keys = earlier.select(*dict.fromkeys([*self.keys, self.time]))
+        if not keys.isEmpty():
+            warehouse.write(self._contested, keys)
+
     def _append(self, warehouse: Warehouse, rows: DataFrame) -> None:
         # An attempt number of its own keeps this write from committing the leftovers of one that was killed.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
@@ -137,7 +177,12 @@ class SeriesTable:
         rows = self._scan(warehouse, schema)
         if horizon := _horizon(warehouse, self.name):
             rows = rows.where((F.col(DATE_COLUMN) >= horizon.date()) & (F.col(self.time) >= horizon))
-        return first_per_key(rows, self.keys, self.arrival) if self.arrival else rows
+        if not self.arrival or self._contested.schema(warehouse) is None:
+            return rows
+        contested = broadcast_if_small(self._contested.read(warehouse).select(F.struct(*self.keys).alias("_key")))
+        is_listed = F.struct(*self.keys) == F.col("_key")
+        winners = first_per_key(rows.join(contested, is_listed, "left_semi"), self.keys, self.arrival)
+        return rows.join(contested, is_listed, "left_anti").unionByName(winners)
 
     def _format_options(self) -> dict[str, str]:
         return JSON_OPTIONS if self.file_format == "json" else {}

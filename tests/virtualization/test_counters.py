@@ -1,6 +1,7 @@
 """Counter statistics, and the tables that polls and counters are loaded into."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 from rackledger.plans.virtualization import collection, counters, metrics, retention
 from rackledger.plans.virtualization.counters import CPU_USAGE, MEMORY_USAGE
@@ -92,3 +93,15 @@ def test_retention_archives_once_and_catches_late_rows(spark, land, warehouse):
     assert retain(late) == [(date(2025, 6, 22), "archived", 1), *expected]
     assert rows(retention.PERF_HISTORY.read(warehouse), "sample_values") == [([2],)]
     assert [folder[-10:] for folder in disposable_folders(warehouse)] == ["2025-06-22", "2025-06-28"]
+
+
+def test_retention_reads_an_archived_day_again_only_if_it_has_grown(spark, land, warehouse):
+    def retain(*days):
+        landing = land(perf_series=[series("vm-1", CPU_USAGE, [1], day * 1440 + minute) for day, minute in days])
+        result = retention.perf_history_retention(spark, landing, warehouse.root, as_of=at(0), keep=timedelta(days=1))
+        return rows(result, "collection_date", "series_rows")
+
+    retain((-9, 0), (-3, 0))
+    for file in Path(warehouse.path("perf_history")).glob("collection_date=2025-06-22/part-*"):
+        file.write_text("deliberately corrupted for the test")
+    assert retain((-3, 15)) == [(date(2025, 6, 22), 1), (date(2025, 6, 28), 2)]
