@@ -4,11 +4,12 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rackledger.sinks.database import Database
 from rackledger.sinks.exports import BlockExport, CsvExport, JsonBatchExport, JsonExport
-from rackledger.sinks.tables import InventoryTable, SeriesTable, SnapshotTable, TableNotFound
+from rackledger.sinks.tables import InventoryTable, SeriesTable, SnapshotTable, TableNotFound, open_table
 from rackledger.sinks.wide_tables import WideTables
 from tests.builders import at, frame
 from tests.support import assert_same_rows, exported_json, exported_text, rows
@@ -58,8 +59,18 @@ def test_an_earlier_arrival_takes_the_place_of_a_stored_row(spark, warehouse):
     assert rows(stored, "value") == [(3,)]
 
 
-def test_a_table_without_keys_keeps_repeats_but_not_reloads(spark, warehouse):
-    table = SeriesTable("readings", (), "time", file_format="json")
+def test_only_keys_that_came_out_of_order_are_compared_on_reading(spark, warehouse):
+    table = SeriesTable("readings", ["key", "time"], "time", arrival=["value"])
+    for batch in ([("a", at(0), 5), (None, at(0), 5)], [("a", at(0), 6), ("b", at(0), 6)]):
+        stored = warehouse.write(table, readings(spark, *batch))
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+    stored = warehouse.write(table, readings(spark, (None, at(0), 1)))
+    assert rows(stored, "key", "value") == [(None, 1), ("a", 5), ("b", 6)]
+    assert rows(open_table(warehouse, "readings_contested_keys"), "key") == [(None,)]
+
+
+def test_a_table_can_keep_repeats_but_not_reloads(spark, warehouse):
+    table = SeriesTable("readings", ["key", "time"], "time", keeps_repeats=True, file_format="json")
     reading = ("", at(microseconds=1), None)
     warehouse.write(table, readings(spark, reading))
     assert rows(warehouse.write(table, readings(spark, reading, reading)), "key", "time", "value") == [reading] * 2
@@ -155,10 +166,21 @@ def test_wide_tables_grow_typed_columns_and_lose_no_value(spark, warehouse):
     ]
 
 
-def test_a_full_wide_table_keeps_further_metrics_in_its_map(spark, warehouse):
-    tables = WideTables("wide", ["x"], ["time"], "time", max_columns=2)
-    stored = load_metrics(spark, warehouse, tables, 0, {"a": "1", "b": "2", "c": "3"})
-    assert stored == [{"a": 1.0, "b": 2.0, "other_metrics": {"c": "3"}}]
+def test_every_metric_gets_a_column_however_many_there_are(spark, warehouse):
+    tables = WideTables("wide", ["x"], ["time"], "time")
+    values = {f"m{number}": number for number in range(450)} | {"long" * 100: 7}
+    stored = load_metrics(spark, warehouse, tables, 0, {name: str(value) for name, value in values.items()})
+    assert stored == [values | {"other_metrics": {}}]
+    assert tables.column_report(warehouse).where("filled_rows = 1").count() == 451
+
+
+def test_wide_tables_never_round_a_whole_number(spark, warehouse):
+    tables, large = WideTables("wide", ["x"], ["time"], "time"), 2**53 + 1
+    load_metrics(spark, warehouse, tables, 0, {"octets": str(large), "watts": "1.5"})
+    assert load_metrics(spark, warehouse, tables, 1, {"octets": "0.5", "watts": str(large)}) == [
+        {"octets": large, "watts": 1.5, "other_metrics": {}},
+        {"octets": None, "watts": None, "other_metrics": {"octets": "0.5", "watts": str(large)}},
+    ]
 
 
 def test_a_database_takes_each_key_once(spark):
@@ -168,3 +190,18 @@ def test_a_database_takes_each_key_once(spark):
     stored = database.insert_new("things", frame(spark, "id bigint, name string", values[1:]), ["id"], "id")
     assert rows(stored) == values
     assert spark.read.jdbc(database.url, "things").count() == 3
+
+
+def test_rows_that_a_retried_task_sends_twice_are_inserted_once(spark, monkeypatch):
+    database, send = Database(Database.in_memory_url(spark)), DataFrameWriter.jdbc
+
+    def send_twice(writer, url, table, mode, options):
+        for _ in range(2 if mode == "append" else 1):
+            send(writer, url, table, mode, options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", send_twice)
+    things = frame(spark, "id bigint, name string", [(1, "a"), (2, "b")])
+    database.insert_new("things", things, ["id"], "id")
+    assert rows(spark.read.jdbc(database.url, "things")) == [(1, "a"), (2, "b")]
+    with pytest.raises(Exception, match="duplicate key"):
+        send(things.write, database.url, "things", "append")
