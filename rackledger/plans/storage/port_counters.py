@@ -1,8 +1,10 @@
 """Cumulative switch-port counters turned into changes from poll to poll."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackledger.functions.arrays import member_count
+from rackledger.functions.text import or_else
 from rackledger.functions.times import utc_date
 from rackledger.functions.units import rounded_ratio
 from rackledger.jobs import job
@@ -18,7 +20,26 @@ PORT_POLL = ["switch_host", "port_name", "collection_timestamp"]
 READING = [*PORT_POLL, *SAN_COUNTERS]
 CHANGES = [*PORT_POLL, "time_difference_seconds", *(f"{counter}_delta" for counter in SAN_COUNTERS)]
 
-PORT_STATISTICS = SeriesTable("san_port_statistics", PORT_POLL, "collection_timestamp")
+# Of two rows for one reading, the one paired with the closer poll counts, and then the one that found its port there.
+PAIRING = ["poll_gap_micros", "is_unpaired"]
+
+PORT_STATISTICS = SeriesTable("san_port_statistics", PORT_POLL, "collection_timestamp", arrival=PAIRING)
+
+_NO_EARLIER_POLL = 2**63 - 1
+
+
+def paired_readings(readings: DataFrame) -> DataFrame:
+    """Each distinct reading with the port's counters in the switch's ``previous`` poll, and the time since then."""
+    distinct = readings.select(READING).dropDuplicates(PORT_POLL)
+    paired = with_predecessor(distinct, SWITCH, "port_name", "collection_timestamp", SAN_COUNTERS, polls=readings)
+    elapsed, is_unpaired = F.unix_micros("collection_timestamp") - F.unix_micros("previous_time"), F.isnull("previous")
+    return paired.withColumns(
+        {
+            "time_difference_seconds": F.when(is_unpaired, 0.0).otherwise(rounded_ratio(elapsed, 1_000_000)),
+            "poll_gap_micros": or_else(elapsed, _NO_EARLIER_POLL),
+            "is_unpaired": is_unpaired,
+        }
+    )
 
 
 def port_deltas(readings: DataFrame) -> DataFrame:
@@ -27,12 +48,8 @@ def port_deltas(readings: DataFrame) -> DataFrame:
     A null counter counts as 0. One that fell was reset and gives 0, as do all counters of a port that was absent from
     the previous poll.
     """
-    distinct = readings.select(READING).dropDuplicates(PORT_POLL)
-    paired = with_predecessor(distinct, SWITCH, "port_name", "collection_timestamp", SAN_COUNTERS, polls=readings)
-    elapsed = F.unix_micros("collection_timestamp") - F.unix_micros("previous_time")
-    seconds = F.when(F.col("previous").isNotNull(), rounded_ratio(elapsed, 1_000_000)).otherwise(0.0)
-    return paired.withColumn("time_difference_seconds", seconds).selectExpr(
-        *READING, "time_difference_seconds", *(f"{_growth(name)} AS {name}_delta" for name in SAN_COUNTERS)
+    return paired_readings(readings).selectExpr(
+        *READING, *PAIRING, "time_difference_seconds", *(f"{_growth(name)} AS {name}_delta" for name in SAN_COUNTERS)
     )
 
 
@@ -41,45 +58,64 @@ def _growth(counter: str) -> str:
     return f"IF(previous IS NULL, 0, greatest({change}, 0))"
 
 
-def preceding_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """The stored readings of the polls that come right before those in ``readings``.
-
-    That is usually each switch's last stored poll, but not after a load that stopped halfway or for a late poll.
-    """
+def neighbouring_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """The stored readings of the polls in ``readings``, and of those right before and right after them."""
     new_polls = readings.select(SWITCH_POLL).distinct()
     sequence = with_previous_time(stored.select(SWITCH_POLL).union(new_polls), SWITCH, "collection_timestamp")
-    return rows_at(stored, sequence.join(new_polls, SWITCH_POLL).select(*SWITCH, "previous_time").toDF(*SWITCH_POLL))
+    pair = F.array("previous_time", "collection_timestamp")
+    touched = sequence.select(*SWITCH, pair.alias("pair"), F.explode(pair).alias("collection_timestamp"))
+    polls = touched.join(new_polls, SWITCH_POLL).select(*SWITCH, F.explode("pair").alias("collection_timestamp"))
+    return rows_at(stored, polls.distinct())
+
+
+def append_readings(warehouse: Warehouse, table: SeriesTable, readings: DataFrame) -> DataFrame:
+    """Store readings with their changes, and return the table. Polls, and parts of polls, may come in any order.
+
+    A late reading gives the stored one after it a closer predecessor, and that one's new row supersedes its old one.
+    """
+    readings = readings.select(READING)
+    if table.schema(warehouse) is not None:
+        readings = readings.union(neighbouring_readings(table.read(warehouse).select(READING), readings))
+    return warehouse.write(table, port_deltas(readings))
 
 
 @job
 def san_port_deltas(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append switch-port counters with their changes, continuing from the last stored poll of each switch."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    readings = Landing(spark, landing_dir).table("san_port_counters").select(READING)
-    if PORT_STATISTICS.schema(warehouse) is not None:
-        readings = readings.union(preceding_readings(PORT_STATISTICS.read(warehouse).select(READING), readings))
-    return warehouse.write(PORT_STATISTICS, port_deltas(readings)).select(CHANGES)
+    readings = Landing(spark, landing_dir).table("san_port_counters")
+    return append_readings(Warehouse(spark, warehouse_dir), PORT_STATISTICS, readings).select(CHANGES)
 
 
 @job
 def san_port_health_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Total the traffic and the link errors of each switch port per UTC day, to find failing links.
 
-    A change counts for the day of the poll that saw it. The peak is the highest mean rate between two polls.
+    A change counts for the day of the poll that saw it. It is known only if both polls read the counter and it did not
+    fall; otherwise the interval is left out of that counter's total and of its rate, and is counted as incomplete.
+    The peak is the highest mean rate between two polls.
     """
+
+    def sum_of_known(one: Column, other: Column) -> Column:
+        return F.coalesce(one + other, one, other)
+
+    def rate(change: Column, base: Column) -> Column:
+        return F.try_divide(F.sum(F.when(base.isNotNull(), change)), F.sum(F.when(change.isNotNull(), base)))
+
     seconds = F.col("time_difference_seconds")
-    octets = F.col("in_octets_delta").cast("double") + F.col("out_octets_delta")
-    frames = F.sum(F.col("in_frames_delta").cast("double") + F.col("out_frames_delta"))
-    errors = {name: F.sum(f"{name}_delta") for name in SAN_COUNTERS if not name.endswith(("_octets", "_frames"))}
+    known = {c: F.expr(f"IF({c} >= previous.{c}, try_subtract({c}, previous.{c}), NULL)") for c in SAN_COUNTERS}
+    received, sent = known["in_octets"].cast("double"), known["out_octets"].cast("double")
+    frames = known["in_frames"].cast("double") + known["out_frames"]
+    errors = [name for name in SAN_COUNTERS if not name.endswith(("_octets", "_frames"))]
     return (
-        port_deltas(Landing(spark, landing_dir).table("san_port_counters"))
+        paired_readings(Landing(spark, landing_dir).table("san_port_counters"))
         .where(seconds > 0)
         .groupBy("switch_host", "port_name", utc_date("collection_timestamp").alias("usage_date"))
         .agg(
             F.count("*").alias("intervals"),
-            (F.sum(octets) / F.sum(seconds)).alias("avg_bytes_per_second"),
-            F.max(octets / seconds).alias("peak_bytes_per_second"),
-            *(count.alias(name) for name, count in errors.items()),
-            F.try_divide(errors["crc_errors"] * 1e6, frames).alias("crc_errors_per_million_frames"),
+            F.count_if(member_count(F.array(*known.values())) < len(known)).alias("incomplete_intervals"),
+            sum_of_known(rate(received, seconds), rate(sent, seconds)).alias("avg_bytes_per_second"),
+            F.max(sum_of_known(received, sent) / seconds).alias("peak_bytes_per_second"),
+            *(F.zeroifnull(F.sum(known[name])).alias(name) for name in errors),
+            rate(known["crc_errors"] * 1e6, frames).alias("crc_errors_per_million_frames"),
         )
     )

@@ -1,15 +1,17 @@
 """Counter samples summarized in tumbling windows as they arrive."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.arrays import total
 from rackledger.functions.times import QUARTER_HOUR, floor_time, shifted
 from rackledger.jobs import job
 from rackledger.plans.virtualization.counters import WHOLE_ENTITY, timed_samples
-from rackledger.sinks.tables import DATE_COLUMN, SeriesTable
+from rackledger.session import cached
+from rackledger.sinks.tables import DATE_COLUMN, SeriesTable, SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.streaming.runner import run_stream
@@ -17,39 +19,62 @@ from rackledger.streaming.runner import run_stream
 WINDOW = ["vcenter_uuid", "entity_moid", "counter_id", "instance", "interval_start"]
 
 PERF_WINDOWS = SeriesTable("perf_windows", WINDOW, "interval_start")
+# The state of the stream: the samples of the windows that are not stored yet. It is a table rather than state behind a
+# watermark, because a watermark follows one clock, and a single sample timed in the future would close every window.
+OPEN_WINDOWS = SnapshotTable("perf_open_windows")
 
 
-def window_stats(series: DataFrame, size: timedelta, lateness: timedelta) -> DataFrame:
-    """A stream of raw statistics per entity, counter, instance and window, each emitted once and then forgotten.
-
-    A sample counts if it landed no more than ``lateness`` after its window's end. A window is emitted when a counted
-    sample at least ``lateness`` past its end has been seen.
-    """
-    if lateness % size:
-        raise ValueError("the lateness must be a whole number of windows")
+def counted_samples(series: DataFrame, size: timedelta, lateness: timedelta) -> DataFrame:
+    """Each ``sample`` with its window and ``landed_at``, if it landed within ``lateness`` of the window's end."""
     sample = F.struct("sample_timestamp", "collection_timestamp", "series_no", "sample_no", "value")
-    values = F.col("values")
     return (
         timed_samples(series)
         .fillna(WHOLE_ENTITY, "instance")
         .withColumn("interval_start", floor_time("sample_timestamp", size))
         .where(F.col("landed_at") <= shifted("interval_start", size + lateness))
-        # The watermark follows window starts, not sample times, so an open window still takes its earliest samples.
-        .withWatermark("interval_start", f"{(size + lateness).total_seconds()} seconds")
-        .groupBy(WINDOW)
-        # A set drops repeated rows before the shuffle and needs no state of its own for that. It is as large as the
-        # number of samples that one counter of one device yields in one window.
-        .agg(F.sort_array(F.collect_set(sample))["value"].alias("values"))
-        .select(
-            *WINDOW,
-            F.size(values).cast("bigint").alias("sample_count"),
-            (total(values) / F.size(values)).alias("value_avg"),
-            F.array_min(values).alias("value_min"),
-            F.array_max(values).alias("value_max"),
-            F.element_at(values, 1).alias("value_first"),
-            F.element_at(values, -1).alias("value_last"),
-        )
+        .select(*WINDOW, "landed_at", sample.alias("sample"))
+    )
+
+
+def window_stats(windows: DataFrame) -> DataFrame:
+    """The raw statistics of each window's ``samples``, which are in order."""
+    values = F.col("samples.value")
+    return windows.select(
+        *WINDOW,
+        F.size(values).cast("bigint").alias("sample_count"),
+        (total(values) / F.size(values)).alias("value_avg"),
+        F.array_min(values).alias("value_min"),
+        F.array_max(values).alias("value_max"),
+        F.element_at(values, 1).alias("value_first"),
+        F.element_at(values, -1).alias("value_last"),
+    )
+
+
+def load_samples(warehouse: Warehouse, samples: DataFrame, lifetime: timedelta) -> None:
+    """Add a batch to the open windows, append those that have closed, and only then forget them.
+
+    A window closes ``lifetime`` after its start, once both clocks say so: a sample is that new, which completes the
+    window, and an arrival is newer, so that no sample can count for it any more. The newest sample and the newest
+    arrival are always in an open window, so the clocks need no state of their own.
+    """
+    if (remembered := OPEN_WINDOWS.read_if_present(warehouse)) is not None:
+        samples = samples.union(remembered.select(*WINDOW, "landed_at", F.explode("samples")))
+    # A set drops repeats before the shuffle. It is as large as what one counter of one device yields in one window.
+    windows = samples.groupBy(WINDOW).agg(
+        F.max("landed_at").alias("landed_at"), F.sort_array(F.collect_set("sample")).alias("samples")
     )
+    with cached(windows):
+        newest_sample, newest_arrival = _clocks(windows)
+        end = shifted("interval_start", lifetime)
+        is_closed = (end <= newest_sample) & (end < newest_arrival)
+        warehouse.write(PERF_WINDOWS, window_stats(windows.where(is_closed)))
+        warehouse.write(OPEN_WINDOWS, windows.where(~is_closed))
+
+
+def _clocks(windows: DataFrame) -> list[Column]:
+    times = F.array_max("samples.sample_timestamp"), F.col("landed_at")
+    newest = windows.agg(*(F.max(F.unix_micros(time)) for time in times)).first()
+    return [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in newest]
 
 
 @job
@@ -63,8 +88,15 @@ def stream_perf_windows(
     max_files_per_batch: int | None = None,
     poll_interval: timedelta | None = None,
 ) -> DataFrame:
-    """Summarize arriving counter samples in quarter-hour windows, each appended once when it is complete."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    windows = window_stats(Landing(spark, landing_dir).stream("perf_series", max_files_per_batch), size, lateness)
-    run_stream(windows, warehouse, PERF_WINDOWS.name, PERF_WINDOWS.write, poll_interval)
-    return PERF_WINDOWS.read(warehouse).drop(DATE_COLUMN)
+    """Summarize arriving counter samples in quarter-hour windows, each appended once when it is complete.
+
+    A window is complete when a counted sample at least ``lateness`` past its end has been seen. If that sample was
+    timed ahead of its own arrival, punctual samples may still follow: the window is then returned, but not stored yet.
+    """
+    warehouse, lifetime = Warehouse(spark, warehouse_dir), size + lateness
+    samples = counted_samples(Landing(spark, landing_dir).stream("perf_series", max_files_per_batch), size, lateness)
+    run_stream(samples, warehouse, PERF_WINDOWS.name, partial(load_samples, lifetime=lifetime), poll_interval)
+    still_open = OPEN_WINDOWS.read(warehouse)
+    newest_sample, _ = _clocks(still_open)
+    complete = window_stats(still_open.where(shifted("interval_start", lifetime) <= newest_sample))
+    return PERF_WINDOWS.read(warehouse).drop(DATE_COLUMN).unionByName(complete)

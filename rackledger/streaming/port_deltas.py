@@ -1,22 +1,32 @@
 """Switch-port counter changes as polls arrive."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.jobs import job
-from rackledger.operators.latest import latest_snapshot
+from rackledger.operators.latest import latest_snapshot, rows_at
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.ordering import with_greatest_before
-from rackledger.plans.storage.port_counters import CHANGES, PORT_POLL, READING, SWITCH, SWITCH_POLL, port_deltas
+from rackledger.plans.storage.port_counters import (
+    CHANGES,
+    PORT_POLL,
+    PORT_STATISTICS,
+    READING,
+    SWITCH,
+    SWITCH_POLL,
+    append_readings,
+    port_deltas,
+)
 from rackledger.session import checkpointed
-from rackledger.sinks.tables import SeriesTable, SnapshotTable
+from rackledger.sinks.tables import SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.streaming.runner import run_stream
 
-PORT_CHANGES = SeriesTable("san_port_changes", PORT_POLL, "collection_timestamp")
+PORT_CHANGES = replace(PORT_STATISTICS, name="san_port_changes")
 # The state of the stream: the last accepted poll of each switch. It is a table of port rows rather than keyed stream
 # state, which would pass all rows of a switch through one task.
 LAST_POLLS = SnapshotTable("san_port_last_polls")
@@ -40,6 +50,16 @@ def accepted_readings(readings: DataFrame, remembered: DataFrame) -> DataFrame:
     return distinct.join(broadcast_if_small(accepted.select(SWITCH_POLL)), SWITCH_POLL, "left_semi")
 
 
+def complete_accepted_polls(warehouse: Warehouse, readings: DataFrame) -> None:
+    """Add the ports that a batch brings for polls which an earlier batch has accepted."""
+    stored = rows_at(PORT_CHANGES.read(warehouse).select(PORT_POLL), readings.select(SWITCH_POLL).distinct())
+    accepted = stored.select(SWITCH_POLL).distinct()
+    further = readings.select(READING).join(accepted, SWITCH_POLL, "left_semi").join(stored, PORT_POLL, "left_anti")
+    further = checkpointed(further)
+    if not further.isEmpty():
+        append_readings(warehouse, PORT_CHANGES, further)
+
+
 def load_polls(warehouse: Warehouse, readings: DataFrame) -> None:
     """Append the changes of one batch, and only then remember its last polls.
 
@@ -49,9 +69,13 @@ def load_polls(warehouse: Warehouse, readings: DataFrame) -> None:
     remembered = LAST_POLLS.read_if_present(warehouse)
     if remembered is None:
         remembered = readings.select(READING).limit(0)
+    else:
+        complete_accepted_polls(warehouse, readings)
+        same_polls = readings.join(remembered.select(SWITCH_POLL).distinct(), SWITCH_POLL, "left_semi")
+        remembered = remembered.unionByName(same_polls.select(READING)).dropDuplicates(PORT_POLL)
     polls = checkpointed(accepted_readings(readings, remembered).unionByName(remembered))
     changes = port_deltas(polls).join(remembered, PORT_POLL, "left_anti")
-    warehouse.write(PORT_CHANGES, changes.select(CHANGES))
+    warehouse.write(PORT_CHANGES, changes)
     warehouse.write(LAST_POLLS, latest_snapshot(polls, SWITCH))
 
 
@@ -66,7 +90,7 @@ def stream_port_deltas(
 ) -> DataFrame:
     """Compute switch-port counter changes as polls arrive, remembering each switch's previous poll.
 
-    A poll must land in one file. One that arrives after a newer poll of its switch is dropped.
+    A poll that begins to arrive after a newer poll of its switch is dropped. Its rows may span any number of files.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     readings = Landing(spark, landing_dir).stream("san_port_counters", max_files_per_batch)

@@ -16,16 +16,16 @@ from rackledger.streaming.runner import run_stream
 
 VERSION = ["ticket_id", "last_updated"]
 COLUMNS = [*VERSION, "status_name", "priority_name", "subject"]
+ARRIVAL = ["landed_at", "page_id", "record_no"]
 
 # The table is its own memory of what has been emitted. Unlike stream state behind a watermark it never forgets, so no
 # delivery is too late, and a batch looks up only the days that it touches.
-TICKET_VERSIONS = SeriesTable("itsm_incident_versions", VERSION, "last_updated")
+TICKET_VERSIONS = SeriesTable("itsm_incident_versions", VERSION, "last_updated", arrival=ARRIVAL)
 
 
 def load_versions(warehouse: Warehouse, incidents: DataFrame) -> None:
-    """Append the first arrival of each version that is not stored yet."""
-    first_arrivals = first_per_key(incidents, VERSION, ["landed_at", "page_id", "record_no"])
-    warehouse.write(TICKET_VERSIONS, first_arrivals.select(COLUMNS))
+    """Append the first arrival of each version, unless the table has it from the same or an earlier arrival."""
+    warehouse.write(TICKET_VERSIONS, first_per_key(incidents.select(*COLUMNS, *ARRIVAL), VERSION, ARRIVAL))
 
 
 @job

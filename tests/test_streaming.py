@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from rackledger.jobs import sql_definition
 from rackledger.streaming.collector_ingest import collector_stream_ingest
-from rackledger.streaming.perf_windows import stream_perf_windows
+from rackledger.streaming.perf_windows import OPEN_WINDOWS, PERF_WINDOWS, stream_perf_windows
 from rackledger.streaming.port_deltas import LAST_POLLS, stream_port_deltas
 from rackledger.streaming.runner import run_stream
 from rackledger.streaming.ticket_versions import stream_ticket_versions
@@ -96,9 +96,39 @@ def test_a_window_takes_samples_up_to_its_lateness_and_is_emitted_when_complete(
     assert rows(result, "interval_start", "sample_count", "value_first", "value_last") == [(at(0), 2, 3, 1)]
 
 
-def test_the_lateness_must_fit_the_windows(spark, land):
-    with pytest.raises(ValueError, match="whole number of windows"):
-        stream_perf_windows(spark, land(), lateness=timedelta(minutes=20))
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_a_sample_from_the_future_costs_no_other_its_place(spark, land, warehouse, max_files):
+    def sample(moid, minute, value, landed):
+        return series(moid, "cpu.usage.average", [value], window_start=at(minute), landed_at=at(landed))
+
+    landing = land(perf_series=[sample("vm-ahead", 600, 0, landed=1)])
+    for delivery in ([sample("vm-1", 5, 1, landed=16)], [sample("vm-1", 10, 3, 35), sample("vm-1", 20, 9, landed=36)]):
+        land(landing, perf_series=delivery)
+    lateness = timedelta(minutes=20)
+    result = stream_perf_windows(spark, landing, warehouse.root, lateness=lateness, max_files_per_batch=max_files)
+    assert rows(result, "entity_moid", "interval_start", "value_avg") == [("vm-1", at(0), 2.0), ("vm-1", at(15), 9.0)]
+    assert rows(PERF_WINDOWS.read(warehouse), "interval_start") == [(at(0),)]
+    assert rows(OPEN_WINDOWS.read(warehouse), "interval_start") == [(at(15),), (at(600),)]
+
+
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_polls_may_span_files(spark, land, warehouse, max_files):
+    landing = land(san_port_counters=[port_reading("p", 0, 10), port_reading("p", 15, 11)])
+    for delivery in ([port_reading("q", 0, 20), port_reading("q", 15, 22)], [port_reading("q", 30, 25)]):
+        land(landing, san_port_counters=delivery)
+    result = stream_port_deltas(spark, landing, warehouse.root, max_files_per_batch=max_files)
+    assert rows(result, "port_name", "in_octets_delta") == [("p", 0), ("p", 1), ("q", 0), ("q", 2), ("q", 3)]
+
+
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_a_version_keeps_its_first_arrival_whichever_file_is_read_first(spark, land, warehouse, max_files):
+    def delivery(status, minute):
+        incident = {"TicketId": 1, "LastUpdatedDate": at(0).isoformat(), "StatusName": status}
+        return [page("itsm/incidents", [incident], minute)]
+
+    landing = land(land(api_pages=delivery("later", 30)), api_pages=delivery("first", 0))
+    result = stream_ticket_versions(spark, landing, warehouse.root, max_files_per_batch=max_files)
+    assert rows(result, "status_name") == [("first",)]
 
 
 def test_an_overtaken_poll_is_dropped_and_only_the_last_poll_is_remembered(spark, land, warehouse):
