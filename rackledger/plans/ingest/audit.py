@@ -29,6 +29,8 @@ _FEEDS = {
     "api_pages": ("endpoint", "source_host", "fetched_at"),
     "landed_files": ("'files/' || file_kind", "source_host", "produced_at"),
 }
+# SQL for whether a row delivered anything, for the tables that record failures too.
+_IS_GOOD = {"api_pages": "problem IS NULL", "landed_files": "file_text != ''"}
 
 
 @job
@@ -76,16 +78,25 @@ def batch_type_histogram(
 def collector_freshness(spark: SparkSession, landing_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show for every source of every feed how long it has been silent, its longest gap, and how late its runs land.
 
-    A run has landed with its last row. Runs after ``as_of`` are left out.
+    A run has landed with its last row. It is good unless all its pages failed or all its files are empty, and silence
+    is measured from the last good run, so a source that sends only errors does not look fresh; one that never had a
+    good run is silent since its first. Runs after ``as_of`` are left out.
     """
     landing = Landing(spark, landing_dir)
     feed = ["feed", "source"]
+    tables = {table: landing.table(table) for table in _FEEDS}
+    tables["api_pages"] = classify_pages(tables["api_pages"], *ALL_ENDPOINTS)
+    columns = [*feed, "run_time", "landed_at", "is_good"]
     deliveries = union_all(
-        landing.table(table).selectExpr(f"{name} AS feed", f"{source} AS source", f"{time} AS run_time", "landed_at")
-        for table, (name, source, time) in _FEEDS.items()
+        rows.selectExpr(*_FEEDS[table], "landed_at", _IS_GOOD.get(table, "true")).toDF(*columns)
+        for table, rows in tables.items()
     )
-    past = deliveries.where(F.col("run_time") <= as_of)
-    runs = checkpointed(past.groupBy(*feed, "run_time").agg(F.max("landed_at").alias("landed_at")))
+    runs = checkpointed(
+        deliveries.where(F.col("run_time") <= as_of)
+        .groupBy(*feed, "run_time")
+        .agg(F.max("landed_at").alias("landed_at"), F.bool_or("is_good").alias("is_good"))
+    )
+    last_good_run = F.max(F.when(F.col("is_good"), F.col("run_time")))
     delay = minutes_between("run_time", "landed_at")
     return (
         with_greatest_before(runs, feed, ["run_time"], "run_time", "previous_run")
@@ -93,7 +104,8 @@ def collector_freshness(spark: SparkSession, landing_dir: str, *, as_of: datetim
         .agg(
             F.count("*").alias("runs"),
             F.max("run_time").alias("last_run"),
-            minutes_between(F.max("run_time"), F.lit(as_of)).alias("silent_minutes"),
+            last_good_run.alias("last_good_run"),
+            minutes_between(F.coalesce(last_good_run, F.min("run_time")), F.lit(as_of)).alias("silent_minutes"),
             F.max(minutes_between("previous_run", "run_time")).alias("longest_gap_minutes"),
             F.avg(delay).alias("avg_delay_minutes"),
             F.max(delay).alias("max_delay_minutes"),

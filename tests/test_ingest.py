@@ -69,7 +69,31 @@ def test_the_histogram_has_zeros_for_expected_types(spark, land):
 def test_freshness_shows_silence_gaps_and_delay(spark, land):
     readings = [port_reading("p", -1440, 0), port_reading("p", 0, 0), port_reading("q", 0, 0, landed_at=at(9))]
     result = audit.collector_freshness(spark, land(san_port_counters=readings), as_of=at(45))
-    assert rows(result) == [("san_port_counters", "sw", 2, at(0), 45.0, 1440.0, 5.0, 9.0)]
+    assert rows(result) == [("san_port_counters", "sw", 2, at(0), at(0), 45.0, 1440.0, 5.0, 9.0)]
+
+
+def test_a_source_that_sends_only_errors_is_not_fresh(spark, land):
+    pages = [page("itsm/users", []), page("itsm/users", [], 15, http_status=503), page("itsm/users", None, 30)]
+    pages += [page("itsm/users", [], minute, http_status=401, source_host="never") for minute in (5, 40)]
+    result = audit.collector_freshness(spark, land(api_pages=pages), as_of=at(45))
+    assert rows(result, "last_run", "last_good_run", "silent_minutes") == [(at(30), at(0), 45.0), (at(40), None, 40.0)]
+
+
+def test_the_page_audit_puts_each_page_in_one_class(spark, land):
+    pages = [
+        page("itsm/users", [{"UserId": 1}, {"UserId": 1}, None, {}]),
+        page("itsm/users", [], body='{"value": [{"UserId": 1}, {"UserId": 2, "x": 1, "x": 1}]}'),
+        page("itsm/users", [], 15),
+        page("itsm/users", [{}], 30, http_status=None),
+        page("itsm/users", [], 30, body='{"value": [{'),
+        page("san/ports", {"name": "alone"}),
+        page("san/ports", [], source_host="down", http_status=500),
+    ]
+    assert rows(audit.api_page_audit(spark, land(api_pages=pages))) == [
+        ("itsm/users", "source", 5, 3, 1, 1, 3, 5, at(15)),
+        ("san/ports", "down", 1, 1, 1, 0, 0, 0, None),
+        ("san/ports", "source", 1, 1, 0, 0, 1, 1, at(0)),
+    ]
 
 
 def test_the_archive_keeps_every_body_as_it_came(spark, land, warehouse):
@@ -102,3 +126,15 @@ def test_a_new_metric_adds_a_column_without_touching_old_files(spark, land, ware
     ]
     assert rows(outlets.read(warehouse), "watts", "power_factor") == [(5.0, None), (6.0, 0.9)]
     assert old_files and all(file.read_bytes() == content for file, content in old_files.items())
+
+
+def test_schema_evolution_takes_every_readable_measurement_line(spark, land):
+    lines = [
+        {"measurement": "server_memory", "time": at(days=-3, seconds=7).isoformat(), "fields": {"total": 1}},
+        {"measurement": "vios_storage_FC", "time": at(0).isoformat(), "tags": {"viosname": "v"}, "fields": {"read": 2}},
+    ]
+    landing = land(landed_files=[site_file("measurements", "\n".join(map(repr, lines)))])
+    assert rows(evolution.metric_table_schema_evolution(spark, landing), "table_name", "column_name") == [
+        ("hmc_history_server", "server_memory_total"),
+        ("hmc_history_vios_storage_fc", "read"),
+    ]
