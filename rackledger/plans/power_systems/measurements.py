@@ -20,6 +20,8 @@ MEASUREMENT_LINES = JsonExport("hmc_measurements")
 
 # One is the sum of two other metrics and the other is a list of names, so neither makes a field.
 REDUNDANT_KEYS = ("transmittedBytes", "bridgedAdapters")
+# Kinds that few servers have. They are written as lines, but are not part of the returned table of values.
+EXPORT_ONLY = ("server_physicalProcessorPool", "server_sharedMemoryPool", "server_sriov", "server_HEAport")
 
 
 def _server_objects() -> dict[str, Column]:
@@ -141,7 +143,8 @@ def hmc_measurement_extract(spark: SparkSession, landing_dir: str, warehouse_dir
     Warehouse(spark, warehouse_dir).load(
         {MEASUREMENT_LINES: as_lines(measured), **set_aside(MEASUREMENT_LINES.name, pages, hmc.SERVERS, hmc.LPARS)}
     )
-    return measured.select(
+    returned = measured.where(~F.col("measurement").isin(*EXPORT_ONLY))
+    return returned.select(
         "page_id",
         "sample_time",
         "measurement",

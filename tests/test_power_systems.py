@@ -25,6 +25,28 @@ def test_a_server_page_is_read_up_to_its_third_error(spark, land):
     assert rows(result, "page_id", "sample_no", "vios_cpu_used") == [(pages[0]["page_id"], no, 0.0) for no in (0, 3)]
 
 
+def test_server_totals_add_up_every_adapter_of_every_vios(spark, land):
+    network = ["genericAdapters", "sharedAdapters", "virtualEthernetAdapters", "sriovLogicalPorts"]
+    storage = ["genericVirtualAdapters", "genericPhysicalAdapters", "fiberChannelAdapters", "sharedStoragePools"]
+    vios = {
+        "memory": {"utilizedMem": [100, 999]},
+        "processor": {"utilizedProcUnits": ["0.25"]},
+        "network": {name: [{"receivedBytes": [2**no], "sentBytes": [1]}, None] for no, name in enumerate(network)},
+        "storage": {name: [{"readBytes": [10**no], "writeBytes": []}] * 2 for no, name in enumerate(storage)},
+    }
+    pages = [page("hmc/server", [sample(viosUtil=[vios, None, {}, vios])], header=FRAME)]
+    result = reports.hmc_server_report(spark, land(api_pages=pages))
+    assert rows(result, *result.columns[-6:]) == [(200.0, 0.5, 30.0, 8.0, 4444.0, 0.0)]
+
+
+def test_rare_measurements_are_exported_but_not_returned(spark, land, warehouse):
+    server = {"memory": {"totalMem": [8]}, "physicalProcessorPool": {"assignedProcUnits": [2]}}
+    landing = land(api_pages=[page("hmc/server", [sample(serverUtil=server)], header=FRAME)])
+    result = measurements.hmc_measurement_extract(spark, landing, warehouse.root)
+    assert rows(result, "measurement") == [("server_memory",)]
+    assert len(exported_json(warehouse, measurements.MEASUREMENT_LINES.name)) == 2
+
+
 def test_each_lpar_gets_its_own_compressed_report(spark, land, warehouse):
     pages = [page("hmc/lpar", [sample(lparsUtil=[None, lpar(name), lpar("second")])], header=FRAME) for name in "ab"]
     reports.hmc_lpar_report(spark, land(api_pages=pages), warehouse.root)
@@ -79,12 +101,13 @@ def test_every_metric_of_every_kind_of_server_object_is_extracted(spark, land, w
     server = {"sharedMemoryPool": [{"totalMem": [4]}], "network": {"sriovAdapters": [{"physicalPorts": [port]}, {}]}}
     vios = {"name": "v", "network": {"clientLpars": ["a", "b"], "sharedAdapters": [{"bridgedAdapters": ["1"]}]}}
     pages = [page("hmc/server", [sample(3, serverUtil=server, viosUtil=[None, vios])], header=FRAME)]
-    result = measurements.hmc_measurement_extract(spark, land(api_pages=pages), warehouse.root)
-    assert rows(result, "measurement", "location", "field", "value") == [
-        ("server_sharedMemoryPool", None, "totalMem", 4.0),
-        ("server_sriov", "P1", "sentPackets", 7.0),
-    ]
+    measurements.hmc_measurement_extract(spark, land(api_pages=pages), warehouse.root)
     lines = exported_json(warehouse, measurements.MEASUREMENT_LINES.name)
+    of_server = [line for line in lines if "viosname" not in line["tags"]]
+    assert {line["measurement"]: (line["tags"].get("location"), line["fields"]) for line in of_server} == {
+        "server_sharedMemoryPool": (None, {"totalMem": 4.0}),
+        "server_sriov": ("P1", {"id": "0", "physicalLocation": "P1", "sentPackets": 7.0}),
+    }
     assert {line["measurement"]: line["fields"] for line in lines if line["tags"].get("viosname") == "v"} == {
         "vios_details": {"name": "v"},
         "vios_network_lpars": {"clientlpars": "2"},
