@@ -13,6 +13,12 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 _OBVIOUSLY_SMALL_BYTES = 10 * 2**20
 
 
+def is_obviously_small(table: DataFrame) -> bool:
+    """Whether the planner's estimate alone shows that a table may be broadcast."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= min(MAX_BROADCAST_BYTES, _OBVIOUSLY_SMALL_BYTES)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure a lookup table and ask for a broadcast only if it fits; a larger one is left to a shuffle join.
 
@@ -21,8 +27,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     helps the shuffle join too: Spark splits hot partitions only if both sides come straight out of a shuffle, which a
     lookup that ends in an aggregate does not.
     """
-    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate <= min(MAX_BROADCAST_BYTES, _OBVIOUSLY_SMALL_BYTES):
+    if is_obviously_small(lookup):
         return F.broadcast(lookup)
     lookup = checkpointed(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.arrays import total
 from rackledger.functions.text import or_else
+from rackledger.functions.times import QUARTER_HOUR, shifted
 from rackledger.jobs import job
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.plans.virtualization.polls import newest_poll
@@ -21,10 +22,13 @@ from rackledger.sources.landing import Landing
 ENTITY_POLL = ["vcenter_uuid", "entity_moid", "collection_timestamp"]
 SERIES = [*ENTITY_POLL, "series_no"]
 STATISTICS = ["sample_count", "value_avg", "value_min", "value_max", "value_first", "value_last"]
+WINDOW_BOUNDS = ["window_start", "window_end", "window_seconds"]
 
 WHOLE_ENTITY = ""
 ALL_DEVICES = "*"
 DEFAULT_INTERVAL_SECONDS = 300
+# The span that a poll asks its samples for.
+POLL_WINDOW = QUARTER_HOUR
 
 CPU_USAGE = "cpu.usage.average"
 CPU_UTILIZATION = "cpu.utilization.average"
@@ -100,30 +104,24 @@ class CounterSeries:
             summaries = summaries.withColumns({name: F.col(name) / F.col("divisor") for name in values})
         return _with_mean(summaries)
 
-    def window_stats(self) -> DataFrame:
-        """One row of raw statistics per entity, poll, counter id and instance with samples."""
-        return self._named(_pool_series(self._per_series(), "counter_id"))
+    def window_stats(self, for_pivot: bool = False) -> DataFrame:
+        """One row of raw statistics per entity, poll, counter id and instance with samples.
+
+        ``for_pivot`` partitions the rows by entity and poll, so that one shuffle serves this and ``per_entity``.
+        """
+        summaries = self._per_series()
+        return self._named(_pool_series(summaries.repartition(*ENTITY_POLL) if for_pivot else summaries, "counter_id"))
 
     def instance_stats(self) -> DataFrame:
-        """Like ``window_stats``, but by counter name, which may stand for several ids."""
-        return _pool_series(self.summaries(), "counter_name")
+        """Like ``window_stats`` for a pivot, but by counter name, which may stand for several ids."""
+        return _pool_series(self.summaries().repartition(*ENTITY_POLL), "counter_name")
 
     def _per_series(self) -> DataFrame:
         # Each list is reduced inside its row, so a few numbers per series are shuffled instead of its samples.
         identity = [*SERIES, "counter_id", "instance"]
-        summaries = (
-            self.rows.where(F.array_max("sample_values").isNotNull())
-            .withColumn("samples", F.array_compact("sample_values"))
-            .select(
-                *identity,
-                F.size("samples").cast("bigint").alias("sample_count"),
-                total("samples").alias("value_sum"),
-                F.array_min("samples").alias("value_min"),
-                F.array_max("samples").alias("value_max"),
-                F.get("samples", 0).alias("value_first"),
-                F.try_element_at("samples", F.lit(-1)).alias("value_last"),
-            )
-        )
+        sampled = self.rows.where(F.array_max("sample_values").isNotNull())
+        summaries = with_sample_summary(sampled.select(*identity, "window_start", "sample_values"))
+        summaries = summaries.drop("sample_values")
         return summaries.dropDuplicates(identity) if self.has_repeats else summaries
 
     def _named(self, rows: DataFrame) -> DataFrame:
@@ -134,6 +132,25 @@ class CounterSeries:
         return rows.join(self.catalog, "counter_id", "left").withColumns(unlisted)
 
 
+def with_sample_summary(series: DataFrame) -> DataFrame:
+    """Add each series' ``sample_count`` and the sum, least, greatest, first and last of its samples."""
+    summary = {
+        "sample_count": F.zeroifnull(F.array_size("samples")).cast("bigint"),
+        "value_sum": total("samples"),
+        "value_min": F.array_min("samples"),
+        "value_max": F.array_max("samples"),
+        "value_first": F.get("samples", 0),
+        "value_last": F.try_element_at("samples", F.lit(-1)),
+    }
+    return series.withColumn("samples", F.array_compact("sample_values")).withColumns(summary).drop("samples")
+
+
+def with_window_bounds(stats: DataFrame) -> DataFrame:
+    """Add the ``window_end`` and the ``window_seconds`` that go with ``window_start``."""
+    seconds = F.lit(int(POLL_WINDOW.total_seconds()))
+    return stats.withColumns({"window_end": shifted("window_start", POLL_WINDOW), "window_seconds": seconds})
+
+
 def timed_samples(series: DataFrame) -> DataFrame:
     """Replace each series' list by one row per sample: ``sample_no``, ``value`` and ``sample_timestamp``."""
     interval = or_else("interval_seconds", DEFAULT_INTERVAL_SECONDS).cast("bigint") * 1_000_000
@@ -148,6 +165,7 @@ def timed_samples(series: DataFrame) -> DataFrame:
 
 def _pool_series(summaries: DataFrame, counter: str) -> DataFrame:
     pooled_rows = summaries.groupBy(*ENTITY_POLL, counter, "instance").agg(
+        F.min("window_start").alias("window_start"),
         F.sum("sample_count").alias("sample_count"),
         F.sum("value_sum").alias("value_sum"),
         F.min("value_min").alias("value_min"),

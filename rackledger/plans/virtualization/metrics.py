@@ -140,8 +140,8 @@ def vm_metrics(series: CounterSeries, metrics: Sequence[str] = USUAL_VM_METRICS)
         return pooled(counter, statistic, ALL_DEVICES if counter.startswith("datastore.") else WHOLE_ENTITY)
 
     whole_vms = series.of("vm").where(F.col("instance").isin(WHOLE_ENTITY, ALL_DEVICES))
-    # Only the sample count needs the series of an instance pooled beforehand, which costs a shuffle.
-    stats = whole_vms.window_stats() if MAX_SAMPLE_COUNT in metrics else whole_vms.summaries()
+    # Only the sample count needs the series of an instance pooled beforehand.
+    stats = whole_vms.window_stats(for_pivot=True) if MAX_SAMPLE_COUNT in metrics else whole_vms.summaries()
     columns = {
         name: F.max("sample_count") if name == MAX_SAMPLE_COUNT else _aggregate(VM_METRICS[name], of_whole_vm)
         for name in metrics

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.text import site_prefix
 from rackledger.operators.latest import last_per_key
-from rackledger.operators.lookup import broadcast_if_small
+from rackledger.operators.lookup import broadcast_if_small, is_obviously_small
 
 OBJECT = ["vcenter_uuid", "moid"]
 
@@ -21,6 +21,19 @@ def newest_name(rows: DataFrame, keys: list[str], time: str, name: str) -> DataF
     return rows.where(F.col(name).isNotNull()).groupBy(keys).agg(F.min_by(name, newest_first).alias(name))
 
 
+def name_lookup(rows: DataFrame, scans: DataFrame, levels: list[str]) -> DataFrame:
+    """Current names that cover the moids which ``rows`` have at these levels.
+
+    Most scanned objects are VMs, which no level names. Unless there are few objects anyway, only those that are
+    referred to are kept, so that the lookup can still be broadcast and the rows need no shuffle on their skewed moids.
+    """
+    names = current_objects(scans, "object_name").drop("scanned_at")
+    if is_obviously_small(names):
+        return names
+    moids = F.explode(F.array(*(f"{level}_moid" for level in levels))).alias("moid")
+    return names.join(rows.select("vcenter_uuid", moids).distinct(), OBJECT, "left_semi")
+
+
 def with_names(rows: DataFrame, scans: DataFrame, *levels: str) -> DataFrame:
     """Add ``<level>_name`` for each of ``vcenter``, ``datacenter``, ``cluster`` and ``host`` that is asked for.
 
@@ -31,7 +44,7 @@ def with_names(rows: DataFrame, scans: DataFrame, *levels: str) -> DataFrame:
         vcenters = broadcast_if_small(vcenters.withColumnRenamed("object_name", "vcenter_name"))
         rows = rows.join(vcenters, "vcenter_uuid", "left")
     if below := [level for level in levels if level != "vcenter"]:
-        names = broadcast_if_small(current_objects(scans, "object_name").drop("scanned_at"))
+        names = broadcast_if_small(name_lookup(rows, scans, below))
         for level in below:
             keys = ["vcenter_uuid", f"{level}_moid"]
             rows = rows.join(names.toDF(*keys, f"{level}_name"), keys, "left")

@@ -7,14 +7,18 @@ import pytest
 from rackledger.functions.times import QUARTER_HOUR
 from rackledger.plans.facilities.network import device_rows
 from rackledger.plans.power_systems.energy import energy_readings
+from rackledger.plans.virtualization.collection import VM_SAMPLES, VM_WINDOW_STATS, new_sample_rows, vm_collection_load
+from rackledger.plans.virtualization.counters import CounterSeries
 from rackledger.plans.virtualization.health import host_capacity_status, host_health_status
-from rackledger.plans.virtualization.metrics import vm_metrics_wide
+from rackledger.plans.virtualization.metrics import host_metrics_wide, vm_metrics_wide
+from rackledger.plans.virtualization.names import name_lookup
 from rackledger.plans.virtualization.panels import dashboard_metric_series
 from rackledger.plans.virtualization.polls import flat_vms, newest_poll
 from rackledger.sources.api_pages import records_per_run, unreadable_pages
 from rackledger.sources.endpoints import storage
 from rackledger.sources.iostat import parse_dumps, valid_dumps
 from rackledger.sources.landing import Landing
+from tests.support import rows
 
 
 @pytest.fixture
@@ -71,5 +75,24 @@ def test_lists_and_matching_keys_cost_no_extra_shuffles(spark, landing, plan):
     assert shuffles(plan(host_capacity_status(spark, landing.root))) == 1
     assert shuffles(plan(device_rows(landing.table("monitor_polls")))) == 1
     assert shuffles(plan(vm_metrics_wide(spark, landing.root, metrics=["cpu_usage_avg"]))) == 2
-    # One for the hosts and three for their counters; the join adds none.
-    assert shuffles(plan(host_health_status(spark, landing.root))) == 4
+    assert shuffles(plan(vm_metrics_wide(spark, landing.root))) == 2
+    assert shuffles(plan(host_metrics_wide(spark, landing.root))) == 2
+    # One for the hosts and two for their counters; the join adds none.
+    assert shuffles(plan(host_health_status(spark, landing.root))) == 3
+
+
+def test_a_large_name_lookup_holds_only_the_objects_that_are_referred_to(landing, monkeypatch):
+    monkeypatch.setattr("rackledger.operators.lookup.MAX_BROADCAST_BYTES", -1)
+    vms = landing.table("vm_polls")
+    looked_up = rows(name_lookup(vms, landing.table("inventory_scans"), ["cluster"]), "vcenter_uuid", "moid")
+    assert looked_up and set(looked_up) <= set(rows(vms, "vcenter_uuid", "cluster_moid"))
+
+
+def test_a_reload_drops_stored_series_before_it_expands_them(spark, landing, warehouse):
+    vm_collection_load(spark, landing.root, warehouse.root)
+    series = CounterSeries.landed(landing).polled_with(flat_vms(landing.table("vm_polls")), "vm")
+    samples = new_sample_rows(warehouse, VM_SAMPLES, series, "vm")
+    top_down = samples._jdf.queryExecution().optimizedPlan().toString()
+    assert samples.isEmpty() and top_down.index("posexplode") < top_down.index("LeftAnti")
+    windows = VM_WINDOW_STATS.read(warehouse).selectExpr("bigint(window_end - window_start)", "window_seconds")
+    assert rows(windows.distinct()) == [(900, 900)]
