@@ -1,10 +1,11 @@
 """Walking parent links of any depth, in a forest that may be broken or circular."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.operators.skew import skew_safe_join
 from rackledger.session import checkpointed
 
 
@@ -17,12 +18,14 @@ def with_trail(rows: DataFrame, start: str, links: DataFrame, scope: Sequence[st
     """
     targets = rows.select(*scope, F.col(start).alias("node")).union(links.select(*scope, "parent")).distinct()
     # Most nodes are leaves, which no walk passes through.
-    trails = _trails(links.join(targets, [*scope, "node"], "left_semi"), scope)
-    found = rows.join(trails.withColumnRenamed("node", start), [*scope, start], "left")
+    trails = _trails(links.join(targets, [*scope, "node"], "left_semi"), scope, skew_safe_join(links, "node"))
+    # One parent may have most of the children.
+    join = skew_safe_join(links, F.struct(*rows.columns))
+    found = join(rows, trails.withColumnRenamed("node", start), [*scope, start], "left")
     return found.select(*rows.columns, F.coalesce("trail", F.array()).alias("trail"))
 
 
-def _trails(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _trails(links: DataFrame, scope: Sequence[str], join: Callable[..., DataFrame]) -> DataFrame:
     """The trail of every node, by pointer jumping.
 
     In each pass a walk takes over all that its next node has covered, which doubles its reach: depth d takes
@@ -40,7 +43,7 @@ def _trails(links: DataFrame, scope: Sequence[str]) -> DataFrame:
             *scope, F.col("node").alias("next"), F.struct("next", "trail").alias("ahead")
         )
         walks = checkpointed(
-            walking.join(ahead, [*scope, "next"], "left").select(
+            join(walking, ahead, [*scope, "next"], "left").select(
                 *scope, "node", "ahead.next", longer.alias("trail"), (F.size(longer) > F.size("trail")).alias("grew")
             )
         )

@@ -1,12 +1,19 @@
 """Salting, for the few places where all rows of a key would otherwise have to meet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.functions import ColumnOrName
 from rackledger.functions.text import or_else
-from rackledger.operators.lookup import broadcast_if_small
+from rackledger.operators.lookup import broadcast_if_small, is_obviously_small
+
+ROWS_PER_SALT = 1000
+# No key outside the most frequent thousand can hold more than a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+MAX_SALTS = 4096
 
 
 def with_shard(rows: DataFrame, keys: Sequence[str], shard_size: int, counts: DataFrame | None = None) -> DataFrame:
@@ -20,3 +27,37 @@ def with_shard(rows: DataFrame, keys: Sequence[str], shard_size: int, counts: Da
     hot = counts.select(key, F.ceil(F.col("count") / shard_size).alias("_shards")).where("_shards > 1")
     shard = F.pmod(F.xxhash64(*rows.columns), or_else("_shards", 1)).alias("shard")
     return rows.select("*", key).join(broadcast_if_small(hot), "_key", "left").select(*rows.columns, shard)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread: ColumnOrName,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which the ``rows`` of a frequent key are dealt over many tasks.
+
+    They are dealt by their ``spread`` column, and the matching rows of ``table`` are repeated for each task. ``counts``
+    has the ``count`` of each key in ``rows``, if that is already known.
+    """
+    keys = list(keys)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    hot = F.broadcast(
+        counts.where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
+    repeated = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # A shuffle is asked for because a table of texts can be far larger than its compressed files suggest.
+    return dealt.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def skew_safe_join(source: DataFrame, spread: ColumnOrName) -> Callable[..., DataFrame]:
+    """How to join rows that come from ``source``: salted by ``spread``, unless all of it would fit into one task."""
+    return (lambda rows, *how: rows.join(*how)) if is_obviously_small(source) else partial(salted_join, spread=spread)

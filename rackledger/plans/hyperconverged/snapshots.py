@@ -8,6 +8,7 @@ from rackledger.functions.text import or_else
 from rackledger.functions.times import EPOCH
 from rackledger.jobs import job
 from rackledger.operators.latest import drop_later_arrivals, last_per_key
+from rackledger.operators.skew import skew_safe_join
 from rackledger.plans.quarantine import set_aside
 from rackledger.sinks.tables import DATE_COLUMN, SeriesTable
 from rackledger.sinks.warehouse import Warehouse
@@ -27,7 +28,8 @@ def snapshot_schedules(pages: DataFrame) -> DataFrame:
     """
     domain = [*RUN, "protection_domain_name"]
     snapshots = last_per_key(identified_records(pages, hci.SNAPSHOTS), [*domain, "snapshot_id"], RECORD_ORDER)
-    return snapshots.join(records_per_run(pages, hci.SCHEDULES), domain, "left").select(
+    join = skew_safe_join(pages, "snapshot_id")
+    return join(snapshots, records_per_run(pages, hci.SCHEDULES), domain, "left").select(
         *domain,
         "snapshot_id",
         "schedule_id",

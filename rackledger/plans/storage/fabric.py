@@ -7,6 +7,7 @@ from rackledger.jobs import job
 from rackledger.operators.latest import first_per_key
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.reshape import union_tagged
+from rackledger.operators.skew import skew_safe_join
 from rackledger.plans.quarantine import set_aside
 from rackledger.sinks.exports import JsonExport
 from rackledger.sinks.tables import SeriesTable
@@ -53,7 +54,8 @@ def lpar_ports(pages: DataFrame) -> DataFrame:
     devices = records_per_run(pages, FABRIC_DEVICES.only("port-index")).withColumn(
         "address", F.translate("device_wwpn", ":", "")
     )
-    matches = devices.join(lpar_addresses(pages), "address").join(ports, port, "left")
+    join = skew_safe_join(pages, F.struct(*RUN))
+    matches = join(devices, lpar_addresses(pages), ["address"]).join(ports, port, "left")
     return with_switch_name(matches, pages).select(
         *RUN, "device_wwpn", "server_name", "lpar_name", "switch_host", "port_name"
     )
