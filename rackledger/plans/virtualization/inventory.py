@@ -13,13 +13,15 @@ from rackledger.plans.virtualization.polls import HOST_POLL, VM_POLL, flat_hosts
 from rackledger.sources.landing import Landing
 
 
-def host_inventory(host_polls: DataFrame, scans: DataFrame) -> DataFrame:
+def host_inventory(host_polls: DataFrame, scans: DataFrame, name_history: DataFrame | None = None) -> DataFrame:
     """Flat host rows with hierarchy names, usage percentages and uptime.
 
-    A cluster that discovery has never seen goes by the newest name it was polled under.
+    A cluster that discovery has never seen goes by the newest name it was polled under. Where ``host_polls`` is only a
+    part of all polls, ``name_history`` has the cluster, the time and the ``cluster_name`` of all of them.
     """
     cluster = ["vcenter_uuid", "cluster_moid"]
-    polled_names = newest_name(host_polls, cluster, "collection_timestamp", "cluster_name")
+    name_history = host_polls if name_history is None else name_history
+    polled_names = newest_name(name_history, cluster, "collection_timestamp", "cluster_name")
     cluster_name = F.coalesce("cluster_name", "fallback_name")
     return (
         with_names(flat_hosts(host_polls), scans, "vcenter", "datacenter", "cluster")

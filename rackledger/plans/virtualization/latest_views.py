@@ -5,7 +5,7 @@ import logging
 import threading
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from typing import TypeVar
 
@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.units import readable_units
 from rackledger.jobs import job
+from rackledger.operators.latest import last_per_key
 from rackledger.operators.reshape import union_all
-from rackledger.plans.virtualization.counters import CounterSeries
+from rackledger.plans.virtualization.counters import SERIES, CounterSeries
 from rackledger.plans.virtualization.inventory import host_inventory, vm_inventory
 from rackledger.plans.virtualization.metrics import HOST_METRICS, VM_METRICS, host_metrics, vm_metrics
-from rackledger.plans.virtualization.names import current_objects, with_names
+from rackledger.plans.virtualization.names import OBJECT, current_objects, with_names
 from rackledger.plans.virtualization.polls import HOST_POLL, VM_POLL, flat_hosts, flat_vms, newest_poll
 from rackledger.plans.virtualization.rollups import datacenter_metrics, rollup_hosts
 from rackledger.plans.virtualization.summaries import cluster_summary, datacenter_summary
-from rackledger.session import checkpointed, concurrently
+from rackledger.session import concurrently
 from rackledger.sinks.exports import JsonExport
 from rackledger.sinks.tables import SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
@@ -48,22 +49,52 @@ def _on_first_use(prepare: Callable[[], Input]) -> Callable[[], Input]:
     return prepared
 
 
+def carried_over(
+    warehouse: Warehouse, name: str, landed: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Reduce the landed rows together with what the last run kept under ``name``, and keep the result there."""
+    table = SnapshotTable(name)
+    kept = table.read_if_present(warehouse)
+    return warehouse.write(table, reduce(landed if kept is None else landed.unionByName(kept)))
+
+
 class LatestState:
-    """The eight views over one landing area.
+    """The eight views over all that a warehouse has been shown so far.
 
-    Inputs are cut down to their newest poll before anything else is done with them. Each is prepared when the first
-    view asks for it, so that a damaged input fails only the views that need it.
+    The warehouse keeps each vCenter's newest poll of each input, and the current names. A refresh merges the landing
+    folder into these small tables and builds every view from them. So the folder need only hold the new delivery, and
+    vCenters that are absent from it stay in the views.
+
+    Each table is brought up to date when the first view asks for it, so that a damaged input fails only the views
+    that need it.
     """
 
-    def __init__(self, landing: Landing, per_vcenter: bool = True):
-        self._host_polls = _on_first_use(lambda: newest_poll(landing.table("host_polls"), per_vcenter))
-        self._vm_polls = _on_first_use(lambda: newest_poll(landing.table("vm_polls"), per_vcenter))
-        self._series = _on_first_use(lambda: CounterSeries.landed(landing).newest(per_vcenter))
-        self._objects = _on_first_use(
-            lambda: checkpointed(
-                current_objects(landing.table("inventory_scans"), "object_type", "object_name", "parent_moid")
-            )
-        )
+    def __init__(self, landing: Landing, warehouse: Warehouse, per_vcenter: bool = True):
+        carried = functools.partial(carried_over, warehouse)
+
+        def newest(name: str, keys: list[str]) -> DataFrame:
+            kept = carried(f"newest_{name}", landing.table(name), lambda rows: newest_poll(rows).dropDuplicates(keys))
+            return kept if per_vcenter else newest_poll(kept, per_vcenter=False)
+
+        def series() -> CounterSeries:
+            catalog = landing.table("perf_counters")
+            return replace(CounterSeries.from_tables(newest("perf_series", SERIES), catalog), has_repeats=False)
+
+        def objects() -> DataFrame:
+            columns = ["object_type", "object_name", "parent_moid"]
+            scans = landing.table("inventory_scans").select(*OBJECT, "scanned_at", *columns)
+            return carried("newest_objects", scans, lambda rows: current_objects(rows, *columns))
+
+        def cluster_names() -> DataFrame:
+            named, order = ["vcenter_uuid", "cluster_moid", "cluster_name"], ["collection_timestamp"]
+            polls = landing.table("host_polls").select(*named, *order)
+            return carried("polled_cluster_names", polls, lambda rows: last_per_key(rows, named, order))
+
+        self._host_polls = _on_first_use(lambda: newest("host_polls", HOST_POLL))
+        self._vm_polls = _on_first_use(lambda: newest("vm_polls", VM_POLL))
+        self._series = _on_first_use(series)
+        self._objects = _on_first_use(objects)
+        self._cluster_names = _on_first_use(cluster_names)
 
     def views(self) -> dict[str, Callable[[], DataFrame]]:
         """How to build each view, by name."""
@@ -72,7 +103,7 @@ class LatestState:
             "datacenter_metrics_latest": self._datacenter_metrics,
             "cluster_latest": self._clusters,
             "cluster_metrics_latest": self._cluster_metrics,
-            "host_latest": lambda: host_inventory(self._host_polls(), self._objects()),
+            "host_latest": lambda: host_inventory(self._host_polls(), self._objects(), self._cluster_names()),
             "host_metrics_latest": self._host_metrics,
             "vm_latest": lambda: vm_inventory(self._vm_polls(), self._objects()),
             "vm_metrics_latest": self._vm_metrics,
@@ -150,7 +181,8 @@ def latest_views_refresh(
 
     With ``per_vcenter`` off, only the single newest poll overall is shown. Returns each view's status and size.
     """
-    state = LatestState(Landing(spark, landing_dir), per_vcenter)
+    warehouse = Warehouse(spark, warehouse_dir)
+    state = LatestState(Landing(spark, landing_dir), warehouse, per_vcenter)
     nothing = spark.range(0).selectExpr("string(id) AS vcenter_uuid")
     return union_all(
         (nothing if refresh.published is None else refresh.published).select(
@@ -159,5 +191,5 @@ def latest_views_refresh(
             F.count("*").alias("row_count"),
             F.count_distinct("vcenter_uuid").alias("vcenter_count"),
         )
-        for refresh in refresh_views(Warehouse(spark, warehouse_dir), state.views())
+        for refresh in refresh_views(warehouse, state.views())
     )

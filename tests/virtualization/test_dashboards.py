@@ -81,3 +81,14 @@ def test_a_failing_view_keeps_its_rows_while_the_others_are_refreshed(spark, lan
     assert set(rows(SnapshotTable("host_latest").read(warehouse), "cpu_free_ghz", "memory_free_gb")) == {(100.0, 90.0)}
     logged = exported_json(warehouse, latest_views.REFRESH_LOG.name)
     assert {entry["view_name"] for entry in logged if entry["duration_ms"] and entry["refreshed_at"]} == set(views)
+
+
+def test_views_keep_absent_vcenters_and_the_names_of_earlier_polls(spark, land, warehouse):
+    first = land(host_polls=[host("host-1", 0, cluster_name="A-1"), host("host-9", 30, vcenter="other")])
+    second = land(host_polls=[host("host-1", 15), host("host-8", 0, vcenter="other")])
+    for delivery in (first, second):
+        latest_views.latest_views_refresh(spark, delivery, warehouse.root)
+    assert rows(SnapshotTable("host_latest").read(warehouse), "host_moid", "collection_timestamp", "cluster_name") == [
+        ("host-1", at(15), "A-1"),
+        ("host-9", at(30), None),
+    ]

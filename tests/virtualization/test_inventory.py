@@ -1,7 +1,7 @@
 """Names, summaries and the inventory tree."""
 
 from rackledger.plans.virtualization import discovery, inventory, summaries
-from tests.builders import at, host, scanned
+from tests.builders import GB, at, datastore, host, scanned, vm
 from tests.support import rows
 
 
@@ -21,6 +21,55 @@ def test_history_shows_current_names_and_falls_back_to_polled_ones(spark, land):
     assert rows(result, "vcenter_uuid", "location") == [("other", "AFTER"), ("vc", "NEW"), ("vc", "NEW")]
 
 
+def test_vm_history_counts_storage_once_and_needs_positive_divisors(spark, land):
+    busy = vm(
+        "vm-1",
+        config={"name": "db", "memory_size_mb": 800},
+        runtime={"max_cpu_usage": 3000},
+        quick_stats={"cpu_usage_mhz": 2000, "guest_memory_mb": 1},
+        disk_usage={"committed": 7, "uncommitted": 3},
+        datastores=[datastore(name, None, None) for name in ("b", "a", "b", None)],
+    )
+    bare = vm("vm-2", host_moid=None, runtime={"max_cpu_usage": 0}, disk_usage={"committed": 7})
+    scans = [scanned("cl", "cluster", object_name="HALL-1-a"), scanned("host-1", "host", object_name="esx")]
+    scans.append(scanned("dc", "datacenter", vcenter="other"))
+    landing = land(vm_polls=[busy, busy, bare, vm("vm-3", config={"template": True})], inventory_scans=scans)
+    result = inventory.vm_inventory_history(spark, landing)
+    assert rows(result.drop("vcenter_uuid", "collection_timestamp", "power_state", "cluster_name")) == [
+        ("vm-1", "db", None, "esx", "HALL", 66.67, 0.13, 7, 10, 2, "a, b"),
+        ("vm-2", "vm-2", None, None, "HALL", None, None, 7, None, 0, None),
+    ]
+
+
+def test_cluster_history_keeps_scanned_names_and_only_positive_sizes(spark, land):
+    config = {"num_hosts": 2, "total_cpu_mhz": 1005, "total_memory": GB + GB // 8, "ha_enabled": False}
+    scans = [
+        scanned("cl", "cluster", minute=0, object_name="OLD-1", cluster_config=config),
+        scanned("cl", "cluster", minute=10, object_name="OLD-1", cluster_config={"total_cpu_mhz": 0}),
+        scanned("cl", "cluster", minute=20, object_name="NEW"),
+        *(scanned(moid, "vcenter") for moid in ("tie b", "tie a")),
+    ]
+    result = inventory.cluster_config_history(spark, land(inventory_scans=scans * 2))
+    assert set(rows(result, "cluster_name", "location", "vcenter_name")) == {("NEW", "NEW", "tie a")}
+    assert rows(result, "scanned_at", "scanned_name", "ha_enabled", "total_cpu_ghz", "total_memory_gb") == [
+        (at(0), "OLD-1", False, 1.01, 1.13),
+        (at(10), "OLD-1", None, None, None),
+        (at(20), "NEW", None, None, None),
+    ]
+
+
+def test_datacenter_history_has_one_row_per_scan(spark, land):
+    scans = [
+        scanned("dc", "datacenter", minute=0, object_name="before", object_state="green"),
+        scanned("dc", "datacenter", minute=10, object_name="after"),
+        scanned("root", "vcenter", vcenter="other"),
+    ]
+    assert rows(inventory.datacenter_config_history(spark, land(inventory_scans=scans * 2))) == [
+        ("vc", "dc", at(0), "before", "after", None, "green"),
+        ("vc", "dc", at(10), "after", "after", None, None),
+    ]
+
+
 def test_summaries_keep_empty_groups_and_weigh_hosts_by_size(spark, land):
     small = {"num_cpu_cores": 10, "cpu_mhz": 2500}
     landing = land(
