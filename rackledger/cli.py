@@ -12,7 +12,7 @@ from types import NoneType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackledger.jobs import Job, all_jobs, stores_results
+from rackledger.jobs import Example, Job, all_jobs, stores_results
 from rackledger.session import build_session
 from rackledger.sinks.exports import CSV_OPTIONS, JSON_OPTIONS
 from rackledger.sinks.tables import disposable_folders
@@ -51,6 +51,8 @@ def _flag_settings(annotation: object) -> dict:
     """How argparse reads an option of the given type."""
     if isinstance(annotation, UnionType):
         (annotation,) = (member for member in typing.get_args(annotation) if member is not NoneType)
+    if annotation == Sequence[datetime]:
+        return {"nargs": "*", **_flag_settings(datetime)}
     return {
         bool: {"action": argparse.BooleanOptionalAction},
         datetime: {"type": instant, "metavar": "TIME"},
@@ -60,6 +62,15 @@ def _flag_settings(annotation: object) -> dict:
     }.get(typing.get_origin(annotation) or annotation, {"type": annotation})
 
 
+def _default_settings(default: object) -> dict:
+    """How argparse treats an option that is left out. A fixed instant would be wrong on every day but one."""
+    if isinstance(default, datetime):
+        return {"required": True, "help": "an ISO-8601 time, or now"}
+    if isinstance(default, Example):
+        default = ()
+    return {"default": dict(default) if isinstance(default, Mapping) else default, "help": "default: %(default)s"}
+
+
 def _options(function: Job) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(function).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
@@ -97,9 +108,8 @@ def build_parser() -> argparse.ArgumentParser:
         _add_folders(command, *_folder_names(function))
         _add_output_flags(command)
         for option in _options(function):
-            default = dict(option.default) if isinstance(option.default, Mapping) else option.default
-            flag, settings = "--" + option.name.replace("_", "-"), _flag_settings(option.annotation)
-            command.add_argument(flag, default=default, help="default: %(default)s", **settings)
+            flag = "--" + option.name.replace("_", "-")
+            command.add_argument(flag, **_flag_settings(option.annotation), **_default_settings(option.default))
     return parser
 
 

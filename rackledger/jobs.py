@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 JobFunction = TypeVar("JobFunction", bound=Job)
 
-# Jobs never read the clock, so that a rerun gives the same result. Schedules pass their own ``as_of``.
+# Jobs never read the clock, so that a rerun gives the same result. The command line asks for every instant.
 DEFAULT_AS_OF = datetime(2025, 7, 1, 2, tzinfo=UTC)
 
 _JOB_PACKAGES = ("rackledger.plans", "rackledger.streaming")
@@ -27,6 +27,10 @@ _SHARED_SQL = Path(__file__).parent / "plans" / "sql"
 _jobs: dict[str, Job] = {}
 
 
+class Example(tuple):
+    """A default list that only serves as an example. On the command line, such an option starts out empty."""
+
+
 def job(function: JobFunction) -> JobFunction:
     """List a function as a job, under its own name."""
     _jobs[function.__name__] = function

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.text import site_prefix
-from rackledger.jobs import DEFAULT_AS_OF, job
+from rackledger.jobs import DEFAULT_AS_OF, Example, job
 from rackledger.operators.lookup import is_selected
 from rackledger.operators.ordering import number_rows
 from rackledger.operators.reshape import union_all
@@ -26,8 +26,8 @@ from rackledger.sources.landing import Landing
 # The range and the selections that the dashboards open with.
 DEFAULT_START = DEFAULT_AS_OF - timedelta(hours=12)
 DEFAULT_END = DEFAULT_AS_OF - timedelta(minutes=30)
-DEFAULT_DATACENTERS = ("QX1 Hall A", "QX1 Hall B", "VORN Hall A")
-DEFAULT_LOCATIONS = ("QX1", "VORN")
+DEFAULT_DATACENTERS = Example(["QX1 Hall A", "QX1 Hall B", "VORN Hall A"])
+DEFAULT_LOCATIONS = Example(["QX1", "VORN"])
 
 
 def panel_points(wide: DataFrame, level: str, panels: Mapping[str, str], names: Sequence[str]) -> DataFrame:
