@@ -4,13 +4,13 @@ The package is layered; each layer imports only those listed before it:
 
 ``functions``   column expressions: typing of payload values, units, bands, times, text and arrays
 ``operators``   domain-free table operators: deduplication, merging, numbering, tree walks, deltas
-``sources``     readers of the landing area and parsers of the payload formats
 ``sinks``       warehouse tables, file exports and the relational loader
+``sources``     readers of the landing area and parsers of the payload formats
 ``plans``       the batch jobs, by domain
 ``streaming``   the continuous jobs
 
 ``session``, ``folders`` and ``jobs`` serve all layers. On top, ``views`` offers tables and reports to SQL, and ``cli``
-is the command line.
+is the command line. ``llm`` is an optional set of operators for text corpora, on which nothing else depends.
 """
 
 __version__ = "0.1.0"

@@ -1,6 +1,7 @@
 """Names, labels and identifiers."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ def metric_name(label: ColumnOrName) -> Column:
     return F.regexp_replace(F.regexp_replace(underscored, "[^a-z0-9_]", ""), "__+", "_")
 
 
+def changed_names(previous: str, columns: Sequence[str]) -> Column:
+    """The ``columns`` that differ from their fields in the struct ``previous``, joined by commas; null without one."""
+    changed = (F.when(~F.col(name).eqNullSafe(F.col(previous)[name]), name) for name in columns)
+    return F.when(F.col(previous).isNotNull(), F.concat_ws(",", *changed))
+
+
 def site_prefix(name: ColumnOrName) -> Column:
     """The site that a name starts with: the text before its first ``-``, or all of it."""
     return F.substring_index(name, "-", 1)

@@ -4,8 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rackledger.folders import exists
+from rackledger.sinks.tables import open_table
+from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.raw_files import RAW_LAYOUTS, RAW_SCHEMA, RawLayout
 
 SAN_COUNTERS = [
@@ -94,7 +97,8 @@ SCHEMAS = {
 class Landing:
     """A folder that holds each input as ``<name>.parquet``, a file or a folder of files.
 
-    API pages and site files may instead lie there as they were received; see ``rackledger.sources.raw_files``.
+    API pages and site files may instead lie there as they were received; see ``rackledger.sources.raw_files``. The
+    folder may also be a warehouse that stores inputs under their own names, so that reports can run on all deliveries.
     """
 
     spark: SparkSession
@@ -104,7 +108,10 @@ class Landing:
         """One input under its declared schema."""
         if raw := self._raw_layout(name):
             return raw.to_rows(self.spark.read.format("binaryFile").load(raw.pattern(self.root)))
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet")
+        path = f"{self.root}/{name}.parquet"
+        if not exists(self.spark, path) and (stored := open_table(Warehouse(self.spark, self.root), name)) is not None:
+            return stored.select(StructType.fromDDL(SCHEMAS[name]).names)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def files(self, kind: str) -> DataFrame:
         """The site files of one kind."""

@@ -22,12 +22,22 @@ def parse(line):
 def test_options_are_read_by_their_types():
     retention = parse("perf_history_retention --landing a --warehouse b --as-of 2025-07-01T03:00+03:00 --keep 30d")
     assert (retention.as_of, retention.keep) == (at(0), timedelta(days=30))
-    assert parse("vm_cpu_anomalies --landing a --warehouse b --no-train").train is False
+    assert parse("vm_cpu_anomalies --landing a --warehouse b --score-from now --no-train").train is False
     assert parse("dashboard_filter_options --landing a --locations").locations == []
+    assert parse("dashboard_filter_options --landing a").datacenters == ()
+    assert parse("warehouse_delivery_cycle --landing a --warehouse b").cuts == ()
+    assert parse("warehouse_delivery_cycle --landing a --warehouse b --cuts 2025-07-01T00:15").cuts == [at(15)]
     assert parse("stream_port_deltas --landing a --warehouse b --poll-interval 5m").poll_interval.seconds == 300
 
 
-@pytest.mark.parametrize("line", ["vm_collection_load --landing a", "pdu_load_ranking --landing a --lookback soon"])
+@pytest.mark.parametrize(
+    "line",
+    [
+        "vm_collection_load --landing a",
+        "pdu_load_ranking --landing a --as-of now --lookback soon",
+        "pdu_load_ranking --landing a",
+    ],
+)
 def test_incomplete_or_unreadable_arguments_are_refused(line):
     with pytest.raises(SystemExit):
         parse(line)
