@@ -1,4 +1,7 @@
-"""Dashboard tables and tiles of the newest poll: top consumers, fleet listings and counts."""
+"""Dashboard rankings and tiles of the newest poll.
+
+A selection of names restricts the figures of its own level, and an empty one means all.
+"""
 
 from collections.abc import Sequence
 
@@ -7,19 +10,36 @@ from pyspark.sql import functions as F
 
 from rackledger.jobs import job
 from rackledger.operators.latest import rows_at
-from rackledger.operators.lookup import is_selected
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.ordering import number_rows, top_k
 from rackledger.operators.reshape import union_all, union_tagged
-from rackledger.plans.virtualization.counters import CPU_USAGE, CPU_UTILIZATION, MEMORY_USAGE, CounterSeries
-from rackledger.plans.virtualization.inventory import vm_inventory
+from rackledger.plans.virtualization.counters import CPU_USAGE, CPU_UTILIZATION, CounterSeries
 from rackledger.plans.virtualization.metrics import host_metrics, vm_metrics
-from rackledger.plans.virtualization.names import current_objects, with_names
-from rackledger.plans.virtualization.polls import VM_POLL, flat_hosts, flat_vms, newest_poll
+from rackledger.plans.virtualization.names import OBJECT, current_objects, with_names
+from rackledger.plans.virtualization.polls import HOST, VM_POLL, flat_hosts, flat_vms, newest_poll
 from rackledger.plans.virtualization.rollups import host_usage, rollup_hosts
 from rackledger.session import checkpointed
 from rackledger.sources.landing import Landing
 
-HOST = ["vcenter_uuid", "host_moid"]
+# For each level that polls give a name: the table, and the column of the name.
+_POLLED_NAMES = {
+    "cluster": ("host_polls", "cluster_name"),
+    "host": ("host_polls", "host_name"),
+    "vm": ("vm_polls", "config.name"),
+}
+
+
+def selected(rows: DataFrame, landing: Landing, level: str, names: Sequence[str]) -> DataFrame:
+    """The rows whose ``<level>_moid`` goes by one of the ``names``, in its newest scan or in the newest poll."""
+    if not names:
+        return rows
+    keys = ["vcenter_uuid", f"{level}_moid"]
+    scanned = current_objects(landing.table("inventory_scans"), "object_name")
+    chosen = scanned.where(F.col("object_name").isin(*names)).select(OBJECT).toDF(*keys)
+    if level in _POLLED_NAMES:
+        table, name = _POLLED_NAMES[level]
+        chosen = chosen.union(newest_poll(landing.table(table)).where(F.col(name).isin(*names)).select(keys))
+    return rows.join(broadcast_if_small(chosen.distinct()), keys, "left_semi")
 
 
 def _highest_first(mean: str) -> Column:
@@ -28,12 +48,15 @@ def _highest_first(mean: str) -> Column:
 
 
 @job
-def top_vms_by_memory(spark: SparkSession, landing_dir: str, *, top: int = 20) -> DataFrame:
+def top_vms_by_memory(
+    spark: SparkSession, landing_dir: str, *, top: int = 20, vm_names: Sequence[str] = ()
+) -> DataFrame:
     """Find the VMs with the highest memory use right now, with their names and placement."""
     landing = Landing(spark, landing_dir)
     usage = vm_metrics(CounterSeries.landed(landing).newest(), ["mem_usage_avg_percent"]).select(
         *VM_POLL, F.zeroifnull("mem_usage_avg_percent").alias("memory_percent")
     )
+    usage = selected(usage, landing, "vm", vm_names)
     winners = checkpointed(top_k(usage, [F.desc("memory_percent"), "vcenter_uuid", "vm_moid"], top))
     their_polls = rows_at(landing.table("vm_polls"), winners.select(VM_POLL))
     placed = winners.join(flat_vms(their_polls), VM_POLL, "left")
@@ -44,7 +67,15 @@ def top_vms_by_memory(spark: SparkSession, landing_dir: str, *, top: int = 20) -
 
 @job
 def top_cpu_consumers(
-    spark: SparkSession, landing_dir: str, *, top_hosts: int = 20, top_vms: int = 50, top_clusters: int = 15
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    top_hosts: int = 20,
+    top_vms: int = 50,
+    top_clusters: int = 15,
+    host_names: Sequence[str] = (),
+    vm_names: Sequence[str] = (),
+    cluster_names: Sequence[str] = (),
 ) -> DataFrame:
     """Rank the busiest hosts, VMs and clusters by CPU right now.
 
@@ -54,30 +85,32 @@ def top_cpu_consumers(
     series = CounterSeries.landed(landing).newest()
     hosts = flat_hosts(newest_poll(landing.table("host_polls")))
     utilization = host_metrics(series.of("host", CPU_UTILIZATION), ["cpu_utilization_avg"])
+    # Decimals add up to the same in any order, so equal clusters get equal means and the tie rule decides.
+    exact_mean = F.sum(F.col("cpu_avg").try_cast("decimal(38, 20)")).cast("double") / F.nullifzero(F.count("cpu_avg"))
     clusters = (
         hosts.where("cluster_moid IS NOT NULL")
         .join(host_usage(series, {"cpu": CPU_USAGE}), HOST, "left")
         .groupBy("vcenter_uuid", "cluster_moid")
-        .agg(F.zeroifnull(F.avg("cpu_avg")))
+        .agg(F.zeroifnull(exact_mean))
     )
     busy_hosts = hosts.join(utilization, HOST, "left").select(*HOST, F.zeroifnull("cpu_utilization_avg"))
     vms = vm_metrics(series, ["cpu_usage_avg"]).select("vcenter_uuid", "vm_moid", "cpu_usage_avg")
 
     def ranked(candidates: DataFrame, top: int) -> DataFrame:
         columns = ["vcenter_uuid", "moid", "cpu_value"]
-        order = [_highest_first("cpu_value"), "vcenter_uuid", "moid"]
+        order = [F.desc_nulls_last("cpu_value"), "vcenter_uuid", "moid"]
         return top_k(candidates.toDF(*columns), order, top).select("rank_no", *columns)
 
     lists = {
-        "host": ranked(busy_hosts, top_hosts),
-        "vm": ranked(vms, top_vms),
-        "cluster": ranked(clusters, top_clusters),
+        "host": ranked(selected(busy_hosts, landing, "host", host_names), top_hosts),
+        "vm": ranked(selected(vms, landing, "vm", vm_names), top_vms),
+        "cluster": ranked(selected(clusters, landing, "cluster", cluster_names), top_clusters),
     }
     return union_tagged(lists, "level")
 
 
 @job
-def cluster_usage_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
+def cluster_usage_ranking(spark: SparkSession, landing_dir: str, *, cluster_names: Sequence[str] = ()) -> DataFrame:
     """Rank all clusters by mean CPU usage and by mean memory usage right now, with their names and sizes."""
     landing = Landing(spark, landing_dir)
     rollup = rollup_hosts(
@@ -86,6 +119,7 @@ def cluster_usage_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
         CounterSeries.landed(landing).newest(),
         "cluster",
     )
+    rollup = selected(rollup, landing, "cluster", cluster_names)
     clusters = with_names(rollup, landing.table("inventory_scans"), "vcenter", "cluster").select(
         "vcenter_uuid",
         "cluster_moid",
@@ -102,76 +136,45 @@ def cluster_usage_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
     return clusters
 
 
-def _in_name_order(rows: DataFrame, key: list[str], names: list[str], details: list[str]) -> DataFrame:
-    order = [F.asc_nulls_last(name) for name in (*names, *key)]
-    return number_rows(rows.select(*key, *names, *details), order, "row_no").select(*key, "row_no", *names, *details)
-
-
 @job
-def vm_fleet_listing(spark: SparkSession, landing_dir: str, *, vm_names: Sequence[str] = ()) -> DataFrame:
-    """List the current VMs, or those with the given names, in hierarchy-name order.
-
-    ``in_newest_poll`` is false for the VMs of a vCenter that was not the last to be polled.
-    """
-    landing = Landing(spark, landing_dir)
-    polls = newest_poll(landing.table("vm_polls"))
-    newest_time = polls.agg(F.max("collection_timestamp")).scalar()
-    vms = (
-        vm_inventory(polls, landing.table("inventory_scans"))
-        .where(is_selected("vm_name", vm_names))
-        .withColumn("in_newest_poll", F.col("collection_timestamp") == newest_time)
-    )
-    return _in_name_order(
-        vms,
-        key=["vcenter_uuid", "vm_moid"],
-        names=["vcenter_name", "datacenter_name", "cluster_name", "host_name", "vm_name"],
-        details=["power_state", "num_cpu", "memory_size_mb", "cpu_usage_mhz", "in_newest_poll"],
-    )
-
-
-@job
-def host_fleet_listing(spark: SparkSession, landing_dir: str, *, host_names: Sequence[str] = ()) -> DataFrame:
-    """List the current hosts, or those with the given names, in hierarchy-name order with their latest counters."""
-    landing = Landing(spark, landing_dir)
-    series = CounterSeries.landed(landing).newest().of("host", CPU_UTILIZATION, MEMORY_USAGE)
-    metrics = ["cpu_utilization_avg", "mem_usage_avg"]
-    hosts = (
-        flat_hosts(newest_poll(landing.table("host_polls")))
-        .where(is_selected("host_name", host_names))
-        .join(host_metrics(series, metrics), HOST, "left")
-    )
-    return _in_name_order(
-        with_names(hosts, landing.table("inventory_scans"), "vcenter", "datacenter", "cluster"),
-        key=HOST,
-        names=["vcenter_name", "datacenter_name", "cluster_name", "host_name"],
-        details=["connection_state", "in_maintenance_mode", "model", "num_cpu_cores", "memory_size", *metrics],
-    )
-
-
-@job
-def fleet_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
+def fleet_kpis(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    datacenter_names: Sequence[str] = (),
+    cluster_names: Sequence[str] = (),
+    host_names: Sequence[str] = (),
+    vm_names: Sequence[str] = (),
+) -> DataFrame:
     """Count datacenters, clusters, hosts and VMs for the dashboard tiles, per vCenter and overall (``ALL``)."""
     landing = Landing(spark, landing_dir)
     objects = current_objects(landing.table("inventory_scans"), "object_type")
-    hosts = flat_hosts(newest_poll(landing.table("host_polls")))
+    objects = objects.withColumnRenamed("moid", "datacenter_moid")
+    datacenters = selected(objects, landing, "datacenter", datacenter_names)
+    host_polls = newest_poll(landing.table("host_polls"))
+    clusters = selected(host_polls.select("vcenter_uuid", "cluster_moid").distinct(), landing, "cluster", cluster_names)
+    hosts = selected(flat_hosts(host_polls), landing, "host", host_names)
     # Templates are kept up to the count, so that a vCenter with nothing else still gets its row.
     vms = newest_poll(landing.table("vm_polls")).selectExpr(
-        "vcenter_uuid", "vm_moid", "config.template IS NOT TRUE AS is_vm", "runtime.power_state = 'poweredOn' AS is_on"
+        "vcenter_uuid", "vm_moid", "config.template IS NOT TRUE AS vms", "runtime.power_state = 'poweredOn' AS is_on"
     )
-    tiles = union_all(
+    # One row per counted thing, with whether it counts for each tile.
+    things = union_all(
         [
-            objects.groupBy("vcenter_uuid").agg(F.count_if(F.col("object_type") == "datacenter").alias("datacenters")),
-            hosts.groupBy("vcenter_uuid").agg(
-                F.count_distinct("cluster_moid").alias("clusters"),
-                F.count("*").alias("hosts"),
-                F.count_if(F.col("connection_state") == "connected").alias("connected_hosts"),
-                F.count_if("in_maintenance_mode").alias("maintenance_hosts"),
+            datacenters.selectExpr("vcenter_uuid", "object_type = 'datacenter' AS datacenters"),
+            clusters.selectExpr("vcenter_uuid", "cluster_moid IS NOT NULL AS clusters"),
+            hosts.selectExpr(
+                "vcenter_uuid",
+                "true AS hosts",
+                "connection_state = 'connected' AS connected_hosts",
+                "in_maintenance_mode AS maintenance_hosts",
+            ),
+            selected(vms.distinct(), landing, "vm", vm_names).selectExpr(
+                "vcenter_uuid", "vms", "vms AND is_on AS powered_on_vms"
             ),
-            vms.distinct()
-            .groupBy("vcenter_uuid")
-            .agg(F.count_if("is_vm").alias("vms"), F.count_if(F.expr("is_vm AND is_on")).alias("powered_on_vms")),
         ]
     )
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in tiles.columns[1:]]
-    per_vcenter = tiles.groupBy(F.col("vcenter_uuid").alias("scope")).agg(*sums)
-    return per_vcenter.union(tiles.select(F.lit("ALL"), *sums))
+    tiles = things.columns[1:]
+    per_vcenter = things.groupBy(F.col("vcenter_uuid").alias("scope")).agg(*(F.count_if(t).alias(t) for t in tiles))
+    per_vcenter = checkpointed(per_vcenter)
+    return per_vcenter.union(per_vcenter.select(F.lit("ALL"), *(F.zeroifnull(F.sum(tile)) for tile in tiles)))

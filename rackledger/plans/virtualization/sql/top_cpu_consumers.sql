@@ -17,8 +17,7 @@ candidates (level, top, vcenter_uuid, moid, cpu_value) AS (
     GROUP BY ALL
 )
 SELECT level,
-    row_number() OVER (PARTITION BY level ORDER BY round(cpu_value, 10) DESC NULLS LAST, vcenter_uuid, moid)::INT
-        AS rank_no,
+    row_number() OVER (PARTITION BY level ORDER BY cpu_value DESC NULLS LAST, vcenter_uuid, moid)::INT AS rank_no,
     vcenter_uuid, moid, cpu_value
 FROM candidates
 QUALIFY rank_no <= top
