@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.arrays import first_member
-from rackledger.functions.text import or_else
+from rackledger.functions.text import or_else, snake_case
 from rackledger.functions.times import floor_time, shifted, since
 from rackledger.jobs import job
 from rackledger.operators.reshape import flatten, union_tagged
@@ -50,8 +50,8 @@ def backup_jobs(pages: DataFrame, lookback: timedelta | None) -> DataFrame:
     jobs = records_per_run(pages, backup.JOBS).select(*OBJECT, "attributes.*")
     if lookback is not None:
         jobs = jobs.where(F.col("last_update_time") > shifted("fetched_at", -lookback))
-    restartable = or_else(F.col("restartable") != 0, False)
-    return jobs.withColumns({"restartable": restartable, **_row_times("last_update_time")})
+    flags = {name: or_else(F.col(name) != 0, False) for name in map(snake_case, backup.JOB_FLAGS)}
+    return jobs.withColumns({**flags, **_row_times("last_update_time")})
 
 
 def disk_pools(pages: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from rackledger.sources.landing import Landing
 def finished_backups(pages: DataFrame) -> DataFrame:
     """One row per backup whose last record says that it has ended, however many runs saw it."""
     identity = ["source_host", "object_id", *RECORD_ORDER]
-    jobs = identified_records(pages, backup.JOBS).selectExpr(
+    keys = ("policyName", "startTime", "state", "status")
+    jobs = identified_records(pages, backup.JOBS.only(*(f"attributes.{key}" for key in keys))).selectExpr(
         *identity,
         "attributes.name AS policy",
         "attributes.start_time AS started",

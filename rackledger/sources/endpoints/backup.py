@@ -6,6 +6,22 @@ from rackledger.sources.api_pages import Endpoint, Envelope
 _DATA = Envelope("data")
 _ID = {"id": TEXT.named("object_id")}
 
+# The attributes that the vendor's API gives for a job, by type.
+_JOB_ATTRIBUTES = {
+    TEXT: """
+        jobId parentJobId activeProcessId jobType jobSubType policyType scheduleType scheduleName clientName jobOwner
+        jobGroup backupId destinationStorageUnitName destinationMediaServerName dataMovement state transportType
+        sessionId jobPath elapsedTime activeElapsedTime dteMode workloadDisplayName offHostType profileName""",
+    INT: """
+        streamNumber copyNumber priority compression currentOperation numberOfTapeToEject submissionType
+        auditDomainType childCount retentionLevel try jobQueueReason status""",
+    LONG: "numberOfFiles estimatedFiles kilobytesTransferred kilobytesToTransfer kilobytesDataTransferred",
+    DOUBLE: "transferRate percentComplete dedupRatio dedupSpaceRatio compressionSpaceRatio",
+    TIME: "startTime endTime activeTryStartTime lastUpdateTime",
+}
+# Sent as numbers, of which any but 0 means yes.
+JOB_FLAGS = ("restartable", "suspendable", "resumable", "frozenImage", "cancellable")
+
 JOBS = Endpoint(
     "netbackup/jobs",
     _DATA,
@@ -14,13 +30,8 @@ JOBS = Endpoint(
         **_ID,
         "attributes": {
             "policyName": TEXT.named("name"),
-            "clientName": TEXT,
-            "state": TEXT,
-            "status": INT,
-            "kilobytesTransferred": LONG,
-            "startTime": TIME,
-            "lastUpdateTime": TIME,
-            "restartable": DOUBLE,
+            **{key: leaf for leaf, keys in _JOB_ATTRIBUTES.items() for key in keys.split()},
+            **dict.fromkeys(JOB_FLAGS, DOUBLE),
         },
     },
 )

@@ -7,12 +7,25 @@ _ODATA = Envelope("value")
 
 _TICKET = {
     "State": INT,
+    "StateText": TEXT,
+    "StatusId": INT,
     "StatusName": TEXT,
     "PriorityId": INT,
     "PriorityName": TEXT,
+    "CategoryName": TEXT,
+    "OrgUsersName": TEXT.named("user_name"),
+    "AgentId": LONG,
+    "AgentFullName": TEXT,
+    "AgentGroupId": LONG,
+    "AgentGroupName": TEXT,
+    "OrgUserSupportAccountId": LONG.named("support_account_id"),
+    "OrgUserSupportAccountName": TEXT.named("support_account_name"),
+    "CompanyName": TEXT,
+    "CodePrefix": TEXT,
     "SlaPolicyName": TEXT,
     "TargetResolutionDate": TIME,
     "IsActive": BOOLEAN,
+    "IsDeleted": BOOLEAN,
     "OriginFromName": TEXT,
     "Ticket_OriginFrom": {"TicketOriginFromName": TEXT.named("name")},
     "AttachmentFiles": JSON_ARRAY.named("attachments"),
@@ -31,6 +44,10 @@ INCIDENTS = Endpoint(
         "LastUpdatedDate": TIME.named("last_updated"),
         "ClosedAndDoneDate": TIME.named("closed"),
         "TimesReopen": INT.named("times_reopened"),
+        "CategoryId": LONG,
+        "IsMerged": BOOLEAN,
+        "Guid": TEXT,
+        "CustomFieldsJson": TEXT,
         **_TICKET,
     },
 )
@@ -43,10 +60,12 @@ REQUESTS = Endpoint(
         "Subject": TEXT,
         "ServiceRequestName": TEXT,
         "RequesterId": LONG.named("user_id"),
+        "RequesterUserFullName": TEXT.named("requester_name"),
+        "ServiceCategoryName": TEXT,
+        "ServiceItemNames": TEXT,
         "RequestDate": TIME.named("requested"),
         "TargetResponseDate": TIME,
         "Tags": TEXT,
-        "IsDeleted": BOOLEAN,
         "DeletedDate": TIME.named("deleted"),
         **_TICKET,
     },

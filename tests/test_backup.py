@@ -19,6 +19,13 @@ def test_the_job_lookback_is_strict_and_can_be_lifted(spark, land):
     assert loads.backup_job_load(spark, landing, full=True).count() == 3
 
 
+def test_all_job_attributes_are_stored_under_their_types(spark, land, warehouse):
+    listed = backup_job("j", at(0), jobType="BACKUP", numberOfFiles="12", dedupRatio=0.5, frozenImage=1, **{"try": 2})
+    loads.backup_job_load(spark, land(api_pages=[page("netbackup/jobs", [listed])]), warehouse.root)
+    columns = ["job_type", "number_of_files", "dedup_ratio", "try", "frozen_image", "resumable", "end_time"]
+    assert rows(loads.BACKUP_JOBS.read(warehouse), *columns) == [("BACKUP", 12, 0.5, 2, True, False, None)]
+
+
 def test_sessions_are_flat_and_failed_pages_leave_an_error_row(spark, land, warehouse):
     session = {"id": "s", "creationTime": "2025-06-24T03:00:00.0019+03:00", "result": {"isCanceled": "False"}}
     too_old = {"id": "old", "creationTime": "2025-06-24T00:00:00.001899Z"}
