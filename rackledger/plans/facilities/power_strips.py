@@ -5,19 +5,27 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackledger.functions.arrays import last_member
+from rackledger.functions.arrays import last_member, member_count
 from rackledger.functions.payload import DOUBLE, TEXT, evaluated_once
 from rackledger.functions.text import metric_name
-from rackledger.functions.times import DAY
+from rackledger.functions.times import DAY, microseconds, utc_date
 from rackledger.jobs import DEFAULT_AS_OF, job
-from rackledger.operators.ordering import number_rows
+from rackledger.operators.latest import last_per_key
+from rackledger.operators.ordering import number_rows, with_greatest_before
+from rackledger.operators.reshape import union_all
 from rackledger.plans.facilities.monitoring import MONITOR_POLL, monitor_items
 from rackledger.session import checkpointed
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sinks.wide_tables import WideTables, collect_metrics
 from rackledger.sources.landing import Landing
 
-PDU = ["pdu_name", "location", "rack_id"]
+PDU = ["pdu_name", "location", "rack_id", "pdu_index"]
+
+# The exact names of the items that the reports rest on.
+MODEL_ITEM = "Device Model"
+POWER_ITEMS = ("Input Power Watts", "Input Power (Watts)")
+METER_ITEM = "Input Total Energy"
+BREAKER_LOAD_ITEM = "Group (Breaker) %s Current Percent Load"
 
 # Items of numbered components: the pattern of their names, and the component and the label made of its groups.
 COMPONENT_ITEMS = {
@@ -59,20 +67,31 @@ def _classified(name: Column) -> Column:
     )
 
 
-def pdu_components(polls: DataFrame) -> DataFrame:
-    """One row per poll of a PDU, ``kind`` of item and ``component``, with its last values in the map ``metrics``.
+def pdu_polls(polls: DataFrame) -> DataFrame:
+    """The polls of PDUs, with their ``PDU`` columns.
 
-    A PDU goes by the name it reports, else by its monitored name. ``<location>-<rack>-<rest>`` says where it hangs.
+    A PDU goes by the name it reports, else by its monitored name. ``<location>-<rack>-<index>`` says where it hangs;
+    any other name is all index.
     """
     own_names = F.filter("host_items", lambda item: item["name"].ilike("%system name%") & (item.lastvalue != ""))
-    pieces = F.split("pdu_name", "-")
-    named = (
+    pieces = F.split("pdu_name", "-", 3)
+    location, rack_id, index = (F.when(F.size(pieces) == 3, pieces[no]) for no in range(3))
+    return (
         polls.where("group_name = 'pdu'")
         .withColumn("pdu_name", F.coalesce(last_member(own_names).lastvalue, "host_name"))
-        .withColumns({name: F.when(F.size(pieces) >= 3, pieces[no]) for no, name in enumerate(["location", "rack_id"])})
+        .withColumns({"location": location, "rack_id": rack_id, "pdu_index": F.coalesce(index, "pdu_name")})
     )
+
+
+def last_value(*names: str | Column) -> Column:
+    """The value of a poll's last item that has exactly one of the ``names``."""
+    return last_member(F.filter("host_items", lambda item: item["name"].isin(*names))).lastvalue
+
+
+def pdu_components(polls: DataFrame) -> DataFrame:
+    """One row per poll of a PDU, ``kind`` of item and ``component``, with its last values in the map ``metrics``."""
     cells = (
-        monitor_items(named, *PDU)
+        monitor_items(pdu_polls(polls), *PDU)
         .where("name != ''")
         .select("*", evaluated_once(_classified(F.col("name"))).alias("meaning"))
         .select("*", "meaning.*")
@@ -81,20 +100,27 @@ def pdu_components(polls: DataFrame) -> DataFrame:
     return collect_metrics(cells, [*MONITOR_POLL, "kind", "component", *PDU], order=["item_no"])
 
 
-def pdu_loads(components: DataFrame) -> DataFrame:
+def pdu_loads(polls: DataFrame) -> DataFrame:
     """Mean input power and peak breaker load of each PDU that has a location, a model and breakers.
 
     In the mean, a poll weighs as much as it has breakers.
     """
-
-    def reading(kind: str, value: Column) -> Column:
-        return F.max(F.when(F.col("kind") == kind, value))
-
-    polls = components.groupBy(*MONITOR_POLL, "location", "pdu_name").agg(
-        reading("inventory", TEXT.of("metrics.device_model")).alias("device_model"),
-        reading("input", DOUBLE.of("metrics.power_watts")).alias("watts"),
-        reading("breaker", DOUBLE.of("metrics.current_percent_load")).alias("breaker_load"),
-        F.count_if(F.col("kind") == "breaker").alias("breakers"),
+    indexes = F.transform("host_items.name", lambda name: F.regexp_extract(name, r"^Group \(Breaker\) ([\d.]+) ", 1))
+    loads = F.transform("indexes", lambda index: last_value(F.format_string(BREAKER_LOAD_ITEM, index)))
+    polls = (
+        pdu_polls(polls)
+        .withColumn("indexes", F.array_compact(F.array_remove(F.array_distinct(indexes), "")))
+        .withColumns({"model": last_value(MODEL_ITEM), "power": last_value(*POWER_ITEMS), "loads": loads})
+        .select(
+            *MONITOR_POLL,
+            "location",
+            "pdu_name",
+            TEXT.of("model").alias("device_model"),
+            DOUBLE.of("power").alias("watts"),
+            F.expr(f"array_max(transform(loads, text -> {DOUBLE.sql('text')}))").alias("breaker_load"),
+            member_count("indexes").alias("breakers"),
+        )
+        .dropDuplicates(MONITOR_POLL)
     )
     weight = F.when(F.col("watts").isNotNull(), F.col("breakers"))
     return (
@@ -107,6 +133,30 @@ def pdu_loads(components: DataFrame) -> DataFrame:
     )
 
 
+def metered_days(readings: DataFrame) -> DataFrame:
+    """The ``seconds`` and ``watt_hours`` that each interval between two ``meter`` readings has in each UTC day.
+
+    Consumption is spread evenly over an interval. One in which the meter fell is left out.
+    """
+    known = readings.where("meter IS NOT NULL").select(
+        *MONITOR_POLL, F.struct(F.unix_micros("collection_timestamp").alias("time"), "meter").alias("now")
+    )
+    start, end, day = F.col("before.time"), F.col("now.time"), microseconds(DAY)
+    day_start = F.explode(F.sequence(start - F.pmod(start, F.lit(day)), end - 1, F.lit(day)))
+    inside = F.least(end, F.col("day_start") + day) - F.greatest(start, "day_start")
+    return (
+        with_greatest_before(known, ["hostid"], ["collection_timestamp"], "now", "before")
+        .where("now.meter >= before.meter")
+        .withColumn("day_start", day_start)
+        .select(
+            "hostid",
+            utc_date(F.timestamp_micros("day_start")).alias("usage_date"),
+            (inside / 1_000_000).alias("seconds"),
+            (F.expr("now.meter - before.meter") * (inside / (end - start))).alias("watt_hours"),
+        )
+    )
+
+
 @job
 def pdu_metrics_load(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Classify the items of power strips by component and load them into one wide table per section.
@@ -118,7 +168,7 @@ def pdu_metrics_load(spark: SparkSession, landing_dir: str, warehouse_dir: str |
     warehouse.load(PDU_TABLES.batches(warehouse, components))
     return components.select(
         *MONITOR_POLL, F.col("kind").alias("section"), "component", F.explode("metrics").alias("metric", "value"), *PDU
-    )
+    ).drop("pdu_index")
 
 
 @job
@@ -131,5 +181,26 @@ def pdu_load_ranking(
     """
     polls = Landing(spark, landing_dir).table("monitor_polls").where(F.col("collection_timestamp") >= as_of - lookback)
     order = [F.desc_nulls_first("avg_watts"), "pdu_name"]
-    ranked = number_rows(pdu_loads(pdu_components(polls)), order, "rank_no", groups=["location", "device_model"])
+    ranked = number_rows(pdu_loads(polls), order, "rank_no", groups=["location", "device_model"])
     return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
+
+
+@job
+def pdu_energy_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Turn the cumulative energy meters of power strips into consumption per UTC day, under their newest names."""
+    polls = pdu_polls(Landing(spark, landing_dir).table("monitor_polls")).withColumn("meter", last_value(METER_ITEM))
+    readings = polls.select(*MONITOR_POLL, *PDU, DOUBLE.of("meter").alias("meter"))
+    readings = checkpointed(readings.dropDuplicates(MONITOR_POLL))
+    polled_days = readings.select(*MONITOR_POLL, utc_date("collection_timestamp").alias("usage_date"))
+    days = (
+        union_all([polled_days, metered_days(readings)])
+        .groupBy("hostid", "usage_date")
+        .agg(
+            F.count("collection_timestamp").alias("polls"),
+            F.zeroifnull(F.sum("seconds")).alias("metered_seconds"),
+            (F.sum("watt_hours") / 1000).alias("energy_kwh"),
+            (F.sum("watt_hours") * 3600 / F.sum("seconds")).alias("avg_watts"),
+        )
+    )
+    names = last_per_key(readings, ["hostid"], ["collection_timestamp"]).select("hostid", *PDU)
+    return days.join(names, "hostid").select(*days.columns[:2], *PDU, *days.columns[2:])

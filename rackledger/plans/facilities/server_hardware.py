@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from rackledger.functions import ColumnOrName
 from rackledger.functions.payload import LONG
-from rackledger.functions.text import snake_case
+from rackledger.functions.text import changed_names, snake_case
 from rackledger.functions.units import MB
 from rackledger.jobs import job
 from rackledger.operators.latest import last_per_key
+from rackledger.operators.ordering import with_greatest_before
 from rackledger.operators.reshape import explode_members, union_tagged
 from rackledger.plans.quarantine import set_aside
 from rackledger.session import checkpointed
@@ -74,6 +75,11 @@ def _whole_server(documents: DataFrame, section: str, *columns: ColumnOrName) ->
     return documents.where(F.col(section).isNotNull()).select(*identity, *columns)
 
 
+def _system_columns() -> list[ColumnOrName]:
+    processor_count = F.col("system.processor_summary.count").alias("processor_count")
+    return ["chassis.model", "system.host_name", "system.power_state", processor_count]
+
+
 def _processor_usage(documents: DataFrame) -> DataFrame:
     """The controller numbers processors from 0 in its usage keys, and from 1 everywhere else."""
     count = F.col("system.processor_summary.count")
@@ -92,13 +98,11 @@ def _processor_usage(documents: DataFrame) -> DataFrame:
 
 def hardware_rows(documents: DataFrame) -> dict[str, DataFrame]:
     """The rows of each kind, from one document per server and poll. Sensors, fans and supplies count when enabled."""
-    system = ["chassis.model", "system.host_name", "system.power_state"]
-    processor_count = F.col("system.processor_summary.count").alias("processor_count")
     usage = [LONG.of(f"system_usage.{key}").alias(snake_case(key)) for key in ("CPUUtil", "MemoryBusUtil", "IOBusUtil")]
     disks = _disks(documents)
     supplies = _components(documents, F.filter("power_supplies", is_working_supply))
     return {
-        "inventory": _whole_server(documents, "system", *system, processor_count),
+        "inventory": _whole_server(documents, "system", *_system_columns()),
         "inventory_bios": _whole_server(documents, "bios", "bios.*"),
         "inventory_processor": _components(documents, "processors"),
         "inventory_memory": _components(documents, "memory"),
@@ -135,3 +139,24 @@ def server_disk_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     documents = server_documents(Landing(spark, landing_dir).table("api_pages"), "Drives")
     disks = _disks(last_per_key(documents, SERVER_POLL, DOCUMENT_ORDER)).withColumnRenamed("component_id", "disk_id")
     return last_per_key(disks.dropna(subset="disk_id"), [*SERVER_POLL, "disk_id"], ["member_no"]).drop("member_no")
+
+
+@job
+def server_bios_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Put each server's BIOS settings beside its inventory of the same poll, and name those that changed since.
+
+    A poll counts only if its last document has both sections. A server's first poll has nothing to be compared with.
+    """
+    documents = server_documents(Landing(spark, landing_dir).table("api_pages"), "System", "Bios")
+    settings = documents.select("bios.*").columns
+    polls = checkpointed(
+        last_per_key(documents, SERVER_POLL, DOCUMENT_ORDER)
+        .where("system IS NOT NULL AND bios IS NOT NULL")
+        .select(*SERVER_POLL, *_system_columns(), "bios.*")
+    )
+    states = polls.withColumn("state", F.struct("fetched_at", *settings))
+    return with_greatest_before(states, ["serial"], ["fetched_at"], "state", "previous").select(
+        *polls.columns,
+        F.col("previous.fetched_at").alias("previous_at"),
+        changed_names("previous", settings).alias("changed_settings"),
+    )

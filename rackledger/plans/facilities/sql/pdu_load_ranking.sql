@@ -12,7 +12,7 @@ FROM (
     GROUP BY ALL
 ) JOIN (
     SELECT hostid, collection_timestamp, regexp_extract(name, '^Group \(Breaker\) ([\d.]+) ', 1) AS breaker,
-        last(lastvalue ORDER BY item_no) FILTER (name LIKE '% Current Percent Load') AS percent
+        last(lastvalue ORDER BY item_no) FILTER (name ~ 'Group \(Breaker\) [\d.]+ Current Percent Load') AS percent
     FROM recent WHERE breaker <> ''
     GROUP BY ALL
 ) USING (hostid, collection_timestamp)

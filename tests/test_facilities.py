@@ -1,8 +1,10 @@
 import json
 
-from rackledger.plans.facilities import assets, network, power_strips, server_hardware, server_state
+import pytest
+
+from rackledger.plans.facilities import assets, network, power_strips, register_audit, server_hardware, server_state
 from rackledger.sinks.database import Database
-from tests.builders import at, monitor_poll, page
+from tests.builders import at, monitor_poll, page, vm
 from tests.support import exported_text, rows
 
 ENABLED = {"Status": {"State": "Enabled", "Health": "OK"}}
@@ -153,3 +155,84 @@ def test_pdu_polls_weigh_by_their_breakers_and_silent_strips_rank_first(spark, l
         (1, "HALL-1-B", None, 2.0),
         (2, "HALL-1-A", 175.0, 9.0),
     ]
+
+
+def test_pdu_loads_go_by_exact_item_names(spark, land):
+    exact = [("Device Model", "M"), ("Input Power (Watts)", "100"), ("Group (Breaker) 1 Current Percent Load", "5")]
+    similar = [("DEVICE MODEL", "X"), ("Input power watts", "9"), ("Group (Breaker) 1 current percent load", "99")]
+    items = [("Group (Breaker) 1 Current Percent Load", "80"), *exact, *similar, (None, "1")]
+    result = power_strips.pdu_load_ranking(spark, land(monitor_polls=[monitor_poll("pdu", items, host_name="A-1-x")]))
+    assert rows(result, "device_model", "avg_watts", "max_breaker_load") == [("M", 100.0, 5.0)]
+
+
+def test_energy_is_split_at_midnight_and_skips_a_fallen_meter(spark, land):
+    def poll(hours, meter, hostid=1, name="old"):
+        items = [("Input Total Energy", "0"), ("Input Total Energy", meter)]
+        return monitor_poll("pdu", items, hostid, hours * 60, host_name=name)
+
+    polls = [poll(-26, "1000"), poll(-25, "timeout"), poll(0, "3600"), poll(1, "5"), poll(3, "505", name="H-R1-A-2")]
+    result = power_strips.pdu_energy_daily(spark, land(monitor_polls=[*polls, *polls, poll(0, "7", 2, "lone-1")]))
+    assert [(row[0], row[1].day, *row[3:]) for row in rows(result)] == [
+        (1, 29, "H", "R1", "A-2", 2, 7200.0, pytest.approx(0.2), pytest.approx(100)),
+        (1, 30, "H", "R1", "A-2", 0, 86400.0, pytest.approx(2.4), pytest.approx(100)),
+        (1, 1, "H", "R1", "A-2", 3, 7200.0, 0.5, 250.0),
+        (2, 1, None, None, "lone-1", 1, 0.0, None, None),
+    ]
+
+
+def test_disk_history_takes_the_last_document_and_disk_of_each_poll(spark, land):
+    def document(minute, *drives):
+        return page("redfish/server", {"Chassis": {"SerialNumber": "S"}, "Drives": drives}, minute)
+
+    disk = {"Id": "0", "CapacityMiB": 2, "PowerOnHours": 10}
+    pages = [document(0, {"Id": "replaced"}), document(0, disk, None, {}, disk | {"PowerOnHours": 11})]
+    pages.append(document(15, {"Id": "0", "CurrentTemperatureCelsius": "31"}))
+    result = server_hardware.server_disk_history(spark, land(api_pages=pages))
+    assert rows(result, "fetched_at", "disk_id", "capacity_bytes", "power_on_hours", "temperature") == [
+        (at(0), "0", 2**21, 11, None),
+        (at(15), "0", None, None, 31),
+    ]
+
+
+def test_bios_changes_are_named_between_polls_that_have_both_sections(spark, land):
+    def document(minute, bios):
+        return page("redfish/server", {"Chassis": {"SerialNumber": "S"}, "System": {}, "Bios": bios}, minute)
+
+    pages = [
+        document(45, {"BootMode": "uefi", "Sriov": ""}),
+        document(-2000, {"BootMode": "Uefi", "Sriov": "Enabled"}),
+        document(15, {"BootMode": "Legacy"}),
+        document(15, None),
+        document(30, {"BootMode": "uefi"}),
+    ]
+    result = server_hardware.server_bios_history(spark, land(api_pages=pages))
+    assert rows(result, "fetched_at", "previous_at", "changed_settings") == [
+        (at(-2000), None, None),
+        (at(30), at(-2000), "sriov,boot_mode"),
+        (at(45), at(30), ""),
+    ]
+
+
+def test_register_and_poll_pair_only_on_a_uuid_that_neither_repeats(spark, land):
+    def entry(number, uuid, **fields):
+        return {"id": number, "custom_fields": {"config_instance_uuid": uuid}, **fields}
+
+    def polled(moid, uuid):
+        return vm(moid, config={"name": "db", "instance_uuid": uuid, "num_cpu": 2, "memory_size_mb": 512})
+
+    entries = [entry(1, " SAME ", vcpus=2), entry(2, "off", name="DB", vcpus=2, memory=9), entry(3, "clone")]
+    entries += [entry(4, "old"), entry(4, "left"), entry(5, " ")]
+    vms = [polled(*fields) for fields in zip("abcdef", ["same", "off", "clone", "CLONE", "new", None])]
+    landing = land(api_pages=[page("netbox/vms", entries)], vm_polls=vms * 2)
+    result = register_audit.vm_register_reconciliation(spark, landing)
+    assert rows(result, "finding", "register_id", "vm_moid", "differences") == [
+        ("ambiguous", None, "c", None),
+        ("ambiguous", None, "d", None),
+        ("ambiguous", 3, None, None),
+        ("drift", 2, "b", "name,memory"),
+        ("in_sync", 1, "a", ""),
+        ("no_uuid", None, "f", None),
+        ("no_uuid", 5, None, None),
+        ("not_polled", 4, None, None),
+        ("unregistered", None, "e", None),
+    ]
