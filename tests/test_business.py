@@ -4,10 +4,10 @@ import logging
 from datetime import date
 from decimal import Decimal
 
-from rackledger.plans.business import categories, crm_sync, customers, prices, service_desk
+from rackledger.plans.business import backlog, categories, crm_sync, customers, potential, prices, service_desk
 from rackledger.sources.endpoints import itsm
 from rackledger.sources.endpoints.crm import LABEL_SUFFIX
-from tests.builders import at, page, vm
+from tests.builders import at, host, page, vm
 from tests.support import assert_same_rows, exported_json, exported_text, rows
 
 
@@ -208,6 +208,7 @@ def test_tickets_fall_back_on_empty_text_and_users_can_be_skipped(spark, land, w
     origin = {"OriginFromName": "", "Ticket_OriginFrom": {"TicketOriginFromName": "Portal"}}
     incident = {"TicketId": 1, "LastUpdatedDate": now, "IsActive": "false", "OrgUserId": "7", **origin}
     incident |= {"TimesReopen": 0, "ClosedAndDoneDate": "2025-07-01T03:00:00+03:00", "TargetResolutionDate": ""}
+    incident |= {"AgentId": "3", "AgentGroupName": "Network", "CategoryName": "VPN", "CompanyName": ""}
     request = {"ServiceRequestId": "1", "RequestDate": now, "Subject": "", "ServiceRequestName": "Access"}
     landing = land(
         api_pages=[
@@ -223,6 +224,9 @@ def test_tickets_fall_back_on_empty_text_and_users_can_be_skipped(spark, land, w
     ]
     stored = service_desk.TABLES[itsm.INCIDENTS].read(warehouse)
     assert rows(stored, "times_reopened", "closed", "target_resolution_date") == [(0, at(0), None)]
+    assert rows(stored, "agent_id", "agent_group_name", "category_name", "company_name") == [
+        (3, "Network", "VPN", None)
+    ]
     emitted = exported_json(warehouse, service_desk.EMITTED_RECORDS.name)
     assert {record["data_type"]: record.get("is_active", "omitted") for record in emitted} == {
         "itsm_incidents": False,
@@ -233,3 +237,62 @@ def test_tickets_fall_back_on_empty_text_and_users_can_be_skipped(spark, land, w
         ("incident", 2, False),
         ("request", 1, False),
     ]
+
+
+def test_price_lists_are_checked_within_their_run(spark, land):
+    references = [("1", "used"), ("1", "used"), ("2", "used"), (None, "USED"), ("3", "")]
+    pages = [
+        page("crm/pricelevels", [{"pricelevelid": name} for name in ("used", "used", "spare", "")]),
+        page("crm/productpricelevels", [{"productpricelevelid": a, "_pricelevelid_value": b} for a, b in references]),
+        page("crm/productpricelevels", [{"productpricelevelid": "4", "_pricelevelid_value": "spare"}], minute=15),
+    ]
+    assert rows(prices.price_list_cross_check(spark, land(api_pages=pages)).drop("source_host")) == [
+        (at(0), "USED", "orphan", 0, 2, 2),
+        (at(0), "spare", "unused", 0, 2, 2),
+        (at(0), "used", "ok", 2, 2, 2),
+        (at(15), "spare", "orphan", 1, 0, 1),
+    ]
+
+
+def test_an_incident_closes_with_its_final_run_of_inactive_versions(spark, land):
+    def version(ticket, hours, active, **more):
+        return {"TicketId": ticket, "LastUpdatedDate": at(hours=hours).isoformat(), "IsActive": active, **more}
+
+    versions = [
+        *(version(1, hours, active) for hours, active in [(1, True), (2, False), (3, None), (49, False), (73, False)]),
+        version(2, 5, False, CreatedDate=at(hours=50).isoformat()),
+        version(3, 6, False),
+        version(3, 6, True, PriorityName="High"),
+    ]
+    result = rows(backlog.incident_backlog_daily(spark, land(api_pages=[page("itsm/incidents", versions)])))
+    assert [(priority, day.day, *figures) for priority, day, *figures in result] == [
+        ("", 1, 1, 0, 1, None, None),
+        ("", 2, 0, 0, 1, None, None),
+        ("", 3, 1, 2, 0, 24.0, 48.0),
+        ("", 4, 0, 0, 0, None, None),
+        ("High", 1, 1, 0, 1, None, None),
+        *(("High", day, 0, 0, 1, None, None) for day in (2, 3, 4)),
+    ]
+
+
+def test_free_capacity_is_valued_at_the_lowest_active_price(spark, land):
+    def price(number, price_list, amount, product="cpu"):
+        keys = {"_pricelevelid_value": price_list, "_productid_value": product, f"_uomid_value{LABEL_SUFFIX}": "vCPU"}
+        return {"productpricelevelid": number, "amount": amount, **keys}
+
+    lists = [{"pricelevelid": name, "statecode": state} for name, state in [("plain", 0), ("old", 0), ("old", 1)]]
+    lists.append({"pricelevelid": "euro", "statecode": 0, f"_transactioncurrencyid_value{LABEL_SUFFIX}": "EUR"})
+    offers = [("euro", 3), ("euro", 2), ("euro", 0), ("euro", 1, "retired"), ("old", 1), ("plain", 5)]
+    pages = [
+        page("crm/pricelevels", lists),
+        page("crm/products", [{"productid": "cpu", "statecode": 0}, {"productid": "retired", "statecode": 1}]),
+        page("crm/productpricelevels", [price(number, *offer) for number, offer in enumerate(offers)]),
+    ]
+    hosts = [host("host-1", hardware={"num_cpu_threads": 10, "memory_size": 2**30})] * 2
+    vms = [vm("vm-1", config={"num_cpu": 4, "memory_size_mb": 1536}), vm("t", config={"num_cpu": 9, "template": True})]
+    result = potential.datacenter_sales_potential(spark, land(api_pages=pages, host_polls=hosts, vm_polls=vms))
+    assert [row[2:] for row in rows(result)] == [
+        ("GB", "", 1.0, 1.5, 0.0, None, None),
+        ("vCPU", "", 10.0, 4.0, 6.0, 5.0, 30.0),
+        ("vCPU", "EUR", 10.0, 4.0, 6.0, 2.0, 12.0),
+    ]

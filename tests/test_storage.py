@@ -1,6 +1,8 @@
+import pytest
+
 from rackledger.plans.quarantine import rejected_pages_table
-from rackledger.plans.storage import block, fabric, io_statistics, port_counters, vaults
-from tests.builders import at, dump, page, port_reading
+from rackledger.plans.storage import block, estate, fabric, io_statistics, port_counters, vaults
+from tests.builders import GB, at, datastore, dump, host, page, port_reading
 from tests.support import column, exported_json, rows
 
 
@@ -24,11 +26,24 @@ def test_a_later_load_continues_from_the_last_stored_poll(spark, land, warehouse
     assert column(result, "in_octets_delta", "collection_timestamp") == [0, 50, 25]
 
 
-def test_a_poll_that_is_loaded_late_follows_the_stored_poll_before_it(spark, land, warehouse):
-    first, late, last = (port_reading("p", minute, value) for minute, value in [(0, 100), (15, 130), (30, 190)])
-    port_counters.san_port_deltas(spark, land(san_port_counters=[first, last]), warehouse.root)
-    result = port_counters.san_port_deltas(spark, land(san_port_counters=[late]), warehouse.root)
-    assert rows(result, "time_difference_seconds", "in_octets_delta") == [(0.0, 0), (900.0, 30), (1800.0, 90)]
+def test_polls_loaded_in_any_order_equal_one_load(spark, land, warehouse):
+    readings = {minute: port_reading("p", minute, value) for minute, value in [(0, 100), (15, 130), (30, 190)]}
+    # The poll at minute 15 comes in two parts, of which the first lacks the port.
+    for delivery in ([readings[30]], [readings[0]], [port_reading("other", 15, 0)], [readings[15], readings[0]]):
+        result = port_counters.san_port_deltas(spark, land(san_port_counters=delivery), warehouse.root)
+    own = result.where("port_name = 'p'")
+    assert rows(own, "time_difference_seconds", "in_octets_delta") == [(0.0, 0), (900.0, 30), (900.0, 60)]
+
+
+def test_port_health_leaves_unknown_and_reset_counters_out(spark, land):
+    history = [(0, 5000), (900, None), (10, 5000), (1810, 5002)]
+    readings = [
+        port_reading("p", 15 * no, octets, crc_errors=errors, in_frames=500_000 * no, out_frames=0)
+        for no, (octets, errors) in enumerate(history)
+    ]
+    result = port_counters.san_port_health_daily(spark, land(san_port_counters=readings))
+    figures = ["intervals", "avg_bytes_per_second", "crc_errors", "link_failures", "crc_errors_per_million_frames"]
+    assert rows(result, *figures) == [(3, 1.5, 2, 0, 4.0)]
 
 
 def test_port_health_counts_only_intervals_between_polls(spark, land):
@@ -82,6 +97,46 @@ def test_the_last_statistic_wins_even_if_it_is_empty(spark, land):
     assert rows(result, "level", "unit_id", "cpu_pc", "iscsi_mb") == [("node", "1", None, 7.0)]
 
 
+def test_a_mapped_volume_takes_its_last_pool_in_the_same_run(spark, land):
+    pools = [("a", "old"), ("a", "new"), ("b", ""), ("unmapped", "p")]
+    maps = [("h1", "a"), ("h1", "a"), ("h2", "a"), ("h1", "b"), ("h1", "elsewhere"), (None, "a")]
+    stranger = [{"name": "elsewhere", "mdisk_grp_name": "p"}]
+    pages = [
+        page("block/lsvdisk", [{"name": name, "mdisk_grp_name": pool} for name, pool in pools]),
+        page("block/lshostvdiskmap", [{"name": name, "vdisk_name": volume} for name, volume in maps]),
+        page("block/lsvdisk", stranger, minute=15),
+        page("block/lsvdisk", stranger, source_host="another"),
+    ]
+    result = block.host_volume_pools(spark, land(api_pages=pages)).drop("source_host", "fetched_at")
+    assert rows(result) == [("a", "h1", "new"), ("a", "h2", "new"), ("b", "h1", None)]
+
+
+def test_the_estate_takes_each_objects_last_usable_reading_of_the_day(spark, land):
+    hosts = [
+        host("host-1", -1, datastores=[datastore("shared", 10 * GB, 10 * GB)]),
+        host("host-1", datastores=[datastore("shared", 20 * GB, 9 * GB), None, datastore(None, GB, 0)]),
+        host("host-2", datastores=[datastore("shared", 20 * GB, GB), datastore("own", 20 * GB, GB + 1)]),
+        host("host-2", 15, datastores=[datastore("shared", 0, 0), datastore("own", GB, None)]),
+    ]
+    sizes = {"storage.capacity_bytes": 4 * GB, "storage.usage_bytes": str(GB)}
+    pool = {"usedCapacityBytes": GB, "diskVolumes": [{"freeSizeBytes": GB}, {}, {"freeSizeBytes": 2 * GB}]}
+    pages = [
+        page("nutanix/hosts", [{"uuid": "n", "usage_stats": sizes}] * 2),
+        page("s3/vaults", [{"id": 1, "usableSize": GB, "usedLogicalSizeFromStorage": 2 * GB}]),
+        page("veeam/repositories_states", [{"id": "r", "capacityGB": 1.4, "freeGB": 0.07}]),
+        page("netbackup/disk_pools", [{"id": "p", "attributes": pool}, {"id": "q", "attributes": {}}]),
+    ]
+    result = rows(estate.storage_estate_daily(spark, land(host_polls=hosts * 2, api_pages=pages)))
+    assert [(row[0], row[2].day, *row[3:]) for row in result] == [
+        ("datastore", 30, 1, 10.0, 0.0, 0.0, 0),
+        ("datastore", 1, 2, 40.0, pytest.approx(38), pytest.approx(95), 1),
+        ("hci", 1, 1, 4.0, 1.0, 25.0, 0),
+        ("netbackup", 1, 1, 4.0, 1.0, 25.0, 0),
+        ("object", 1, 1, 1.0, 2.0, 200.0, 1),
+        ("veeam", 1, 1, 1.4, 1.33, pytest.approx(95), 1),
+    ]
+
+
 def test_pool_allocation_shows_overcommitment(spark, land):
     sizes = ["1.00TB", "512.00GB", ""]
     volumes = [{"id": str(no), "capacity": size, "mdisk_grp_name": "p"} for no, size in enumerate(sizes)]
