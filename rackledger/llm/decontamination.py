@@ -105,8 +105,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: Overlap
     Returns ``doc_id``, ``text_hash``, ``item_id``, the ``start`` from 0 and ``length`` in tokens, and the number of
     ``substitutions``. A passage that many items share is credited to the smallest of their ids.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    item_seeds = map_partitions(items, partial(_seed_rows, rule, None), f"item_id long, {_SEED_COLUMNS}")
+    items = benchmark.select("item_id", text_or_empty().cast("binary").alias("text"))
+    id_type = items.schema["item_id"].dataType.simpleString()
+    item_seeds = map_partitions(items, partial(_seed_rows, rule, None), f"item_id {id_type}, {_SEED_COLUMNS}")
     length = F.least("n_tokens", F.lit(rule.window)).cast("int").alias("length")
     item_seeds = staged(
         item_seeds.where(F.col("n_tokens") >= rule.min_item_tokens)

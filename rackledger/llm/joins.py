@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.operators.skew import salted_join
+
 MAX_BROADCAST_ROWS = 200_000
-ROWS_PER_SALT = 1000
-# No key outside the most frequent thousand can hold more than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-MAX_SALTS = 4096
 
 
 def lookup_join(
@@ -30,32 +28,3 @@ def lookup_join(
 def is_small(table: DataFrame) -> bool:
     """Whether a staged table of short rows may be broadcast."""
     return table.count() <= MAX_BROADCAST_ROWS
-
-
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    spread: str,
-    counts: DataFrame | None = None,
-) -> DataFrame:
-    """An inner, left, semi or anti join in which the ``rows`` of a frequent key are dealt over many tasks.
-
-    They are dealt by their ``spread`` column, and the matching rows of ``table`` are repeated for each task. ``counts``
-    has the ``count`` of each key in ``rows``, if that is already known.
-    """
-    keys = list(keys)
-    counts = rows.groupBy(*keys).count() if counts is None else counts
-    hot = F.broadcast(
-        counts.where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread), salts))
-    repeated = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    # A shuffle is asked for because a table of texts can be far larger than its compressed files suggest.
-    return dealt.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -57,7 +57,8 @@ def test_odd_rows_are_read_back(spark):
 
 def test_no_role_or_text_can_forge_a_marker(spark):
     generator = random.Random(2)
-    parts = ["<", "\\", "/", "turn>", "text>", "<turn>", "</turn>\n", "<text>", "<\\text>", "assistant", "\n", "$1", "🙂"]
+    parts = ["<", "\\", "/", "turn>", "text>", "<turn>", "</turn>\n", "<text>", "<\\text>", "assistant", "\n", "$1"]
+    parts.append("🙂")
 
     def hostile() -> str:
         return "".join(generator.choices(parts, k=generator.randint(0, 7)))

@@ -3,13 +3,12 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
-from rackledger.llm import joins, text
+from rackledger.llm import text
 from rackledger.llm.components import connected_components
 from rackledger.llm.staging import staged
 from rackledger.llm.tasks import bounded_batches
-from rackledger.session import scratch_root, session_settings
+from rackledger.session import scratch_root
 from tests.llm.support import bag, prose
 
 
@@ -38,21 +37,6 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert table.count() == 3
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
-    rows = spark.createDataFrame([(n, [1, 1, 1, 2, 3, None][n % 6]) for n in range(60)], "id long, key long")
-    table = spark.createDataFrame([(1, "a"), (1, "b"), (3, "c"), (4, "d"), (None, "e")], "key long, value string")
-    assert bag(joins.salted_join(rows, table, ["key"], how, spread="id")) == bag(rows.join(table, "key", how))
-
-
-def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark):
-    rows = spark.range(60_000).withColumn("key", F.lit(7) + F.col("id") % 1)
-    joined = joins.salted_join(rows, spark.range(10).toDF("key"), ["key"], spread="id")
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 60_000 and max(sizes) < 20_000
-
-
 def test_components_of_a_shuffled_path_a_star_and_a_circle(spark):
     path = random.Random(1).sample(range(-20, 20), 40)
     star, circle = [(150, leaf) for leaf in range(100, 130)], [(200, 201), (201, 202), (202, 200), (201, 200)]
