@@ -17,28 +17,28 @@ from rackledger.llm.corpus import text_or_empty
 TURN_START = "<turn>"
 TEXT_START = "<text>"
 TURN_END = "</turn>\n"
+TURNS_PER_RECORD = 512
 
 _REST_OF_MARKER = r"(?=\\*+(?:turn|text|/turn)>)"
 
 
 def format_conversations(
-    messages: DataFrame, loss_role: str = "assistant", turns_per_record: int | None = None
+    messages: DataFrame, loss_role: str = "assistant", turns_per_record: int | None = TURNS_PER_RECORD
 ) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one training record per conversation.
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training records.
 
     Returns ``conv_id``, ``record_no``, the ``formatted`` text, and the ``loss_spans`` that cover the messages of
     ``loss_role`` and nothing else, each a ``start`` from 0 and a ``length`` in code points.
 
-    A record is one row and is built in one task. Where a conversation may be too long for that, ``turns_per_record``
-    cuts it at the multiples of that turn number, and the records are built in different tasks.
+    A record is one row, and usually a whole conversation. A long conversation starts a new record at each multiple of
+    the turn number ``turns_per_record``, so that it is spread over many tasks; None keeps it in one.
 
     A null role or text is empty. Rows with a null ``conv_id`` form one conversation. Messages are ordered by ``turn``,
     nulls first, then by role and text; repeated rows are all kept. Other columns are ignored.
     """
-    record_no = F.coalesce(F.floor(F.col("turn") / turns_per_record), F.lit(0)) if turns_per_record else F.lit(0)
     message = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), text_or_empty().alias("text"))
     records = (
-        messages.select("conv_id", record_no.cast("long").alias("record_no"), message.alias("message"))
+        messages.select("conv_id", record_number(turns_per_record).alias("record_no"), message.alias("message"))
         .groupBy("conv_id", "record_no")
         .agg(_merged_turns(F.sort_array(F.collect_list("message"))).alias("turns"))
     )
@@ -51,6 +51,11 @@ def format_conversations(
     )
 
 
+def record_number(turns_per_record: int | None = TURNS_PER_RECORD) -> Column:
+    """The record of its conversation that a message goes into, by its ``turn``."""
+    return F.zeroifnull(F.floor(F.col("turn") / F.lit(turns_per_record)))
+
+
 def read_messages(formatted: Column) -> Column:
     """The original messages of a formatted text, as an array of ``role`` and ``text``."""
 

@@ -27,6 +27,11 @@ def document_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
+def text_hash() -> Column:
+    """The second part of the ``ROW_KEY``."""
+    return F.xxhash64(text_or_empty()).alias("text_hash")
+
+
 def is_held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the decimal ``doc_id`` leaves the remainder ``fold``. A null id is never held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -37,9 +42,7 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
     A small table is often a single row group, which one task would read alone, so it is dealt over all cores first.
     """
-    texts = documents.select(
-        document_id(), F.xxhash64(text_or_empty()).alias("text_hash"), text_or_empty().cast("binary").alias("text")
-    )
+    texts = documents.select(document_id(), text_hash(), text_or_empty().cast("binary").alias("text"))
     if documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > _SMALL_INPUT_BYTES:
         return texts
     return texts.repartition(documents.sparkSession.sparkContext.defaultParallelism)
@@ -57,5 +60,5 @@ def only_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _by_key(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     keys = staged(keys.select(*ROW_KEY))
-    same_row = documents["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(text_or_empty()) == keys["text_hash"])
+    same_row = documents["doc_id"].eqNullSafe(keys["doc_id"]) & (text_hash() == keys["text_hash"])
     return documents.join(F.broadcast(keys) if is_small(keys) else keys, same_row, how)

@@ -8,19 +8,21 @@ by side, starting from the totals before them.
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackledger.llm.corpus import document_id, text_or_empty
+from rackledger.llm.corpus import ROW_KEY, document_id, text_hash, text_or_empty
 from rackledger.llm.joins import lookup_join
 from rackledger.llm.staging import staged
 
 # A group of equal texts stays in one shard unless it outweighs both this share of a shard and the largest document.
 MAX_GROUP_SHARE = 0.01
 
+_CONTENT = ["text_hash", "size"]
 
-def assign_shards(documents: DataFrame, shards: int, *carried: Column) -> DataFrame:
-    """For each input row its ``doc_id``, ``size``, ``shard``, ``slot`` and the ``carried`` columns, as a struct.
+
+def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
+    """For each input row its ``doc_id``, ``text_hash``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     A document's size is its UTF-8 bytes plus one, so null and empty texts have size 1. Slots count from 0 within a
     shard. Null ids come first, and repeated rows get a slot each.
@@ -31,18 +33,12 @@ def assign_shards(documents: DataFrame, shards: int, *carried: Column) -> DataFr
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")
-    rows = staged(
-        documents.select(
-            document_id(),
-            (F.octet_length(text_or_empty()).cast("long") + 1).alias("size"),
-            F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"),
-            *([F.struct(*carried).alias("carried")] if carried else []),
-        )
-    )
+    size = (F.octet_length(text_or_empty()).cast("long") + 1).alias("size")
+    rows = staged(documents.select(document_id(), text_hash(), size, F.crc32(text_or_empty()).alias("text_crc32")))
     total, largest = (value or 1 for value in rows.agg(F.sum("size"), F.max("size")).first())
     ordered = _in_ranges(rows, max(largest, MAX_GROUP_SHARE * total / shards))
 
-    in_order = Window.partitionBy("range").orderBy("group_id", "digest", "doc_id")
+    in_order = Window.partitionBy("range").orderBy("group_id", *_CONTENT, "doc_id")
     summed = ordered.join(F.broadcast(_range_starts(ordered)), "range").withColumns(
         {
             "position": F.col("rows_before") + F.row_number().over(in_order),
@@ -50,17 +46,17 @@ def assign_shards(documents: DataFrame, shards: int, *carried: Column) -> DataFr
         }
     )
     # The rows of a group are neighbours, so the running maximum of the group starts is that of the current group.
-    starts_unit = ~F.col("is_whole") | ~F.lag("digest").over(in_order).eqNullSafe(F.col("digest"))
+    starts_unit = ~F.col("is_whole") | ~F.lag(F.struct(*_CONTENT)).over(in_order).eqNullSafe(F.struct(*_CONTENT))
     summed = summed.withColumn("start", F.when(starts_unit, F.col("end") - F.col("size")))
     unit_start = F.max("start").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     unit_size = F.when(F.col("is_whole"), F.col("count")).otherwise(1) * F.col("size")
     twice_middle = (2 * unit_start + unit_size).cast("decimal(20, 0)")
     shard = F.call_function("div", twice_middle * shards, F.lit(2 * total)).cast("int")
-    placed = staged(summed.select(*rows.drop("digest").columns, "position", shard.alias("shard")))
+    placed = staged(summed.select(*rows.columns, "position", shard.alias("shard")))
 
     firsts = placed.groupBy("shard").agg(F.min("position").alias("first"))
     slotted = placed.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("position") - F.col("first"))
-    return slotted.select("doc_id", "size", "shard", "slot", *(["carried"] if carried else []))
+    return slotted.select(*rows.columns, "shard", "slot")
 
 
 def write_shards(documents: DataFrame, folder: str, shards: int) -> None:
@@ -68,20 +64,28 @@ def write_shards(documents: DataFrame, folder: str, shards: int) -> None:
 
     A shard may have several files, whose names sort in slot order, so no task has to write a whole shard.
     """
-    placed = assign_shards(documents, shards, F.col("*")).select("shard", "slot", F.col("carried").alias("document"))
-    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+    places = (
+        assign_shards(documents, shards)
+        .groupBy(F.struct(*ROW_KEY).alias("row"))
+        .agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
+    )
+    whole = documents.select(F.struct(document_id(), text_hash()).alias("row"), F.struct("*").alias("document"))
+    # Rows with the same id and text take one of their places each.
+    copy_no = F.row_number().over(Window.partitionBy("row").orderBy(F.xxhash64(F.to_json("document"))))
+    placed = whole.join(places, "row").withColumn("place", F.element_at("places", copy_no))
+    placed.select("place.*", "document").orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _in_ranges(rows: DataFrame, max_group_bytes: float) -> DataFrame:
     """The rows with their group and the number of their ``range``. Only a group that may be cut spans ranges."""
-    groups = rows.groupBy("digest").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("count"))
+    groups = rows.groupBy(*_CONTENT).agg(F.min("doc_id").alias("group_id"), F.count("*").alias("count"))
     groups = staged(groups.where(F.col("count") > 1))
     grouped = (
-        lookup_join(rows, groups, ["digest"], "left", spread="doc_id", counts=groups)
+        lookup_join(rows, groups, _CONTENT, "left", spread="doc_id", counts=groups)
         .withColumns({"group_id": F.coalesce("group_id", "doc_id"), "count": F.coalesce("count", F.lit(1))})
         .withColumn("is_whole", F.col("count") * F.col("size") <= max_group_bytes)
     )
-    ranges = grouped.repartitionByRange("group_id", "digest", F.when(~F.col("is_whole"), F.col("doc_id")))
+    ranges = grouped.repartitionByRange("group_id", *_CONTENT, F.when(~F.col("is_whole"), F.col("doc_id")))
     # Range bounds come from a sample, so they are fixed by writing the rows before anything is summed.
     return staged(ranges.withColumn("range", F.spark_partition_id()))
 

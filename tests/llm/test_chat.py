@@ -50,7 +50,7 @@ def test_odd_rows_are_read_back(spark):
         (None, 0, "assistant", "no conversation"),
         (3, None, None, None),
         (4, 0, "assistant", prose(1, 200_000)),
-        *((5, turn, ["user", "assistant"][turn // 3 % 2], str(turn)) for turn in range(1500)),
+        *((5, turn, ["user", "assistant"][turn // 3 % 2], str(turn)) for turn in range(-5, 30_000)),
     ]
     assert bag(chat_round_trip(messages(spark, rows)).drop("formatted_chars")) == digests(rows)
 
@@ -73,9 +73,10 @@ def test_a_long_conversation_can_be_cut_into_records(spark):
     assert dict(texts.collect()) == {0: ["0", "1"], 1: ["2", "3"], 2: ["4"]}
 
 
-def test_the_sample_is_read_back_with_one_shuffle_and_no_python(spark, sample):
-    result = chat_round_trip(read_table(spark, str(sample), "conversations"))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_the_sample_is_read_back_and_formatted_with_one_shuffle_and_no_python(spark, sample):
+    conversations = read_table(spark, str(sample), "conversations")
+    result = chat_round_trip(conversations)
+    plan = format_conversations(conversations)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", plan)
     assert bag(result.drop("formatted_chars")) == digests(sample_rows(sample, "conversations", *COLUMNS))
 
