@@ -1,40 +1,36 @@
-"""Byte-level BPE encoding and decoding. A segment tree finds each next merge, so n bytes take n log n steps."""
+"""Byte-level BPE encoding and decoding of documents. The merging is done by the segment trees of ``merge_trees``."""
 
 import base64
-from array import array
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.llm.corpus import document_id, keyed_texts
-from rackledger.llm.pretokens import SPLIT_PATTERN, Memo, pretoken_runs, read_vocabulary
+from rackledger.llm.merge_trees import TreeMerger
+from rackledger.llm.pretokens import TEXT_BATCH_BYTES, PretokenMapper, read_vocabulary
 from rackledger.llm.tasks import Columns, map_batches
 
 
-def encode_documents(
-    documents: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN, round_trip: bool = False
-) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks_path: str | None = None, round_trip: bool = False) -> DataFrame:
     """For each input row its ``doc_id`` and ``token_ids``; a null or empty text has none.
 
     ``ranks_path`` is a rank file in the format of the ``tiktoken`` library, by default ``byte_bpe_50k.tiktoken`` in the
-    folder ``TOKENIZER_DIR``. Each match of ``pattern`` is encoded on its own, and there are no special tokens. With
+    folder ``TOKENIZER_DIR``. Each pre-token is encoded on its own, and there are no special tokens. With
     ``round_trip``, the same task decodes the ids again into the bytes of a further column, ``decoded``.
     """
-    codec = _shared_codec(documents, ranks_path, pattern)
+    codec = _shared_codec(documents, ranks_path)
 
     def run(batch: pa.RecordBatch) -> Columns:
-        ids = codec.value.encode([text.decode(errors="replace") for text in batch["text"].to_pylist()])
+        ids = codec.value.encode(batch["text"].to_pylist())
         return [batch["doc_id"], ids, *([codec.value.decode(ids)] if round_trip else [])]
 
     schema = "doc_id long, token_ids array<int>" + (", decoded binary" if round_trip else "")
-    return map_batches(keyed_texts(documents).drop("text_hash"), run, schema)
+    return map_batches(keyed_texts(documents).drop("text_hash"), run, schema, TEXT_BATCH_BYTES)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -42,7 +38,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str | None = None) -> DataF
 
     They are null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    codec = _shared_codec(encoded, ranks_path, SPLIT_PATTERN)
+    codec = _shared_codec(encoded, ranks_path)
     return map_batches(
         encoded.select(document_id(), F.col("token_ids").try_cast("array<int>")),
         lambda batch: [batch["doc_id"], codec.value.decode(batch["token_ids"])],
@@ -59,82 +55,24 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 class Codec:
     """Turns texts into token ids and back. A token's id is its rank."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._ranks = ranks
-        self._no_rank = max(ranks.values()) + 1
-        self._pattern = regex.compile(pattern)
-        if self._pattern.groups or any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("every byte needs a rank, and the split pattern must not capture")
-
-    def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        """The ids of each text."""
-        ids, offsets = array("i"), [0]
-        for text in texts:
-            for run in pretoken_runs(self._pattern, text):
-                ids.frombytes(b"".join(map(self._memo.__getitem__, run)))
-                self._memo.trim()
-            offsets.append(len(ids))
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._mapper = PretokenMapper(TreeMerger(ranks).encode, pa.binary())
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+
+    def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """The ids of each UTF-8 text."""
+        packed = pc.binary_join(self._mapper.results(texts), pa.scalar(b"")).to_pylist()
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        tokens = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= self._no_rank)))
+        tokens = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens))))
         offsets = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), pa.scalar(b""))
 
-    @cached_property
-    def _memo(self) -> Memo:
-        return Memo(lambda pretoken: array("i", merge_bytes(pretoken.encode(), self._ranks, self._no_rank)).tobytes())
-
-    @cached_property
-    def _tokens(self) -> pa.BinaryArray:
-        by_rank = {rank: token for token, rank in self._ranks.items()}
-        return pa.array(map(by_rank.get, range(self._no_rank)), pa.binary())
-
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], no_rank: int) -> list[int]:
-    """The ids of one pre-token: merge the adjacent parts whose union ranks lowest, the leftmost first, while any can.
-
-    Leaf ``i`` of the tree holds ``rank * size + i`` for the pair of live parts that starts at byte ``i``, and each
-    inner node the minimum of its children, so the root names the next merge. ``no_rank`` exceeds every rank.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    nothing = no_rank * size
-    tree = [nothing] * (2 * size + 2)
-    tree[size : 2 * size - 1] = [rank_of(piece[at : at + 2], no_rank) * size + at for at in range(size - 1)]
-    for node in range(size - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    def update(at: int, rank: int) -> None:
-        node, lowest = size + at, rank * size + at
-        while node and tree[node] != lowest:
-            tree[node] = lowest
-            sibling = tree[node ^ 1]
-            if sibling < lowest:
-                lowest = sibling
-            node >>= 1
-
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    while tree[1] < nothing:
-        start = tree[1] % size
-        absorbed = following[start]
-        end = following[start] = following[absorbed]
-        preceding[end] = start
-        update(absorbed, no_rank)
-        if start:
-            update(preceding[start], rank_of(piece[preceding[start] : end], no_rank))
-        update(start, rank_of(piece[start : following[end]], no_rank) if end < size else no_rank)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-def _shared_codec(rows: DataFrame, ranks_path: str | None, pattern: str) -> Broadcast:
-    return rows.sparkSession.sparkContext.broadcast(Codec(read_ranks(ranks_path), pattern))
+def _shared_codec(rows: DataFrame, ranks_path: str | None) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast(Codec(read_ranks(ranks_path)))

@@ -1,20 +1,24 @@
-"""What the byte-level tokenizers share: their files, their split pattern and a memo of pre-tokens."""
+"""What the byte-level tokenizers share: their files, pair ranks and a memo of pre-tokens."""
 
 import os
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
-import regex
+import numpy as np
+import pyarrow as pa
 
-# How the public byte-level vocabularies cut a text into pre-tokens.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from rackledger.llm.splitting import split_pretokens
 
 # A vocabulary is broadcast, so its size is checked.
 MAX_VOCABULARY_BYTES = 64 * 2**20
+# Larger batches of text repeat more of their words.
+TEXT_BATCH_BYTES = 4 * 2**20
 MEMO_ENTRIES = 600_000
-MEMO_CHARACTERS = 16 * MEMO_ENTRIES
-RUN_PRETOKENS = 2**18
+MEMO_BYTES = 16 * MEMO_ENTRIES
+BATCH_WORDS = 2**15
+
+# Above every id and rank. As a symbol, it is in no pair.
+NO_RANK = 2**31 - 1
 
 
 def read_vocabulary(path: str | None, default_name: str) -> bytes:
@@ -25,35 +29,52 @@ def read_vocabulary(path: str | None, default_name: str) -> bytes:
     return file.read_bytes()
 
 
-def pretoken_runs(pattern: regex.Pattern, text: str) -> Iterator[list[str]]:
-    """The matches of a pattern without groups, in lists of bounded length."""
-    if len(text) <= RUN_PRETOKENS:
-        yield pattern.findall(text, concurrent=False)
-        return
-    matches = pattern.finditer(text)
-    while run := [match[0] for match in islice(matches, RUN_PRETOKENS)]:
-        yield run
+class PairRanks:
+    """The ranks of (left id, right id, rank) triples as sorted arrays, for looking up many pairs at once."""
 
+    def __init__(self, triples: Sequence[tuple[int, int, int]]):
+        lefts, rights, self._ranks = np.array([*sorted(triples), (NO_RANK,) * 3], np.int32).T.copy()
+        self._keys = _pair_keys(lefts, rights)
 
-class Memo(dict):
-    """Results by pre-token, kept from task to task within a Python worker; ``compute`` supplies those it lacks."""
+    def of(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """The rank of each pair, or ``NO_RANK``."""
+        keys = _pair_keys(lefts, rights)
+        places = np.searchsorted(self._keys, keys)
+        return np.where(self._keys[places] == keys, self._ranks[places], NO_RANK)
 
-    def __init__(self, compute: Callable[[str], object] | None = None):
-        super().__init__()
-        self._compute = compute
-        self._characters = 0
 
-    def __missing__(self, pretoken: str) -> object:
-        self._characters += len(pretoken)
-        return self.setdefault(pretoken, self._compute(pretoken))
+class PretokenMapper:
+    """Cuts texts into pre-tokens and gives a result for each, which ``compute`` supplies for a batch of their bytes.
 
-    def add(self, pretokens: list[str], results: list) -> None:
-        """Note the results of new pre-tokens."""
-        self._characters += sum(map(len, pretokens))
-        self.update(zip(pretokens, results))
+    Results are remembered from task to task within a Python worker, up to a fixed size.
+    """
+
+    def __init__(self, compute: Callable[[list[bytes]], Iterable], result_type: pa.DataType):
+        self._compute = compute
+        self._result_type = result_type
+        self._known = {}
+        self._known_bytes = 0
 
-    def trim(self) -> None:
+    def results(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """For each UTF-8 text, the results of its pre-tokens in order."""
+        pretokens = split_pretokens(texts)
+        encoded = pretokens.values.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._known.get, distinct))
+        gaps = [place for place, result in enumerate(found) if result is None]
+        new = [distinct[place] for place in gaps]
+        for place, pretoken, result in zip(gaps, new, self._compute(new)):
+            found[place] = self._known[pretoken] = result
+        self._known_bytes += sum(map(len, new))
+        self._trim()
+        return pa.ListArray.from_arrays(pretokens.offsets, pa.array(found, self._result_type).take(encoded.indices))
+
+    def _trim(self) -> None:
         """If the memo is full, forget its newest quarter. Frequent pre-tokens turn up early, so they stay."""
-        if len(self) > MEMO_ENTRIES or self._characters > MEMO_CHARACTERS:
-            while len(self) > 0.75 * MEMO_ENTRIES or self._characters > 0.75 * MEMO_CHARACTERS:
-                self._characters -= len(self.popitem()[0])
+        if len(self._known) > MEMO_ENTRIES or self._known_bytes > MEMO_BYTES:
+            while len(self._known) > 0.75 * MEMO_ENTRIES or self._known_bytes > 0.75 * MEMO_BYTES:
+                self._known_bytes -= len(self._known.popitem()[0])
+
+
+def _pair_keys(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    return lefts.astype(np.int64) << 32 | rights

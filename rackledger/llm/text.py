@@ -8,6 +8,7 @@ import numpy as np
 import regex
 import xxhash
 
+ALPHABET_SIZE = sys.maxunicode + 1
 SPACE = ord(" ")
 SLICE_BYTES = 2**20
 
@@ -56,12 +57,17 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def character_runs(character_class: str) -> Iterator[regex.Match]:
+    """The runs of consecutive code points in a character class. The span of each match is its range of code points."""
+    alphabet = np.arange(ALPHABET_SIZE, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    return regex.finditer(f"{character_class}+", alphabet)
+
+
 @cache
 def folding_table(kept: str) -> np.ndarray:
     """For each code point its lower-case form if it is in the character class ``kept``, and else a space."""
-    alphabet = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    table = np.full(len(alphabet), SPACE, "<u4")
-    for run in regex.finditer(f"{kept}+", alphabet):
+    table = np.full(ALPHABET_SIZE, SPACE, "<u4")
+    for run in character_runs(kept):
         table[run.start() : run.end()] = [ord(character.lower()[0]) for character in run[0]]
     return table
 

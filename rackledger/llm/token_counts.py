@@ -1,8 +1,7 @@
 """Counting byte-level BPE tokens by merging many pre-tokens at once, as ragged arrays."""
 
 import json
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +9,9 @@ import regex
 from pyspark.sql import DataFrame
 
 from rackledger.llm.corpus import keyed_texts
-from rackledger.llm.pretokens import SPLIT_PATTERN, Memo, pretoken_runs, read_vocabulary
+from rackledger.llm.pretokens import NO_RANK, TEXT_BATCH_BYTES, PairRanks, PretokenMapper, read_vocabulary
 from rackledger.llm.tasks import Columns, map_batches
 
-_NO_RANK = np.iinfo(np.int32).max
-_PRETOKENS_AT_ONCE = 2**16
 # A byte-level vocabulary spells these bytes as the Latin-1 characters they are, and the others from U+0100 onwards.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -31,10 +28,10 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
 
     def run(batch: pa.RecordBatch) -> Columns:
         texts = batch["text"].to_pylist()
-        counts = counter.value.count([text.decode(errors="replace") for text in texts])
-        return [batch["doc_id"], [len(text) for text in texts], counts]
+        return [batch["doc_id"], [len(text) for text in texts], counter.value.count(texts)]
 
-    return map_batches(keyed_texts(documents).drop("text_hash"), run, "doc_id long, n_bytes long, n_tokens long")
+    schema = "doc_id long, n_bytes long, n_tokens long"
+    return map_batches(keyed_texts(documents).drop("text_hash"), run, schema, TEXT_BATCH_BYTES)
 
 
 class TokenCounter:
@@ -42,57 +39,32 @@ class TokenCounter:
 
     def __init__(self, definition: dict):
         _check_supported(definition)
-        self._merges = MergeTable(definition["model"]["vocab"], definition["model"]["merges"])
-        self._pattern = regex.compile(SPLIT_PATTERN)
-        specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
-        self._specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)")
+        merges = MergeTable(definition["model"]["vocab"], definition["model"]["merges"])
+        self._mapper = PretokenMapper(merges.surviving_symbols, pa.int32())
+        specials = sorted((token["content"].encode() for token in definition["added_tokens"]), key=len, reverse=True)
+        self._specials = regex.compile(b"|".join(map(regex.escape, specials)) or b"(?!)")
 
-    def count(self, texts: Sequence[str]) -> list[int]:
-        """The number of tokens in each text."""
+    def count(self, texts: Sequence[bytes]) -> list[int]:
+        """The number of tokens in each UTF-8 text."""
         stretches = [self._specials.split(text) for text in texts]
-        counts = [len(parts) - 1 for parts in stretches]
-        for runs in self._batches(stretches):
-            new = list(set().union(*(run for _, run in runs)).difference(self._memo))
-            self._memo.add(new, self._merges.surviving_symbols([pretoken.encode() for pretoken in new]).tolist())
-            for row, run in runs:
-                counts[row] += sum(map(self._memo.get, run))
-            self._memo.trim()
-        return counts
-
-    @cached_property
-    def _memo(self) -> Memo:
-        return Memo()
-
-    def _batches(self, stretches: list[list[str]]) -> Iterator[list[tuple[int, list[str]]]]:
-        """Runs of pre-tokens with the number of their text, gathered into batches of bounded size."""
-        batch, size = [], 0
-        for row, parts in enumerate(stretches):
-            for run in (run for part in parts for run in pretoken_runs(self._pattern, part)):
-                batch.append((row, run))
-                size += len(run)
-                if size >= _PRETOKENS_AT_ONCE:
-                    yield batch
-                    batch, size = [], 0
-        yield batch
+        symbols = self._mapper.results([part for parts in stretches for part in parts])
+        firsts = np.cumsum([0, *map(len, stretches)])
+        before = np.append(0, np.cumsum(symbols.values.to_numpy()))[symbols.offsets.to_numpy()[firsts]]
+        # There is one special token between each two stretches of a text.
+        return (np.diff(before) + np.diff(firsts) - 1).tolist()
 
 
 class MergeTable:
-    """The merges of a vocabulary as sorted arrays, for looking up many pairs at once."""
+    """The merges of a vocabulary, in the order of their ranks."""
 
     def __init__(self, ids: dict[str, int], merges: list):
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
         spare = iter(range(0x100, 0x200))
         self._byte_ids = np.array([ids[chr(b if b in _PRINTABLE_BYTES else next(spare))] for b in range(256)], np.int32)
         self._merged_ids = np.array([ids[left + right] for left, right in pairs], np.int32)
-        # A symbol that is in no merge closes each sequence, so that no pair spans two of them.
-        self._stop = max(ids.values()) + 1
-        lefts, rights = np.array([[ids[left], ids[right]] for left, right in pairs], np.int32).reshape(-1, 2).T
-        keys = self._keys(lefts, rights)
-        order = np.argsort(keys, kind="stable")
-        self._sorted_keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self._sorted_ranks = np.append(order, _NO_RANK).astype(np.int32)
-
-    def surviving_symbols(self, sequences: Sequence[bytes]) -> np.ndarray:
+        self._ranks = PairRanks([(ids[left], ids[right], rank) for rank, (left, right) in enumerate(pairs)])
+
+    def surviving_symbols(self, sequences: Sequence[bytes]) -> list[int]:
         """How many symbols are left of each sequence when no merge applies any more.
 
         In each step, every sequence merges all occurrences of its own lowest-ranked pair, and finished ones drop out.
@@ -101,12 +73,13 @@ class MergeTable:
         live = np.arange(len(sequences))
         lengths = np.fromiter(map(len, sequences), np.int64) + 1
         symbols = self._byte_ids[np.frombuffer(b" ".join([*sequences, b""]), np.uint8)]
-        symbols[np.cumsum(lengths) - 1] = self._stop
-        ranks = self._ranks(symbols, np.roll(symbols, -1))
+        # A symbol that is in no pair closes each sequence, so that no merge spans two of them.
+        symbols[np.cumsum(lengths) - 1] = NO_RANK
+        ranks = self._ranks.of(symbols, np.roll(symbols, -1))
         while len(live):
             starts = np.cumsum(lengths) - lengths
             lowest = np.minimum.reduceat(ranks, starts)
-            going = lowest != _NO_RANK
+            going = lowest != NO_RANK
             counts[live] = lengths - 1
 
             places = _without_overlaps(np.flatnonzero(ranks == np.repeat(np.where(going, lowest, -1), lengths)))
@@ -120,16 +93,8 @@ class MergeTable:
             live, symbols, ranks = live[going], symbols[stays], ranks[stays]
             places = np.flatnonzero(is_new[stays])
             for left in (places - 1, places):
-                ranks[left] = self._ranks(symbols[left], symbols[left + 1])
-        return counts
-
-    def _keys(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        return lefts.astype(np.int64) * (self._stop + 1) + rights
-
-    def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        keys = self._keys(lefts, rights)
-        places = np.searchsorted(self._sorted_keys, keys)
-        return np.where(self._sorted_keys[places] == keys, self._sorted_ranks[places], _NO_RANK)
+                ranks[left] = self._ranks.of(symbols[left], symbols[left + 1])
+        return counts.tolist()
 
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:

@@ -1,22 +1,29 @@
 import json
+import random
+from array import array
 from collections import Counter
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rackledger.llm import pretokens
+from rackledger.llm import merge_trees, pretokens
 from rackledger.llm.byte_bpe import Codec, decode_documents, encode_documents, read_ranks
 from rackledger.llm.queries import encoding_round_trip, token_count_report
+from rackledger.llm.splitting import SPLIT_PATTERN, split_pretokens
 from rackledger.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import ODD_TEXTS, bag, prose, sample_rows, sha256
 
+WHITE_SPACE = regex.findall(r"\s", "".join(map(chr, range(0x3001))))
 TEXTS = [
     *ODD_TEXTS,
     "a<|endoftext|> b  <|endoftext|><|endoftext|>\n<|endoftext",
     "I'll say they've   DON'T\n\n\n  x",
+    *(f"a{space} b {space}\n\n{space}  c{space}\n" for space in WHITE_SPACE),
+    prose(2, 60_000),
     "a" * 20_001,
     "=" * 777 + "0" * 333 + " " * 99,
     prose(1, 3000).replace(" ", ""),
@@ -49,7 +56,16 @@ def codec():
 
 
 def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=pretokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def test_pretokens_are_the_matches_of_the_split_pattern():
+    generator = random.Random(1)
+    parts = [*"   ''''stmdSrvel1²é中🙂.\0\x1c\n", "ll", "re", "ve", *WHITE_SPACE[::4]]
+    texts = ["".join(generator.choices(parts, k=generator.randint(0, 9))) for _ in range(50_000)]
+    found = split_pretokens([text.encode() for text in texts]).to_pylist()
+    assert found == [[match.encode() for match in regex.findall(SPLIT_PATTERN, text)] for text in texts]
+    assert split_pretokens([b"a\xc3", b"\xa9"]).to_pylist() == [[b"a", "\ufffd".encode()], ["\ufffd".encode()]]
 
 
 def test_counts_equal_those_of_the_library(spark, corpus, sample, library_tokenizer):
@@ -71,19 +87,29 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, corpus, sa
 @settings(database=None, deadline=None, max_examples=200)
 @given(texts=st.lists(FRAGMENTS.map("".join), max_size=4))
 def test_random_texts(counter, codec, library_tokenizer, library_encoding, texts):
-    assert counter.count(texts) == [len(library_tokenizer.encode(text, add_special_tokens=False)) for text in texts]
-    ids = codec.encode(texts)
+    contents = [text.encode() for text in texts]
+    assert counter.count(contents) == [len(library_tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+    ids = codec.encode(contents)
     assert ids.to_pylist() == [library_encoding.encode_ordinary(text) for text in texts]
-    assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
+    assert codec.decode(ids).to_pylist() == contents
+
+
+@pytest.mark.parametrize("min_forest_size", [1, 10**6], ids=["in lockstep", "one by one"])
+def test_trees_take_the_leftmost_pair_of_the_lowest_rank(monkeypatch, library_encoding, min_forest_size):
+    monkeypatch.setattr(merge_trees, "MIN_FOREST_SIZE", min_forest_size)
+    generator = random.Random(1)
+    words = ["".join(generator.choices("aaaeothé", k=size)) for size in range(1, 70) for _ in range(9)]
+    packed = merge_trees.TreeMerger(read_ranks()).encode([word.encode() for word in words])
+    assert [array("i", ids).tolist() for ids in packed] == [library_encoding.encode_ordinary(word) for word in words]
 
 
 def test_a_full_memo_does_not_change_results(monkeypatch, counter, codec, library_encoding):
     monkeypatch.setattr(pretokens, "MEMO_ENTRIES", 20)
     for seed in (1, 2, 1):
         ids = library_encoding.encode_ordinary(prose(seed, 200))
-        assert codec.encode([prose(seed, 200)]).to_pylist() == [ids]
-        assert counter.count([prose(seed, 200)]) == [len(ids)]
-    assert max(len(codec._memo), len(counter._memo)) <= 20
+        assert codec.encode([prose(seed, 200).encode()]).to_pylist() == [ids]
+        assert counter.count([prose(seed, 200).encode()]) == [len(ids)]
+    assert max(len(codec._mapper._known), len(counter._mapper._known)) <= 20
 
 
 def test_another_vocabulary(documents, tokenizer_dir):
