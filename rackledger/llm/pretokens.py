@@ -15,7 +15,6 @@ MAX_VOCABULARY_BYTES = 64 * 2**20
 TEXT_BATCH_BYTES = 4 * 2**20
 MEMO_ENTRIES = 600_000
 MEMO_BYTES = 16 * MEMO_ENTRIES
-BATCH_WORDS = 2**15
 
 # Above every id and rank. As a symbol, it is in no pair.
 NO_RANK = 2**31 - 1
