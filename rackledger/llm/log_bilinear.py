@@ -16,7 +16,8 @@ _RUNS_PER_STEP = 32
 _NOISE_SAMPLES = 16
 _LEARNING_RATE = 0.2
 _INITIAL_SQUARES = 4.0
-_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 1024
+_SAFE_EXPONENT = 60
 
 
 @dataclass
@@ -48,16 +49,21 @@ class LogBilinearModel:
         # The constant part of the scores rides along in the matrix product as one more dimension.
         outputs = np.vstack([targets.T, biases + np.log(self.frequencies)]).astype(np.float32)
         predictions = np.ones((_ROWS_AT_ONCE, self.dimensions + 1), np.float32)
+        positions = _repeated(positions, _ROWS_AT_ONCE)
+        buffer, ones = np.empty((_ROWS_AT_ONCE, len(biases)), np.float32), np.ones(len(biases), np.float32)
         result = np.empty(len(stream) - self.context)
         for first in range(0, len(result), _ROWS_AT_ONCE):
             units = stream[first : first + _ROWS_AT_ONCE + self.context]
             rows = len(units) - self.context
-            predictions[:rows, :-1] = _predict(vectors.take(units, axis=0), positions)
-            scores = predictions[:rows] @ outputs
-            scores -= scores.max()
+            predictions[:rows, :-1] = _predict(vectors.take(units, axis=0), positions[:, :rows])
+            scores = np.matmul(predictions[:rows], outputs, out=buffer[:rows])
             own = scores[np.arange(rows), units[self.context :]]
-            totals = np.exp(scores, out=scores) @ np.ones(len(biases), np.float32)
-            result[first : first + rows] = own - np.log(totals)
+            # Training leaves the scores close to log probabilities, so they rarely need the slow, safe sum.
+            with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
+                normalizers = np.log(np.exp(scores, out=scores) @ ones)
+            if not (np.abs(normalizers) < _SAFE_EXPONENT).all():
+                normalizers = np.logaddexp.reduce(predictions[:rows] @ outputs, axis=1)
+            result[first : first + rows] = own - normalizers
         return result[stream[self.context :] != START]
 
     def train(self, stream: np.ndarray, random: np.random.Generator) -> None:
@@ -84,6 +90,7 @@ class LogBilinearModel:
         offsets = biases - float(np.log(noise.shape[1]))
         inputs = vectors.take(runs, axis=0)
         actual_targets, noise_targets = targets.take(actual, axis=0), targets.take(noise, axis=0)
+        positions = _repeated(positions, actual.shape[1])
         predictions = _predict(inputs, positions)
 
         actual_scores = np.einsum("rtd,rtd->rt", predictions, actual_targets) + offsets[actual]
@@ -97,7 +104,7 @@ class LogBilinearModel:
         by_input = np.zeros_like(inputs)
         for shift, position in enumerate(positions):
             window = slice(shift, shift + actual.shape[1])
-            by_input[:, window] += by_prediction * np.tile(position, (actual.shape[1], 1))
+            by_input[:, window] += by_prediction * position
             by_position[shift] = np.einsum("rtd,rtd->td", by_prediction, inputs[:, window]).sum(axis=0)
         _add_rows(by_vector, runs, by_input)
         _add_rows(by_target, actual, pull[..., None] * predictions)
@@ -113,15 +120,22 @@ class LogBilinearModel:
         return rows[: units + 1], rows[units + 1 : -units], rows[-units:], flat[-units:]
 
 
+def _repeated(positions: np.ndarray, length: int) -> np.ndarray:
+    """The position weights once for each of ``length`` tokens, which multiplies faster than broadcasting short rows."""
+    return positions[:, None].repeat(length, axis=1)
+
+
 def _predict(inputs: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The prediction for each position that has a whole context before it, along the last axis but one."""
-    length = inputs.shape[-2] - len(positions)
-    weighted = (inputs[..., at : at + length, :] * np.tile(row, (length, 1)) for at, row in enumerate(positions))
-    return sum(weighted, next(weighted))
+    length = positions.shape[1]
+    predictions = inputs[..., :length, :] * positions[0]
+    for shift in range(1, len(positions)):
+        predictions += inputs[..., shift : shift + length, :] * positions[shift]
+    return predictions
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    cells = rows.reshape(-1, 1).astype(np.intp) * table.shape[1] + np.arange(table.shape[1])
+    cells = np.arange(table.size).reshape(table.shape).take(rows, axis=0)
     np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
 
 

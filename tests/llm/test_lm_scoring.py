@@ -41,16 +41,18 @@ def plain_scores(network: LogBilinearModel, context) -> np.ndarray:
     return targets @ (vectors[list(context)] * positions).sum(axis=0) + biases + np.log(FREQUENCIES)
 
 
-def test_log_probabilities_are_a_softmax_and_texts_do_not_see_each_other():
-    network, texts = random_network(), [[2, 0, 3] * 300, [1], [3, 3]]
+@pytest.mark.parametrize(("scale", "tolerance"), [(1, 1e-5), (10, 1e-2)], ids=["usual", "overflowing"])
+def test_log_probabilities_are_a_softmax_and_texts_do_not_see_each_other(scale, tolerance):
+    network, texts = random_network(), [[2, 0, 3] * 600, [1], [3, 3]]
+    network.state *= scale
     expected = []
     for text in texts:
         padded = [START, START, *text]
         for at, unit in enumerate(text):
             scores = plain_scores(network, padded[at : at + 2])
-            expected.append(scores[unit] - np.log(np.exp(scores).sum()))
+            expected.append(scores[unit] - np.logaddexp.reduce(scores))
     stream = network.stream(np.concatenate(texts), np.array([len(text) for text in texts]))
-    assert network.log_probabilities(stream) == pytest.approx(expected, abs=1e-5)
+    assert network.log_probabilities(stream) == pytest.approx(expected, abs=tolerance)
 
 
 def test_the_gradient_is_that_of_the_noise_contrastive_objective():
