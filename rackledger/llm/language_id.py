@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.llm.corpus import keyed_texts, text_or_empty
+from rackledger.llm.heaviest import heaviest_rows
 from rackledger.llm.kneser_ney import CharacterModel, hash_grams, probabilities
 from rackledger.llm.staging import staged
 from rackledger.llm.tasks import Columns, map_batches, map_partitions, ship_package
@@ -177,8 +178,7 @@ def _ngram_counts(sample: DataFrame, order: int, max_ngrams: int) -> pa.Table:
     if counts.count() <= max_ngrams:
         return counts.toArrow()
     totals = F.broadcast(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-    by_share = counts.join(totals, "lang").orderBy((F.col("count") / F.col("total")).desc(), "lang", "gram")
-    return by_share.limit(max_ngrams).toArrow()
+    return heaviest_rows(counts.join(totals, "lang"), F.col("count") / F.col("total"), max_ngrams, "lang", "gram")
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.llm.corpus import keyed_texts
+from rackledger.llm.heaviest import heaviest_rows
 from rackledger.llm.log_bilinear import LogBilinearModel
 from rackledger.llm.staging import staged
 from rackledger.llm.tasks import Columns, map_batches, map_partitions
@@ -84,7 +85,7 @@ def train_language_model(
     """
     texts = keyed_texts(documents)
     vocabulary = staged(_token_counts(texts.select("text"), endings))
-    frequent = vocabulary.orderBy(F.desc("count"), "token").limit(max(listed_tokens, own_units)).toArrow()
+    frequent = heaviest_rows(vocabulary, F.col("count"), max(listed_tokens, own_units), "token")
     counts = frequent["count"].to_numpy()
     lexicon = Lexicon(frequent["token"].combine_chunks(), counts, min(own_units, len(counts)), endings)
 

@@ -3,9 +3,11 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rackledger.llm import text
 from rackledger.llm.components import connected_components
+from rackledger.llm.heaviest import heaviest_rows
 from rackledger.llm.staging import staged
 from rackledger.llm.tasks import bounded_batches
 from rackledger.session import scratch_root
@@ -37,6 +39,13 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert table.count() == 3
 
 
+@pytest.mark.parametrize("limit", [1, 7, 500])
+def test_the_heaviest_rows_are_those_of_a_full_sort(spark, limit):
+    table = spark.range(200).withColumn("count", F.col("id") % 50 + 1000)
+    expected = sorted(range(200), key=lambda number: (-(number % 50), number))[:limit]
+    assert heaviest_rows(table, F.col("count"), limit, "id")["id"].to_pylist() == expected
+
+
 def test_components_of_a_shuffled_path_a_star_and_a_circle(spark):
     path = random.Random(1).sample(range(-20, 20), 40)
     star, circle = [(150, leaf) for leaf in range(100, 130)], [(200, 201), (201, 202), (202, 200), (201, 200)]
