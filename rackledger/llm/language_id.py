@@ -22,7 +22,7 @@ from rackledger.llm.corpus import keyed_texts, text_or_empty
 from rackledger.llm.heaviest import heaviest_rows
 from rackledger.llm.kneser_ney import CharacterModel, hash_grams, probabilities
 from rackledger.llm.staging import staged
-from rackledger.llm.tasks import Columns, map_batches, map_partitions, ship_package
+from rackledger.llm.tasks import Columns, map_batches, map_partitions, prepare_workers
 from rackledger.llm.text import SLICE_BYTES, SPACE, code_points, folding_table, text_slices
 
 UNDETERMINED = "und"
@@ -128,7 +128,7 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
 
 def drop_rejected(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows that ``identify_languages`` does not reject. Nothing is shuffled."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(identifier)
 
     @F.arrow_udf("boolean")

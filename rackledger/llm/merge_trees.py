@@ -16,6 +16,7 @@ from rackledger.llm.pretokens import NO_RANK, PairRanks
 
 # With fewer trees of one width, array operations cost more than they save.
 MIN_FOREST_SIZE = 32
+_MAX_FOREST_LEAVES = 2**17
 
 
 class TreeMerger:
@@ -37,11 +38,13 @@ class TreeMerger:
                 packed[piece] = array("i", [self._ranks[piece]]).tobytes()
             else:
                 by_width[1 << len(piece).bit_length()].append(piece)
-        for width, group in by_width.items():
-            if len(group) < MIN_FOREST_SIZE:
-                packed |= {piece: array("i", _merge_one(piece, self._ranks)).tobytes() for piece in group}
-            else:
-                packed.update(zip(group, self._merge_forest(group, width)))
+        for width, same_width in by_width.items():
+            size = max(1, _MAX_FOREST_LEAVES // width)
+            for group in (same_width[start : start + size] for start in range(0, len(same_width), size)):
+                if len(group) < MIN_FOREST_SIZE:
+                    packed |= {piece: array("i", _merge_one(piece, self._ranks)).tobytes() for piece in group}
+                else:
+                    packed.update(zip(group, self._merge_forest(group, width)))
         return [packed[piece] for piece in pieces]
 
     def _merge_forest(self, pieces: list[bytes], width: int) -> list[bytes]:

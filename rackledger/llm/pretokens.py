@@ -12,8 +12,8 @@ from rackledger.llm.splitting import split_pretokens
 # A vocabulary is broadcast, so its size is checked.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 # Larger batches of text repeat more of their words.
-TEXT_BATCH_BYTES = 4 * 2**20
-MEMO_ENTRIES = 600_000
+TEXT_BATCH_BYTES = 2 * 2**20
+MEMO_ENTRIES = 300_000
 MEMO_BYTES = 16 * MEMO_ENTRIES
 
 # Above every id and rank. As a symbol, it is in no pair.

@@ -19,6 +19,9 @@ from rackledger.llm.staging import staged_file
 
 BATCH_BYTES = 2**20
 
+# Spark's default of 64 MB is held several times over, in the executor and in its Python worker, all outside the heap.
+_TRANSFER_SETTING, _TRANSFER_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 # One list or array per output column.
 Columns = Sequence[Sequence]
 
@@ -32,13 +35,15 @@ def map_partitions(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to each partition, which it gets as batches of about ``batch_bytes`` bytes."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(part for batch in batches for part in bounded_batches(batch, batch_bytes)):
             if len(columns):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on for other tasks, which may need their memory elsewhere.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -74,8 +79,10 @@ def bounded_batches(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.Reco
         yield batch.slice(start, length)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library even where it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library to the executors, and have rows sent to Python in small batches unless a size is set."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_SIZE)
     context = spark.sparkContext
     if context in _supplied_contexts:
         return
