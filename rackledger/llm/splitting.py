@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from rackledger.llm.text import ALPHABET_SIZE, SPACE, character_runs, code_points
 
-# How the public byte-level vocabularies cut a text. The pre-tokens are exactly its matches.
+# How the public byte-level vocabularies cut a text. The pre-tokens are exactly its matches under Unicode 16.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CONTRACTIONS = [option[1:].encode() for option in SPLIT_PATTERN.split("|") if option.startswith("'")]
@@ -16,6 +16,15 @@ _WHITE_SPACE = 1
 _KINDS = {r"\s": _WHITE_SPACE, r"\p{L}": 2, r"\p{N}": 3}
 _ROOM_TO_LOOK_AHEAD = bytes(4)
 
+# The letters and digits that came after Unicode 16. To the tokenizer libraries they are unassigned, and so are neither.
+_LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 
 def split_pretokens(texts: Sequence[bytes]) -> pa.ListArray:
     """The pre-tokens of each UTF-8 text. Bytes that are no valid UTF-8 become replacement characters."""
@@ -70,4 +79,7 @@ def _kind_table() -> np.ndarray:
     for character_class, kind in _KINDS.items():
         for run in character_runs(character_class):
             table[run.start() : run.end()] = kind
+    for span in _LATER_CODE_POINTS.split():
+        bounds = [int(bound, 16) for bound in span.split("-")]
+        table[bounds[0] : bounds[-1] + 1] = 0
     return table

@@ -14,6 +14,7 @@ from rackledger.llm import merge_trees, pretokens
 from rackledger.llm.byte_bpe import Codec, decode_documents, encode_documents, read_ranks
 from rackledger.llm.queries import encoding_round_trip, token_count_report
 from rackledger.llm.splitting import SPLIT_PATTERN, split_pretokens
+from rackledger.llm.text import character_runs
 from rackledger.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.support import ODD_TEXTS, bag, prose, sample_rows, sha256
 
@@ -68,6 +69,19 @@ def test_pretokens_are_the_matches_of_the_split_pattern():
     assert split_pretokens([b"a\xc3", b"\xa9"]).to_pylist() == [[b"a", "\ufffd".encode()], ["\ufffd".encode()]]
 
 
+def test_character_classes_end_where_those_of_the_libraries_do(counter, codec, library_tokenizer, library_encoding):
+    runs = [run for kind in (r"\p{L}", r"\p{N}", r"\s") for run in character_runs(kind)]
+    edges = {code for run in runs for code in (run.start() - 1, run.start(), run.end() - 1, run.end())}
+    # The contraction stays whole after a letter or a digit, and loses its apostrophe to any other character.
+    texts = [f"{chr(code)}'s" for code in sorted(edges)]
+    contents = [text.encode() for text in texts]
+    assert codec.encode(contents).to_pylist() == [library_encoding.encode_ordinary(text) for text in texts]
+    assert counter.count(contents) == list(map(len, library_tokenizer.encode_batch(texts, add_special_tokens=False)))
+
+    every_character = "".join(f"{character}'s " for run in runs for character in run[0])
+    assert codec.encode([every_character.encode()]).to_pylist() == [library_encoding.encode_ordinary(every_character)]
+
+
 def test_counts_equal_those_of_the_library(spark, corpus, sample, library_tokenizer):
     rows = ROWS + sample_rows(sample)
     counts = map(len, library_tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False))
