@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackledger.llm.joins import is_small
+from rackledger.llm.joins import is_small, sieve
 from rackledger.llm.staging import staged
 
 # A row is known by its id and a hash of its text, so a null or reused id does not tie different texts together.
@@ -60,5 +60,9 @@ def only_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _by_key(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     keys = staged(keys.select(*ROW_KEY))
-    same_row = documents["doc_id"].eqNullSafe(keys["doc_id"]) & (text_hash() == keys["text_hash"])
-    return documents.join(F.broadcast(keys) if is_small(keys) else keys, same_row, how)
+    same_row = F.col("documents.doc_id").eqNullSafe(F.col("keys.doc_id")) & (text_hash() == F.col("keys.text_hash"))
+    if is_small(keys):
+        return documents.alias("documents").join(F.broadcast(keys.alias("keys")), same_row, how)
+    passed, stopped = sieve(documents, text_hash(), keys.select("text_hash"))
+    joined = passed.alias("documents").join(keys.alias("keys"), same_row, how)
+    return joined.union(stopped) if how == "left_anti" else joined

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.llm.corpus import document_id, text_or_empty
-from rackledger.llm.joins import lookup_join, salted_join
+from rackledger.llm.joins import salted_join, split_by_keys
 from rackledger.llm.staging import staged
 
 
@@ -41,8 +41,7 @@ def _digested(documents: DataFrame, content: Column | None, *carried: Column) ->
 def _mark(rows: DataFrame, salts: int, *tie_breaks: Column) -> DataFrame:
     digest = ["text_sha256"]
     repeated = staged(rows.groupBy(*digest).count().where(F.col("count") > 1))
-    singles = lookup_join(rows, repeated, digest, "left_anti", spread="doc_id", counts=repeated)
-    suspects = lookup_join(rows, repeated, digest, "left_semi", spread="doc_id", counts=repeated)
+    suspects, singles = split_by_keys(rows, repeated, digest, spread="doc_id", counts=repeated)
     # Row numbers tell wholly equal rows apart. They are stable once they are written.
     copies = staged(suspects.withColumn("rank", F.struct("doc_id", *tie_breaks, F.monotonically_increasing_id())))
 

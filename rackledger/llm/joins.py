@@ -1,13 +1,17 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and that move few texts."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.operators.skew import salted_join
 
 MAX_BROADCAST_ROWS = 200_000
+# The 64-bit words of a sieve, each a row of a broadcast table.
+SIEVE_WORDS = 2**20
+
+_SIEVE_BITS = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
 
 
 def lookup_join(
@@ -25,6 +29,32 @@ def lookup_join(
     return salted_join(rows, table, keys, how, spread=spread, counts=counts)
 
 
+def split_by_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread: str, counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose keys are in a staged ``table``, and the others. Only rows that may match are ever shuffled."""
+    sides = ("left_semi", "left_anti")
+    if is_small(table):
+        return tuple(rows.join(F.broadcast(table), list(keys), how) for how in sides)
+    passed, stopped = sieve(rows, F.xxhash64(*keys), table.select(F.xxhash64(*keys)))
+    matching, others = (salted_join(passed, table, keys, how, spread=spread, counts=counts) for how in sides)
+    return matching, others.unionByName(stopped)
+
+
+def sieve(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose 64-bit hash may be in the one column of ``hashes``, and those whose hash surely is not.
+
+    The rows are not shuffled: the sieve is a blocked Bloom filter (Putze, Sanders and Singler, 2007) of at most
+    ``SIEVE_WORDS`` words. It lets more rows pass as the hashes grow into the tens of millions, but never stops a match.
+    """
+    word, bits = F.pmod("hash", F.lit(SIEVE_WORDS)), F.expr(_SIEVE_BITS)
+    words = hashes.toDF("hash").groupBy(word.alias("word")).agg(F.bit_or(bits).alias("filled"))
+    hashed = rows.select(F.struct("*").alias("row"), row_hash.alias("hash"))
+    probed = hashed.join(F.broadcast(words), word == F.col("word"), "left")
+    passes = F.zeroifnull("filled").bitwiseAND(bits) == bits
+    return probed.where(passes).select("row.*"), probed.where(~passes).select("row.*")
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a staged table of short rows may be broadcast."""
     return table.count() <= MAX_BROADCAST_ROWS
