@@ -8,10 +8,10 @@ by side, starting from the totals before them.
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackledger.llm.corpus import ROW_KEY, document_id, text_hash, text_or_empty
+from rackledger.llm.corpus import document_id, text_hash, text_or_empty
 from rackledger.llm.joins import lookup_join
 from rackledger.llm.staging import staged
 
@@ -31,14 +31,38 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     other run of documents. So no shard misses its share by more than the largest document or ``MAX_GROUP_SHARE``,
     whichever is more. With very few documents, some shards stay empty.
     """
+    rows = _measured(documents, F.crc32(text_or_empty()).alias("text_crc32"))
+    return _placed(rows, shards, ["doc_id", "row_no"]).drop("row_no")
+
+
+def write_shards(documents: DataFrame, folder: str, shards: int) -> None:
+    """Write each shard as Parquet to ``shard=<number>`` in the new ``folder``: ``slot`` and the whole ``document``.
+
+    A shard may have several files, whose names sort in slot order, so no task has to write a whole shard. Among rows
+    with the same id and text, the other columns decide the order.
+    """
+    document = F.struct("*")
+    rows = _measured(documents, document.alias("document"), F.xxhash64(F.to_json(document)).alias("variant"))
+    places = _placed(rows.drop("document"), shards, ["doc_id", "variant", "row_no"]).select("row_no", "shard", "slot")
+    placed = rows.join(places, "row_no").select("shard", "slot", "document")
+    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _measured(documents: DataFrame, *carried: Column) -> DataFrame:
+    """Row numbers tell wholly equal rows apart, so that they too can be spread. They are stable once written."""
+    size = (F.octet_length(text_or_empty()).cast("long") + 1).alias("size")
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    return staged(documents.select(document_id(), text_hash(), size, row_no, *carried))
+
+
+def _placed(rows: DataFrame, shards: int, copy_order: list[str]) -> DataFrame:
+    """The rows with their ``shard`` and ``slot``. ``copy_order`` sorts equal texts, and leaves no tie among them."""
     if shards < 1:
         raise ValueError("at least one shard is needed")
-    size = (F.octet_length(text_or_empty()).cast("long") + 1).alias("size")
-    rows = staged(documents.select(document_id(), text_hash(), size, F.crc32(text_or_empty()).alias("text_crc32")))
     total, largest = (value or 1 for value in rows.agg(F.sum("size"), F.max("size")).first())
-    ordered = _in_ranges(rows, max(largest, MAX_GROUP_SHARE * total / shards))
+    ordered = _in_ranges(rows, max(largest, MAX_GROUP_SHARE * total / shards), copy_order)
 
-    in_order = Window.partitionBy("range").orderBy("group_id", *_CONTENT, "doc_id")
+    in_order = Window.partitionBy("range").orderBy("group_id", *_CONTENT, *copy_order)
     summed = ordered.join(F.broadcast(_range_starts(ordered)), "range").withColumns(
         {
             "position": F.col("rows_before") + F.row_number().over(in_order),
@@ -59,24 +83,7 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     return slotted.select(*rows.columns, "shard", "slot")
 
 
-def write_shards(documents: DataFrame, folder: str, shards: int) -> None:
-    """Write each shard as Parquet to ``shard=<number>`` in the new ``folder``: ``slot`` and the whole ``document``.
-
-    A shard may have several files, whose names sort in slot order, so no task has to write a whole shard.
-    """
-    places = (
-        assign_shards(documents, shards)
-        .groupBy(F.struct(*ROW_KEY).alias("row"))
-        .agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
-    )
-    whole = documents.select(F.struct(document_id(), text_hash()).alias("row"), F.struct("*").alias("document"))
-    # Rows with the same id and text take one of their places each.
-    copy_no = F.row_number().over(Window.partitionBy("row").orderBy(F.xxhash64(F.to_json("document"))))
-    placed = whole.join(places, "row").withColumn("place", F.element_at("places", copy_no))
-    placed.select("place.*", "document").orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
-
-
-def _in_ranges(rows: DataFrame, max_group_bytes: float) -> DataFrame:
+def _in_ranges(rows: DataFrame, max_group_bytes: float, copy_order: list[str]) -> DataFrame:
     """The rows with their group and the number of their ``range``. Only a group that may be cut spans ranges."""
     groups = rows.groupBy(*_CONTENT).agg(F.min("doc_id").alias("group_id"), F.count("*").alias("count"))
     groups = staged(groups.where(F.col("count") > 1))
@@ -85,7 +92,7 @@ def _in_ranges(rows: DataFrame, max_group_bytes: float) -> DataFrame:
         .withColumns({"group_id": F.coalesce("group_id", "doc_id"), "count": F.coalesce("count", F.lit(1))})
         .withColumn("is_whole", F.col("count") * F.col("size") <= max_group_bytes)
     )
-    ranges = grouped.repartitionByRange("group_id", *_CONTENT, F.when(~F.col("is_whole"), F.col("doc_id")))
+    ranges = grouped.repartitionByRange("group_id", *_CONTENT, F.when(~F.col("is_whole"), F.struct(*copy_order)))
     # Range bounds come from a sample, so they are fixed by writing the rows before anything is summed.
     return staged(ranges.withColumn("range", F.spark_partition_id()))
 

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
+from rackledger.llm import sharding
 from rackledger.llm.queries import shard_manifest
 from rackledger.llm.sharding import assign_shards, write_shards
 from rackledger.session import session_settings
@@ -68,5 +69,17 @@ def test_written_shards_hold_whole_documents_in_slot_order(spark, documents, tmp
     assert list(written[0]["document"]) == ["doc_id", "text", "lang", *CLASHING_COLUMNS]
 
 
+def test_a_row_that_repeats_often_is_spread_over_tasks(spark, documents, tmp_path, monkeypatch):
+    laid_out, range_starts = [], sharding._range_starts
+    monkeypatch.setattr(sharding, "_range_starts", lambda rows: laid_out.append(rows) or range_starts(rows))
+    table = documents([(None, "hot")] * 300 + [(doc_id, f"{doc_id:03}") for doc_id in range(100)])
+    with session_settings(spark, MANY_RANGES):
+        write_shards(table, str(tmp_path / "shards"), 4)
+    assert max(bag(laid_out[0], "range").values()) < 100
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert bag(written, "shard", "slot") == Counter((shard, slot) for shard in range(4) for slot in range(100))
+    assert bag(written, "document.*") == bag(table)
+
+
 def test_an_empty_table(spark, corpus):
     assert shard_manifest(spark, corpus([])).isEmpty()
