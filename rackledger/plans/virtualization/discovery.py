@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from rackledger.jobs import job
 from rackledger.operators.hierarchy import with_trail
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.plans.virtualization.names import OBJECT, current_objects
 from rackledger.session import checkpointed
-from rackledger.sinks.tables import InventoryTable
+from rackledger.sinks.tables import InventoryTable, SeriesTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 
@@ -19,6 +20,8 @@ SYSTEM_FOLDERS = ["vm", "Datacenters", "host", "network", "datastore"]
 # Each object type has its own table below a version's folder. They are published together, so that no reader finds
 # a VM whose host is not there yet.
 INVENTORY = InventoryTable("virtual_inventory", OBJECT, version=["scanned_at"], partition_by=["object_type"])
+# The scans that the inventory holds, each with a digest of its rows.
+MERGED_SCANS = SeriesTable("virtual_inventory_scans", [*SCAN, "digest"], "scanned_at")
 
 
 def with_ancestors(rows: DataFrame, objects: DataFrame, scope: list[str], types: list[str]) -> DataFrame:
@@ -69,6 +72,21 @@ def _is_active() -> Column:
     )
 
 
+def scan_digests(scans: DataFrame) -> DataFrame:
+    """One row per scan, with a ``digest`` that depends on neither the order nor the arrival time of its rows."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*scans.drop(*SCAN, "landed_at").columns)))
+    return scans.groupBy(SCAN).agg(F.sum(row_hash.cast("decimal(38, 0)")).alias("digest"))
+
+
+def unmerged_scans(warehouse: Warehouse, scans: DataFrame) -> DataFrame:
+    """The rows of the scans that are new to the inventory, or have changed since they were merged into it."""
+    if MERGED_SCANS.schema(warehouse) is None:
+        return scans
+    pending = MERGED_SCANS.without_stored(warehouse, scan_digests(scans), MERGED_SCANS.keys)
+    scan = F.struct(*SCAN)
+    return scans.join(broadcast_if_small(pending.select(scan.alias("scan"))), scan == F.col("scan"), "left_semi")
+
+
 def folder_paths(objects: DataFrame) -> DataFrame:
     """The path of each VM among the current ``objects``, outermost folder first, up to its datacenter."""
     is_datacenter = F.col("object_type") == "datacenter"
@@ -95,10 +113,15 @@ def folder_paths(objects: DataFrame) -> DataFrame:
 def inventory_discovery_upsert(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Resolve discovery scans into the tree from vCenter down to VM, and upsert it as the current inventory.
 
-    Objects on a broken or circular chain are not recorded; objects that vanish keep their last recorded state.
+    Objects on a broken or circular chain are not recorded; objects that vanish keep their last recorded state. A scan
+    that an earlier run has merged is walked again only if its rows have changed.
     """
-    components = recorded_components(Landing(spark, landing_dir).table("inventory_scans"))
-    return Warehouse(spark, warehouse_dir).write(INVENTORY, components).drop("scanned_at", "status_detail")
+    scans, warehouse = Landing(spark, landing_dir).table("inventory_scans"), Warehouse(spark, warehouse_dir)
+    scans = unmerged_scans(warehouse, scans)
+    inventory = warehouse.write(INVENTORY, recorded_components(scans))
+    # Scans are listed last, so a run that stops in between merges them once more instead of losing them.
+    warehouse.write(MERGED_SCANS, scan_digests(scans))
+    return inventory.drop("scanned_at", "status_detail")
 
 
 @job

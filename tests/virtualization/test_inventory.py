@@ -1,6 +1,7 @@
 """Names, summaries and the inventory tree."""
 
 from rackledger.plans.virtualization import discovery, inventory, summaries
+from rackledger.sources.landing import Landing
 from tests.builders import GB, at, datastore, host, scanned, vm
 from tests.support import rows
 
@@ -108,6 +109,19 @@ def test_discovery_skips_folders_drops_loose_objects_and_ignores_late_scans(spar
     ]
 
 
+def test_a_merged_scan_is_walked_again_only_if_it_has_changed(spark, land, warehouse):
+    scans = [scanned("root", "vcenter", minute=minute) for minute in (0, 10)] + [scanned("h", "host", "dc", minute=10)]
+    discovery.inventory_discovery_upsert(spark, land(inventory_scans=scans), warehouse.root)
+    completed = land(inventory_scans=[scanned("dc", "datacenter", "root", minute=10), *reversed(scans)])
+    landed = Landing(spark, completed).table("inventory_scans")
+    assert rows(discovery.unmerged_scans(warehouse, landed), "scanned_at") == [(at(10),)] * 3
+
+    for _ in range(2):
+        result = discovery.inventory_discovery_upsert(spark, completed, warehouse.root)
+        assert rows(result, "moid", "first_observed") == [("dc", at(10)), ("h", at(10)), ("root", at(0))]
+    assert discovery.unmerged_scans(warehouse, landed).isEmpty()
+
+
 def test_folder_paths_hide_system_folders_and_end_in_circles(spark, land):
     folders = {"top": "outside", "vm": "dc", "a/b": "vm", "VM": "a/b", "ring1": "ring2", "ring2": "ring1"}
     objects = [scanned("dc", "datacenter", "top"), *(scanned(name, "folder", up) for name, up in folders.items())]
