@@ -85,7 +85,9 @@ class CounterSeries:
     def polled_with(self, entities: DataFrame, entity_type: str) -> "CounterSeries":
         """The distinct series of the hosts or VMs that have a row in ``entities`` for the same poll, computed now."""
         polled = entities.withColumnRenamed(f"{entity_type}_moid", "entity_moid").select(ENTITY_POLL)
-        matched = self.of(entity_type).rows.distinct().join(polled, ENTITY_POLL, "left_semi")
+        # One shuffle serves both the removal of repeats and the join.
+        distinct = self.of(entity_type).rows.repartition(*ENTITY_POLL).distinct()
+        matched = distinct.join(polled, ENTITY_POLL, "left_semi")
         return replace(self, rows=checkpointed(matched), has_repeats=False)
 
     def newest(self, per_vcenter: bool = True) -> "CounterSeries":

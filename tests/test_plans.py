@@ -14,6 +14,7 @@ from rackledger.plans.virtualization.metrics import host_metrics_wide, vm_metric
 from rackledger.plans.virtualization.names import name_lookup
 from rackledger.plans.virtualization.panels import dashboard_metric_series
 from rackledger.plans.virtualization.polls import flat_vms, newest_poll
+from rackledger.session import session_settings
 from rackledger.sources.api_pages import records_per_run, unreadable_pages
 from rackledger.sources.endpoints import storage
 from rackledger.sources.iostat import parse_dumps, valid_dumps
@@ -88,6 +89,14 @@ def test_a_large_name_lookup_holds_only_the_objects_that_are_referred_to(landing
     assert looked_up and set(looked_up) <= set(rows(vms, "vcenter_uuid", "cluster_moid"))
 
 
+def test_series_are_shuffled_once_to_meet_their_polls(spark, landing, plan, monkeypatch):
+    monkeypatch.setattr("rackledger.plans.virtualization.counters.checkpointed", lambda series: series)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        series = CounterSeries.landed(landing).polled_with(landing.table("vm_polls"), "vm")
+        # One for the series and one for the keys of the polls.
+        assert shuffles(plan(series.rows)) == 2
+
+
 def test_a_reload_drops_stored_series_before_it_expands_them(spark, landing, warehouse):
     vm_collection_load(spark, landing.root, warehouse.root)
     series = CounterSeries.landed(landing).polled_with(flat_vms(landing.table("vm_polls")), "vm")
