@@ -21,6 +21,8 @@ from rackledger.sources.landing import Landing
 
 SERVER_POLL = ["serial", "fetched_at"]
 DOCUMENT_ORDER = ["fetched_at", "page_id"]
+# A document can claim any number of processors, so their numbers are made in blocks and never fill one row.
+PROCESSORS_AT_ONCE = 2**15
 
 # The kinds of row that a document yields, each with the column that sums a row up, if it has one.
 MAIN_READINGS = {
@@ -82,10 +84,11 @@ def _system_columns() -> list[ColumnOrName]:
 
 def _processor_usage(documents: DataFrame) -> DataFrame:
     """The controller numbers processors from 0 in its usage keys, and from 1 everywhere else."""
-    count = F.col("system.processor_summary.count")
+    count, first, block = F.col("system.processor_summary.count"), F.col("first_no"), F.lit(PROCESSORS_AT_ONCE)
     return (
         documents.where(F.col("system_usage").isNotNull() & (count > 0))
-        .withColumn("member_no", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumn("first_no", F.explode(F.sequence(F.lit(0), count - 1, block)))
+        .withColumn("member_no", F.explode(F.sequence(first, first + F.least(count - first, block) - 1)))
         .select(
             *SERVER_POLL,
             "member_no",

@@ -4,6 +4,7 @@ import pytest
 
 from rackledger.plans.facilities import assets, network, power_strips, register_audit, server_hardware, server_state
 from rackledger.sinks.database import Database
+from rackledger.sources.landing import Landing
 from tests.builders import at, monitor_poll, page, vm
 from tests.support import exported_text, rows
 
@@ -59,6 +60,15 @@ def test_server_sections_count_only_working_parts(spark, land, warehouse):
     assert rows(tables["inventory_bios"].read(warehouse), "boot_mode", "sriov") == [("Uefi", None)]
 
 
+def test_processors_are_numbered_across_blocks(spark, land, monkeypatch):
+    monkeypatch.setattr(server_hardware, "PROCESSORS_AT_ONCE", 2)
+    counts = {"even": 4, "negative": -3, "odd": 5, "one": 1}
+    pages = [server(name, System={"ProcessorSummary": {"Count": n}}, SystemUsage={}) for name, n in counts.items()]
+    documents = server_hardware.server_documents(Landing(spark, land(api_pages=pages)).table("api_pages"))
+    numbered = rows(server_hardware.hardware_rows(documents)["metric_cpu"], "serial", "member_no")
+    assert numbered == [(name, number) for name, n in counts.items() for number in range(n)]
+
+
 def test_each_current_section_comes_whole_from_its_own_last_poll(spark, land):
     earlier = {"Bios": {"BootMode": "Uefi"}, "Memory": [{"Id": "m"}], "Drives": [{"Id": "gone"}]}
     later = {"Memory": [{"Model": "no id"}], "Drives": [{"Id": "d", "CapacityMiB": 1}, {"Id": "d", "CapacityMiB": 2}]}
