@@ -1,7 +1,8 @@
 """Service categories of products, and sales by category.
 
 Mappings come in layers: ``yaml`` is the base, ``override`` beats it, and ``legacy`` rows wait to be migrated. A
-category is a ``page_key`` of the service page registry.
+category is a ``page_key`` of the service page registry. Given a ``crm_warehouse``, the reports take products and orders
+from the tables that the CRM syncs keep there instead of the landed pages.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from rackledger.functions.text import null_if_empty, or_else
 from rackledger.jobs import DEFAULT_AS_OF, job
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.plans.business.crm_records import active_products, sold_lines
+from rackledger.plans.business.crm_state import crm_state
 from rackledger.sinks.tables import SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
@@ -96,14 +98,14 @@ def migrate_mappings(
 
 
 @job
-def product_category_mapping(spark: SparkSession, landing_dir: str) -> DataFrame:
+def product_category_mapping(spark: SparkSession, landing_dir: str, *, crm_warehouse: str | None = None) -> DataFrame:
     """Give every active product its effective service category and show which mapping layer decided it.
 
     A product whose category is not in the registry is left out.
     """
     landing = Landing(spark, landing_dir)
     registry = landing.table("service_pages").withColumnRenamed("page_key", "category_code")
-    products = with_category(active_products(landing.table("api_pages")), landing.table("product_mappings"))
+    products = with_category(crm_state(landing, crm_warehouse).products(), landing.table("product_mappings"))
     return products.join(broadcast_if_small(registry), "category_code").select(
         "productid",
         "product_name",
@@ -130,19 +132,24 @@ def product_mapping_migration(spark: SparkSession, landing_dir: str, warehouse_d
 
 @job
 def unmapped_sold_products(
-    spark: SparkSession, landing_dir: str, *, as_of: datetime = DEFAULT_AS_OF, months: int = 12
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    months: int = 12,
+    crm_warehouse: str | None = None,
 ) -> DataFrame:
     """Find the active products sold in the last ``months`` that still fall into the catch-all category."""
     landing = Landing(spark, landing_dir)
-    pages = landing.table("api_pages")
+    crm = crm_state(landing, crm_warehouse)
     sales = (
-        sold_lines(pages)
+        sold_lines(crm.sales())
         .where(F.col("sale_date") >= F.add_months(F.lit(as_of.astimezone(UTC).date()), -months))
         .groupBy("productid")
         .agg(F.count_distinct("salesorderid").alias("recent_orders"), F.max("sale_date").alias("last_sale_date"))
     )
     return (
-        with_category(active_products(pages), landing.table("product_mappings"))
+        with_category(crm.products(), landing.table("product_mappings"))
         .where(F.col("category_code") == CATCH_ALL)
         .join(sales, "productid")
         .withColumn("mapped", F.col("mapping_source") != "default")
@@ -151,13 +158,13 @@ def unmapped_sold_products(
 
 
 @job
-def revenue_by_category(spark: SparkSession, landing_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, landing_dir: str, *, crm_warehouse: str | None = None) -> DataFrame:
     """Total realized revenue and sold quantity per month, service category and currency.
 
     Amounts are rounded to cents line by line and summed exactly. Currencies are never converted.
     """
     landing = Landing(spark, landing_dir)
-    lines = sold_lines(landing.table("api_pages")).where("sale_date IS NOT NULL")
+    lines = sold_lines(crm_state(landing, crm_warehouse).sales()).where("sale_date IS NOT NULL")
     money = "decimal(18, 2)"
     return (
         with_category(lines, landing.table("product_mappings"))

@@ -35,14 +35,19 @@ def active_products(pages: DataFrame) -> DataFrame:
 
 
 def realized_orders(pages: DataFrame) -> DataFrame:
-    """The last realized record of each order, with its ``sale_date``, its ``currency`` and its identified ``lines``."""
+    """The last realized record of each order, ``as_sales``."""
     currency_label = crm.lookup_key("transactioncurrencyid") + crm.LABEL_SUFFIX
     line_keys = ["salesorderdetailid", crm.lookup_key("productid"), "quantity", "extendedamount"]
     endpoint = crm.ORDERS.only(
         *("statecode", crm.lookup_key("customerid"), currency_label, "fulfilldate", "submitdate", "modifiedon"),
         *(f"order_details.{key}" for key in line_keys),
     )
-    return current_records(pages, endpoint, is_realized()).select(
+    return as_sales(current_records(pages, endpoint, is_realized()))
+
+
+def as_sales(orders: DataFrame) -> DataFrame:
+    """Each order with its ``sale_date``, its ``currency`` and its identified ``lines``."""
+    return orders.select(
         "salesorderid",
         "customerid",
         utc_date(F.coalesce("fulfilldate", "submitdate", "modified_on")).alias("sale_date"),
@@ -51,6 +56,6 @@ def realized_orders(pages: DataFrame) -> DataFrame:
     )
 
 
-def sold_lines(pages: DataFrame) -> DataFrame:
-    """One row per line of a realized order, with the order's columns."""
-    return realized_orders(pages).select("*", F.inline("lines")).drop("lines")
+def sold_lines(sales: DataFrame) -> DataFrame:
+    """One row per line of a sale, with the order's columns."""
+    return sales.select("*", F.inline("lines")).drop("lines")

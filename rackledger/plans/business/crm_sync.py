@@ -63,7 +63,7 @@ def order_tables(orders: DataFrame) -> dict[InventoryTable, DataFrame]:
     )
     return {
         ORDERS: orders.drop("order_details").where("salesorderid IS NOT NULL"),
-        ORDER_LINES: lines.drop("parent_id").where("salesorderdetailid IS NOT NULL"),
+        ORDER_LINES: lines.where("salesorderdetailid IS NOT NULL"),
     }
 
 

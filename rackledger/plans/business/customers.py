@@ -10,7 +10,8 @@ from rackledger.functions.text import match_key
 from rackledger.jobs import DEFAULT_AS_OF, job
 from rackledger.operators.latest import last_per_key
 from rackledger.operators.lookup import broadcast_if_small
-from rackledger.plans.business.crm_records import active_accounts, realized_orders
+from rackledger.plans.business.crm_records import active_accounts
+from rackledger.plans.business.crm_state import crm_state
 from rackledger.plans.virtualization.polls import flat_vms, newest_poll
 from rackledger.sinks.exports import CsvExport
 from rackledger.sinks.tables import SnapshotTable
@@ -119,11 +120,14 @@ def customer_alias_merge(
 
 
 @job
-def customer_footprint_vs_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Put each customer's registered and running VMs beside what they have bought."""
+def customer_footprint_vs_sales(
+    spark: SparkSession, landing_dir: str, *, crm_warehouse: str | None = None
+) -> DataFrame:
+    """Put each customer's registered and running VMs beside what they have bought.
+
+    Given a ``crm_warehouse``, accounts and orders come from the tables that the CRM syncs keep there.
+    """
     landing = Landing(spark, landing_dir)
-    pages = landing.table("api_pages")
+    crm, registered = crm_state(landing, crm_warehouse), labelled_vms(landing.table("api_pages"))
     running = flat_vms(newest_poll(landing.table("vm_polls"))).where("power_state = 'poweredOn'")
-    return customer_footprint(
-        active_accounts(pages), landing.table("customer_aliases"), labelled_vms(pages), running, realized_orders(pages)
-    )
+    return customer_footprint(crm.accounts(), landing.table("customer_aliases"), registered, running, crm.sales())

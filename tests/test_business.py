@@ -179,6 +179,29 @@ def test_sales_are_dated_in_utc_and_rounded_line_by_line(spark, land):
     assert rows(categories.unmapped_sold_products(spark, landing)) == [("p", None, 1, date(2024, 7, 1), False)]
 
 
+def test_reports_on_the_synced_tables_cover_all_deliveries(spark, land, warehouse):
+    def sale(order_id, *amounts):
+        lines = [{"_productid_value": "p", "quantity": 1, "extendedamount": amount} for amount in amounts]
+        return order(order_id, *lines, modifiedon=at(0).isoformat(), _customerid_value="a")
+
+    master = [page("crm/accounts", [account("a", "Acme")]), page("crm/products", [product("p", "Rack")])]
+    crm_sync.crm_master_data_sync(spark, land(api_pages=master), warehouse.root)
+    first = page("crm/salesorders", [sale("kept", 1), sale("cut", 10, 100)], 0)
+    second = page("crm/salesorders", [sale("cut", 20), sale("bare")], 60)
+    for delivery in (first, second):
+        landing = land(api_pages=[delivery], service_pages=[service_page("other")])
+        crm_sync.crm_sales_order_sync(spark, landing, warehouse.root)
+
+    def report(function, *columns):
+        return rows(function(spark, landing, crm_warehouse=warehouse.root), *columns)
+
+    assert report(categories.revenue_by_category, "order_count", "line_count", "revenue") == [(2, 2, Decimal(21))]
+    assert report(categories.unmapped_sold_products, "product_name", "recent_orders") == [("Rack", 2)]
+    assert report(categories.product_category_mapping, "product_name", "category_code") == [("Rack", "other")]
+    footprint = report(customers.customer_footprint_vs_sales, "account_name", "order_count", "sold_quantity")
+    assert footprint == [("Acme", 3, 2.0)]
+
+
 def test_the_catalog_names_what_it_can_and_quotes_the_rest(spark, land, warehouse):
     price_rows = [
         {"productpricelevelid": "1", "_pricelevelid_value": "l", "_productid_value": "p", "amount": "2.5"},
