@@ -6,6 +6,7 @@ They give digests in place of long texts, so that two runs can be compared witho
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackledger.llm.alignment import align_documents, with_link_support
 from rackledger.llm.byte_bpe import encode_documents
 from rackledger.llm.chat import format_conversations, loss_texts, read_messages, record_number
 from rackledger.llm.corpus import is_held_out, read_table
@@ -13,10 +14,12 @@ from rackledger.llm.decontamination import mark_contaminated
 from rackledger.llm.exact_dedup import mark_exact_duplicates
 from rackledger.llm.language_id import identify_languages, train_identifier
 from rackledger.llm.lm_scoring import score_documents, train_language_model
+from rackledger.llm.merkle import audit_documents, build_manifest
 from rackledger.llm.sharding import assign_shards
 from rackledger.llm.simhash import near_duplicate_groups
 from rackledger.llm.substring_dedup import remove_repeated_passages
 from rackledger.llm.token_counts import count_tokens
+from rackledger.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
 from rackledger.operators.lookup import broadcast_if_small
 
 CONTEXT_TOKENS = 512
@@ -24,6 +27,7 @@ SHARDS = 16
 # The number of folds, and the fold that a model does not learn from.
 LANGUAGE_MODEL_FOLD = (5, 1)
 LANGUAGE_ID_FOLD = (4, 2)
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 # Every run of ASCII white space but a lone space.
 _IRREGULAR_GAP = r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]"
@@ -108,6 +112,28 @@ def language_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
 
 
+def alignment_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers fall into groups, and how usual its links are in the corpus."""
+    sizes = ["n_a", "n_b", "n_groups"]
+    aligned = align_documents(read_table(spark, corpus_dir), [*sizes, "groups", "links"])
+    digest = F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("").alias("groups_sha256")
+    supported = with_link_support(aligned.select("doc_id", *sizes, digest, "links"))
+    return supported.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def url_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whether each crawled page is allowed: by the rule that fits its address, else by its host's reputation."""
+    return judge_pages(read_table(spark, corpus_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def manifest_audit(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the manifest of ``documents`` and check a ``copy`` against it, with a digest in place of each proof."""
+    siblings = F.array_join(F.flatten("proof.siblings"), "")
+    return audit_documents(copy, build_manifest(documents)).select(
+        "doc_id", "leaf", "subroot", "root", _sha256(siblings).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
 def chat_round_trip(messages: DataFrame) -> DataFrame:
     """Format each conversation, and give digests of the messages and of the trained text as read back from the result.
 
