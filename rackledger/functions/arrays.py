@@ -3,6 +3,8 @@
 A null element keeps its position in a list but is not one of its members.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +44,27 @@ def joined(texts: ColumnOrName, separator: str) -> Column:
 def slots(values: ColumnOrName, name_format: str, count: int = 5) -> list[Column]:
     """The first ``count`` positions as columns numbered from 1, padded with null."""
     return [F.get(values, position).alias(name_format.format(position + 1)) for position in range(count)]
+
+
+def once(value: ColumnOrName, use: Callable[[Column], Column]) -> Column:
+    """Apply ``use`` to a value that is computed once per row, even if ``use`` reads it for each element of a list."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def stretch(values: Column, first: Column, last: Column) -> Column:
+    """The elements from position ``first`` to ``last``. Inside a lambda, ``slice`` would copy the whole list."""
+    return F.transform(F.sequence(first, last), lambda position: values[position])
+
+
+def running(values: ColumnOrName, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, such as running totals. ``combine`` must be associative.
+
+    A fold that appends would copy its list at every element. This one doubles its reach in each of log2(n) passes
+    (Hillis and Steele, 1986).
+    """
+
+    def reach_further(so_far: Column, shift: Column) -> Column:
+        return F.transform(so_far, lambda own, at: F.when(at < shift, own).otherwise(combine(so_far[at - shift], own)))
+
+    shifts = F.expr(f"array({', '.join(str(2**power) for power in range(31))})")
+    return once(values, lambda start: F.aggregate(F.filter(shifts, lambda n: n < F.size(start)), start, reach_further))
