@@ -9,39 +9,45 @@ Where a role or message holds one of the three markers, a backslash is put after
 already has some. All other text stays as it is, no message can forge a marker, and the messages can be read back.
 """
 
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.functions.arrays import once, running, stretch
 from rackledger.llm.corpus import text_or_empty
+from rackledger.operators.ordering import number_rows
 
 TURN_START = "<turn>"
 TEXT_START = "<text>"
 TURN_END = "</turn>\n"
-TURNS_PER_RECORD = 512
 
 _REST_OF_MARKER = r"(?=\\*+(?:turn|text|/turn)>)"
 
 
 def format_conversations(
-    messages: DataFrame, loss_role: str = "assistant", turns_per_record: int | None = TURNS_PER_RECORD
+    messages: DataFrame, loss_role: str = "assistant", turns_per_record: int | None = None
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training records.
 
     Returns ``conv_id``, ``record_no``, the ``formatted`` text, and the ``loss_spans`` that cover the messages of
     ``loss_role`` and nothing else, each a ``start`` from 0 and a ``length`` in code points.
 
-    A record is one row, and usually a whole conversation. A long conversation starts a new record at each multiple of
-    the turn number ``turns_per_record``, so that it is spread over many tasks; None keeps it in one.
+    A record is a whole conversation, however long, and only the order of the turn numbers matters. For input in which
+    one conversation could outgrow a row, ``turns_per_record`` starts a new record after that many messages. They are
+    then numbered and formatted in many tasks.
 
     A null role or text is empty. Rows with a null ``conv_id`` form one conversation. Messages are ordered by ``turn``,
-    nulls first, then by role and text; repeated rows are all kept. Other columns are ignored.
+    nulls first, then by role and text; repeated rows are all kept. Other columns are ignored, and an empty table gives
+    no rows.
     """
     message = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), text_or_empty().alias("text"))
-    records = (
-        messages.select("conv_id", record_number(turns_per_record).alias("record_no"), message.alias("message"))
-        .groupBy("conv_id", "record_no")
-        .agg(_merged_turns(F.sort_array(F.collect_list("message"))).alias("turns"))
-    )
+    rows, record_no = messages.select("conv_id", message.alias("message")), F.lit(0).cast("long")
+    if turns_per_record:
+        rows = number_rows(rows, ["message"], "number", groups=["conv_id"])
+        record_no = F.floor((F.col("number") - 1) / turns_per_record)
+    turns = once(F.sort_array(F.collect_list("message")), _merged_turns)
+    records = rows.groupBy("conv_id", record_no.alias("record_no")).agg(turns.alias("turns"))
     pieces = F.flatten(F.transform("turns", lambda turn: _pieces(turn, loss_role)))
     return records.select("conv_id", "record_no", pieces.alias("pieces")).select(
         "conv_id",
@@ -51,11 +57,6 @@ def format_conversations(
     )
 
 
-def record_number(turns_per_record: int | None = TURNS_PER_RECORD) -> Column:
-    """The record of its conversation that a message goes into, by its ``turn``."""
-    return F.zeroifnull(F.floor(F.col("turn") / F.lit(turns_per_record)))
-
-
 def read_messages(formatted: Column) -> Column:
     """The original messages of a formatted text, as an array of ``role`` and ``text``."""
 
@@ -69,8 +70,21 @@ def read_messages(formatted: Column) -> Column:
 
 
 def loss_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The original text under each loss span."""
-    return F.transform(loss_spans, lambda span: unescaped(F.substr(formatted, span["start"] + 1, span["length"])))
+    """The original text under each loss span.
+
+    Finding a code point means walking a text from its start, so the text is first cut down to a few spans at a time.
+    """
+
+    def texts_of(spans: Column) -> Column:
+        start, last = spans[0]["start"], F.element_at(spans, -1)
+        part = F.substr(formatted, start + 1, last["start"] + last["length"] - start)
+        return once(part, lambda text: F.transform(spans, lambda own: text.substr(own.start - start + 1, own.length)))
+
+    count = F.size(loss_spans)
+    step = F.ceil(F.sqrt(count)).cast("int")
+    firsts = F.when(count > 0, F.sequence(F.lit(0), count - 1, step)).otherwise(F.array())
+    runs = F.transform(firsts, lambda first: stretch(loss_spans, first, F.least(first + step, count) - 1))
+    return F.transform(F.flatten(F.transform(runs, texts_of)), unescaped)
 
 
 def escaped(text: Column) -> Column:
@@ -84,18 +98,17 @@ def unescaped(text: Column) -> Column:
 
 
 def _merged_turns(messages: Column) -> Column:
-    """Fold sorted messages into turns of a ``role`` and its consecutive ``texts``."""
-
-    def add(turns: Column, message: Column) -> Column:
-        last = F.try_element_at(turns, F.lit(-1))
+    """Sorted messages as turns of a ``role`` and its ``texts``. An aggregate carries each turn's start to its end."""
 
-        def turn(texts: Column) -> Column:
-            return F.struct(message["role"].alias("role"), texts.alias("texts"))
+    def starts_turn(position: Column) -> Column:
+        return ~F.get(messages, position)["role"].eqNullSafe(F.get(messages, position - 1)["role"])
 
-        longer = F.array_append(F.slice(turns, 1, F.size(turns) - 1), turn(F.array_append(last.texts, message.text)))
-        return F.when(last.role == message.role, longer).otherwise(F.array_append(turns, turn(F.array(message.text))))
+    def turn(first: Column, last: Column) -> Column:
+        merged = F.struct(messages[last]["role"].alias("role"), stretch(messages, first, last)["text"].alias("texts"))
+        return F.when(starts_turn(last + 1), merged)
 
-    return F.aggregate(messages, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+    starts = F.transform(messages, lambda _, position: F.when(starts_turn(position), position))
+    return F.array_compact(F.transform(running(starts, F.greatest), turn))
 
 
 def _pieces(turn: Column, loss_role: str) -> Column:
@@ -112,11 +125,9 @@ def _pieces(turn: Column, loss_role: str) -> Column:
 
 
 def _loss_spans(pieces: Column) -> Column:
-    def advance(state: Column, piece: Column) -> Column:
+    def span(piece: Column, end: Column) -> Column:
         length = F.length(piece["text"])
-        span = F.struct(state["offset"].alias("start"), length.alias("length"))
-        spans = F.when(piece["has_loss"], F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((state["offset"] + length).alias("offset"), spans.alias("spans"))
+        return F.when(piece["has_loss"], F.struct((end - length).alias("start"), length.alias("length")))
 
-    no_spans = F.array().cast("array<struct<start: int, length: int>>")
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("offset"), no_spans.alias("spans")), advance)["spans"]
+    ends = running(F.transform(pieces, lambda piece: F.length(piece["text"])), add)
+    return F.array_compact(F.zip_with(pieces, ends, span))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rackledger.llm.alignment import align_documents, with_link_support
 from rackledger.llm.byte_bpe import encode_documents
-from rackledger.llm.chat import format_conversations, loss_texts, read_messages, record_number
+from rackledger.llm.chat import format_conversations, loss_texts, read_messages
 from rackledger.llm.corpus import is_held_out, read_table
 from rackledger.llm.decontamination import mark_contaminated
 from rackledger.llm.exact_dedup import mark_exact_duplicates
@@ -20,7 +20,6 @@ from rackledger.llm.simhash import near_duplicate_groups
 from rackledger.llm.substring_dedup import remove_repeated_passages
 from rackledger.llm.token_counts import count_tokens
 from rackledger.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
-from rackledger.operators.lookup import broadcast_if_small
 
 CONTEXT_TOKENS = 512
 SHARDS = 16
@@ -135,38 +134,22 @@ def manifest_audit(documents: DataFrame, copy: DataFrame) -> DataFrame:
 
 
 def chat_round_trip(messages: DataFrame) -> DataFrame:
-    """Format each conversation, and give digests of the messages and of the trained text as read back from the result.
-
-    A digest needs its whole input in one row. So a conversation of one record is digested where it was formatted, and
-    only the texts read back from longer ones are gathered.
-    """
-    formatted, conversation = F.col("formatted"), F.struct("conv_id").alias("conversation")
-    lines = F.transform("messages", lambda message: F.concat(message.role, F.lit("\n"), message.text, F.lit("\n")))
-    long_ones = messages.where(record_number() != 0).select(conversation, F.lit(True).alias("is_long")).distinct()
-    records = (
-        format_conversations(messages)
-        .select(
-            conversation,
-            "record_no",
-            read_messages(formatted).alias("messages"),
-            F.array_join(loss_texts(formatted, F.col("loss_spans")), "").alias("loss_text"),
-            F.length(formatted).alias("formatted_chars"),
-        )
-        .withColumn("lines", F.array_join(lines, ""))
-        .join(broadcast_if_small(long_ones), "conversation", "left")
+    """Format each conversation, and give digests of its messages and of its trained text as read back from it."""
+    formatted = F.col("formatted")
+    read_back = format_conversations(messages).select(
+        "conv_id",
+        read_messages(formatted).alias("messages"),
+        F.array_join(loss_texts(formatted, F.col("loss_spans")), "").alias("loss_text"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
     )
-
-    def digest(text: str) -> Column:
-        parts = F.sort_array(F.collect_list(F.when(F.col("is_long"), F.struct("record_no", text))))
-        at_once = F.max(F.when(F.isnull("is_long"), _sha256(F.col(text))))
-        return F.coalesce(at_once, _sha256(F.array_join(parts[text], "")))
-
-    return records.groupBy("conversation.conv_id").agg(
-        F.sum(F.size("messages")).alias("n_turns"),
-        digest("lines").alias("turns_sha256"),
-        F.sum(F.length("loss_text")).alias("loss_chars"),
-        digest("loss_text").alias("loss_sha256"),
-        F.sum("formatted_chars").alias("formatted_chars"),
+    lines = F.transform("messages", lambda message: F.concat(message.role, F.lit("\n"), message.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("messages").cast("long").alias("n_turns"),
+        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        _sha256(F.col("loss_text")).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 

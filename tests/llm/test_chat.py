@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -19,6 +20,14 @@ def messages(spark, rows):
     return table.withColumns({name: F.lit(name) for name in ("message", "turns", "pieces", "formatted", "record_no")})
 
 
+def plain_format(turns: list[tuple[str, str]]) -> str:
+    def escaped(text: str) -> str:
+        return re.sub(r"<(\\*(?:/?turn|text)>)", r"<\\\1", text)
+
+    merged = ((role, [escaped(text) for _, text in run]) for role, run in groupby(turns, lambda turn: turn[0]))
+    return "".join(f"<turn>{'<text>'.join([escaped(role), *texts])}</turn>\n" for role, texts in merged)
+
+
 def digests(rows: list[tuple]) -> Counter:
     conversations = defaultdict(list)
     for conv_id, turn, role, text in rows:
@@ -27,7 +36,8 @@ def digests(rows: list[tuple]) -> Counter:
     for conv_id, turns in conversations.items():
         lines = "".join(f"{role}\n{text}\n" for _, _, role, text in sorted(turns))
         loss = "".join(text for _, _, role, text in sorted(turns) if role == "assistant")
-        result[conv_id, len(turns), sha256(lines), len(loss), sha256(loss)] += 1
+        formatted = plain_format([turn[2:] for turn in sorted(turns)])
+        result[conv_id, len(turns), sha256(lines), len(loss), sha256(loss), len(formatted)] += 1
     return result
 
 
@@ -38,6 +48,14 @@ def test_adjacent_messages_of_one_role_share_a_turn(spark):
     assert [record.formatted[start : start + length] for start, length in record.loss_spans] == ["🙂 a<b", "<\\/turn>"]
 
 
+def test_only_the_order_of_the_turn_numbers_matters(spark):
+    turns = [("user", "Why?"), ("assistant", "Because"), ("assistant", "of this.")]
+    numberings = [(0, 1, 2), (510, 511, 512), (-9000, 1000, 2**40)]
+    rows = [(conv_id, n, *turn) for conv_id, numbers in enumerate(numberings) for n, turn in zip(numbers, turns)]
+    records = format_conversations(messages(spark, rows))
+    assert bag(records, "record_no", "formatted") == Counter({(0, plain_format(turns)): 3})
+
+
 def test_odd_rows_are_read_back(spark):
     rows = [
         (1, 0, "user", None),
@@ -52,7 +70,7 @@ def test_odd_rows_are_read_back(spark):
         (4, 0, "assistant", prose(1, 200_000)),
         *((5, turn, ["user", "assistant"][turn // 3 % 2], str(turn)) for turn in range(-5, 30_000)),
     ]
-    assert bag(chat_round_trip(messages(spark, rows)).drop("formatted_chars")) == digests(rows)
+    assert bag(chat_round_trip(messages(spark, rows))) == digests(rows)
 
 
 def test_no_role_or_text_can_forge_a_marker(spark):
@@ -64,11 +82,11 @@ def test_no_role_or_text_can_forge_a_marker(spark):
         return "".join(generator.choices(parts, k=generator.randint(0, 7)))
 
     rows = [(n // 5, n, generator.choice(["user", "assistant", hostile()]), hostile()) for n in range(2000)]
-    assert bag(chat_round_trip(messages(spark, rows)).drop("formatted_chars")) == digests(rows)
+    assert bag(chat_round_trip(messages(spark, rows))) == digests(rows)
 
 
 def test_a_long_conversation_can_be_cut_into_records(spark):
-    records = format_conversations(messages(spark, [(1, n, "user", str(n)) for n in range(5)]), turns_per_record=2)
+    records = format_conversations(messages(spark, [(1, n**4, "user", str(n)) for n in range(5)]), turns_per_record=2)
     texts = records.select("record_no", read_messages(F.col("formatted"))["text"])
     assert dict(texts.collect()) == {0: ["0", "1"], 1: ["2", "3"], 2: ["4"]}
 
@@ -78,7 +96,7 @@ def test_the_sample_is_read_back_and_formatted_with_one_shuffle_and_no_python(sp
     result = chat_round_trip(conversations)
     plan = format_conversations(conversations)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and not re.search("Python|Pandas|Arrow", plan)
-    assert bag(result.drop("formatted_chars")) == digests(sample_rows(sample, "conversations", *COLUMNS))
+    assert bag(result) == digests(sample_rows(sample, "conversations", *COLUMNS))
 
 
 def test_an_empty_table(spark):
