@@ -5,9 +5,9 @@ of documents are joined with seeds of the benchmark, and the tokens around each
 bounded size keeps nearly all seeds that cannot hit from leaving their task.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import combinations
 
 import numpy as np
@@ -19,18 +19,20 @@ from rackledger.llm.corpus import ROW_KEY, keyed_texts, text_or_empty, without_r
 from rackledger.llm.joins import lookup_join
 from rackledger.llm.staging import staged
 from rackledger.llm.tasks import Columns, map_partitions
-from rackledger.llm.text import code_points, folding_table, hash_words, text_slices
+from rackledger.llm.text import SPACE, code_points, folding_table, hash_words, text_slices
 
 MAX_FILTER_BITS = 2**27
 
 _FILTER_BITS_PER_SEED = 64
 _PROBE_SHIFTS = (0, 12, 24, 36)
 _TOKEN_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS_AT_ONCE = 2**17
 # Stands for the positions before and after a text.
 _OUTSIDE = 0
-_SEED_COLUMNS = "seed long, position long, n_tokens long, around array<long>"
+_SEED_COLUMNS = "seed long, mask_no int, position long, n_tokens long, around array<long>"
 
 
 def _cared_positions(mask: str) -> list[int]:
@@ -41,40 +43,61 @@ def _cared_positions(mask: str) -> list[int]:
 class OverlapRule:
     """What counts as an overlap: ``window`` tokens in a row, of which at most ``substitutions`` differ.
 
-    Tokens are runs of letters and digits in lower case, so layout and punctuation do not matter. An item shorter than
-    the window must appear whole and unchanged, and one below ``min_item_tokens`` is too common to count at all.
+    Tokens are runs of letters and digits in lower case, so layout and punctuation do not matter. In scripts that are
+    written without spaces, each character is a token. An item shorter than the window must appear whole, with
+    proportionally fewer substitutions. Every item counts, however short; if the benchmark holds bare answers such as
+    "yes", raise ``min_item_tokens`` to leave them out.
 
     The ``masks`` must be lossless, which is checked: wherever the substitutions fall, some mask fits around them.
     """
 
     window: int = 13
     substitutions: int = 2
-    min_item_tokens: int = 8
+    min_item_tokens: int = 1
     masks: tuple[str, ...] = ("#######", "###.#..###", "##..###.#.#")
 
     def __post_init__(self):
-        placed = [
-            {shift + at for at in _cared_positions(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(positions.isdisjoint(changed) for positions in placed):
-                raise ValueError(f"no mask fits around substitutions at {changed}")
-        if max(map(len, self.masks)) > self.window or min(map(len, self.masks)) > self.min_item_tokens:
-            raise ValueError("every mask must fit into the window, and one into the shortest item")
-
-    @property
+        if max(map(len, self.masks)) > self.window:
+            raise ValueError("every mask must fit into the window")
+        for length in range(self.window, 0, -1):
+            placed = [
+                {shift + at for at in _cared_positions(mask)}
+                for mask in self.masks_for(length)
+                for shift in range(length - len(mask) + 1)
+            ]
+            for changed in combinations(range(length), self.substitutions_for(length)):
+                if not any(positions.isdisjoint(changed) for positions in placed):
+                    raise ValueError(f"no mask fits around substitutions at {changed}")
+
+    def substitutions_for(self, length: int) -> int:
+        """How many tokens may differ in an overlap of this length."""
+        return self.substitutions * length // self.window
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The masks that find every overlap of this length."""
+        if length == self.window:
+            return self.masks
+        if self.substitutions_for(length) == 1 and (block := "#" * ((length - 1) // 3)):
+            return (f"{block}.{block}",)
+        return ("#" * (length // (self.substitutions_for(length) + 1)),)
+
+    @cached_property
+    def all_masks(self) -> list[str]:
+        """The masks for every length; a mask's number is its position here."""
+        return sorted({mask for length in range(1, self.window + 1) for mask in self.masks_for(length)})
+
+    @cached_property
     def reach(self) -> int:
-        """How far before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        """How far before a seed an overlap that holds it can start."""
+        return max(length - len(mask) for length in range(1, self.window + 1) for mask in self.masks_for(length))
 
 
 def mark_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """For each input row its ``doc_id``, whether it is ``contaminated``, its ``overlap_tokens`` and their ``item_ids``.
 
-    Null, empty and short texts are clean, and so is everything if the benchmark is empty. Null and repeated ids are
-    judged by their own texts. An item with a null id counts but is not listed.
+    Null and empty texts are clean, and so is everything if the benchmark is empty. Long texts are searched whole.
+    Repeated rows, and rows with null or repeated ids, are judged by their own texts. All items that share a passage are
+    listed; one with a null id counts but is not listed. Other columns are ignored, and an empty table gives no rows.
     """
     tokens = F.sequence("start", F.col("start") + F.col("length") - 1)
     found = (
@@ -96,40 +119,57 @@ def mark_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapR
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that ``mark_contaminated`` finds clean."""
-    return without_rows(documents, benchmark_overlaps(documents, benchmark, rule).select(*ROW_KEY).distinct())
+    overlaps = _passage_overlaps(documents, _item_seeds(benchmark, rule), rule)
+    return without_rows(documents, overlaps.select(*ROW_KEY).distinct())
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """Each window of a document that overlaps a ``benchmark`` row of ``item_id`` and ``text``.
+    """Each window of a document together with each ``benchmark`` row of ``item_id`` and ``text`` that it overlaps.
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, the ``start`` from 0 and ``length`` in tokens, and the number of
-    ``substitutions``. A passage that many items share is credited to the smallest of their ids.
+    ``substitutions``. A passage that many items share is verified once, and only then credited to each of them.
     """
+    item_seeds = _item_seeds(benchmark, rule)
+    holders = staged(item_seeds.select("passage", "item_id").distinct())
+    verified = staged(_passage_overlaps(documents, item_seeds, rule))
+    overlaps = lookup_join(verified, holders, ["passage"], spread="doc_id")
+    return overlaps.groupBy(*ROW_KEY, "item_id", "start", "length").agg(F.min("substitutions").alias("substitutions"))
+
+
+def _item_seeds(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The seeds of each item under the masks for its ``length``. The tokens around a seed make up its ``passage``."""
     items = benchmark.select("item_id", text_or_empty().cast("binary").alias("text"))
-    id_type = items.schema["item_id"].dataType.simpleString()
-    item_seeds = map_partitions(items, partial(_seed_rows, rule, None), f"item_id {id_type}, {_SEED_COLUMNS}")
-    length = F.least("n_tokens", F.lit(rule.window)).cast("int").alias("length")
-    item_seeds = staged(
-        item_seeds.where(F.col("n_tokens") >= rule.min_item_tokens)
-        .groupBy("seed", F.col("around").alias("item_around"), length)
-        .agg(F.min("item_id").alias("item_id"))
+    schema = f"item_id {items.schema['item_id'].dataType.simpleString()}, {_SEED_COLUMNS}"
+    seeds = map_partitions(items, partial(_seed_rows, rule, range(len(rule.all_masks)), None), schema)
+    own_masks = _by_length(rule, lambda length: [rule.all_masks.index(mask) for mask in rule.masks_for(length)])
+    return staged(
+        seeds.withColumn("length", F.least("n_tokens", F.lit(rule.window)).cast("int"))
+        .where((F.col("n_tokens") >= rule.min_item_tokens) & F.array_contains(own_masks, F.col("mask_no")))
+        .select("item_id", "seed", "mask_no", F.col("around").alias("item_around"), "length")
+        .withColumn("passage", F.xxhash64("item_around", "length"))
     )
-    bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
+
+
+def _passage_overlaps(documents: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The verified windows of the documents, by the ``passage`` of the benchmark that they overlap."""
+    passages = staged(item_seeds.drop("item_id").distinct())
+    mask_nos = sorted(row.mask_no for row in passages.select("mask_no").distinct().collect())
+    bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(passages))
     seeds = map_partitions(
         keyed_texts(documents),
-        lambda batches: _seed_rows(rule, bloom.value, batches),
+        lambda batches: _seed_rows(rule, mask_nos, bloom.value, batches),
         f"doc_id long, text_hash long, {_SEED_COLUMNS}",
     )
-    hits = lookup_join(staged(seeds), item_seeds, ["seed"], spread="doc_id")
+    hits = lookup_join(staged(seeds), passages, ["seed", "mask_no"], spread="doc_id")
     windows = hits.withColumn("costs", _costs(rule)).withColumn("shift", F.explode(F.lit(list(range(rule.reach + 1)))))
     cost = F.aggregate(F.slice("costs", F.col("shift") + 1, "length"), F.lit(0), lambda total, one: total + one)
     start = F.col("position") - rule.reach + F.col("shift")
-    return (
-        windows.select(*ROW_KEY, "item_id", start.alias("start"), "length", cost.alias("substitutions"))
-        .where(F.col("substitutions") <= F.when(F.col("length") == rule.window, rule.substitutions).otherwise(0))
-        .groupBy(*ROW_KEY, "item_id", "start", "length")
-        .agg(F.min("substitutions").alias("substitutions"))
-    )
+    windows = windows.select(*ROW_KEY, "passage", start.alias("start"), "length", cost.alias("substitutions"))
+    return windows.where(F.col("substitutions") <= _by_length(rule, rule.substitutions_for))
+
+
+def _by_length(rule: OverlapRule, value_for: Callable[[int], object]) -> Column:
+    return F.element_at(F.lit([value_for(length) for length in range(1, rule.window + 1)]), F.col("length"))
 
 
 def _costs(rule: OverlapRule) -> Column:
@@ -167,21 +207,24 @@ def _passing(bloom: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return places
 
 
-def _seed_rows(rule: OverlapRule, bloom: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _seed_rows(
+    rule: OverlapRule, mask_nos: Sequence[int], bloom: np.ndarray | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """The seeds of each text that pass the filter, with their row's other columns and the token hashes around them."""
     offsets = np.arange(-rule.reach, rule.window)
     for batch in batches:
         tokens, starts, lengths = _token_stream(batch["text"].to_pylist(), rule.window)
-        for span, first, seeds in _masked_hashes(tokens, rule.masks):
+        for mask_no, first, seeds in _masked_hashes(tokens, rule.all_masks, mask_nos):
             places = np.arange(len(seeds)) if bloom is None else _passing(bloom, seeds)
             rows = np.maximum(np.searchsorted(starts, first + places, "right") - 1, 0)
             positions = first + places - starts[rows]
-            inside = (positions >= 0) & (positions + span <= lengths[rows])
+            inside = (positions >= 0) & (positions + len(rule.all_masks[mask_no]) <= lengths[rows])
             places, rows, positions = places[inside], rows[inside], positions[inside]
             if len(places):
                 values = tokens[first + places[:, None] + offsets].view(np.int64).ravel()
                 around = pa.ListArray.from_arrays(np.arange(len(places) + 1) * len(offsets), values)
-                yield [*batch.drop_columns("text").take(rows).columns, seeds[places], positions, lengths[rows], around]
+                own = [seeds[places], np.full(len(places), mask_no), positions, lengths[rows], around]
+                yield [*batch.drop_columns("text").take(rows).columns, *own]
 
 
 def _token_stream(texts: Sequence[bytes], margin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -198,16 +241,21 @@ def _token_stream(texts: Sequence[bytes], margin: int) -> tuple[np.ndarray, np.n
 
 def _tokens(text: bytes) -> list[bytes]:
     folded = folding_table(_TOKEN_CHARACTERS).take(code_points(text.decode(errors="replace")))
+    alone = np.flatnonzero(folding_table(_UNSPACED).take(folded) != SPACE)
+    if len(alone):
+        folded = np.insert(folded, np.append(alone, alone + 1), SPACE)
     return folded.tobytes().decode("utf-32-le").encode().split()
 
 
-def _masked_hashes(tokens: np.ndarray, masks: Sequence[str]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For each mask and stretch of the stream: the mask's span, the first position, and the seed at each position."""
-    for number, mask in enumerate(masks):
-        total = len(tokens) - len(mask) + 1
+def _masked_hashes(
+    tokens: np.ndarray, masks: Sequence[str], mask_nos: Sequence[int]
+) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each chosen mask and stretch of the stream: its number, the first position, and the seed at each position."""
+    for number in mask_nos:
+        total = len(tokens) - len(masks[number]) + 1
         for first in range(0, total, _SEEDS_AT_ONCE):
             seeds = np.full(min(_SEEDS_AT_ONCE, total - first), number, np.uint64)
-            for at in _cared_positions(mask):
+            for at in _cared_positions(masks[number]):
                 seeds *= _HASH_BASE
                 seeds += tokens[first + at : first + at + len(seeds)]
-            yield len(mask), first, seeds.view(np.int64)
+            yield number, first, seeds.view(np.int64)

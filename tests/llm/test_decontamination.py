@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,6 +14,8 @@ from tests.llm.support import ODD_TEXTS, bag, prose, sample_rows, write_benchmar
 
 ITEM = prose(1, 30)
 SHORT_ITEM = prose(2, 9)
+# A question made up for the tests.
+UNSPACED_ITEM = "哪一条河流经过最多的国家？"
 
 
 def tokens(text: str) -> list[str]:
@@ -30,40 +33,49 @@ def part_of(text: str, start: int, end: int) -> str:
 def test_overlaps_equal_a_comparison_of_all_windows(spark, corpus, as_if_large):
     # With two tokens, windows at every distance turn up by chance.
     generator = random.Random(4)
-    rows = [(doc_id, " ".join(generator.choices("xy", k=generator.randint(13, 40)))) for doc_id in range(60)]
-    item = " ".join(generator.choices("xy", k=30))
+    rows = [(doc_id, " ".join(generator.choices("xy", k=generator.randint(1, 40)))) for doc_id in range(60)]
+    items = [(length, " ".join(generator.choices("xy", k=length))) for length in (*range(1, 15), 30)]
+    items += [(31, items[-1][1]), (32, f"x {part_of(items[-1][1], 3, 25)} y y")]
+    rows.append((60, f"y {items[-1][1]}"))
     folder = corpus(rows)
-    write_benchmark(folder, [(1, item)])
+    write_benchmark(folder, items)
     expected = Counter()
-    for doc_id, text in rows:
-        differences = sliding_window_view(tokens(text), 13)[:, None] != sliding_window_view(tokens(item), 13)
-        fewest = differences.sum(axis=2).min(axis=1)
-        expected.update((doc_id, start, fewest[start]) for start in np.flatnonzero(fewest <= 2))
+    for (doc_id, text), (item_id, item) in product(rows, items):
+        length = min(13, len(tokens(item)))
+        if len(tokens(text)) >= length:
+            ours, theirs = (sliding_window_view(tokens(side), length) for side in (text, item))
+            fewest = (ours[:, None] != theirs).sum(axis=2).min(axis=1)
+            starts = np.flatnonzero(fewest <= (length >= 7) + (length == 13))
+            expected.update((doc_id, item_id, start, length, fewest[start]) for start in starts)
     found = benchmark_overlaps(read_table(spark, folder), read_table(spark, folder, "benchmark"))
-    assert bag(found, "doc_id", "start", "substitutions") == expected
-    assert {substitutions for _, _, substitutions in expected} == {0, 1, 2}
+    assert bag(found.drop("text_hash")) == expected
+    assert {row[3:] for row in expected} >= {(1, 0), (6, 0), (7, 1), (12, 1), (13, 0), (13, 1), (13, 2)}
 
 
 def test_odd_rows(spark, corpus):
     # Each row with its expected overlap_tokens and item_ids.
     cases = [
         *((row, (0, [])) for row in enumerate(ODD_TEXTS)),
-        ((20, f"{prose(3, 5)} {ITEM.upper().replace(' ', ', ')} {prose(4, 5)}"), (30, [1])),
-        ((21, substituted(part_of(ITEM, 5, 18), 4, 8)), (13, [1])),
+        ((20, f"{prose(3, 5)} {ITEM.upper().replace(' ', ', ')} {prose(4, 5)}"), (30, [1, 2])),
+        ((21, substituted(part_of(ITEM, 5, 18), 4, 8)), (13, [1, 2])),
         ((22, substituted(part_of(ITEM, 5, 18), 3, 6, 9)), (0, [])),
         ((23, part_of(ITEM, 0, 12)), (0, [])),
         ((24, f"before {SHORT_ITEM} after"), (9, [3])),
-        ((25, f"{prose(5, 9)} {substituted(SHORT_ITEM, 8)} {prose(6, 9)}"), (0, [])),
-        ((26, f"{prose(7, 250_000)} {ITEM}"), (30, [1])),
+        ((25, f"{prose(5, 9)} {substituted(SHORT_ITEM, 8)} {prose(6, 9)}"), (9, [3])),
+        ((25, f"{prose(5, 9)} {substituted(SHORT_ITEM, 0, 8)} {prose(6, 9)}"), (0, [])),
+        ((26, f"{prose(7, 250_000)} {ITEM}"), (30, [1, 2])),
         ((27, prose(8, 20)), (20, [])),
-        *[((28, ITEM), (30, [1]))] * 2,
-        ((28, "the same id, but too short"), (0, [])),
-        ((None, ITEM), (30, [1])),
+        *[((28, ITEM), (30, [1, 2]))] * 2,
+        ((28, "the same id, but very short"), (2, [4])),
+        ((29, f"请问{UNSPACED_ITEM}答案如下"), (12, [6])),
+        ((30, UNSPACED_ITEM.replace("河", "江")), (12, [6])),
+        ((31, UNSPACED_ITEM[::-1]), (0, [])),
+        ((None, ITEM), (30, [1, 2])),
         ((None, prose(9, 40)), (0, [])),
     ]
     folder = corpus([row for row, _ in cases])
-    items = [(1, ITEM), (1, ITEM), (2, ITEM), (3, SHORT_ITEM), (4, "too short"), (5, None), (None, prose(8, 20))]
-    write_benchmark(folder, items)
+    items = [(1, ITEM), (1, ITEM), (2, ITEM), (3, SHORT_ITEM), (4, "very short"), (5, None), (None, prose(8, 20))]
+    write_benchmark(folder, [*items, (6, UNSPACED_ITEM)])
     report = Counter((*row[:3], tuple(row.item_ids)) for row in contamination_report(spark, folder).collect())
     assert report == Counter((doc_id, size > 0, size, tuple(ids)) for (doc_id, _), (size, ids) in cases)
 
