@@ -7,30 +7,30 @@ So the probabilities sum to 1 over a vocabulary of any size, which stays a Spark
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import chain, groupby, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackledger.llm.corpus import keyed_texts
+from rackledger.llm.corpus import ROW_KEY, keyed_texts
 from rackledger.llm.heaviest import heaviest_rows
 from rackledger.llm.log_bilinear import LogBilinearModel
 from rackledger.llm.staging import staged
 from rackledger.llm.tasks import Columns, map_batches, map_partitions
+from rackledger.operators.skew import salted_join
 
 SMOOTHING = 0.5
 
 _BATCH_BYTES = 4 * 2**20
 _ENDING_BYTES = 3
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
-# A corpus with fewer tokens is passed over several times, or the network would take too few steps to learn from it.
-_MIN_TRAINING_TOKENS = 2_000_000
-_MAX_EPOCHS = 8
+_UNIT_TYPE = np.dtype(np.uint16)
 
 
 @dataclass(frozen=True)
@@ -74,15 +74,20 @@ def train_language_model(
     endings: int = 256,
     listed_tokens: int = 2**17,
     averagings: int = 4,
+    epochs: int = 1,
+    shard_tokens: int = 2**19,
     seed: int = 0,
 ) -> LanguageModel:
     """Count all tokens of ``documents`` and train the network on all of them. A null text is empty.
 
-    The documents are dealt into ``averagings`` parts. On each part in turn, every task trains its own copy of the
-    network, and Spark averages the copies by the tokens they saw. Only the network and the ``listed_tokens`` most
-    frequent tokens are ever collected or broadcast. The weights depend on how the input is partitioned; the counts do
-    not. Without documents, every token is unknown.
+    A hash of each row deals the documents into ``averagings`` parts, each part into shards of about ``shard_tokens``,
+    and orders each shard. For each part in turn, a copy of the network is trained on every shard, and Spark averages
+    the copies by the tokens they saw; this is done ``epochs`` times. So the weights depend on the rows alone, not on
+    their order or partitions. Only the network and the ``listed_tokens`` most frequent tokens are ever collected or
+    broadcast. A repeated row counts each time. Without documents, every token is unknown.
     """
+    if own_units + endings > np.iinfo(_UNIT_TYPE).max:
+        raise ValueError("too many units")
     texts = keyed_texts(documents)
     vocabulary = staged(_token_counts(texts.select("text"), endings))
     frequent = heaviest_rows(vocabulary, F.col("count"), max(listed_tokens, own_units), "token")
@@ -98,10 +103,10 @@ def train_language_model(
     total = sum(row.tokens for row in by_ending)
 
     network = LogBilinearModel.untrained(masses / masses.sum(), context, dimensions, seed)
-    epochs = min(_MAX_EPOCHS, math.ceil(_MIN_TRAINING_TOKENS / max(total, 1)))
-    for number in range(averagings):
-        part = texts.where(F.pmod(F.xxhash64("doc_id"), averagings) == number).select("text")
-        network = _train_and_average(part, network, lexicon.units_only(), epochs, (seed, number))
+    streams = _unit_streams(texts, lexicon.units_only(), averagings)
+    shards = max(1, math.ceil(total / (averagings * shard_tokens)))
+    for epoch, part in product(range(epochs), range(averagings)):
+        network = _train_and_average(streams.where(F.col("part") == part), network, shards, (seed, epoch, part))
     return LanguageModel(network, lexicon, masses, vocabulary, total, sum(row.kinds for row in by_ending))
 
 
@@ -110,22 +115,25 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's log10 probability of the whole text. ``base_score`` is that of a smoothed unigram model,
     for comparison, and ``n_known`` counts the tokens seen in training. A null or empty text is just its end token.
-    Rows with null or repeated ids are scored like any other.
+    Long texts are scored whole. Repeated rows, and rows with null or repeated ids, are scored like any other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast((model.network, model.lexicon, model.unit_masses))
     scored = map_batches(
         keyed_texts(documents).drop("text_hash"),
         lambda batch: _score_batch(shared, batch),
-        "doc_id long, n_tokens long, unit_score double, log_counts double, n_unlisted long, unlisted array<binary>",
+        "doc_id long, n_tokens long, unit_score double, log_counts double, n_unlisted long, "
+        "unlisted array<struct<token: binary, times: int>>",
         _BATCH_BYTES,
     )
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()))
-    # So far unlisted tokens passed for unknown. All frequent tokens are listed, which leaves this join no hot key.
+    # So far unlisted tokens passed for unknown. One that is rare in training may still be in most of these texts.
+    occurrences = scored.select("row", F.inline("unlisted"))
+    correction = F.col("times") * F.log10(F.col("count") / SMOOTHING + 1)
     corrections = (
-        scored.select("row", F.explode("unlisted").alias("token"))
-        .join(model.vocabulary, "token")
+        salted_join(occurrences, model.vocabulary.drop("ending"), ["token"], spread="row")
         .groupBy("row")
-        .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("correction"))
+        .agg(F.sum("times").alias("found"), F.sum(correction).alias("correction"))
     )
     log_counts = F.col("log_counts") + F.coalesce("correction", F.lit(0))
     log_total = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
@@ -149,23 +157,36 @@ def _token_counts(texts: DataFrame, endings: int) -> DataFrame:
     return counts.groupBy("token", "ending").agg(F.sum("count").alias("count"))
 
 
+def _unit_streams(texts: DataFrame, lexicon: Lexicon, parts: int) -> DataFrame:
+    """The packed ``units`` of each text, with the hash that gives its ``place``, stored by ``part``."""
+
+    def pack(batch: pa.RecordBatch) -> Columns:
+        tokens, token_of, lengths = _tokenize(batch["text"])
+        units = lexicon.look_up(tokens)[0].astype(_UNIT_TYPE)[token_of]
+        return [batch["place"], [own.tobytes() for own in np.split(units, np.cumsum(lengths)[:-1])]]
+
+    placed = texts.select(F.xxhash64(*ROW_KEY).alias("place"), "text")
+    packed = map_batches(placed, pack, "place long, units binary", _BATCH_BYTES)
+    return staged(packed.withColumn("part", F.pmod("place", F.lit(parts))), "part")
+
+
 def _train_and_average(
-    texts: DataFrame, network: LogBilinearModel, lexicon: Lexicon, epochs: int, seed: tuple[int, ...]
+    streams: DataFrame, network: LogBilinearModel, shards: int, seed: tuple[int, ...]
 ) -> LogBilinearModel:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        own, seen = replace(network, state=network.state.copy()), 0
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        for batch in batches:
-            tokens, token_of, lengths = _tokenize(batch["text"])
-            stream = own.stream(lexicon.look_up(tokens)[0][token_of], lengths)
-            for _ in range(epochs):
-                own.train(stream, random)
-            seen += len(token_of)
-        if seen:
+        for shard, rows in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["shard"]):
+            own, random, seen = replace(network, state=network.state.copy()), np.random.default_rng([*seed, shard]), 0
+            for units, lengths in _portions(row["units"] for row in rows):
+                own.train(own.stream(units, lengths), random)
+                seen += len(units)
             yield [np.arange(own.state.size), own.state.ravel(), np.full(own.state.size, seen)]
 
+    spark = streams.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sharded = streams.select(F.pmod(F.xxhash64("place"), shards).cast("int").alias("shard"), "place", "units")
+    ordered = sharded.repartitionById(min(shards, tasks), "shard").sortWithinPartitions("shard", "place")
     means = (
-        map_partitions(texts, train, "cell int, value double, tokens long", _BATCH_BYTES)
+        map_partitions(ordered, train, "cell int, value double, tokens long", _BATCH_BYTES)
         .groupBy("cell")
         .agg((F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens")).alias("value"))
         .toArrow()
@@ -175,6 +196,18 @@ def _train_and_average(
     return replace(network, state=state)
 
 
+def _portions(packed: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The units and lengths of consecutive texts, in portions that do not depend on how the rows were batched."""
+    texts, size = [], 0
+    for text in chain(packed, [None]):
+        if text is None or size >= _BATCH_BYTES:
+            lengths = np.array([len(own) for own in texts]) // _UNIT_TYPE.itemsize
+            yield np.frombuffer(b"".join(texts), _UNIT_TYPE).astype(np.int32), lengths
+            texts, size = [], 0
+        texts.append(text)
+        size += len(text or b"")
+
+
 def _score_batch(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
     network, lexicon, unit_masses = shared.value
     tokens, token_of, lengths = _tokenize(batch["text"])
@@ -184,9 +217,11 @@ def _score_batch(shared: Broadcast, batch: pa.RecordBatch) -> Columns:
     unit_scores = np.add.reduceat(log_units - np.log10(unit_masses)[units][token_of], starts)
     log_counts = np.add.reduceat(np.log10(counts + SMOOTHING)[token_of], starts)
     places = np.flatnonzero((counts == 0)[token_of])
-    offsets = np.append(np.searchsorted(places, starts), len(places))
-    unlisted = pa.ListArray.from_arrays(offsets, tokens.take(token_of[places]))
-    return [batch["doc_id"], lengths, unit_scores, log_counts, np.diff(offsets), unlisted]
+    rows = np.searchsorted(starts, places, "right") - 1
+    cells, times = np.unique(rows * len(tokens) + token_of[places], return_counts=True)
+    entries = pa.StructArray.from_arrays([tokens.take(cells % len(tokens)), times.astype(np.int32)], ["token", "times"])
+    unlisted = pa.ListArray.from_arrays(np.searchsorted(cells, np.arange(len(starts) + 1) * len(tokens)), entries)
+    return [batch["doc_id"], lengths, unit_scores, log_counts, np.bincount(rows, minlength=len(starts)), unlisted]
 
 
 def _tokenize(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:

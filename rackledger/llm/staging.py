@@ -8,7 +8,7 @@ from rackledger.session import scratch_folder, session_settings
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` now into a Parquet table that outlives any executor, and read it back.
 
     Unlike a checkpoint, the table can be read by column and counted without a scan.
@@ -16,7 +16,7 @@ def staged(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = _session_folder(spark)
     with session_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder)
+        rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

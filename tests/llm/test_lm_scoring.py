@@ -5,12 +5,17 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from rackledger.llm import lm_scoring
 from rackledger.llm.lm_scoring import score_documents, train_language_model
 from rackledger.llm.log_bilinear import START, LogBilinearModel
 from rackledger.llm.queries import language_model_scores
-from tests.llm.support import ODD_TEXTS, prose, sample_rows
+from rackledger.operators.skew import salted_join
+from rackledger.session import session_settings
+from tests.llm.support import ODD_TEXTS, bag, prose, sample_rows
 
 FREQUENCIES = np.array([0.4, 0.3, 0.2, 0.1])
 
@@ -20,15 +25,16 @@ def tokens(text: str | None) -> list:
 
 
 def unigram(training: list[tuple], scored: list[tuple]) -> list[tuple]:
-    """n_tokens, n_known and base_score of each scored row, sorted."""
+    """The id, with -1 for null, and n_tokens, n_known and base_score of each scored row, sorted."""
     counts = Counter(token for _, text in training for token in tokens(text))
     total = counts.total() + 0.5 * (len(counts) + 1)
-    rows = ([counts[token] for token in tokens(text)] for _, text in scored)
-    return sorted((len(row), np.count_nonzero(row), sum(math.log10((c + 0.5) / total) for c in row)) for row in rows)
+    rows = ((-1 if doc_id is None else doc_id, np.array([counts[t] for t in tokens(text)])) for doc_id, text in scored)
+    return sorted((key, len(row), np.count_nonzero(row), np.log10((row + 0.5) / total).sum()) for key, row in rows)
 
 
 def assert_unigram(found: list, expected: list[tuple]) -> None:
-    np.testing.assert_allclose(sorted((row.n_tokens, row.n_known, row.base_score) for row in found), expected, 1e-9)
+    rows = ((-1 if row.doc_id is None else row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in found)
+    np.testing.assert_allclose(sorted(rows), expected, 1e-9)
 
 
 def random_network() -> LogBilinearModel:
@@ -38,7 +44,7 @@ def random_network() -> LogBilinearModel:
 
 def plain_scores(network: LogBilinearModel, context) -> np.ndarray:
     vectors, positions, targets, biases = network._parts(network.state[0])
-    return targets @ (vectors[list(context)] * positions).sum(axis=0) + biases + np.log(FREQUENCIES)
+    return targets @ (vectors[list(context)] * positions).sum(axis=0) + biases + np.log(network.frequencies)
 
 
 @pytest.mark.parametrize(("scale", "tolerance"), [(1, 1e-5), (10, 1e-2)], ids=["usual", "overflowing"])
@@ -106,6 +112,45 @@ def test_odd_rows_with_most_tokens_left_to_the_join(documents, as_if_large):
     assert masses == pytest.approx(model.unit_masses)
 
 
+def test_the_score_is_the_sum_of_each_tokens_probability_whatever_the_partitions(documents, monkeypatch):
+    rows = [(doc_id, prose(doc_id, 60, "abc")) for doc_id in range(60)]
+    options = {"own_units": 6, "endings": 5, "listed_tokens": 20, "averagings": 2, "epochs": 2, "shard_tokens": 500}
+    model = train_language_model(documents(rows, files=1), **options)
+    monkeypatch.setattr("rackledger.llm.corpus._SMALL_INPUT_BYTES", 0)
+    other = train_language_model(documents(rows[::-1], files=5), **options)
+    assert other.network.state == pytest.approx(model.network.state, abs=1e-5)
+
+    counts = Counter(token or b"" for _, text in rows for token in tokens(text))
+
+    def plain_score(text: str | None) -> float:
+        words = [token or b"" for token in tokens(text)]
+        units, total = [START] * 4 + model.lexicon.look_up(pa.array(words))[0].tolist(), 0
+        for at, word in enumerate(words):
+            scores, unit = plain_scores(model.network, units[at : at + 4]), units[at + 4]
+            share = (counts[word] + 0.5) / model.unit_masses[unit]
+            total += math.log10(np.exp(scores[unit]) / np.exp(scores).sum() * share)
+        return total
+
+    scored = [*rows[:5], (100, None), (101, prose(101, 200, "abcd"))]
+    found = {row.doc_id: row.score for row in score_documents(documents(scored), model).collect()}
+    assert found == pytest.approx({doc_id: plain_score(text) for doc_id, text in scored}, rel=1e-5)
+
+
+def test_a_token_that_is_frequent_in_the_scored_texts_only_is_spread(spark, documents, as_if_large, monkeypatch):
+    joins = []
+    monkeypatch.setattr(lm_scoring, "salted_join", lambda *a, **k: joins.append(salted_join(*a, **k)) or joins[-1])
+    model = train_language_model(documents([(1, "usual usual rare")]), own_units=1, listed_tokens=1, averagings=1)
+    scores = score_documents(documents([(doc_id, "rare " * 2000) for doc_id in range(100)]), model)
+    assert bag(scores, "n_tokens", "n_known") == Counter({(2001, 2001): 100})
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = bag(joins[0].select("token", F.spark_partition_id()))
+    assert tasks.total() == 200 and max(tasks.values()) < 40
+
+
+def test_the_report_of_an_empty_table(spark, corpus):
+    assert language_model_scores(spark, corpus([])).isEmpty()
+
+
 def test_empty_tables(documents):
     model = train_language_model(documents([]))
     (row,) = score_documents(documents([(1, "all unknown")]), model).collect()
