@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.llm.corpus import keyed_texts, text_or_empty
-from rackledger.llm.heaviest import heaviest_rows
 from rackledger.llm.kneser_ney import CharacterModel, hash_grams, probabilities
 from rackledger.llm.staging import staged
 from rackledger.llm.tasks import Columns, map_batches, map_partitions, prepare_workers
@@ -90,15 +89,15 @@ def train_identifier(
     documents: DataFrame,
     order: int = 4,
     sample_documents: int = 40_000,
-    max_ngrams: int = 1_000_000,
+    max_ngrams: int = 8_000_000,
     false_rejection_rate: float = 0.001,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of the documents that have both.
 
     Whole texts are sampled by their hash: about ``sample_documents`` at most, in equal shares per language. The models
-    keep the ``max_ngrams`` n-grams that are most frequent within their language, which bounds what is broadcast.
-    Rejection is set so that it hits at most ``false_rejection_rate`` of the sampled texts when they are left out of
-    training. A language with too few texts for that is never rejected.
+    keep every n-gram of the sample. They are broadcast, so more than ``max_ngrams`` raise an error, and a smaller
+    sample is then needed. Rejection is set so that it hits at most ``false_rejection_rate`` of the sampled texts when
+    they are left out of training. A language with too few texts for that is never rejected.
     """
     sample = staged(_labelled_sample(documents, sample_documents))
     is_calibration = F.pmod(F.xxhash64("text", F.lit("calibration")), _CALIBRATION_FOLDS) == 0
@@ -122,6 +121,8 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     Only the text decides. ``score`` is the confidence in ``lang_pred`` against the other languages, from 0 to 1; on a
     tie the first name wins. A rejected text still gets its closest language. A text that is null or has no letter is
     ``und``, scores 0 and is rejected. If no language was learned all texts are ``und``, and no others are rejected.
+    Long texts are judged whole, and repeated rows each on their own. Other columns are ignored, and an empty table
+    gives no rows.
     """
     return _predictions(keyed_texts(documents), identifier, "doc_id")
 
@@ -175,10 +176,9 @@ def _ngram_counts(sample: DataFrame, order: int, max_ngrams: int) -> pa.Table:
             F.sum(F.when(F.col("is_calibration"), 0).otherwise(F.col("count"))).alias("count_without_calibration"),
         )
     )
-    if counts.count() <= max_ngrams:
-        return counts.toArrow()
-    totals = F.broadcast(counts.groupBy("lang").agg(F.sum("count").alias("total")))
-    return heaviest_rows(counts.join(totals, "lang"), F.col("count") / F.col("total"), max_ngrams, "lang", "gram")
+    if (found := counts.count()) > max_ngrams:
+        raise ValueError(f"the sample has {found} n-grams; lower sample_documents or raise max_ngrams")
+    return counts.toArrow()
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -1,9 +1,12 @@
+import math
 from collections import Counter
+from collections.abc import Callable
 from itertools import product
 
 import numpy as np
 import pytest
 
+from rackledger.llm import language_id
 from rackledger.llm.kneser_ney import CharacterModel, probabilities
 from rackledger.llm.language_id import drop_rejected, identify_languages, train_identifier
 from rackledger.llm.queries import language_report
@@ -19,6 +22,31 @@ def grams_of(*texts: str) -> np.ndarray:
     return code_points("".join(texts)).reshape(len(texts), -1)
 
 
+def plain_grams(text: str) -> list[str]:
+    padded = f"   {text} "
+    return [padded[at : at + 4] for at in range(len(text) + 1)]
+
+
+def plain_model(texts: list[str]) -> Callable[[str], float]:
+    """Interpolated Kneser-Ney by its textbook recursion."""
+
+    def of_order(counts: Counter) -> Callable[[str], float]:
+        if "" in counts:
+            return lambda gram: 1 / language_id._alphabet_size()
+        lower, sizes = of_order(Counter(gram[1:] for gram in counts)), Counter(counts.values())
+        discount = sizes[1] / (sizes[1] + 2 * sizes[2]) if sizes[1] and sizes[2] else 0.75
+        kinds, totals = Counter(gram[:-1] for gram in counts), Counter(gram[:-1] for gram in counts.elements())
+
+        def probability(gram: str) -> float:
+            shorter, total = lower(gram[1:]), totals[gram[:-1]]
+            own = max(counts[gram] - discount, 0) + discount * kinds[gram[:-1]] * shorter
+            return own / total if total else shorter
+
+        return probability
+
+    return of_order(Counter(gram for text in texts for gram in plain_grams(text)))
+
+
 def test_a_hand_computed_bigram_model():
     model = CharacterModel.estimate(grams_of("ab", "ac", "bc"), np.array([2, 1, 1]))
     # Bigrams are discounted by 2 / 4. "b" follows one character and "c" two, so unigrams are discounted by 1 / 3.
@@ -78,11 +106,45 @@ def test_a_tie_goes_to_the_first_name(documents):
     assert bag(identify_languages(table, train_identifier(table)), "lang_pred", "score") == Counter({("xx", 0.5): 2})
 
 
-def test_the_sample_and_the_model_are_bounded(documents):
+def test_the_sample_is_bounded_and_a_model_that_is_too_large_is_refused(documents):
     table = documents(LABELLED)
-    identifier = train_identifier(table, sample_documents=20, max_ngrams=300)
-    assert sum(len(model.discounted[-1].keys) for model in identifier.models) == 300
+    identifier = train_identifier(table, sample_documents=20)
     assert bag(identify_languages(table, identifier), "doc_id", "lang_pred") == Counter(row[::2] for row in LABELLED)
+    sampled_ngrams = sum(len(model.discounted[-1].keys) for model in identifier.models)
+    with pytest.raises(ValueError, match="lower sample_documents"):
+        train_identifier(table, max_ngrams=sampled_ngrams)
+
+
+def test_every_column_and_the_calibrated_limit_equal_a_plain_computation(documents, monkeypatch):
+    monkeypatch.setattr(language_id, "_MIN_MARGIN", 0)
+    rows = [(n, prose(n, 10 + n, LETTERS[lang]), lang) for n, lang in enumerate(["aa", "bb"] * 50)]
+    table = documents(rows)
+    identifier = train_identifier(table, false_rejection_rate=0.2)
+
+    def entropies(training: list[tuple]) -> Callable[[str], dict[str, float]]:
+        models = {lang: plain_model([row[1] for row in training if row[2] == lang]) for lang in LETTERS}
+        return lambda text: {lang: -np.log2([*map(models[lang], plain_grams(text))]).mean() for lang in models}
+
+    left_out = {row.doc_id for row in table.where("pmod(xxhash64(text, 'calibration'), 5) = 0").collect()}
+    trial, final = entropies([row for row in rows if row[0] not in left_out]), entropies(rows)
+    unseen = [(lang, trial(text)[lang], text) for doc_id, text, lang in rows if doc_id in left_out]
+    usual = {lang: np.median([entropy for own, entropy, _ in unseen if own == lang]) for lang in LETTERS}
+
+    def excess(lang: str, entropy: float, text: str) -> float:
+        return (entropy - usual[lang]) / math.sqrt(1 + 100 / (len(text) + 1))
+
+    margin = sorted(excess(*case) for case in unseen)[math.ceil(0.8 * (len(unseen) - 1))]
+    assert identifier.margin == pytest.approx(margin, rel=1e-4)
+
+    texts = [prose(n, 1 + n % 20, letters) for n, letters in enumerate([*LETTERS.values(), "aekoub"] * 10, 1000)]
+    judged = identify_languages(documents(enumerate(texts)), identifier).collect()
+    for row in judged:
+        text, by_language = texts[row.doc_id], final(texts[row.doc_id])
+        lowest, best = min(zip(by_language.values(), by_language))
+        score = 1 / sum(2 ** ((lowest - entropy) * math.sqrt(len(text) + 1)) for entropy in by_language.values())
+        assert (row.lang_pred, row.rejected) == (best, excess(best, lowest, text) > margin)
+        assert (row.score, row.cross_entropy, row.n_characters) == pytest.approx((score, lowest, len(text) + 1), 1e-4)
+    assert len(judged) == len(texts) and {row.rejected for row in judged} == {True, False}
 
 
 def test_without_labels_only_texts_without_letters_are_rejected(spark, corpus):
