@@ -22,6 +22,9 @@ def encode_documents(documents: DataFrame, ranks_path: str | None = None, round_
     ``ranks_path`` is a rank file in the format of the ``tiktoken`` library, by default ``byte_bpe_50k.tiktoken`` in the
     folder ``TOKENIZER_DIR``. Each pre-token is encoded on its own, and there are no special tokens. With
     ``round_trip``, the same task decodes the ids again into the bytes of a further column, ``decoded``.
+
+    Long texts are encoded whole. Repeated rows, and rows with null ids, are encoded like any other. Other columns are
+    ignored, and an empty table gives no rows.
     """
     codec = _shared_codec(documents, ranks_path)
 

@@ -18,7 +18,8 @@ def mark_exact_duplicates(documents: DataFrame, content: Column | None = None, s
 
     Rows are copies if their ``content`` is identical, by default the unchanged text; null counts as empty. Of each
     group exactly one row is ``kept``, one with the largest id, even if whole rows repeat. A null id counts as the
-    smallest, so ``keep_id`` is null only if all ids of the group are.
+    smallest, so ``keep_id`` is null only if all ids of the group are. Long texts are compared whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     return _mark(_digested(documents, content), salts).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 

@@ -25,7 +25,8 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     """For each input row its ``doc_id``, ``text_hash``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     A document's size is its UTF-8 bytes plus one, so null and empty texts have size 1. Slots count from 0 within a
-    shard. Null ids come first, and repeated rows get a slot each.
+    shard. Null ids come first, and repeated rows get a slot each. A text is never split, however long. Other columns
+    are ignored, and an empty table gives no rows.
 
     A group of equal texts goes to the shard in which its middle falls; a group too large for that is cut like any
     other run of documents. So no shard misses its share by more than the largest document or ``MAX_GROUP_SHARE``,

@@ -38,7 +38,8 @@ def near_duplicate_groups(
     task compares at once and does not affect the result.
 
     Null and wordless texts have the fingerprint 0 and link like any other. A row with a null id takes part but cannot
-    name its group, so ``component_id`` is null only if all ids of the group are.
+    name its group, so ``component_id`` is null only if all ids of the group are. Long texts are fingerprinted whole,
+    and repeated rows are each returned. Other columns are ignored, and an empty table gives no rows.
     """
     rows = staged(fingerprints(documents, shingle_words))
     # Copies share a fingerprint, so even a huge group of them is one node from here on.

@@ -39,7 +39,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50, block_windo
     compared unchanged. Runs are judged on the input, not on what is left of it.
 
     A null text is empty. Repeats within one document stay, and rows with the same id do not count against each other.
-    A row with a null id neither loses words nor causes others to.
+    A row with a null id neither loses words nor causes others to. Long texts are parsed whole, block by block. Other
+    columns are ignored, and an empty table gives no rows.
     """
     spans = duplicate_spans(documents, window, block_windows)
     by_row = spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))

@@ -21,7 +21,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
 
     ``tokenizer_path`` is a byte-level BPE definition in the JSON format of the ``tokenizers`` library, by default
     ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``. No tokens are added to a text, and the string of a special
-    token inside it counts as that one token.
+    token inside it counts as that one token. Long texts are counted whole; an unbroken word takes one pass per distinct
+    merge in it, which for a megabyte is some twenty seconds. Repeated rows, and rows with null ids, are counted like
+    any other. Other columns are ignored, and an empty table gives no rows.
     """
     definition = json.loads(read_vocabulary(tokenizer_path, "byte_bpe_50k.json"))
     counter = documents.sparkSession.sparkContext.broadcast(TokenCounter(definition))

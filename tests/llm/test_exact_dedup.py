@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -74,6 +75,16 @@ def test_an_empty_table(spark, corpus):
     assert exact_duplicate_report(spark, corpus([])).isEmpty()
 
 
+def test_random_copies_equal_a_plain_grouping(spark, corpus):
+    generator = random.Random(5)
+    texts = {doc_id: generator.choice([*ODD_TEXTS, prose(doc_id % 70, 3), prose(doc_id, 3)]) for doc_id in range(400)}
+    expected = Counter()
+    for doc_id, text in texts.items():
+        copies = [other for other in texts if (texts[other] or "") == (text or "")]
+        expected[doc_id, max(copies), len(copies), doc_id == max(copies), sha256(text or "")] += 1
+    assert bag(exact_duplicate_report(spark, corpus(texts.items()))) == expected
+
+
 def test_the_report_equals_its_sql(spark, sample):
     expected = run_sql(sql_definition(exact_duplicate_report), sample)
     assert_same_rows(exact_duplicate_report(spark, str(sample)), expected)

@@ -40,6 +40,18 @@ def test_the_whole_run_encodes_what_is_left(spark, corpus, as_if_large):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def test_the_later_stages_take_null_and_empty_texts(spark, corpus):
+    rows = [(1, None), (2, ""), (3, " \n"), (4, ESSAY)]
+    folder = corpus(rows)
+    write_benchmark(folder, [(1, ITEM), (2, None), (3, "")])
+    results = {name: stage(spark, read_table(spark, folder), folder) for name, stage in corpus_pipeline.STAGES[1:]}
+    staying = {"exact_dedup": [2, 3, 4], "simhash_near_dedup": [1, 4], "benchmark_decontamination": [1, 2, 3, 4]}
+    for name, doc_ids in staying.items():
+        assert bag(results[name], "doc_id", "text") == Counter(row for row in rows if row[0] in doc_ids), name
+    encoded = bag(results["byte_bpe"].where("doc_id < 3"), "n_tokens", "decoded_sha256")
+    assert encoded == Counter({(0, sha256("")): 2})
+
+
 def test_an_empty_corpus(spark, corpus):
     folder = corpus([])
     write_benchmark(folder, [])

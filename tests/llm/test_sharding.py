@@ -81,5 +81,24 @@ def test_a_row_that_repeats_often_is_spread_over_tasks(spark, documents, tmp_pat
     assert bag(written, "document.*") == bag(table)
 
 
-def test_an_empty_table(spark, corpus):
+def test_every_place_equals_a_plain_running_sum(spark, sample):
+    groups = defaultdict(list)
+    for doc_id, text in sorted(sample_rows(sample)):
+        groups[text.encode()].append(doc_id)
+    total, largest = sum((len(text) + 1) * len(ids) for text, ids in groups.items()), max(map(len, groups)) + 1
+    expected, slots, start = Counter(), Counter(), 0
+    for text, ids in groups.items():
+        size = len(text) + 1
+        for unit in [ids] if size * len(ids) <= max(largest, total / 1600) else [[doc_id] for doc_id in ids]:
+            shard = (2 * start + size * len(unit)) * 16 // (2 * total)
+            for doc_id in unit:
+                expected[doc_id, size, zlib.crc32(text), "bytes", shard, slots[shard], None] += 1
+                slots[shard] += 1
+                start += size
+    assert bag(shard_manifest(spark, str(sample))) == expected
+
+
+def test_an_empty_table(spark, corpus, documents, tmp_path):
     assert shard_manifest(spark, corpus([])).isEmpty()
+    write_shards(documents([]), str(tmp_path / "shards"), 2)
+    assert not list((tmp_path / "shards").glob("shard=*"))

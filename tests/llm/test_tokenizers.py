@@ -147,3 +147,4 @@ def test_other_kinds_of_tokenizer_are_refused(documents, tokenizer_dir):
 
 def test_an_empty_table(spark, corpus):
     assert token_count_report(spark, corpus([])).isEmpty() and encoding_round_trip(spark, corpus([])).isEmpty()
+    assert decode_documents(spark.createDataFrame([], "doc_id long, token_ids array<int>")).isEmpty()
