@@ -23,27 +23,49 @@ from rackledger.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are in none of them."""
+    """Learn the languages from the labelled documents, and drop the texts that are in none of them.
+
+    Texts that are null, empty or without a letter go too. A null label is not learned from, and a null id is never held
+    out. Long texts are judged whole, and repeated rows share one fate. Other columns, of any name, pass through, and an
+    empty table stays empty.
+    """
     return drop_rejected(docs, train_identifier(docs.where(~is_held_out(*LANGUAGE_ID_FOLD))))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    Null and empty texts are identical, and long ones are compared whole. A null id is the smallest, and of repeated
+    rows exactly one stays. Other columns, of any name, pass through, and an empty table stays empty.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose fingerprints are linked, keep the one with the smallest id."""
+    """Of texts whose fingerprints are linked, keep the one with the smallest id.
+
+    Null, empty and blank texts have the fingerprint zero, and so form one group. Long texts are fingerprinted whole. A
+    null id stays only if its group has no other, and of repeated rows exactly one stays. Other columns, of any name,
+    pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, and long ones are searched whole. Repeated rows, and rows with null or repeated ids, are
+    judged by their own texts. Other columns, of any name, pass through, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, with a digest of what they decode to, which equals that of its text."""
+    """The token ids of each document, with a digest of what they decode to, which equals that of its text.
+
+    Null and empty texts have no tokens, and long ones are encoded whole. Every input row gives one row, also a repeated
+    one or one with a null id. Other columns, of any name, are left out, and an empty table stays empty.
+    """
     return encode_documents(docs, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
