@@ -1,17 +1,24 @@
-"""Parsing JSON documents under a declared shape, whatever their size.
+"""Parsing JSON documents under a declared shape, with one meaning whatever their size.
 
 A document is parsed into one variant, from which any number of parts can be taken cheaply. A variant cannot hold an
 object that repeats a key, nor a very large text. Such a document is taken apart level by level instead, each with text
 members only, so that there too a member of the wrong kind spoils nothing around it. Of repeated keys the last wins.
+
+As a text member, a string that holds JSON would pass for what it holds, and a number would go through a double. So the
+document is first *tagged*: the string ``"abc"`` becomes ``":abc"``, and the number ``1.50`` the string ``"1.50:"``.
+Every value then keeps its kind and its digits down to the leaf, which gives the text that the variant would have given.
 """
 
 from collections.abc import Iterable
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rackledger.functions.arrays import once, running, stretch
 from rackledger.functions.payload import TEXT, Leaf, Shape, raw_type
+from rackledger.functions.text import or_else, stripped
 
 # Spark's JSON parsers stop after the first value and ignore what follows it. Parsing ``[<text>, <mark>]`` instead
 # finds the mark in second place only if the text was exactly one value.
@@ -23,20 +30,25 @@ _STRICT_OPTIONS = (
     f"'maxStringLen', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}', 'maxNestingDepth', '{_UNLIMITED}')"
 )
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# A pattern cannot count brackets, so it spells out this many levels of them.
-_VERBATIM_DEPTH = 16
-_NESTED = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|' * _VERBATIM_DEPTH + "(?!)" + r")*+[\]}]" * _VERBATIM_DEPTH
-_ELEMENT = rf'\G(?:^\s*+\[|,)\s*+({_NESTED}|{_STRING}|[^\s",\[\]{{}}]++)\s*+'
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_STRING = f'"{_CHARACTERS}"'
+# Each is the pattern and the replacement for ``regexp_replace``.
+_TAGGING = rf"""r'"({_CHARACTERS})"|(-?\d[\d.eE+-]*+)', '"$2:$1"'"""
+_UNTAGGING = rf"""r'("):({_CHARACTERS}")|"([^:]++):"|:\z', '$1$2$3'"""
+
+# One element of an array, if its brackets are nested no deeper than a pattern can spell out.
+_SHALLOW = 4
+_NESTED = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|' * _SHALLOW + "(?!)" + r")*+[\]}]" * _SHALLOW
+_SHALLOW_ELEMENT = rf'\G(?:^\s*+\[|,)\s*+({_NESTED}|{_STRING}|[^\s",\[\]{{}}]++)\s*+'
 
 
 def parse_document(text: str) -> Column:
     """Parse the strict JSON in a column once, for any number of ``document_part`` lookups."""
     wrapped = f"""concat('[', {text}, ',"{_END_MARK}"]')"""
-    if_whole = _let("pair", _from_json(wrapped, "array<string>"), f"IF(get(pair, 1) = '{_END_MARK}', pair[0], NULL)")
-    parts = rf"""named_struct(
+    is_whole = rf"{text} RLIKE r'^\s*[\[{{]' AND get({_from_json(wrapped, 'array<string>')}, 1) = '{_END_MARK}'"
+    parts = f"""named_struct(
         'parsed', IF(try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}', parsed, NULL),
-        'text', IF(parsed IS NULL AND {text} RLIKE r'^\s*[\[{{]', {if_whole}, NULL))"""
+        'tagged', IF(parsed IS NULL AND {is_whole}, regexp_replace({text}, {_TAGGING}), NULL))"""
     return F.expr(_let("parsed", f"try_parse_json({wrapped})", parts))
 
 
@@ -47,41 +59,64 @@ def document_part(document: str, path: str, shape: Shape) -> Column:
     """
     keys = [key for key in path.split(".") if key]
     steps = "".join(f"['{key}']" for key in keys)
-    text = reduce(lambda parent, key: f"{_text_members(parent, [key])}.`{key}`", keys, f"{document}.text")
+    tagged = reduce(lambda parent, key: f"{_text_members(parent, [f':{key}'])}.`:{key}`", keys, f"{document}.tagged")
     return F.expr(
-        f"""IF({document}.text IS NULL,
+        f"""IF({document}.tagged IS NULL,
             try_variant_get({document}.parsed, "$[0]{steps}", '{raw_type(shape)}'),
-            {_level_by_level(text, shape, depth=0)})"""
+            {_level_by_level(tagged, shape, depth=0)})"""
     )
 
 
-def element_texts(text: str, document: str, count: Column) -> Column:
-    """The ``count`` elements of a document that is an array, each exactly as it stands in its ``text``.
+def element_texts(text: str, count: Column) -> Column:
+    """The ``count`` elements of a valid JSON array, each exactly as it stands in its ``text``."""
+    shallow = F.regexp_extract_all(text, F.lit(_SHALLOW_ELEMENT), 1)
+    return once(shallow, lambda found: F.when(F.size(found) == count, found).otherwise(_elements_of_any_depth(text)))
 
-    From the first element that is nested too deeply for that, they are given as equivalent JSON.
-    """
 
-    def completed(verbatim: Column) -> Column:
-        rest = F.slice(document_part(document, "", [TEXT]), F.size(verbatim) + 1, count)
-        return F.when(F.size(verbatim) < count, F.concat(verbatim, rest)).otherwise(verbatim)
+def _elements_of_any_depth(text: str) -> Column:
+    """Cut an array at all its commas, and join the pieces again up to each one at which the brackets are balanced."""
+
+    def opened(bare: Column) -> Column:
+        return F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+
+    def elements(pieces: Column) -> Column:
+        def up_to(ends: Column) -> Column:
+            return F.transform(ends, lambda end, no: stretch(pieces, or_else(F.get(ends, no - 1), -1) + 1, end))
 
-    return F.transform(F.array(F.regexp_extract_all(text, F.lit(_ELEMENT), 1)), completed)[0]
+        depths = running(F.transform(pieces, lambda piece: once(F.regexp_replace(piece, _STRING, ""), opened)), add)
+        runs = once(F.array_compact(F.transform(depths, lambda depth, no: F.when(depth == 0, no))), up_to)
+        return F.transform(runs, lambda run: stripped(F.array_join(run, ",")))
 
+    inside = F.regexp_extract(text, r"(?s)\[(.*)]", 1)
+    return once(F.regexp_extract_all(inside, F.lit(f'(?:[^",]++|{_STRING})++'), 0), elements)
 
-def _level_by_level(text: str, shape: Shape, depth: int) -> str:
-    """SQL that parses the outermost level of the JSON ``text``, and then the text of each member in turn."""
+
+def _level_by_level(tagged: str, shape: Shape, depth: int) -> str:
+    """SQL that parses the outermost level of some ``tagged`` JSON, and then the text of each member in turn."""
     part = f"part_{depth}"
     if isinstance(shape, Leaf):
-        if not shape.raw_type.startswith("map"):
-            return text if shape.raw_type == "string" else _from_json(text, shape.raw_type)
-        is_last = f"(entry, no) -> NOT array_contains(slice({part}.key, no + 2, size({part})), entry.key)"
-        entries = f"map_entries({_from_json(text, shape.raw_type)})"
-        return _let(part, entries, f"map_from_entries(filter({part}, {is_last}))")
+        if shape.raw_type == raw_type([TEXT]):
+            return _level_by_level(tagged, [TEXT], depth)
+        return _leaf_text(tagged) if shape.raw_type == TEXT.raw_type else _text_map(tagged, part)
     if isinstance(shape, list):
-        return f"transform({_from_json(text, 'array<string>')}, {part} -> {_level_by_level(part, shape[0], depth + 1)})"
-    members = ", ".join(f"'{key}', {_level_by_level(f'{part}.`{key}`', shape[key], depth + 1)}" for key in shape)
+        element = _level_by_level(part, shape[0], depth + 1)
+        return f"transform({_from_json(tagged, 'array<string>')}, {part} -> {element})"
+    members = ", ".join(f"'{key}', {_level_by_level(f'{part}.`:{key}`', shape[key], depth + 1)}" for key in shape)
     if_object = f"IF({part} IS NULL OR {part}.`{_MISFIT}` IS NOT NULL, NULL, named_struct({members}))"
-    return _let(part, _text_members(text, [*shape, _MISFIT]), if_object)
+    return _let(part, _text_members(tagged, [*(f":{key}" for key in shape), _MISFIT]), if_object)
+
+
+def _leaf_text(tagged: str) -> str:
+    """A string's content. Any other value is spelled as its own variant would be, or as sent if it fits none."""
+    json = f"regexp_replace({tagged}, {_UNTAGGING})"
+    return f"IF(startswith({tagged}, ':'), substr({tagged}, 2), coalesce(string(try_parse_json({json})), {json}))"
+
+
+def _text_map(tagged: str, entries: str) -> str:
+    numbered = f"(entry, no) -> (substr(entry.key, 2) AS key, no, {_leaf_text('entry.value')} AS value)"
+    in_order = f"sort_array(transform(map_entries({_from_json(tagged, 'map<string, string>')}), {numbered}))"
+    lasts = f"filter({entries}, (entry, no) -> NOT get({entries}, no + 1).key <=> entry.key)"
+    return _let(entries, in_order, f"map_from_entries(transform({lasts}, entry -> (entry.key, entry.value)))")
 
 
 def _text_members(text: str, keys: Iterable[str]) -> str:

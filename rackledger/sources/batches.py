@@ -31,7 +31,7 @@ def batch_records(files: DataFrame, fields: Fields = RECORD_FIELDS) -> DataFrame
     """
     shape = {**_HEADER, **fields}
     is_bad = F.col("records").isNull()
-    texts = F.when(is_bad, F.array("file_text")).otherwise(element_texts("file_text", "document", F.size("records")))
+    texts = F.when(is_bad, F.array("file_text")).otherwise(element_texts("file_text", F.size("records")))
     return _typed(
         files.withColumn("document", evaluated_once(parse_document("file_text")))
         .withColumn("records", evaluated_once(document_part("document", "", [shape])))

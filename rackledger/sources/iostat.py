@@ -19,9 +19,17 @@ COUNTERS = COMMON_COUNTERS + VOLUME_COUNTERS
 # Kinds of dump: volumes, managed disks, drives and nodes.
 _FILE_NAME = r"^(Nv|Nm|Nd|Nn)_stats_(.+)_(\d{6}_\d{6})\z"
 
-# The attributes of a start tag. Comments and the like match too, with no attributes, so that tags inside them do not.
-_START_TAG = r"""(?s)<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>|<(?:[\w.-]++:)?%s\s((?:[^"'/>]++|"[^"]*+"|'[^']*+')*+)"""
-_COPY = "copied_object"
+# Markup whose content is no markup. Outside it, and only there, every "<" starts a tag or a declaration.
+_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?]]>|<\?.*?\?>"
+_ATTRIBUTES = r"""(?:[^"'/>]++|"[^"]*+"|'[^']*+')*+"""
+# The attributes of a start tag. Opaque markup matches too, with no attributes, so that tags inside it do not.
+_START_TAG = rf"(?s){_OPAQUE}|<(?:[\w.-]++:)?%s\s({_ATTRIBUTES})"
+_EMPTY_ROOT = rf"(?s)\A((?:[^<]++|{_OPAQUE}|<!)*+<([^\s/>]++){_ATTRIBUTES})/>"
+# All that may follow the root element: white space, comments and processing instructions.
+_EPILOGUE = r"(?:[ \t\r\n]++|<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)[\s?])[\p{L}_][^\s?]*+(?:\s.*?)?\?>)*+\z"
+_UP_TO_LAST_TAG = rf"(?s)\A\uFEFF?((?:[^<]++|{_OPAQUE}|<(?!/[^<>]++>{_EPILOGUE}))*+)"
+
+_COPY, _END = "copied_object", "end_of_dump"
 _XML_OPTIONS = {"columnNameOfCorruptRecord": "damaged", "ignoreSurroundingSpaces": "false"}
 
 
@@ -37,7 +45,7 @@ def check_dumps(files: DataFrame) -> DataFrame:
 
     Only files with a problem keep their text.
     """
-    return _parsed(files, F.col("file_text"), "damaged string").drop("xml")
+    return _parsed(files, F.lit("")).drop("xml")
 
 
 def parse_dumps(files: DataFrame, counters: list[str] = COUNTERS) -> DataFrame:
@@ -46,14 +54,21 @@ def parse_dumps(files: DataFrame, counters: list[str] = COUNTERS) -> DataFrame:
     found = F.regexp_extract_all("file_text", F.format_string(_START_TAG, tag), 1)
     # A schema can name elements at fixed depths only, so a childless copy of each is put at the end of the root.
     copies = F.concat(F.lit(f"<{_COPY} "), F.array_join(found, f"/><{_COPY} "), F.lit("/>"))
-    with_copies = F.replace("file_text", _closing_tag("file_text"), F.concat(copies, _closing_tag("file_text")))
     attributes = ", ".join(f"_{name}: string" for name in ("id", "idx", "cluster_id", *counters))
-    parsed = _parsed(files, with_copies, f"{_COPY} array<struct<{attributes}>>, damaged string")
+    parsed = _parsed(files, copies, f"{_COPY} array<struct<{attributes}>>")
     return parsed.withColumn("objects", F.col("xml")[_COPY]).drop("xml")
 
 
-def _parsed(files: DataFrame, text: Column, xml_type: str) -> DataFrame:
-    well_formed = F.col("xml").isNotNull() & F.col("xml.damaged").isNull() & _ends_with_its_root("file_text")
+def _parsed(files: DataFrame, elements: Column, *members: str) -> DataFrame:
+    """Parse each file as ``xml``, with some further ``elements`` and a mark put in before its last tag.
+
+    Spark's parser stops at the end of the root and would not notice more. It finds the mark as a child of the root only
+    if the last tag is the one that closes the root, so the parser itself decides where the document ends.
+    """
+    inserted = F.concat(F.lit("$1"), F.regexp_replace(elements, r"[\\$]", r"\\$0"), F.lit(f"<{_END}>true</{_END}>"))
+    text = F.regexp_replace(F.regexp_replace("file_text", _EMPTY_ROOT, "$1></$2>"), _UP_TO_LAST_TAG, inserted)
+    xml_type = ", ".join([*members, f"{_END} boolean", "damaged string"])
+    well_formed = F.expr(f"xml.{_END} IS TRUE AND xml.damaged IS NULL")
     return (
         with_name_parts(files)
         .select("*", evaluated_once(F.from_xml(text, xml_type, _XML_OPTIONS)).alias("xml"))
@@ -62,17 +77,6 @@ def _parsed(files: DataFrame, text: Column, xml_type: str) -> DataFrame:
     )
 
 
-def _closing_tag(xml: str) -> Column:
-    return F.concat(F.lit("</"), F.regexp_extract(xml, r"<([^?!\s/>]+)", 1), F.lit(">"))
-
-
-def _ends_with_its_root(xml: str) -> Column:
-    """Whether only comments follow the root element. Spark's parser stops at its end and would not notice more."""
-    closing_tag, tail = _closing_tag(xml), F.substring_index(xml, ">", -1)
-    after_root = F.substr(xml, F.instr(xml, closing_tag) + F.length(closing_tag))
-    return F.when(F.contains(xml, closing_tag), after_root).otherwise(tail).rlike(r"(?s)^(\s++|<!--.*?-->)*+\z")
-
-
 def valid_dumps(parsed: DataFrame) -> DataFrame:
     """One row per dump with the ``objects`` of its file in ``counted_files``."""
     return counted_files(parsed, "objects").drop("file_id")
