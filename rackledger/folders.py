@@ -26,9 +26,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names in ``folder`` that match a glob pattern; none if the folder does not exist."""
+    """The sorted names, or paths, below ``folder`` that match a glob pattern; none if the folder does not exist."""
     file_system, target = _resolve(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in file_system.globStatus(target) or [])
+    paths = (status.getPath().toString().split("/") for status in file_system.globStatus(target) or [])
+    return sorted("/".join(steps[-1 - pattern.count("/") :]) for steps in paths)
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    file_system, target = _resolve(spark, folder)
+    return file_system.getContentSummary(target).getLength()
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
@@ -64,19 +71,29 @@ class VersionedFolder:
     @contextmanager
     def publish(self, note: str = "") -> Iterator[str]:
         """Yield the path of a new version, and commit it with a ``note`` if the block ends without an error."""
-        number = max((int(name[1:]) for name in self._names()), default=0) + 1
-        version = f"{self.path}/v{number:08d}"
+        version = self.upcoming()
         yield version
+        self.commit(version, note)
+
+    def upcoming(self) -> str:
+        """The path for the next version, which no earlier attempt has used."""
+        return f"{self.path}/v{max((int(name[1:]) for name in self._names()), default=0) + 1:08d}"
+
+    def commit(self, version: str, note: str = "") -> None:
+        """Make a version count."""
         write_note(self.spark, f"{version}/{_COMMIT_MARKER}", note)
 
+    def is_committed(self, version: str) -> bool:
+        """Whether a version counts."""
+        return exists(self.spark, f"{version}/{_COMMIT_MARKER}")
+
     def note(self, version: str) -> str:
         """The note that a version was committed with."""
         return read_note(self.spark, f"{version}/{_COMMIT_MARKER}")
 
     def committed(self) -> Iterator[str]:
         """The paths of the complete versions, newest first."""
-        paths = (f"{self.path}/{name}" for name in reversed(self._names()))
-        return (path for path in paths if exists(self.spark, f"{path}/{_COMMIT_MARKER}"))
+        return filter(self.is_committed, (f"{self.path}/{name}" for name in reversed(self._names())))
 
     def current(self) -> str | None:
         """The path of the newest complete version, if there is one."""

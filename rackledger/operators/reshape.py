@@ -3,13 +3,18 @@
 from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rackledger.functions import ColumnOrName
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    return spark.range(0).drop("id").to(schema.toNullable()).limit(0)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null on its rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)

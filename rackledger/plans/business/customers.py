@@ -12,7 +12,7 @@ from rackledger.operators.latest import last_per_key
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.plans.business.crm_records import active_accounts
 from rackledger.plans.business.crm_state import crm_state
-from rackledger.plans.virtualization.polls import flat_vms, newest_poll
+from rackledger.plans.virtualization.polls import flat_vms
 from rackledger.sinks.exports import CsvExport
 from rackledger.sinks.tables import SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
@@ -129,5 +129,5 @@ def customer_footprint_vs_sales(
     """
     landing = Landing(spark, landing_dir)
     crm, registered = crm_state(landing, crm_warehouse), labelled_vms(landing.table("api_pages"))
-    running = flat_vms(newest_poll(landing.table("vm_polls"))).where("power_state = 'poweredOn'")
+    running = flat_vms(landing.newest("vm_polls")).where("power_state = 'poweredOn'")
     return customer_footprint(crm.accounts(), landing.table("customer_aliases"), registered, running, crm.sales())

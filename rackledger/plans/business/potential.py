@@ -8,7 +8,7 @@ from rackledger.functions.units import GB, KB
 from rackledger.jobs import job
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.plans.business.crm_records import is_active
-from rackledger.plans.virtualization.polls import flat_hosts, flat_vms, newest_poll
+from rackledger.plans.virtualization.polls import flat_hosts, flat_vms
 from rackledger.plans.virtualization.summaries import DATACENTER
 from rackledger.sources.api_pages import current_records
 from rackledger.sources.endpoints import crm
@@ -59,7 +59,7 @@ def datacenter_sales_potential(spark: SparkSession, landing_dir: str) -> DataFra
     Stopped VMs hold their allocation. A unit without a price keeps one row, with an empty currency.
     """
     landing = Landing(spark, landing_dir)
-    hosts, vms = flat_hosts(newest_poll(landing.table("host_polls"))), flat_vms(newest_poll(landing.table("vm_polls")))
+    hosts, vms = flat_hosts(landing.newest("host_polls")), flat_vms(landing.newest("vm_polls"))
     prices = broadcast_if_small(lowest_prices(landing.table("api_pages")))
     return (
         free_capacity(hosts, vms)

@@ -9,8 +9,9 @@ from rackledger.functions.text import null_if_empty, or_else, stripped
 from rackledger.functions.times import from_epoch_seconds
 from rackledger.jobs import job
 from rackledger.plans.facilities.monitoring import MONITOR_POLL, monitor_items
+from rackledger.sinks.days import DATE_COLUMN
 from rackledger.sinks.exports import BlockExport
-from rackledger.sinks.tables import DATE_COLUMN, SeriesTable
+from rackledger.sinks.tables import SeriesTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 

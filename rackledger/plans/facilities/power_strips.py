@@ -16,7 +16,7 @@ from rackledger.operators.reshape import union_all
 from rackledger.plans.facilities.monitoring import MONITOR_POLL, monitor_items
 from rackledger.session import checkpointed
 from rackledger.sinks.warehouse import Warehouse
-from rackledger.sinks.wide_tables import WideTables, collect_metrics
+from rackledger.sinks.wide_tables import WideTables, collect_metrics, metric_map
 from rackledger.sources.landing import Landing
 
 PDU = ["pdu_name", "location", "rack_id", "pdu_index"]
@@ -89,7 +89,7 @@ def last_value(*names: str | Column) -> Column:
 
 
 def pdu_components(polls: DataFrame) -> DataFrame:
-    """One row per poll of a PDU, ``kind`` of item and ``component``, with its last values in the map ``metrics``."""
+    """One row per poll of a PDU, ``kind`` of item and ``component``, with a cell for each of its last values."""
     cells = (
         monitor_items(pdu_polls(polls), *PDU)
         .where("name != ''")
@@ -166,9 +166,8 @@ def pdu_metrics_load(spark: SparkSession, landing_dir: str, warehouse_dir: str |
     warehouse = Warehouse(spark, warehouse_dir)
     components = checkpointed(pdu_components(Landing(spark, landing_dir).table("monitor_polls")))
     warehouse.load(PDU_TABLES.batches(warehouse, components))
-    return components.select(
-        *MONITOR_POLL, F.col("kind").alias("section"), "component", F.explode("metrics").alias("metric", "value"), *PDU
-    ).drop("pdu_index")
+    values = F.explode(metric_map()).alias("metric", "value")
+    return components.select(*MONITOR_POLL, F.col("kind").alias("section"), "component", values, *PDU).drop("pdu_index")
 
 
 @job

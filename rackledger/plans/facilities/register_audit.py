@@ -7,7 +7,7 @@ from rackledger.functions.text import null_if_empty
 from rackledger.jobs import job
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.reshape import union_all
-from rackledger.plans.virtualization.polls import flat_vms, newest_poll
+from rackledger.plans.virtualization.polls import flat_vms
 from rackledger.session import checkpointed
 from rackledger.sources.api_pages import current_records
 from rackledger.sources.endpoints import assets
@@ -51,7 +51,7 @@ def vm_register_reconciliation(spark: SparkSession, landing_dir: str) -> DataFra
             memory_mb AS registered_memory_mb, custom_fields.customer_label
         ) AS registered""",
     )
-    polled = flat_vms(newest_poll(landing.table("vm_polls"))).select(
+    polled = flat_vms(landing.newest("vm_polls")).select(
         "instance_uuid", F.struct("vcenter_uuid", "vm_moid", "vm_name", "num_cpu", "memory_size_mb").alias("polled")
     )
     comparable_uuid = null_if_empty(F.lower(F.trim("instance_uuid")))

@@ -10,7 +10,8 @@ from rackledger.jobs import job
 from rackledger.operators.latest import drop_later_arrivals, last_per_key
 from rackledger.operators.skew import skew_safe_join
 from rackledger.plans.quarantine import set_aside
-from rackledger.sinks.tables import DATE_COLUMN, SeriesTable
+from rackledger.sinks.days import DATE_COLUMN
+from rackledger.sinks.indexed import KeyedSeries
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.api_pages import RECORD_ORDER, RUN, identified_records, records_per_run
 from rackledger.sources.endpoints import hci
@@ -18,7 +19,7 @@ from rackledger.sources.landing import Landing
 
 PAIR = ["source_host", "protection_domain_name", "snapshot_id", "schedule_id"]
 
-SNAPSHOT_SCHEDULES = SeriesTable("hci_snapshot_schedules", PAIR, "fetched_at", origin=["fetched_at"])
+SNAPSHOT_SCHEDULES = KeyedSeries("hci_snapshot_schedules", PAIR, "fetched_at", origin=["fetched_at"])
 
 
 def snapshot_schedules(pages: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rackledger.functions.documents import document_part, parse_document
 from rackledger.jobs import job
 from rackledger.operators.lookup import broadcast_if_small
-from rackledger.sinks.tables import DATE_COLUMN, SeriesTable
+from rackledger.sinks.days import DATE_COLUMN
+from rackledger.sinks.tables import SeriesTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 

@@ -10,7 +10,8 @@ from rackledger.jobs import job
 from rackledger.operators.latest import first_per_key
 from rackledger.plans.power_systems.reports import SAMPLE, samples
 from rackledger.plans.quarantine import set_aside
-from rackledger.sinks.tables import DATE_COLUMN, SeriesTable
+from rackledger.sinks.days import DATE_COLUMN
+from rackledger.sinks.tables import SeriesTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.endpoints import hmc
 from rackledger.sources.landing import Landing

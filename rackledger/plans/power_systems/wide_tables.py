@@ -9,10 +9,11 @@ from rackledger.functions.arrays import chained
 from rackledger.functions.payload import BOOLEAN, DOUBLE, TEXT
 from rackledger.functions.times import QUARTER_HOUR, leading_up_to
 from rackledger.jobs import job
+from rackledger.operators.reshape import union_tagged
 from rackledger.session import cached, checkpointed
 from rackledger.sinks.tables import SeriesTable
 from rackledger.sinks.warehouse import Warehouse
-from rackledger.sinks.wide_tables import WideTables, collect_metrics
+from rackledger.sinks.wide_tables import WideTables, collect_metrics, metric_map
 from rackledger.sources.landing import Landing
 from rackledger.sources.measurements import measurement_lines
 
@@ -86,7 +87,8 @@ def hmc_wide_table_load(
 ) -> DataFrame:
     """Parse measurement lines and merge the recent ones into wide server, VIOS and LPAR tables.
 
-    Lines that cannot be parsed are set aside. Returns the merged rows with their number of cells and the main ones.
+    Files overlap in time and may be loaded in any order: each cell ends up with what its last line says. Lines that
+    cannot be parsed are set aside. Returns the stored rows with their number of cells and the main ones.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     lines = measurement_lines(Landing(spark, landing_dir).files("measurements"))
@@ -100,12 +102,16 @@ def hmc_wide_table_load(
                 REJECTED_LINES: lines.where("NOT readable").select("landed_at", *LINE, "file_name", "line_text"),
             }
         )
-    return units.select(
-        F.col("kind").alias("level"),
+    stored = {
+        level: UNIT_TABLES.table(level).read(warehouse).select(*UNIT_SAMPLE, metric_map().alias("metrics"))
+        for level in UNIT_TABLES.kinds
+    }
+    return union_tagged(stored, "level").select(
+        "level",
         *UNIT_SAMPLE,
         F.size("metrics").alias("cell_count"),
-        TEXT.of("metrics[kind || '_details_state']").alias("state"),
-        DOUBLE.of("metrics[kind || '_processor_utilizedprocunits']").alias("utilized_proc_units"),
+        TEXT.of("metrics[level || '_details_state']").alias("state"),
+        DOUBLE.of("metrics[level || '_processor_utilizedprocunits']").alias("utilized_proc_units"),
         TEXT.of("metrics['server_sharedProcessorPool_poolname']").alias("pool_name"),
         BOOLEAN.of("metrics['lpar_processor_capped']").alias("capped"),
     )

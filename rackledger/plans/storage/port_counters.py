@@ -8,9 +8,9 @@ from rackledger.functions.text import or_else
 from rackledger.functions.times import utc_date
 from rackledger.functions.units import rounded_ratio
 from rackledger.jobs import job
-from rackledger.operators.deltas import with_predecessor, with_previous_time
-from rackledger.operators.latest import rows_at
-from rackledger.sinks.tables import SeriesTable
+from rackledger.operators.deltas import with_predecessor
+from rackledger.session import checkpointed
+from rackledger.sinks.indexed import PolledSeries
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import SAN_COUNTERS, Landing
 
@@ -23,7 +23,7 @@ CHANGES = [*PORT_POLL, "time_difference_seconds", *(f"{counter}_delta" for count
 # Of two rows for one reading, the one paired with the closer poll counts, and then the one that found its port there.
 PAIRING = ["poll_gap_micros", "is_unpaired"]
 
-PORT_STATISTICS = SeriesTable("san_port_statistics", PORT_POLL, "collection_timestamp", arrival=PAIRING)
+PORT_STATISTICS = PolledSeries("san_port_statistics", PORT_POLL, "collection_timestamp", arrival=PAIRING, source=SWITCH)
 
 _NO_EARLIER_POLL = 2**63 - 1
 
@@ -58,32 +58,26 @@ def _growth(counter: str) -> str:
     return f"IF(previous IS NULL, 0, greatest({change}, 0))"
 
 
-def neighbouring_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """The stored readings of the polls in ``readings``, and of those right before and right after them."""
-    new_polls = readings.select(SWITCH_POLL).distinct()
-    sequence = with_previous_time(stored.select(SWITCH_POLL).union(new_polls), SWITCH, "collection_timestamp")
-    pair = F.array("previous_time", "collection_timestamp")
-    touched = sequence.select(*SWITCH, pair.alias("pair"), F.explode(pair).alias("collection_timestamp"))
-    polls = touched.join(new_polls, SWITCH_POLL).select(*SWITCH, F.explode("pair").alias("collection_timestamp"))
-    return rows_at(stored, polls.distinct())
-
-
-def append_readings(warehouse: Warehouse, table: SeriesTable, readings: DataFrame) -> DataFrame:
-    """Store readings with their changes, and return the table. Polls, and parts of polls, may come in any order.
+def append_readings(warehouse: Warehouse, table: PolledSeries, readings: DataFrame) -> None:
+    """Store readings with their changes. Polls, and parts of polls, may come in any order.
 
     A late reading gives the stored one after it a closer predecessor, and that one's new row supersedes its old one.
+    The table's index names the neighbouring polls, and no others are read.
     """
     readings = readings.select(READING)
     if table.schema(warehouse) is not None:
-        readings = readings.union(neighbouring_readings(table.read(warehouse).select(READING), readings))
-    return warehouse.write(table, port_deltas(readings))
+        table.catch_up(warehouse)
+        polls = table.index.around(warehouse, checkpointed(readings.select(SWITCH_POLL).distinct()))
+        readings = readings.union(table.at(warehouse, checkpointed(polls)).select(READING))
+    warehouse.store(table, port_deltas(readings))
 
 
 @job
 def san_port_deltas(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append switch-port counters with their changes, continuing from the last stored poll of each switch."""
-    readings = Landing(spark, landing_dir).table("san_port_counters")
-    return append_readings(Warehouse(spark, warehouse_dir), PORT_STATISTICS, readings).select(CHANGES)
+    warehouse = Warehouse(spark, warehouse_dir)
+    append_readings(warehouse, PORT_STATISTICS, Landing(spark, landing_dir).table("san_port_counters"))
+    return PORT_STATISTICS.read(warehouse).select(CHANGES)
 
 
 @job

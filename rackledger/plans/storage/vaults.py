@@ -8,7 +8,8 @@ from rackledger.jobs import job
 from rackledger.operators.reshape import explode_members
 from rackledger.plans.quarantine import set_aside
 from rackledger.session import checkpointed
-from rackledger.sinks.tables import DATE_COLUMN, SeriesTable
+from rackledger.sinks.days import DATE_COLUMN
+from rackledger.sinks.tables import SeriesTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.api_pages import RUN, records_per_run
 from rackledger.sources.endpoints.storage import VAULTS

@@ -9,7 +9,8 @@ from rackledger.jobs import job
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.plans.virtualization.polls import VM_POLL, flat_vms
 from rackledger.session import checkpointed
-from rackledger.sinks.tables import DATE_COLUMN, SeriesTable, SnapshotTable
+from rackledger.sinks.days import DATE_COLUMN, Span, pending_days
+from rackledger.sinks.tables import SeriesTable, SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 
@@ -79,13 +80,16 @@ def resumed_spans(versions: DataFrame, observations: DataFrame, delivered: DataF
 def vm_change_history(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Condense VM polls into stored versions that show when each VM was renamed, resized, moved or switched.
 
-    A null means "not reported" and keeps the earlier value. Polls may be loaded late, in any order and again.
-    ``is_current`` marks the versions that were seen in their vCenter's newest poll.
+    A null means "not reported" and keeps the earlier value. Polls may be loaded late, in any order and again, and
+    those that a stopped run had stored are taken in by the next. ``is_current`` marks the versions that were seen in
+    their vCenter's newest poll.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     delivered = flat_vms(Landing(spark, landing_dir).table("vm_polls")).select(*VM_POLL, *TRACKED)
-    observations, stored = warehouse.write(OBSERVATIONS, delivered), VERSIONS.read_if_present(warehouse)
-    spans = daily_spans(observations) if stored is None else resumed_spans(stored, observations, delivered)
-    versions = warehouse.write(VERSIONS, numbered_versions(spans))
+    with pending_days(warehouse, VERSIONS.name, Span.of(delivered, OBSERVATIONS.time).days) as unfinished:
+        observations, stored = warehouse.write(OBSERVATIONS, delivered), VERSIONS.read_if_present(warehouse)
+        unmerged = delivered.select(VM_POLL).union(OBSERVATIONS.read(warehouse, days=unfinished).select(VM_POLL))
+        spans = daily_spans(observations) if stored is None else resumed_spans(stored, observations, unmerged)
+        versions = warehouse.write(VERSIONS, numbered_versions(spans))
     newest = broadcast_if_small(versions.groupBy("vcenter_uuid").agg(F.max("last_seen").alias("newest_poll")))
     return versions.join(newest, "vcenter_uuid").selectExpr(*versions.columns, "last_seen = newest_poll AS is_current")

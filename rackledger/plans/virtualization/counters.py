@@ -15,7 +15,6 @@ from rackledger.functions.text import or_else
 from rackledger.functions.times import QUARTER_HOUR, shifted
 from rackledger.jobs import job
 from rackledger.operators.lookup import broadcast_if_small
-from rackledger.plans.virtualization.polls import newest_poll
 from rackledger.session import checkpointed
 from rackledger.sources.landing import Landing
 
@@ -69,6 +68,11 @@ class CounterSeries:
         """All series in the landing area."""
         return cls.from_tables(landing.table("perf_series"), landing.table("perf_counters"))
 
+    @classmethod
+    def newest(cls, landing: Landing) -> "CounterSeries":
+        """The series of each vCenter's newest poll."""
+        return cls.from_tables(landing.newest("perf_series"), landing.table("perf_counters"))
+
     def where(self, condition: Column) -> "CounterSeries":
         """The series whose own columns meet a condition."""
         return replace(self, rows=self.rows.where(condition))
@@ -90,10 +94,6 @@ class CounterSeries:
         matched = distinct.join(polled, ENTITY_POLL, "left_semi")
         return replace(self, rows=checkpointed(matched), has_repeats=False)
 
-    def newest(self, per_vcenter: bool = True) -> "CounterSeries":
-        """The series of the newest poll."""
-        return replace(self, rows=newest_poll(self.rows, per_vcenter))
-
     def samples(self) -> DataFrame:
         """One row per sample, with its time and its counter's catalog entry."""
         return timed_samples(self._named(self.rows.distinct() if self.has_repeats else self.rows))
@@ -106,17 +106,19 @@ class CounterSeries:
             summaries = summaries.withColumns({name: F.col(name) / F.col("divisor") for name in values})
         return _with_mean(summaries)
 
-    def window_stats(self, for_pivot: bool = False) -> DataFrame:
-        """One row of raw statistics per entity, poll, counter id and instance with samples.
+    def window_stats(self) -> DataFrame:
+        """One row of raw statistics per entity, poll, counter id and instance with samples."""
+        return self._named(_pool_series(self._per_series(), "counter_id"))
 
-        ``for_pivot`` partitions the rows by entity and poll, so that one shuffle serves this and ``per_entity``.
-        """
-        summaries = self._per_series()
-        return self._named(_pool_series(summaries.repartition(*ENTITY_POLL) if for_pivot else summaries, "counter_id"))
+    def window_partials(self) -> DataFrame:
+        """The rows of ``window_stats`` before pooling: each lists the statistics of its series as ``partials``."""
+        partial = F.struct("series_no", "window_start", "sample_count", "value_sum", *STATISTICS[2:])
+        windows = self._per_series().groupBy(*ENTITY_POLL, "counter_id", "instance")
+        return self._named(windows.agg(F.collect_list(partial).alias("partials")))
 
     def instance_stats(self) -> DataFrame:
-        """Like ``window_stats`` for a pivot, but by counter name, which may stand for several ids."""
-        return _pool_series(self.summaries().repartition(*ENTITY_POLL), "counter_name")
+        """Like ``window_stats``, but by counter name, which may stand for several ids."""
+        return _pool_series(self.summaries(), "counter_name")
 
     def _per_series(self) -> DataFrame:
         # Each list is reduced inside its row, so a few numbers per series are shuffled instead of its samples.
@@ -124,7 +126,8 @@ class CounterSeries:
         sampled = self.rows.where(F.array_max("sample_values").isNotNull())
         summaries = with_sample_summary(sampled.select(*identity, "window_start", "sample_values"))
         summaries = summaries.drop("sample_values")
-        return summaries.dropDuplicates(identity) if self.has_repeats else summaries
+        # One shuffle serves the removal of repeats, the pooling of series and the pivot to one row per entity.
+        return summaries.repartition(*ENTITY_POLL).dropDuplicates(identity) if self.has_repeats else summaries
 
     def _named(self, rows: DataFrame) -> DataFrame:
         unlisted = {
@@ -153,6 +156,20 @@ def with_window_bounds(stats: DataFrame) -> DataFrame:
     return stats.withColumns({"window_end": shifted("window_start", POLL_WINDOW), "window_seconds": seconds})
 
 
+def pool_partials(windows: DataFrame) -> DataFrame:
+    """Add the window bounds and the ``STATISTICS`` that follow from ``partials`` in the order of their series."""
+    statistics = {
+        "window_start": F.array_min("partials.window_start"),
+        "sample_count": total("partials.sample_count"),
+        "value_sum": total("partials.value_sum"),
+        "value_min": F.array_min("partials.value_min"),
+        "value_max": F.array_max("partials.value_max"),
+        "value_first": F.element_at("partials.value_first", 1),
+        "value_last": F.element_at("partials.value_last", -1),
+    }
+    return with_window_bounds(_with_mean(windows.withColumns(statistics)))
+
+
 def timed_samples(series: DataFrame) -> DataFrame:
     """Replace each series' list by one row per sample: ``sample_no``, ``value`` and ``sample_timestamp``."""
     interval = or_else("interval_seconds", DEFAULT_INTERVAL_SECONDS).cast("bigint") * 1_000_000

@@ -4,9 +4,8 @@ The tables go by the names of the inputs and have all their columns. A warehouse
 folder, and every virtualization report can run on all deliveries so far.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,82 +25,100 @@ from rackledger.plans.virtualization.counters import (
     with_window_bounds,
 )
 from rackledger.plans.virtualization.names import OBJECT, newest_name, with_names
-from rackledger.plans.virtualization.polls import HOST_POLL, VM_POLL
+from rackledger.plans.virtualization.polls import HOST_POLL, VCENTER, VM_POLL
+from rackledger.plans.virtualization.summaries import CLUSTER
+from rackledger.session import checkpointed
+from rackledger.sinks.days import Span, pending_days
+from rackledger.sinks.indexed import PolledSeries
 from rackledger.sinks.tables import InventoryTable, SeriesTable, SnapshotTable
+from rackledger.sinks.totals import RunningTotals
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 
 _TIME = "collection_timestamp"
 ENTITY = ["vcenter_uuid", "entity_type", "entity_moid"]
 
-HOST_POLLS = SeriesTable("host_polls", HOST_POLL, _TIME)
-VM_POLLS = SeriesTable("vm_polls", VM_POLL, _TIME)
+HOST_POLLS = PolledSeries("host_polls", HOST_POLL, _TIME, source=VCENTER)
+VM_POLLS = PolledSeries("vm_polls", VM_POLL, _TIME, source=VCENTER)
 # Statistics are kept per series, beside its samples, so they stay right when a poll's series come in two deliveries.
-SERIES_STATISTICS = SeriesTable("perf_series", SERIES, _TIME)
+SERIES_STATISTICS = PolledSeries("perf_series", SERIES, _TIME, source=VCENTER)
 SCANS = SeriesTable("inventory_scans", [*OBJECT, "scanned_at"], "scanned_at")
-HISTORIES = [HOST_POLLS, VM_POLLS, SERIES_STATISTICS, SCANS]
+POLLED = [HOST_POLLS, VM_POLLS, SERIES_STATISTICS]
 
 CATALOG = SnapshotTable("perf_counters", replace_by=["counter_id"])
 OBJECTS = InventoryTable("scanned_objects", OBJECT, version=["scanned_at"])
+CLUSTER_NAMES = InventoryTable("cluster_name_spans", [*CLUSTER, "cluster_name"], version=[_TIME])
+ENTITY_TOTALS = RunningTotals("entity_totals", ENTITY, _TIME, sums=["stored_polls", "stored_samples"])
 CURRENT_ENTITIES = SnapshotTable("current_entities")
 
 DEFAULT_CUTS = Example([DEFAULT_AS_OF - timedelta(hours=2), DEFAULT_AS_OF - timedelta(minutes=30)])
 
 
-def load_delivery(warehouse: Warehouse, delivery: Mapping[str, DataFrame]) -> DataFrame:
-    """Store one delivery, given as its inputs by name, then publish and return the current hosts and VMs.
+def load_delivery(warehouse: Warehouse, delivery: Landing) -> None:
+    """Store one delivery, bring the totals of its polls up to date, and publish the current hosts and VMs.
 
-    Deliveries may come in any order, may split a poll, and may be loaded again, also after a stop at any point.
+    Deliveries may come in any order, may split a poll, and may be loaded again, also after a stop at any point. Of the
+    stored history only the delivery's own polls are read, and after a stop the days of the stopped one.
     """
-    batches = {table: delivery[table.name].dropDuplicates(list(table.keys)) for table in HISTORIES}
+    batches = {table: delivery.table(table.name).dropDuplicates(list(table.keys)) for table in [*POLLED, SCANS]}
     summarized = with_window_bounds(with_sample_summary(batches[SERIES_STATISTICS]))
     batches[SERIES_STATISTICS] = summarized.withColumn("value_avg", F.try_divide("value_sum", "sample_count"))
-    warehouse.load({**batches, CATALOG: delivery[CATALOG.name], OBJECTS: delivery[SCANS.name]})
-    return warehouse.write(CURRENT_ENTITIES, current_entities(warehouse))
+    polls = checkpointed(union_all(delivery.table(table.name).select(*VCENTER, _TIME) for table in POLLED).distinct())
+    days, has_totals = Span.of(polls, _TIME).days, ENTITY_TOTALS.exists(warehouse)
+
+    with pending_days(warehouse, ENTITY_TOTALS.name, days) as unfinished:
+        warehouse.load({**batches, CATALOG: delivery.table(CATALOG.name), OBJECTS: delivery.table(SCANS.name)})
+        if has_totals and not unfinished:
+            changed = {table: table.at(warehouse, polls) for table in POLLED}
+        else:
+            changed = {table: table.read(warehouse, days=days | unfinished if has_totals else None) for table in POLLED}
+        series = CounterSeries.from_tables(changed[SERIES_STATISTICS], CATALOG.read(warehouse))
+        warehouse.load(
+            {
+                ENTITY_TOTALS: entity_polls(changed[HOST_POLLS], changed[VM_POLLS], series),
+                CLUSTER_NAMES: changed[HOST_POLLS].select(*CLUSTER_NAMES.keys, _TIME).dropna(),
+            }
+        )
+    warehouse.store(CURRENT_ENTITIES, current_entities(warehouse))
 
 
-def current_entities(warehouse: Warehouse) -> DataFrame:
-    """Each host and VM of its vCenter's newest stored poll, with its names, its usage and how much is stored of it."""
-    hosts, objects = HOST_POLLS.read(warehouse), OBJECTS.read(warehouse)
-    sides = {"host": hosts, "vm": VM_POLLS.read(warehouse).where("config.template IS NOT TRUE")}
+def entity_polls(host_polls: DataFrame, vm_polls: DataFrame, series: CounterSeries) -> DataFrame:
+    """For each distinct host or VM poll its cluster, and the usage and samples of its stored series."""
+    sides = {"host": host_polls, "vm": vm_polls.where("config.template IS NOT TRUE")}
     renamed = {kind: rows.withColumn("entity_moid", F.col(f"{kind}_moid")) for kind, rows in sides.items()}
-    columns = ["vcenter_uuid", "entity_moid", _TIME, "cluster_moid"]
+    columns = ["vcenter_uuid", "entity_moid", _TIME, "cluster_moid", F.lit(True).alias("is_poll")]
     polls = union_tagged({kind: rows.select(columns) for kind, rows in renamed.items()}, "entity_type")
-
-    series = CounterSeries.from_tables(SERIES_STATISTICS.read(warehouse), CATALOG.read(warehouse))
     statistics = series.rows.where("sample_count > 0").join(series.catalog, "counter_id", "left")
     # Polls and series are stacked rather than joined, so that one aggregate reduces both before they are shuffled.
-    per_poll = (
-        union_all([polls.withColumn("is_polled", F.lit(True)), statistics])
+    return (
+        union_all([polls, statistics])
         .groupBy(*ENTITY, _TIME)
         .agg(
-            F.bool_or("is_polled").alias("is_polled"),
-            F.sum("sample_count").alias("samples"),
+            F.max("cluster_moid").alias("cluster_moid"),
             F.min("window_start").alias("window_start"),
             F.min("window_end").alias("window_end"),
             pooled(CPU_USAGE, "avg", WHOLE_ENTITY).alias("cpu_usage_avg"),
             pooled(MEMORY_USAGE, "avg", WHOLE_ENTITY).alias("mem_usage_avg"),
+            F.count("is_poll").alias("stored_polls"),
+            F.zeroifnull(F.sum("sample_count")).alias("stored_samples"),
         )
-        .where("is_polled")
-    )
-    usage = ["window_start", "window_end", "cpu_usage_avg", "mem_usage_avg"]
-    entities = per_poll.groupBy(ENTITY).agg(
-        *(F.max_by(name, _TIME).alias(name) for name in usage),
-        F.count("*").alias("stored_polls"),
-        F.zeroifnull(F.sum("samples")).alias("stored_samples"),
+        .where("stored_polls > 0")
     )
 
-    current = latest_snapshot(polls, ["vcenter_uuid", "entity_type"])
-    cluster = ["vcenter_uuid", "cluster_moid"]
-    polled_names = newest_name(hosts, cluster, _TIME, "cluster_name").toDF(*cluster, "polled_name")
+
+def current_entities(warehouse: Warehouse) -> DataFrame:
+    """Each host and VM of its vCenter's newest stored poll, with its names, its usage and how much is stored of it."""
+    current = latest_snapshot(ENTITY_TOTALS.read(warehouse), ["vcenter_uuid", "entity_type"])
+    objects = OBJECTS.read(warehouse)
+    polled_names = newest_name(CLUSTER_NAMES.read(warehouse), CLUSTER, _TIME, "cluster_name")
     entity_names = objects.selectExpr("vcenter_uuid", "moid AS entity_moid", "object_name AS entity_name")
+    usage = ["window_start", "window_end", "cpu_usage_avg", "mem_usage_avg"]
     return (
         with_names(current, objects, "cluster")
-        .join(broadcast_if_small(polled_names), cluster, "left")
+        .join(broadcast_if_small(polled_names.toDF(*CLUSTER, "polled_name")), CLUSTER, "left")
         .withColumn("cluster_name", F.coalesce("cluster_name", "polled_name"))
         .join(entity_names, ["vcenter_uuid", "entity_moid"], "left")
-        .join(entities, ENTITY)
-        .select(*ENTITY, _TIME, "entity_name", "cluster_name", *usage, "stored_polls", "stored_samples")
+        .select(*ENTITY, _TIME, "entity_name", "cluster_name", *usage, *ENTITY_TOTALS.sums)
     )
 
 
@@ -113,10 +130,7 @@ def warehouse_delivery_cycle(
 
     ``cuts`` splits the landing folder by ``landed_at`` into several deliveries, which are loaded and published in turn.
     """
-    landing, warehouse = Landing(spark, landing_dir), Warehouse(spark, warehouse_dir)
-    landed_at = F.col("landed_at")
-    for start, end in pairwise([None, *sorted(cuts), None]):
-        is_due = (landed_at >= start if start else F.lit(True)) & (landed_at < end if end else F.lit(True))
-        delivery = {table.name: landing.table(table.name).where(is_due) for table in HISTORIES}
-        load_delivery(warehouse, {**delivery, CATALOG.name: landing.table(CATALOG.name)})
+    warehouse = Warehouse(spark, warehouse_dir)
+    for delivery in Landing(spark, landing_dir).deliveries(cuts):
+        load_delivery(warehouse, delivery)
     return CURRENT_ENTITIES.read(warehouse)

@@ -1,6 +1,7 @@
 """The stored latest-state views that dashboards read instead of the history."""
 
 import functools
+import json
 import logging
 import threading
 import time
@@ -15,17 +16,25 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.units import readable_units
 from rackledger.jobs import job
-from rackledger.operators.latest import last_per_key
+from rackledger.operators.latest import last_per_key, rows_at
 from rackledger.operators.reshape import union_all
 from rackledger.plans.virtualization.counters import SERIES, CounterSeries
 from rackledger.plans.virtualization.inventory import host_inventory, vm_inventory
 from rackledger.plans.virtualization.metrics import HOST_METRICS, VM_METRICS, host_metrics, vm_metrics
-from rackledger.plans.virtualization.names import OBJECT, current_objects, with_names
-from rackledger.plans.virtualization.polls import HOST_POLL, VM_POLL, flat_hosts, flat_vms, newest_poll
+from rackledger.plans.virtualization.names import OBJECT, current_objects, polled_clusters, with_names
+from rackledger.plans.virtualization.polls import (
+    HOST_POLL,
+    VM_POLL,
+    flat_hosts,
+    host_placements,
+    newest_poll,
+    vm_placements,
+)
 from rackledger.plans.virtualization.rollups import datacenter_metrics, rollup_hosts
-from rackledger.plans.virtualization.summaries import cluster_summary, datacenter_summary
+from rackledger.plans.virtualization.summaries import CLUSTER, cluster_summary, datacenter_summary
 from rackledger.session import concurrently
 from rackledger.sinks.exports import JsonExport
+from rackledger.sinks.parts import TableNotFound
 from rackledger.sinks.tables import SnapshotTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
@@ -37,6 +46,8 @@ Input = TypeVar("Input")
 # Each version tells how one refresh of all views went.
 REFRESH_LOG = JsonExport("view_refresh_log")
 _LOG_COLUMNS = ("view_name", "status", "duration_ms", "refreshed_at")
+# The note of each version names the versions of all views as one refresh left them.
+_RELEASES = "_view_releases"
 
 
 def _on_first_use(prepare: Callable[[], Input]) -> Callable[[], Input]:
@@ -73,7 +84,7 @@ class LatestState:
         carried = functools.partial(carried_over, warehouse)
 
         def newest(name: str, keys: list[str]) -> DataFrame:
-            kept = carried(f"newest_{name}", landing.table(name), lambda rows: newest_poll(rows).dropDuplicates(keys))
+            kept = carried(f"newest_{name}", landing.newest(name), lambda rows: newest_poll(rows).dropDuplicates(keys))
             return kept if per_vcenter else newest_poll(kept, per_vcenter=False)
 
         def series() -> CounterSeries:
@@ -90,6 +101,7 @@ class LatestState:
             polls = landing.table("host_polls").select(*named, *order)
             return carried("polled_cluster_names", polls, lambda rows: last_per_key(rows, named, order))
 
+        self._landing, self._warehouse = landing, warehouse
         self._host_polls = _on_first_use(lambda: newest("host_polls", HOST_POLL))
         self._vm_polls = _on_first_use(lambda: newest("vm_polls", VM_POLL))
         self._series = _on_first_use(series)
@@ -122,19 +134,43 @@ class LatestState:
         return self._named(datacenter_metrics(self._host_polls(), self._vm_polls(), self._series()), "datacenter")
 
     def _cluster_metrics(self) -> DataFrame:
-        return self._named(rollup_hosts(self._host_polls(), self._vm_polls(), self._series(), "cluster"), "cluster")
+        rollup = rollup_hosts(self._host_polls(), self._vm_polls(), self._series(), "cluster")
+        return rollup.join(polled_clusters(self._host_polls(), self._objects()), CLUSTER)
 
     def _host_metrics(self) -> DataFrame:
-        metrics = host_metrics(self._series(), list(HOST_METRICS))
-        placement = flat_hosts(self._host_polls()).select(*HOST_POLL, "datacenter_moid", "cluster_moid")
-        return self._named(metrics.join(placement, HOST_POLL, "left"), "datacenter", "cluster", "host")
+        placements = self._placements("host_polls", self._host_polls(), host_placements)
+        metrics = host_metrics(self._series(), list(HOST_METRICS)).join(placements, HOST_POLL, "left")
+        return self._named(metrics, "datacenter", "cluster", "host")
 
     def _vm_metrics(self) -> DataFrame:
-        metrics = vm_metrics(self._series(), list(VM_METRICS))
-        placement = flat_vms(self._vm_polls()).select(
-            *VM_POLL, "vm_name", "datacenter_moid", "cluster_moid", "host_moid"
-        )
-        return self._named(metrics.join(placement, VM_POLL, "left"), "datacenter", "cluster", "host")
+        placements = self._placements("vm_polls", self._vm_polls(), vm_placements)
+        metrics = vm_metrics(self._series(), list(VM_METRICS)).join(placements, VM_POLL, "left")
+        return self._named(metrics, "datacenter", "cluster", "host")
+
+    def _placements(self, name: str, newest: DataFrame, place: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Where things were in the poll of the newest counters, which may lag behind the ``newest`` one of ``name``.
+
+        That one is kept as well, for counters that come with the next delivery.
+        """
+        poll = ["vcenter_uuid", "collection_timestamp"]
+        sampled = self._series().rows.select(poll).distinct()
+        wanted = sampled.union(newest.select(poll)).distinct()
+        placed = place(self._landing.at(name, sampled).union(newest))
+        return carried_over(self._warehouse, f"placed_{name}", placed, lambda rows: rows_at(rows, wanted).distinct())
+
+
+class PublishedViews:
+    """The views by name, all as the last complete refresh left them. Later refreshes do not change this object."""
+
+    def __init__(self, warehouse: Warehouse):
+        releases = warehouse.versions(_RELEASES)
+        release = releases.current()
+        self._warehouse, self._versions = warehouse, json.loads(releases.note(release)) if release else {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._versions:
+            raise TableNotFound(self._warehouse.path(name))
+        return SnapshotTable(name).read(self._warehouse, self._warehouse.path(f"{name}/{self._versions[name]}"))
 
 
 @dataclass(frozen=True)
@@ -151,7 +187,7 @@ class Refresh:
 def refresh_views(warehouse: Warehouse, views: Mapping[str, Callable[[], DataFrame]]) -> list[Refresh]:
     """Rebuild and publish every view, with its sizes also in GB and GHz, and log how each one went.
 
-    A view that fails keeps its old rows and does not hold up the others.
+    A view that fails keeps its old rows and does not hold up the others. ``PublishedViews`` sees them change together.
     """
 
     def refresh(name: str) -> Refresh:
@@ -168,6 +204,9 @@ def refresh_views(warehouse: Warehouse, views: Mapping[str, Callable[[], DataFra
         return outcome
 
     refreshes = concurrently(warehouse.spark, refresh, views)
+    current = {name: version.rpartition("/")[2] for name in views if (version := warehouse.versions(name).current())}
+    releases = warehouse.versions(_RELEASES)
+    releases.commit(releases.upcoming(), json.dumps(current))
     entries = pa.Table.from_pylist([{name: getattr(outcome, name) for name in _LOG_COLUMNS} for outcome in refreshes])
     warehouse.write(REFRESH_LOG, warehouse.spark.createDataFrame(entries).coalesce(1))
     return refreshes

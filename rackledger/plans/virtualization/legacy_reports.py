@@ -22,6 +22,7 @@ from rackledger.sources.landing import Landing
 
 # The zone of the times printed in text reports, which do not state it.
 REPORT_ZONE = "+03:00"
+HOST_UUID_LABEL = "ESXi System UUID"
 
 
 def _spread_labels(label: str, prefix: str) -> dict[str, str]:
@@ -36,6 +37,7 @@ VM_LABELS = {
     "VMName": "vm_name",
     "Timestamp": "printed_time",
     "Number of CPUs": "num_cpu",
+    HOST_UUID_LABEL: "host_system_uuid",
     "Total CPU Capacity Mhz": "max_cpu_usage",
     "Total Memory Capacity GB": "memory_gb_capacity",
     **_spread_labels("CPU Usage {} Mhz", "cpu"),
@@ -54,7 +56,7 @@ HOST_LABELS = {
     "Cluster": "polled_cluster_name",
     "VMHost": "host_name",
     "Timestamp": "printed_time",
-    "ESXi System UUID": "uuid",
+    HOST_UUID_LABEL: "uuid",
     **{f"CPU GHz {kind.title()}": f"cpu_ghz_{kind}" for kind in ("capacity", "used", "free")},
     **{f"Memory {kind.title()} GB": f"memory_gb_{kind}" for kind in ("capacity", "used", "free")},
     **_spread_labels("Disk Usage {} KBps", "disk"),
@@ -82,11 +84,18 @@ def legacy_uuid() -> Column:
     return F.concat(F.lit("VirtualMachine-"), "vm_moid", F.lit(":"), null_if_empty("instance_uuid"))
 
 
-def _interval_start() -> Column:
+def interval_start() -> Column:
     """A poll reports on the last whole quarter hour before it."""
     return shifted(floor_time("collection_timestamp", QUARTER_HOUR), -QUARTER_HOUR)
 
 
+def with_polled_host(vms: DataFrame, host_polls: DataFrame) -> DataFrame:
+    """Add to flat VM rows what the same poll says of their host: its system UUID, its name and its cluster's."""
+    names = ["host_name AS polled_host_name", "cluster_name AS polled_cluster_name"]
+    hosts = host_polls.selectExpr(*HOST_POLL, "hardware.uuid AS host_system_uuid", *names)
+    return vms.join(hosts.dropDuplicates(HOST_POLL), HOST_POLL, "left")
+
+
 def _pooled_usage(series: CounterSeries, entity_type: str, counters: dict[str, str]) -> DataFrame:
     columns = {
         f"{prefix}_{statistic}": pooled(counter, statistic)
@@ -110,7 +119,7 @@ def vm_intervals(vms: DataFrame, series: CounterSeries) -> DataFrame:
         .fillna(0)
         .withColumns(
             {
-                "interval_start": _interval_start(),
+                "interval_start": interval_start(),
                 "memory_gb_capacity": F.col("memory_size_mb") / KB,
                 "used_space_gb": rounded_ratio("committed", GB),
                 "provisioned_space_gb": rounded_ratio(F.col("committed") + F.col("uncommitted"), GB),
@@ -132,7 +141,7 @@ def host_intervals(hosts: DataFrame, series: CounterSeries) -> DataFrame:
         .fillna(0)
         .withColumns(
             {
-                "interval_start": _interval_start(),
+                "interval_start": interval_start(),
                 "cpu_ghz_capacity": cpu / MHZ_PER_GHZ,
                 "cpu_ghz_used": cpu_used / MHZ_PER_GHZ,
                 "cpu_ghz_free": (cpu - cpu_used) / MHZ_PER_GHZ,
@@ -167,7 +176,7 @@ def group_intervals(host_polls: DataFrame, vm_polls: DataFrame, series: CounterS
         .fillna(0)
         .select(
             *group,
-            _interval_start().alias("interval_start"),
+            interval_start().alias("interval_start"),
             "host_count",
             "vm_count",
             F.expr(f"storage_bytes_capacity DIV {MB}").alias("storage_capacity_mb"),
@@ -221,7 +230,7 @@ def legacy_vm_interval_report(
     landing = Landing(spark, landing_dir)
     rows = vm_intervals(flat_vms(landing.table("vm_polls")), CounterSeries.landed(landing))
     scans = landing.table("inventory_scans") if scanned_names else None
-    rows = _with_placement(rows, scans, "datacenter", "cluster", "host")
+    rows = _with_placement(with_polled_host(rows, landing.table("host_polls")), scans, "datacenter", "cluster", "host")
     columns = [
         *VM_POLL,
         "interval_start",

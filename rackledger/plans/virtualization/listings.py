@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from rackledger.functions.units import GB, MHZ_PER_GHZ, rounded_ratio
 from rackledger.jobs import job
-from rackledger.operators.latest import rows_at
 from rackledger.operators.lookup import is_selected
 from rackledger.operators.ordering import number_rows
 from rackledger.plans.virtualization.counters import CPU_UTILIZATION, MEMORY_USAGE, CounterSeries
 from rackledger.plans.virtualization.inventory import vm_inventory
 from rackledger.plans.virtualization.metrics import host_metrics
-from rackledger.plans.virtualization.names import current_objects, with_names
-from rackledger.plans.virtualization.polls import HOST, flat_hosts, newest_poll
+from rackledger.plans.virtualization.names import current_objects, polled_clusters, with_names
+from rackledger.plans.virtualization.polls import HOST, flat_hosts
 from rackledger.plans.virtualization.rollups import rollup_hosts
 from rackledger.plans.virtualization.summaries import CLUSTER, DATACENTER, datacenter_summary
 from rackledger.session import checkpointed
 from rackledger.sources.landing import Landing
 
 
-def _in_name_order(rows: DataFrame, key: list[str], names: list[str], details: list[str]) -> DataFrame:
+def in_name_order(rows: DataFrame, key: list[str], names: list[str], details: list[str]) -> DataFrame:
+    """The given columns, with a ``row_no`` in the order of the ``names``, unknown ones last, and then of the key."""
     order = [F.asc_nulls_last(name) for name in (*names, *key)]
     return number_rows(rows.select(*key, *names, *details), order, "row_no").select(*key, "row_no", *names, *details)
 
@@ -33,14 +33,14 @@ def vm_fleet_listing(spark: SparkSession, landing_dir: str, *, vm_names: Sequenc
     ``in_newest_poll`` is false for the VMs of a vCenter that was not the last to be polled.
     """
     landing = Landing(spark, landing_dir)
-    polls = newest_poll(landing.table("vm_polls"))
+    polls = landing.newest("vm_polls")
     newest_time = polls.agg(F.max("collection_timestamp")).scalar()
     vms = (
         vm_inventory(polls, landing.table("inventory_scans"))
         .where(is_selected("vm_name", vm_names))
         .withColumn("in_newest_poll", F.col("collection_timestamp") == newest_time)
     )
-    return _in_name_order(
+    return in_name_order(
         vms,
         key=["vcenter_uuid", "vm_moid"],
         names=["vcenter_name", "datacenter_name", "cluster_name", "host_name", "vm_name"],
@@ -52,14 +52,14 @@ def vm_fleet_listing(spark: SparkSession, landing_dir: str, *, vm_names: Sequenc
 def host_fleet_listing(spark: SparkSession, landing_dir: str, *, host_names: Sequence[str] = ()) -> DataFrame:
     """List the current hosts, or those with the given names, in hierarchy-name order with their latest counters."""
     landing = Landing(spark, landing_dir)
-    series = CounterSeries.landed(landing).newest().of("host", CPU_UTILIZATION, MEMORY_USAGE)
+    series = CounterSeries.newest(landing).of("host", CPU_UTILIZATION, MEMORY_USAGE)
     metrics = ["cpu_utilization_avg", "mem_usage_avg"]
     hosts = (
-        flat_hosts(newest_poll(landing.table("host_polls")))
+        flat_hosts(landing.newest("host_polls"))
         .where(is_selected("host_name", host_names))
         .join(host_metrics(series, metrics), HOST, "left")
     )
-    return _in_name_order(
+    return in_name_order(
         with_names(hosts, landing.table("inventory_scans"), "vcenter", "datacenter", "cluster"),
         key=HOST,
         names=["vcenter_name", "datacenter_name", "cluster_name", "host_name"],
@@ -74,23 +74,19 @@ def cluster_fleet_listing(spark: SparkSession, landing_dir: str, *, cluster_name
     VMs and counters come from the same poll as the hosts. A cluster goes by its polled name, else by its scanned one.
     """
     landing = Landing(spark, landing_dir)
-    host_polls = newest_poll(landing.table("host_polls"))
+    host_polls = landing.newest("host_polls")
     polls = host_polls.select("vcenter_uuid", "collection_timestamp").distinct()
-    series = CounterSeries.from_tables(rows_at(landing.table("perf_series"), polls), landing.table("perf_counters"))
-    places = host_polls.groupBy(CLUSTER).agg(
-        F.min("cluster_name").alias("polled_name"), F.min("datacenter_moid").alias("datacenter_moid")
-    )
-    named = with_names(places, landing.table("inventory_scans"), "vcenter", "datacenter", "cluster")
+    series = CounterSeries.from_tables(landing.at("perf_series", polls), landing.table("perf_counters"))
     clusters = (
-        rollup_hosts(host_polls, rows_at(landing.table("vm_polls"), polls), series, "cluster")
-        .join(named.withColumn("cluster_name", F.coalesce("polled_name", "cluster_name")), CLUSTER)
+        rollup_hosts(host_polls, landing.at("vm_polls", polls), series, "cluster")
+        .join(polled_clusters(host_polls, landing.table("inventory_scans")), CLUSTER)
         .where(is_selected("cluster_name", cluster_names))
         .withColumn("total_cpu_ghz", rounded_ratio("cpu_mhz_capacity", MHZ_PER_GHZ))
         .withColumn("total_memory_gb", rounded_ratio("memory_bytes_capacity", GB))
     )
     names = ["vcenter_name", "datacenter_name", "cluster_name"]
     details = ["host_count", "vm_count", "total_cpu_ghz", "total_memory_gb", "cpu_avg_percent", "mem_avg_percent"]
-    return _in_name_order(checkpointed(clusters.select(*CLUSTER, *names, *details)), CLUSTER, names, details)
+    return in_name_order(checkpointed(clusters.select(*CLUSTER, *names, *details)), CLUSTER, names, details)
 
 
 @job
@@ -101,7 +97,7 @@ def datacenter_fleet_listing(
     landing = Landing(spark, landing_dir)
     scans = landing.table("inventory_scans")
     objects = checkpointed(current_objects(scans, "object_type", "object_name", "parent_moid"))
-    summary = datacenter_summary(objects, flat_hosts(newest_poll(landing.table("host_polls"))))
+    summary = datacenter_summary(objects, flat_hosts(landing.newest("host_polls")))
     datacenters = (
         with_names(summary.where(is_selected("datacenter_name", datacenter_names)), scans, "vcenter")
         .withColumn("total_cpu_ghz", rounded_ratio("total_cpu_mhz", MHZ_PER_GHZ))
@@ -110,6 +106,6 @@ def datacenter_fleet_listing(
     names = ["vcenter_name", "datacenter_name"]
     counts = ["total_clusters", "total_hosts", "connected_hosts", "maintenance_hosts"]
     details = [*counts, "total_cpu_ghz", "total_memory_gb", "cpu_percent", "memory_percent"]
-    listed = _in_name_order(datacenters, DATACENTER, names, details)
+    listed = in_name_order(datacenters, DATACENTER, names, details)
     ranked = number_rows(listed, [F.zeroifnull("memory_percent").desc(), *DATACENTER], "memory_rank")
     return ranked.select(*DATACENTER, "row_no", "memory_rank", *names, *details)

@@ -49,3 +49,13 @@ def with_names(rows: DataFrame, scans: DataFrame, *levels: str) -> DataFrame:
             keys = ["vcenter_uuid", f"{level}_moid"]
             rows = rows.join(names.toDF(*keys, f"{level}_name"), keys, "left")
     return rows.withColumn("location", site_prefix("cluster_name")) if "cluster" in levels else rows
+
+
+def polled_clusters(host_polls: DataFrame, scans: DataFrame) -> DataFrame:
+    """Each cluster of one poll with the names above it. It goes by its polled name, else by its scanned one."""
+    places = host_polls.groupBy("vcenter_uuid", "cluster_moid").agg(
+        F.min("cluster_name").alias("polled_name"), F.min("datacenter_moid").alias("datacenter_moid")
+    )
+    name = F.coalesce("polled_name", "cluster_name")
+    named = with_names(places, scans, "vcenter", "datacenter", "cluster")
+    return named.withColumns({"cluster_name": name, "location": site_prefix(name)}).drop("polled_name")

@@ -66,6 +66,17 @@ def flat_vms(vm_polls: DataFrame) -> DataFrame:
     return flat.withColumnRenamed("name", "vm_name").withColumns(derived).drop("template").dropDuplicates(VM_POLL)
 
 
+def vm_placements(vm_polls: DataFrame) -> DataFrame:
+    """The name and the place of each VM in each poll. Templates stay, since they may have counters too."""
+    place = ["datacenter_moid", "cluster_moid", "host_moid"]
+    return vm_polls.selectExpr(*VM_POLL, "config.name AS vm_name", *place).dropDuplicates(VM_POLL)
+
+
+def host_placements(host_polls: DataFrame) -> DataFrame:
+    """The place of each host in each poll."""
+    return host_polls.select(*HOST_POLL, "datacenter_moid", "cluster_moid").dropDuplicates(HOST_POLL)
+
+
 def _datastore_summary() -> dict[str, Column]:
     return {
         "datastore_count": member_count(F.array_distinct("datastores.moid")),

@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.jobs import job
-from rackledger.operators.latest import rows_at
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.ordering import number_rows, top_k
 from rackledger.operators.reshape import union_all, union_tagged
 from rackledger.plans.virtualization.counters import CPU_USAGE, CPU_UTILIZATION, CounterSeries
 from rackledger.plans.virtualization.metrics import host_metrics, vm_metrics
 from rackledger.plans.virtualization.names import OBJECT, current_objects, with_names
-from rackledger.plans.virtualization.polls import HOST, VM_POLL, flat_hosts, flat_vms, newest_poll
+from rackledger.plans.virtualization.polls import HOST, VM_POLL, flat_hosts, vm_placements
 from rackledger.plans.virtualization.rollups import host_usage, rollup_hosts
 from rackledger.session import checkpointed
 from rackledger.sources.landing import Landing
@@ -38,11 +37,11 @@ def selected(rows: DataFrame, landing: Landing, level: str, names: Sequence[str]
     chosen = scanned.where(F.col("object_name").isin(*names)).select(OBJECT).toDF(*keys)
     if level in _POLLED_NAMES:
         table, name = _POLLED_NAMES[level]
-        chosen = chosen.union(newest_poll(landing.table(table)).where(F.col(name).isin(*names)).select(keys))
+        chosen = chosen.union(landing.newest(table).where(F.col(name).isin(*names)).select(keys))
     return rows.join(broadcast_if_small(chosen.distinct()), keys, "left_semi")
 
 
-def _highest_first(mean: str) -> Column:
+def highest_first(mean: str) -> Column:
     """The last digits of a mean depend on the order of summing, and must not decide between equal values."""
     return F.round(mean, 10).desc_nulls_last()
 
@@ -53,13 +52,13 @@ def top_vms_by_memory(
 ) -> DataFrame:
     """Find the VMs with the highest memory use right now, with their names and placement."""
     landing = Landing(spark, landing_dir)
-    usage = vm_metrics(CounterSeries.landed(landing).newest(), ["mem_usage_avg_percent"]).select(
+    usage = vm_metrics(CounterSeries.newest(landing), ["mem_usage_avg_percent"]).select(
         *VM_POLL, F.zeroifnull("mem_usage_avg_percent").alias("memory_percent")
     )
     usage = selected(usage, landing, "vm", vm_names)
     winners = checkpointed(top_k(usage, [F.desc("memory_percent"), "vcenter_uuid", "vm_moid"], top))
-    their_polls = rows_at(landing.table("vm_polls"), winners.select(VM_POLL))
-    placed = winners.join(flat_vms(their_polls), VM_POLL, "left")
+    their_polls = landing.at("vm_polls", winners.select(VM_POLL))
+    placed = winners.join(vm_placements(their_polls), VM_POLL, "left")
     return with_names(placed, landing.table("inventory_scans"), "cluster", "host").select(
         "vcenter_uuid", "vm_moid", "rank_no", "memory_percent", "vm_name", "cluster_name", "host_name"
     )
@@ -82,8 +81,8 @@ def top_cpu_consumers(
     Silent hosts and clusters compete with 0; VMs without CPU samples come last.
     """
     landing = Landing(spark, landing_dir)
-    series = CounterSeries.landed(landing).newest()
-    hosts = flat_hosts(newest_poll(landing.table("host_polls")))
+    series = CounterSeries.newest(landing)
+    hosts = flat_hosts(landing.newest("host_polls"))
     utilization = host_metrics(series.of("host", CPU_UTILIZATION), ["cpu_utilization_avg"])
     # Decimals add up to the same in any order, so equal clusters get equal means and the tie rule decides.
     exact_mean = F.sum(F.col("cpu_avg").try_cast("decimal(38, 20)")).cast("double") / F.nullifzero(F.count("cpu_avg"))
@@ -114,9 +113,9 @@ def cluster_usage_ranking(spark: SparkSession, landing_dir: str, *, cluster_name
     """Rank all clusters by mean CPU usage and by mean memory usage right now, with their names and sizes."""
     landing = Landing(spark, landing_dir)
     rollup = rollup_hosts(
-        newest_poll(landing.table("host_polls")),
-        newest_poll(landing.table("vm_polls")),
-        CounterSeries.landed(landing).newest(),
+        landing.newest("host_polls"),
+        landing.newest("vm_polls"),
+        CounterSeries.newest(landing),
         "cluster",
     )
     rollup = selected(rollup, landing, "cluster", cluster_names)
@@ -132,7 +131,7 @@ def cluster_usage_ranking(spark: SparkSession, landing_dir: str, *, cluster_name
         "mem_avg_percent",
     )
     for rank, measure in {"cpu_rank": "cpu_avg_percent", "memory_rank": "mem_avg_percent"}.items():
-        clusters = number_rows(clusters, [_highest_first(measure), "vcenter_uuid", "cluster_moid"], rank)
+        clusters = number_rows(clusters, [highest_first(measure), "vcenter_uuid", "cluster_moid"], rank)
     return clusters
 
 
@@ -151,11 +150,11 @@ def fleet_kpis(
     objects = current_objects(landing.table("inventory_scans"), "object_type")
     objects = objects.withColumnRenamed("moid", "datacenter_moid")
     datacenters = selected(objects, landing, "datacenter", datacenter_names)
-    host_polls = newest_poll(landing.table("host_polls"))
+    host_polls = landing.newest("host_polls")
     clusters = selected(host_polls.select("vcenter_uuid", "cluster_moid").distinct(), landing, "cluster", cluster_names)
     hosts = selected(flat_hosts(host_polls), landing, "host", host_names)
     # Templates are kept up to the count, so that a vCenter with nothing else still gets its row.
-    vms = newest_poll(landing.table("vm_polls")).selectExpr(
+    vms = landing.newest("vm_polls").selectExpr(
         "vcenter_uuid", "vm_moid", "config.template IS NOT TRUE AS vms", "runtime.power_state = 'poweredOn' AS is_on"
     )
     # One row per counted thing, with whether it counts for each tile.

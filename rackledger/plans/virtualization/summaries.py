@@ -9,7 +9,7 @@ from rackledger.jobs import job
 from rackledger.operators.ordering import number_rows
 from rackledger.plans.virtualization.discovery import nearest, with_ancestors
 from rackledger.plans.virtualization.names import current_objects
-from rackledger.plans.virtualization.polls import VCENTER, flat_hosts, newest_poll
+from rackledger.plans.virtualization.polls import VCENTER, flat_hosts
 from rackledger.session import checkpointed
 from rackledger.sources.landing import Landing
 
@@ -76,7 +76,7 @@ def cluster_latest_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Summarize hosts, capacity and use of every discovered cluster at its vCenter's latest poll."""
     landing = Landing(spark, landing_dir)
     objects = current_objects(landing.table("inventory_scans"), "object_type", "object_name")
-    return cluster_summary(objects, flat_hosts(newest_poll(landing.table("host_polls")))).select(
+    return cluster_summary(objects, flat_hosts(landing.newest("host_polls"))).select(
         *CLUSTER,
         "cluster_name",
         "location",
@@ -97,7 +97,7 @@ def datacenter_latest_summary(spark: SparkSession, landing_dir: str) -> DataFram
     """Summarize every discovered datacenter at its vCenter's latest poll, and rank them all by CPU use."""
     landing = Landing(spark, landing_dir)
     objects = current_objects(landing.table("inventory_scans"), "object_type", "object_name", "parent_moid")
-    summary = datacenter_summary(checkpointed(objects), flat_hosts(newest_poll(landing.table("host_polls")))).select(
+    summary = datacenter_summary(checkpointed(objects), flat_hosts(landing.newest("host_polls"))).select(
         *DATACENTER,
         "datacenter_name",
         "total_clusters",

@@ -92,12 +92,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(*tables: DataFrame) -> Iterator[None]:
     """Keep ``tables`` for the writes inside the block. Lost partitions are recomputed from their lineage."""
-    for table in tables:
-        table.persist()
+    own = [table.persist() for table in tables if not table.is_cached]
     try:
         yield
     finally:
-        for table in tables:
+        for table in own:
             table.unpersist()
 
 

@@ -9,22 +9,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.functions.times import EPOCH
+from rackledger.operators.latest import last_per_key
+from rackledger.operators.reshape import no_rows, union_all
 from rackledger.operators.skew import with_shard
+from rackledger.session import checkpointed
+from rackledger.sinks.days import Span
+from rackledger.sinks.formats import CSV_OPTIONS, JSON_OPTIONS
+from rackledger.sinks.tables import SeriesTable
 from rackledger.sinks.warehouse import Warehouse
 
-_TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-# Sparse JSON: null keys are left out, while 0, false and empty text stay.
-JSON_OPTIONS = {"ignoreNullFields": "true", **_TIME_OPTIONS}
-# Quoting as in RFC 4180, with values left untrimmed.
-CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    **_TIME_OPTIONS,
-}
-
 _MAX_FOLDER_NAME = 60
 _ROWS_PER_CSV_FILE = 100_000
 
@@ -52,31 +46,62 @@ class JsonExport:
 
 @dataclass(frozen=True, eq=False)
 class JsonBatchExport:
-    """One JSON array of sparse records per line. Each version adds the units that no earlier version holds.
+    """One JSON array of sparse records per line. Each version adds the units that are new or have gained records.
+
+    A unit is always exported whole, so its newest version counts. The series table ``<name>_units`` says which version
+    holds which unit.
 
     Attributes:
-        unit: Keys whose records are exported together and only once. An array never mixes units.
+        unit: Keys whose records are exported together. An array never mixes units.
+        time: The timestamp among them, if there is one. A write then looks up the units of its own days only.
         batch_size: A unit with more records is spread evenly over as many arrays as this size asks for.
     """
 
     name: str
     unit: Sequence[str]
+    time: str | None = None
     batch_size: int = 1000
 
     def write(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Export the new units and return the records of all versions as read back."""
-        spark, folder, unit = warehouse.spark, warehouse.versions(self.name), list(self.unit)
-        pending = rows
-        if ledgers := [f"{version}/units" for version in folder.committed()]:
-            pending = rows.join(spark.read.parquet(*ledgers), unit, "left_anti").select(rows.columns)
-        if not ledgers or not pending.isEmpty():
-            with folder.publish() as version:
-                sizes = pending.groupBy(unit).count()
-                sizes.write.parquet(f"{version}/units")
-                sizes = spark.read.schema(sizes.schema).parquet(f"{version}/units")
-                self._arrays(pending, sizes).write.text(f"{version}/batches")
-        batches = [f"{version}/batches" for version in folder.committed()]
-        return spark.read.schema(rows.schema).options(**JSON_OPTIONS).json(batches)
+        """Export what is due, and return the records of the units of ``rows`` as read back from their versions."""
+        folder, unit = warehouse.versions(self.name), list(self.unit)
+        time = F.col(self.time) if self.time else F.lit(EPOCH)
+        sizes = checkpointed(rows.groupBy(unit).count().withColumn("unit_time", time))
+        if self._ledger.schema(warehouse) is None:
+            return self._read(rows, self._publish(warehouse, rows, sizes))
+
+        exported = self._newest_exports(warehouse, sizes).select(*unit, F.col("count").alias("exported"))
+        due = checkpointed(sizes.join(exported, unit, "left").where("count > nvl(exported, 0)").drop("exported"))
+        if not due.isEmpty():
+            self._publish(warehouse, rows.join(due, unit, "left_semi").select(rows.columns), due)
+        places = checkpointed(self._newest_exports(warehouse, sizes))
+        by_version = (
+            self._read(rows, f"{folder.path}/{name}").join(places.where(F.col("version") == name), unit, "left_semi")
+            for (name,) in places.select("version").distinct().collect()
+        )
+        return union_all([no_rows(warehouse.spark, rows.schema), *by_version])
+
+    @property
+    def _ledger(self) -> SeriesTable:
+        return SeriesTable(f"{self.name}_units", [*self.unit, "unit_time", "version"], "unit_time")
+
+    def _newest_exports(self, warehouse: Warehouse, units: DataFrame) -> DataFrame:
+        """The ledger's last entry for each of the ``units``. One counts only if its version was completed."""
+        folder = warehouse.versions(self.name)
+        entries = self._ledger.read(warehouse, days=Span.of(units, "unit_time").days)
+        entries = entries.join(units, list(self.unit), "left_semi")
+        versions = [row.version for row in entries.select("version").distinct().collect()]
+        complete = [version for version in versions if folder.is_committed(f"{folder.path}/{version}")]
+        return last_per_key(entries.where(F.col("version").isin(complete)), self.unit, ["version"])
+
+    def _publish(self, warehouse: Warehouse, rows: DataFrame, sizes: DataFrame) -> str:
+        with warehouse.versions(self.name).publish() as version:
+            self._arrays(rows, sizes).write.text(f"{version}/batches")
+            warehouse.store(self._ledger, sizes.withColumn("version", F.lit(version.rpartition("/")[2])))
+        return version
+
+    def _read(self, like: DataFrame, version: str) -> DataFrame:
+        return like.sparkSession.read.schema(like.schema).options(**JSON_OPTIONS).json(f"{version}/batches")
 
     def _arrays(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
         records = rows.select(*self.unit, F.to_json(F.struct("*"), JSON_OPTIONS).alias("record"))

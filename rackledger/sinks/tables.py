@@ -1,44 +1,37 @@
 """The three kinds of warehouse table: append-only series, upserted inventories and replaced snapshots."""
 
 import json
-import secrets
 import zlib
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass, fields
 from datetime import UTC, date, datetime
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rackledger.folders import child_names, exists, read_note, write_note
+from rackledger.folders import child_names, exists, read_note, size_in_bytes, write_note
 from rackledger.functions.times import utc_date
-from rackledger.operators.latest import first_per_key
+from rackledger.operators.latest import first_per_key, rows_at
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.merge import missing_copies, new_rows, upsert
 from rackledger.session import cached
-from rackledger.sinks.exports import JSON_OPTIONS
+from rackledger.sinks.days import DATE_COLUMN, DayFolders, Span, day_name
+from rackledger.sinks.parts import PART, PartedTable, Parts, TableNotFound, extended_schema
 from rackledger.sinks.warehouse import Warehouse
 
-DATE_COLUMN = "collection_date"
+# Orders the rows of one key in a table whose rows are revised. It counts down from 0, and readers never see it.
+REVISION = "_revision"
+
+FIRST_BUCKETS = 8
+MAX_BUCKET_BYTES = 128 * 2**20
 
 _SCHEMA_NOTE = "_schema_"
 _HORIZON_NOTE = "_kept_from_"
 _HORIZON_FORMAT = "%Y%m%dT%H%M%S.%fZ"
 
 
-class TableNotFound(LookupError):
-    """The warehouse has no complete version of a table."""
-
-
-def _overlapping(batch: DataFrame, time: str) -> Column:
-    """A filter for the rows of a series table in the time span of ``batch``, which skips all other folders."""
-    earliest, latest = batch.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-    start, end = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (earliest, latest))
-    in_days = F.col(DATE_COLUMN).between(utc_date(start), utc_date(end)) | F.col(DATE_COLUMN).isNull()
-    return in_days & (F.col(time).between(start, end) | F.col(time).isNull())
-
-
 def _description(warehouse: Warehouse, name: str) -> dict | None:
     """The declaration and the schema that a series table was last loaded with."""
     notes = child_names(warehouse.spark, warehouse.path(name), f"{_SCHEMA_NOTE}*")
@@ -59,13 +52,14 @@ class SeriesTable:
 
     Attributes:
         keys: What identifies a row. If ``time`` is among them, only the time span of a batch is searched for its keys.
+            Otherwise the whole table is; a ``KeyedSeries`` avoids that.
         time: The timestamp that decides a row's folder.
         origin: For keys that may be incomplete; see ``new_rows``.
         arrival: For batches that may be loaded out of order. A row that arrived before the stored one is appended
             too, and takes its place when the table is read. Such keys are listed in a side table, so that reading
             has to compare their rows only.
-        keeps_repeats: Rows with one key are exact copies, and as many are stored as any one batch had. Otherwise a
-            batch must not repeat a key.
+        keeps_repeats: Rows with one key are exact copies, and until their day is compacted, as many are stored as any
+            one batch had. Otherwise a batch must not repeat a key.
         file_format: ``parquet`` or ``json``.
     """
 
@@ -77,47 +71,64 @@ class SeriesTable:
     keeps_repeats: bool = False
     file_format: str = "parquet"
 
-    def write(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Append the rows that are not stored yet and return the whole table."""
+    def write(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Append the rows that are not stored yet."""
         batch = rows.withColumn(DATE_COLUMN, utc_date(self.time))
-        known = self.schema(warehouse)
-        schema = self._extend_schema(warehouse, known, batch.schema)
-        if known is None:
-            self._append(warehouse, batch)
-        else:
-            with cached(batch):
-                stored = self._possible_matches(batch, self._scan(warehouse, schema))
-                if self.arrival:
-                    self._list_contested_keys(warehouse, batch, stored)
-                self._append(warehouse, self._unseen(batch, stored))
-        return self._current(warehouse, schema)
+        if self._admit_columns(warehouse, batch):
+            self.folders(warehouse).append(batch)
+            return
+        with cached(batch):
+            self._add(warehouse, batch, Span.of(batch, self.time))
+
+    def read(self, warehouse: Warehouse, with_expired: bool = False, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of all or some ``days`` with their ``collection_date``; on request also expired ones on disk."""
+        rows = self.settled(warehouse, days).drop(REVISION)
+        if with_expired or not (horizon := _horizon(warehouse, self.name)):
+            return rows
+        return rows.where((F.col(DATE_COLUMN) >= horizon.date()) & (F.col(self.time) >= horizon))
+
+    def at(self, warehouse: Warehouse, moments: DataFrame) -> DataFrame:
+        """The ``rows_at`` some distinct moments, for which only their days are listed."""
+        return rows_at(self.read(warehouse, days=Span.of(moments, self.time).days), moments, self.time)
+
+    def on_disk(self, warehouse: Warehouse, days: Collection[str] | None = None) -> DataFrame:
+        """Every row in the files of all or some ``days``, expired and superseded ones included."""
+        if (schema := self.schema(warehouse)) is None:
+            raise TableNotFound(warehouse.path(self.name))
+        return self.folders(warehouse).scan(schema, days)
+
+    def settled(self, warehouse: Warehouse, days: Collection[str] | None = None) -> DataFrame:
+        """The rows ``on_disk`` whose place no other row has taken."""
+        rows, listed_days = self.on_disk(warehouse, days), days if self.time in self.keys else None
+        if not self.arrival or not self.contested_keys.folders(warehouse).current(listed_days):
+            return rows
+        key = F.struct(*self.keys)
+        contested = broadcast_if_small(self.contested_keys.on_disk(warehouse, listed_days).select(key.alias("_key")))
+        winners = first_per_key(rows.join(contested, key == F.col("_key"), "left_semi"), self.keys, self.arrival)
+        return rows.join(contested, key == F.col("_key"), "left_anti").unionByName(winners)
 
     def without_stored(self, warehouse: Warehouse, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The ``rows`` for whose ``keys``, a part of the table's own that includes its time, nothing is stored yet."""
         if self.schema(warehouse) is None:
             return rows
-        stored = self.read(warehouse, with_expired=True).where(_overlapping(rows, self.time))
+        stored = self._within(warehouse, Span.of(rows, self.time))
         return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
     def day_digests(self, warehouse: Warehouse, until: date) -> dict[date, int]:
         """For each day on disk up to ``until``, a digest of its file names, which changes whenever rows are added."""
-        spark, folder, prefix = warehouse.spark, warehouse.path(self.name), f"{DATE_COLUMN}="
-        days = (date.fromisoformat(name[len(prefix) :]) for name in child_names(spark, folder, f"{prefix}????-??-??"))
-        files = {day: child_names(spark, f"{folder}/{prefix}{day}") for day in days if day <= until}
-        return {day: zlib.crc32(" ".join(names).encode()) for day, names in files.items()}
-
-    def read(self, warehouse: Warehouse, with_expired: bool = False) -> DataFrame:
-        """The table's rows with their ``collection_date``; on request also the expired ones that are still on disk."""
-        schema = self.schema(warehouse)
-        if schema is None:
-            raise TableNotFound(warehouse.path(self.name))
-        return self._scan(warehouse, schema) if with_expired else self._current(warehouse, schema)
+        folders = self.folders(warehouse)
+        days = {date.fromisoformat(day): folder for day, folder in folders.current().items() if is_by(day, until)}
+        return {day: zlib.crc32(" ".join(folders.file_names(folder)).encode()) for day, folder in days.items()}
 
     def schema(self, warehouse: Warehouse) -> StructType | None:
         """All columns ever loaded, or None before the first load. Keeping them in a note spares merging footers."""
         description = _description(warehouse, self.name)
         return StructType.fromJson(description["schema"]) if description else None
 
+    def folders(self, warehouse: Warehouse) -> DayFolders:
+        """Where the table's days lie."""
+        return DayFolders(warehouse.spark, warehouse.path(self.name), self.file_format)
+
     def keep_from(self, warehouse: Warehouse, cutoff: datetime) -> DataFrame:
         """Publish the table without its rows before ``cutoff``, in one step and without rewriting what stays."""
         note = f"{warehouse.path(self.name)}/{_HORIZON_NOTE}{cutoff.astimezone(UTC):{_HORIZON_FORMAT}}"
@@ -125,67 +136,44 @@ class SeriesTable:
             write_note(warehouse.spark, note)
         return self.read(warehouse)
 
-    def _extend_schema(self, warehouse: Warehouse, known: StructType | None, offered: StructType) -> StructType:
-        fields = {field.name: field for field in known or []}
-        for field in offered.toNullable():
-            stored = fields.setdefault(field.name, field)
-            if stored.dataType != field.dataType:
-                raise TypeError(f"{self.name}.{field.name} is {stored.dataType}, but the batch has {field.dataType}")
-        schema = StructType(list(fields.values()))
-        if schema != known:
-            description = json.dumps({"table": asdict(self), "schema": schema.jsonValue()})
-            write_note(warehouse.spark, warehouse.path(f"{self.name}/{_SCHEMA_NOTE}{len(schema):05d}"), description)
-        return schema
-
-    def _possible_matches(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        if self.time in self.keys:
-            return stored.where(_overlapping(batch, self.time))
-        if self.time in self.origin:
-            has_whole_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in self.keys))
-            return stored.where(has_whole_key | _overlapping(batch, self.time))
-        return stored
-
-    def _unseen(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        if self.keeps_repeats:
-            return missing_copies(batch, stored, self.keys)
-        return new_rows(batch, stored, self.keys, self.origin, self.arrival)
-
     @property
-    def _contested(self) -> "SeriesTable":
+    def contested_keys(self) -> "SeriesTable":
+        """The keys that may have several rows. They are listed first, so readers find one wherever a load stops."""
         return SeriesTable(f"{self.name}_contested_keys", self.keys, self.time)
 
-    def _list_contested_keys(self, warehouse: Warehouse, batch: DataFrame, stored: DataFrame) -> None:
-        """They are listed before their rows are appended, so a reader finds one row per key wherever a load stops."""
-        key, arrival = F.struct(*self.keys), F.struct(*self.arrival)
-        known = stored.select(key.alias("_key"), arrival.alias("_arrival"))
-        earlier = batch.join(known, (key == F.col("_key")) & (arrival < F.col("_arrival")), "left_semi")
-        keys = earlier.select(*dict.fromkeys([*self.keys, self.time]))
+    def _admit_columns(self, warehouse: Warehouse, batch: DataFrame) -> bool:
+        """Add the new columns of a batch to the schema, and tell whether the table itself is new."""
+        known = self.schema(warehouse)
+        schema = extended_schema(self.name, known, batch.schema)
+        if schema != known:
+            declaration = {field.name: getattr(self, field.name) for field in fields(SeriesTable)}
+            description = json.dumps({"table": declaration, "schema": schema.jsonValue()})
+            write_note(warehouse.spark, warehouse.path(f"{self.name}/{_SCHEMA_NOTE}{len(schema):05d}"), description)
+        return known is None
+
+    def _add(self, warehouse: Warehouse, batch: DataFrame, span: Span) -> None:
+        self.folders(warehouse).append(self._unseen(warehouse, batch, span), span.days)
+
+    def _unseen(self, warehouse: Warehouse, batch: DataFrame, span: Span) -> DataFrame:
+        stored = self._within(warehouse, span) if self.time in self.keys else self.on_disk(warehouse)
+        if self.arrival:
+            key, arrival = F.struct(*self.keys), F.struct(*self.arrival)
+            known = stored.select(key.alias("_key"), arrival.alias("_arrival"))
+            is_earlier = (key == F.col("_key")) & (arrival < F.col("_arrival"))
+            self._list_as_contested(warehouse, batch.join(known, is_earlier, "left_semi"))
+        if not self.keeps_repeats:
+            return new_rows(batch, stored, self.keys, self.origin, self.arrival)
+        is_compacted = day_name(self.time).isin(sorted(span.days.intersection(self.folders(warehouse).rewrites())))
+        late = new_rows(batch.where(is_compacted), stored, self.keys)
+        return missing_copies(batch.where(~is_compacted), stored, self.keys).union(late)
+
+    def _within(self, warehouse: Warehouse, span: Span) -> DataFrame:
+        return self.on_disk(warehouse, span.days).where(span.covers(self.time))
+
+    def _list_as_contested(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        keys = rows.select(*dict.fromkeys([*self.keys, self.time]))
         if not keys.isEmpty():
-            warehouse.write(self._contested, keys)
-
-    def _append(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        # An attempt number of its own keeps this write from committing the leftovers of one that was killed.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        writer = rows.write.format(self.file_format).options(**self._format_options(), **attempt)
-        writer.mode("append").partitionBy(DATE_COLUMN).save(warehouse.path(self.name))
-
-    def _scan(self, warehouse: Warehouse, schema: StructType) -> DataFrame:
-        reader = warehouse.spark.read.format(self.file_format).options(**self._format_options())
-        return reader.schema(schema).load(warehouse.path(self.name))
-
-    def _current(self, warehouse: Warehouse, schema: StructType) -> DataFrame:
-        rows = self._scan(warehouse, schema)
-        if horizon := _horizon(warehouse, self.name):
-            rows = rows.where((F.col(DATE_COLUMN) >= horizon.date()) & (F.col(self.time) >= horizon))
-        if not self.arrival or self._contested.schema(warehouse) is None:
-            return rows
-        contested = broadcast_if_small(self._contested.read(warehouse).select(F.struct(*self.keys).alias("_key")))
-        is_listed = F.struct(*self.keys) == F.col("_key")
-        winners = first_per_key(rows.join(contested, is_listed, "left_semi"), self.keys, self.arrival)
-        return rows.join(contested, is_listed, "left_anti").unionByName(winners)
-
-    def _format_options(self) -> dict[str, str]:
-        return JSON_OPTIONS if self.file_format == "json" else {}
+            warehouse.store(self.contested_keys, keys)
 
 
 @dataclass(frozen=True, eq=False)
@@ -201,77 +189,133 @@ class SnapshotTable:
     replace_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
-    def write(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Publish a new version and return it."""
+    def write(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Publish a new version."""
         if self.replace_by and (stored := self.read_if_present(warehouse)) is not None:
             with cached(rows):
                 untouched = stored.join(rows.select(*self.replace_by).distinct(), list(self.replace_by), "left_anti")
-                return self._publish(warehouse, rows.unionByName(untouched))
-        return self._publish(warehouse, rows)
+                self._publish(warehouse, rows.unionByName(untouched))
+        else:
+            self._publish(warehouse, rows)
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The current version."""
-        rows = self.read_if_present(warehouse)
+    def read(self, warehouse: Warehouse, version: str | None = None) -> DataFrame:
+        """The current version, or the one at a given path."""
+        rows = self.read_if_present(warehouse, version)
         if rows is None:
             raise TableNotFound(warehouse.path(self.name))
         return rows
 
-    def read_if_present(self, warehouse: Warehouse) -> DataFrame | None:
-        """The current version, or None before the first write."""
+    def read_if_present(self, warehouse: Warehouse, version: str | None = None) -> DataFrame | None:
+        """Like ``read``, but None before the first write."""
         versions = warehouse.versions(self.name)
-        version = versions.current()
-        if not (note := version and versions.note(version)):
+        version = version or versions.current()
+        note = json.loads(version and versions.note(version) or "{}")
+        if "fields" not in note:
             return None
-        schema = StructType.fromJson(json.loads(note))
+        schema = StructType.fromJson(note)
         return warehouse.spark.read.schema(schema).parquet(version).selectExpr(*schema.names)
 
-    def _publish(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    def _publish(self, warehouse: Warehouse, rows: DataFrame) -> None:
         with warehouse.versions(self.name).publish(note=rows.schema.json()) as version:
             rows.write.partitionBy(*self.partition_by).parquet(version)
-        return self.read(warehouse)
 
 
 @dataclass(frozen=True, eq=False)
-class InventoryTable:
+class InventoryTable(PartedTable):
     """Current state, one row per key, into which each write is merged; see ``upsert``.
 
+    The rows lie in buckets by the hash of their key. A write reads and rewrites only the buckets of its own keys, and
+    readers see all of them change at once. When the buckets have outgrown ``MAX_BUCKET_BYTES``, the next write spreads
+    the whole table over more of them.
+
     Attributes:
         version: Which of a key's rows is newest. The first column is the time of observation.
-        partition_by: As for ``SnapshotTable``.
+        partition_by: Columns whose values are kept in files of their own.
     """
 
-    name: str
     keys: Sequence[str]
     version: Sequence[str]
     partition_by: Sequence[str] = ()
 
-    def write(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """Merge the batch, publish the result as a new version and return it."""
-        state = SnapshotTable(self.name, partition_by=self.partition_by)
-        return state.write(warehouse, upsert(state.read_if_present(warehouse), rows, self.keys, self.version))
+    def write(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Merge the batch, and publish the result as a new version unless there is nothing to merge."""
+        parts = self.current(warehouse)
+        buckets = _buckets_needed(parts)
+
+        def publish(stored: DataFrame | None, replaced: Collection[str]) -> None:
+            merged = upsert(stored, rows, self.keys, self.version)
+            parts.publish(merged, self._bucket(buckets), replaced, self.partition_by, buckets=buckets)
+
+        if buckets != parts.facts.get("buckets"):
+            publish(open_table(warehouse, self.name), parts.holders)
+            return
+        with cached(rows):
+            if touched := self._buckets_of(parts, rows):
+                publish(parts.read(touched), touched)
+
+    def near(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+        """The stored rows in the buckets of the keys of ``rows``, and so all that can match them."""
+        parts = self.current(warehouse)
+        return parts.read(self._buckets_of(parts, rows))
+
+    def _buckets_of(self, parts: Parts, rows: DataFrame) -> set[str]:
+        # The same key under another type would have another hash.
+        extended_schema(self.name, parts.schema, rows.select(*self.keys).schema)
+        return {str(bucket) for (bucket,) in rows.select(self._bucket(parts.facts["buckets"])).distinct().collect()}
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
+
+
+def _buckets_needed(parts: Parts) -> int:
+    """The present number of buckets, doubled until they are small enough. Any one of them stands for all."""
+    size = sum(size_in_bytes(parts.versions.spark, folder) for folder in parts.folders()[:1])
+    return parts.facts.get("buckets", FIRST_BUCKETS) << (size // MAX_BUCKET_BYTES).bit_length()
+
+
+def is_by(day: str, last: date) -> bool:
+    """Whether the name of a day is that of a calendar date up to ``last``."""
+    return str(date.min) <= day <= str(last)
+
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The current state."""
-        return SnapshotTable(self.name).read(warehouse)
+def stored_series(warehouse: Warehouse, name: str) -> SeriesTable | None:
+    """The series table of this name, as far as reading and compacting need to know it, if there is one."""
+    description = _description(warehouse, name)
+    return description and SeriesTable(**description["table"])
 
 
 def open_table(warehouse: Warehouse, name: str) -> DataFrame | None:
     """The current rows of a table of any kind by its name alone, or None if the name is not that of a table."""
-    if description := _description(warehouse, name):
-        return SeriesTable(**description["table"]).read(warehouse)
-    return SnapshotTable(name).read_if_present(warehouse)
+    if series := stored_series(warehouse, name):
+        return series.read(warehouse)
+    parts = PartedTable(name).current(warehouse)
+    return SnapshotTable(name).read_if_present(warehouse) if parts.schema is None else parts.read()
 
 
 def disposable_folders(warehouse: Warehouse) -> Iterator[str]:
-    """The folders that no table needs any more: expired days of series, and old versions of the other tables.
+    """The folders that no table needs any more: expired and rewritten days, and replaced versions and buckets.
 
-    The version before the current one is spared, for readers that began before it was replaced. Exports are never
-    listed, since each of their versions may still be waiting for its reader.
+    What a table's last change replaced is spared, for readers that began before it. Exports are never listed, since
+    each of their versions may still be waiting for its reader.
     """
     for name in child_names(warehouse.spark, warehouse.root):
-        if horizon := _horizon(warehouse, name):
-            days = child_names(warehouse.spark, warehouse.path(name), f"{DATE_COLUMN}=*")
-            yield from (warehouse.path(f"{name}/{day}") for day in days if day < f"{DATE_COLUMN}={horizon.date()}")
-        versions = warehouse.versions(name)
-        # Only tables commit their versions with a note.
-        yield from (version for version in list(versions.committed())[2:] if versions.note(version))
+        yield from _disposable_days(warehouse, name)
+        yield from _disposable_versions(warehouse, name)
+
+
+def _disposable_days(warehouse: Warehouse, name: str) -> Iterator[str]:
+    folders, horizon = DayFolders(warehouse.spark, warehouse.path(name)), _horizon(warehouse, name)
+    replaced = folders.replaced()
+    for folder, day in folders.on_disk().items():
+        if folder in replaced or (horizon and day < str(horizon.date())):
+            yield folder
+
+
+def _disposable_versions(warehouse: Warehouse, name: str) -> Iterator[str]:
+    versions = warehouse.versions(name)
+    newest_first = versions.committed()
+    in_use = {folder for version in islice(newest_first, 2) for folder in Parts.of(versions, version).folders()}
+    # Only tables commit their versions with a note.
+    for version in filter(versions.note, newest_first):
+        parts = {f"{version}/{part}" for part in child_names(warehouse.spark, version, f"{PART}=*")}
+        yield from sorted(parts - in_use) if parts & in_use else [version]

@@ -1,6 +1,7 @@
 """The warehouse: a root folder with one subfolder per table or export."""
 
 import logging
+from collections import UserDict
 from collections.abc import Mapping
 from typing import Protocol
 
@@ -12,13 +13,28 @@ from rackledger.session import concurrently, scratch_folder
 log = logging.getLogger(__name__)
 
 
-class Target(Protocol):
-    """A table or an export."""
+class Table(Protocol):
+    """Rows that are kept and read again."""
+
+    name: str
+
+    def write(self, warehouse: "Warehouse", rows: DataFrame) -> None:
+        """Store ``rows`` in the table's own way."""
+
+    def read(self, warehouse: "Warehouse") -> DataFrame:
+        """What the table holds."""
+
+
+class Export(Protocol):
+    """Files for other systems."""
 
     name: str
 
     def write(self, warehouse: "Warehouse", rows: DataFrame) -> DataFrame:
-        """Store ``rows`` and return what the target holds afterwards."""
+        """Publish ``rows`` and return them as exported."""
+
+
+Target = Table | Export
 
 
 class Warehouse:
@@ -36,12 +52,29 @@ class Warehouse:
         """The folder of a table or an export that is published in versions."""
         return VersionedFolder(self.spark, self.path(name))
 
-    def write(self, target: Target, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in the target's own way and return what it holds afterwards."""
+    def store(self, target: Target, rows: DataFrame) -> DataFrame | None:
+        """Store ``rows`` in the target's own way. Only an export returns anything."""
         log.info("writing %s", self.path(target.name))
         return target.write(self, rows)
 
-    def load(self, batches: Mapping[Target, DataFrame]) -> dict[Target, DataFrame]:
+    def write(self, target: Target, rows: DataFrame) -> DataFrame:
+        """``store`` the rows and return what the target holds afterwards."""
+        return _Loaded(self, {target: self.store(target, rows)})[target]
+
+    def load(self, batches: Mapping[Target, DataFrame]) -> Mapping[Target, DataFrame]:
         """``write`` to several independent targets side by side."""
-        stored = concurrently(self.spark, lambda target: self.write(target, batches[target]), batches)
-        return dict(zip(batches, stored))
+        stored = concurrently(self.spark, lambda target: self.store(target, batches[target]), batches)
+        return _Loaded(self, dict(zip(batches, stored)))
+
+
+class _Loaded(UserDict):
+    """What the targets of a load hold. Opening a table lists all its files, so that waits until it is asked for."""
+
+    def __init__(self, warehouse: Warehouse, exported: dict[Target, DataFrame | None]):
+        super().__init__(exported)
+        self._warehouse = warehouse
+
+    def __getitem__(self, target: Target) -> DataFrame:
+        if self.data[target] is None:
+            self.data[target] = target.read(self._warehouse)
+        return self.data[target]

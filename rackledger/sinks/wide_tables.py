@@ -1,16 +1,23 @@
-"""Wide metric tables whose columns follow the data: a metric that a source starts to send gets a column."""
+"""Wide metric tables whose columns follow the data: a metric that a source starts to send gets a column.
 
-from collections.abc import Collection, Sequence
+A *cell* is one ``metric`` of one row: its ``value`` as it was sent, and the ``version`` that says how late that was.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rackledger.functions.payload import BOOLEAN, DOUBLE, LONG, TEXT, Leaf
 from rackledger.operators.reshape import union_tagged
-from rackledger.sinks.tables import DATE_COLUMN, SeriesTable
+from rackledger.sinks.days import DATE_COLUMN
+from rackledger.sinks.merged import MergedSeries
+from rackledger.sinks.tables import REVISION
 from rackledger.sinks.warehouse import Warehouse
 
+CELLS = "metric_cells"
 OVERFLOW_COLUMN = "other_metrics"
 
 # From 2^53 on, a double would round a whole number.
@@ -20,18 +27,27 @@ _LEAF_BY_TYPE = {"double": _EXACT_DOUBLE, "bigint": LONG, "boolean": BOOLEAN, "s
 
 
 def collect_metrics(cells: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key with the map ``metrics``: for each ``metric``, its last ``value`` by ``order``, even a null one.
+    """One row per key with its ``CELLS``: for each ``metric``, its last ``value`` by ``order``, even a null one.
 
-    Repeats are reduced first, so a map grows with the number of distinct metrics only.
+    Repeats are reduced first, so a list grows with the number of distinct metrics only.
     """
-    last = cells.groupBy(*keys, "metric").agg(F.max_by("value", F.struct(*order)).alias("value"))
-    return last.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics"))
+    cell = F.struct("metric", F.struct(*order).alias("version"), "value")
+    last = cells.groupBy(*keys, "metric").agg(F.max(cell).alias("cell"))
+    return last.groupBy(*keys).agg(F.collect_list("cell").alias(CELLS))
+
+
+def metric_map() -> Column:
+    """The ``CELLS`` of a row as a map from metric to value."""
+    return F.map_from_arrays(f"{CELLS}.metric", f"{CELLS}.value")
 
 
 @dataclass(frozen=True, eq=False)
 class WideTables:
     """A family of series tables, one per kind, with a column per metric.
 
+    Rows are merged cell by cell, and keep their ``CELLS`` beside the typed columns. So several loads may feed one row,
+    in any order, and it ends up with the cells that one load would have given it.
+
     There is no limit on the number of columns. A new one is numeric or boolean if most of its first values are, else
     text, and keeps that type. Numbers are doubles, unless they are all whole and some too large for a double to hold.
     No value is lost: one that does not fit its column's type, and one whose name is no valid or free column name, goes
@@ -50,25 +66,27 @@ class WideTables:
     details: Sequence[str] = ()
     text_kinds: Collection[str] = ()
 
-    def table(self, kind: str) -> SeriesTable:
-        """The table of one kind."""
-        return SeriesTable(f"{self.name}_{kind.lower()}", self.keys, self.time)
+    def table(self, kind: str, columns: Mapping[str, str] | None = None) -> MergedSeries:
+        """The table of one kind. To be written, it needs the types of all its metric ``columns``."""
+        finish = partial(_spread, columns=columns)
+        return MergedSeries(f"{self.name}_{kind.lower()}", self.keys, self.time, pieces=CELLS, finish=finish)
 
     def metric_columns(self, warehouse: Warehouse, kind: str) -> dict[str, str]:
         """The type of each metric column that a kind's table has so far."""
         schema = self.table(kind).schema(warehouse) or []
         return {field.name: field.dataType.simpleString() for field in schema if field.name not in self._reserved}
 
-    def batches(self, warehouse: Warehouse, rows: DataFrame) -> dict[SeriesTable, DataFrame]:
-        """What to append to each kind's table, with its stored columns and any new ones.
+    def batches(self, warehouse: Warehouse, rows: DataFrame) -> dict[MergedSeries, DataFrame]:
+        """Each kind's table, with its stored columns and any new ones, and what to merge into it.
 
-        A row has a ``kind``, the keys, the details, and ``metrics``, a map from name to text. The rows are read once
-        per kind, so they should be cached or checkpointed.
+        A row has a ``kind``, the keys, the details and its ``CELLS``. The rows are read once per kind, so they should
+        be cached or checkpointed.
         """
         columns = {kind: self.metric_columns(warehouse, kind) for kind in self.kinds}
         for metric in self._new_metrics(rows, columns):
             columns[metric.kind][metric.name] = "string" if metric.kind in self.text_kinds else metric.type
-        return {self.table(kind): self._spread(rows.where(F.col("kind") == kind), columns[kind]) for kind in columns}
+        own = [*self.keys, *self.details, CELLS]
+        return {self.table(kind, columns[kind]): rows.where(F.col("kind") == kind).select(own) for kind in columns}
 
     def column_report(self, warehouse: Warehouse) -> DataFrame:
         """Per stored table and metric column: its type, the span of its values, and its filled and null rows."""
@@ -92,7 +110,7 @@ class WideTables:
 
     @property
     def _reserved(self) -> list[str]:
-        return [*self.keys, *self.details, OVERFLOW_COLUMN, DATE_COLUMN]
+        return [*self.keys, *self.details, CELLS, OVERFLOW_COLUMN, REVISION, DATE_COLUMN]
 
     def _new_metrics(self, rows: DataFrame, columns: dict[str, dict[str, str]]) -> list[Row]:
         """Metrics that have values but no column yet: one row for each column that the schemas are about to gain."""
@@ -107,7 +125,7 @@ class WideTables:
         )
         return sorted(
             rows.where(F.col("kind").isin(list(self.kinds)))
-            .select("kind", F.explode("metrics").alias("name", "value"))
+            .select("kind", F.explode(metric_map()).alias("name", "value"))
             .where("value != ''")
             .groupBy("kind", "name")
             .agg(
@@ -123,11 +141,12 @@ class WideTables:
             .collect()
         )
 
-    def _spread(self, rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-        typed = (_LEAF_BY_TYPE[columns[name]].sql(f"metrics['{name}']") + f" AS `{name}`" for name in columns)
-        placed = ["nvl(text, '') = ''"]
-        for type_name, leaf in _LEAF_BY_TYPE.items():
-            if names := ", ".join(f"'{name}'" for name in columns if columns[name] == type_name):
-                placed.append(f"key IN ({names}) AND {leaf.sql('text')} IS NOT NULL")
-        overflow = f"map_filter(metrics, (key, text) -> NOT ({' OR '.join(placed)})) AS {OVERFLOW_COLUMN}"
-        return rows.selectExpr(*self.keys, *self.details, *typed, overflow)
+
+def _spread(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    typed = (_LEAF_BY_TYPE[columns[name]].sql(f"metrics['{name}']") + f" AS `{name}`" for name in columns)
+    placed = ["nvl(text, '') = ''"]
+    for type_name, leaf in _LEAF_BY_TYPE.items():
+        if names := ", ".join(f"'{name}'" for name in columns if columns[name] == type_name):
+            placed.append(f"key IN ({names}) AND {leaf.sql('text')} IS NOT NULL")
+    overflow = f"map_filter(metrics, (key, text) -> NOT ({' OR '.join(placed)})) AS {OVERFLOW_COLUMN}"
+    return rows.withColumn("metrics", metric_map()).selectExpr(*rows.columns, *typed, overflow)

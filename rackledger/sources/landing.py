@@ -1,13 +1,18 @@
 """The landing area: the folder in which collectors and operators leave the warehouse's raw inputs."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rackledger.folders import exists
-from rackledger.sinks.tables import open_table
+from rackledger.operators.latest import latest_snapshot, rows_at
+from rackledger.sinks.indexed import poll_index
+from rackledger.sinks.tables import SeriesTable, open_table, stored_series
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.raw_files import RAW_LAYOUTS, RAW_SCHEMA, RawLayout
 
@@ -99,19 +104,43 @@ class Landing:
 
     API pages and site files may instead lie there as they were received; see ``rackledger.sources.raw_files``. The
     folder may also be a warehouse that stores inputs under their own names, so that reports can run on all deliveries.
+
+    Attributes:
+        landed_from: Leave out the rows that landed before this instant.
+        landed_before: Leave out the rows that landed at or after this instant.
     """
 
     spark: SparkSession
     root: str
+    landed_from: datetime | None = None
+    landed_before: datetime | None = None
 
     def table(self, name: str) -> DataFrame:
         """One input under its declared schema."""
         if raw := self._raw_layout(name):
-            return raw.to_rows(self.spark.read.format("binaryFile").load(raw.pattern(self.root)))
-        path = f"{self.root}/{name}.parquet"
-        if not exists(self.spark, path) and (stored := open_table(Warehouse(self.spark, self.root), name)) is not None:
-            return stored.select(StructType.fromDDL(SCHEMAS[name]).names)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            return self._due(raw.to_rows(self.spark.read.format("binaryFile").load(raw.pattern(self.root))))
+        if not self._is_landed(name) and (stored := open_table(self._warehouse, name)) is not None:
+            return self._as_landed(name, stored)
+        return self._due(self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}.parquet"))
+
+    def newest(self, name: str, scope: Sequence[str] = ("vcenter_uuid",)) -> DataFrame:
+        """The rows of an input in the newest poll of each source. A warehouse looks that up in its index of polls."""
+        if (table := self._stored_series(name)) and not (self.landed_from or self.landed_before):
+            index = poll_index(name, scope, table.time)
+            if index.exists(self._warehouse):
+                return self.at(name, index.newest(self._warehouse, scope))
+        return latest_snapshot(self.table(name), scope)
+
+    def at(self, name: str, moments: DataFrame) -> DataFrame:
+        """The ``rows_at`` some distinct moments of an input. Of a warehouse, only their days are opened."""
+        if table := self._stored_series(name):
+            return self._as_landed(name, table.at(self._warehouse, moments))
+        return rows_at(self.table(name), moments)
+
+    def deliveries(self, cuts: Iterable[datetime]) -> list["Landing"]:
+        """The folder cut into deliveries by ``landed_at``. Inputs without that column are whole in each."""
+        bounds = pairwise([None, *sorted(cuts), None])
+        return [replace(self, landed_from=start, landed_before=end) for start, end in bounds]
 
     def files(self, kind: str) -> DataFrame:
         """The site files of one kind."""
@@ -127,8 +156,28 @@ class Landing:
         # The braces make the path a pattern. A plain stream path would have to be a folder.
         return reader.schema(SCHEMAS[name]).parquet(f"{self.root}/{{{name}.parquet}}")
 
+    @property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.root)
+
+    def _is_landed(self, name: str) -> bool:
+        return exists(self.spark, f"{self.root}/{name}.parquet")
+
+    def _stored_series(self, name: str) -> SeriesTable | None:
+        return None if self._is_landed(name) else stored_series(self._warehouse, name)
+
+    def _as_landed(self, name: str, stored: DataFrame) -> DataFrame:
+        return self._due(stored.select(StructType.fromDDL(SCHEMAS[name]).names))
+
+    def _due(self, rows: DataFrame) -> DataFrame:
+        if self.landed_from and "landed_at" in rows.columns:
+            rows = rows.where(F.col("landed_at") >= self.landed_from)
+        if self.landed_before and "landed_at" in rows.columns:
+            rows = rows.where(F.col("landed_at") < self.landed_before)
+        return rows
+
     def _raw_layout(self, name: str) -> RawLayout | None:
         layout = RAW_LAYOUTS.get(name)
-        if layout is None or exists(self.spark, f"{self.root}/{name}.parquet"):
+        if layout is None or self._is_landed(name):
             return None
         return layout if exists(self.spark, f"{self.root}/{layout.folder}") else None

@@ -3,15 +3,16 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.functions.arrays import total
-from rackledger.functions.times import QUARTER_HOUR, floor_time, shifted
+from rackledger.functions.times import QUARTER_HOUR, floor_time, microseconds, shifted
 from rackledger.jobs import job
 from rackledger.plans.virtualization.counters import WHOLE_ENTITY, timed_samples
-from rackledger.session import cached
-from rackledger.sinks.tables import DATE_COLUMN, SeriesTable, SnapshotTable
+from rackledger.sinks.days import DATE_COLUMN
+from rackledger.sinks.parts import PartedTable, Parts
+from rackledger.sinks.tables import SeriesTable
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.landing import Landing
 from rackledger.streaming.runner import run_stream
@@ -19,9 +20,15 @@ from rackledger.streaming.runner import run_stream
 WINDOW = ["vcenter_uuid", "entity_moid", "counter_id", "instance", "interval_start"]
 
 PERF_WINDOWS = SeriesTable("perf_windows", WINDOW, "interval_start")
-# The state of the stream: the samples of the windows that are not stored yet. It is a table rather than state behind a
-# watermark, because a watermark follows one clock, and a single sample timed in the future would close every window.
-OPEN_WINDOWS = SnapshotTable("perf_open_windows")
+# The state of the stream: the samples of the windows that are not stored yet, in one part per window start. It is a
+# table rather than state behind a watermark, because a watermark follows one clock, and a single sample timed in the
+# future would close every window.
+OPEN_WINDOWS = PartedTable("perf_open_windows")
+
+# The two clocks of the stream, which are kept with its state, and the times that they are the newest of.
+_CLOCKS = {"newest_sample": "sample.sample_timestamp", "newest_arrival": "landed_at"}
+# What a clock reads before the first sample, in microseconds.
+_LONG_AGO = -(2**62)
 
 
 def counted_samples(series: DataFrame, size: timedelta, lateness: timedelta) -> DataFrame:
@@ -36,8 +43,10 @@ def counted_samples(series: DataFrame, size: timedelta, lateness: timedelta) ->
     )
 
 
-def window_stats(windows: DataFrame) -> DataFrame:
-    """The raw statistics of each window's ``samples``, which are in order."""
+def window_stats(samples: DataFrame) -> DataFrame:
+    """The raw statistics of the distinct samples of each window."""
+    # A set drops repeats before the shuffle. It is as large as what one counter of one device yields in one window.
+    windows = samples.groupBy(WINDOW).agg(F.sort_array(F.collect_set("sample")).alias("samples"))
     values = F.col("samples.value")
     return windows.select(
         *WINDOW,
@@ -51,30 +60,24 @@ def window_stats(windows: DataFrame) -> DataFrame:
 
 
 def load_samples(warehouse: Warehouse, samples: DataFrame, lifetime: timedelta) -> None:
-    """Add a batch to the open windows, append those that have closed, and only then forget them.
+    """Append the windows that a batch closes, and only then forget them and remember the batch's other samples.
 
     A window closes ``lifetime`` after its start, once both clocks say so: a sample is that new, which completes the
-    window, and an arrival is newer, so that no sample can count for it any more. The newest sample and the newest
-    arrival are always in an open window, so the clocks need no state of their own.
+    window, and an arrival is newer, so that no sample can count for it any more. A remembered sample is written once
+    and read once, when its window closes. So a batch costs its own rows and the closing windows, however many are open.
     """
-    if (remembered := OPEN_WINDOWS.read_if_present(warehouse)) is not None:
-        samples = samples.union(remembered.select(*WINDOW, "landed_at", F.explode("samples")))
-    # A set drops repeats before the shuffle. It is as large as what one counter of one device yields in one window.
-    windows = samples.groupBy(WINDOW).agg(
-        F.max("landed_at").alias("landed_at"), F.sort_array(F.collect_set("sample")).alias("samples")
-    )
-    with cached(windows):
-        newest_sample, newest_arrival = _clocks(windows)
-        end = shifted("interval_start", lifetime)
-        is_closed = (end <= newest_sample) & (end < newest_arrival)
-        warehouse.write(PERF_WINDOWS, window_stats(windows.where(is_closed)))
-        warehouse.write(OPEN_WINDOWS, windows.where(~is_closed))
+    state, start = OPEN_WINDOWS.current(warehouse), F.unix_micros("interval_start")
+    known = {name: F.lit(state.facts.get(name, _LONG_AGO)) for name in _CLOCKS}
+    clocks = samples.agg(*(F.greatest(F.max(F.unix_micros(_CLOCKS[name])), known[name]).alias(name) for name in known))
+    clocks = clocks.first()
+    last_closed = min(clocks.newest_sample, clocks.newest_arrival - 1) - microseconds(lifetime)
+    closed, closing = samples.where(start <= last_closed), _started_by(state, last_closed)
+    warehouse.store(PERF_WINDOWS, window_stats(closed.union(state.read(closing)) if closing else closed))
+    state.publish(samples.where(start > last_closed), start, dropped=closing, **clocks.asDict())
 
 
-def _clocks(windows: DataFrame) -> list[Column]:
-    times = F.array_max("samples.sample_timestamp"), F.col("landed_at")
-    newest = windows.agg(*(F.max(F.unix_micros(time)) for time in times)).first()
-    return [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in newest]
+def _started_by(state: Parts, micros: int) -> set[str]:
+    return {start for start in state.holders if int(start) <= micros}
 
 
 @job
@@ -96,7 +99,6 @@ def stream_perf_windows(
     warehouse, lifetime = Warehouse(spark, warehouse_dir), size + lateness
     samples = counted_samples(Landing(spark, landing_dir).stream("perf_series", max_files_per_batch), size, lateness)
     run_stream(samples, warehouse, PERF_WINDOWS.name, partial(load_samples, lifetime=lifetime), poll_interval)
-    still_open = OPEN_WINDOWS.read(warehouse)
-    newest_sample, _ = _clocks(still_open)
-    complete = window_stats(still_open.where(shifted("interval_start", lifetime) <= newest_sample))
+    state = OPEN_WINDOWS.current(warehouse)
+    complete = window_stats(state.read(_started_by(state, state.facts["newest_sample"] - microseconds(lifetime))))
     return PERF_WINDOWS.read(warehouse).drop(DATE_COLUMN).unionByName(complete)

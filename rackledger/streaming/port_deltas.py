@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackledger.jobs import job
-from rackledger.operators.latest import latest_snapshot, rows_at
+from rackledger.operators.latest import latest_snapshot
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.ordering import with_greatest_before
 from rackledger.plans.storage.port_counters import (
@@ -52,7 +52,7 @@ def accepted_readings(readings: DataFrame, remembered: DataFrame) -> DataFrame:
 
 def complete_accepted_polls(warehouse: Warehouse, readings: DataFrame) -> None:
     """Add the ports that a batch brings for polls which an earlier batch has accepted."""
-    stored = rows_at(PORT_CHANGES.read(warehouse).select(PORT_POLL), readings.select(SWITCH_POLL).distinct())
+    stored = PORT_CHANGES.at(warehouse, readings.select(SWITCH_POLL).distinct()).select(PORT_POLL)
     accepted = stored.select(SWITCH_POLL).distinct()
     further = readings.select(READING).join(accepted, SWITCH_POLL, "left_semi").join(stored, PORT_POLL, "left_anti")
     further = checkpointed(further)
@@ -75,8 +75,8 @@ def load_polls(warehouse: Warehouse, readings: DataFrame) -> None:
         remembered = remembered.unionByName(same_polls.select(READING)).dropDuplicates(PORT_POLL)
     polls = checkpointed(accepted_readings(readings, remembered).unionByName(remembered))
     changes = port_deltas(polls).join(remembered, PORT_POLL, "left_anti")
-    warehouse.write(PORT_CHANGES, changes)
-    warehouse.write(LAST_POLLS, latest_snapshot(polls, SWITCH))
+    warehouse.store(PORT_CHANGES, changes)
+    warehouse.store(LAST_POLLS, latest_snapshot(polls, SWITCH))
 
 
 @job

@@ -1,15 +1,18 @@
-"""Comparing results, and running the jobs' SQL definitions."""
+"""Comparing results, damaging and stopping loads, and running the jobs' SQL definitions."""
 
 import gzip
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
-from rackledger.sinks.warehouse import Warehouse
+from rackledger.sinks.warehouse import Target, Warehouse
 from rackledger.sources.landing import SCHEMAS
 
 # Columns of JSON text, whose layout is free.
@@ -51,6 +54,35 @@ def exported_json(warehouse: Warehouse, name: str, pattern: str = "part-*") -> l
     return [json.loads(line) for line in exported_text(warehouse, name, pattern).splitlines()]
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The files with rows below a folder."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def corrupt(folder: str | Path, day: str = "") -> None:
+    """Make the rows below a folder, or those of one day, unreadable, to show that nothing reads them."""
+    files = [file for file in data_files(folder) if file.parent.name.endswith(day)]
+    assert files
+    for file in files:
+        file.write_text("deliberately corrupted for the test")
+
+
+@contextmanager
+def stopping(before: Target | None = None, after: Target | None = None) -> Iterator[None]:
+    """Expect the block to be stopped just before or just after it writes a target."""
+    store = Warehouse.store
+
+    def store_or_stop(warehouse, target, batch):
+        result = None if before and before.name == target.name else store(warehouse, target, batch)
+        if (before or after).name == target.name:
+            raise RuntimeError("stopped for the test")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
+        patch.setattr(Warehouse, "store", store_or_stop)
+        yield
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns and rows in any order; doubles may differ in their last digits."""
     assert list(actual.schema.names) == list(expected.schema.names)

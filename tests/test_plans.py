@@ -8,7 +8,7 @@ from rackledger.functions.times import QUARTER_HOUR
 from rackledger.plans.facilities.network import device_rows
 from rackledger.plans.power_systems.energy import energy_readings
 from rackledger.plans.virtualization.collection import VM_SAMPLES, VM_WINDOW_STATS, new_sample_rows, vm_collection_load
-from rackledger.plans.virtualization.counters import CounterSeries
+from rackledger.plans.virtualization.counters import CounterSeries, perf_window_stats
 from rackledger.plans.virtualization.health import host_capacity_status, host_health_status
 from rackledger.plans.virtualization.metrics import host_metrics_wide, vm_metrics_wide
 from rackledger.plans.virtualization.names import name_lookup
@@ -52,7 +52,7 @@ def test_a_page_is_parsed_once_and_only_for_its_own_endpoint(landing, plan):
         energy_readings(pages, QUARTER_HOUR),
     ):
         explained = plan(table)
-        assert explained.count("parseJson") == 1
+        assert explained.count("parseJson(concat([, body") == 1
         assert "EqualTo(endpoint," in pushed_filters(explained)
 
 
@@ -75,11 +75,11 @@ def test_a_panel_reads_only_its_range_and_its_kind_of_entity(spark, landing, pla
 def test_lists_and_matching_keys_cost_no_extra_shuffles(spark, landing, plan):
     assert shuffles(plan(host_capacity_status(spark, landing.root))) == 1
     assert shuffles(plan(device_rows(landing.table("monitor_polls")))) == 1
-    assert shuffles(plan(vm_metrics_wide(spark, landing.root, metrics=["cpu_usage_avg"]))) == 2
-    assert shuffles(plan(vm_metrics_wide(spark, landing.root))) == 2
-    assert shuffles(plan(host_metrics_wide(spark, landing.root))) == 2
-    # One for the hosts and two for their counters; the join adds none.
-    assert shuffles(plan(host_health_status(spark, landing.root))) == 3
+    assert shuffles(plan(vm_metrics_wide(spark, landing.root, metrics=["cpu_usage_avg"]))) == 1
+    for report in (vm_metrics_wide, host_metrics_wide, perf_window_stats):
+        assert shuffles(plan(report(spark, landing.root))) == 1
+    # One for the hosts and one for their counters; the join adds none.
+    assert shuffles(plan(host_health_status(spark, landing.root))) == 2
 
 
 def test_a_large_name_lookup_holds_only_the_objects_that_are_referred_to(landing, monkeypatch):

@@ -1,4 +1,9 @@
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from rackledger.plans.power_systems import energy, flat_records, measurements, reports, wide_tables
+from rackledger.session import concurrently
+from rackledger.sinks.warehouse import Warehouse
 from tests.builders import at, page, site_file
 from tests.support import exported_json, exported_text, rows
 
@@ -139,6 +144,38 @@ def test_the_last_line_fills_a_cell_and_adapters_stay_apart(spark, land, warehou
     assert rows(wide_tables.REJECTED_LINES.read(warehouse), "line_text") == [(lines[-1],)]
 
 
+def test_a_later_line_changes_only_its_own_cells_whenever_it_is_loaded(spark, land, warehouse):
+    def load(minute, **fields):
+        line = {"measurement": "server_processor", "time": at(0).isoformat(), "tags": {"servername": "s"}}
+        landing = land(landed_files=[site_file("measurements", repr(line | {"fields": fields}), minute)])
+        return wide_tables.hmc_wide_table_load(spark, landing, warehouse.root)
+
+    load(5, utilizedProcUnits=1.0, kept=3, cleared=4)
+    load(10, utilizedProcUnits=2.0, added=5, cleared=None)
+    result = load(0, utilizedProcUnits=9.0, cleared=9, oldest=6)
+    assert rows(result, "cell_count", "utilized_proc_units") == [(6, 2.0)]
+    columns = (f"server_processor_{key}" for key in ("utilizedprocunits", "kept", "cleared", "added", "oldest"))
+    assert rows(wide_tables.UNIT_TABLES.table("server").read(warehouse), *columns) == [(2, 3, None, 5, 6)]
+
+
+def test_any_split_of_the_sample_files_stores_what_one_load_stores(spark, land, test_data, tmp_path):
+    files = pq.read_table(test_data / "sf0.001/landed_files.parquet", filters=[("file_kind", "=", "measurements")])
+    by_age = files.sort_by("produced_at").to_pylist()
+    splits = {"whole": [by_age], "forward": [by_age[::2], by_age[1::2]], "backward": [by_age[1::2], by_age[::2]]}
+
+    def stored(name):
+        warehouse = Warehouse(spark, str(tmp_path / name))
+        for landing in landings[name]:
+            wide_tables.hmc_wide_table_load(spark, landing, warehouse.root)
+        families = wide_tables.UNIT_TABLES, wide_tables.ADAPTER_TABLES
+        tables = [family.table(kind).read(warehouse) for family in families for kind in family.kinds]
+        return [sorted(table.select(F.to_json(F.struct(*sorted(table.columns)))).collect()) for table in tables]
+
+    landings = {name: [land(landed_files=part) for part in parts] for name, parts in splits.items()}
+    whole, forward, backward = concurrently(spark, stored, splits)
+    assert all(whole[:3]) and whole == forward == backward
+
+
 def test_flat_records_keep_adapter_lists_and_drop_named_keys_at_any_depth(spark, land, warehouse):
     landing = land(api_pages=[page("hmc/lpar", [sample(lparsUtil=[lpar("db")])], header=FRAME)])
     flat_records.hmc_flat_metrics_load(spark, landing, warehouse.root, drop_keys=["transmittedBytes", "state"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rackledger.sinks.database import Database
 from rackledger.sinks.exports import BlockExport, CsvExport, JsonBatchExport, JsonExport
 from rackledger.sinks.tables import InventoryTable, SeriesTable, SnapshotTable, TableNotFound, open_table
-from rackledger.sinks.wide_tables import WideTables
+from rackledger.sinks.wide_tables import CELLS, WideTables, collect_metrics
 from tests.builders import at, frame
 from tests.support import assert_same_rows, exported_json, exported_text, rows
 
@@ -151,9 +151,10 @@ def test_a_block_keeps_each_value_on_its_line(spark, warehouse):
 
 
 def load_metrics(spark, warehouse, tables, minute, metrics):
-    table = frame(spark, "kind string, time timestamp, metrics map<string, string>", [("x", at(minute), metrics)])
-    (stored,) = warehouse.load(tables.batches(warehouse, table)).values()
-    return [row.asDict() for row in stored.orderBy("time").drop("time", "collection_date").collect()]
+    cells = [("x", at(minute), *metric) for metric in metrics.items()]
+    table = frame(spark, "kind string, time timestamp, metric string, value string", cells)
+    (stored,) = warehouse.load(tables.batches(warehouse, collect_metrics(table, ["kind", "time"], ["time"]))).values()
+    return [row.asDict() for row in stored.orderBy("time").drop("time", CELLS, "collection_date").collect()]
 
 
 def test_wide_tables_grow_typed_columns_and_lose_no_value(spark, warehouse):

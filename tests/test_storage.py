@@ -3,7 +3,7 @@ import pytest
 from rackledger.plans.quarantine import rejected_pages_table
 from rackledger.plans.storage import block, estate, fabric, io_statistics, port_counters, vaults
 from tests.builders import GB, at, datastore, dump, host, page, port_reading
-from tests.support import column, exported_json, rows
+from tests.support import column, corrupt, exported_json, rows
 
 
 def port_history(values):
@@ -192,3 +192,16 @@ def test_vault_pools_count_only_if_they_say_something(spark, land):
         (1, 0, 3, 0, "z,a"),
         (2, None, 0, None, None),
     ]
+
+
+def test_a_load_of_port_counters_reads_only_the_days_of_the_neighbouring_polls(spark, land, warehouse):
+    def load(*readings):
+        landing = land(san_port_counters=[port_reading("p", days * 1440, value) for days, value in readings])
+        return port_counters.san_port_deltas(spark, landing, warehouse.root)
+
+    load((-90, 0), (-40, 10), (-2, 100), (-1, 1000))
+    for day in ("2025-04-02", "2025-06-30"):
+        corrupt(warehouse.root, day)
+    load((-5, 30))
+    stored = port_counters.PORT_STATISTICS.read(warehouse, days=["2025-06-26", "2025-06-29"])
+    assert rows(stored, "in_octets", "in_octets_delta") == [(30, 20), (100, 70)]

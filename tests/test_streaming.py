@@ -18,7 +18,7 @@ from rackledger.streaming.port_deltas import LAST_POLLS, stream_port_deltas
 from rackledger.streaming.runner import run_stream
 from rackledger.streaming.ticket_versions import stream_ticket_versions
 from tests.builders import at, page, port_reading, record, series, site_file
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, corrupt, rows, run_sql
 
 
 def deliveries(table_rows: list[dict], count: int) -> list[list[dict]]:
@@ -111,6 +111,21 @@ def test_a_sample_from_the_future_costs_no_other_its_place(spark, land, warehous
     assert rows(OPEN_WINDOWS.read(warehouse), "interval_start") == [(at(15),), (at(600),)]
 
 
+def test_a_batch_reads_only_the_windows_that_it_closes_and_writes_only_its_own_samples(spark, land, warehouse):
+    def sample(minute, value, landed):
+        return series("vm-1", "cpu.usage.average", [value], window_start=at(minute), landed_at=at(landed))
+
+    landing = land(perf_series=[sample(0, 1, landed=31), sample(15, 2, landed=31), sample(30, 3, landed=31)])
+    stream_perf_windows(spark, landing, warehouse.root)
+    closing, *staying = OPEN_WINDOWS.current(warehouse).folders()
+    for folder in staying:
+        corrupt(folder)
+    land(landing, perf_series=[sample(5, 5, landed=70), sample(20, 6, landed=76), sample(75, 7, landed=76)])
+    assert rows(stream_perf_windows(spark, landing, warehouse.root), "interval_start", "value_avg") == [(at(0), 3.0)]
+    folders = set(OPEN_WINDOWS.current(warehouse).folders())
+    assert closing not in folders and rows(spark.read.parquet(*folders - set(staying)), "sample.value") == [(6,), (7,)]
+
+
 @pytest.mark.parametrize("max_files", [None, 1])
 def test_polls_may_span_files(spark, land, warehouse, max_files):
     landing = land(san_port_counters=[port_reading("p", 0, 10), port_reading("p", 15, 11)])

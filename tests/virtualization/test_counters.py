@@ -3,11 +3,13 @@
 from datetime import date, timedelta
 from pathlib import Path
 
+import pytest
+
 from rackledger.plans.virtualization import collection, counters, metrics, retention
 from rackledger.plans.virtualization.counters import CPU_USAGE, MEMORY_USAGE
 from rackledger.sinks.tables import disposable_folders
 from tests.builders import at, datastore, host, series, vm
-from tests.support import exported_json, rows
+from tests.support import corrupt, exported_json, rows
 
 
 def test_samples_keep_their_position_and_unlisted_counters_get_a_name(spark, land):
@@ -65,6 +67,26 @@ def test_vm_loads_leave_out_templates_and_add_only_new_polls(spark, land, wareho
     assert rows(samples, "counter_name", "sample_timestamp") == [(CPU_USAGE, at(-15)), (CPU_USAGE, at(-5))]
 
 
+@pytest.mark.parametrize(
+    ("poll", "load", "table", "counted"),
+    [
+        (vm, collection.vm_collection_load, collection.VM_WINDOW_STATS, ["sample_rows", "stat_rows"]),
+        (host, collection.host_collection_load, collection.HOST_WINDOW_STATS, ["sample_records", "stat_records"]),
+    ],
+    ids=["vm", "host"],
+)
+def test_a_late_series_revises_its_statistics_from_its_own_day(spark, land, warehouse, poll, load, table, counted):
+    moid, polls = f"{poll.__name__}-1", f"{poll.__name__}_polls"
+    late, punctual = series(moid, CPU_USAGE, [60], window_start=at(-20)), series(moid, CPU_USAGE, [10, 20])
+    first = {polls: [poll(moid, -15), poll(moid)], "perf_series": [series(moid, CPU_USAGE, [1], -15), punctual]}
+    load(spark, land(**first), warehouse.root)
+    corrupt(warehouse.root, day="2025-06-30")
+    result = load(spark, land(perf_series=[late, punctual, series(moid, CPU_USAGE, [5], 15)]), warehouse.root)
+    assert rows(result, "collection_timestamp", *counted) == [(at(0), 3, 1)]
+    stored = table.read(warehouse, days=["2025-07-01"])
+    assert rows(stored, "window_start", *counters.STATISTICS) == [(at(-20), 3, 30.0, 10, 60, 60, 20)]
+
+
 def test_host_batches_hold_all_record_kinds_of_one_poll(spark, land, warehouse):
     runtime = {"in_maintenance_mode": False, "boot_time": at(0).replace(year=1970, month=1, hour=9)}
     sparse = host("host-1", host_name="", runtime=runtime, datastores=[datastore("a", 1, 0)])

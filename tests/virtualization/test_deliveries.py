@@ -3,20 +3,19 @@
 from random import Random
 
 import pyarrow.parquet as pq
-import pytest
 
 from rackledger.jobs import sql_definition
-from rackledger.plans.virtualization.changes import vm_change_history
+from rackledger.plans.virtualization.changes import VERSIONS, vm_change_history
 from rackledger.plans.virtualization.counters import CPU_USAGE
 from rackledger.plans.virtualization.deliveries import CURRENT_ENTITIES, SERIES_STATISTICS, warehouse_delivery_cycle
 from rackledger.plans.virtualization.health import host_health_status
 from rackledger.plans.virtualization.rankings import top_vms_by_memory
-from rackledger.sinks.warehouse import Warehouse
+from rackledger.sources.landing import Landing
 from tests.builders import at, host, scanned, series, vm
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, corrupt, rows, run_sql, stopping
 
 
-def test_deliveries_may_split_a_poll_lack_a_vcenter_and_be_repeated_after_a_stop(spark, land, warehouse, monkeypatch):
+def test_deliveries_may_split_a_poll_lack_a_vcenter_and_be_repeated_after_a_stop(spark, land, warehouse):
     first = land(
         host_polls=[host("host-1", 0, vcenter="other", cluster_name="Polled")],
         vm_polls=[vm("vm-1", 0), vm("vm-1", 15), vm("vm-template", 30, config={"template": True})],
@@ -28,15 +27,7 @@ def test_deliveries_may_split_a_poll_lack_a_vcenter_and_be_repeated_after_a_stop
         inventory_scans=[scanned("vm-1", "vm", object_name="older"), scanned("cl", "cluster", object_name="Scanned")],
     )
     before = rows(warehouse_delivery_cycle(spark, first, warehouse.root, cuts=()))
-    write = Warehouse.write
-
-    def write_then_stop(self, target, table):
-        write(self, target, table)
-        if target is SERIES_STATISTICS:
-            raise RuntimeError("stopped halfway")
-
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped halfway"):
-        patch.setattr(Warehouse, "write", write_then_stop)
+    with stopping(after=SERIES_STATISTICS):
         warehouse_delivery_cycle(spark, second, warehouse.root, cuts=())
     assert rows(CURRENT_ENTITIES.read(warehouse)) == before
     assert rows(warehouse_delivery_cycle(spark, second, warehouse.root, cuts=())) == [
@@ -45,6 +36,26 @@ def test_deliveries_may_split_a_poll_lack_a_vcenter_and_be_repeated_after_a_stop
     ]
 
 
+def test_neither_a_delivery_nor_a_report_on_the_newest_poll_reads_an_untouched_day(spark, land, warehouse):
+    def delivery(minute, vcenter="vc"):
+        return {
+            "host_polls": [host("host-1", minute, vcenter)],
+            "vm_polls": [vm("vm-1", minute, vcenter)],
+            "perf_series": [series("vm-1", CPU_USAGE, [minute, minute], minute, vcenter)],
+        }
+
+    warehouse_delivery_cycle(spark, land(land(**delivery(-3000)), **delivery(-3000, "idle")), warehouse.root, cuts=())
+    corrupt(warehouse.root, day="2025-06-28")
+    # This delivery is never loaded again, so the next one must count what it has stored.
+    with stopping(after=SERIES_STATISTICS):
+        warehouse_delivery_cycle(spark, land(**delivery(-15)), warehouse.root, cuts=())
+    view = warehouse_delivery_cycle(spark, land(**delivery(15)), warehouse.root, cuts=())
+    columns = ["vcenter_uuid", "cpu_usage_avg", "stored_polls", "stored_samples"]
+    assert rows(view.where("entity_type = 'vm'"), *columns) == [("idle", -3000, 1, 2), ("vc", 15, 3, 6)]
+    corrupt(warehouse.root, day="2025-06-30")
+    assert rows(Landing(spark, warehouse.root).newest("perf_series", scope=[]), "sample_values") == [([15, 15],)]
+
+
 def test_reports_run_on_the_warehouse_as_on_the_landing_area(spark, warehouse, test_data):
     landing = str(test_data / "sf0.001")
     view = warehouse_delivery_cycle(spark, landing, warehouse.root, cuts=[at(100)])
@@ -74,6 +85,16 @@ def test_versions_carry_unreported_values_and_start_at_every_change(spark, land)
     ]
 
 
+def test_the_polls_that_a_stopped_run_has_stored_are_taken_in_by_the_next(spark, land, warehouse):
+    def load(minute, host_moid):
+        return vm_change_history(spark, land(vm_polls=[vm("vm-1", minute, host_moid=host_moid)]), warehouse.root)
+
+    load(-3000, "a")
+    with stopping(before=VERSIONS):
+        load(-15, "b")
+    assert rows(load(15, "a"), "version_no", "host_moid", "poll_count") == [(1, "a", 1), (2, "b", 1), (3, "a", 1)]
+
+
 def test_new_late_and_repeated_polls_give_the_versions_of_one_run(spark, land, warehouse, test_data):
     source, random = test_data / "sf0.001", Random(1)
     early, recent, late = [], [], []
