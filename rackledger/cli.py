@@ -12,10 +12,14 @@ from types import NoneType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rackledger.folders import child_names
 from rackledger.jobs import Example, Job, all_jobs, stores_results
+from rackledger.plans.virtualization.latest_views import PublishedViews
+from rackledger.plans.virtualization.serving import PANELS, answer_panel
 from rackledger.session import build_session
-from rackledger.sinks.exports import CSV_OPTIONS, JSON_OPTIONS
-from rackledger.sinks.tables import disposable_folders
+from rackledger.sinks.compaction import compact
+from rackledger.sinks.formats import CSV_OPTIONS, JSON_OPTIONS
+from rackledger.sinks.tables import disposable_folders, stored_series
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.views import query
 
@@ -87,7 +91,7 @@ def _add_output_flags(command: argparse.ArgumentParser) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, with a flag for each of its options, and two that work on the warehouse as a whole."""
+    """One subcommand per job, with a flag for each of its options, and a few that work on a warehouse alone."""
     parser = argparse.ArgumentParser(prog="rackledger", description="Run one job of the infrastructure warehouse.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
 
@@ -101,6 +105,19 @@ def build_parser() -> argparse.ArgumentParser:
     command.set_defaults(run=_print_disposable_folders)
     _add_folders(command, "warehouse")
 
+    command = commands.add_parser("panel", help="Answer a dashboard panel from the published views.")
+    command.set_defaults(run=_run_panel)
+    command.add_argument("panel", choices=list(PANELS), metavar="PANEL", help="one of %(choices)s")
+    command.add_argument("--names", nargs="*", default=(), metavar="NAME", help="the selected objects; default: all")
+    _add_folders(command, "warehouse")
+    _add_output_flags(command)
+
+    command = commands.add_parser("compact", help="Rewrite the closed days of series tables in few files.")
+    command.set_defaults(run=_run_compaction)
+    command.add_argument("tables", nargs="*", metavar="TABLE", help="default: all series tables")
+    command.add_argument("--as-of", type=instant, required=True, metavar="TIME", help="earlier UTC days are closed")
+    _add_folders(command, "warehouse")
+
     for name, function in all_jobs().items():
         description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -127,6 +144,20 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(query(spark, arguments.text, arguments.landing, arguments.warehouse), arguments, is_stored=False)
 
 
+def _run_panel(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    views = PublishedViews(Warehouse(spark, arguments.warehouse))
+    _deliver(answer_panel(views, arguments.panel, arguments.names), arguments, is_stored=False)
+
+
+def _run_compaction(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    for name in arguments.tables or child_names(spark, warehouse.root):
+        if table := stored_series(warehouse, name):
+            compact(warehouse, table, table.keys, arguments.as_of.astimezone(UTC).date())
+        elif arguments.tables:
+            raise SystemExit(f"{name} is no series table of this warehouse")
+
+
 def _print_disposable_folders(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for folder in disposable_folders(Warehouse(spark, arguments.warehouse)):
         print(folder)
