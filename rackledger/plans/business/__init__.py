@@ -1 +1,8 @@
 """The business side: CRM master data and sales, product categories, customers and service-desk tickets."""
+
+from datetime import timedelta
+
+from rackledger.jobs import DEFAULT_AS_OF, Example
+
+# Where the delivery cycles cut a landing folder, unless they are told otherwise.
+DEFAULT_CUTS = Example([DEFAULT_AS_OF - timedelta(hours=14), DEFAULT_AS_OF - timedelta(hours=2)])

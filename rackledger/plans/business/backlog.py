@@ -8,21 +8,26 @@ from rackledger.functions.times import minutes_between, utc_date
 from rackledger.jobs import job
 from rackledger.operators.latest import last_per_key
 from rackledger.operators.reshape import union_all
+from rackledger.plans.business.service_desk import INCIDENT_STATES, incident_states
 from rackledger.session import checkpointed
+from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.api_pages import RECORD_ORDER, identified_records
 from rackledger.sources.endpoints import itsm
 from rackledger.sources.landing import Landing
 
 
-def incident_lives(pages: DataFrame) -> DataFrame:
+def landed_versions(pages: DataFrame) -> DataFrame:
+    """The last record of each version of each incident."""
+    endpoint = itsm.INCIDENTS.only("LastUpdatedDate", "CreatedDate", "PriorityName", "IsActive")
+    states = incident_states(identified_records(pages, endpoint))
+    return checkpointed(last_per_key(states, INCIDENT_STATES.keys, RECORD_ORDER).drop(*RECORD_ORDER))
+
+
+def incident_lives(versions: DataFrame) -> DataFrame:
     """Each incident's ``priority``, ``opened_at``, ``updated_at``, and ``closed_at`` if its newest version is inactive.
 
     It closed at the first version after its last one that was not inactive, but not before it opened.
     """
-    endpoint = itsm.INCIDENTS.only("LastUpdatedDate", "CreatedDate", "PriorityName", "IsActive")
-    dated = identified_records(pages, endpoint).where("last_updated IS NOT NULL")
-    versions = last_per_key(dated, ["ticket_id", "last_updated"], RECORD_ORDER)
-    versions = checkpointed(versions.select("ticket_id", "last_updated", "created", "priority_name", "is_active"))
     tickets = versions.groupBy("ticket_id").agg(
         or_else(F.max_by("priority_name", "last_updated"), "").alias("priority"),
         F.coalesce(F.max_by("created", "last_updated"), F.min("last_updated")).alias("opened_at"),
@@ -40,12 +45,17 @@ def incident_lives(pages: DataFrame) -> DataFrame:
 
 
 @job
-def incident_backlog_daily(spark: SparkSession, landing_dir: str) -> DataFrame:
+def incident_backlog_daily(spark: SparkSession, landing_dir: str, *, desk_warehouse: str | None = None) -> DataFrame:
     """Report per priority and UTC day how many incidents opened and closed, the backlog, and the time to close.
 
-    Every day from the first opening to the last activity has a row, quiet days included.
+    Every day from the first opening to the last activity has a row, quiet days included. With ``desk_warehouse``, the
+    versions come from the table there, and so from all deliveries.
     """
-    lives = checkpointed(incident_lives(Landing(spark, landing_dir).table("api_pages")))
+    if desk_warehouse:
+        versions = INCIDENT_STATES.read(Warehouse(spark, desk_warehouse))
+    else:
+        versions = landed_versions(Landing(spark, landing_dir).table("api_pages"))
+    lives = checkpointed(incident_lives(versions))
     span = lives.agg(utc_date(F.min("opened_at")), utc_date(F.max(F.greatest("opened_at", "updated_at")))).first()
     days = F.explode(F.sequence(*(F.lit(day).cast("date") for day in span))).alias("report_date")
     hours = (minutes_between("opened_at", "closed_at") / 60).alias("hours")

@@ -22,6 +22,11 @@ def is_realized() -> Column:
     return F.col("statecode").isin(FULFILLED, INVOICED)
 
 
+def sale_date() -> Column:
+    """The UTC date on which an order was fulfilled, else submitted, else last modified."""
+    return utc_date(F.coalesce("fulfilldate", "submitdate", "modified_on"))
+
+
 def active_accounts(pages: DataFrame) -> DataFrame:
     """``accountid`` and ``account_name`` from the last active record of each account."""
     accounts = current_records(pages, crm.ACCOUNTS.only("name", "statecode"), is_active())
@@ -50,7 +55,7 @@ def as_sales(orders: DataFrame) -> DataFrame:
     return orders.select(
         "salesorderid",
         "customerid",
-        utc_date(F.coalesce("fulfilldate", "submitdate", "modified_on")).alias("sale_date"),
+        sale_date().alias("sale_date"),
         F.col("transactioncurrencyid_name").alias("currency"),
         F.filter("order_details", lambda line: line.salesorderdetailid.isNotNull()).alias("lines"),
     )

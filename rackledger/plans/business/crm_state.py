@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.plans.business import crm_records
-from rackledger.plans.business.crm_sync import MASTER_TABLES, ORDER_LINES, ORDERS
+from rackledger.plans.business.crm_sync import MASTER_TABLES, ORDER_LINES, ORDERS, PRODUCT_NAMES
 from rackledger.sinks.warehouse import Warehouse
-from rackledger.sources.api_pages import RECORD_ORDER
+from rackledger.sources.api_pages import RECORD_ORDER, Endpoint, current_records
 from rackledger.sources.endpoints import crm
 from rackledger.sources.landing import Landing
 
@@ -31,6 +31,10 @@ class LandedCrm:
         """The realized orders with their lines."""
         return crm_records.realized_orders(self.pages)
 
+    def catalog(self, endpoint: Endpoint, *keys: str) -> DataFrame:
+        """The last record of each product, price list or price in any state, with at least its id and ``keys``."""
+        return current_records(self.pages, endpoint.only(*keys))
+
 
 @dataclass(frozen=True)
 class StoredCrm:
@@ -57,6 +61,10 @@ class StoredCrm:
         orders = ORDERS.read(self.warehouse).where(crm_records.is_realized())
         return crm_records.as_sales(orders.join(lines, ["salesorderid", *RECORD_ORDER], "left"))
 
+    def catalog(self, endpoint: Endpoint, *keys: str) -> DataFrame:
+        """The last record of each product, price list or price in any state, with at least its id and ``keys``."""
+        return (PRODUCT_NAMES if endpoint is crm.PRODUCTS else MASTER_TABLES[endpoint]).read(self.warehouse)
+
 
 def crm_state(landing: Landing, crm_warehouse: str | None) -> LandedCrm | StoredCrm:
     """The CRM tables of the warehouse in the folder ``crm_warehouse``, or without one the landed pages."""

@@ -1,6 +1,7 @@
 """Keeping the warehouse's copy of the CRM current."""
 
 import logging
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ MASTER_TABLES = {
     endpoint: InventoryTable(f"crm_{endpoint.resource}", [endpoint.id_column], version=RECORD_ORDER)
     for endpoint in (crm.ACCOUNTS, crm.PRODUCTS, crm.PRICE_LISTS, crm.PRICES)
 }
+# Of retired products too, which the price catalog still names.
+PRODUCT_NAMES = InventoryTable("crm_product_names", ["productid"], version=RECORD_ORDER)
 MASTER_RECORDS = JsonExport("crm_master_records")
 
 ORDERS = InventoryTable("crm_salesorders", ["salesorderid"], version=RECORD_ORDER)
@@ -54,6 +57,13 @@ def master_records(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     return records(pages, endpoint).drop("landed_at").withColumn("emitted", emitted)
 
 
+def master_tables(fetched: Mapping[Endpoint, DataFrame]) -> dict[InventoryTable, DataFrame]:
+    """What each table takes of the ``master_records`` of all kinds."""
+    emitted = {MASTER_TABLES[endpoint]: rows.where("emitted").drop("emitted") for endpoint, rows in fetched.items()}
+    names = fetched[crm.PRODUCTS].select("productid", "name", *RECORD_ORDER).dropna(subset="productid")
+    return emitted | {PRODUCT_NAMES: names}
+
+
 def order_tables(orders: DataFrame) -> dict[InventoryTable, DataFrame]:
     """Split order records into headers and lines. A line that names no order belongs to the one it came in."""
     lines = (
@@ -75,14 +85,11 @@ def crm_master_data_sync(spark: SparkSession, landing_dir: str, warehouse_dir: s
     """
     pages = Landing(spark, landing_dir).table("api_pages")
     fetched = {endpoint: master_records(pages, endpoint) for endpoint in MASTER_TABLES}
-    emitted = {MASTER_TABLES[endpoint]: rows.where("emitted").drop("emitted") for endpoint, rows in fetched.items()}
+    batches = master_tables(fetched)
+    emitted = union_tagged({table.name: batches[table] for table in MASTER_TABLES.values()})
     with cached(*fetched.values()):
         stored = Warehouse(spark, warehouse_dir).load(
-            {
-                **emitted,
-                MASTER_RECORDS: union_tagged({table.name: rows for table, rows in emitted.items()}),
-                **set_aside("crm_master", pages, *MASTER_TABLES),
-            }
+            {**batches, MASTER_RECORDS: emitted, **set_aside("crm_master", pages, *MASTER_TABLES)}
         )
         counts = {endpoint.name: rows.agg(F.count("*"), F.count_if("emitted")) for endpoint, rows in fetched.items()}
         for endpoint_counts in union_tagged(counts).collect():

@@ -8,10 +8,11 @@ from rackledger.functions.text import or_else
 from rackledger.jobs import job
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.reconcile import cross_check, key_coverage
+from rackledger.plans.business.crm_state import LandedCrm, StoredCrm, crm_state
 from rackledger.session import checkpointed
 from rackledger.sinks.exports import CsvExport
 from rackledger.sinks.warehouse import Warehouse
-from rackledger.sources.api_pages import RUN, Endpoint, current_records, parsed_records, records
+from rackledger.sources.api_pages import RUN, Endpoint, parsed_records, records
 from rackledger.sources.endpoints import crm
 from rackledger.sources.landing import Landing
 
@@ -37,17 +38,16 @@ PRICE_COLUMN_KEYS = {
 }
 
 
-def price_catalog(pages: DataFrame) -> DataFrame:
+def price_catalog(state: LandedCrm | StoredCrm) -> DataFrame:
     """Current prices with the names of their list and product. An id that matches nothing stands in for the name."""
 
     def names(endpoint: Endpoint, column: str, unnamed: str) -> DataFrame:
-        current = current_records(pages, endpoint.only("name"))
+        current = state.catalog(endpoint, "name")
         return broadcast_if_small(current.select(endpoint.id_column, or_else("name", unnamed).alias(column)))
 
     list_key, product_key = crm.lookup_key("pricelevelid"), crm.lookup_key("productid")
-    prices = crm.PRICES.only("amount", list_key, product_key, crm.lookup_key("uomid") + crm.LABEL_SUFFIX)
     return (
-        current_records(pages, prices)
+        state.catalog(crm.PRICES, "amount", list_key, product_key, crm.lookup_key("uomid") + crm.LABEL_SUFFIX)
         .join(names(crm.PRICE_LISTS, "list_name", UNNAMED_LIST), "pricelevelid", "left")
         .join(names(crm.PRODUCTS, "product_name", UNNAMED_PRODUCT), "productid", "left")
         .select(
@@ -61,9 +61,14 @@ def price_catalog(pages: DataFrame) -> DataFrame:
 
 
 @job
-def price_catalog_export(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Export the price catalog with list and product names as a semicolon-separated file."""
-    catalog = checkpointed(price_catalog(Landing(spark, landing_dir).table("api_pages")))
+def price_catalog_export(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, crm_warehouse: str | None = None
+) -> DataFrame:
+    """Export the price catalog with list and product names as a semicolon-separated file.
+
+    With ``crm_warehouse``, it is built from the CRM tables there, and so from all deliveries.
+    """
+    catalog = checkpointed(price_catalog(crm_state(Landing(spark, landing_dir), crm_warehouse)))
     return Warehouse(spark, warehouse_dir).write(CATALOG, catalog)
 
 

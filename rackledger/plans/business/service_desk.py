@@ -1,5 +1,6 @@
 """Service-desk incidents, requests and users."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +23,32 @@ TABLES = {
     endpoint: InventoryTable(f"itsm_{endpoint.resource}", [endpoint.id_column], version=RECORD_ORDER)
     for endpoint in itsm.ENDPOINTS
 }
+# Every dated version of every incident, however old, with what the backlog needs of it.
+INCIDENT_STATES = InventoryTable("itsm_incident_states", ["ticket_id", "last_updated"], version=RECORD_ORDER)
 EMITTED_RECORDS = JsonExport("itsm_records")
 
 # The time by which a ticket is judged recent.
 _DATED_BY = {itsm.INCIDENTS: "last_updated", itsm.REQUESTS: "requested"}
 
 
-def recent_tickets(pages: DataFrame, endpoint: Endpoint, lookback: timedelta) -> DataFrame:
-    """The incidents or requests whose ``event_time`` is no more than ``lookback`` before their run."""
-    tickets = identified_records(pages, endpoint).withColumns(
+def desk_tables(records: Mapping[Endpoint, DataFrame], lookback: timedelta) -> dict[InventoryTable, DataFrame]:
+    """What each table takes of the identified records of the three endpoints."""
+    return {
+        **{TABLES[endpoint]: recent_tickets(records[endpoint], endpoint, lookback) for endpoint in _DATED_BY},
+        TABLES[itsm.USERS]: records[itsm.USERS],
+        INCIDENT_STATES: incident_states(records[itsm.INCIDENTS]),
+    }
+
+
+def incident_states(incidents: DataFrame) -> DataFrame:
+    """The identified incident records that have the time of their last update, without their texts."""
+    dated = incidents.where("last_updated IS NOT NULL")
+    return dated.select(*INCIDENT_STATES.keys, "created", "priority_name", "is_active", *RECORD_ORDER)
+
+
+def recent_tickets(records: DataFrame, endpoint: Endpoint, lookback: timedelta) -> DataFrame:
+    """The incident or request records whose ``event_time`` is no more than ``lookback`` before their run."""
+    tickets = records.withColumns(
         {"event_time": F.col(_DATED_BY[endpoint]), "origin": F.coalesce("origin_from_name", "ticket_origin_from.name")}
     )
     if endpoint is itsm.REQUESTS:
@@ -51,12 +69,10 @@ def itsm_ticket_sync(
     pages = Landing(spark, landing_dir).table("api_pages")
     if skip_users:
         pages = pages.where(F.col("endpoint") != itsm.USERS.name)
-    batches = {
-        **{TABLES[endpoint]: recent_tickets(pages, endpoint, lookback) for endpoint in _DATED_BY},
-        TABLES[itsm.USERS]: identified_records(pages, itsm.USERS),
-    }
-    emitted = union_tagged({table.name: rows for table, rows in batches.items()})
-    with cached(*batches.values()):
+    records = {endpoint: identified_records(pages, endpoint) for endpoint in TABLES}
+    batches = desk_tables(records, lookback)
+    emitted = union_tagged({table.name: batches[table] for table in TABLES.values()})
+    with cached(*records.values()):
         stored = Warehouse(spark, warehouse_dir).load(
             {**batches, EMITTED_RECORDS: emitted, **set_aside("itsm", pages, *TABLES)}
         )
@@ -83,14 +99,23 @@ def itsm_ticket_sync(
 
 
 @job
-def tickets_with_users(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Attach the user directory, disabled and deleted users included, to all incidents and service requests."""
-    pages = Landing(spark, landing_dir).table("api_pages")
+def tickets_with_users(spark: SparkSession, landing_dir: str, *, desk_warehouse: str | None = None) -> DataFrame:
+    """Attach the user directory, disabled and deleted users included, to all incidents and service requests.
+
+    With ``desk_warehouse``, tickets and users come from the tables there, and so from all deliveries.
+    """
+
+    def current(endpoint: Endpoint, *keys: str) -> DataFrame:
+        if desk_warehouse:
+            return TABLES[endpoint].read(Warehouse(spark, desk_warehouse))
+        return current_records(Landing(spark, landing_dir).table("api_pages"), endpoint.only(*keys))
+
     tickets = {
-        "incident": current_records(pages, itsm.INCIDENTS.only("StatusName", "PriorityName", "OrgUserId")),
-        "request": current_records(pages, itsm.REQUESTS.only("StatusName", "PriorityName", "RequesterId")),
+        "incident": current(itsm.INCIDENTS, "StatusName", "PriorityName", "OrgUserId"),
+        "request": current(itsm.REQUESTS, "StatusName", "PriorityName", "RequesterId"),
     }
-    users = current_records(pages, itsm.USERS).withColumn("user_found", F.lit(True))
+    users = current(itsm.USERS, "Email", "FullName", "JobTitle", "IsEnabled")
+    users = users.selectExpr("user_id", "true AS user_found", "email", "full_name", "job_title", "is_enabled")
     return (
         union_tagged(tickets, "ticket_type")
         .join(broadcast_if_small(users), "user_id", "left")
