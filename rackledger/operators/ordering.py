@@ -5,6 +5,7 @@ each piece, and pass one summary row per piece from earlier pieces to later ones
 """
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,28 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, group
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 
 
+def quantile_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], share: Fraction) -> DataFrame:
+    """For each group its ``count`` n, and the ``order`` columns of its k-th row, k being ``share`` × n rounded up.
+
+    Equal rows are counted before the shuffle. The order is then cut into slices, and of each group only the slice that
+    holds its k-th row is ever sorted.
+    """
+    counted = rows.groupBy(F.struct(*groups).alias("_group"), *order).agg(F.count("*").alias("_rows"))
+    # Range bounds are drawn from a sample, so the sizes and the rows must come from the same stored slices.
+    sliced = checkpointed(counted.repartitionByRange("_group", *order).withColumn("_slice", F.spark_partition_id()))
+
+    def holding_rank(pieces: DataFrame, within: Sequence[str], by: Sequence[str]) -> DataFrame:
+        """The piece into which ``_rank`` falls, with the rank now counted from its start."""
+        before = F.sum("_rows").over(Window.partitionBy(*within).orderBy(*by)) - F.col("_rows")
+        return pieces.withColumn("_rank", F.col("_rank") - before).where("_rank BETWEEN 1 AND _rows")
+
+    rank = F.expr(f"(count * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}")
+    slices = sliced.groupBy("_group", "_slice").agg(F.sum("_rows").alias("_rows"))
+    slices = slices.withColumn("count", F.sum("_rows").over(Window.partitionBy("_group"))).withColumn("_rank", rank)
+    chosen = sliced.join(holding_rank(slices, ["_group"], ["_slice"]).drop("_rows"), ["_group", "_slice"])
+    return holding_rank(chosen, ["_group", "_slice"], order).select("_group.*", "count", *order)
+
+
 def with_greatest_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:

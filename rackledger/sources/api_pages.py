@@ -14,6 +14,7 @@ from rackledger.functions.documents import document_part, parse_document
 from rackledger.functions.payload import Fields, Naming, Shape, evaluated_once, only_paths, typed_fields
 from rackledger.functions.text import snake_case
 from rackledger.operators.latest import last_per_key
+from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.reshape import explode_members
 
 RUN = ["source_host", "fetched_at"]
@@ -148,3 +149,11 @@ def unreadable_pages(pages: DataFrame, *endpoints: Endpoint) -> DataFrame:
     """The pages of the ``endpoints`` that yield no list, whole and with their ``problem``."""
     own = pages.where(F.col("endpoint").isin([endpoint.name for endpoint in endpoints]))
     return classify_pages(own, *endpoints).where("problem IS NOT NULL").drop("record_count")
+
+
+def newest_good_run(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The endpoint's pages in each source's newest run that delivered its list, if only an empty one."""
+    own = pages.where(F.col("endpoint") == endpoint.name)
+    good = classify_pages(own, endpoint).where("problem IS NULL")
+    newest = good.groupBy("source_host").agg(F.max("fetched_at").alias("fetched_at"))
+    return own.join(broadcast_if_small(newest), RUN, "left_semi")

@@ -2,7 +2,15 @@ import json
 
 import pytest
 
-from rackledger.plans.facilities import assets, network, power_strips, register_audit, server_hardware, server_state
+from rackledger.plans.facilities import (
+    assets,
+    network,
+    power_strips,
+    rack_space,
+    register_audit,
+    server_hardware,
+    server_state,
+)
 from rackledger.sinks.database import Database
 from rackledger.sources.landing import Landing
 from tests.builders import at, monitor_poll, page, vm
@@ -246,3 +254,27 @@ def test_register_and_poll_pair_only_on_a_uuid_that_neither_repeats(spark, land)
         ("not_polled", 4, None, None),
         ("unregistered", None, "e", None),
     ]
+
+
+def test_racks_count_once_for_each_location_on_their_chain(spark, land):
+    def linked(number, **links):
+        return {"id": number, **{key: value if key == "u_height" else {"id": value} for key, value in links.items()}}
+
+    parents = {1: None, 2: 1, 3: 2, 4: 99, 5: 6, 6: 5}
+    racks = [(1, 3, 10), (2, 2, 1), (3, 5, None), (4, 99, 42)]
+    devices = [(1, 1, 1), (2, 1, 99), (3, 2, 1), (4, 3, 1), (5, None, 1)]
+    pages = [
+        page("netbox/locations", [linked(number, parent=parent) for number, parent in parents.items()]),
+        page("netbox/racks", [linked(1, location=4, u_height=99)], -60),
+        page("netbox/racks", [linked(number, location=place, u_height=height) for number, place, height in racks]),
+        page("netbox/devices", [linked(n, rack=rack, device_type=kind, location=4) for n, rack, kind in devices] * 2),
+        page("netbox/device_types", [linked(1, u_height=2.75)]),
+    ]
+    assert rows(rack_space.rack_space_rollup(spark, land(api_pages=pages)).drop("location_name")) == [
+        (1, 1, 1, 2, 3, 11, 5.5, 7.25, 1, 50),
+        (2, 2, 1, 2, 3, 11, 5.5, 7.25, 1, 50),
+        (3, 3, 1, 1, 2, 10, 2.75, 7.25, 0, 27.5),
+        (4, 1, 4, 0, 0, 0, 0, 0, 0, None),
+        (5, 2, 6, 1, 1, 0, 2.75, 0, 0, None),
+        (6, 2, 5, 1, 1, 0, 2.75, 0, 0, None),
+    ]

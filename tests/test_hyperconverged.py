@@ -1,4 +1,4 @@
-from rackledger.plans.hyperconverged import snapshots, usage
+from rackledger.plans.hyperconverged import protection, snapshots, usage
 from tests.builders import at, page
 from tests.support import rows
 
@@ -51,3 +51,36 @@ def test_pairs_are_stored_once_and_unscheduled_snapshots_per_run(spark, land, wa
         (None, at(1440), "EXPIRED", "", None, None),
         ("s", at(0), "AVAILABLE", "b, a", None, None),
     ]
+
+
+def test_protection_is_judged_by_the_newest_run_that_delivered_each_list(spark, land):
+    def snapshot(number, domain, *names, state="AVAILABLE", minute=None):
+        micros = 0 if minute is None else int(at(minute).timestamp()) * 10**6
+        own = {"snapshot_id": number, "protection_domain_name": domain, "snapshot_create_time_usecs": micros}
+        return own | {"state": state, "vms": [{"vm_name": name} for name in names]}
+
+    vms = [{"uuid": str(number), "vmName": name} for number, name in enumerate(["db", "db", "None", "web", None])]
+    taken = [
+        snapshot("1", "daily", "web"),
+        snapshot("1", "daily", "db", "db", None, minute=-60),
+        snapshot("2", "daily", "db", minute=1),
+        snapshot("1", "paused", "db", "None"),
+        snapshot("3", "daily", "web", state="EXPIRED"),
+    ]
+    schedules = [{"id": "a", "pd_name": "daily"}, {"id": "b", "pd_name": "paused", "suspended": "True"}]
+    pages = [
+        page("nutanix/vms", [{"uuid": "gone"}], -60),
+        page("nutanix/vms", vms),
+        page("nutanix/snapshots", taken, 5),
+        page("nutanix/snapshots", [], 10, http_status=503),
+        page("nutanix/schedules", schedules * 2, -60),
+        page("nutanix/schedules", None, 10),
+        page("nutanix/vms", vms[:1], source_host="wiped"),
+        *(page("nutanix/snapshots", listed, minute, source_host="wiped") for minute, listed in enumerate([taken, []])),
+    ]
+    assert rows(protection.hci_vm_protection_audit(spark, land(api_pages=pages)).drop("vm_name", "fetched_at")) == [
+        *(("source", uuid, 3, 1, at(1), -60, "protected") for uuid in "01"),
+        ("source", "2", 1, 0, None, None, "unscheduled"),
+        *(("source", uuid, 0, 0, None, None, "unprotected") for uuid in "34"),
+        ("wiped", "0", 0, 0, None, None, "unprotected"),
+    ]

@@ -1,6 +1,8 @@
 """The operators against brute-force versions, on input with hot keys."""
 
+import math
 from collections import Counter
+from fractions import Fraction
 from itertools import permutations
 from random import Random
 
@@ -11,10 +13,11 @@ from rackledger.operators import latest
 from rackledger.operators.hierarchy import with_trail
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.merge import new_rows, upsert
-from rackledger.operators.ordering import number_rows, top_k, with_greatest_before
+from rackledger.operators.ordering import number_rows, quantile_rows, top_k, with_greatest_before
 from rackledger.operators.reconcile import cross_check, key_coverage
 from rackledger.operators.reshape import flatten, union_tagged
 from rackledger.operators.skew import with_shard
+from rackledger.session import session_settings
 from tests.builders import at, frame
 from tests.support import rows
 
@@ -160,3 +163,12 @@ def test_key_coverage_counts_each_record_once(spark):
     records = frame(spark, "keys array<string>", [(["a", "b@x", "b@y"],), (["A", "b"],)])
     coverage = key_coverage(records, {"first": "a", "label": "b@*", "absent": "c"})
     assert rows(coverage) == [("absent", 0, 2, "MISSING"), ("first", 1, 2, "OK"), ("label", 1, 2, "OK")]
+
+
+@pytest.mark.parametrize("share", [Fraction(1, 1000), Fraction(95, 100), Fraction(1)])
+def test_quantiles_are_exact_when_a_group_spans_many_slices(spark, share):
+    values = [(None if number % 3 else number % 7, number * 37 % 101) for number in range(600)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows(quantile_rows(frame(spark, "key int, value int", values), ["key"], ["value"], share))
+    groups = {key: sorted(value for own, value in values if own == key) for key in (None, *range(7))}
+    assert found == [(key, len(own), own[math.ceil(share * len(own)) - 1]) for key, own in groups.items()]

@@ -1,9 +1,9 @@
 """Writing and reading the older text reports."""
 
-from rackledger.plans.virtualization import legacy_intake, legacy_reports
+from rackledger.plans.virtualization import legacy_backfill, legacy_intake, legacy_reports
 from rackledger.plans.virtualization.counters import CPU_USAGE
 from tests.builders import GB, at, host, scanned, series, site_file, vm
-from tests.support import exported_text, rows
+from tests.support import data_files, exported_text, rows
 
 
 def test_a_printed_vm_report_loads_back_and_links_to_its_vm(spark, land, warehouse):
@@ -12,9 +12,11 @@ def test_a_printed_vm_report_loads_back_and_links_to_its_vm(spark, land, warehou
         vm_polls=[vm("vm-1", 20, config=config, disk_usage={"committed": 3 * GB // 2})],
         perf_series=[series("vm-1", CPU_USAGE, [1250], 20), series("vm-1", "disk.read.average", [5], 20)],
         inventory_scans=[scanned("cl", "cluster", object_name="NORTH-1")],
+        host_polls=[host("host-1", 20, hardware={"uuid": "AB-1"})],
     )
     report = legacy_reports.legacy_vm_interval_report(spark, landing, warehouse.root, scanned_names=True)
     assert rows(report, "interval_start", "folder", "disk_avg") == [(at(0), "a/b", 0.0)]
+    assert "Number of CPUs: 2\nESXi System UUID: AB-1\n" in exported_text(warehouse, legacy_reports.VM_REPORT.name)
 
     land(landing, landed_files=[site_file("vm_report", exported_text(warehouse, legacy_reports.VM_REPORT.name))])
     loaded = legacy_intake.legacy_report_load(spark, landing)
@@ -41,3 +43,35 @@ def test_the_first_arrival_of_a_report_block_stays_and_incomplete_keys_never_cla
     result = legacy_intake.legacy_report_load(spark, land(landed_files=[late, early]), warehouse.root)
     assert rows(result, "num_cpus", "block_no") == [(2, 1), (3, 1), (5, 3)]
     assert rows(legacy_intake.REJECTED_BLOCKS.read(warehouse), "block_text") == [("Warning - no counters",)]
+
+
+def test_polls_fill_the_gaps_of_the_old_table_until_a_report_comes(spark, land, warehouse):
+    def report(clock, cpus, minute):
+        key = f"UUID: VirtualMachine-vm-1:uuid-vm-1\nTimestamp: 2025-07-01 {clock}"
+        return site_file("vm_report", f"VMName: reported\n{key}\nNumber of CPUs: {cpus}\n", minute)
+
+    def backfill(landing):
+        return rows(legacy_backfill.legacy_vm_table_backfill(spark, landing, warehouse.root).drop("legacy_uuid"))
+
+    renamed = {"name": "second poll", "instance_uuid": "uuid-vm-1"}
+    polls = land(
+        vm_polls=[vm("vm-1", 16), vm("vm-1", 29, config=renamed), vm("vm-1", 30), vm("vm-2", config={"name": "no id"})],
+        host_polls=[host("host-1", 16, host_name="esx", hardware={"uuid": "AB-1"})],
+        perf_series=[series("vm-1", CPU_USAGE, [1000], 16), series("vm-1", CPU_USAGE, [2000], 16, instance="0")],
+        landed_files=[report("02:45", 1, minute=50)],
+    )
+    gap = (at(15), "poll", None, "vm-1", None, None, 0.0)
+    filled = (at(0), "poll", "AB-1", "vm-1", "esx", None, 15.0)
+    assert backfill(polls) == [(at(-15), "report", None, "reported", None, 1, None), filled, gap]
+
+    reports = land(landed_files=[report("03:00", 3, minute=70), report("03:00", 4, minute=60), report("02:45", 2, 40)])
+    expected = [
+        (at(-15), "report", None, "reported", None, 2, None),
+        (at(0), "both", "AB-1", "reported", None, 4, None),
+    ]
+    assert backfill(reports) == expected
+    files = data_files(warehouse.path(legacy_backfill.LEGACY_VMS.name))
+    assert backfill(polls) == [*expected, gap]
+    assert data_files(warehouse.path(legacy_backfill.LEGACY_VMS.name)) == files
+    blocks = exported_text(warehouse, legacy_backfill.LEGACY_VM_BLOCKS.name)
+    assert blocks.count("ESXi System UUID: AB-1\n") == blocks.count("Timestamp: 2025-07-01 03:00\n") == 1

@@ -1,13 +1,13 @@
-"""Percentiles, forecasts and anomalies."""
+"""Percentiles, forecasts, anomalies and sizing."""
 
 from bisect import bisect_left, bisect_right
 from math import ceil, floor
 
 import pytest
 
-from rackledger.plans.virtualization import trends
+from rackledger.plans.virtualization import rightsizing, trends
 from rackledger.plans.virtualization.counters import CPU_USAGE
-from tests.builders import GB, at, datastore, host, series
+from tests.builders import GB, at, datastore, host, series, vm
 from tests.support import column, rows, run_sql
 
 
@@ -59,3 +59,26 @@ def test_later_polls_are_scored_against_stored_baselines(spark, land, warehouse)
         result = trends.vm_cpu_anomalies(spark, land(perf_series=earlier + recent), warehouse.root, train=train)
         assert rows(result) == [("vc", "vm-1", 3, 20.0, 10.0, 2, 1, at(75), 50.01)]
     assert column(trends.CPU_BASELINES.read(warehouse), "vm_moid", order_by="vm_moid") == ["vm-1"]
+
+
+def test_a_vm_needs_the_size_that_its_exact_percentile_would_fill(spark, land):
+    def sized(moid, minute, cpus, memory):
+        return vm(moid, minute, config={"num_cpu": cpus, "memory_size_mb": memory})
+
+    # Of 21 demands the 20th counts. It is 2.4 CPUs, and in doubles 0.8 * 3 / 0.8 would be just above 3.
+    usual = series("vm-1", CPU_USAGE, [100] * 19 + [None, 8000], -30)
+    landing = land(
+        vm_polls=[sized("vm-1", -30, 3, 0), sized("vm-1", 0, 8, 1000), sized("vm-new", 0, 2, None), vm("vm-gone", -30)],
+        perf_series=[
+            *[usual] * 2,
+            series("vm-1", CPU_USAGE, [9000], 0),
+            series("vm-1", CPU_USAGE, [9999], 0, instance="0"),
+            series("vm-1", CPU_USAGE, [9999], -15),
+            series("vm-1", "mem.usage.average", [9999], -30),
+            series("vm-1", "mem.usage.average", [-1, 9001], 0),
+        ],
+    )
+    assert rows(rightsizing.vm_rightsizing(spark, landing).drop("vcenter_uuid", "vm_name")) == [
+        ("vm-1", 8, 1000, 21, 2, 2.4, 900.1, 3, 1126, 5, -126),
+        ("vm-new", 2, None, 0, 0, *[None] * 6),
+    ]
