@@ -3,6 +3,7 @@
 Each is sent to the executors as the content of its file, and is loaded there once per Python worker.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,11 +12,15 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-_SPACE_MARK = "▁"
-_TEXTS_AT_ONCE = 1024
+from rackledger.llm.splitting import SPLIT_PATTERN
+
+_SPACE_MARK = "\u2581"
+# The rank encoder is four times as fast on words, but its pattern matcher gives up on very long runs.
+_LONGEST_WORD = 256
 
 
 @dataclass(frozen=True)
@@ -26,13 +31,7 @@ class ByteLevelTokenizer:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of a space followed by each text."""
-        ids, counts = [], [[0]]
-        for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            spaced = [f" {text}" for text in texts[first : first + _TEXTS_AT_ONCE]]
-            encoding = self._library.encode(spaced, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(encoding.word_ids, minlength=len(spaced)))
-        return pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(ids))
+        return _id_lists([self._ids(f" {text}") for text in texts])
 
     @cached_property
     def token_bytes(self) -> pa.BinaryArray:
@@ -48,6 +47,29 @@ class ByteLevelTokenizer:
         """Whether no token reaches from a word into the space after it."""
         return self._library.pre_tokenizer.use_regex
 
+    def _ids(self, text: str) -> list[int]:
+        if len(text) <= _LONGEST_WORD and self._rank_encoder:
+            return self._rank_encoder.encode_ordinary(text)
+        return self._library.encode(text, add_special_tokens=False).ids
+
+    @cached_property
+    def _rank_encoder(self) -> Encoding | None:
+        """An encoder that merges by the rank of the result, if that gives the same ids as the listed merges.
+
+        It does if the merges come in the order of their ids and each result encodes to itself: two neighbours that
+        spell a token have then grown as that token does alone, and so are its listed pair.
+        """
+        definition, model = json.loads(self._library.to_str()), self._library.model
+        if definition["normalizer"] or definition["model"]["type"] != "BPE" or not self.keeps_words_apart:
+            return None
+        entries = [*ByteLevel.alphabet(), *map("".join, definition["model"]["merges"])]
+        ids = [model.token_to_id(entry) for entry in entries]
+        is_fixed = all([token.id for token in model.tokenize(entry)] == [own] for entry, own in zip(entries, ids))
+        if model.ignore_merges or not is_fixed or ids[256:] != sorted(ids[256:]):
+            return None
+        ranks = dict(zip(self.token_bytes.take(ids).to_pylist(), ids))
+        return Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
     @cached_property
     def _library(self) -> Tokenizer:
         tokenizer = Tokenizer.from_buffer(self.content)
@@ -68,8 +90,7 @@ class PieceTokenizer:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of a space followed by each text; none for the empty text."""
-        ids = self._library.encode(list(texts), num_threads=1)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.fromiter(chain.from_iterable(ids), np.int32))
+        return _id_lists(self._library.encode(list(texts), num_threads=1))
 
     @cached_property
     def token_bytes(self) -> pa.BinaryArray:
@@ -90,3 +111,7 @@ class PieceTokenizer:
     @cached_property
     def _library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.content)
+
+
+def _id_lists(ids: list[list[int]]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]), np.fromiter(chain.from_iterable(ids), np.int32))

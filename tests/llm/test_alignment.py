@@ -1,3 +1,4 @@
+import json
 import random
 import re
 from collections import Counter, defaultdict
@@ -92,6 +93,16 @@ def test_aligning_word_by_word_equals_aligning_whole_texts(tokenizers, plain_gro
     assert found.to_pylist() == [spelled(plain_groups(text)) for text in texts]
 
 
+def test_merges_that_are_not_in_the_order_of_their_ids_are_followed(tokenizers):
+    usual, definition = tokenizers[0], json.loads(tokenizers[0].content)
+    definition["model"]["merges"].reverse()
+    content, words = json.dumps(definition), prose(1, 200).split()
+    library = Tokenizer.from_str(content)
+    expected = [library.encode(f" {word}").ids for word in words]
+    assert ByteLevelTokenizer(content.encode()).encode(words).to_pylist() == expected != usual.encode(words).to_pylist()
+    assert usual._rank_encoder is not None
+
+
 def test_the_sample_equals_a_plain_computation(spark, sample, plain_groups):
     assert bag(alignment_report(spark, str(sample))) == plain_report(sample_rows(sample), plain_groups)
 
