@@ -36,7 +36,7 @@ class Layout:
     fields: Sequence[str] = ("doc_id", "source", "lang", "n_chars", "text")
     group: str = "lang"
     arity: int = 2
-    block_levels: int = 10
+    block_levels: int = 7
 
     def __post_init__(self):
         if self.arity < 2 or self.block_levels < 1 or self.block_size > 2**16:
