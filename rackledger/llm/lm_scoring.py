@@ -26,6 +26,8 @@ from rackledger.llm.tasks import Columns, map_batches, map_partitions
 from rackledger.operators.skew import salted_join
 
 SMOOTHING = 0.5
+# Scoring holds a table of all pairs of units for each position of the context.
+MAX_UNITS = 4096
 
 _BATCH_BYTES = 4 * 2**20
 _ENDING_BYTES = 3
@@ -86,8 +88,8 @@ def train_language_model(
     their order or partitions. Only the network and the ``listed_tokens`` most frequent tokens are ever collected or
     broadcast. A repeated row counts each time. Without documents, every token is unknown.
     """
-    if own_units + endings > np.iinfo(_UNIT_TYPE).max:
-        raise ValueError("too many units")
+    if own_units + endings > MAX_UNITS:
+        raise ValueError(f"the network can have at most {MAX_UNITS} units")
     texts = keyed_texts(documents)
     vocabulary = staged(_token_counts(texts.select("text"), endings))
     frequent = heaviest_rows(vocabulary, F.col("count"), max(listed_tokens, own_units), "token")

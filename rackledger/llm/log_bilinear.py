@@ -5,6 +5,7 @@ prediction with the unit's target vector, plus its bias, plus its log frequency;
 """
 
 from dataclasses import dataclass
+from operator import getitem
 
 import numpy as np
 
@@ -16,8 +17,9 @@ _RUNS_PER_STEP = 32
 _NOISE_SAMPLES = 16
 _LEARNING_RATE = 0.2
 _INITIAL_SQUARES = 4.0
-_ROWS_AT_ONCE = 1024
-_SAFE_EXPONENT = 60
+_ROWS_AT_ONCE = 512
+# The largest exponent at which each precision can still add up the powers of all units.
+_SAFE_EXPONENTS = {np.float32: 75, np.float64: 690}
 
 
 @dataclass
@@ -46,25 +48,13 @@ class LogBilinearModel:
     def log_probabilities(self, stream: np.ndarray) -> np.ndarray:
         """The natural log probability of each unit of a stream but ``START``, normalized over all units."""
         vectors, positions, targets, biases = self._parts(self.state[0])
-        # The constant part of the scores rides along in the matrix product as one more dimension.
-        outputs = np.vstack([targets.T, biases + np.log(self.frequencies)]).astype(np.float32)
-        predictions = np.ones((_ROWS_AT_ONCE, self.dimensions + 1), np.float32)
-        positions = _repeated(positions, _ROWS_AT_ONCE)
-        buffer, ones = np.empty((_ROWS_AT_ONCE, len(biases)), np.float32), np.ones(len(biases), np.float32)
-        result = np.empty(len(stream) - self.context)
-        for first in range(0, len(result), _ROWS_AT_ONCE):
-            units = stream[first : first + _ROWS_AT_ONCE + self.context]
-            rows = len(units) - self.context
-            predictions[:rows, :-1] = _predict(vectors.take(units, axis=0), positions[:, :rows])
-            scores = np.matmul(predictions[:rows], outputs, out=buffer[:rows])
-            own = scores[np.arange(rows), units[self.context :]]
-            # Training leaves the scores close to log probabilities, so they rarely need the slow, safe sum.
-            with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
-                normalizers = np.log(np.exp(scores, out=scores) @ ones)
-            if not (np.abs(normalizers) < _SAFE_EXPONENT).all():
-                normalizers = np.logaddexp.reduce(predictions[:rows] @ outputs, axis=1)
-            result[first : first + rows] = own - normalizers
-        return result[stream[self.context :] != START]
+        # A score is a sum over the context, so one matrix product per position gives every term that can occur.
+        terms = (vectors * positions[:, None]) @ targets.T
+        terms[0] += biases + np.log(self.frequencies)
+        places = np.flatnonzero(stream != START)
+        contexts = stream[places + np.arange(-self.context, 0)[:, None]] % len(vectors)
+        scores = sum(table[units, stream[places]].astype(float) for table, units in zip(terms, contexts))
+        return scores - _log_normalizers(terms, contexts)
 
     def train(self, stream: np.ndarray, random: np.random.Generator) -> None:
         """Take Adagrad steps that use each token of a stream once, in short runs of shuffled order."""
@@ -120,6 +110,26 @@ class LogBilinearModel:
         return rows[: units + 1], rows[units + 1 : -units], rows[-units:], flat[-units:]
 
 
+def _log_normalizers(terms: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """For each context, the log of the summed exponentials of all scores.
+
+    The exponential of a sum is the product of those of its terms, which are taken once. That needs no exponential per
+    token and unit, unless the weights are so large that a product could overflow.
+    """
+    largest = np.abs(terms).max(axis=(1, 2)).sum()
+    precision = next((kind for kind, limit in _SAFE_EXPONENTS.items() if largest < limit), None)
+    batches = np.split(contexts, range(_ROWS_AT_ONCE, contexts.shape[1], _ROWS_AT_ONCE), axis=1)
+    if precision is None:
+        return np.concatenate([np.logaddexp.reduce(sum(map(getitem, terms, batch)), axis=1) for batch in batches])
+    (first, *others), ones, sums = np.exp(terms, dtype=precision), np.ones(terms.shape[2], precision), []
+    for batch in batches:
+        powers = first.take(batch[0], axis=0)
+        for factors, units in zip(others, batch[1:]):
+            powers *= factors.take(units, axis=0)
+        sums.append(powers @ ones)
+    return np.log(np.concatenate(sums))
+
+
 def _repeated(positions: np.ndarray, length: int) -> np.ndarray:
     """The position weights once for each of ``length`` tokens, which multiplies faster than broadcasting short rows."""
     return positions[:, None].repeat(length, axis=1)

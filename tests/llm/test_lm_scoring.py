@@ -47,7 +47,7 @@ def plain_scores(network: LogBilinearModel, context) -> np.ndarray:
     return targets @ (vectors[list(context)] * positions).sum(axis=0) + biases + np.log(network.frequencies)
 
 
-@pytest.mark.parametrize(("scale", "tolerance"), [(1, 1e-5), (10, 1e-2)], ids=["usual", "overflowing"])
+@pytest.mark.parametrize(("scale", "tolerance"), [(1, 1e-5), (3, 1e-5), (10, 1e-2)], ids=["usual", "large", "huge"])
 def test_log_probabilities_are_a_softmax_and_texts_do_not_see_each_other(scale, tolerance):
     network, texts = random_network(), [[2, 0, 3] * 600, [1], [3, 3]]
     network.state *= scale
