@@ -10,9 +10,10 @@ Every value then keeps its kind and its digits down to the leaf, which gives the
 """
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,17 +25,20 @@ from rackledger.functions.text import or_else, stripped
 # finds the mark in second place only if the text was exactly one value.
 _END_MARK = "end of landed text"
 _MISFIT = "not an object"
-_UNLIMITED = 2**31 - 1
-_STRICT_OPTIONS = (
-    f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{_MISFIT}', "
-    f"'maxStringLen', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}', 'maxNestingDepth', '{_UNLIMITED}')"
-)
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _MISFIT,
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
 
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_CHARACTERS}"'
 # Each is the pattern and the replacement for ``regexp_replace``.
 _TAGGING = rf"""r'"({_CHARACTERS})"|(-?\d[\d.eE+-]*+)', '"$2:$1"'"""
-_UNTAGGING = rf"""r'("):({_CHARACTERS}")|"([^:]++):"|:\z', '$1$2$3'"""
+_UNTAGGING = rf"""r'("):({_CHARACTERS}")|[\[,]"!([^"]*+)"[,\]]|"([^:]++):"|:\z', '$1$2$3$4'"""
+# No shape reaches this deep, and Spark can copy no member that is nested over a thousand times.
+_FLAT_BELOW = 100
 
 # One element of an array, if its brackets are nested no deeper than a pattern can spell out.
 _SHALLOW = 4
@@ -44,12 +48,25 @@ _SHALLOW_ELEMENT = rf'\G(?:^\s*+\[|,)\s*+({_NESTED}|{_STRING}|[^\s",\[\]{{}}]++)
 
 def parse_document(text: str) -> Column:
     """Parse the strict JSON in a column once, for any number of ``document_part`` lookups."""
-    wrapped = f"""concat('[', {text}, ',"{_END_MARK}"]')"""
-    is_whole = rf"{text} RLIKE r'^\s*[\[{{]' AND get({_from_json(wrapped, 'array<string>')}, 1) = '{_END_MARK}'"
-    parts = f"""named_struct(
-        'parsed', IF(try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}', parsed, NULL),
-        'tagged', IF(parsed IS NULL AND {is_whole}, regexp_replace({text}, {_TAGGING}), NULL))"""
-    return F.expr(_let("parsed", f"try_parse_json({wrapped})", parts))
+    return _parser(text, SparkContext.getOrCreate().applicationId)
+
+
+@cache
+def _parser(text: str, _application: str) -> Column:
+    """Building this takes some hundred calls into the JVM, so it is done once per application."""
+    # The parser checks a member that it skips, at any depth. That the text is no more than one is checked once tagged.
+    as_member = _text_members(f"""concat('{{"skipped": ', {text}, ', "{_END_MARK}": 1}}')""", [_END_MARK])
+    is_valid = F.expr(rf"{text} RLIKE r'^\s*[\[{{]' AND {as_member}.`{_END_MARK}` IS NOT NULL")
+    tagged = once(
+        F.expr(f"regexp_replace({text}, {_TAGGING})"),
+        lambda whole: F.coalesce(_if_one_value(whole), _if_one_value(_with_flat_depths(whole))),
+    )
+
+    def parts(parsed: Column) -> Column:
+        whole = F.when(F.try_variant_get(parsed, "$[1]", "string") == _END_MARK, parsed)
+        return F.struct(whole.alias("parsed"), F.when(parsed.isNull() & is_valid, tagged).alias("tagged"))
+
+    return once(F.try_parse_json(_with_end_mark(F.col(text))), parts)
 
 
 def document_part(document: str, path: str, shape: Shape) -> Column:
@@ -73,6 +90,33 @@ def element_texts(text: str, count: Column) -> Column:
     return once(shallow, lambda found: F.when(F.size(found) == count, found).otherwise(_elements_of_any_depth(text)))
 
 
+def _with_end_mark(json: Column) -> Column:
+    return F.concat(F.lit("["), json, F.lit(f',"{_END_MARK}"]'))
+
+
+def _if_one_value(json: Column) -> Column:
+    pair = F.from_json(_with_end_mark(json), "array<string>", _STRICT_OPTIONS)
+    return once(pair, lambda texts: F.when(F.get(texts, 1) == _END_MARK, texts[0]))
+
+
+def _with_flat_depths(tagged: Column) -> Column:
+    """Make each value below ``_FLAT_BELOW`` levels a flat list: its strings, and all between them as ``"!..."``."""
+
+    def step(piece: Column) -> Column:
+        return F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0)
+
+    def flat(piece: Column, depth: Column) -> Column:
+        return (
+            F.when((depth == _FLAT_BELOW + 1) & (step(piece) > 0), F.concat(F.lit('["!'), piece))
+            .when((depth == _FLAT_BELOW) & (step(piece) < 0), F.concat(piece, F.lit('"]')))
+            .when(depth > _FLAT_BELOW, F.regexp_replace(F.translate(piece, "\t\n\r", ""), _STRING, '",$0,"!'))
+            .otherwise(piece)
+        )
+
+    cut = F.regexp_extract_all(tagged, F.lit(rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'), 0)
+    return once(cut, lambda pieces: F.array_join(F.zip_with(pieces, running(F.transform(pieces, step), add), flat), ""))
+
+
 def _elements_of_any_depth(text: str) -> Column:
     """Cut an array at all its commas, and join the pieces again up to each one at which the brackets are balanced."""
 
@@ -124,7 +168,8 @@ def _text_members(text: str, keys: Iterable[str]) -> str:
 
 
 def _from_json(text: str, spark_type: str) -> str:
-    return f"from_json({text}, '{spark_type}', {_STRICT_OPTIONS})"
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT_OPTIONS.items())
+    return f"from_json({text}, '{spark_type}', map({options}))"
 
 
 def _let(name: str, value: str, body: str) -> str:

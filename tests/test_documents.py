@@ -80,6 +80,19 @@ def test_the_size_of_a_page_changes_neither_kinds_nor_digits(spark, land, paddin
     assert column(classify_pages(pages, itsm.USERS), "record_count", "page_id") == [0, None, 1]
 
 
+def test_no_depth_is_too_great_and_nothing_but_one_valid_value_passes(spark):
+    deep = '[{"!\\"":' * 3000 + '[true,\n1.50,"],[",{}]' + "}]" * 3000
+    valid = [f'{{"a": 7, "b": {deep}}}', f'{{"a": 0, "a": 7, "b": [{deep},{deep}]}}']
+    changes = [("true", "tru"), ("1.50", "01"), ("{}", "{1: 2}"), ("{}", "{]")]
+    broken = [valid[0].replace(*change) for change in changes] + ['{"a": 7, "a": 7, 1: 2}']
+    broken += [start + end for start in (valid[0], '{"a": 7, "a": 7}') for end in (', "b": 1', ", 1", "}", "]", " x")]
+    table = frame(spark, "no int, body string", list(enumerate(valid + broken)))
+    part = document_part("document", "", {"a": TEXT, "b": TEXT})
+    found = column(table.withColumn("document", parse_document("body")).withColumn("part", part), "part", "no")
+    compact = deep.replace("\n", "")
+    assert found == [{"a": "7", "b": compact}, {"a": "7", "b": f"[{compact},{compact}]"}, *[None] * len(broken)]
+
+
 def test_the_elements_of_an_array_keep_their_exact_text_at_any_depth(spark):
     generator = random.Random(2)
     arrays = [[random_json(generator, 3) for _ in range(size % 6)] for size in range(300)]
