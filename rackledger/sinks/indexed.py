@@ -74,6 +74,10 @@ class PollIndex(PartedTable):
         index = days.agg(*(reduce(self.time).alias(name) for name, reduce in times.items()))
         parts.publish(index, F.expr("left(day, length(day) - 3)"), dropped=months)
 
+    def polls(self, warehouse: Warehouse) -> DataFrame:
+        """One row per source and poll."""
+        return self.read(warehouse).select(*self.source, F.explode("polls").alias(self.time))
+
     def newest(self, warehouse: Warehouse, scope: Sequence[str]) -> DataFrame:
         """The newest poll for each value of ``scope``, which is the source, a part of it or nothing."""
         return self.read(warehouse).groupBy(*scope).agg(F.max("last_poll").alias(self.time))

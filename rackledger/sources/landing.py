@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from rackledger.folders import exists
 from rackledger.operators.latest import latest_snapshot, rows_at
-from rackledger.sinks.indexed import poll_index
+from rackledger.sinks.indexed import PollIndex, poll_index
 from rackledger.sinks.tables import SeriesTable, open_table, stored_series
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.sources.raw_files import RAW_LAYOUTS, RAW_SCHEMA, RawLayout
@@ -125,12 +125,16 @@ class Landing:
 
     def newest(self, name: str, scope: Sequence[str] = ("vcenter_uuid",)) -> DataFrame:
         """The rows of an input in the newest poll of each source. A warehouse looks that up in its index of polls."""
-        if (table := self._stored_series(name)) and not (self.landed_from or self.landed_before):
-            index = poll_index(name, scope, table.time)
-            if index.exists(self._warehouse):
-                return self.at(name, index.newest(self._warehouse, scope))
+        if index := self._poll_index(name, scope):
+            return self.at(name, index.newest(self._warehouse, scope))
         return latest_snapshot(self.table(name), scope)
 
+    def polls(self, name: str, source: Sequence[str]) -> DataFrame:
+        """The distinct polls of an input, by ``source`` and time. A warehouse takes them from its index."""
+        if index := self._poll_index(name, source):
+            return index.polls(self._warehouse)
+        return self.table(name).select(*source, "collection_timestamp").distinct()
+
     def at(self, name: str, moments: DataFrame) -> DataFrame:
         """The ``rows_at`` some distinct moments of an input. Of a warehouse, only their days are opened."""
         if table := self._stored_series(name):
@@ -166,6 +170,12 @@ class Landing:
     def _stored_series(self, name: str) -> SeriesTable | None:
         return None if self._is_landed(name) else stored_series(self._warehouse, name)
 
+    def _poll_index(self, name: str, source: Sequence[str]) -> PollIndex | None:
+        if self.landed_from or self.landed_before or not (table := self._stored_series(name)):
+            return None
+        index = poll_index(name, source, table.time)
+        return index if index.exists(self._warehouse) else None
+
     def _as_landed(self, name: str, stored: DataFrame) -> DataFrame:
         return self._due(stored.select(StructType.fromDDL(SCHEMAS[name]).names))
 

@@ -6,11 +6,18 @@ import pyarrow.parquet as pq
 
 from rackledger.jobs import sql_definition
 from rackledger.plans.virtualization.changes import VERSIONS, vm_change_history
+from rackledger.plans.virtualization.collection import host_collection_load, vm_collection_load
+from rackledger.plans.virtualization.completeness import poll_completeness
 from rackledger.plans.virtualization.counters import CPU_USAGE
-from rackledger.plans.virtualization.deliveries import CURRENT_ENTITIES, SERIES_STATISTICS, warehouse_delivery_cycle
+from rackledger.plans.virtualization.deliveries import (
+    CURRENT_ENTITIES,
+    POLLED,
+    SERIES_STATISTICS,
+    warehouse_delivery_cycle,
+)
 from rackledger.plans.virtualization.health import host_health_status
 from rackledger.plans.virtualization.rankings import top_vms_by_memory
-from rackledger.sources.landing import Landing
+from rackledger.sources.landing import SCHEMAS, Landing
 from tests.builders import at, host, scanned, series, vm
 from tests.support import assert_same_rows, corrupt, rows, run_sql, stopping
 
@@ -62,6 +69,34 @@ def test_reports_run_on_the_warehouse_as_on_the_landing_area(spark, warehouse, t
     assert_same_rows(view, run_sql(sql_definition(warehouse_delivery_cycle), landing))
     for report in (host_health_status, top_vms_by_memory):
         assert_same_rows(report(spark, warehouse.root), report(spark, landing))
+    for table in POLLED:
+        corrupt(warehouse.path(table.name))
+    assert_same_rows(poll_completeness(spark, warehouse.root), run_sql(sql_definition(poll_completeness), landing))
+
+
+def test_a_poll_is_complete_with_hosts_vms_and_counters(spark, land):
+    landing = land(
+        host_polls=[host("host-1", minute) for minute in (-30, -15, -15, 15)],
+        vm_polls=[vm("vm-1", -15), vm("vm-1", 15)],
+        perf_series=[series("vm-1", CPU_USAGE, [], -15)],
+    )
+    assert rows(poll_completeness(spark, landing).drop("vcenter_uuid")) == [
+        (at(-30), True, False, False, None, None),
+        (at(-15), True, True, True, 15, at(-15)),
+        (at(15), True, True, False, 30, at(-15)),
+    ]
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("load", [vm_collection_load, host_collection_load])
+def test_the_series_of_the_sample_may_come_in_any_two_halves(spark, land, warehouse, test_data, load):
+    source = test_data / "sf0.001"
+    tables = {name: pq.read_table(source / f"{name}.parquet").to_pylist() for name in SCHEMAS}
+    all_series = tables.pop("perf_series")
+    Random(1).shuffle(all_series)
+    for half in (all_series[::2], all_series[1::2]):
+        result = load(spark, land(perf_series=half, **tables), warehouse.root)
+    assert_same_rows(result, run_sql(sql_definition(load), source))
 
 
 def test_versions_carry_unreported_values_and_start_at_every_change(spark, land):
