@@ -1,5 +1,7 @@
 """Intermediate tables in the shared scratch folder."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rackledger.session import scratch_folder, session_settings
@@ -13,11 +15,20 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
 
     Unlike a checkpoint, the table can be read by column and counted without a scan.
     """
-    spark = rows.sparkSession
-    folder = _session_folder(spark)
-    with session_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, _session_folder(rows.sparkSession), *partition_by)
+
+
+def staged_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the ``staged`` result of the one before it, which is removed once it has been used."""
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = _session_folder(spark)
+        rows = _written(step(rows), folder)
+        if previous:
+            file_system, path = _resolve(spark, previous)
+            file_system.delete(path, True)
+        previous = folder
+    return rows
 
 
 def staged_file(spark: SparkSession, name: str, content: bytes) -> str:
@@ -32,6 +43,12 @@ def staged_file(spark: SparkSession, name: str, content: bytes) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def _written(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _session_folder(spark: SparkSession) -> str:
     """A new scratch folder, which is removed when the application ends."""
     folder = scratch_folder(spark, "corpus")

@@ -5,10 +5,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rackledger.folders import exists
 from rackledger.llm import text
 from rackledger.llm.components import connected_components
 from rackledger.llm.heaviest import heaviest_rows
-from rackledger.llm.staging import staged
+from rackledger.llm.staging import staged, staged_in_turn
 from rackledger.llm.tasks import bounded_batches
 from rackledger.session import scratch_root
 from tests.llm.support import bag, prose
@@ -39,6 +40,17 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert table.count() == 3
 
 
+def test_a_chain_of_steps_keeps_its_input_and_its_last_result_only(spark):
+    inputs = []
+
+    def step(rows):
+        inputs.append(rows.inputFiles()[0])
+        return rows.selectExpr("id + 1 AS id")
+
+    assert bag(staged_in_turn(staged(spark.range(1)), [step] * 3)) == Counter([(3,)])
+    assert [exists(spark, file) for file in inputs] == [True, False, False]
+
+
 @pytest.mark.parametrize("limit", [1, 7, 500])
 def test_the_heaviest_rows_are_those_of_a_full_sort(spark, limit):
     table = spark.range(200).withColumn("count", F.col("id") % 50 + 1000)
