@@ -7,6 +7,7 @@ kept, and all but the last return their input rows unchanged.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from rackledger.llm.exact_dedup import drop_exact_duplicates
 from rackledger.llm.language_id import drop_rejected, train_identifier
 from rackledger.llm.queries import LANGUAGE_ID_FOLD
 from rackledger.llm.simhash import drop_near_duplicates
-from rackledger.llm.staging import staged
+from rackledger.llm.staging import staged_in_turn
 from rackledger.session import build_session
 
 
@@ -84,12 +85,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a corpus folder. Each stage reads the last one's rows from Parquet."""
-    docs = read_table(spark, sf_dir)
-    *filters, (_, last_stage) = STAGES
-    for _, stage in filters:
-        docs = staged(stage(spark, docs, sf_dir))
-    return last_stage(spark, docs, sf_dir)
+    """Apply all stages to the documents of a corpus folder. Each stage reads the last one's rows from Parquet.
+
+    At most two of these copies of the corpus exist at a time.
+    """
+    *filters, last_stage = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return last_stage(staged_in_turn(read_table(spark, sf_dir), filters))
 
 
 def main() -> None:
