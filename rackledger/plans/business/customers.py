@@ -115,7 +115,7 @@ def customer_alias_merge(
     known = _known_aliases(landing.table("customer_aliases"), ALIASES.read_if_present(warehouse))
     merged = warehouse.write(ALIASES, merge_aliases(known, active_accounts(pages), labelled_vms(pages), as_of))
     unmatched = F.expr("alias_source = 'auto' AND vm_customer_label IS NULL")
-    warehouse.write(UNMATCHED_ALIASES, merged.where(unmatched).orderBy("crm_account_name", "crm_accountid"))
+    warehouse.store(UNMATCHED_ALIASES, merged.where(unmatched).orderBy("crm_account_name", "crm_accountid"))
     return merged.withColumn("unmatched", unmatched)
 
 

@@ -172,7 +172,7 @@ def network_interface_load(spark: SparkSession, landing_dir: str, warehouse_dir:
 def active_monitor_item_export(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export the enabled, supported items of monitored network hosts as labelled text blocks."""
     items = active_items(Landing(spark, landing_dir).table("monitor_polls"))
-    Warehouse(spark, warehouse_dir).write(ACTIVE_ITEMS, items)
+    Warehouse(spark, warehouse_dir).store(ACTIVE_ITEMS, items)
     return items.select(
         *MONITOR_POLL,
         "item_no",

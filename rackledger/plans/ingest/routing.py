@@ -79,13 +79,11 @@ def rejects(validated: DataFrame) -> DataFrame:
     return validated.where("reason IS NOT NULL").select(*ORIGIN, "data_type", "record_id", "reason", "raw_text")
 
 
-def load_batches(warehouse: Warehouse, files: DataFrame, routes: Routes) -> dict[str, DataFrame]:
-    """Load batch files and return the routes' tables by data type. What is not loaded goes into the quarantine."""
+def load_batches(warehouse: Warehouse, files: DataFrame, routes: Routes) -> None:
+    """Load batch files into the routes' tables. What is not loaded goes into the quarantine."""
     validated = validate(batch_records(files), routes)
-    batches = routed(validated, routes)
     with cached(validated):
-        stored = warehouse.load({**batches, QUARANTINE: rejects(validated)})
-    return {table.name: stored[table] for table in batches}
+        warehouse.load({**routed(validated, routes), QUARANTINE: rejects(validated)})
 
 
 def replay_quarantine(warehouse: Warehouse, routes: Routes) -> DataFrame:
@@ -115,7 +113,9 @@ def collector_batch_load(
 
     Returns the stored rows of all routes with their main fields.
     """
-    tables = load_batches(Warehouse(spark, warehouse_dir), Landing(spark, landing_dir).files("batch"), routes)
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_batches(warehouse, Landing(spark, landing_dir).files("batch"), routes)
+    tables = {data_type: route_table(data_type, kind).read(warehouse) for data_type, kind in routes.items()}
     never = F.lit(None).cast("timestamp").alias("first_observed")
     columns = [*READING, "name", "status", "used_storage_mb", "memory_mb"]
     return union_tagged(

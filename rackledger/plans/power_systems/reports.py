@@ -25,13 +25,15 @@ _TRAFFIC = {
     "disk_wbytes": ("storage", "writeBytes"),
 }
 _VIOS_TRAFFIC = {f"vios_{name.replace('disk', 'fc')}": source for name, source in _TRAFFIC.items()}
+# Processor units that not every console sends.
+_FURTHER_UNITS = {"cpu_avail": "availableProcUnits", "cpu_conf": "configurableProcUnits"}
 
 SERVER_REPORT = CsvExport(
     "hmc_server_report",
     compression="gzip",
     apart_by=["server_name"],
     decimals={
-        **dict.fromkeys(["cpu_total", "cpu_used", "firmware_cpu", "vios_cpu_used"], 2),
+        **dict.fromkeys(["cpu_total", "cpu_used", *_FURTHER_UNITS, "firmware_cpu", "vios_cpu_used"], 2),
         **dict.fromkeys(["vios_mem_used", *_VIOS_TRAFFIC], 1),
         "mem_avail": 0,
     },
@@ -82,6 +84,7 @@ def server_totals(pages: DataFrame, error_budget: int) -> DataFrame:
         "sample_time",
         F.col("serverUtil.processor.totalProcUnits").alias("cpu_total"),
         F.col("serverUtil.processor.utilizedProcUnits").alias("cpu_used"),
+        *(F.col(f"serverUtil.processor.{key}").alias(name) for name, key in _FURTHER_UNITS.items()),
         F.col("serverUtil.memory.availableMem").alias("mem_avail"),
         F.col("systemFirmwareUtil.utilizedProcUnits").alias("firmware_cpu"),
         over_vios("viosUtil.memory.utilizedMem").alias("vios_mem_used"),
@@ -125,10 +128,13 @@ def lpar_totals(pages: DataFrame, error_budget: int) -> DataFrame:
 def hmc_server_report(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, error_budget: int = 2
 ) -> DataFrame:
-    """Report server CPU and memory with sums over all its VIOS, per sample, as one compressed CSV per server."""
+    """Report server CPU and memory with sums over all its VIOS, per sample, as one compressed CSV per server.
+
+    The files also have the available and the configurable processor units, which the returned rows leave out.
+    """
     totals = checkpointed(server_totals(Landing(spark, landing_dir).table("api_pages"), error_budget))
-    Warehouse(spark, warehouse_dir).write(SERVER_REPORT, totals)
-    return totals
+    Warehouse(spark, warehouse_dir).store(SERVER_REPORT, totals)
+    return totals.drop(*_FURTHER_UNITS)
 
 
 @job
@@ -137,7 +143,7 @@ def hmc_lpar_report(
 ) -> DataFrame:
     """Report CPU, memory, network and disk totals per sample, as one compressed CSV per LPAR."""
     totals = checkpointed(lpar_totals(Landing(spark, landing_dir).table("api_pages"), error_budget))
-    Warehouse(spark, warehouse_dir).write(LPAR_REPORT, totals)
+    Warehouse(spark, warehouse_dir).store(LPAR_REPORT, totals)
     return totals
 
 

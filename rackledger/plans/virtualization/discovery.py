@@ -120,7 +120,7 @@ def inventory_discovery_upsert(spark: SparkSession, landing_dir: str, warehouse_
     scans = unmerged_scans(warehouse, scans)
     inventory = warehouse.write(INVENTORY, recorded_components(scans))
     # Scans are listed last, so a run that stops in between merges them once more instead of losing them.
-    warehouse.write(MERGED_SCANS, scan_digests(scans))
+    warehouse.store(MERGED_SCANS, scan_digests(scans))
     return inventory.drop("scanned_at", "status_detail")
 
 

@@ -208,7 +208,7 @@ def refresh_views(warehouse: Warehouse, views: Mapping[str, Callable[[], DataFra
     releases = warehouse.versions(_RELEASES)
     releases.commit(releases.upcoming(), json.dumps(current))
     entries = pa.Table.from_pylist([{name: getattr(outcome, name) for name in _LOG_COLUMNS} for outcome in refreshes])
-    warehouse.write(REFRESH_LOG, warehouse.spark.createDataFrame(entries).coalesce(1))
+    warehouse.store(REFRESH_LOG, warehouse.spark.createDataFrame(entries).coalesce(1))
     return refreshes
 
 

@@ -210,7 +210,7 @@ def _publish(warehouse: Warehouse, report: BlockExport, rows: DataFrame, columns
     times = {"printed_time": wall_clock("interval_start", zone), "printed_boot_time": wall_clock("boot_time", zone)}
     figures = rows.withColumns(times).select(*dict.fromkeys([*columns, *report.labels.values()]))
     stored = warehouse.write(SnapshotTable(f"{report.name}_figures"), figures)
-    warehouse.write(report, stored)
+    warehouse.store(report, stored)
     return stored.select(columns)
 
 

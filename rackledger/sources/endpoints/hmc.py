@@ -69,7 +69,7 @@ SERVERS = _endpoint(
     {
         "systemFirmwareUtil": _metrics("utilizedProcUnits", "assignedMem"),
         "serverUtil": {
-            "processor": _metrics("totalProcUnits", "utilizedProcUnits"),
+            "processor": _metrics("totalProcUnits", "utilizedProcUnits", "availableProcUnits", "configurableProcUnits"),
             "memory": _metrics("totalMem", "availableMem"),
             "sharedProcessorPool": [{"id": INT, "name": TEXT, **_metrics("utilizedProcUnits")}],
         },

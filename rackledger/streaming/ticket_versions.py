@@ -25,7 +25,7 @@ TICKET_VERSIONS = SeriesTable("itsm_incident_versions", VERSION, "last_updated",
 
 def load_versions(warehouse: Warehouse, incidents: DataFrame) -> None:
     """Append the first arrival of each version, unless the table has it from the same or an earlier arrival."""
-    warehouse.write(TICKET_VERSIONS, first_per_key(incidents.select(*COLUMNS, *ARRIVAL), VERSION, ARRIVAL))
+    warehouse.store(TICKET_VERSIONS, first_per_key(incidents.select(*COLUMNS, *ARRIVAL), VERSION, ARRIVAL))
 
 
 @job

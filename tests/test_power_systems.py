@@ -1,3 +1,5 @@
+import csv
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -44,6 +46,14 @@ def test_server_totals_add_up_every_adapter_of_every_vios(spark, land):
     assert rows(result, *result.columns[-6:]) == [(200.0, 0.5, 30.0, 8.0, 4444.0, 0.0)]
 
 
+def test_the_server_files_have_the_available_and_configurable_units(spark, land, warehouse):
+    server = {"processor": {"availableProcUnits": [1.5], "configurableProcUnits": ["8"]}}
+    pages = [page("hmc/server", [sample(serverUtil=server, viosUtil=[])], header=FRAME)]
+    reports.hmc_server_report(spark, land(api_pages=pages), warehouse.root)
+    (line,) = csv.DictReader(exported_text(warehouse, reports.SERVER_REPORT.name, "*/part-*.gz").splitlines())
+    assert (line["cpu_avail"], line["cpu_conf"]) == ("1.50", "8.00")
+
+
 def test_rare_measurements_are_exported_but_not_returned(spark, land, warehouse):
     server = {"memory": {"totalMem": [8]}, "physicalProcessorPool": {"assignedProcUnits": [2]}}
     landing = land(api_pages=[page("hmc/server", [sample(serverUtil=server)], header=FRAME)])

@@ -3,6 +3,7 @@
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
 from rackledger.jobs import sql_definition
 from rackledger.plans.virtualization.changes import VERSIONS, vm_change_history
