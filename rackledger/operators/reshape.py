@@ -12,7 +12,7 @@ from rackledger.functions import ColumnOrName
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
-    return spark.range(0).drop("id").to(schema.toNullable()).limit(0)
+    return spark.range(0).drop("id").to(schema.toNullable()).where("false")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -153,12 +153,15 @@ def dashboard_serving_cycle(
 ) -> DataFrame:
     """Refresh the latest-state views, and answer dashboard panels from what was published.
 
-    There is one refresh from the rows that had landed before each of the ``cuts``, and a last one from all rows.
-    Returns the rows of the chosen ``panels`` after each, with null in the columns that a panel does not have.
+    There is one refresh from the rows that had landed before each of the ``cuts``, and a last one from all rows. Unlike
+    ``latest_views_refresh`` it carries nothing over from earlier runs, so give it the whole history, such as a
+    warehouse of all deliveries. Returns the rows of the chosen ``panels`` after each refresh, with null in the columns
+    that a panel does not have.
     """
     warehouse, answers = Warehouse(spark, warehouse_dir), []
     for number, delivery in enumerate(Landing(spark, landing_dir).deliveries(cuts), 1):
-        refresh_views(warehouse, LatestState(replace(delivery, landed_from=None), warehouse).views())
+        state = LatestState(replace(delivery, landed_from=None), Warehouse(spark))
+        refresh_views(warehouse, state.views())
         views = PublishedViews(warehouse)
         answered = union_tagged({panel: answer_panel(views, panel, names) for panel in panels}, "panel")
         answers.append(answered.select(F.lit(number).alias("refresh_no"), "*"))
