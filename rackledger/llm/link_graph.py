@@ -4,6 +4,8 @@ Trust follows the links away from trusted hosts (Gyöngyi, Garcia-Molina and Ped
 them, to the hosts that link to blocked ones (Krishnan and Raj, 2006).
 """
 
+import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,36 +13,43 @@ from pyspark.sql import functions as F
 
 from rackledger.llm.joins import lookup_join
 from rackledger.llm.staging import staged
+from rackledger.session import cached
 
 SIGNALS = ("trust", "distrust")
+# The hosts that one host passes its score on to are listed in *fans* of about this size, so a hub has many.
+FAN_SIZE = 1000
 
 # Both signals spread at once, each over its own copy of the graph.
 _NODE = ["signal", "host"]
+_FAN = [*_NODE, "fan"]
 
 
 def host_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The ``trust`` and ``distrust`` of each ``host`` that has any, given those of the ``seeds``.
 
     ``links`` has a ``source`` and a ``target`` host. A link counts once however often it is listed, and not at all if
-    it stays on its host or has a null end. The weights of a repeated seed add up, and null weights are 0.
+    it stays on its host or has a null end. The weights of a repeated seed add up, and null weights are 0. Without
+    links, the seeds keep their weights.
 
     A host's score is its own weight plus ``damping`` times an equal share of the score of each host that passes on to
-    it. That is the personalized PageRank before it is scaled to sum to 1, so a score means the same in a graph of any
-    size. Only what was gained in one step is passed on in the next, until that is below ``tolerance`` times the seeds'
-    weight, which takes at most log(tolerance) / log(damping) steps. The links of a hub are spread over many tasks.
+    it. That is the personalized PageRank before it is scaled to sum to 1. Only what was gained in one step is passed on
+    in the next, until nothing moves or the damping has brought a seed's weight down to ``tolerance`` of itself: 43
+    steps by default. So hosts that are not connected to a host never change its score, however many there are.
+
+    The links are partitioned once and stay where they are; a step shuffles scores only. Those of a hub are spread over
+    many tasks. Every step is staged, so a lost executor costs no more than its share of the present one.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("the damping must be below 1, and the tolerance above 0")
     edges = staged(_edges(links))
-    degrees = staged(edges.groupBy(_NODE).count())
+    counts = staged(edges.groupBy(_NODE).count().withColumn("fans", F.ceil(F.col("count") / FAN_SIZE)))
+    degrees, fans = _laid_out(counts, _NODE), _laid_out(staged(_fans(edges, counts)), _FAN)
     weights = seeds.select("host", *(F.col(signal).cast("double") for signal in SIGNALS)).dropna(subset="host")
     gains = [staged(_summed(weights.unpivot("host", SIGNALS, "signal", "score").where("score > 0")))]
-    seeded = moving = _totals(gains[0])
-    while any(total > tolerance * seeded[signal] for signal, total in moving.items()):
-        shares = gains[-1].join(degrees, _NODE).select(*_NODE, (damping * F.expr("score / count")).alias("score"))
-        passed = lookup_join(edges, staged(shares), _NODE, spread="receiver", counts=degrees)
-        gains.append(staged(_summed(passed.withColumn("host", F.col("receiver")))))
-        moving = _totals(gains[-1])
+    steps = math.ceil(math.log(tolerance, damping)) if damping else 0
+    with cached(degrees, fans):
+        while len(gains) <= steps and not gains[-1].isEmpty():
+            gains.append(staged(_passed_on(gains[-1], degrees, fans, damping)))
     scores = (F.sum(F.when(F.col("signal") == name, F.col("score")).otherwise(0.0)).alias(name) for name in SIGNALS)
     return reduce(DataFrame.union, gains).groupBy("host").agg(*scores)
 
@@ -53,9 +62,25 @@ def _edges(links: DataFrame) -> DataFrame:
     return distinct.select(F.inline(F.array(edge("trust", "source", "target"), edge("distrust", "target", "source"))))
 
 
-def _summed(scores: DataFrame) -> DataFrame:
-    return scores.groupBy(_NODE).agg(F.sum("score").alias("score"))
+def _fans(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """The ``receivers`` in each ``fan`` of each node."""
+    sized = lookup_join(edges, degrees, _NODE, spread="receiver", counts=degrees)
+    fan = F.pmod(F.xxhash64("host", "receiver"), "fans").alias("fan")
+    return sized.groupBy(*_NODE, fan).agg(F.collect_list("receiver").alias("receivers"))
+
+
+def _laid_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows as a join on ``keys`` needs them. Once they are cached, no such join shuffles or sorts them again."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
-def _totals(scores: DataFrame) -> dict[str, float]:
-    return dict(scores.groupBy("signal").sum("score").collect())
+def _passed_on(gains: DataFrame, degrees: DataFrame, fans: DataFrame, damping: float) -> DataFrame:
+    """What each node gains in the next step."""
+    fan = F.explode(F.sequence(F.lit(0), F.col("fans") - 1)).alias("fan")
+    shares = gains.join(degrees, _NODE).select(*_NODE, fan, (damping * F.expr("score / count")).alias("score"))
+    return _summed(fans.join(shares, _FAN).select("signal", F.explode("receivers").alias("host"), "score"))
+
+
+def _summed(scores: DataFrame) -> DataFrame:
+    return scores.groupBy(_NODE).agg(F.sum("score").alias("score"))
