@@ -50,19 +50,14 @@ def judge_pages(pages: DataFrame, rules: DataFrame, threshold: float = 0.3, damp
     links = staged(host_links(pages))
     hosts = addresses.select("host", F.lit(1).alias("count")).union(links.select("target", F.lit(0)))
     hosts = staged(hosts.groupBy("host").agg(F.sum("count").alias("count")))
-
-    def with_host_columns(rows: DataFrame, table: DataFrame) -> DataFrame:
-        return lookup_join(rows, staged(table), ["host"], "left", spread="row_no", counts=hosts)
-
     home_pages = hosts.where("count = 0").select("host", F.lit("/").alias("path"))
-    known = with_host_columns(addresses.unionByName(home_pages, allowMissingColumns=True), _rules_by_host(hosts, rules))
-    winner = F.get(F.filter("rules", lambda rule: F.col("path").startswith(rule.path)), 0)
-    ruled = staged(known.select(*addresses.columns, winner.rule.alias("rule"), winner.verdict.alias("verdict")))
+    ruled = staged(_with_rule(addresses.unionByName(home_pages, allowMissingColumns=True), rules))
 
     verdict = F.col("verdict")
     shares = (F.count_if(verdict == wanted) / F.count("*") for wanted in (ALLOW, BLOCK))
     seeds = ruled.groupBy("host").agg(*(share.alias(signal) for share, signal in zip(shares, SIGNALS)))
-    scored = with_host_columns(ruled.dropna(subset="row_no"), host_reputation(links, seeds, damping))
+    reputation = staged(host_reputation(links, seeds, damping))
+    scored = lookup_join(ruled.dropna(subset="row_no"), reputation, ["host"], "left", spread="row_no", counts=hosts)
     by_graph = F.when(F.col("distrust") - F.col("trust") > threshold, BLOCK).otherwise(ALLOW)
     return scored.fillna(0.0, list(SIGNALS)).select(
         "page_id", "host", "path", "rule", F.coalesce(verdict, by_graph).alias("verdict"), *SIGNALS
@@ -92,20 +87,29 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each ``host`` that has any, the ``rules`` of its own and of its parent domains, the strongest first."""
-    path = F.regexp_extract("rule", "(?s)/.*", 0).alias("path")
-    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & F.col("rule").rlike("^[^/]")).select(
-        _lower_ascii(F.substring_index("rule", "/", 1)).alias("domain"),
-        F.struct(F.length("rule"), "verdict", "rule", path).alias("rule"),
-    )
+def _with_rule(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add to distinct rows the strongest ``rule`` that fits their ``host`` and ``path``, and its ``verdict``.
+
+    A block list may name millions of paths on one host, so no address is compared with all the rules of its domains.
+    Its path is cut at each length that those rules have, and the cuts are looked up.
+    """
+    domain = _lower_ascii(F.substring_index("rule", "/", 1)).alias("domain")
+    prefix = F.regexp_extract("rule", "(?s)/.*", 0).alias("prefix")
+    valid = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & F.col("rule").rlike("^[^/]"))
+    strength = F.struct(F.length("rule"), "verdict", "rule")
+    rules = staged(valid.groupBy(domain, prefix).agg(F.max(strength).alias("fit")))
+    lengths = staged(rules.select("domain", F.length("prefix").alias("length")).distinct())
+
     # A host may have thousands of labels, but only as many matter as the deepest rule has.
-    most_labels = rules.agg(F.max(_label_count("domain"))).first()[0] or 1
+    most_labels = lengths.agg(F.max(_label_count("domain"))).first()[0] or 1
     depths = F.sequence(F.lit(1), F.least(_label_count("host"), F.lit(most_labels)))
-    domains = hosts.select("host", F.explode(depths).alias("depth"))
-    domains = domains.selectExpr("host", "substring_index(host, '.', -depth) AS domain")
-    fitting = lookup_join(domains, staged(rules.distinct()), ["domain"], spread="host")
-    return fitting.groupBy("host").agg(F.sort_array(F.collect_list("rule"), asc=False).alias("rules"))
+    domains = addresses.select("*", F.xxhash64("host", "row_no").alias("spread"), F.explode(depths).alias("depth"))
+    domains = domains.withColumn("domain", F.expr("substring_index(host, '.', -depth)"))
+    cuts = lookup_join(domains, lengths, ["domain"], spread="spread").where("length <= length(path)")
+    cuts = cuts.withColumn("prefix", F.left("path", "length"))
+    fitting = lookup_join(cuts, rules, ["domain", "prefix"], spread="spread").select(*addresses.columns, "fit")
+    candidates = addresses.unionByName(fitting, allowMissingColumns=True).groupBy(addresses.columns)
+    return candidates.agg(F.max("fit").alias("fit")).select(*addresses.columns, "fit.rule", "fit.verdict")
 
 
 def _host_and_path() -> tuple[Column, Column]:

@@ -45,7 +45,8 @@ def plain_scores(links: set[tuple[int, int]], seeds: np.ndarray, damping: float)
     return np.linalg.solve(np.eye(len(seeds)) - damping * matrix / np.maximum(matrix.sum(axis=0), 1), seeds)
 
 
-def test_scores_solve_the_page_rank_equations_on_a_graph_with_a_hub(spark, as_if_large):
+def test_scores_solve_the_page_rank_equations_on_a_graph_with_a_hub(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(link_graph, "FAN_SIZE", 3)
     generator = random.Random(3)
     links = [(generator.randrange(30), generator.randrange(40)) for _ in range(70)]
     links += [link for other in range(1, 25) for link in ((0, other), (other, 0))]
@@ -60,6 +61,35 @@ def test_scores_solve_the_page_rank_equations_on_a_graph_with_a_hub(spark, as_if
     assert found[:, 1] == pytest.approx(plain_scores({(b, a) for a, b in links}, distrust, 0.3), abs=2e-4)
 
 
+def test_unconnected_seeds_change_no_score_and_links_are_not_shuffled_again(spark, as_if_large, monkeypatch):
+    def staged_with_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return staged(rows)
+
+    plans = []
+    monkeypatch.setattr(link_graph, "staged", staged_with_plan)
+    chain = frame(spark, "source string, target string", [("a", "b"), ("b", "c"), ("c", "0")])
+    seeds = spark.range(5000).selectExpr("string(id) AS host", "0.0 AS trust", "1.0 AS distrust")
+    scores = host_reputation(chain, seeds).where("host IN ('a', 'b', 'c')").select("host", "distrust")
+    assert dict(scores.collect()) == pytest.approx({"a": 0.85**3, "b": 0.85**2, "c": 0.85})
+    # The scores go to their nodes, on to the fans, and on to the receivers.
+    assert plans[-1].count("ENSURE_REQUIREMENTS") == 3
+
+
+def test_the_longest_of_very_many_rules_on_one_host_wins(spark, as_if_large):
+    generator = random.Random(5)
+
+    def address(longest: int) -> str:
+        host = generator.choice(["big.test", "big.test", "www.big.test", "test"])
+        return f"{host}/{''.join(generator.choices('ab/é😀', k=generator.randint(3, longest)))}"
+
+    rules = {address(7): generator.choice(["allow", "block"]) for _ in range(3000)}
+    urls = [f"http://{address(10)}" for _ in range(200)]
+    table = frame(spark, "rule string, verdict string", list(rules.items()))
+    judged = judge_pages(pages(spark, enumerate(urls)), table).select("page_id", "host", "path", "rule")
+    assert bag(judged) == Counter((page_id, *plain_rule(url, rules)) for page_id, url in enumerate(urls))
+
+
 def test_the_graph_decides_where_no_rule_fits(spark):
     table = pages(
         spark,
