@@ -121,13 +121,12 @@ class CounterSeries:
         return _pool_series(self.summaries(), "counter_name")
 
     def _per_series(self) -> DataFrame:
-        # Each list is reduced inside its row, so a few numbers per series are shuffled instead of its samples.
-        identity = [*SERIES, "counter_id", "instance"]
         sampled = self.rows.where(F.array_max("sample_values").isNotNull())
-        summaries = with_sample_summary(sampled.select(*identity, "window_start", "sample_values"))
-        summaries = summaries.drop("sample_values")
-        # One shuffle serves the removal of repeats, the pooling of series and the pivot to one row per entity.
-        return summaries.repartition(*ENTITY_POLL).dropDuplicates(identity) if self.has_repeats else summaries
+        series = sampled.select(*SERIES, "counter_id", "instance", "window_start", "sample_values")
+        # One shuffle serves the removal of repeats, the pooling of series and the pivot to one row per entity. The
+        # usual list is no larger than its summary, so it is reduced afterwards, by all tasks and without its repeats.
+        distinct = series.repartition(*ENTITY_POLL).distinct() if self.has_repeats else series
+        return with_sample_summary(distinct).drop("sample_values")
 
     def _named(self, rows: DataFrame) -> DataFrame:
         unlisted = {
