@@ -21,7 +21,7 @@ from rackledger.sources.landing import Landing
 
 SERVER_POLL = ["serial", "fetched_at"]
 DOCUMENT_ORDER = ["fetched_at", "page_id"]
-# A document can claim any number of processors, so their numbers are made in blocks and never fill one row.
+# A document can claim any number of processors, so their numbers are made in blocks, which many tasks share.
 PROCESSORS_AT_ONCE = 2**15
 
 # The kinds of row that a document yields, each with the column that sums a row up, if it has one.
@@ -88,6 +88,8 @@ def _processor_usage(documents: DataFrame) -> DataFrame:
     return (
         documents.where(F.col("system_usage").isNotNull() & (count > 0))
         .withColumn("first_no", F.explode(F.sequence(F.lit(0), count - 1, block)))
+        .select(*SERVER_POLL, "system", "system_usage", "first_no")
+        .repartition(documents.sparkSession.sparkContext.defaultParallelism, *SERVER_POLL, "first_no")
         .withColumn("member_no", F.explode(F.sequence(first, first + F.least(count - first, block) - 1)))
         .select(
             *SERVER_POLL,

@@ -77,6 +77,14 @@ def test_processors_are_numbered_across_blocks(spark, land, monkeypatch):
     assert numbered == [(name, number) for name, n in counts.items() for number in range(n)]
 
 
+def test_the_processors_of_one_document_are_spread_over_tasks(spark, land, monkeypatch):
+    monkeypatch.setattr(server_hardware, "PROCESSORS_AT_ONCE", 10)
+    pages = [server(System={"ProcessorSummary": {"Count": 1000}}, SystemUsage={})]
+    documents = server_hardware.server_documents(Landing(spark, land(api_pages=pages)).table("api_pages"))
+    tasks = rows(server_hardware.hardware_rows(documents)["metric_cpu"].selectExpr("spark_partition_id()"))
+    assert len(tasks) == 1000 and len(set(tasks)) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_each_current_section_comes_whole_from_its_own_last_poll(spark, land):
     earlier = {"Bios": {"BootMode": "Uefi"}, "Memory": [{"Id": "m"}], "Drives": [{"Id": "gone"}]}
     later = {"Memory": [{"Model": "no id"}], "Drives": [{"Id": "d", "CapacityMiB": 1}, {"Id": "d", "CapacityMiB": 2}]}
