@@ -82,12 +82,19 @@ class WideTables:
         A row has a ``kind``, the keys, the details and its ``CELLS``. The rows are read once per kind, so they should
         be cached or checkpointed.
         """
-        columns = {kind: self.metric_columns(warehouse, kind) for kind in self.kinds}
-        for metric in self._new_metrics(rows, columns):
-            columns[metric.kind][metric.name] = "string" if metric.kind in self.text_kinds else metric.type
+        columns = self._with_new_columns(rows, {kind: self.metric_columns(warehouse, kind) for kind in self.kinds})
         own = [*self.keys, *self.details, CELLS]
         return {self.table(kind, columns[kind]): rows.where(F.col("kind") == kind).select(own) for kind in columns}
 
+    def retyped(self, warehouse: Warehouse, kind: str) -> DataFrame:
+        """A kind's table with the columns and types that one load of all its cells would have given it.
+
+        This is for a metric whose first values were untypical, such as error texts from a sensor that was down. It
+        costs one more scan of the cells, and leaves the stored columns as their readers know them.
+        """
+        rows = self.table(kind).read(warehouse).select(*self.keys, *self.details, CELLS, DATE_COLUMN)
+        return _spread(rows, self._with_new_columns(rows.withColumn("kind", F.lit(kind)), {kind: {}})[kind])
+
     def column_report(self, warehouse: Warehouse) -> DataFrame:
         """Per stored table and metric column: its type, the span of its values, and its filled and null rows."""
         cell_list = "array<struct<column_name: string, column_type: string, filled: boolean>>"
@@ -112,6 +119,12 @@ class WideTables:
     def _reserved(self) -> list[str]:
         return [*self.keys, *self.details, CELLS, OVERFLOW_COLUMN, REVISION, DATE_COLUMN]
 
+    def _with_new_columns(self, rows: DataFrame, known: dict[str, dict[str, str]]) -> dict[str, dict[str, str]]:
+        columns = {kind: dict(types) for kind, types in known.items()}
+        for metric in self._new_metrics(rows, known):
+            columns[metric.kind][metric.name] = "string" if metric.kind in self.text_kinds else metric.type
+        return columns
+
     def _new_metrics(self, rows: DataFrame, columns: dict[str, dict[str, str]]) -> list[Row]:
         """Metrics that have values but no column yet: one row for each column that the schemas are about to gain."""
         # Column names are not case-sensitive, so of several spellings only one gets the column.

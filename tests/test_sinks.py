@@ -167,6 +167,17 @@ def test_wide_tables_grow_typed_columns_and_lose_no_value(spark, warehouse):
     ]
 
 
+def test_retyped_columns_do_not_depend_on_the_order_of_the_loads(spark, warehouse):
+    loads = [(0, {"watts": "down", "on": "1"}), (1, {"watts": "5", "on": "True"}), (2, {"watts": "7", "on": "false"})]
+    for name, order in {"forward": loads, "backward": loads[::-1]}.items():
+        tables = WideTables(name, ["x"], ["time"], "time")
+        for minute, metrics in order:
+            load_metrics(spark, warehouse, tables, minute, metrics)
+        retyped = tables.retyped(warehouse, "x").orderBy("time").drop("time", CELLS, "collection_date")
+        assert retyped.dtypes[:2] == [("on", "boolean"), ("watts", "double")]
+        assert retyped.collect() == [(None, None, loads[0][1]), (True, 5.0, {}), (False, 7.0, {})]
+
+
 def test_every_metric_gets_a_column_however_many_there_are(spark, warehouse):
     tables = WideTables("wide", ["x"], ["time"], "time")
     values = {f"m{number}": number for number in range(450)} | {"long" * 100: 7}
