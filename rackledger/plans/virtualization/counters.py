@@ -86,13 +86,14 @@ class CounterSeries:
         chosen = self.where(F.col("entity_type") == entity_type)
         return chosen.where_counter(F.col("counter_name").isin(*counter_names)) if counter_names else chosen
 
-    def polled_with(self, entities: DataFrame, entity_type: str) -> "CounterSeries":
-        """The distinct series of the hosts or VMs that have a row in ``entities`` for the same poll, computed now."""
-        polled = entities.withColumnRenamed(f"{entity_type}_moid", "entity_moid").select(ENTITY_POLL)
+    def split_by_poll(self, entities: DataFrame, entity_type: str) -> tuple["CounterSeries", "CounterSeries"]:
+        """The distinct series of hosts or VMs that are in ``entities`` for their poll, and the rest, computed now."""
+        polled = entities.withColumnRenamed(f"{entity_type}_moid", "entity_moid").select(ENTITY_POLL).distinct()
         # One shuffle serves both the removal of repeats and the join.
         distinct = self.of(entity_type).rows.repartition(*ENTITY_POLL).distinct()
-        matched = distinct.join(polled, ENTITY_POLL, "left_semi")
-        return replace(self, rows=checkpointed(matched), has_repeats=False)
+        marked = checkpointed(distinct.join(polled.withColumn("is_polled", F.lit(True)), ENTITY_POLL, "left"))
+        sides = (marked.where(side).drop("is_polled") for side in ("is_polled", "is_polled IS NULL"))
+        return tuple(replace(self, rows=rows, has_repeats=False) for rows in sides)
 
     def samples(self) -> DataFrame:
         """One row per sample, with its time and its counter's catalog entry."""

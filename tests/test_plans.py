@@ -92,14 +92,14 @@ def test_a_large_name_lookup_holds_only_the_objects_that_are_referred_to(landing
 def test_series_are_shuffled_once_to_meet_their_polls(spark, landing, plan, monkeypatch):
     monkeypatch.setattr("rackledger.plans.virtualization.counters.checkpointed", lambda series: series)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        series = CounterSeries.landed(landing).polled_with(landing.table("vm_polls"), "vm")
+        series, _ = CounterSeries.landed(landing).split_by_poll(landing.table("vm_polls"), "vm")
         # One for the series and one for the keys of the polls.
         assert shuffles(plan(series.rows)) == 2
 
 
 def test_a_reload_drops_stored_series_before_it_expands_them(spark, landing, warehouse):
     vm_collection_load(spark, landing.root, warehouse.root)
-    series = CounterSeries.landed(landing).polled_with(flat_vms(landing.table("vm_polls")), "vm")
+    series, _ = CounterSeries.landed(landing).split_by_poll(flat_vms(landing.table("vm_polls")), "vm")
     samples = new_sample_rows(warehouse, VM_SAMPLES, series, "vm")
     top_down = samples._jdf.queryExecution().optimizedPlan().toString()
     assert samples.isEmpty() and top_down.index("posexplode") < top_down.index("LeftAnti")

@@ -9,7 +9,7 @@ from rackledger.plans.virtualization import collection, counters, metrics, reten
 from rackledger.plans.virtualization.counters import CPU_USAGE, MEMORY_USAGE
 from rackledger.sinks.tables import disposable_folders
 from tests.builders import at, datastore, host, series, vm
-from tests.support import corrupt, exported_json, rows
+from tests.support import corrupt, exported_json, rows, stopping
 
 
 def test_samples_keep_their_position_and_unlisted_counters_get_a_name(spark, land):
@@ -87,6 +87,27 @@ def test_a_late_series_revises_its_statistics_from_its_own_day(spark, land, ware
     assert rows(stored, "window_start", *counters.STATISTICS) == [(at(-20), 3, 30.0, 10, 60, 60, 20)]
 
 
+@pytest.mark.parametrize(
+    ("poll", "load", "table"),
+    [
+        (vm, collection.vm_collection_load, collection.VM_WINDOW_STATS),
+        (host, collection.host_collection_load, collection.HOST_WINDOW_STATS),
+    ],
+    ids=["vm", "host"],
+)
+def test_an_early_series_waits_for_its_poll_even_through_a_stop(spark, land, warehouse, poll, load, table):
+    moid, polls = f"{poll.__name__}-1", f"{poll.__name__}_polls"
+    early, never_polled = series(moid, CPU_USAGE, [10, 20]), series("other", CPU_USAGE, [1])
+    first = land(perf_series=[early, early, never_polled, series(moid, CPU_USAGE, [2], -15)])
+    assert rows(load(spark, first, warehouse.root)) == []
+    corrupt(warehouse.root, day="2025-06-30")
+    second = land(**{polls: [poll(moid)]}, perf_series=[series(moid, CPU_USAGE, [60])])
+    with stopping(before=table):
+        load(spark, second, warehouse.root)
+    assert rows(load(spark, second, warehouse.root), "sample_rows" if poll is vm else "sample_records") == [(3,)]
+    assert rows(table.read(warehouse), *counters.STATISTICS) == [(3, 30.0, 10, 60, 10, 60)]
+
+
 def test_host_batches_hold_all_record_kinds_of_one_poll(spark, land, warehouse):
     runtime = {"in_maintenance_mode": False, "boot_time": at(0).replace(year=1970, month=1, hour=9)}
     sparse = host("host-1", host_name="", runtime=runtime, datastores=[datastore("a", 1, 0)])
