@@ -100,6 +100,16 @@ def test_the_series_of_the_sample_may_come_in_any_two_halves(spark, land, wareho
     assert_same_rows(result, run_sql(sql_definition(load), source))
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("load", [vm_collection_load, host_collection_load])
+def test_all_series_of_the_sample_may_come_before_their_polls(spark, land, warehouse, test_data, load):
+    source = test_data / "sf0.001"
+    for names in (["perf_series"], ["vm_polls", "host_polls"]):
+        tables = {name: pq.read_table(source / f"{name}.parquet").to_pylist() for name in (*names, "perf_counters")}
+        result = load(spark, land(**tables), warehouse.root)
+    assert_same_rows(result, run_sql(sql_definition(load), source))
+
+
 def test_versions_carry_unreported_values_and_start_at_every_change(spark, land):
     polls = [
         vm("vm-1", -30, host_moid=None),
