@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.operators.latest import origin_if_unkeyed
+from rackledger.operators.lookup import broadcast_if_small
 
 
 def new_rows(
@@ -49,6 +50,21 @@ def upsert(stored: DataFrame | None, batch: DataFrame, keys: Sequence[str], vers
     rows = batch.withColumns({"first_observed": F.col(version[0]), "last_observed": F.col(version[0])})
     if stored is not None:
         rows = rows.unionByName(stored, allowMissingColumns=True)
+    return _one_state_per_key(rows, keys, version)
+
+
+def overlaid(stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Current state after ``changes``: the rows of any number of batches, each of them upserted into nothing.
+
+    Only the stored rows with a changed key are merged. While those keys are few, the others are not even shuffled.
+    """
+    key = F.struct(*keys)
+    changed = broadcast_if_small(changes.select(key.alias("_key")))
+    touched, untouched = (stored.join(changed, key == F.col("_key"), how) for how in ("left_semi", "left_anti"))
+    return untouched.unionByName(_one_state_per_key(touched.unionByName(changes), keys, version))
+
+
+def _one_state_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     values = [name for name in rows.columns if name not in (*keys, "first_observed", "last_observed")]
     merged = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.struct(*version)).alias("_winner"),

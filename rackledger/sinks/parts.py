@@ -7,12 +7,13 @@ by one note, so they see one version of the whole table.
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rackledger.folders import VersionedFolder, child_names
+from rackledger.folders import VersionedFolder, child_names, size_in_bytes
 from rackledger.operators.reshape import no_rows
 from rackledger.sinks.warehouse import Warehouse
 
@@ -39,13 +40,13 @@ class Parts:
 
     Attributes:
         holders: For each part, the versions in whose folders it has files.
-        facts: A few values that are published together with the rows.
+        facts: A few JSON values that are published together with the rows.
     """
 
     versions: VersionedFolder
     schema: StructType | None = None
     holders: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    facts: Mapping[str, int | None] = field(default_factory=dict)
+    facts: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
     def of(cls, versions: VersionedFolder, version: str | None) -> "Parts":
@@ -60,6 +61,10 @@ class Parts:
         chosen = (part for part in self.holders if parts is None or part in parts)
         return [f"{self.versions.path}/{version}/{PART}={part}" for part in chosen for version in self.holders[part]]
 
+    def size(self, parts: Collection[str]) -> int:
+        """The bytes in the files of the given parts."""
+        return sum(size_in_bytes(self.versions.spark, folder) for folder in self.folders(parts))
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the given parts, or of all."""
         if self.schema is None:
@@ -70,7 +75,7 @@ class Parts:
         return spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def publish(
-        self, rows: DataFrame, part: Column, dropped: Collection[str], apart_by: Sequence[str] = (), **facts: int | None
+        self, rows: DataFrame, part: Column, dropped: Collection[str], apart_by: Sequence[str] = (), **facts: Any
     ) -> None:
         """Publish the next version: without the ``dropped`` parts, and with each row added to its ``part``.
 

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rackledger.folders import child_names, exists, read_note, size_in_bytes, write_note
+from rackledger.folders import child_names, exists, read_note, write_note
 from rackledger.functions.times import utc_date
 from rackledger.operators.latest import first_per_key, rows_at
 from rackledger.operators.lookup import broadcast_if_small
-from rackledger.operators.merge import missing_copies, new_rows, upsert
+from rackledger.operators.merge import missing_copies, new_rows, overlaid, upsert
 from rackledger.session import cached
 from rackledger.sinks.days import DATE_COLUMN, DayFolders, Span, day_name
 from rackledger.sinks.parts import PART, PartedTable, Parts, TableNotFound, extended_schema
@@ -26,7 +26,12 @@ REVISION = "_revision"
 
 FIRST_BUCKETS = 8
 MAX_BUCKET_BYTES = 128 * 2**20
+# A batch whose buckets hold more than this goes to the backlog of its inventory.
+MAX_REWRITE_BYTES = 4 * MAX_BUCKET_BYTES
+# A backlog is merged into the buckets once it has this share of their bytes, or this many batches.
+BACKLOG_SHARE, BACKLOG_BATCHES = 0.1, 100
 
+_BACKLOG = "backlog"
 _SCHEMA_NOTE = "_schema_"
 _HORIZON_NOTE = "_kept_from_"
 _HORIZON_FORMAT = "%Y%m%dT%H%M%S.%fZ"
@@ -228,6 +233,9 @@ class InventoryTable(PartedTable):
     readers see all of them change at once. When the buckets have outgrown ``MAX_BUCKET_BYTES``, the next write spreads
     the whole table over more of them.
 
+    A few thousand tickets touch every bucket of a table with billions. Such a batch is only added to a *backlog*, which
+    readers lay over the buckets, and one later write merges many batches at once. That never changes what is read.
+
     Attributes:
         version: Which of a key's rows is newest. The first column is the time of observation.
         partition_by: Columns whose values are kept in files of their own.
@@ -241,22 +249,37 @@ class InventoryTable(PartedTable):
         """Merge the batch, and publish the result as a new version unless there is nothing to merge."""
         parts = self.current(warehouse)
         buckets = _buckets_needed(parts)
+        facts = {"buckets": buckets, "keys": self.keys, "version": self.version}
 
-        def publish(stored: DataFrame | None, replaced: Collection[str]) -> None:
-            merged = upsert(stored, rows, self.keys, self.version)
-            parts.publish(merged, self._bucket(buckets), replaced, self.partition_by, buckets=buckets)
+        def publish(stored: DataFrame | None, part: Column, replaced: Collection[str]) -> None:
+            parts.publish(upsert(stored, rows, self.keys, self.version), part, replaced, self.partition_by, **facts)
 
-        if buckets != parts.facts.get("buckets"):
-            publish(open_table(warehouse, self.name), parts.holders)
+        if buckets != parts.facts.get("buckets") or _is_backlog_due(parts):
+            publish(open_table(warehouse, self.name), self._bucket(buckets), parts.holders)
             return
         with cached(rows):
-            if touched := self._buckets_of(parts, rows):
-                publish(parts.read(touched), touched)
+            touched = self._buckets_of(parts, rows)
+            if len(touched) * _bucket_bytes(parts) > MAX_REWRITE_BYTES:
+                publish(None, F.lit(_BACKLOG), ())
+            elif touched:
+                publish(parts.read(touched), self._bucket(buckets), touched)
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current row of every key."""
+        parts = self.current(warehouse)
+        return self._with_backlog(parts, parts.read(parts.holders.keys() - {_BACKLOG}), F.lit(True))
 
     def near(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        """The stored rows in the buckets of the keys of ``rows``, and so all that can match them."""
+        """The current rows in the buckets of the keys of ``rows``, and so all that can match them."""
         parts = self.current(warehouse)
-        return parts.read(self._buckets_of(parts, rows))
+        touched = self._buckets_of(parts, rows)
+        is_near = self._bucket(parts.facts["buckets"]).isin([int(bucket) for bucket in touched])
+        return self._with_backlog(parts, parts.read(touched), is_near)
+
+    def _with_backlog(self, parts: Parts, stored: DataFrame, wanted: Column) -> DataFrame:
+        if _BACKLOG not in parts.holders:
+            return stored
+        return overlaid(stored, parts.read([_BACKLOG]).where(wanted), self.keys, self.version)
 
     def _buckets_of(self, parts: Parts, rows: DataFrame) -> set[str]:
         # The same key under another type would have another hash.
@@ -267,10 +290,21 @@ class InventoryTable(PartedTable):
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
 
 
+def _bucket_bytes(parts: Parts) -> int:
+    """The size of a bucket. Any one of them stands for all."""
+    return parts.size([part for part in parts.holders if part != _BACKLOG][:1])
+
+
 def _buckets_needed(parts: Parts) -> int:
-    """The present number of buckets, doubled until they are small enough. Any one of them stands for all."""
-    size = sum(size_in_bytes(parts.versions.spark, folder) for folder in parts.folders()[:1])
-    return parts.facts.get("buckets", FIRST_BUCKETS) << (size // MAX_BUCKET_BYTES).bit_length()
+    """The present number of buckets, doubled until they are small enough."""
+    return parts.facts.get("buckets", FIRST_BUCKETS) << (_bucket_bytes(parts) // MAX_BUCKET_BYTES).bit_length()
+
+
+def _is_backlog_due(parts: Parts) -> bool:
+    if _BACKLOG not in parts.holders:
+        return False
+    table_bytes = parts.facts["buckets"] * _bucket_bytes(parts)
+    return len(parts.holders[_BACKLOG]) >= BACKLOG_BATCHES or parts.size([_BACKLOG]) >= BACKLOG_SHARE * table_bytes
 
 
 def is_by(day: str, last: date) -> bool:
@@ -289,6 +323,8 @@ def open_table(warehouse: Warehouse, name: str) -> DataFrame | None:
     if series := stored_series(warehouse, name):
         return series.read(warehouse)
     parts = PartedTable(name).current(warehouse)
+    if _BACKLOG in parts.holders:
+        return InventoryTable(name, parts.facts["keys"], parts.facts["version"]).read(warehouse)
     return SnapshotTable(name).read_if_present(warehouse) if parts.schema is None else parts.read()
 
 

@@ -1,5 +1,6 @@
 """Writes that cost only their own batch: buckets, indexes, merged rows and running totals."""
 
+from collections import Counter
 from itertools import permutations
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rackledger.operators.merge import upsert
+from rackledger.session import session_settings
 from rackledger.sinks import tables
 from rackledger.sinks.exports import JsonBatchExport
 from rackledger.sinks.indexed import KeyedSeries, PolledSeries
@@ -29,6 +31,14 @@ def many(spark, minute=0):
     return readings(spark, *((str(number), at(minute), number) for number in range(100)))
 
 
+@pytest.fixture
+def large_buckets(monkeypatch):
+    """Write as to a large inventory: one bucket may be rewritten but not all, and three batches fill the backlog."""
+    monkeypatch.setattr(tables, "MAX_REWRITE_BYTES", 4000)
+    monkeypatch.setattr(tables, "BACKLOG_SHARE", 10)
+    monkeypatch.setattr(tables, "BACKLOG_BATCHES", 3)
+
+
 def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(spark, warehouse):
     before = warehouse.write(THINGS, many(spark))
     after = warehouse.write(THINGS, readings(spark, ("7", at(5), -7)).withColumn("note", F.lit("new column")))
@@ -57,6 +67,47 @@ def test_buckets_multiply_when_they_have_grown_and_a_failed_write_changes_none(s
     assert rows(open_table(warehouse, "things"), "value") == [(number,) for number in range(1, 102)]
 
 
+def test_scattered_batches_read_no_bucket_until_the_backlog_is_large(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_REWRITE_BYTES", 0)
+    monkeypatch.setattr(tables, "BACKLOG_SHARE", 1000)
+    warehouse.store(THINGS, many(spark))
+    corrupt(warehouse.path("things"))
+    for minute in (1, 2):
+        warehouse.store(THINGS, many(spark, minute))
+        assert [file.parent.name for file in data_files(warehouse.versions("things").current())] == ["_part=backlog"]
+    assert list(disposable_folders(warehouse)) == []
+    monkeypatch.setattr(tables, "BACKLOG_SHARE", 0.1)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        warehouse.store(THINGS, many(spark, 3))
+
+
+def test_an_inventory_reads_the_same_with_and_without_a_backlog(spark, warehouse, large_buckets):
+    def scattered(minute, step):
+        return [(str(number) if number else None, at(minute), minute) for number in range(0, 100 * step, step)]
+
+    batches = [scattered(0, 1), scattered(9, 2), [("6", at(7), 7)], scattered(-5, 3), scattered(9, 2), scattered(4, 5)]
+    seen, backlogs = {}, []
+    for batch in batches:
+        for key, time, value in batch:
+            seen.setdefault(key, []).append((time, value))
+        expected = Counter((key, *max(states), min(states)[0], max(states)[0]) for key, states in seen.items())
+        assert Counter(rows(warehouse.write(THINGS, readings(spark, *batch)))) == expected
+        backlogs.append(len(THINGS.current(warehouse).holders.get("backlog", ())))
+        if backlogs[-1] == 2:
+            near = rows(THINGS.near(warehouse, readings(spark, ("6", None, 0))))
+            assert ("6", at(9), 9, at(-5), at(9)) in near and Counter(near) < expected
+            with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+                assert Counter(rows(open_table(warehouse, "things"))) == expected
+    assert backlogs == [0, 1, 1, 2, 3, 0]
+
+
+def test_keys_that_wait_in_the_backlog_of_an_index_count_as_stored(spark, warehouse, large_buckets):
+    for minute, count in enumerate((100, 200, 300)):
+        stored = warehouse.write(KEYED, readings(spark, *((str(key), at(minute), key) for key in range(count))))
+    assert rows(stored, "value", "time") == [(key, at(key // 100)) for key in range(300)]
+    assert len(KEYED.index.current(warehouse).holders["backlog"]) == 2
+
+
 def test_keys_without_a_time_are_looked_up_in_their_buckets_only(spark, warehouse):
     warehouse.store(KEYED, many(spark, -1440))
     again = readings(spark, ("7", at(0), -1), (None, at(0), -2))
