@@ -32,6 +32,7 @@ COLUMNS = {
     "b_ids": "array<int>",
     "a_sizes": "array<int>",
     "b_sizes": "array<int>",
+    "byte_sizes": "array<int>",
     "groups": "string",
     "links": "array<struct<a_id: int, b_id: int, count: int>>",
 }
@@ -49,7 +50,8 @@ def align_documents(
 
     ``a_ids`` and ``b_ids`` are the tokens, and ``a_sizes`` and ``b_sizes`` say how many of them each group takes in
     turn. ``n_a``, ``n_b`` and ``n_groups`` are their lengths. ``groups`` spells the same out as ``a1,a2|b1;a3|b2,b3``.
-    ``links`` lists each linked pair of ids once, with its ``count`` in this text.
+    ``byte_sizes`` cuts the UTF-8 of the space and the text into the same groups. ``links`` lists each linked pair of
+    ids once, with its ``count`` in this text.
 
     The paths default to ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR``. No special
     tokens are added, and their strings are plain text. A text has no tokens at all if it is null or empty, or if the
@@ -111,7 +113,8 @@ class _Alignment:
 
         self._parts = _emptied(pa.ListArray.from_arrays(stretches.offsets, encoded.indices), ~is_whole)
         self._a, self._b = (_emptied(ids[side], ~is_spelled) for side in ids)
-        self._groups = overlap_groups(_ends(self._a, a.token_bytes), _ends(self._b, b.token_bytes))
+        self._a_ends = _ends(self._a, a.token_bytes)
+        self._groups = overlap_groups(self._a_ends, _ends(self._b, b.token_bytes))
         self._first_groups = np.searchsorted(self._groups.last_a, self._a.offsets)
 
     @property
@@ -142,6 +145,10 @@ class _Alignment:
     def b_sizes(self) -> pa.ListArray:
         return self._by_text(self._by_stretch(np.bincount(self._groups.of_b).astype(np.int32)))
 
+    @property
+    def byte_sizes(self) -> pa.ListArray:
+        return self._by_text(self._by_stretch(np.diff(self._a_ends[self._groups.last_a], prepend=0).astype(np.int32)))
+
     @property
     def groups(self) -> pa.StringArray:
         def listed(ids: pa.ListArray, labels: np.ndarray) -> pa.StringArray:

@@ -93,6 +93,16 @@ def test_aligning_word_by_word_equals_aligning_whole_texts(tokenizers, plain_gro
     assert found.to_pylist() == [spelled(plain_groups(text)) for text in texts]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*PARTS, "▁"]), max_size=12).map("".join), min_size=1))
+def test_the_byte_sizes_cut_out_what_both_sides_of_a_group_spell(tokenizers, plain_groups, texts):
+    found = _Alignment([text.encode() for text in texts], *tokenizers).byte_sizes
+    for text, sizes in zip(texts, found.to_pylist(), strict=True):
+        spans = [f" {text}".encode()[start:end] for start, end in pairwise(accumulate(sizes, initial=0))]
+        for span, group in zip(spans, plain_groups(text), strict=True):
+            assert {b"".join(side.token_bytes.take(ids).to_pylist()) for side, ids in zip(tokenizers, group)} == {span}
+
+
 def test_merges_that_are_not_in_the_order_of_their_ids_are_followed(tokenizers):
     usual, definition = tokenizers[0], json.loads(tokenizers[0].content)
     definition["model"]["merges"].reverse()
