@@ -133,6 +133,50 @@ def audit_documents(documents: DataFrame, manifest: Manifest) -> DataFrame:
     return audited.withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
 
+def verify_documents(documents: DataFrame, proofs: DataFrame, root: str, layout: Layout = Layout()) -> DataFrame:
+    """Check any part of a dataset, such as one shard, against the published ``root`` without the manifest.
+
+    ``proofs`` has the ``leaf`` and ``proof`` that ``audit_documents`` gives, and need not be trusted: null, malformed,
+    repeated and false proofs count for nothing. Returns for each distinct row its ``doc_id``, ``leaf`` and number of
+    ``copies``, the number of ``places`` in the tree that are proven to hold it, and whether it is ``verified``: proven
+    for as many places as it has copies. Fields are hashed as in ``build_manifest``, and an empty table gives no rows.
+    """
+
+    def proven(leaf: str | None, proof: list[dict | None] | None) -> Iterator[tuple]:
+        if (slots := midstates.place_below(root, leaf, proof, layout.arity)) is not None:
+            yield leaf, slots
+
+    places = flat_map_rows(proofs.select("leaf", "proof"), proven, "leaf string, slots array<int>").distinct()
+    places = places.groupBy("leaf").agg(F.count("*").alias("places"))
+    rows = documents.select(document_id(), layout.leaf().alias("leaf"))
+    rows = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    counted = rows.join(places, "leaf", "left").select(*rows.columns, F.zeroifnull("places").alias("places"))
+    return counted.withColumn("verified", F.col("copies") <= F.col("places"))
+
+
+def compare_manifests(old: Manifest, new: Manifest) -> DataFrame:
+    """What differs between two releases of a dataset, from their digests alone.
+
+    Returns each ``doc_id`` whose rows differ, with its ``rows_added`` and ``rows_removed`` and a ``change``: ``added``,
+    ``removed``, or ``changed`` for both. Null ids count as one id, and each copy of a repeated row counts. The leaves
+    of a group that has the same subroot in both releases are not compared.
+    """
+    if list(old.layout.fields) != list(new.layout.fields):
+        raise ValueError("the leaves of the two manifests cover different fields")
+
+    def unshared(manifest: Manifest, other: Manifest, sign: int) -> DataFrame:
+        own, others = (side.blocks.where("block = 0").select("tree", "subroot") for side in (manifest, other))
+        trees = staged(own.join(others, "subroot", "left_anti").select("tree"))
+        leaves = lookup_join(manifest.leaves, trees, ["tree"], "left_semi", spread="position")
+        return leaves.select("row.doc_id", "digest", F.lit(sign).alias("gain"))
+
+    both = unshared(new, old, 1).union(unshared(old, new, -1))
+    gains = both.groupBy("doc_id", "digest").agg(F.sum("gain").alias("gain")).where("gain != 0")
+    totals = F.expr("sum(greatest(gain, 0)) AS rows_added"), F.expr("sum(greatest(-gain, 0)) AS rows_removed")
+    change = F.when(F.col("rows_removed") == 0, "added").when(F.col("rows_added") == 0, "removed").otherwise("changed")
+    return gains.groupBy("doc_id").agg(*totals).withColumn("change", change)
+
+
 def _leaves(documents: DataFrame, layout: Layout) -> DataFrame:
     """Each row's ``group`` and ``digest``, and the ``row``: its id and its number among the rows with that id."""
     group = F.struct(F.col(layout.group).cast("string").cast("binary").alias("name")).alias("group")

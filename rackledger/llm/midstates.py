@@ -1,9 +1,12 @@
 """A small SHA-256 tree whose parents keep their hash state from before each child. Digests are lower-case hex text."""
 
 import hashlib
+import re
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+_DIGEST = re.compile("[0-9a-f]{64}")
+
 
 class Parent:
     """The hash of a run of children, which can be finished again from any of them."""
@@ -67,6 +70,25 @@ def proof(path: Iterable[Step]) -> list[tuple[int, list[str]]]:
     return [(step.slot, step.siblings) for step in path]
 
 
+def place_below(root: str, leaf: str | None, levels: Sequence[dict | None] | None, arity: int) -> list[int] | None:
+    """The slots by which a proof from an untrusted source leads from ``leaf`` to ``root``, or None if it does not."""
+    if not _is_digest(leaf) or levels is None or not all(_is_level(level, arity) for level in levels):
+        return None
+    (path,) = paths([leaf], arity, 0, levels)
+    return [step.slot for step in path] if fold(leaf, path) == root else None
+
+
+def _is_level(level: dict | None, arity: int) -> bool:
+    if level is None or level["siblings"] is None or len(level["siblings"]) >= arity:
+        return False
+    # With free text for siblings, any digest that a document quotes would pass for a child of that document's leaf.
+    return level["slot"] in range(len(level["siblings"]) + 1) and all(map(_is_digest, level["siblings"]))
+
+
+def _is_digest(text: str | None) -> bool:
+    return text is not None and _DIGEST.fullmatch(text) is not None
+
+
 def _steps_into(parent: Parent) -> list[Step]:
     children = parent.children
     return [Step(parent, slot, children[:slot] + children[slot + 1 :]) for slot in range(len(children))]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rackledger.llm import midstates
 from rackledger.llm.corpus import read_table
-from rackledger.llm.merkle import Layout, Manifest, audit_documents, build_manifest
+from rackledger.llm.merkle import Layout, Manifest, audit_documents, build_manifest, compare_manifests, verify_documents
 from rackledger.llm.queries import manifest_audit
 from tests.builders import frame
 from tests.llm.support import CLASHING_COLUMNS, ODD_TEXTS, bag, prose, sample_rows, sha256
@@ -114,6 +114,39 @@ def test_a_stored_manifest_finds_changed_missing_and_added_rows(spark, tmp_path)
     assert {reduce(climb, row.proof, row.leaf) for row in audit if row.leaf} == {manifest.root()}
 
 
+def test_a_shard_is_verified_by_its_proofs_and_the_root_alone(spark):
+    # A forged row and false proofs, made up for the test.
+    forged = (99, "web", "en", 1, "never published")
+    quoting, repeated = (7, "web", "en", 1, plain_leaf(forged)), (8, None, None, None, "")
+    rows = [*((doc_id, "web", "de", 1, "text") for doc_id in range(5)), (None,) * 5, quoting, repeated, repeated]
+    audit = audit_documents(table(spark, rows), build_manifest(table(spark, rows))).select("leaf", "proof", "root")
+    sound = audit.collect()
+    root, above = sound[0].root, next(row.proof for row in sound if row.leaf == plain_leaf(quoting))
+    lies = [[(1, ["1:73:web2:en1:164:"]), *above], above, [], None, [None], [(None, [])], [(0, None)], [(0, [None])]]
+    beyond_the_last_slot = [(step.slot + (step.slot == len(step.siblings)), step.siblings) for step in above]
+    false = [(plain_leaf(quoting), beyond_the_last_slot), (None, []), *((plain_leaf(forged), lie) for lie in lies)]
+    proofs = spark.createDataFrame([*sound, *sound, *((*claim, root) for claim in false)], audit.schema)
+
+    shard = Counter([rows[0], (1, "web", "de", 2, "text"), (None,) * 5, forged, *[quoting, repeated] * 2])
+    expected = [(row[0], plain_leaf(row), n, rows.count(row), n <= rows.count(row)) for row, n in shard.items()]
+    assert bag(verify_documents(table(spark, list(shard.elements())), proofs, root)) == Counter(expected)
+    assert verify_documents(table(spark, rows), proofs, sha256("another root")).where("verified").isEmpty()
+    assert verify_documents(table(spark, []), proofs, root).isEmpty()
+
+
+def test_two_releases_are_compared_by_their_digests(spark, as_if_large):
+    same = [(doc_id, "web", lang, 1, "text") for doc_id, lang in enumerate(["de", "de", None, "en"])]
+    old = [*same, (4, "web", "en", 1, "old"), (5, "web", "en", 1, "moves"), (6, "web", "fr", 1, "goes"), same[3]]
+    new = [*same, (4, "web", "en", 1, None), (5, "web", "cs", 1, "moves"), *[(None, "web", "en", 1, "no id")] * 2]
+    old, new = (build_manifest(table(spark, rows)) for rows in (old, new))
+    changes = [(3, 0, 1, "removed"), (4, 1, 1, "changed"), (5, 1, 1, "changed"), (6, 0, 1, "removed")]
+    assert bag(compare_manifests(old, new)) == Counter([*changes, (None, 2, 0, "added")])
+    assert compare_manifests(new, new).isEmpty()
+    with pytest.raises(ValueError, match="different fields"):
+        compare_manifests(old, Manifest(Layout(fields=["text"]), new.leaves, new.blocks))
+
+
 def test_an_empty_table(spark):
     manifest = build_manifest(table(spark, []))
     assert manifest.root() is None and audit_documents(table(spark, []), manifest).isEmpty()
+    assert compare_manifests(manifest, manifest).isEmpty()
