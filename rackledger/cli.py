@@ -19,6 +19,7 @@ from rackledger.plans.virtualization.serving import PANELS, answer_panel
 from rackledger.session import build_session
 from rackledger.sinks.compaction import compact
 from rackledger.sinks.formats import CSV_OPTIONS, JSON_OPTIONS
+from rackledger.sinks.retention import DEFAULT_KEEP, expire
 from rackledger.sinks.tables import disposable_folders, stored_series
 from rackledger.sinks.warehouse import Warehouse
 from rackledger.views import query
@@ -118,6 +119,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--as-of", type=instant, required=True, metavar="TIME", help="earlier UTC days are closed")
     _add_folders(command, "warehouse")
 
+    command = commands.add_parser("expire", help="Move the old rows of series tables into JSON archives.")
+    command.set_defaults(run=_run_retention)
+    command.add_argument("tables", nargs="+", metavar="TABLE")
+    command.add_argument("--as-of", type=instant, required=True, metavar="TIME", help="an ISO-8601 time, or now")
+    command.add_argument("--keep", type=span, default=DEFAULT_KEEP, metavar="SPAN", help="default: %(default)s")
+    _add_folders(command, "warehouse")
+
     for name, function in all_jobs().items():
         description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -158,6 +166,15 @@ def _run_compaction(spark: SparkSession, arguments: argparse.Namespace) -> None:
             raise SystemExit(f"{name} is no series table of this warehouse")
 
 
+def _run_retention(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    tables = {name: stored_series(warehouse, name) for name in arguments.tables}
+    if unknown := [name for name, table in tables.items() if not table]:
+        raise SystemExit(f"{unknown[0]} is no series table of this warehouse")
+    for table in tables.values():
+        expire(warehouse, table, arguments.as_of - arguments.keep)
+
+
 def _print_disposable_folders(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for folder in disposable_folders(Warehouse(spark, arguments.warehouse)):
         print(folder)

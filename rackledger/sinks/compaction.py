@@ -29,7 +29,7 @@ def compaction_log(table: SeriesTable) -> JsonExport:
 
 
 def compact(warehouse: Warehouse, table: SeriesTable, natural_key: Sequence[str], first_open_day: date) -> list[dict]:
-    """Rewrite each day before ``first_open_day`` that has gained rows since it was last compacted.
+    """Rewrite each day before ``first_open_day`` that has gained rows since it was last compacted and is still kept.
 
     A day keeps one unchanged row per ``natural_key``: of those that count, the first by the table's own keys. Rows with
     a null in the natural key are duplicates only of their own copies. The new files are read back and must hold every
@@ -37,11 +37,11 @@ def compact(warehouse: Warehouse, table: SeriesTable, natural_key: Sequence[str]
 
     Returns and logs each day's rows and files, before and after.
     """
-    folders = table.folders(warehouse)
+    folders, horizon = table.folders(warehouse), table.horizon(warehouse)
     closed = {day: folder for day, folder in folders.current().items() if is_by(day, first_open_day - DAY)}
-    files = {day: len(folders.file_names(folder)) for day, folder in closed.items()}
+    files = {day: len(folders.file_names(closed[day])) for day in closed if not (horizon and horizon.is_past(day))}
     compacted = {day: rewrite.files for day, rewrite in folders.rewrites().items()}
-    if not (due := sorted(day for day in closed if files[day] > compacted.get(day, 0))):
+    if not (due := sorted(day for day in files if files[day] > compacted.get(day, 0))):
         return []
 
     key = list(dict.fromkeys([DATE_COLUMN, *natural_key]))

@@ -6,13 +6,14 @@ from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, fields
 from datetime import UTC, date, datetime
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rackledger.folders import child_names, exists, read_note, write_note
-from rackledger.functions.times import utc_date
+from rackledger.functions.times import DAY, utc_date
 from rackledger.operators.latest import first_per_key, rows_at
 from rackledger.operators.lookup import broadcast_if_small
 from rackledger.operators.merge import missing_copies, new_rows, overlaid, upsert
@@ -35,6 +36,7 @@ _BACKLOG = "backlog"
 _SCHEMA_NOTE = "_schema_"
 _HORIZON_NOTE = "_kept_from_"
 _HORIZON_FORMAT = "%Y%m%dT%H%M%S.%fZ"
+_ARCHIVED_NOTE = "_has_all_of_"
 
 
 def _description(warehouse: Warehouse, name: str) -> dict | None:
@@ -43,10 +45,15 @@ def _description(warehouse: Warehouse, name: str) -> dict | None:
     return json.loads(read_note(warehouse.spark, warehouse.path(f"{name}/{notes[-1]}"))) if notes else None
 
 
-def _horizon(warehouse: Warehouse, name: str) -> datetime | None:
-    """The instant before which rows have been taken out of a series table, if any were."""
-    notes = child_names(warehouse.spark, warehouse.path(name), f"{_HORIZON_NOTE}*")
-    return datetime.strptime(notes[-1], _HORIZON_NOTE + _HORIZON_FORMAT).replace(tzinfo=UTC) if notes else None
+class Horizon(NamedTuple):
+    """The instant before which rows have been taken out of a series table, and the name of their archive, if any."""
+
+    cutoff: datetime
+    archive: str
+
+    def is_past(self, day: str) -> bool:
+        """Whether all of a day has expired."""
+        return is_by(day, self.cutoff.date() - DAY)
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,9 +95,10 @@ class SeriesTable:
     def read(self, warehouse: Warehouse, with_expired: bool = False, days: Collection[str] | None = None) -> DataFrame:
         """The rows of all or some ``days`` with their ``collection_date``; on request also expired ones on disk."""
         rows = self.settled(warehouse, days).drop(REVISION)
-        if with_expired or not (horizon := _horizon(warehouse, self.name)):
+        if with_expired or not (horizon := self.horizon(warehouse)):
             return rows
-        return rows.where((F.col(DATE_COLUMN) >= horizon.date()) & (F.col(self.time) >= horizon))
+        day, time = F.col(DATE_COLUMN), F.col(self.time)
+        return rows.where((day >= horizon.cutoff.date()) | day.isNull()).where((time >= horizon.cutoff) | time.isNull())
 
     def at(self, warehouse: Warehouse, moments: DataFrame) -> DataFrame:
         """The ``rows_at`` some distinct moments, for which only their days are listed."""
@@ -119,11 +127,17 @@ class SeriesTable:
         stored = self._within(warehouse, Span.of(rows, self.time))
         return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
-    def day_digests(self, warehouse: Warehouse, until: date) -> dict[date, int]:
-        """For each day on disk up to ``until``, a digest of its file names, which changes whenever rows are added."""
-        folders = self.folders(warehouse)
-        days = {date.fromisoformat(day): folder for day, folder in folders.current().items() if is_by(day, until)}
-        return {day: zlib.crc32(" ".join(folders.file_names(folder)).encode()) for day, folder in days.items()}
+    def unarchived_days(self, warehouse: Warehouse, archive: str, until: date) -> dict[str, str]:
+        """The days up to ``until`` that an archive may not hold whole, each with the note to write once it does.
+
+        A note's path has a digest of the day's file names, so it stops counting when rows are added.
+        """
+        folders, notes = self.folders(warehouse), {}
+        for day, folder in folders.current().items():
+            if is_by(day, until):
+                notes[day] = f"{_ARCHIVED_NOTE}{day}_{zlib.crc32(' '.join(folders.file_names(folder)).encode())}"
+        written = set(child_names(warehouse.spark, warehouse.path(archive), f"{_ARCHIVED_NOTE}*"))
+        return {day: warehouse.path(f"{archive}/{note}") for day, note in notes.items() if note not in written}
 
     def schema(self, warehouse: Warehouse) -> StructType | None:
         """All columns ever loaded, or None before the first load. Keeping them in a note spares merging footers."""
@@ -134,12 +148,21 @@ class SeriesTable:
         """Where the table's days lie."""
         return DayFolders(warehouse.spark, warehouse.path(self.name), self.file_format)
 
-    def keep_from(self, warehouse: Warehouse, cutoff: datetime) -> DataFrame:
-        """Publish the table without its rows before ``cutoff``, in one step and without rewriting what stays."""
+    def keep_from(self, warehouse: Warehouse, cutoff: datetime, archive: str = "") -> None:
+        """Publish the table without its rows before ``cutoff``, in one step and without rewriting what stays.
+
+        If they belong in an ``archive``, their days are disposable only while it holds them whole.
+        """
         note = f"{warehouse.path(self.name)}/{_HORIZON_NOTE}{cutoff.astimezone(UTC):{_HORIZON_FORMAT}}"
         if not exists(warehouse.spark, note):
-            write_note(warehouse.spark, note)
-        return self.read(warehouse)
+            write_note(warehouse.spark, note, archive)
+
+    def horizon(self, warehouse: Warehouse) -> Horizon | None:
+        """The latest cutoff that the table is kept from, if it has one."""
+        if not (notes := child_names(warehouse.spark, warehouse.path(self.name), f"{_HORIZON_NOTE}*")):
+            return None
+        cutoff = datetime.strptime(notes[-1], _HORIZON_NOTE + _HORIZON_FORMAT).replace(tzinfo=UTC)
+        return Horizon(cutoff, read_note(warehouse.spark, warehouse.path(f"{self.name}/{notes[-1]}")))
 
     @property
     def contested_keys(self) -> "SeriesTable":
@@ -331,19 +354,22 @@ def open_table(warehouse: Warehouse, name: str) -> DataFrame | None:
 def disposable_folders(warehouse: Warehouse) -> Iterator[str]:
     """The folders that no table needs any more: expired and rewritten days, and replaced versions and buckets.
 
-    What a table's last change replaced is spared, for readers that began before it. Exports are never listed, since
-    each of their versions may still be waiting for its reader.
+    What a table's last change replaced is spared, for readers that began before it. So is an expired day whose late
+    rows are not archived yet. Exports are never listed, since each version may still be waiting for its reader.
     """
     for name in child_names(warehouse.spark, warehouse.root):
-        yield from _disposable_days(warehouse, name)
+        if series := stored_series(warehouse, name):
+            yield from _disposable_days(warehouse, series)
         yield from _disposable_versions(warehouse, name)
 
 
-def _disposable_days(warehouse: Warehouse, name: str) -> Iterator[str]:
-    folders, horizon = DayFolders(warehouse.spark, warehouse.path(name)), _horizon(warehouse, name)
+def _disposable_days(warehouse: Warehouse, table: SeriesTable) -> Iterator[str]:
+    folders, horizon, unarchived = table.folders(warehouse), table.horizon(warehouse), ()
+    if horizon and horizon.archive:
+        unarchived = table.unarchived_days(warehouse, horizon.archive, horizon.cutoff.date())
     replaced = folders.replaced()
     for folder, day in folders.on_disk().items():
-        if folder in replaced or (horizon and day < str(horizon.date())):
+        if folder in replaced or (horizon and horizon.is_past(day) and day not in unarchived):
             yield folder
 
 

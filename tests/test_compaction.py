@@ -6,10 +6,10 @@ import pytest
 
 from rackledger import cli
 from rackledger.plans.virtualization.history import series_history_compaction
-from rackledger.plans.virtualization.retention import expire
 from rackledger.session import session_settings
 from rackledger.sinks import compaction
 from rackledger.sinks.compaction import KeysLost, compact, compaction_log
+from rackledger.sinks.retention import archive_of, expire
 from rackledger.sinks.tables import SeriesTable, disposable_folders
 from tests.builders import at, frame, host, series, vm
 from tests.support import corrupt, data_files, exported_json, rows
@@ -46,8 +46,8 @@ def test_closed_days_lose_their_repeats_and_take_late_rows_afterwards(spark, war
         corrupt(folder)
     assert [value for (value,) in rows(RAW.read(warehouse), "value")] == [1, 2, 3, 3, 4, 5, 6, 7, 8]
 
-    archive = SeriesTable("archive", RAW.keys, RAW.time)
-    assert rows(expire(warehouse, RAW, archive, at(days=-1))[1], "value") == [(1,), (4,)]
+    expire(warehouse, RAW, at(days=-1))
+    assert rows(archive_of(RAW).read(warehouse), "value") == [(1,), (4,)]
 
 
 def test_a_rewrite_that_loses_a_key_replaces_nothing(spark, warehouse, monkeypatch):
