@@ -19,6 +19,8 @@ from rackledger.sinks.warehouse import Warehouse
 
 CELLS = "metric_cells"
 OVERFLOW_COLUMN = "other_metrics"
+# The columns that reading, compaction and retention put beside a table's own.
+_WORKING_COLUMNS = ("_key", "_origin", "_rewrite", "_row_digest", "_stored_arrival", "_stored_key")
 
 # From 2^53 on, a double would round a whole number.
 _IS_LONG_NUMBER = rf"($raw RLIKE r'^\s*[+-]?\d+(\.0*)?\s*$' AND abs(try_cast($raw AS DOUBLE)) >= {2**53})"
@@ -117,7 +119,7 @@ class WideTables:
 
     @property
     def _reserved(self) -> list[str]:
-        return [*self.keys, *self.details, CELLS, OVERFLOW_COLUMN, REVISION, DATE_COLUMN]
+        return [*self.keys, *self.details, CELLS, OVERFLOW_COLUMN, REVISION, DATE_COLUMN, *_WORKING_COLUMNS]
 
     def _with_new_columns(self, rows: DataFrame, known: dict[str, dict[str, str]]) -> dict[str, dict[str, str]]:
         columns = {kind: dict(types) for kind, types in known.items()}

@@ -1,6 +1,8 @@
 """Closed days are rewritten with the same keys in few files, and nothing else is touched."""
 
+import re
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,7 @@ from rackledger.sinks import compaction
 from rackledger.sinks.compaction import KeysLost, compact, compaction_log
 from rackledger.sinks.retention import archive_of, expire
 from rackledger.sinks.tables import SeriesTable, disposable_folders
+from rackledger.sinks.wide_tables import WideTables, collect_metrics
 from tests.builders import at, frame, host, series, vm
 from tests.support import corrupt, data_files, exported_json, rows
 
@@ -85,6 +88,20 @@ def test_the_command_drops_superseded_rows_so_that_readers_need_not_compare(spar
     assert rows(warehouse.write(table, readings(spark, ("a", at(-15), 1))), "value") == [(1,)]
 
 
+def test_metrics_named_like_any_working_column_survive_merging_compaction_and_retention(spark, warehouse):
+    sources = (file for folder in ("sinks", "operators") for file in Path(cli.__file__).with_name(folder).glob("*.py"))
+    names = {name for file in sources for name in re.findall(r'"(_[a-z_]+)"', file.read_text(encoding="utf-8"))}
+    tables = WideTables("wide", ["x"], ["time"], "time")
+    for metrics in (names, {"watts"}):
+        cells = [("x", at(days=-9), metric, "1") for metric in metrics]
+        batch = frame(spark, "kind string, time timestamp, metric string, value string", cells)
+        warehouse.load(tables.batches(warehouse, collect_metrics(batch, ["kind", "time"], ["time"])))
+    compact(warehouse, tables.table("x"), ["time"], TODAY)
+    expire(warehouse, tables.table("x"), at(0))
+    (row,) = archive_of(tables.table("x")).read(warehouse).collect()
+    assert {name for name, value in row.asDict().items() if value == 1} | set(row.other_metrics) == {*names, "watts"}
+
+
 def test_the_job_gives_the_same_account_for_any_cuts_and_on_a_rerun(spark, land, warehouse):
     late, punctual = series("vm-1", 2, [1, None, 2], -15, landed_at=at(100)), series("vm-2", 2, None, -30)
     landing = land(
