@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from rackledger.plans.virtualization import collection
 from rackledger.sinks.exports import JsonBatchExport
-from tests.builders import host, series
+from rackledger.sinks.retention import archive_of, expire
+from rackledger.sinks.tables import SeriesTable
+from tests.builders import at, frame, host, series
 from tests.support import data_files, exported_json, rows
 
 CPU = "cpu.usage.average"
@@ -39,3 +41,14 @@ def test_host_batches_are_compressed_and_built_in_many_tasks(spark, land, wareho
     assert {file.suffix for file in data_files(warehouse.path(collection.HOST_BATCHES.name))} == {".gz"}
     assert len(exported_json(warehouse, collection.HOST_BATCHES.name, "batches/part-*")) == ENTITIES
     assert largest_share(arrays[0]) < 0.25
+
+
+def test_an_archive_is_compressed_and_still_reads_its_plain_files(spark, warehouse):
+    table = SeriesTable("readings", ["key", "time"], "time")
+    warehouse.store(table, frame(spark, "key string, time timestamp", [("new", at(days=-9))]))
+    expire(warehouse, table, at(0))
+    (file,) = data_files(warehouse.path(archive_of(table).name))
+    assert file.name.endswith(".json.gz")
+    assert all(stored.name.endswith(".zstd.parquet") for stored in data_files(warehouse.path(table.name)))
+    file.with_name("part-plain.json").write_text('{"key": "old", "time": "2025-06-22T00:00:00.000000Z"}')
+    assert rows(archive_of(table).read(warehouse), "key", "time") == [("new", at(days=-9)), ("old", at(days=-9))]
