@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rackledger.functions.arrays import total
 from rackledger.functions.times import utc_date
 from rackledger.jobs import DEFAULT_AS_OF, job
+from rackledger.operators.partitioning import spread_in_order
 from rackledger.operators.reshape import union_tagged
 from rackledger.plans.virtualization.counters import SERIES
 from rackledger.plans.virtualization.deliveries import DEFAULT_CUTS
@@ -44,6 +45,12 @@ def day_accounts(landed: DataFrame, stored: DataFrame, moid: str) -> DataFrame:
     return offered.join(held, _DAY).selectExpr(*_DAY, *counts, "value_sum")
 
 
+def _delivered(delivery: Landing, name: str) -> DataFrame:
+    """One input of a delivery. A file holds more series than a task can sort into days, so they are dealt by time."""
+    rows = delivery.table(name)
+    return spread_in_order(rows, [_TIME, "vcenter_uuid", "entity_moid"]) if "sample_values" in rows.columns else rows
+
+
 @job
 def series_history_compaction(
     spark: SparkSession,
@@ -65,7 +72,7 @@ def series_history_compaction(
     def maintain(name: str) -> DataFrame:
         table = RAW_HISTORIES[name]
         for delivery in landing.deliveries(cuts):
-            warehouse.store(table, delivery.table(name))
+            warehouse.store(table, _delivered(delivery, name))
             compact(warehouse, table, table.keys, first_open_day)
         landed = landing.table(name)
         return day_accounts(landed, table.read(warehouse, days=Span.of(landed, _TIME).days), moid=table.keys[1])

@@ -1,6 +1,7 @@
 """Rewriting the closed days of a series table without duplicates and in few files."""
 
 import logging
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -8,8 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackledger.folders import size_in_bytes
 from rackledger.functions.times import DAY
 from rackledger.operators.latest import drop_later_arrivals
+from rackledger.operators.lookup import broadcast_if_small
+from rackledger.operators.partitioning import spread_in_order
 from rackledger.operators.reshape import no_rows, union_tagged
 from rackledger.sinks.days import DATE_COLUMN
 from rackledger.sinks.exports import JsonExport
@@ -18,6 +22,13 @@ from rackledger.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# From this size on, a day that was sorted once is copied rather than sorted again when it gains rows.
+LARGE_DAY_BYTES = 2 * 2**20
+# About what one sorted task of 64 MB leaves in Parquet.
+FILE_BYTES = 16 * 2**20
+# A key is narrower than its row, and the two sides of a comparison share it.
+_KEY_WEIGHT = 0.25
+
 
 class KeysLost(RuntimeError):
     """A rewritten day lacks keys of the stored one, which therefore stays."""
@@ -44,11 +55,14 @@ def compact(warehouse: Warehouse, table: SeriesTable, natural_key: Sequence[str]
     if not (due := sorted(day for day in files if files[day] > compacted.get(day, 0))):
         return []
 
-    key = list(dict.fromkeys([DATE_COLUMN, *natural_key]))
-    kept = drop_later_arrivals(table.settled(warehouse, due), key, [*table.keys, *table.origin])
-    # Rebalancing gives a small day one file and cuts a large one into even ones. Sorted rows let scans skip by time.
-    laid_out = kept.hint("rebalance", DATE_COLUMN).sortWithinPartitions(DATE_COLUMN, table.time, *natural_key)
-    with folders.rewrite(laid_out, due) as written:
+    order = list(dict.fromkeys([DATE_COLUMN, table.time, *natural_key]))
+    key = [name for name in order if name in (DATE_COLUMN, *natural_key)]
+    sizes = {day: size_in_bytes(warehouse.spark, closed[day]) for day in due if day in compacted}
+    copied = {day: _copied(warehouse, table, key, day, size) for day, size in sizes.items() if size >= LARGE_DAY_BYTES}
+    # One shuffle brings duplicates together and cuts the days into even files. Sorted rows let scans skip by time.
+    ranges = table.settled(warehouse, [day for day in due if day not in copied]).repartitionByRange(*key)
+    kept = drop_later_arrivals(ranges, key, [*table.keys, *table.origin])
+    with folders.rewrite(kept.sortWithinPartitions(*order), due, copied) as written:
         rows = _checked_row_counts(table.on_disk(warehouse, due).select(key), written.select(key))
     _forget_contests(warehouse, table, due)
 
@@ -62,11 +76,21 @@ def compact(warehouse: Warehouse, table: SeriesTable, natural_key: Sequence[str]
     return entries
 
 
+def _copied(warehouse: Warehouse, table: SeriesTable, key: Sequence[str], day: str, size: int) -> DataFrame:
+    """A day without duplicates, in few files for its ``size``. Only keys and the repeated rows are shuffled."""
+    rows, whole_key = table.settled(warehouse, [day]), F.struct(*key)
+    counts = spread_in_order(rows.select(*key), key, 2 * _KEY_WEIGHT).groupBy(*key).count()
+    repeated = broadcast_if_small(counts.where("count > 1").select(whole_key.alias("_key")))
+    single, several = (rows.join(repeated, whole_key == F.col("_key"), how) for how in ("left_anti", "left_semi"))
+    kept = single.unionByName(drop_later_arrivals(several, key, [*table.keys, *table.origin]))
+    return kept.coalesce(math.ceil(size / FILE_BYTES))
+
+
 def _checked_row_counts(before: DataFrame, after: DataFrame) -> dict[str, dict[str, int]]:
     """The rows of each day on both sides, provided that every key of the one side is on the other."""
     sides = {"rows_before": before, "rows_after": after}
     days = (
-        union_tagged(sides, "_side")
+        spread_in_order(union_tagged(sides, "_side"), before.columns, _KEY_WEIGHT)
         .groupBy(before.columns)
         .agg(*(F.count_if(F.col("_side") == side).alias(side) for side in sides))
         .groupBy(F.col(DATE_COLUMN).cast("string").alias("day"))

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rackledger.plans.virtualization import collection
+from rackledger.sinks.compaction import compact
+from rackledger.sinks.days import DayFolders
 from rackledger.sinks.exports import JsonBatchExport
 from rackledger.sinks.retention import archive_of, expire
 from rackledger.sinks.tables import SeriesTable
@@ -52,3 +54,37 @@ def test_an_archive_is_compressed_and_still_reads_its_plain_files(spark, warehou
     assert all(stored.name.endswith(".zstd.parquet") for stored in data_files(warehouse.path(table.name)))
     file.with_name("part-plain.json").write_text('{"key": "old", "time": "2025-06-22T00:00:00.000000Z"}')
     assert rows(archive_of(table).read(warehouse), "key", "time") == [("new", at(days=-9)), ("old", at(days=-9))]
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The folder and the rows of each write to a series table."""
+    write, writes = DayFolders._write, []
+
+    def noting_write(folders, table, folder, *above_days):
+        writes.append((folder, table))
+        write(folders, table, folder, *above_days)
+
+    monkeypatch.setattr(DayFolders, "_write", noting_write)
+    return writes
+
+
+def test_compaction_shuffles_its_rows_once_and_late_rows_take_one_write(spark, warehouse, written):
+    table, ddl = SeriesTable("raw", ["key", "time"], "time", keeps_repeats=True), "key string, time timestamp, n int"
+    warehouse.store(table, frame(spark, ddl, [("a", at(-15), 1)] * 2))
+    compact(warehouse, table, table.keys, at(0).date())
+    assert written[-1][1]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    written.clear()
+    stored = warehouse.write(table, frame(spark, ddl, [("a", at(-15), 1), ("b", at(-15), 2)]))
+    assert rows(stored, "n") == [(1,), (2,)] and len(written) == 1
+
+
+def test_a_large_day_that_gains_rows_is_copied_without_its_repeats(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("rackledger.sinks.compaction.LARGE_DAY_BYTES", 1)
+    table, ddl = SeriesTable("raw", ["key", "time"], "time", keeps_repeats=True), "key string, time timestamp, n int"
+    first, late = [("a", at(-15), 1), ("b", at(-30), 2)], [("c", at(-15), 3), (None, at(-15), 4)]
+    for batch in (first, first + late, [("d", at(-15), 5), ("a", at(days=-3), 6)]):
+        warehouse.store(table, frame(spark, ddl, batch * 2))
+        entries = compact(warehouse, table, table.keys, at(0).date())
+    assert [(day["rows_before"], day["rows_after"], day["files_after"]) for day in entries] == [(2, 1, 1), (6, 5, 1)]
+    assert rows(table.read(warehouse), "n") == [(n,) for n in range(1, 7)]
