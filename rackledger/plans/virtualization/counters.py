@@ -127,7 +127,7 @@ class CounterSeries:
         series = sampled.select(*SERIES, "counter_id", "instance", "window_start", "sample_values")
         # One shuffle serves the removal of repeats, the pooling of series and the pivot to one row per entity. The
         # usual list is no larger than its summary, so it is reduced afterwards, by all tasks and without its repeats.
-        distinct = series.repartition(*ENTITY_POLL).distinct() if self.has_repeats else series
+        distinct = spread(series, ENTITY_POLL).distinct() if self.has_repeats else series
         return with_sample_summary(distinct).drop("sample_values")
 
     def _named(self, rows: DataFrame) -> DataFrame:

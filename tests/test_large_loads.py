@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rackledger.plans.virtualization import collection
+from rackledger.plans.virtualization.metrics import vm_metrics_wide
 from rackledger.sinks.compaction import compact
 from rackledger.sinks.days import DayFolders
 from rackledger.sinks.exports import JsonBatchExport
@@ -88,3 +89,9 @@ def test_a_large_day_that_gains_rows_is_copied_without_its_repeats(spark, wareho
         entries = compact(warehouse, table, table.keys, at(0).date())
     assert [(day["rows_before"], day["rows_after"], day["files_after"]) for day in entries] == [(2, 1, 1), (6, 5, 1)]
     assert rows(table.read(warehouse), "n") == [(n,) for n in range(1, 7)]
+
+
+def test_vm_metrics_take_more_tasks_for_more_series(spark, land, small_tasks):
+    result = vm_metrics_wide(spark, land(perf_series=fleet("vm")))
+    assert rows(result, "max_sample_count", "cpu_usage_avg") == [(2, 2.0)] * ENTITIES
+    assert largest_share(result) < 0.25
