@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackledger.functions.payload import TEXT, TIME, evaluated_once
+from rackledger.operators.partitioning import task_count
+
+TEXT_BYTES_PER_TASK = 8 * 2**20
+# Neighbouring lines are about the same unit, so they travel together.
+LINES_PER_BLOCK = 256
 
 _LINE_TYPE = "struct<measurement: string, time: string, tags: map<string, string>, fields: map<string, string>>"
 # The parser ignores what follows a value, so the line is wrapped: "complete" is reached only after a whole line.
@@ -26,12 +31,18 @@ def measurement_lines(files: DataFrame) -> DataFrame:
     """One row per non-blank line: the file's columns, ``line_no``, ``line_text``, ``readable`` and the four parts.
 
     ``tags`` and ``fields`` map keys to values as text, which is empty for ``None``.
+
+    A few megabytes of a landing table can unpack to gigabytes of lines. So the text is measured now, and its lines are
+    dealt over as many tasks as it needs before they are parsed.
     """
+    text_bytes = files.agg(F.sum(F.octet_length("file_text"))).first()[0] or 0
+    tasks = task_count(files.sparkSession, text_bytes / TEXT_BYTES_PER_TASK)
     origin = [name for name in files.columns if name != "file_text"]
     wrapped = F.concat(F.lit('{"line": '), _as_json(F.col("line_text")), F.lit(', "complete": true}'))
     return (
         files.select(*origin, F.posexplode(F.split("file_text", "\n")).alias("line_no", "line_text"))
         .where(F.col("line_text").rlike(r"\S"))
+        .repartition(tasks, "file_id", F.floor(F.col("line_no") / LINES_PER_BLOCK))
         .select("*", evaluated_once(F.from_json(wrapped, _WRAPPER_TYPE, _PARSER_OPTIONS)).alias("parsed"))
         .select(
             *origin,

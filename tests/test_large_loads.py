@@ -10,6 +10,7 @@ from rackledger.sinks.days import DayFolders
 from rackledger.sinks.exports import JsonBatchExport
 from rackledger.sinks.retention import archive_of, expire
 from rackledger.sinks.tables import SeriesTable
+from rackledger.sources.measurements import measurement_lines
 from tests.builders import at, frame, host, series
 from tests.support import data_files, exported_json, rows
 
@@ -95,3 +96,11 @@ def test_vm_metrics_take_more_tasks_for_more_series(spark, land, small_tasks):
     result = vm_metrics_wide(spark, land(perf_series=fleet("vm")))
     assert rows(result, "max_sample_count", "cpu_usage_avg") == [(2, 2.0)] * ENTITIES
     assert largest_share(result) < 0.25
+
+
+def test_the_lines_of_one_large_file_are_parsed_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("rackledger.sources.measurements.TEXT_BYTES_PER_TASK", 30_000)
+    text = "\n".join(str({"measurement": "m", "fields": {"n": number}}) for number in range(10_000))
+    lines = measurement_lines(frame(spark, "file_id bigint, file_text string", [(1, text)]))
+    assert lines.where("readable AND fields['n'] = string(line_no)").count() == 10_000
+    assert largest_share(lines) < 0.25
