@@ -98,7 +98,9 @@ class CounterSeries:
 
     def samples(self) -> DataFrame:
         """One row per sample, with its time and its counter's catalog entry."""
-        return timed_samples(self._named(self.rows.distinct() if self.has_repeats else self.rows))
+        # Shuffling first keeps a scan from holding all the series of its files to look for repeats among them.
+        distinct = spread(self.rows, ENTITY_POLL).distinct() if self.has_repeats else self.rows
+        return timed_samples(self._named(distinct))
 
     def summaries(self, scaled: bool = False) -> DataFrame:
         """One row of statistics per series with samples."""

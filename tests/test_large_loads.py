@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rackledger.plans.virtualization import collection
+from rackledger.plans.virtualization.counters import perf_sample_rows
 from rackledger.plans.virtualization.metrics import vm_metrics_wide
 from rackledger.sinks.compaction import compact
 from rackledger.sinks.days import DayFolders
@@ -104,3 +105,9 @@ def test_the_lines_of_one_large_file_are_parsed_by_many_tasks(spark, monkeypatch
     lines = measurement_lines(frame(spark, "file_id bigint, file_text string", [(1, text)]))
     assert lines.where("readable AND fields['n'] = string(line_no)").count() == 10_000
     assert largest_share(lines) < 0.25
+
+
+def test_samples_take_more_tasks_for_more_series(spark, land, small_tasks):
+    result = perf_sample_rows(spark, land(perf_series=fleet("vm")))
+    assert rows(result, "sample_no", "value") == [(0, 1)] * ENTITIES + [(2, 3)] * ENTITIES
+    assert largest_share(result) < 0.25
