@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rackledger.plans.virtualization import collection
 from rackledger.plans.virtualization.counters import perf_sample_rows
-from rackledger.plans.virtualization.metrics import vm_metrics_wide
+from rackledger.plans.virtualization.metrics import host_metrics_wide, vm_metrics_wide
 from rackledger.sinks.compaction import compact
 from rackledger.sinks.days import DayFolders
 from rackledger.sinks.exports import JsonBatchExport
@@ -111,3 +111,9 @@ def test_samples_take_more_tasks_for_more_series(spark, land, small_tasks):
     result = perf_sample_rows(spark, land(perf_series=fleet("vm")))
     assert rows(result, "sample_no", "value") == [(0, 1)] * ENTITIES + [(2, 3)] * ENTITIES
     assert largest_share(result) < 0.25
+
+
+def test_host_metrics_take_more_tasks_for_more_series(spark, land, small_tasks):
+    result = host_metrics_wide(spark, land(perf_series=fleet("host")))
+    assert rows(result, "cpu_usage_min", "cpu_usage_avg") == [(1, 2.0)] * ENTITIES
+    assert largest_share(result) < 0.25
