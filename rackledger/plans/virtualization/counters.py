@@ -15,7 +15,7 @@ from rackledger.functions.text import or_else
 from rackledger.functions.times import QUARTER_HOUR, shifted
 from rackledger.jobs import job
 from rackledger.operators.lookup import broadcast_if_small
-from rackledger.operators.partitioning import spread
+from rackledger.operators.partitioning import spread, spread_in_order
 from rackledger.session import checkpointed
 from rackledger.sources.landing import Landing
 
@@ -96,6 +96,11 @@ class CounterSeries:
         sides = (marked.where(side).drop("is_polled") for side in ("is_polled", "is_polled IS NULL"))
         return tuple(replace(self, rows=rows, has_repeats=False) for rows in sides)
 
+    def by_counter(self) -> "CounterSeries":
+        """The distinct series, dealt so that a task has few vCenters, counters and days to keep sketches for."""
+        order = ["vcenter_uuid", "counter_id", "collection_timestamp", "entity_moid"]
+        return replace(self, rows=spread_in_order(self.rows, order).distinct(), has_repeats=False)
+
     def samples(self) -> DataFrame:
         """One row per sample, with its time and its counter's catalog entry."""
         # Shuffling first keeps a scan from holding all the series of its files to look for repeats among them.

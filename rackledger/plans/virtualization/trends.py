@@ -124,7 +124,7 @@ def score_samples(samples: DataFrame, baselines: DataFrame, deviations: float) -
 @job
 def perf_daily_percentiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Condense raw samples into daily statistics and approximate percentiles per vCenter and counter."""
-    return daily_percentiles(scaled_samples(CounterSeries.landed(Landing(spark, landing_dir))))
+    return daily_percentiles(scaled_samples(CounterSeries.landed(Landing(spark, landing_dir)).by_counter()))
 
 
 @job

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rackledger.plans.virtualization import collection
+from rackledger.plans.virtualization import collection, trends
 from rackledger.plans.virtualization.counters import perf_sample_rows
 from rackledger.plans.virtualization.metrics import host_metrics_wide, vm_metrics_wide
 from rackledger.sinks.compaction import compact
@@ -117,3 +117,10 @@ def test_host_metrics_take_more_tasks_for_more_series(spark, land, small_tasks):
     result = host_metrics_wide(spark, land(perf_series=fleet("host")))
     assert rows(result, "cpu_usage_min", "cpu_usage_avg") == [(1, 2.0)] * ENTITIES
     assert largest_share(result) < 0.25
+
+
+def test_the_samples_of_one_counter_and_day_are_sketched_by_many_tasks(spark, land, small_tasks, monkeypatch):
+    landing = land(perf_series=fleet("vm"))
+    assert rows(trends.perf_daily_percentiles(spark, landing), "sample_count", "p99") == [(2 * ENTITIES, 0.03)]
+    monkeypatch.setattr(trends, "daily_percentiles", lambda samples: samples)
+    assert largest_share(trends.perf_daily_percentiles(spark, landing)) < 0.25
