@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rackledger.jobs import DEFAULT_AS_OF, Example, job
 from rackledger.operators.latest import latest_snapshot
 from rackledger.operators.lookup import broadcast_if_small
+from rackledger.operators.partitioning import spread_in_order
 from rackledger.operators.reshape import union_all, union_tagged
 from rackledger.plans.virtualization.counters import (
     CPU_USAGE,
@@ -51,6 +52,9 @@ CLUSTER_NAMES = InventoryTable("cluster_name_spans", [*CLUSTER, "cluster_name"],
 ENTITY_TOTALS = RunningTotals("entity_totals", ENTITY, _TIME, sums=["stored_polls", "stored_samples"])
 CURRENT_ENTITIES = SnapshotTable("current_entities")
 
+# A poll, with its notes and its datastores, takes the memory of several series.
+_POLL_WEIGHTS = {HOST_POLLS: 4, VM_POLLS: 4}
+
 DEFAULT_CUTS = Example([DEFAULT_AS_OF - timedelta(hours=2), DEFAULT_AS_OF - timedelta(minutes=30)])
 
 
@@ -60,7 +64,7 @@ def load_delivery(warehouse: Warehouse, delivery: Landing) -> None:
     Deliveries may come in any order, may split a poll, and may be loaded again, also after a stop at any point. Of the
     stored history only the delivery's own polls are read, and after a stop the days of the stopped one.
     """
-    batches = {table: delivery.table(table.name).dropDuplicates(list(table.keys)) for table in [*POLLED, SCANS]}
+    batches = {table: _distinct_rows(delivery, table) for table in [*POLLED, SCANS]}
     summarized = with_window_bounds(with_sample_summary(batches[SERIES_STATISTICS]))
     batches[SERIES_STATISTICS] = summarized.withColumn("value_avg", F.try_divide("value_sum", "sample_count"))
     polls = checkpointed(union_all(delivery.table(table.name).select(*VCENTER, _TIME) for table in POLLED).distinct())
@@ -82,6 +86,12 @@ def load_delivery(warehouse: Warehouse, delivery: Landing) -> None:
     warehouse.store(CURRENT_ENTITIES, current_entities(warehouse))
 
 
+def _distinct_rows(delivery: Landing, table: SeriesTable) -> DataFrame:
+    """One delivered row per key of a table. They are dealt by time, so that a task writes to few days."""
+    order = list(dict.fromkeys([table.time, *table.keys]))
+    return spread_in_order(delivery.table(table.name), order, _POLL_WEIGHTS.get(table, 1)).dropDuplicates(order)
+
+
 def entity_polls(host_polls: DataFrame, vm_polls: DataFrame, series: CounterSeries) -> DataFrame:
     """For each distinct host or VM poll its cluster, and the usage and samples of its stored series."""
     sides = {"host": host_polls, "vm": vm_polls.where("config.template IS NOT TRUE")}
@@ -89,16 +99,22 @@ def entity_polls(host_polls: DataFrame, vm_polls: DataFrame, series: CounterSeri
     columns = ["vcenter_uuid", "entity_moid", _TIME, "cluster_moid", F.lit(True).alias("is_poll")]
     polls = union_tagged({kind: rows.select(columns) for kind, rows in renamed.items()}, "entity_type")
     statistics = series.rows.where("sample_count > 0").join(series.catalog, "counter_id", "left")
-    # Polls and series are stacked rather than joined, so that one aggregate reduces both before they are shuffled.
+    usage = {
+        "window_start": F.min("window_start"),
+        "window_end": F.min("window_end"),
+        "cpu_usage_avg": pooled(CPU_USAGE, "avg", WHOLE_ENTITY),
+        "mem_usage_avg": pooled(MEMORY_USAGE, "avg", WHOLE_ENTITY),
+    }
+    # The series are reduced on their own, because an aggregate that also picks a text would have to sort them all.
+    reduced = statistics.groupBy(*ENTITY, _TIME).agg(
+        *(value.alias(name) for name, value in usage.items()), F.sum("sample_count").alias("sample_count")
+    )
     return (
-        union_all([polls, statistics])
+        union_all([polls, reduced])
         .groupBy(*ENTITY, _TIME)
         .agg(
             F.max("cluster_moid").alias("cluster_moid"),
-            F.min("window_start").alias("window_start"),
-            F.min("window_end").alias("window_end"),
-            pooled(CPU_USAGE, "avg", WHOLE_ENTITY).alias("cpu_usage_avg"),
-            pooled(MEMORY_USAGE, "avg", WHOLE_ENTITY).alias("mem_usage_avg"),
+            *(F.max(name).alias(name) for name in usage),
             F.count("is_poll").alias("stored_polls"),
             F.zeroifnull(F.sum("sample_count")).alias("stored_samples"),
         )

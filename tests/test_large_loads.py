@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rackledger.plans.virtualization import collection, trends
 from rackledger.plans.virtualization.counters import perf_sample_rows
+from rackledger.plans.virtualization.deliveries import warehouse_delivery_cycle
 from rackledger.plans.virtualization.metrics import host_metrics_wide, vm_metrics_wide
 from rackledger.sinks.compaction import compact
 from rackledger.sinks.days import DayFolders
@@ -12,7 +13,7 @@ from rackledger.sinks.exports import JsonBatchExport
 from rackledger.sinks.retention import archive_of, expire
 from rackledger.sinks.tables import SeriesTable
 from rackledger.sources.measurements import measurement_lines
-from tests.builders import at, frame, host, series
+from tests.builders import at, frame, host, series, vm
 from tests.support import data_files, exported_json, rows
 
 CPU = "cpu.usage.average"
@@ -124,3 +125,12 @@ def test_the_samples_of_one_counter_and_day_are_sketched_by_many_tasks(spark, la
     assert rows(trends.perf_daily_percentiles(spark, landing), "sample_count", "p99") == [(2 * ENTITIES, 0.03)]
     monkeypatch.setattr(trends, "daily_percentiles", lambda samples: samples)
     assert largest_share(trends.perf_daily_percentiles(spark, landing)) < 0.25
+
+
+def test_a_delivery_is_stored_by_many_tasks_that_each_write_few_days(spark, land, warehouse, small_tasks):
+    minutes = [-1440 * day for day in range(6)]
+    counters = [series(f"vm-{number}", CPU, [1, 3], minute) for number in range(20) for minute in minutes]
+    landing = land(perf_series=counters, vm_polls=[vm("vm-1", minute) for minute in minutes])
+    result = warehouse_delivery_cycle(spark, landing, warehouse.root, cuts=[])
+    assert rows(result, "cpu_usage_avg", "stored_polls", "stored_samples") == [(2.0, 6, 12)]
+    assert 12 <= len(data_files(warehouse.path("perf_series"))) < 12 + len(minutes)
