@@ -134,3 +134,11 @@ def test_a_delivery_is_stored_by_many_tasks_that_each_write_few_days(spark, land
     result = warehouse_delivery_cycle(spark, landing, warehouse.root, cuts=[])
     assert rows(result, "cpu_usage_avg", "stored_polls", "stored_samples") == [(2.0, 6, 12)]
     assert 12 <= len(data_files(warehouse.path("perf_series"))) < 12 + len(minutes)
+
+
+def test_vm_samples_and_statistics_are_written_by_many_tasks(spark, land, warehouse, small_tasks, written):
+    landing = land(perf_series=fleet("vm"), vm_polls=[vm(f"vm-{number}") for number in range(ENTITIES)])
+    result = collection.vm_collection_load(spark, landing, warehouse.root)
+    assert rows(result, "sample_rows", "stat_rows", "sample_sum") == [(2, 1, 4)] * ENTITIES
+    for table in (collection.VM_SAMPLES, collection.VM_WINDOW_STATS):
+        assert largest_share(dict(written)[warehouse.path(table.name)]) < 0.25
