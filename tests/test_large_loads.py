@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rackledger.plans.virtualization import collection, trends
-from rackledger.plans.virtualization.counters import perf_sample_rows
+from rackledger.plans.virtualization.counters import perf_sample_rows, perf_window_stats
 from rackledger.plans.virtualization.deliveries import warehouse_delivery_cycle
 from rackledger.plans.virtualization.metrics import host_metrics_wide, vm_metrics_wide
 from rackledger.sinks.compaction import compact
@@ -142,3 +142,9 @@ def test_vm_samples_and_statistics_are_written_by_many_tasks(spark, land, wareho
     assert rows(result, "sample_rows", "stat_rows", "sample_sum") == [(2, 1, 4)] * ENTITIES
     for table in (collection.VM_SAMPLES, collection.VM_WINDOW_STATS):
         assert largest_share(dict(written)[warehouse.path(table.name)]) < 0.25
+
+
+def test_window_statistics_take_more_tasks_for_more_series(spark, land, small_tasks):
+    result = perf_window_stats(spark, land(perf_series=fleet("vm")))
+    assert rows(result, "sample_count", "value_first", "value_last") == [(2, 1, 3)] * ENTITIES
+    assert largest_share(result) < 0.25
