@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rackledger.functions.arrays import total
 from rackledger.functions.times import QUARTER_HOUR, floor_time, microseconds, shifted
 from rackledger.jobs import job
+from rackledger.operators.partitioning import spread
 from rackledger.plans.virtualization.counters import WHOLE_ENTITY, timed_samples
 from rackledger.sinks.days import DATE_COLUMN
 from rackledger.sinks.parts import PartedTable, Parts
@@ -29,6 +30,8 @@ OPEN_WINDOWS = PartedTable("perf_open_windows")
 _CLOCKS = {"newest_sample": "sample.sample_timestamp", "newest_arrival": "landed_at"}
 # What a clock reads before the first sample, in microseconds.
 _LONG_AGO = -(2**62)
+# A task can hold several samples in the place of one series.
+_SAMPLE_WEIGHT = 1 / 3
 
 
 def counted_samples(series: DataFrame, size: timedelta, lateness: timedelta) -> DataFrame:
@@ -45,8 +48,10 @@ def counted_samples(series: DataFrame, size: timedelta, lateness: timedelta) ->
 
 def window_stats(samples: DataFrame) -> DataFrame:
     """The raw statistics of the distinct samples of each window."""
-    # A set drops repeats before the shuffle. It is as large as what one counter of one device yields in one window.
-    windows = samples.groupBy(WINDOW).agg(F.sort_array(F.collect_set("sample")).alias("samples"))
+    # Shuffling first keeps a scan from sorting all the samples of its files, which would spill them to disk.
+    dealt = spread(samples.select(*WINDOW, "sample"), ["vcenter_uuid", "entity_moid", "interval_start"], _SAMPLE_WEIGHT)
+    # A set drops repeats. It is as large as what one counter of one device yields in one window.
+    windows = dealt.groupBy(WINDOW).agg(F.sort_array(F.collect_set("sample")).alias("samples"))
     values = F.col("samples.value")
     return windows.select(
         *WINDOW,

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rackledger.functions.times import DAY
 from rackledger.plans.virtualization import collection, trends
 from rackledger.plans.virtualization.counters import perf_sample_rows, perf_window_stats
 from rackledger.plans.virtualization.deliveries import warehouse_delivery_cycle
@@ -12,7 +13,9 @@ from rackledger.sinks.days import DayFolders
 from rackledger.sinks.exports import JsonBatchExport
 from rackledger.sinks.retention import archive_of, expire
 from rackledger.sinks.tables import SeriesTable
+from rackledger.sources.landing import Landing
 from rackledger.sources.measurements import measurement_lines
+from rackledger.streaming.perf_windows import counted_samples, window_stats
 from tests.builders import at, frame, host, series, vm
 from tests.support import data_files, exported_json, rows
 
@@ -148,3 +151,10 @@ def test_window_statistics_take_more_tasks_for_more_series(spark, land, small_ta
     result = perf_window_stats(spark, land(perf_series=fleet("vm")))
     assert rows(result, "sample_count", "value_first", "value_last") == [(2, 1, 3)] * ENTITIES
     assert largest_share(result) < 0.25
+
+
+def test_stream_windows_take_more_tasks_for_more_samples(spark, land, small_tasks):
+    landed = Landing(spark, land(perf_series=fleet("vm"))).table("perf_series")
+    result = window_stats(counted_samples(landed, DAY, DAY))
+    assert result.agg(F.sum("sample_count")).first()[0] == 2 * ENTITIES
+    assert largest_share(result) < 0.25
