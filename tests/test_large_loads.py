@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rackledger.functions.times import DAY
+from rackledger.operators.partitioning import spread
 from rackledger.plans.virtualization import collection, trends
 from rackledger.plans.virtualization.counters import perf_sample_rows, perf_window_stats
 from rackledger.plans.virtualization.deliveries import warehouse_delivery_cycle
 from rackledger.plans.virtualization.metrics import host_metrics_wide, vm_metrics_wide
+from rackledger.session import session_settings
 from rackledger.sinks.compaction import compact
 from rackledger.sinks.days import DayFolders
 from rackledger.sinks.exports import JsonBatchExport
@@ -21,6 +23,7 @@ from tests.support import data_files, exported_json, rows
 
 CPU = "cpu.usage.average"
 ENTITIES = 120
+SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 @pytest.fixture
@@ -158,3 +161,36 @@ def test_stream_windows_take_more_tasks_for_more_samples(spark, land, small_task
     result = window_stats(counted_samples(landed, DAY, DAY))
     assert result.agg(F.sum("sample_count")).first()[0] == 2 * ENTITIES
     assert largest_share(result) < 0.25
+
+
+@pytest.fixture
+def many_files(spark, land, small_tasks, monkeypatch):
+    """Land 2,400 series in 20 files that one task would read. A series' sample is the number of the task reading it."""
+    read = Landing.table
+
+    def noting_read(landing, name):
+        table, task = read(landing, name), F.spark_partition_id().cast("bigint")
+        return table.withColumn("sample_values", F.array(task)) if name == "perf_series" else table
+
+    def write(kind):
+        landing = land()
+        for poll in range(20):
+            land(landing, perf_series=fleet(kind, -15 * poll)[:ENTITIES])
+        return landing
+
+    monkeypatch.setattr(Landing, "table", noting_read)
+    with session_settings(spark, {SCAN_TASKS: "1"}):
+        yield write
+
+
+def test_host_series_for_many_tasks_are_also_read_by_many(spark, many_files):
+    readers = rows(host_metrics_wide(spark, many_files("host")), "cpu_usage_min")
+    assert len(readers) == 20 * ENTITIES
+    assert max(map(readers.count, set(readers))) == ENTITIES
+
+
+def test_scans_are_left_alone_if_they_feed_few_tasks_or_are_finer_already(spark, small_tasks):
+    for row_count, scan_tasks in ((2_000, "1"), (2_400, "500")):
+        with session_settings(spark, {SCAN_TASKS: scan_tasks}):
+            spread(spark.range(row_count), ["id"])
+            assert spark.conf.get(SCAN_TASKS) == scan_tasks
