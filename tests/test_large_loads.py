@@ -189,6 +189,12 @@ def test_host_series_for_many_tasks_are_also_read_by_many(spark, many_files):
     assert max(map(readers.count, set(readers))) == ENTITIES
 
 
+def test_the_series_of_window_statistics_are_read_by_many_tasks(spark, many_files):
+    readers = rows(perf_window_stats(spark, many_files("vm")), "value_first")
+    assert len(readers) == 20 * ENTITIES
+    assert max(map(readers.count, set(readers))) == ENTITIES
+
+
 def test_scans_are_left_alone_if_they_feed_few_tasks_or_are_finer_already(spark, small_tasks):
     for row_count, scan_tasks in ((2_000, "1"), (2_400, "500")):
         with session_settings(spark, {SCAN_TASKS: scan_tasks}):
